@@ -1,0 +1,66 @@
+"""Joining many rows to a table with one row per key, however large it is or skewed they are."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StringType, StructField
+
+from abiloom.sources.storage import materialize, measure
+
+BROADCAST_LIMIT_SETTING = "spark.abiloom.broadcastLimitBytes"
+_DEFAULT_LIMIT = 64 << 20
+_FIELD_OVERHEAD = 16
+_MAX_HOT_KEYS = 100_000
+_HOT_KEY_SAMPLE = 0.01
+
+
+class Lookup:
+    """A table with unique ``keys`` that is computed once, measured, and joined any number of times.
+
+    If its measured size is within ``spark.abiloom.broadcastLimitBytes`` it is broadcast. Otherwise
+    only its rows for the most frequent keys are, as many as surely fit that limit, and the other
+    rows meet in a shuffle. Busy contracts then never land in one task, and most logs, being theirs,
+    are not shuffled at all.
+    """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
+        row_bytes = F.expr(" + ".join(_field_bytes(field) for field in table.schema))
+        self.keys = list(keys)
+        self.table, size = measure(
+            table, materialize, rows=F.count("*"), total=F.sum(row_bytes), widest=F.max(row_bytes)
+        )
+        limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_LIMIT)))
+        self.n_rows = size["rows"]
+        self._fits = not self.n_rows or size["total"] <= limit
+        self._n_hot = min(_MAX_HOT_KEYS, limit // (size["widest"] or 1))
+
+    def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """``rows`` joined to the table on its keys; ``how`` is left, inner, semi or anti."""
+        if self._fits:
+            return rows.join(F.broadcast(self.table), self.keys, how)
+        hot_keys = F.broadcast(self._hot_keys(rows))
+        hot_entries = self.table.join(hot_keys, self._is_hot(), "semi")
+        hot = rows.join(hot_keys, self._is_hot(), "semi")
+        cold = rows.join(hot_keys, self._is_hot(), "anti")
+        return hot.join(F.broadcast(hot_entries), self.keys, how).unionByName(
+            cold.join(self.table.hint("shuffle_merge"), self.keys, how)
+        )
+
+    def _hot_keys(self, rows: DataFrame) -> DataFrame:
+        """The most frequent keys. The sample only picks each key's route, never the result."""
+        keys = [F.col(key).alias(f"hot_{key}") for key in self.keys]
+        counts = rows.sample(fraction=_HOT_KEY_SAMPLE, seed=0).groupBy(*keys).count()
+        return materialize(counts.orderBy(F.desc("count")).limit(self._n_hot).drop("count"))
+
+    def _is_hot(self) -> list[Column]:
+        return [F.col(key).eqNullSafe(F.col(f"hot_{key}")) for key in self.keys]
+
+
+def _field_bytes(field: StructField) -> str:
+    if isinstance(field.dataType, StringType):
+        return f"{_FIELD_OVERHEAD}L + coalesce(octet_length(`{field.name}`), 0)"
+    if isinstance(field.dataType, AtomicType):
+        return f"{_FIELD_OVERHEAD}L"
+    as_json = f"to_json(`{field.name}`, map('ignoreNullFields', 'false'))"
+    return f"{_FIELD_OVERHEAD}L + coalesce(octet_length({as_json}), 0)"

@@ -1,0 +1,28 @@
+"""Two nudges for steps that cost far more per row than a scan does."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Stored bytes per core below which a table has too few row groups to keep all cores busy, and
+# stored bytes below which one more task isn't worth starting.
+_UNDER_SPLIT_BYTES = 32 << 20
+_TASK_BYTES = 128 << 10
+
+
+def with_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column so that it is evaluated once per row.
+
+    Catalyst copies an ordinary column's expression into every filter that uses it. It leaves the
+    output of a generator alone, and still pushes filters on the other columns past it.
+    """
+    return df.withColumn(name, F.explode(F.array(value)))
+
+
+def spread(table: DataFrame) -> DataFrame:
+    """Share a small stored table among all cores. A large one is returned as it is."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    stored_bytes = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    tasks = min(cores, stored_bytes // _TASK_BYTES)
+    if tasks > 1 and stored_bytes < cores * _UNDER_SPLIT_BYTES:
+        return table.repartition(tasks)
+    return table

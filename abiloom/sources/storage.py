@@ -1,0 +1,123 @@
+"""Shared storage: work folders, cutting lineage, and writing tables that are read right back."""
+
+import tempfile
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import functions as F
+
+_SUCCESS = "_SUCCESS"
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The folder that all executors reach, named by ``spark.checkpoint.dir``."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="abiloom-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def work_dir(spark: SparkSession, purpose: str) -> str:
+    """A new folder name on shared storage."""
+    return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it on shared storage, where it outlives any executor."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
+def save_step(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, for loops: a written table gives the next step its true size, whereas
+    a checkpoint hands on an estimate that every further join multiplies."""
+    return save_table(df, work_dir(df.sparkSession, "step"))
+
+
+def measure(
+    df: DataFrame, action: Callable[[DataFrame], Any], **metrics: Column
+) -> tuple[Any, dict[str, Any]]:
+    """Run one action on ``df`` and compute aggregates over its rows in the same pass."""
+    observation = Observation()
+    observed = df.observe(observation, *[metric.alias(name) for name, metric in metrics.items()])
+    return action(observed), observation.get
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` for the writes inside the block. Lost partitions are recomputed."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run independent Spark actions side by side, so that small ones fill idle executors."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
+
+
+def clustered(df: DataFrame, *columns: str) -> DataFrame:
+    """Gather rows ahead of a partitioned write. A value with a third of all rows is split over
+    many tasks, and a rare one doesn't leave a tiny file behind in every task."""
+    return df.hint("rebalance", *columns)
+
+
+def replacing(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
+    """A writer that replaces earlier output and marks the folder when it is complete."""
+    return (
+        df.write.mode("overwrite")
+        .partitionBy(*partition_by)
+        .option("partitionOverwriteMode", "static")
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    )
+
+
+def appending(df: DataFrame, batch: int, partition_by: Sequence[str] = ()) -> DataFrameWriter:
+    """A writer that adds a ``batch=N`` folder to each partition. Writing it again replaces it."""
+    writer = replacing(df.withColumn("batch", F.lit(batch)), [*partition_by, "batch"])
+    return writer.option("partitionOverwriteMode", "dynamic")
+
+
+def save_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` as Parquet and return what the table then holds."""
+    replacing(df, partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to this folder has finished."""
+    return bool(glob(spark, f"{folder}/{_SUCCESS}"))
+
+
+def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    return [marker.removesuffix(f"/{_SUCCESS}") for marker in glob(spark, f"{pattern}/{_SUCCESS}")]
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    filesystem, path = _resolve(spark, pattern)
+    return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or [])
+
+
+def make_dir(spark: SparkSession, folder: str) -> str:
+    """Create a folder if it is missing, and return its name with scheme and authority."""
+    filesystem, path = _resolve(spark, folder)
+    filesystem.mkdirs(path)
+    return filesystem.makeQualified(path).toString()
+
+
+def _resolve(spark: SparkSession, location: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,0 +1,48 @@
+"""Writing files from inside tasks, for the two cases that Spark's writers don't cover: files with
+given names, and Parquet files with different schemas in one pass."""
+
+import posixpath
+import re
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import fs
+
+
+@contextmanager
+def new_file(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
+    """A file that only appears once it is complete. A retried task replaces it as a whole."""
+    if ".." in name.split("/"):
+        raise ValueError(f"file name leaves its folder: {name!r}")
+    filesystem, folder = _filesystem(folder_uri)
+    target = f"{folder}/{name}"
+    pending = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}.pending"
+    filesystem.create_dir(posixpath.dirname(target))
+    with filesystem.open_output_stream(pending, compression=None) as stream:
+        yield stream
+    filesystem.move(pending, target)
+
+
+def runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[str, Iterator[pa.RecordBatch]]]:
+    """Each value of a sorted column with its rows, streamed so that no run has to fit in memory."""
+    for value, pieces in groupby(_slices(batches, key), key=itemgetter(0)):
+        yield value, map(itemgetter(1), pieces)
+
+
+def _slices(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[str, pa.RecordBatch]]:
+    for batch in batches:
+        encoded = pc.run_end_encode(batch[key])
+        ends = encoded.run_ends.to_pylist()
+        for value, start, end in zip(encoded.values.to_pylist(), [0, *ends], ends):
+            yield value, batch.slice(start, end - start)
+
+
+def _filesystem(uri: str) -> tuple[fs.FileSystem, str]:
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), uri.removeprefix("file:")
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
