@@ -1,5 +1,7 @@
 """The argument columns of an event's table: their order, names and Spark types."""
 
+import hashlib
+import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -30,6 +32,17 @@ def argument_schema(event: Event, wide_ints: T.DataType = T.StringType()) -> T.S
     return T.StructType([T.StructField(c.name, spark_type(c.type, wide_ints)) for c in columns])
 
 
+def table_name(event: Event) -> str:
+    """The event's name and a digest of its signature, indexed flags and column names.
+
+    Overloads thus never share a table, and no table is renamed when another definition turns up.
+    """
+    names = ",".join(column.name for column in argument_columns(event))
+    digest = hashlib.sha256(repr((event.signature, event.indexed_flags, names)).encode())
+    stem = re.sub(r"\W", "_", event.name, flags=re.ASCII)[:64]
+    return f"{stem}_{digest.hexdigest()[:12]}"
+
+
 def spark_type(abi_type: AbiType, wide_ints: T.DataType = T.StringType()) -> T.DataType:
     """The Spark type that holds every value exactly; beyond 38 digits that is base-10 text."""
     if abi_type.kind == "array":

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 from dataclasses import dataclass
@@ -22,7 +23,7 @@ _UNSIZED = {
 
 @dataclass(frozen=True)
 class AbiType:
-    """A type tree. ``kind`` is uint, int, address, bool, bytes, string, array or tuple."""
+    """A type tree. ``kind`` is the name without sizes, and ``width`` a value's fixed bytes."""
 
     canonical: str
     kind: str
@@ -95,6 +96,11 @@ class Event:
     def indexed_flags(self) -> str:
         return "".join("1" if arg.indexed else "0" for arg in self.inputs)
 
+    @property
+    def id(self) -> str:
+        """A digest of the types, indexed flags and all names."""
+        return hashlib.sha256(repr(self).encode()).hexdigest()[:24]
+
     @property
     def n_topics(self) -> int:
         return sum(arg.indexed for arg in self.inputs) + (not self.anonymous)
@@ -117,7 +123,7 @@ def parse_type(text: str, components: list[dict] | None = None) -> AbiType:
     if number := re.fullmatch(r"(u?)(?:int([1-9][0-9]*)|fixed([1-9][0-9]*)x([1-9][0-9]*))", text):
         bits, scale = int(number[2] or number[3]), int(number[4] or 0)
         if bits % 8 == 0 and bits <= 256 and scale <= 80:
-            return AbiType(text, f"{number[1]}int", bits // 8, scale)
+            return AbiType(text, number[1] + ("fixed" if scale else "int"), bits // 8, scale)
     raise ValueError(f"not a standard ABI type: {text!r}")
 
 

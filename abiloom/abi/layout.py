@@ -3,7 +3,8 @@
 A layout lists groups of *cursors*. Group 0 holds the event's own inputs. A cursor stands on a
 value, or on a container (an array, a tuple behind an offset, or the length word of a string or
 bytes) whose ``members`` names the group that describes one of its elements. Inside arrays, *mark*
-cursors carry the punctuation that turns the array's values into one JSON cell.
+cursors carry the punctuation that turns the array's values into one JSON cell. ``depth`` counts the
+levels of containers; without any, ``cells`` tells which cursor holds each column of the table.
 """
 
 import json
@@ -14,13 +15,13 @@ from abiloom.abi.events import WORD, AbiType, Event
 
 _SLOT_TYPE = """struct<
     kind: string, abi_type: string, scale: int, topic: int, cell: int, quoted: boolean,
-    mark: string, pointer: boolean, count: bigint, stride: bigint, members: int>"""
-_CURSOR_TYPE = f"struct<slot: {_SLOT_TYPE}, path: string, base: bigint, at: bigint, width: bigint>"
+    mark: string, pointer: boolean, count: int, stride: int, members: int>"""
+_CURSOR_TYPE = f"struct<slot: {_SLOT_TYPE}, path: string, base: int, at: int, width: int>"
 LAYOUT_TYPE = f"""struct<
-    head_size: bigint, depth: int, n_cells: int, groups: array<array<{_CURSOR_TYPE}>>>"""
+    head_size: int, depth: int, cells: array<int>, groups: array<array<{_CURSOR_TYPE}>>>"""
 
 # No Spark string holds this many bytes as hex, so larger declared sizes all behave alike.
-# Clamping to it keeps offset arithmetic within 64 bits.
+# Clamping to it keeps offset arithmetic from overflowing.
 _BEYOND_ANY_LOG = 2**30
 
 
@@ -38,10 +39,11 @@ def event_layout(event: Event) -> dict:
             cursors[place] = builder.place(arg.type, arg.name, head_size)
             head_size += arg.type.head_size
     builder.groups[0] = [cursor for place in sorted(cursors) for cursor in cursors[place]]
+    holder = {cursor["slot"].get("cell"): i for i, cursor in enumerate(builder.groups[0])}
     return {
         "head_size": min(head_size, _BEYOND_ANY_LOG),
         "depth": builder.depth(0),
-        "n_cells": builder.n_cells,
+        "cells": [holder.get(cell) for cell in range(builder.n_cells)],
         "groups": builder.groups,
     }
 

@@ -9,7 +9,7 @@ turned back into text.
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from abiloom.functions.words import let
+from abiloom.functions.sql import let, named_struct
 
 _DIGITS = 20
 _BASE = f"{10**_DIGITS}BD"
@@ -74,5 +74,4 @@ def _carried(parts: str) -> str:
 
 
 def _limbs(values: list[str]) -> Column:
-    fields = ", ".join(f"'{limb}', {value}" for limb, value in zip(_LIMBS, values))
-    return F.expr(f"named_struct({fields})")
+    return F.expr(named_struct(dict(zip(_LIMBS, values))))

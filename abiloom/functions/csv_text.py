@@ -1,39 +1,40 @@
-"""CSV as these jobs read and write it: commas, double quotes doubled inside, empty cells for null."""
+"""SQL for CSV text: commas, double quotes that are doubled inside, and empty cells for null."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from abiloom.functions.sql import let
 
+# In these patterns \x27 is the single quote.
 _CELL = r'\G("(?:[^"]++|"")*+"|[^,"][^,]*+|),'
-_STRING = r"""(?:'[^']*+'|"[^"]*+")"""
+_STRING = r'(?:\x27[^\x27]*+\x27|"[^"]*+")'
 _STRING_LIST = rf"^\s*\[\s*(?:{_STRING}(?:\s*,\s*{_STRING})*+)?\s*\]\s*\z"
 
 
-def split_cells(line: Column | str) -> Column:
+def split_cells(line: str) -> str:
     """The cells of one line, null where empty. The whole is null if a quote is left open."""
-
-    def unquoted(cell: Column) -> Column:
-        inner = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
-        return F.when(cell.isin("", '""'), None).when(cell.startswith('"'), inner).otherwise(cell)
-
-    def whole(cells: Column) -> Column:
-        complete = F.octet_length(F.array_join(cells, ",")) == F.octet_length(line)
-        return F.when(complete, F.transform(cells, unquoted))
-
-    found = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL), 1)
-    return F.transform(F.array(found), whole)[0]
-
-
-def join_cells(cells: Column) -> Column:
+    unquoted = """CASE
+        WHEN cell IN ('', '""') THEN NULL
+        WHEN startswith(cell, '"') THEN replace(substr(cell, 2, length(cell) - 2), '""', '"')
+        ELSE cell END"""
+    return let(
+        "found",
+        f"regexp_extract_all(concat({line}, ','), r'{_CELL}', 1)",
+        f"IF(array_join(found, ',') = {line}, transform(found, cell -> {unquoted}), NULL)",
+    )
+
+
+def join_cells(cells: str) -> str:
     """One record from an array of text. Null is an empty cell, and empty text a pair of quotes."""
+    special = " OR ".join(f"contains(cell, char({ord(c)}))" for c in ',"\r\n')
+    quoted = f"""IF(cell = '' OR {special}, concat('"', replace(cell, '"', '""'), '"'), cell)"""
+    return f"array_join(transform({cells}, cell -> {quoted}), ',', '')"
 
-    def quoted(cell: Column) -> Column:
-        escaped = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(cell.rlike(r'^[^",\r\n]++\z'), cell).otherwise(escaped)
 
-    return F.array_join(F.transform(cells, quoted), ",", null_replacement="")
+def string_list(text: str) -> str:
+    """The strings of list text like ``['a', "b"]``, or null if it is no such list."""
+    strings = f"regexp_extract_all({text}, r'{_STRING}', 0)"
+    unquoted = f"transform({strings}, quoted -> substr(quoted, 2, length(quoted) - 2))"
+    return f"IF({text} RLIKE r'{_STRING_LIST}', {unquoted}, NULL)"
 
 
-def string_list(text: Column | str) -> Column:
-    """The strings of list text like ``['a', "b"]``, or null if it is no such list."""
-    strings = F.regexp_extract_all(text, F.lit(r"""(?s)(['"])(.*?)\1"""), 2)
-    return F.when(F.rlike(text, F.lit(_STRING_LIST)), strings)
+def whole_number(text: str) -> str:
+    """Digits below 2^63 as a number; null for anything else, such as ``-1`` or ``5.6E+06``."""
+    return rf"IF({text} RLIKE r'^[0-9]+\z', try_cast({text} AS bigint), NULL)"

@@ -1,48 +1,38 @@
-"""Strict JSON parsing."""
+"""Strict JSON parsing. Arguments name columns."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+from abiloom.functions.sql import let
 
+_STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
-def json_entries(text: Column | str) -> Column:
+
+def json_entries(text: str) -> Column:
     """The entries of a JSON array, each as text. Null unless the text is exactly one array."""
-    return _exactly_one(text, "array<string>", '["%s"]', lambda seal: F.get(seal, 0))
+    return _exactly_one(text, "array<string>", '["%s"]', "get({}, 0)")
 
 
-def json_members(text: Column | str, value_type: str) -> Column:
+def json_members(text: str, value_type: str) -> Column:
     """A JSON object as a map that keeps repeated keys. Null unless it is exactly one object."""
-    return _exactly_one(
-        text, f"map<string, {value_type}>", '{"%s":null}', lambda seal: F.get(F.map_keys(seal), 0)
-    )
+    return _exactly_one(text, f"map<string, {value_type}>", '{"%s":null}', "get(map_keys({}), 0)")
 
 
-def json_fields(text: Column | str, names: tuple[str, ...]) -> Column:
+def json_fields(text: str, names: tuple[str, ...]) -> Column:
     """Chosen fields of a JSON object, as variants. Null unless the text is exactly one object."""
     fields = ", ".join(f"{name}: variant" for name in names)
-    return _exactly_one(
-        text, f"struct<{fields}, _seal: string>", '{"_seal":"%s"}', lambda seal: seal["_seal"]
-    )
-
-
-def json_type(value: Column) -> Column:
-    """The type of a variant, such as STRING or ARRAY<STRING>; VOID for null and for absent."""
-    return F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
+    return _exactly_one(text, f"struct<{fields}, _seal: string>", '{"_seal":"%s"}', "{}._seal")
 
 
-def _exactly_one(text: Column | str, value_type: str, seal_format: str, read_seal) -> Column:
+def _exactly_one(text: str, value_type: str, sealed: str, unsealed: str) -> Column:
     """Parse one JSON value and refuse anything after it, which ``from_json`` would ignore.
 
     The text is parsed as the first entry of an array whose second entry holds the text's own hash.
     That seal is only found in second place if the text was exactly one value.
     """
-    seal = F.xxhash64(text).cast("string")
-    before, after = seal_format.split("%s")
-    wrapped = F.concat(F.lit("["), text, F.lit("," + before), seal, F.lit(after + "]"))
-    parsed = F.from_json(wrapped, f"array<{value_type}>", _STANDARD_JSON)
-
-    def unwrap(pair: Column) -> Column:
-        return F.when((F.size(pair) == 2) & (read_seal(F.get(pair, 1)) == seal), F.get(pair, 0))
-
-    return F.transform(F.array(parsed), unwrap)[0]
+    seal = f"string(xxhash64({text}))"
+    before, after = sealed.split("%s")
+    wrapped = f"concat('[', {text}, ',{before}', {seal}, '{after}]')"
+    pair = f"from_json({wrapped}, 'array<{value_type}>', {_STANDARD_JSON})"
+    found = unsealed.format("get(pair, 1)")
+    return F.expr(let("pair", pair, f"IF({found} = {seal}, get(pair, 0), NULL)"))

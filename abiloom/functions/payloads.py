@@ -11,27 +11,30 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from abiloom.functions import words
-from abiloom.functions.words import let
+from abiloom.functions.sql import let, named_struct
 
 # In a standard encoding the containers of one level never hold more bytes than the log has.
 # Offsets that point at the same content again and again can claim gigabytes from a few kilobytes;
 # beyond this many times its own size a log is reported as 'bad_offset' instead of being expanded.
 MAX_INFLATION = 64
 
-_ROOTS = "layout.groups[0]"
-_VALUES = "filter(leaves, leaf -> leaf.slot.mark IS NULL)"
-_CELL_PIECE = """CASE
-    WHEN leaf.slot.kind = 'separator' AND endswith(leaf.path, '[0]') THEN ''
-    WHEN leaf.slot.quoted THEN btrim(to_json(array(leaf.value)), '[]')
-    ELSE coalesce(leaf.slot.mark, leaf.value) END"""
+_DIGITS = "2 * c.width"
+_WORD = """IF(c.slot.topic IS NULL, hex(substr(payload, c.at + 1, c.width + 31 & -32)),
+                                    substr(get(topics, c.slot.topic), 3))"""
 
+# The views are computed from ``cursors`` and the ``texts`` that were read under them.
+_LEAVES = "zip_with(cursors, texts, (c, text) -> struct(c.slot, c.path, text))"
+_JSON_PIECE = "IF(leaf.slot.quoted, btrim(to_json(array(leaf.text)), '[]'), leaf.text)"
+_CELLS_WITH_ARRAYS = f"""transform(layout.cells, (_, cell) -> array_join(
+    transform(filter(leaves, leaf -> leaf.slot.cell = cell), leaf -> {_JSON_PIECE}), ''))"""
 _VIEWS = {
-    "arg_values": f"{_VALUES}.value",
-    "arguments": f"""transform({_VALUES}, leaf ->
-        named_struct('path', leaf.path, 'abi_type', leaf.slot.abi_type, 'value', leaf.value))""",
-    "addresses": "array_distinct(filter(leaves, leaf -> leaf.slot.kind = 'address').value)",
-    "cells": f"""transform(array_repeat(0, layout.n_cells), (_, cell) -> array_join(
-        transform(filter(leaves, leaf -> leaf.slot.cell = cell), leaf -> {_CELL_PIECE}), ''))""",
+    "arg_values": "IF(layout.depth = 0, texts, filter(texts, (_, i) -> cursors[i].slot.mark IS NULL))",
+    "arguments": """filter(
+        zip_with(cursors, texts, (c, value) -> struct(c.path, c.slot.abi_type, value)),
+        argument -> argument.abi_type IS NOT NULL)""",
+    "addresses": "array_distinct(filter(texts, (_, i) -> cursors[i].slot.kind = 'address'))",
+    "cells": f"""IF(layout.depth = 0, transform(layout.cells, i -> texts[i]),
+                    {let("leaves", _LEAVES, _CELLS_WITH_ARRAYS)})""",
 }
 
 
@@ -50,25 +53,25 @@ def decode_payload(views: Sequence[str] = (), spellings: str | None = None) -> C
     a map column that says how to write each address.
     """
 
-    def outcome(reason: str) -> str:
-        shown = [f"'{view}', {_VIEWS[view] if reason == 'NULL' else 'NULL'}" for view in views]
-        return f"named_struct({', '.join([repr('reason'), reason, *shown])})"
+    def failure(reason: str) -> str:
+        return named_struct({"reason": f"'{reason}'", **dict.fromkeys(views, "NULL")})
 
+    success = named_struct({"reason": "NULL", **{view: _VIEWS[view] for view in views}})
+    # Of the values that couldn't be read, only a well padded string can be at fault for its UTF-8.
+    bad_padding = f"""array_contains(zip_with(cursors, texts, (c, text) -> text IS NULL
+        AND NOT (c.slot.kind = 'string' AND {words.well_padded("string", _WORD, _DIGITS)})), true)"""
     judged = f"""CASE
-        WHEN leaves IS NULL THEN {outcome("'bad_offset'")}
-        WHEN exists(leaves, leaf -> NOT leaf.padded) THEN {outcome("'bad_padding'")}
-        WHEN layout.depth > 0
-            AND exists(leaves, leaf -> leaf.value IS NULL AND leaf.slot.kind = 'string')
-            THEN {outcome("'bad_utf8'")}
-        ELSE {outcome("NULL")} END"""
-    leaf = _read(words.KINDS if views else ["string"], spellings)
-    leaves = f"transform({_located()}, c -> {leaf})"
+        WHEN texts IS NULL THEN {failure("bad_offset")}
+        WHEN forall(texts, text -> text IS NOT NULL) THEN {success}
+        WHEN {bad_padding} THEN {failure("bad_padding")}
+        ELSE {failure("bad_utf8")} END"""
+    read = let("texts", f"transform(cursors, c -> {_text(bool(views), spellings)})", judged)
     checked = f"""CASE
         WHEN payload IS NULL OR exists(topics, topic -> NOT {words.is_word("topic")})
-            THEN {outcome("'bad_hex'")}
-        WHEN layout IS NULL THEN {outcome("'topic_count'")}
-        WHEN length(payload) < layout.head_size THEN {outcome("'short_data'")}
-        ELSE {let("leaves", leaves, judged)} END"""
+            THEN {failure("bad_hex")}
+        WHEN layout IS NULL THEN {failure("topic_count")}
+        WHEN length(payload) < layout.head_size THEN {failure("short_data")}
+        ELSE {let("cursors", _located(), read)} END"""
     return F.expr(let("payload", words.unhexed("data"), checked))
 
 
@@ -77,46 +80,46 @@ def _located() -> str:
     claimed = "aggregate(frames, 0L, (total, f) -> total + f.count * greatest(f.slot.stride, 1))"
     step = let(
         "frames",
-        f"transform(cursors, c -> {_frame()})",
+        f"transform(level, c -> {_frame()})",
         f"""IF({claimed} <= {MAX_INFLATION}L * (length(payload) + 32),
                flatten(transform(frames, f -> {_opened()})), NULL)""",
     )
-    steps = f"aggregate(array_repeat(0, layout.depth), {_ROOTS}, (cursors, _) -> {step})"
-    return f"IF(layout.depth = 0, {_ROOTS}, {steps})"
+    return f"aggregate(array_repeat(0, layout.depth), layout.groups[0], (level, _) -> {step})"
 
 
 def _frame() -> str:
-    """Where the elements of the container under cursor ``c`` begin, and how many it claims."""
+    """Where the elements of the container under cursor ``c`` begin, and how many there are.
+
+    Null if they reach past the end, so that nothing is allocated for a size that is only claimed.
+    """
 
     def frame(first: str, count: str) -> str:
-        return f"named_struct('cursor', c, 'slot', c.slot, 'first', {first}, 'count', {count})"
+        return named_struct({"cursor": "c", "slot": "c.slot", "first": first, "count": count})
 
+    first = "start + IF(c.slot.count IS NULL, 32, 0)"
+    inside = f"{first} + (n * c.slot.stride + 31 & -32) <= length(payload)"
     container = let(
         "start",
         f"IF(c.slot.pointer, c.base + {_size_at('c.at')}, c.at)",
-        frame(
-            "start + IF(c.slot.count IS NULL, 32, 0)",
+        let(
+            "n",
             f"coalesce(c.slot.count, {_size_at('start')})",
+            f"IF({inside}, {frame(f'int({first})', 'try_cast(n AS int)')}, NULL)",
         ),
     )
-    return f"IF(c.slot.members IS NULL, {frame('0L', '0L')}, {container})"
+    return f"IF(c.slot.members IS NULL, {frame('0', '0')}, {container})"
 
 
 def _opened() -> str:
-    """The cursors that replace frame ``f``. Nothing is allocated before its size is checked."""
-    return """CASE
-        WHEN f.slot.members IS NULL THEN array(f.cursor)
-        WHEN f.first + (f.count * f.slot.stride + 31) DIV 32 * 32 <= length(payload) THEN flatten(
-            transform(array_repeat(0, IF(f.slot.kind = 'array', int(f.count), 1)), (_, i) ->
-                transform(layout.groups[f.slot.members], m -> named_struct(
-                    'slot', m.slot,
-                    'path', IF(f.slot.kind = 'array',
-                               concat(f.cursor.path, '[', string(i), ']', m.path),
-                               concat(f.cursor.path, m.path)),
-                    'base', f.first,
-                    'at', f.first + i * f.slot.stride + m.at,
-                    'width', coalesce(m.width, f.count)))))
-        END"""
+    """The cursors that replace frame ``f``."""
+    return """IF(f.slot.members IS NULL, array(f.cursor), flatten(
+        transform(array_repeat(0, IF(f.slot.kind = 'array', f.count, 1)), (_, i) ->
+            transform(layout.groups[f.slot.members], m -> named_struct(
+                'slot', m.slot,
+                'path', concat(f.cursor.path, IF(f.slot.kind = 'array', '[' || i || ']', ''), m.path),
+                'base', f.first,
+                'at', f.first + i * f.slot.stride + m.at,
+                'width', coalesce(m.width, f.count))))))"""
 
 
 def _size_at(position: str) -> str:
@@ -126,24 +129,16 @@ def _size_at(position: str) -> str:
                   bigint(conv(hex(substr(payload, int({position}) + 29, 4)), 16, 10)), NULL)"""
 
 
-def _read(kinds: Sequence[str], spellings: str | None) -> str:
-    """The leaf under cursor ``c``, with a value if it is of one of the given kinds."""
-    digits = "2 * int(c.width)"
-    padded = {kind: words.well_padded(kind, "word", digits) for kind in words.KINDS}
-    texts = {kind: words.value_text(kind, "word", digits) for kind in kinds}
-    if spellings:
-        texts["address"] = f"{spellings}[{texts['address']}]"
-    value = _by_kind(texts)
-    if "int" in kinds:
-        value = f"IF(c.slot.scale > 0, {words.with_decimals(value, 'c.slot.scale')}, {value})"
-    word = """lower(IF(c.slot.topic IS NULL,
-        hex(substr(payload, int(c.at) + 1, int((c.width + 31) DIV 32 * 32))),
-        substr(get(topics, c.slot.topic), 3)))"""
-    leaf = f"""named_struct(
-        'slot', c.slot, 'path', c.path, 'padded', {_by_kind(padded)}, 'value', {value})"""
-    return let("word", word, leaf)
-
-
-def _by_kind(branches: dict[str, str]) -> str:
-    cases = " ".join(f"WHEN '{kind}' THEN {sql}" for kind, sql in branches.items())
-    return f"CASE c.slot.kind {cases} END"
+def _text(wanted: bool, spellings: str | None) -> str:
+    """The text under cursor ``c``, or null if it is at fault. Unless ``wanted``, any text will do."""
+    cases = []
+    for kind in words.KINDS:
+        text = words.value_text(kind, "word", _DIGITS, "c.slot.scale")
+        if kind == "address" and spellings:
+            text = f"{spellings}[{text}]"
+        if kind != "string" and not wanted:
+            text = "''"
+        cases.append(f"WHEN '{kind}' THEN IF({words.well_padded(kind, 'word', _DIGITS)}, {text}, NULL)")
+    mark = "IF(c.slot.kind = 'separator' AND endswith(c.path, '[0]'), '', c.slot.mark)"
+    value = let("word", _WORD, f"CASE c.slot.kind {' '.join(cases)} END")
+    return f"IF(c.slot.mark IS NULL, {value}, {mark})"

@@ -1,25 +1,23 @@
-"""SQL for checking and reading one ABI value from its lower-case hex digits, padding included.
+"""SQL for checking and reading one ABI value from its hex digits, padding included.
 
 Arguments are SQL snippets, so sizes can be constants, for an event known when the plan is built,
 or columns, for a layout that is joined onto each log. ``digits`` counts the hex digits that hold
 the value; the others are padding.
 """
 
+from abiloom.functions.sql import let
+
 # Spark's numbers end at 38 digits and a word has up to 78. This converts hex of any length inside
 # the JVM, with a class that ships with Spark.
 _BASE_10 = "reflect('org.apache.commons.lang3.math.NumberUtils', 'createBigInteger', {})"
 
-KINDS = ("address", "uint", "bytes", "int", "bool", "string")
-
-
-def let(name: str, value: str, body: str) -> str:
-    """``body`` with ``name`` bound to ``value``, which is evaluated once."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+# The kinds of value, commonest first.
+KINDS = ("address", "uint", "int", "bytes", "bool", "string", "ufixed", "fixed")
 
 
 def unhexed(text: str) -> str:
     """The bytes of ``0x`` text; null unless it is whole bytes of hex."""
-    return f"""IF(left({text}, 2) IN ('0x', '0X') AND octet_length({text}) % 2 = 0,
+    return f"""IF(substr({text}, 1, 2) IN ('0x', '0X') AND octet_length({text}) & 1 = 0,
                   unhex(substr({text}, 3)), NULL)"""
 
 
@@ -32,35 +30,40 @@ def well_padded(kind: str, word: str, digits: str | int) -> str:
         return f"endswith({word}, repeat('0', octet_length({word}) - {digits}))"
     if kind == "bool":
         return f"{word} <= '{1:064x}'"
-    fill = f"IF(substr({word}, 65 - {digits}, 1) < '8', '0', 'f')" if kind == "int" else "'0'"
-    return f"startswith({word}, repeat({fill}, 64 - {digits}))"
+    if kind == "address":
+        return f"startswith({word}, '{'0' * 24}')"
+    if kind in ("uint", "ufixed"):
+        return f"startswith({word}, repeat('0', 64 - {digits}))"
+    sign = f"IF(substr({word}, 65 - {digits}, 1) < '8', '0', 'f')"
+    return f"startswith(lower({word}), repeat({sign}, 64 - {digits}))"
 
 
-def value_text(kind: str, word: str, digits: str | int) -> str:
+def value_text(kind: str, word: str, digits: str | int, scale: str | int) -> str:
     """The value as text. A string that is no valid UTF-8 gives null."""
+    unsigned = _BASE_10.format(f"concat('0x', {word})")
+    signed = _BASE_10.format(f"IF({word} < '8', concat('0x', {word}), {_negative(word)})")
     return {
-        "address": f"concat('0x', substr({word}, 25))",
-        "uint": _BASE_10.format(f"concat('0x', {word})"),
-        "int": _BASE_10.format(f"IF({word} < '8', concat('0x', {word}), {_negative(word)})"),
+        "address": f"concat('0x', lower(substr({word}, 25)))",
+        "uint": unsigned,
+        "int": signed,
+        "bytes": f"concat('0x', lower(substr({word}, 1, {digits})))",
         "bool": f"string(endswith({word}, '1'))",
-        "bytes": f"concat('0x', left({word}, {digits}))",
-        "string": f"try_validate_utf8(string(unhex(left({word}, {digits}))))",
+        "string": f"try_validate_utf8(string(unhex(substr({word}, 1, {digits}))))",
+        "ufixed": _with_decimals(unsigned, scale),
+        "fixed": _with_decimals(signed, scale),
     }[kind]
 
 
-def with_decimals(integer: str, scale: str | int) -> str:
+def _with_decimals(integer: str, scale: str | int) -> str:
     """Base-10 text with a point before its last ``scale`` digits, such as ``-0.0120``."""
-    pointed = f"""concat(
-        IF(startswith(number, '-'), '-', ''),
-        IF(length(magnitude) > {scale}, left(magnitude, length(magnitude) - {scale}), '0'),
-        '.', lpad(right(magnitude, {scale}), {scale}, '0'))"""
-    return let("number", integer, let("magnitude", "replace(number, '-', '')", pointed))
+    padded = f"regexp_replace({integer}, '^-?', concat('$0', ' ', repeat('0', {scale})))"
+    return f"regexp_replace({padded}, concat(' 0*(.+)(.{{', {scale}, '}})'), '$1.$2')"
 
 
 def _negative(word: str) -> str:
     """Signed hex of a negative word. Its magnitude keeps the trailing zeros, takes the last other
     digit from 16 and all earlier digits from 15."""
-    stem = f"trim(TRAILING '0' FROM {word})"
-    earlier = f"translate(left({stem}, length({stem}) - 1), '0123456789abcdef', 'fedcba9876543210')"
-    last = f"translate(right({stem}, 1), '123456789abcdef', 'fedcba987654321')"
-    return f"concat('-0x', rpad(concat({earlier}, {last}), 64, '0'))"
+    earlier = "translate(substr(stem, 1, length(stem) - 1), '0123456789abcdef', 'fedcba9876543210')"
+    last = "translate(substr(stem, -1), '123456789abcdef', 'fedcba987654321')"
+    magnitude = f"concat('-0x', rpad(concat({earlier}, {last}), 64, '0'))"
+    return let("stem", f"trim(TRAILING '0' FROM lower({word}))", magnitude)

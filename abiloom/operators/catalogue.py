@@ -4,9 +4,7 @@ Spark parses the ABIs and picks out their event entries. Python only sees those
 distinct text in a batch, to work out signatures, topic hashes and layouts. It never sees a log.
 """
 
-import hashlib
 import json
-import re
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
@@ -15,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from abiloom.abi.columns import argument_columns, argument_schema, spark_type
+from abiloom.abi.columns import argument_columns, argument_schema, spark_type, table_name
 from abiloom.abi.events import Event
 from abiloom.abi.layout import LAYOUT_TYPE, event_layout
 from abiloom.functions.hexes import checksummed, is_address
@@ -33,6 +31,7 @@ _DESCRIPTION = (
     .add("anonymous", T.BooleanType())
     .add("n_topics", T.IntegerType())
     .add("definition_id", T.StringType())
+    .add("table_name", T.StringType())
 )
 _COLUMN = (
     T.StructType()
@@ -71,11 +70,7 @@ def layout_of(entry: Column | str = "entry") -> Column:
 
 
 def table_of(entry: Column | str = "entry") -> Column:
-    """A catalogue entry's table: ``name``, its definition and its arguments' ``schema``.
-
-    The name ends in a digest of signature, indexed flags and column names. Overloads thus never
-    share a table, and no table is renamed when another definition turns up.
-    """
+    """A catalogue entry's table: its ``name``, its definition and its arguments' ``schema``."""
     return _table(entry)
 
 
@@ -185,15 +180,11 @@ def _event_or_none(entry: str) -> Event | None:
         return None
 
 
-def _digest(*parts: object) -> str:
-    return hashlib.sha256(repr(parts).encode()).hexdigest()
-
-
 @_per_event(_DESCRIPTION)
 def _describe(events: list[Event]) -> list[tuple]:
     hashes = topic_hashes([event.signature for event in events])
     return [
-        (e.name, e.signature, topic0, e.indexed_flags, e.anonymous, e.n_topics, _digest(e)[:24])
+        (e.name, e.signature, topic0, e.indexed_flags, e.anonymous, e.n_topics, e.id, table_name(e))
         for e, topic0 in zip(events, hashes)
     ]
 
@@ -213,10 +204,7 @@ def _columns(events: list[Event]) -> list[list[tuple]]:
 
 @_per_event(_TABLE)
 def _table(events: list[Event]) -> list[tuple]:
-    def described(event: Event) -> tuple:
-        schema = argument_schema(event)
-        stem = re.sub(r"\W", "_", event.name, flags=re.ASCII).lstrip("_")[:64] or "event"
-        digest = _digest(event.signature, event.indexed_flags, ",".join(schema.names))[:12]
-        return f"{stem}_{digest}", event.signature, event.indexed_flags, schema.names, schema.json()
-
-    return [described(event) for event in events]
+    return [
+        (table_name(event), event.signature, event.indexed_flags, schema.names, schema.json())
+        for event, schema in zip(events, map(argument_schema, events))
+    ]

@@ -27,9 +27,9 @@ def decode_logs(
     the chosen ``views`` of the arguments (see ``decode_payload``). With ``cells`` comes the
     ``table`` that they belong in. ``checksum`` spells address arguments as EIP-55 does.
     """
-    layouts = index.tables if "cells" in views else index.layouts
+    routes, layouts = index.for_decoding(into_tables="cells" in views)
     definition = F.expr("get(filter(definitions, d -> d.n_topics = size(topics)), 0).definition_id")
-    routed = look_up_events(logs, index.routes).withColumn("definition_id", definition)
+    routed = look_up_events(logs, routes).withColumn("definition_id", definition)
     named = F.isnotnull("event")
     decoded = apply_layouts(layouts.join(routed.drop("definitions")), views, checksum, only=named)
     status = F.when(~named, "unknown").when(F.isnull("reason"), "decoded").otherwise("failed")

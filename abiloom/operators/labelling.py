@@ -9,19 +9,17 @@ from abiloom.operators.catalogue import event_catalogue, layout_of, table_of
 from abiloom.operators.lookup import Lookup
 from abiloom.operators.registry import address_abis
 from abiloom.schema import UNKNOWN
-from abiloom.sources.storage import materialize
+from abiloom.sources.storage import materialize, together
 
 
 class EventIndex:
-    """The events of some ABIs, prepared once for labelling and decoding.
+    """The non-anonymous events of some ABIs, prepared once for labelling and decoding.
 
     ``abis`` has one ``abi_json`` per ``abi_key``. Logs choose theirs by a column of that name.
     """
 
     def __init__(self, abis: DataFrame) -> None:
-        catalogue = materialize(event_catalogue(abis.select("abi_key", "abi_json")))
-        self.events = catalogue.where(~F.col("anonymous"))
-        self.anonymous_events = catalogue.where("anonymous")
+        self._events = event_catalogue(abis.select("abi_key", "abi_json")).where("NOT anonymous")
 
     @classmethod
     def by_address(cls, registry: DataFrame, wanted: DataFrame | None = None) -> "EventIndex":
@@ -36,14 +34,14 @@ class EventIndex:
     @cached_property
     def names(self) -> Lookup:
         """From ``abi_key`` and ``topic0`` to ``event``."""
-        names = self.events.select("abi_key", "topic0", "event").distinct()
+        names = self._events.select("abi_key", "topic0", "event").distinct()
         return Lookup(names, ["abi_key", "topic0"])
 
     @cached_property
     def routes(self) -> Lookup:
         """Like ``names``, with the ABI's ``definitions`` of that hash, the last declared first."""
         declared = F.collect_list(F.struct("entry_index", "n_topics", "definition_id"))
-        routes = self.events.groupBy("abi_key", "topic0", "event").agg(
+        routes = self._stored.groupBy("abi_key", "topic0", "event").agg(
             F.sort_array(declared, asc=False).alias("definitions")
         )
         return Lookup(routes, ["abi_key", "topic0"])
@@ -51,8 +49,8 @@ class EventIndex:
     @cached_property
     def layouts(self) -> Lookup:
         """From ``definition_id`` to its ``layout``."""
-        layouts = self._definitions().select("definition_id", layout_of().alias("layout"))
-        return Lookup(layouts, ["definition_id"])
+        definitions = self._stored.groupBy("definition_id").agg(F.min("entry").alias("entry"))
+        return Lookup(definitions.withColumn("layout", layout_of()).drop("entry"), ["definition_id"])
 
     @cached_property
     def tables(self) -> Lookup:
@@ -61,14 +59,25 @@ class EventIndex:
         Definitions that differ only in names that make no column share a table. One of them stands
         for all, so that structs inside arrays have the same fields throughout.
         """
-        sharing = self._definitions().withColumn("name", table_of()["name"])
-        chosen = sharing.groupBy("name").agg(F.min("entry").alias("entry"))
-        tables = sharing.drop("entry").join(chosen, "name")
-        tables = tables.select("definition_id", layout_of().alias("layout"), table_of().alias("table"))
+        tables = (
+            self._stored.groupBy("table_name")
+            .agg(F.min("entry").alias("entry"), F.collect_set("definition_id").alias("sharing"))
+            .select("sharing", layout_of().alias("layout"), table_of().alias("table"))
+            .select(F.explode("sharing").alias("definition_id"), "layout", "table")
+        )
         return Lookup(tables, ["definition_id"])
 
-    def _definitions(self) -> DataFrame:
-        return self.events.groupBy("definition_id").agg(F.min("entry").alias("entry"))
+    def for_decoding(self, into_tables: bool) -> list[Lookup]:
+        """``routes`` and either ``tables`` or ``layouts``, built side by side."""
+        return together(
+            self._stored.sparkSession,
+            lambda: self.routes,
+            lambda: self.tables if into_tables else self.layouts,
+        )
+
+    @cached_property
+    def _stored(self) -> DataFrame:
+        return materialize(self._events)
 
 
 def first_topic() -> Column:

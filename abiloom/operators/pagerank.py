@@ -11,8 +11,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from abiloom.operators.tuning import settings
 from abiloom.sources.storage import cached, measure, save_step
 
+_LINKS_PER_TASK = 250_000
 _PASSES_PER_STEP = 7
 _PASSES = [f"pass{number}" for number in range(_PASSES_PER_STEP + 1)]
 
@@ -25,20 +27,26 @@ def pagerank(
     Scores sum to 1, and each is within the relative ``tolerance`` of its converged value. The edges
     are partitioned once and never move again; a hub's are cut into shards of ``shard_edges``.
     """
-    edges = save_step(edges)
+    edges, counted = measure(edges, save_step, edges=F.count("*"))
     ends = edges.selectExpr("stack(2, source, weight, target, NULL) AS (node, weight)")
     nodes = ends.groupBy("node").agg(
         F.sum("weight").alias("paid"),
         (F.floor(F.count("weight") / shard_edges) + 1).alias("n_shards"),
     )
-    nodes, most = measure(nodes, save_step, shards=F.max("n_shards"))
-    keys = ["node"] if most["shards"] == 1 else ["node", "shard"]
+    nodes, size = measure(nodes, save_step, nodes=F.count("*"), shards=F.max("n_shards"))
+    keys = ["node"] if size["shards"] == 1 else ["node", "shard"]
+    links = save_step(_links(edges, nodes, damping))
     state = nodes.selectExpr("node", "n_shards", "0D AS kept", "1D AS pass0")
-    with cached(_links(edges, nodes, damping).repartition(*keys)) as links:
-        largest_in_flight = 1.0 if most["shards"] else 0.0
+    # Every pass has the same sizes and the same plan, so replanning each one would only add delay.
+    fixed_plan = {
+        "spark.sql.adaptive.enabled": False,
+        "spark.sql.shuffle.partitions": 2 + (counted["edges"] + size["nodes"]) // _LINKS_PER_TASK,
+    }
+    with settings(edges.sparkSession, fixed_plan), cached(links.repartition(*keys)) as placed:
+        largest_in_flight = 1.0 if size["nodes"] else 0.0
         while largest_in_flight > tolerance / (2 + tolerance):
             for number in range(_PASSES_PER_STEP):
-                state = _pass_on(state, links, keys, number)
+                state = _pass_on(state, placed, keys, number)
             state, largest_in_flight = _settle(state, damping)
     return state.select("node", (F.col("kept") / state.agg(F.sum("kept")).scalar()).alias("score"))
 

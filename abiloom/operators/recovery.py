@@ -10,9 +10,9 @@ from abiloom.operators.catalogue import event_catalogue, layout_of
 from abiloom.operators.decoding import apply_layouts
 from abiloom.operators.labelling import EventIndex, first_topic, label_events, only_unknown
 from abiloom.operators.lookup import Lookup
-from abiloom.operators.registry import without_usable_abi
+from abiloom.operators.registry import address_abis, without_usable_abi
 from abiloom.schema import CHAIN_ORDER
-from abiloom.sources.storage import save_step
+from abiloom.sources.storage import materialize, save_step
 
 
 def try_candidates(
@@ -36,7 +36,8 @@ def try_candidates(
 def recover_unknown_logs(logs: DataFrame, index: EventIndex, directory: DataFrame) -> DataFrame:
     """Decode each 'Unknown' log with the commonest layout of a signature directory that it fits."""
     candidates = directory.select("topic0", "n_topics", "entry", "signature", "indexed_flags", "place")
-    fitting = try_candidates(_unknown(logs, index), candidates, ["topic0"], ["arg_values"])
+    unknown = _keyed(only_unknown(label_events(logs, index)))
+    fitting = try_candidates(unknown, candidates, ["topic0"], ["arg_values"])
     return fitting.groupBy(*CHAIN_ORDER, "address", "signature").agg(
         F.min_by("indexed_flags", "place").alias("indexed_flags"),
         F.size(F.collect_set("place")).alias("n_candidates"),
@@ -44,12 +45,19 @@ def recover_unknown_logs(logs: DataFrame, index: EventIndex, directory: DataFram
     )
 
 
-def decode_anonymous(logs: DataFrame, index: EventIndex) -> DataFrame:
+def decode_anonymous(logs: DataFrame, registry: DataFrame) -> DataFrame:
     """Decode the 'Unknown' logs that fit exactly one anonymous event of their contract's ABI."""
-    candidates = index.anonymous_events.groupBy(
-        F.col("abi_key").alias("address"), "n_topics", "signature", "indexed_flags"
-    ).agg(F.min("entry").alias("entry"))
-    fitting = try_candidates(_unknown(logs, index), candidates, ["address"], ["arg_values"])
+    events = event_catalogue(address_abis(registry)).withColumnRenamed("abi_key", "address")
+    events = materialize(events)
+    named = events.where("NOT anonymous").groupBy("address").agg(F.collect_set("topic0").alias("named"))
+    candidates = (
+        events.where("anonymous")
+        .groupBy("address", "n_topics", "signature", "indexed_flags")
+        .agg(F.min("entry").alias("entry"))
+        .join(named, "address", "left")
+    )
+    fitting = try_candidates(_keyed(logs), candidates, ["address"], ["arg_values"])
+    fitting = fitting.where("array_contains(named, topic0) IS NOT TRUE")
     readings = fitting.groupBy(*CHAIN_ORDER, "address").agg(
         F.collect_set(F.struct("signature", "indexed_flags", "arg_values")).alias("readings")
     )
@@ -91,7 +99,3 @@ def suggest_shared_abi(logs: DataFrame, registry: DataFrame) -> DataFrame:
 def _keyed(logs: DataFrame) -> DataFrame:
     address = F.lower("address").alias("address")
     return logs.select(*CHAIN_ORDER, address, first_topic().alias("topic0"), "topics", "data")
-
-
-def _unknown(logs: DataFrame, index: EventIndex) -> DataFrame:
-    return _keyed(only_unknown(label_events(logs, index)))

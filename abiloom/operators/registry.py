@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from abiloom.functions.hexes import is_address
-from abiloom.functions.json_text import json_entries, json_fields, json_type
-from abiloom.operators.tuning import with_once
+from abiloom.functions.json_text import json_entries, json_fields
+from abiloom.operators.tuning import spread, with_once
 
 # Who keeps a key, strongest claim first.
 _OVERWRITING_EDIT, _EXISTING_ENTRY, _ADDING_EDIT = range(3)
@@ -16,16 +16,16 @@ def canonical_key(key: str = "abi_key") -> Column:
     return F.when(is_address(key), F.lower(key)).otherwise(F.col(key))
 
 
-def is_usable(abi_json: Column | str = "abi_json") -> Column:
+def is_usable(abi_json: str = "abi_json") -> Column:
     """Whether the text is a non-empty JSON array."""
     return F.coalesce(F.array_size(json_entries(abi_json)), F.lit(0)) > 0
 
 
 def resolve_spellings(registry: DataFrame) -> DataFrame:
     """One entry per canonical key. Of several spellings the first in byte order counts."""
-    return registry.groupBy(canonical_key().alias("abi_key")).agg(
-        F.min_by("abi_json", "abi_key").alias("abi_json")
-    )
+    spelled = registry.withColumns({"spelling": F.col("abi_key"), "abi_key": canonical_key()})
+    first = F.min_by("abi_json", "spelling").alias("abi_json")
+    return spread(spelled, "abi_key").groupBy("abi_key").agg(first)
 
 
 def address_abis(registry: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
@@ -102,7 +102,7 @@ def refused_edits(registry: DataFrame, edits: DataFrame) -> DataFrame:
 def fetched_abis(responses: DataFrame) -> DataFrame:
     """Per address, the earliest explorer answer whose ``result`` string holds a usable ABI."""
     answers = with_once(responses, "result", json_fields("body", ("result",))["result"])
-    answers = answers.where(json_type(F.col("result")) == "STRING")
+    answers = answers.where(F.schema_of_variant("result") == "STRING")
     answers = with_once(answers, "abi_json", F.col("result").cast("string")).where(is_usable())
     earliest = F.min_by(F.struct("abi_json", "response_id"), F.struct("fetched_at", "response_id"))
     taken = answers.groupBy(F.lower("address").alias("abi_key")).agg(earliest.alias("answer"))

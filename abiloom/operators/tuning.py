@@ -1,12 +1,15 @@
-"""Two nudges for steps that cost far more per row than a scan does."""
+"""Nudges for the few places where Spark's own choices are costly. None changes a result."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Stored bytes per core below which a table has too few row groups to keep all cores busy, and
 # stored bytes below which one more task isn't worth starting.
 _UNDER_SPLIT_BYTES = 32 << 20
-_TASK_BYTES = 128 << 10
+_TASK_BYTES = 64 << 10
 
 
 def with_once(df: DataFrame, name: str, value: Column) -> DataFrame:
@@ -18,11 +21,27 @@ def with_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.withColumn(name, F.explode(F.array(value)))
 
 
-def spread(table: DataFrame) -> DataFrame:
-    """Share a small stored table among all cores. A large one is returned as it is."""
+def spread(table: DataFrame, *keys: str) -> DataFrame:
+    """Share a small stored table among the cores. A large one is returned as it is."""
     cores = table.sparkSession.sparkContext.defaultParallelism
     stored_bytes = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     tasks = min(cores, stored_bytes // _TASK_BYTES)
     if tasks > 1 and stored_bytes < cores * _UNDER_SPLIT_BYTES:
-        return table.repartition(tasks)
+        return table.repartition(tasks, *keys)
     return table
+
+
+@contextmanager
+def settings(spark: SparkSession, overrides: dict[str, object]) -> Iterator[None]:
+    """Change session settings for the jobs that run inside the block."""
+    previous = {key: spark.conf.get(key, None) for key in overrides}
+    try:
+        for key, value in overrides.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -70,7 +70,7 @@ def _decode_words(logs: DataFrame, event: Event, layout: dict) -> DataFrame:
             checks.append(words.is_word(topic))
             word = f"lower(substr({topic}, 3))"
         checks.append(words.well_padded(slot["kind"], word, digits))
-        values[slot["cell"]] = F.expr(words.value_text(slot["kind"], word, digits))
+        values[slot["cell"]] = F.expr(words.value_text(slot["kind"], word, digits, slot["scale"]))
     args = [values[cell].cast(field.dataType).alias(field.name) for cell, field in enumerate(fields)]
     return logs.where(" AND ".join(checks)).withColumn("args", F.struct(*args))
 

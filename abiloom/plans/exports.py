@@ -50,12 +50,11 @@ def preprocess(spark: SparkSession, source: str, registry: DataFrame, out: str)
         logs = sound_lines(parsed)
         index = EventIndex.by_address(registry, wanted=logs)
         labelled = label_events(logs, index)
-        signatures = index.events.select("abi_key", "topic0", "event", "signature").distinct()
         together(
             spark,
             lambda: write_labelled_logs(labelled, f"{out}/labelled"),
             lambda: report(unsound_lines(parsed), out, "skipped_lines"),
-            lambda: report(signatures, out, "event_signatures"),
+            lambda: report(index.names.table, out, "event_signatures"),
             lambda: report(event_counts(labelled, ["export_name"]), out, "event_counts"),
         )
     return read_labelled_logs(spark, f"{out}/labelled")

@@ -82,7 +82,7 @@ def suggest_shared_abi(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_anonymous_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode logs without a topic hash where their shape leaves only one anonymous event."""
     data = Tables(spark, data_dir)
-    return recovery.decode_anonymous(data.logs, EventIndex.by_address(data.registry))
+    return recovery.decode_anonymous(data.logs, data.registry)
 
 
 def audit_block_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from abiloom.functions.csv_text import split_cells, string_list
+from abiloom.functions.csv_text import split_cells, string_list, whole_number
+from abiloom.functions.sql import named_struct
 from abiloom.operators.lookup import Lookup
 from abiloom.operators.tuning import with_once
 from abiloom.schema import INTEGER_FIELDS, LOG_FIELDS, REQUIRED_FIELDS
-from abiloom.sources.lines import read_lines, sound_lines, unsound_lines, whole_number
+from abiloom.sources.lines import read_lines, sound_lines, unsound_lines
 
 _DIALECT = {
     "header": True,
@@ -35,27 +36,22 @@ def parse_csv_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     'bad_field'.
     """
     file = headers.drop("line").columns
-    names = with_once(headers, "names", split_cells("line"))
-    places = F.transform(F.lit(list(LOG_FIELDS)), lambda name: F.array_position("names", name) - 1)
-    bindings = names.select(
-        *file,
-        F.col("line").alias("header"),
-        F.size("names").alias("n_cells"),
-        places.cast("array<int>").alias("places"),
+    places = named_struct({name: f"int(array_position(names, '{name}')) - 1" for name in LOG_FIELDS})
+    bindings = with_once(headers, "names", F.expr(split_cells("line"))).selectExpr(
+        *file, "line AS header", "size(names) AS n_cells", f"{places} AS places"
     )
-    cell = {name: F.expr(f"get(cells, places[{i}])") for i, name in enumerate(LOG_FIELDS)}
-    typed = {**cell, "topics": string_list(cell["topics"])}
-    typed.update({name: whole_number(cell[name]) for name in INTEGER_FIELDS})
-    incomplete = F.expr(" OR ".join(f"log.{name} IS NULL" for name in REQUIRED_FIELDS))
-    reason = (
-        F.when(F.trim("line") == "", "blank")
-        .when(F.col("line") == F.col("header"), "header")
-        .when(~F.array_size("cells").eqNullSafe(F.col("n_cells")), "cell_count")
-        .when(incomplete | (cell["topics"].isNotNull() & F.isnull("log.topics")), "bad_field")
-    )
-    split = with_once(Lookup(bindings, file).join(lines), "cells", split_cells("line"))
-    parsed = with_once(split, "log", F.struct(*[typed[name].alias(name) for name in LOG_FIELDS]))
-    return parsed.select(*lines.columns, "log.*", reason.alias("reason"))
+    cell = {name: f"get(cells, places.{name})" for name in LOG_FIELDS}
+    numbers = {name: whole_number(cell[name]) for name in INTEGER_FIELDS}
+    log = named_struct({**cell, **numbers, "topics": string_list(cell["topics"])})
+    incomplete = " OR ".join(f"log.{name} IS NULL" for name in REQUIRED_FIELDS)
+    reason = f"""CASE
+        WHEN trim(line) = '' THEN 'blank'
+        WHEN line = header THEN 'header'
+        WHEN NOT array_size(cells) <=> n_cells THEN 'cell_count'
+        WHEN {incomplete} OR {cell["topics"]} IS NOT NULL AND log.topics IS NULL THEN 'bad_field'
+        END AS reason"""
+    split = with_once(Lookup(bindings, file).join(lines), "cells", F.expr(split_cells("line")))
+    return with_once(split, "log", F.expr(log)).selectExpr(*lines.columns, "log.*", reason)
 
 
 def parse_csv_files(lines: DataFrame) -> DataFrame:
@@ -134,8 +130,9 @@ def parse_topics(logs: DataFrame) -> DataFrame:
 
 def cast_logs(raw: DataFrame, lenient: bool = False) -> DataFrame:
     """Give log columns read as text their types. A bad integer raises, or is null if ``lenient``."""
-    numbers = {name: whole_number(F.col(name)) for name in INTEGER_FIELDS}
+    numbers = {name: whole_number(name) for name in INTEGER_FIELDS}
     if not lenient:
-        errors = {n: F.raise_error(F.format_string(f"{n} is no integer: %s", n)) for n in numbers}
-        numbers = {name: F.coalesce(number, errors[name]) for name, number in numbers.items()}
-    return parse_topics(raw.withColumns(numbers))
+        for name, number in numbers.items():
+            error = f"raise_error(concat_ws(' ', '{name} is no integer:', {name}))"
+            numbers[name] = f"coalesce({number}, {error})"
+    return parse_topics(raw.withColumns({name: F.expr(sql) for name, sql in numbers.items()}))

@@ -37,20 +37,18 @@ def write_csv_tables(
     ``decoded`` has ``table``, ``cells`` and the envelope. The tables replace earlier ones or, given
     a ``batch`` number, are appended to; appending the same batch again adds nothing.
     """
-    envelope = {name: F.col(name).cast("string") for name in ENVELOPE}
-    envelope["block_timestamp"] = utc_text("block_timestamp")
-    records = decoded.select(
+    envelope = ", ".join(f"string({name})" for name in ENVELOPE)
+    records = decoded.withColumn("block_timestamp", utc_text("block_timestamp")).select(
         F.concat_ws("_", owner, "table.name").alias("table"),
-        F.col("table.column_names"),
-        join_cells(F.concat("cells", F.array(*envelope.values()))).alias("record"),
+        "table.column_names",
+        F.expr(join_cells(f"concat(cells, array({envelope}))")).alias("record"),
     )
-    header = join_cells(F.concat("column_names", F.lit(list(ENVELOPE))))
-    text = F.when(F.col("opens_file"), F.concat_ws("\n", header, "record")).otherwise(F.col("record"))
+    header = join_cells(f"concat(column_names, array{ENVELOPE})")
     lines = (
         clustered(records, "table")
         .withColumn("opens_file", _first_in_task("table"))
         .sortWithinPartitions("table", F.desc("opens_file"))
-        .select("table", text)
+        .selectExpr("table", f"IF(opens_file, concat({header}, char(10), record), record) AS text")
     )
     writer = replacing(lines, ["table"]) if batch is None else appending(lines, batch, ["table"])
     writer.option("maxRecordsPerFile", 0).text(folder)

@@ -32,13 +32,9 @@ def with_line_order(scanned: DataFrame) -> DataFrame:
 
 def origin(uri: str = "_metadata.file_path") -> list[Column]:
     """``export_name``, the folder that a file lies in, and ``file_name``, from the file's URI."""
-
-    def part(place: int) -> Column:
-        escaped = F.substring_index(F.substring_index(uri, "/", place), "/", 1)
-        return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-
-    folder = F.regexp_replace(part(-2), "^contract_name=", "")
-    return [folder.alias("export_name"), part(-1).alias("file_name")]
+    folder, file = (f"url_decode(replace(split_part({uri}, '/', {n}), '+', '%2B'))" for n in (-2, -1))
+    export = f"regexp_replace({folder}, '^contract_name=', '')"
+    return [F.expr(export).alias("export_name"), F.expr(file).alias("file_name")]
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,11 +44,6 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return listing.select(*origin("uri"))
 
 
-def whole_number(text: Column) -> Column:
-    """Digits below 2^63 as a number; null for anything else, such as ``-1`` or ``5.6E+06``."""
-    return F.regexp_extract(text, r"^[0-9]+\z", 0).try_cast("bigint")
-
-
 def sound_lines(parsed: DataFrame) -> DataFrame:
     """The logs among parsed lines."""
     return parsed.where(F.isnull("reason")).drop("line", "reason")

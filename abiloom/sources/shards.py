@@ -1,17 +1,16 @@
 """JSON-lines shards: one log per line, one folder per export."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from abiloom.functions.json_text import json_fields, json_type
+from abiloom.functions.csv_text import whole_number
+from abiloom.functions.json_text import json_fields
 from abiloom.operators.tuning import with_once
 from abiloom.schema import EXPORT_SCHEMA, INTEGER_FIELDS, LOG_FIELDS, REQUIRED_FIELDS
-from abiloom.sources.lines import list_files, read_lines, sound_lines, unsound_lines, whole_number
+from abiloom.sources.lines import list_files, read_lines, sound_lines, unsound_lines
 from abiloom.sources.storage import replacing
 
 JSON_SUFFIX = ".json"
@@ -25,25 +24,23 @@ def parse_json_lines(lines: DataFrame) -> DataFrame:
     the wrong type, or a required one is missing). Integers may be bare or quoted. Extra keys, bad
     hex and unreadable times are no fault. A null line is no line.
     """
-    fields, checks = [], []
+    fields, checks = {}, []
     for name in LOG_FIELDS:
-        value = F.col(f"object.{name}")
+        fields[name], types = f"string(object.{name})", ["STRING"]
         if name in INTEGER_FIELDS:
-            field, types = whole_number(value.cast("string")), ["BIGINT", "STRING"]
-            checks.append(field.isNotNull())
-        elif name == "topics":
-            field, types = value.try_cast("array<string>"), ["ARRAY<STRING>", "ARRAY<VOID>"]
-        else:
-            field, types = value.cast("string"), ["STRING"]
-        fields.append(field.alias(name))
-        checks.append(json_type(value).isin(types if name in REQUIRED_FIELDS else [*types, "VOID"]))
-    reason = (
-        F.when(F.btrim("line", F.lit(" \t")) == "", "blank")
-        .when(F.isnull("object"), "not_object")
-        .when(~reduce(and_, checks), "bad_field")
-    )
+            fields[name], types = whole_number(fields[name]), ["BIGINT", "STRING"]
+            checks.append(f"{fields[name]} IS NOT NULL")
+        if name == "topics":
+            fields[name] = "try_cast(object.topics AS array<string>)"
+            types = ["ARRAY<STRING>", "ARRAY<VOID>"]
+        allowed = ", ".join(map(repr, types if name in REQUIRED_FIELDS else [*types, "VOID"]))
+        checks.append(f"coalesce(schema_of_variant(object.{name}), 'VOID') IN ({allowed})")
+    reason = rf"""CASE
+        WHEN object IS NULL THEN IF(line RLIKE r'^[ \t]*\z', 'blank', 'not_object')
+        WHEN NOT ({" AND ".join(checks)}) THEN 'bad_field' END"""
     objects = with_once(lines.where(F.isnotnull("line")), "object", json_fields("line", LOG_FIELDS))
-    return with_once(objects, "reason", reason).select(*lines.columns, *fields, "reason")
+    log = [f"{field} AS {name}" for name, field in fields.items()]
+    return with_once(objects, "reason", F.expr(reason)).selectExpr(*lines.columns, *log, "reason")
 
 
 def read_logs_json(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from abiloom.operators.labelling import EventIndex, label_events
 from abiloom.operators.registry import edit_claims, entry_claims, strongest_claims
 from abiloom.schema import CHAIN_ORDER
 from abiloom.sources.keyed_table import KeyedTable
-from abiloom.sources.storage import cached, together
+from abiloom.sources.storage import materialize, together
 from abiloom.streaming.feeds import run_batches
 from abiloom.streaming.history import BlockHistory
 from abiloom.streaming.matching import unseen
@@ -59,12 +59,13 @@ def keep_balances(logs: DataFrame, out: str, every: str | None = None) -> DataFr
         ).withColumn("balance", bigint.to_text("balance"))
 
     def handle(arrived: DataFrame, batch: int) -> None:
-        with cached(tokens.transfers(unseen(arrived, counted, batch))) as fresh:
-            together(
-                arrived.sparkSession,
-                lambda: _fold(table, tokens.balances(fresh), added, batch),
-                lambda: counted.append(fresh, batch),
-            )
+        fresh = tokens.transfers(unseen(arrived, counted, batch))
+        fresh = materialize(fresh.drop("transaction_hash", "block_timestamp"))
+        together(
+            arrived.sparkSession,
+            lambda: _fold(table, tokens.balances(fresh), added, batch),
+            lambda: counted.append(fresh, batch),
+        )
 
     run_batches(logs, handle, out, every)
     return table.read()
@@ -87,8 +88,8 @@ def keep_registry(
 def _fold(
     table: KeyedTable, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: int
 ) -> None:
-    with cached(changes):
-        table.upsert(combine(changes.unionByName(table.read_keys(changes))), number=batch + 1)
+    changes = materialize(changes)
+    table.upsert(combine(changes.unionByName(table.read_keys(changes))), number=batch + 1)
 
 
 def _no_rows(stream: DataFrame) -> DataFrame:
