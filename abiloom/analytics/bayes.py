@@ -22,8 +22,12 @@ def classify(occurrences: DataFrame, keys: Sequence[str], classes: Sequence[str]
     """Give each example a ``predicted`` class and its ``confidence``.
 
     ``occurrences`` has one row per example, identified by ``keys``, and ``feature`` that it shows,
-    along with the example's ``label``: one of ``classes``, or null.
+    along with the example's ``label``: one of ``classes``, or null. Without any class there is
+    nothing to predict, and both columns are null.
     """
+    if not classes:
+        unknown = ("string(NULL) AS predicted", "double(NULL) AS confidence")
+        return occurrences.selectExpr(*keys, "label", *unknown).distinct()
     occurrences = materialize(occurrences)
     labelled = occurrences.where(F.isnotnull("label"))
     tallies = F.array(*[F.count_if(F.col("label") == name) for name in classes]).alias("counts")

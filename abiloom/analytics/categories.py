@@ -16,8 +16,8 @@ def classify_contracts(logs: DataFrame, tags: DataFrame) -> DataFrame:
     tells look-alike standards apart. ``label`` is its own tag, which its prediction never uses.
     """
     categories = tags.select("category").distinct().take(MAX_CATEGORIES + 1)
-    if not 0 < len(categories) <= MAX_CATEGORIES:
-        raise ValueError(f"tags must name between 1 and {MAX_CATEGORIES} categories")
+    if len(categories) > MAX_CATEGORIES:
+        raise ValueError(f"tags may name at most {MAX_CATEGORIES} categories")
     kind = F.concat_ws("/", first_topic(), F.array_size("topics"))
     features = logs.select(F.lower("address").alias("address"), kind.alias("feature")).distinct()
     occurrences = features.join(tags.withColumnRenamed("category", "label"), "address", "left")

@@ -31,7 +31,7 @@ def collectible_transfers(logs: DataFrame) -> DataFrame:
 
 
 def legs(moves: DataFrame) -> DataFrame:
-    """Two rows per transfer: each ``account`` with its signed ``change``, except the zero address.
+    """Two rows per transfer: each ``account`` with its signed ``change``.
 
     ``counted`` is false on one of the two legs of a transfer to oneself.
     """
@@ -40,13 +40,17 @@ def legs(moves: DataFrame) -> DataFrame:
         moves.withColumn("gain", bigint.to_limbs("amount"))
         .withColumn("loss", bigint.negated("gain"))
         .selectExpr(*moves.columns, sides)
-        .where(F.col("account") != ZERO_ADDRESS)
     )
 
 
+def holder_legs(moves: DataFrame) -> DataFrame:
+    """The legs of real accounts. The zero address only stands for minting and burning."""
+    return legs(moves).where(F.col("account") != ZERO_ADDRESS)
+
+
 def balances(transfers: DataFrame) -> DataFrame:
     """Received minus paid per token and account. It can be negative if history starts midway."""
-    accounts = legs(transfers).groupBy("token", "account")
+    accounts = holder_legs(transfers).groupBy("token", "account")
     totals = accounts.agg(
         bigint.total("change").alias("balance"),
         F.count_if("counted").alias("n_transfers"),
@@ -59,7 +63,7 @@ def balance_history(transfers: DataFrame) -> DataFrame:
     """Each account's change and closing balance per token, on the UTC days that it was active."""
     so_far = Window.partitionBy("token", "account").orderBy("block_date")
     history = (
-        legs(_dated(transfers))
+        holder_legs(_dated(transfers))
         .groupBy("token", "account", "block_date")
         .agg(bigint.total("change").alias("net_change"))
         .withColumn("closing_balance", bigint.total("net_change", over=so_far))
@@ -145,7 +149,7 @@ def multi_token_balances(logs: DataFrame) -> DataFrame:
         .select(*parties, F.inline(F.arrays_zip("token_id", "amount")))
     )
     holdings = (
-        legs(singles.select(batched.columns).unionByName(batched))
+        holder_legs(singles.select(batched.columns).unionByName(batched))
         .groupBy("contract", "token_id", "account")
         .agg(bigint.total("change").alias("balance"))
     )

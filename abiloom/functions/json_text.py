@@ -8,23 +8,49 @@ from abiloom.functions.sql import let
 _STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
+def json_array_size(text: str) -> Column:
+    """The number of entries of a JSON array. 0 unless the text is exactly one array."""
+    return F.expr(f"coalesce(array_size({_array(text, 'string')}), 0)")
+
+
 def json_entries(text: str) -> Column:
     """The entries of a JSON array, each as text. Null unless the text is exactly one array."""
-    return _exactly_one(text, "array<string>", '["%s"]', "get({}, 0)")
+    quoted = f"transform({_array(text, 'variant')}, entry -> to_json(entry))"
+    return _unambiguous(text, _array(text, "string"), quoted)
+
+
+def json_members(text: str) -> Column:
+    """The ``key`` and ``value`` text of a JSON object's members, repeated keys included.
+
+    Null unless the text is exactly one object.
+    """
 
+    def members(value_type: str) -> str:
+        parsed = _exactly_one(text, f"map<string, {value_type}>", '{"%s":0}', "get(map_keys({}), 0)")
+        return f"map_entries({parsed})"
 
-def json_members(text: str, value_type: str) -> Column:
-    """A JSON object as a map that keeps repeated keys. Null unless it is exactly one object."""
-    return _exactly_one(text, f"map<string, {value_type}>", '{"%s":null}', "get(map_keys({}), 0)")
+    quoted = f"transform({members('variant')}, m -> struct(m.key, to_json(m.value) AS value))"
+    return _unambiguous(text, members("string"), quoted)
 
 
 def json_fields(text: str, names: tuple[str, ...]) -> Column:
     """Chosen fields of a JSON object, as variants. Null unless the text is exactly one object."""
     fields = ", ".join(f"{name}: variant" for name in names)
-    return _exactly_one(text, f"struct<{fields}, _seal: string>", '{"_seal":"%s"}', "{}._seal")
+    return F.expr(_exactly_one(text, f"struct<{fields}, _seal: string>", '{"_seal":"%s"}', "{}._seal"))
+
+
+def _unambiguous(text: str, plain: str, quoted: str) -> Column:
+    """Parsed as plain text, a string loses its quotes and may pass for the JSON that it holds. The
+    slower reading that keeps them is used for the few texts in which that can happen."""
+    suspect = f"""contains({text}, char(92)) OR contains({text}, '"[')"""
+    return F.expr(f"coalesce(IF({suspect}, {quoted}, NULL), {plain})")
+
+
+def _array(text: str, entry_type: str) -> str:
+    return _exactly_one(text, f"array<{entry_type}>", '["%s"]', "try_cast(get({}, 0) AS string)")
 
 
-def _exactly_one(text: str, value_type: str, sealed: str, unsealed: str) -> Column:
+def _exactly_one(text: str, value_type: str, sealed: str, unsealed: str) -> str:
     """Parse one JSON value and refuse anything after it, which ``from_json`` would ignore.
 
     The text is parsed as the first entry of an array whose second entry holds the text's own hash.
@@ -34,5 +60,4 @@ def _exactly_one(text: str, value_type: str, sealed: str, unsealed: str) -> Colu
     before, after = sealed.split("%s")
     wrapped = f"concat('[', {text}, ',{before}', {seal}, '{after}]')"
     pair = f"from_json({wrapped}, 'array<{value_type}>', {_STANDARD_JSON})"
-    found = unsealed.format("get(pair, 1)")
-    return F.expr(let("pair", pair, f"IF({found} = {seal}, get(pair, 0), NULL)"))
+    return let("pair", pair, f"IF({unsealed.format('get(pair, 1)')} = {seal}, get(pair, 0), NULL)")

@@ -17,9 +17,9 @@ from abiloom.abi.columns import argument_columns, argument_schema, spark_type, t
 from abiloom.abi.events import Event
 from abiloom.abi.layout import LAYOUT_TYPE, event_layout
 from abiloom.functions.hexes import checksummed, is_address
-from abiloom.functions.json_text import json_entries
+from abiloom.functions.json_text import json_array_size, json_entries
 from abiloom.functions.keccak import topic_hashes
-from abiloom.operators.registry import canonical_key
+from abiloom.operators.registry import canonical_key, is_usable
 from abiloom.operators.tuning import with_once
 
 _DESCRIPTION = (
@@ -86,7 +86,7 @@ def with_event_counts(registry: DataFrame) -> DataFrame:
     """Add ``n_entries`` and ``n_events``, both 0 for an unusable ABI."""
     counts = event_catalogue(registry.select("abi_key", "abi_json")).groupBy("abi_key").count()
     return (
-        registry.withColumn("n_entries", F.zeroifnull(F.array_size(json_entries("abi_json"))))
+        registry.withColumn("n_entries", json_array_size("abi_json"))
         .join(counts, "abi_key", "left")
         .withColumn("n_events", F.zeroifnull("count").cast("int"))
         .drop("count")
@@ -116,7 +116,7 @@ def event_args(registry: DataFrame, scopes: dict[str, Sequence[str] | None]) ->
             F.sort_array(F.array_distinct(F.flatten(covered["arg_names"]))).alias("arg_names"),
         )
 
-    usable = registry.where(F.array_size(json_entries("abi_json")) > 0).select("abi_key")
+    usable = registry.where(is_usable()).select("abi_key")
     lists = F.inline(F.array(*[listed(scope, names) for scope, names in scopes.items()]))
     return usable.join(events, "abi_key", "left").select("abi_key", lists)
 

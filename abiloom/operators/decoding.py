@@ -60,9 +60,9 @@ def with_status(decoded: DataFrame, status: str) -> DataFrame:
     return decoded.where(F.col("status") == status)
 
 
-def argument_rows(logs: DataFrame, index: EventIndex) -> DataFrame:
+def argument_rows(logs: DataFrame, index: EventIndex, checksum: bool = False) -> DataFrame:
     """One row per value of each log that fits its event, with its ``position`` and ``path``."""
-    values = decode_logs(logs, index, ["arguments"]).select(
+    values = decode_logs(logs, index, ["arguments"], checksum).select(
         *CHAIN_ORDER,
         F.lower("address").alias("address"),
         "event",

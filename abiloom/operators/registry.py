@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from abiloom.functions.hexes import is_address
-from abiloom.functions.json_text import json_entries, json_fields
+from abiloom.functions.json_text import json_array_size, json_fields
 from abiloom.operators.tuning import spread, with_once
 
 # Who keeps a key, strongest claim first.
@@ -18,7 +18,7 @@ def canonical_key(key: str = "abi_key") -> Column:
 
 def is_usable(abi_json: str = "abi_json") -> Column:
     """Whether the text is a non-empty JSON array."""
-    return F.coalesce(F.array_size(json_entries(abi_json)), F.lit(0)) > 0
+    return json_array_size(abi_json) > 0
 
 
 def resolve_spellings(registry: DataFrame) -> DataFrame:

@@ -45,6 +45,13 @@ def decode_all_arguments(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoding.argument_rows(spread(data.logs), EventIndex.by_address(data.registry))
 
 
+def decode_checksummed_arguments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The long table of values with every address, however nested, spelled as wallets show it."""
+    data = Tables(spark, data_dir)
+    index = EventIndex.by_address(data.registry)
+    return decoding.argument_rows(spread(data.logs), index, checksum=True)
+
+
 def decode_all_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one typed table per event definition, and list the tables."""
     data, out = Tables(spark, data_dir), work_dir(spark, "chain")

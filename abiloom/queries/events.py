@@ -54,6 +54,13 @@ def decode_wide_integers(spark: SparkSession, data_dir: str) -> DataFrame:
     return amounts.withColumn("amount_decimal", F.col("amount").try_cast(EXACT_DECIMAL))
 
 
+def decode_transfers_as_decimals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every log with the Transfer hash: its numeric amount, or the reason why it has none."""
+    logs = Tables(spark, data_dir).logs
+    decoded = decode_event(logs, TRANSFER, wide_ints="decimal", on_error="keep")
+    return decoded.select(*CHAIN_ORDER, F.lower("address").alias("address"), "args.*", "reason")
+
+
 def decode_dynamic_arguments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relayed events, with text and bytes of any length, as they come back from a CSV table."""
     relayed, folder = _arguments(spark, data_dir, RELAYED), work_dir(spark, "relayed")

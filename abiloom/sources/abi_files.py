@@ -9,36 +9,26 @@ from abiloom.operators.tuning import with_once
 from abiloom.sources.keyed_table import KeyedTable
 from abiloom.sources.lines import list_files, origin
 
+_NON_EMPTY_ARRAY = r"^\[\s*+[^\]]"
 
-def read_cache_files(spark: SparkSession, path: str) -> DataFrame:
-    """Per non-empty file, whether it is ``readable`` and its ``entries`` that hold a usable ABI.
 
-    If a file has exactly the same key twice, the last counts.
-    """
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(*origin(), "value")
-    files = with_once(files, "members", F.map_entries(json_members("value", "string")))
-    # As text, an array looks like a string that holds one. Only files where a string starts with a
-    # bracket are parsed again to tell the two apart.
-    suspect = F.col("value").contains('"[') | F.col("value").contains('"\\u')
-    typed = F.map_values(json_members("value", "variant"))
-    is_string = F.transform(typed, lambda value: F.to_json(value).startswith('"'))
-    files = with_once(files, "is_string", F.when(suspect, is_string))
-    entries = F.expr(
-        """transform(members, (member, place) -> named_struct(
-            'spelling', member.key, 'place', place,
-            'abi_json', IF(member.value RLIKE r'^\\[\\s*+[^\\]]' AND get(is_string, place) IS NOT TRUE,
-                           member.value, NULL)))"""
-    )
-    return files.select("file_name", F.isnotnull("members").alias("readable"), entries.alias("entries"))
+def read_cache_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``members`` of each non-empty file, null if it is broken or no JSON object."""
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    parsed = with_once(files.select(*origin(), "value"), "members", json_members("value"))
+    return parsed.select("file_name", "members")
 
 
 def merge_cache_files(files: DataFrame) -> DataFrame:
-    """One entry per key: that of the last file by name, and there of the first spelling."""
+    """One usable ABI per key: that of the last file by name, and there of the first spelling.
+
+    If a file has exactly the same key twice, the last counts.
+    """
     per_file = (
-        files.select("file_name", F.inline("entries"))
-        .groupBy("file_name", "spelling")
-        .agg(F.max_by("abi_json", "place").alias("abi_json"))
-        .where(F.isnotnull("abi_json"))
+        files.select("file_name", F.posexplode("members").alias("place", "member"))
+        .groupBy("file_name", F.col("member.key").alias("spelling"))
+        .agg(F.max_by("member.value", "place").alias("abi_json"))
+        .where(F.col("abi_json").rlike(_NON_EMPTY_ARRAY))
         .groupBy(canonical_key("spelling").alias("abi_key"), "file_name")
         .agg(F.min_by("abi_json", "spelling").alias("abi_json"))
     )
@@ -52,7 +42,7 @@ def merge_cache_files(files: DataFrame) -> DataFrame:
 def broken_cache_files(spark: SparkSession, path: str, files: DataFrame) -> DataFrame:
     """The names of the files that are empty, cut or no JSON object."""
     listed = list_files(spark, path).select("file_name")
-    return listed.join(files.where("readable"), "file_name", "anti")
+    return listed.join(files.where(F.isnotnull("members")), "file_name", "anti")
 
 
 def read_abi_registry(spark: SparkSession, path: str) -> DataFrame:

@@ -18,6 +18,7 @@ from abiloom.sources.lines import read_lines, sound_lines, unsound_lines
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

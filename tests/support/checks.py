@@ -3,12 +3,14 @@
 import json
 import math
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import UTC, datetime
 from decimal import Decimal
 
+import duckdb
 import numpy as np
 
 from tests.support import models
+from tests.support.sample import TABLES
 from tests.support.world import TRANSFER, ZERO, day, emitter, group
 
 # Columns whose values the query is free to choose.
@@ -23,7 +25,7 @@ def _plain(value):
     if isinstance(value, (list, tuple, dict)):
         return tuple(map(_plain, value.values() if isinstance(value, dict) else value))
     if isinstance(value, datetime):
-        return f"{value.timestamp():.6f}"
+        return value if value.tzinfo else value.replace(tzinfo=UTC)
     return int(value) if isinstance(value, Decimal) else value
 
 
@@ -44,6 +46,15 @@ def assert_same_rows(actual, expected):
             assert not isinstance(got, float) or math.isclose(got, wanted, rel_tol=1e-9), key
 
 
+def assert_matches_sql(df, sql, folder):
+    with duckdb.connect() as database:
+        for table in TABLES:
+            database.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+        result = database.execute(sql)
+        assert df.columns == [column[0] for column in result.description]
+        assert_same_rows(rows_of(df), result.fetchall())
+
+
 def check_query(name, df, world):
     if name in _BOUNDED:
         return _BOUNDED[name](rows_of(df), world)

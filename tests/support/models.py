@@ -395,6 +395,11 @@ def decode_all_arguments(w):
             yield *place(log), emitter(log), log["event"], position, *leaf
 
 
+def decode_checksummed_arguments(w):
+    for *log, abi_type, value in decode_all_arguments(w):
+        yield *log, abi_type, codec.checksum(value) if abi_type == "address" else value
+
+
 def definition_of(log):
     names = ",".join(name for name, _ in columns_of(log["definition"]))
     return *pick(log["definition"], "signature", "flags"), names
@@ -491,6 +496,15 @@ def decode_wide_integers(w):
             yield *place(log), emitter(log), event["name"], log["amount"], number
 
 
+def decode_transfers_as_decimals(w):
+    for log in w.logs:
+        read = codec.outcome(json.dumps([events.TRANSFER]), log)
+        if read["status"] == "decoded" and int(read["values"][2]) < 10**38:
+            yield *place(log), emitter(log), *read["values"][:2], int(read["values"][2]), None
+        elif read["status"] != "unknown":
+            yield *place(log), emitter(log), None, None, None, read["reason"] or "overflow"
+
+
 def decode_dynamic_arguments(w):
     for log in w.fitting(events.RELAYED, repeats=True):
         yield *place(log), emitter(log), int(log["lane"]), log["memo"], log["payload"]
