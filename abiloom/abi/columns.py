@@ -52,8 +52,8 @@ def spark_type(abi_type: AbiType, wide_ints: T.DataType = T.StringType()) -> T.D
         return T.StructType([T.StructField(n, spark_type(m.type, wide_ints)) for n, m in members])
     if abi_type.kind == "bool":
         return T.BooleanType()
-    if abi_type.kind in ("uint", "int") and not abi_type.scale:
-        magnitude = 2 ** (8 * abi_type.width - (abi_type.kind == "int"))
+    if abi_type.kind == "number" and not abi_type.scale:
+        magnitude = 2 ** (8 * abi_type.width - abi_type.signed)
         if magnitude <= 2**63:
             return T.LongType()
         return EXACT_DECIMAL if magnitude < 10**38 else wide_ints

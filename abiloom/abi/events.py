@@ -23,11 +23,16 @@ _UNSIZED = {
 
 @dataclass(frozen=True)
 class AbiType:
-    """A type tree. ``kind`` is the name without sizes, and ``width`` a value's fixed bytes."""
+    """A type tree.
+
+    ``kind`` is number, address, bool, bytes, string, array or tuple. Only a type that takes exactly
+    one word has a ``width``: the bytes of that word that hold the value.
+    """
 
     canonical: str
     kind: str
     width: int | None = None
+    signed: bool = False
     scale: int = 0
     element: AbiType | None = None
     length: int | None = None
@@ -123,7 +128,7 @@ def parse_type(text: str, components: list[dict] | None = None) -> AbiType:
     if number := re.fullmatch(r"(u?)(?:int([1-9][0-9]*)|fixed([1-9][0-9]*)x([1-9][0-9]*))", text):
         bits, scale = int(number[2] or number[3]), int(number[4] or 0)
         if bits % 8 == 0 and bits <= 256 and scale <= 80:
-            return AbiType(text, number[1] + ("fixed" if scale else "int"), bits // 8, scale)
+            return AbiType(text, "number", bits // 8, signed=not number[1], scale=scale)
     raise ValueError(f"not a standard ABI type: {text!r}")
 
 

@@ -14,8 +14,8 @@ from abiloom.abi.columns import member_names, spark_type
 from abiloom.abi.events import WORD, AbiType, Event
 
 _SLOT_TYPE = """struct<
-    kind: string, abi_type: string, scale: int, topic: int, cell: int, quoted: boolean,
-    mark: string, pointer: boolean, count: int, stride: int, members: int>"""
+    kind: string, abi_type: string, signed: boolean, scale: int, topic: int, cell: int,
+    quoted: boolean, mark: string, pointer: boolean, count: int, stride: int, members: int>"""
 _CURSOR_TYPE = f"struct<slot: {_SLOT_TYPE}, path: string, base: int, at: int, width: int>"
 LAYOUT_TYPE = f"""struct<
     head_size: int, depth: int, cells: array<int>, groups: array<array<{_CURSOR_TYPE}>>>"""
@@ -69,6 +69,7 @@ class _Builder:
         slot = {
             "kind": abi_type.kind,
             "abi_type": abi_type.canonical,
+            "signed": abi_type.signed,
             "scale": abi_type.scale,
             "cell": cell,
             "quoted": in_array and spark_type(abi_type).typeName() not in ("long", "boolean"),

@@ -133,6 +133,7 @@ def _declared_types(declared: DataFrame) -> DataFrame:
         WHEN slot.kind = 'content' THEN layout.groups[slot.members][0].slot.kind
         WHEN slot.pointer THEN 'array'
         WHEN slot.kind = 'bytes' THEN 'bytesN'
+        WHEN slot.kind = 'number' THEN IF(slot.signed, 'int', 'uint')
         WHEN width > 0 THEN slot.kind END AS label"""
     return (
         declared.withColumn("layout", layout_of())

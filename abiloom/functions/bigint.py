@@ -1,11 +1,13 @@
-"""Exact sums of integers that are too wide for any Spark number.
+"""Exact arithmetic on integers that are too wide for any Spark number.
 
 A value is cut into four signed limbs of 20 digits, the highest taking whatever is left. Limbs add
 up with Spark's own decimal ``sum``, so sums are combined before the shuffle and work in windows
-too, and there is room for 10^18 values of 256 bits. Carries are settled once, when a total is
+too, and there is room for 10^17 values of 256 bits. Carries are settled once, when a total is
 turned back into text.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
@@ -14,7 +16,39 @@ from abiloom.functions.sql import let, named_struct
 _DIGITS = 20
 _BASE = f"{10**_DIGITS}BD"
 _LIMBS = ("limb0", "limb1", "limb2", "limb3")
-_LIMB_TYPE = "decimal(38, 0)"
+# Hex digits that can be multiplied by a limb, and added up, within 38 decimal digits.
+_HEX_CHUNK = 13
+
+
+def word_to_text(word: str, signed: str) -> str:
+    """SQL for the base-10 text of 64 hex digits, in two's complement where ``signed`` holds.
+
+    Most values fit 64 or 120 bits and take a short cut. The others are multiplied out limb by limb.
+    """
+
+    def chunk(start: int, size: int) -> str:
+        return f"bigint(conv(substr(hex, {start}, {size}), 16, -10))"
+
+    negative = f"({signed} AND hex >= '8')"
+    terms = [(f"IF({negative}, -1L, 0L)", 2**256)]
+    for end in range(64, 0, -_HEX_CHUNK):
+        size = min(_HEX_CHUNK, end)
+        terms.append((chunk(end - size + 1, size), 16 ** (64 - end)))
+    sums = [
+        " + ".join(
+            f"factors[{i}] * {weight // 10 ** (place * _DIGITS) % 10**_DIGITS}BD"
+            for i, (_, weight) in enumerate(terms)
+            if weight >= 10 ** (place * _DIGITS)
+        )
+        for place in range(len(_LIMBS))
+    ]
+    wide = let("factors", f"array({', '.join(factor for factor, _ in terms)})", _settled(sums))
+    text = f"""CASE
+        WHEN startswith(hex, '{"0" * 48}') THEN conv(substr(hex, 49), 16, 10)
+        WHEN startswith(hex, '{"0" * 34}') OR {signed} AND startswith(lower(hex), '{"f" * 34}')
+            THEN string({chunk(34, 16)} * {2**60}BD + {chunk(50, 15)})
+        ELSE {wide} END"""
+    return let("hex", word, text)
 
 
 def to_limbs(text: str) -> Column:
@@ -26,13 +60,13 @@ def to_limbs(text: str) -> Column:
         if place == len(_LIMBS) - 1:
             digits = f"left({magnitude}, length({magnitude}) - {place * _DIGITS})"
         signed = f"concat(IF(startswith({text}, '-'), '-0', ''), {digits})"
-        return f"IF(octet_length({text}) > {place * _DIGITS}, CAST({signed} AS {_LIMB_TYPE}), 0)"
+        return f"IF(octet_length({text}) > {place * _DIGITS}, CAST({signed} AS decimal(38, 0)), 0)"
 
     return _limbs([limb(place) for place in range(len(_LIMBS))])
 
 
 def negated(limbs: str) -> Column:
-    return _limbs([f"-{limbs}.{limb}" for limb in _LIMBS])
+    return _limbs([_minus(f"{limbs}.{limb}") for limb in _LIMBS])
 
 
 def difference(minuend: str, subtrahend: str) -> Column:
@@ -48,14 +82,11 @@ def total(limbs: str, over: WindowSpec | None = None) -> Column:
 
 def to_text(limbs: str) -> Column:
     """A column of limbs as base-10 text without leading zeros."""
-    low, high, *higher = (f"{limbs}.{limb}" for limb in _LIMBS)
+    low, high, *higher = parts = [f"{limbs}.{limb}" for limb in _LIMBS]
     fits_decimal = " AND ".join(
         [*(f"{limb} = 0" for limb in higher), f"abs({high}) < 1e17BD", f"abs({low}) < 1e37BD"]
     )
-    parts = f"array({', '.join([low, high, *higher])})"
-    negative = f"concat('-', {_carried(f'transform({parts}, part -> -part)')})"
-    wide = let("digits", _carried(parts), f"IF(startswith(digits, '-'), {negative}, digits)")
-    return F.expr(f"IF({fits_decimal}, string({high} * {_BASE} + {low}), {wide})")
+    return F.expr(f"IF({fits_decimal}, string({high} * {_BASE} + {low}), {_settled(parts)})")
 
 
 def numeric_order(text: str) -> list[Column]:
@@ -63,15 +94,30 @@ def numeric_order(text: str) -> list[Column]:
     return [F.length(text).desc(), F.desc(text)]
 
 
+def _settled(parts: Sequence[str]) -> str:
+    """The text of limbs of any size and sign."""
+    negative = "'-' || " + _carried(f"transform(parts, part -> {_minus('part')})")
+    signed = f"CASE WHEN digits >= '1' THEN digits WHEN digits = '' THEN '0' ELSE {negative} END"
+    return let("parts", f"array({', '.join(parts)})", let("digits", _carried("parts"), signed))
+
+
 def _carried(parts: str) -> str:
-    """Digits after carrying upwards. They start with a minus sign, and mean nothing else, exactly
-    if the total is negative."""
-    return rf"""aggregate({parts}, named_struct('carry', 0L, 'digits', ''),
-        (done, limb) -> named_struct(
-            'carry', (limb + done.carry - pmod(limb + done.carry, {_BASE})) DIV {_BASE},
-            'digits', lpad(string(pmod(limb + done.carry, {_BASE})), {_DIGITS}, '0') || done.digits),
-        done -> regexp_replace(string(done.carry) || done.digits, '^0+(?=[0-9])', ''))"""
+    """The digits after carrying upwards. Of a negative total only the minus sign is right.
+
+    Dividing decimals is slow. With a bias added, a limb of either sign has exactly 38 digits: the
+    last 20 stay, and the first 18 are the biased carry.
+    """
+    bias, width = 5 * 10 ** (37 - _DIGITS), 38 - _DIGITS
+    carry, digits = f"(bigint(substr(done, 1, {width})) - {bias})", f"substr(done, {width + 1})"
+    return f"""aggregate({parts}, '{bias}',
+        (done, limb) -> string(limb + {carry} + {bias * 10**_DIGITS}BD) || {digits},
+        done -> trim(LEADING '0' FROM string({carry}) || {digits}))"""
+
+
+def _minus(limb: str) -> str:
+    """Spark's unary minus keeps only 34 digits of a decimal; subtraction is exact."""
+    return f"0 - {limb}"
 
 
-def _limbs(values: list[str]) -> Column:
+def _limbs(values: Sequence[str]) -> Column:
     return F.expr(named_struct(dict(zip(_LIMBS, values))))

@@ -65,7 +65,8 @@ def decode_payload(views: Sequence[str] = (), spellings: str | None = None) -> C
         WHEN forall(texts, text -> text IS NOT NULL) THEN {success}
         WHEN {bad_padding} THEN {failure("bad_padding")}
         ELSE {failure("bad_utf8")} END"""
-    read = let("texts", f"transform(cursors, c -> {_text(bool(views), spellings)})", judged)
+    wanted = words.KINDS if set(views) - {"addresses"} else ["address"] if views else []
+    read = let("texts", f"transform(cursors, c -> {_text(wanted, spellings)})", judged)
     checked = f"""CASE
         WHEN payload IS NULL OR exists(topics, topic -> NOT {words.is_word("topic")})
             THEN {failure("bad_hex")}
@@ -129,16 +130,17 @@ def _size_at(position: str) -> str:
                   bigint(conv(hex(substr(payload, int({position}) + 29, 4)), 16, 10)), NULL)"""
 
 
-def _text(wanted: bool, spellings: str | None) -> str:
-    """The text under cursor ``c``, or null if it is at fault. Unless ``wanted``, any text will do."""
+def _text(wanted: Sequence[str], spellings: str | None) -> str:
+    """The text under cursor ``c``, or null if it is at fault. Kinds not wanted are only checked."""
     cases = []
     for kind in words.KINDS:
-        text = words.value_text(kind, "word", _DIGITS, "c.slot.scale")
+        padded = words.well_padded(kind, "word", _DIGITS, "c.slot.signed")
+        text = words.value_text(kind, "word", _DIGITS, "c.slot.signed", "c.slot.scale")
         if kind == "address" and spellings:
             text = f"{spellings}[{text}]"
-        if kind != "string" and not wanted:
+        if kind != "string" and kind not in wanted:
             text = "''"
-        cases.append(f"WHEN '{kind}' THEN IF({words.well_padded(kind, 'word', _DIGITS)}, {text}, NULL)")
+        cases.append(f"WHEN '{kind}' THEN IF({padded}, {text}, NULL)")
     mark = "IF(c.slot.kind = 'separator' AND endswith(c.path, '[0]'), '', c.slot.mark)"
     value = let("word", _WORD, f"CASE c.slot.kind {' '.join(cases)} END")
     return f"IF(c.slot.mark IS NULL, {value}, {mark})"

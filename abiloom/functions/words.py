@@ -1,18 +1,15 @@
 """SQL for checking and reading one ABI value from its hex digits, padding included.
 
-Arguments are SQL snippets, so sizes can be constants, for an event known when the plan is built,
-or columns, for a layout that is joined onto each log. ``digits`` counts the hex digits that hold
-the value; the others are padding.
+Arguments are SQL snippets, so they can be constants, for an event known when the plan is built, or
+columns, for a layout that is joined onto each log. ``digits`` counts the hex digits that hold the
+value; the others are padding. A number may be ``signed`` and have ``scale`` decimals.
 """
 
+from abiloom.functions.bigint import word_to_text
 from abiloom.functions.sql import let
 
-# Spark's numbers end at 38 digits and a word has up to 78. This converts hex of any length inside
-# the JVM, with a class that ships with Spark.
-_BASE_10 = "reflect('org.apache.commons.lang3.math.NumberUtils', 'createBigInteger', {})"
-
 # The kinds of value, commonest first.
-KINDS = ("address", "uint", "int", "bytes", "bool", "string", "ufixed", "fixed")
+KINDS = ("address", "number", "bytes", "bool", "string")
 
 
 def unhexed(text: str) -> str:
@@ -25,45 +22,33 @@ def is_word(text: str) -> str:
     return f"(length({unhexed(text)}) <=> 32)"
 
 
-def well_padded(kind: str, word: str, digits: str | int) -> str:
-    if kind in ("bytes", "string"):
-        return f"endswith({word}, repeat('0', octet_length({word}) - {digits}))"
-    if kind == "bool":
-        return f"{word} <= '{1:064x}'"
+def well_padded(kind: str, word: str, digits: str, signed: str = "false") -> str:
     if kind == "address":
         return f"startswith({word}, '{'0' * 24}')"
-    if kind in ("uint", "ufixed"):
-        return f"startswith({word}, repeat('0', 64 - {digits}))"
-    sign = f"IF(substr({word}, 65 - {digits}, 1) < '8', '0', 'f')"
-    return f"startswith(lower({word}), repeat({sign}, 64 - {digits}))"
+    if kind == "bool":
+        return f"{word} <= '{1:064x}'"
+    if kind == "number":
+        return f"""IF({signed} AND substr({word}, 65 - {digits}, 1) >= '8',
+            startswith(lower({word}), repeat('f', 64 - {digits})),
+            startswith({word}, repeat('0', 64 - {digits})))"""
+    return f"endswith({word}, repeat('0', octet_length({word}) - {digits}))"
 
 
-def value_text(kind: str, word: str, digits: str | int, scale: str | int) -> str:
+def value_text(kind: str, word: str, digits: str, signed: str, scale: str) -> str:
     """The value as text. A string that is no valid UTF-8 gives null."""
-    unsigned = _BASE_10.format(f"concat('0x', {word})")
-    signed = _BASE_10.format(f"IF({word} < '8', concat('0x', {word}), {_negative(word)})")
     return {
         "address": f"concat('0x', lower(substr({word}, 25)))",
-        "uint": unsigned,
-        "int": signed,
+        "number": _with_decimals(word_to_text(word, signed), scale),
         "bytes": f"concat('0x', lower(substr({word}, 1, {digits})))",
         "bool": f"string(endswith({word}, '1'))",
         "string": f"try_validate_utf8(string(unhex(substr({word}, 1, {digits}))))",
-        "ufixed": _with_decimals(unsigned, scale),
-        "fixed": _with_decimals(signed, scale),
     }[kind]
 
 
-def _with_decimals(integer: str, scale: str | int) -> str:
-    """Base-10 text with a point before its last ``scale`` digits, such as ``-0.0120``."""
-    padded = f"regexp_replace({integer}, '^-?', concat('$0', ' ', repeat('0', {scale})))"
-    return f"regexp_replace({padded}, concat(' 0*(.+)(.{{', {scale}, '}})'), '$1.$2')"
-
-
-def _negative(word: str) -> str:
-    """Signed hex of a negative word. Its magnitude keeps the trailing zeros, takes the last other
-    digit from 16 and all earlier digits from 15."""
-    earlier = "translate(substr(stem, 1, length(stem) - 1), '0123456789abcdef', 'fedcba9876543210')"
-    last = "translate(substr(stem, -1), '123456789abcdef', 'fedcba987654321')"
-    magnitude = f"concat('-0x', rpad(concat({earlier}, {last}), 64, '0'))"
-    return let("stem", f"trim(TRAILING '0' FROM lower({word}))", magnitude)
+def _with_decimals(integer: str, scale: str) -> str:
+    """Base-10 text with a point before its last ``scale`` digits, if any, such as ``-0.0120``."""
+    if scale == "0":
+        return integer
+    padded = f"regexp_replace(whole, '^(-?)', concat('$1 ', repeat('0', {scale})))"
+    pointed = f"regexp_replace({padded}, concat(' 0*(.+)(.{{', {scale}, '}})'), '$1.$2')"
+    return let("whole", integer, f"IF({scale} = 0, whole, {pointed})")

@@ -63,14 +63,14 @@ def _decode_words(logs: DataFrame, event: Event, layout: dict) -> DataFrame:
     ]
     values = {}
     for cursor in layout["groups"][0]:
-        slot, digits = cursor["slot"], 2 * cursor["width"]
-        word = f"lower(substr(data, {3 + 2 * cursor['at']}, 64))"
+        slot, word = cursor["slot"], f"substr(data, {3 + 2 * cursor['at']}, 64)"
         if "topic" in slot:
             topic = f"get(topics, {slot['topic']})"
             checks.append(words.is_word(topic))
-            word = f"lower(substr({topic}, 3))"
-        checks.append(words.well_padded(slot["kind"], word, digits))
-        values[slot["cell"]] = F.expr(words.value_text(slot["kind"], word, digits, slot["scale"]))
+            word = f"substr({topic}, 3)"
+        reading = (slot["kind"], word, str(2 * cursor["width"]), str(slot["signed"]))
+        checks.append(words.well_padded(*reading))
+        values[slot["cell"]] = F.expr(words.value_text(*reading, str(slot["scale"])))
     args = [values[cell].cast(field.dataType).alias(field.name) for cell, field in enumerate(fields)]
     return logs.where(" AND ".join(checks)).withColumn("args", F.struct(*args))
 

@@ -71,6 +71,16 @@ def test_json_must_be_exactly_one_standard_value(spark):
     assert applied(spark, json_array_size("text"), texts) == [2] + [0] * 9
 
 
+def test_words_convert_exactly_around_every_power_of_two(spark):
+    rng = random.Random(0)
+    near = [2**bits + step for bits in range(257) for step in (-1, 0, 1, rng.getrandbits(bits))]
+    words = [(sign * number % 2**256).to_bytes(32) for number in near for sign in (1, -1)]
+    texts = [rng.choice([str.lower, str.upper])(word.hex()) for word in words]
+    for signed in (False, True):
+        converted = applied(spark, F.expr(bigint.word_to_text("text", str(signed))), texts)
+        assert converted == [str(int.from_bytes(word, signed=signed)) for word in words]
+
+
 def test_wide_sums_are_exact(spark):
     rng = random.Random(0)
     edges = [0, 1, 2**256 - 1, 10**85, *(10**n + d for n in (17, 20, 37, 40, 60) for d in (-1, 0))]
