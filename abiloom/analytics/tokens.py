@@ -7,6 +7,7 @@ from abiloom.analytics.events import distinct_events
 from abiloom.functions import bigint
 from abiloom.functions.times import utc_date
 from abiloom.operators.ordering import position
+from abiloom.operators.tuning import with_once
 from abiloom.operators.typed import decode_event
 from abiloom.schema import CHAIN_ORDER, ZERO_ADDRESS
 from abiloom.sources.storage import materialize
@@ -37,7 +38,7 @@ def legs(moves: DataFrame) -> DataFrame:
     """
     sides = "stack(2, payee, gain, true, payer, loss, payer != payee) AS (account, change, counted)"
     return (
-        moves.withColumn("gain", bigint.to_limbs("amount"))
+        with_once(moves, "gain", bigint.to_limbs("amount"))
         .withColumn("loss", bigint.negated("gain"))
         .selectExpr(*moves.columns, sides)
     )
@@ -61,7 +62,7 @@ def balances(transfers: DataFrame) -> DataFrame:
 
 def balance_history(transfers: DataFrame) -> DataFrame:
     """Each account's change and closing balance per token, on the UTC days that it was active."""
-    so_far = Window.partitionBy("token", "account").orderBy("block_date")
+    so_far = "PARTITION BY token, account ORDER BY block_date"
     history = (
         holder_legs(_dated(transfers))
         .groupBy("token", "account", "block_date")
@@ -90,10 +91,9 @@ def top_holders(balances: DataFrame, k: int = 10) -> DataFrame:
 def daily_flows(transfers: DataFrame) -> DataFrame:
     """Volume, minting and burning per token and UTC day, and the supply change up to that day."""
     sums = ("volume", "minted", "burned")
-    so_far = Window.partitionBy("token").orderBy("block_date")
+    so_far = "PARTITION BY token ORDER BY block_date"
     days = (
-        _dated(transfers)
-        .withColumn("volume", bigint.to_limbs("amount"))
+        with_once(_dated(transfers), "volume", bigint.to_limbs("amount"))
         .withColumn("minted", F.when(F.col("payer") == ZERO_ADDRESS, F.col("volume")))
         .withColumn("burned", F.when(F.col("payee") == ZERO_ADDRESS, F.col("volume")))
         .groupBy("token", "block_date")

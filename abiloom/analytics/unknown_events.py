@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from abiloom.analytics.bayes import classify
 from abiloom.functions import words
+from abiloom.functions.sql import let
 from abiloom.operators.catalogue import layout_of
 from abiloom.operators.labelling import first_topic
 from abiloom.operators.logs import distinct_logs
 from abiloom.operators.lookup import Lookup
 from abiloom.operators.recovery import try_candidates
-from abiloom.operators.tuning import with_once
 from abiloom.schema import CHAIN_ORDER
 from abiloom.sources.storage import materialize
 
@@ -25,6 +25,9 @@ _EVENT = ("topic0", "n_topics")
 # What holds for this share of an event's logs is its rule; a rarer look than the second is dirt.
 _NEARLY_ALL, _NOT_RARE = 0.8, 0.02
 
+_WORD = """IF(slot < 0, upper(substr(get(topics, size(topics) + slot), 3)),
+                       hex(substr(payload, slot * 32 + 1, 32)))"""
+_IS_OFFSET = "slot >= 0 AND small % 32 = 0 AND small > slot * 32 AND small + 32 <= length(payload)"
 _BEHIND_OFFSET = """CASE
     WHEN claimed = 0 THEN 'nothing'
     WHEN small + 32 + claimed * 32 <= length(payload) AND substr(payload, small + 33, 1) = X'00'
@@ -32,12 +35,12 @@ _BEHIND_OFFSET = """CASE
     WHEN is_valid_utf8(string(substr(payload, small + 33, claimed)))
         AND substr(payload, small + 33, 1) != X'00' THEN 'text'
     ELSE 'binary' END"""
-_LOOK = f"""CASE
-    WHEN points_to IS NOT NULL THEN concat('offset to ', {_BEHIND_OFFSET})
+_PLAIN_LOOK = """CASE
     WHEN small <= 1 THEN string(small)
     WHEN startswith(word, 'FFFFFFFF') THEN IF(word = repeat('F', 64), 'all ones', 'negative')
-    WHEN digits BETWEEN 37 AND 40 THEN 'twenty bytes'
-    WHEN digits > 60 THEN IF(endswith(word, '00000000'), 'left-aligned', 'full')
+    WHEN NOT startswith(word, '0000') THEN IF(endswith(word, '00000000'), 'left-aligned', 'full')
+    WHEN startswith(word, repeat('0', 24)) AND NOT startswith(word, repeat('0', 28))
+        THEN 'twenty bytes'
     ELSE 'number' END"""
 
 
@@ -88,19 +91,17 @@ def _looks(logs: DataFrame) -> DataFrame:
     def number(word: str) -> str:
         return f"IF(startswith({word}, repeat('0', 58)), int(conv(right({word}, 6), 16, 10)), NULL)"
 
-    word = """IF(slot < 0, upper(substr(get(topics, n_topics + slot), 3)),
-                           hex(substr(payload, slot * 32 + 1, 32)))"""
-    is_offset = "slot >= 0 AND small % 32 = 0 AND small > slot * 32 AND small + 32 <= length(payload)"
-    return (
-        with_once(logs, "payload", F.expr(words.unhexed("data")))
-        .where(f"payload IS NOT NULL AND forall(topics, topic -> {words.is_word('topic')})")
-        .selectExpr("*", "size(topics) AS n_topics")
-        .selectExpr("*", "explode(sequence(-n_topics, int(length(payload) DIV 32) - 1)) AS slot")
-        .selectExpr("*", f"{word} AS word")
-        .selectExpr("*", f"{number('word')} AS small", "length(trim(LEADING '0' FROM word)) AS digits")
-        .selectExpr("*", f"IF({is_offset}, small DIV 32, NULL) AS points_to")
-        .selectExpr("*", f"{number('hex(substr(payload, int(points_to) * 32 + 1, 32))')} AS claimed")
-        .selectExpr(*_EVENT, "declared", "slot", "points_to", f"{_LOOK} AS look")
+    behind = let("claimed", number("hex(substr(payload, small + 1, 32))"), _BEHIND_OFFSET)
+    seen = f"""IF({_IS_OFFSET},
+        named_struct('slot', slot, 'points_to', small DIV 32, 'look', 'offset to ' || {behind}),
+        named_struct('slot', slot, 'points_to', NULL, 'look', {_PLAIN_LOOK}))"""
+    slots = "sequence(-size(topics), int(length(payload) DIV 32) - 1)"
+    looks = f"transform({slots}, slot -> {let('word', _WORD, let('small', number('word'), seen))})"
+    return logs.where(f"forall(topics, topic -> {words.is_word('topic')})").selectExpr(
+        "topic0",
+        "size(topics) AS n_topics",
+        "declared",
+        f"inline({let('payload', words.unhexed('data'), looks)})",
     )
 
 

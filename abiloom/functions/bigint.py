@@ -1,92 +1,97 @@
 """Exact arithmetic on integers that are too wide for any Spark number.
 
-A value is cut into four signed limbs of 20 digits, the highest taking whatever is left. Limbs add
-up with Spark's own decimal ``sum``, so sums are combined before the shuffle and work in windows
-too, and there is room for 10^17 values of 256 bits. Carries are settled once, when a total is
-turned back into text.
+A value is cut into twelve signed limbs of seven digits, the highest taking whatever is left. Limbs
+add up with Spark's own ``sum`` of longs, so sums are combined before the shuffle and work in windows
+too, with room for 900 billion rows in a group. Carries are settled once, when a total is turned back
+into text; for that, every three limbs are joined into one decimal *part*.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from abiloom.functions.sql import let, named_struct
 
-_DIGITS = 20
-_BASE = f"{10**_DIGITS}BD"
-_LIMBS = ("limb0", "limb1", "limb2", "limb3")
-# Hex digits that can be multiplied by a limb, and added up, within 38 decimal digits.
+_LIMB_DIGITS, _PART_DIGITS, _N_PARTS = 7, 21, 4
+_LIMBS = tuple(f"limb{place}" for place in range(3 * _N_PARTS))
+# Hex digits that can be multiplied by a part, and added up, within Spark's 38 decimal digits.
 _HEX_CHUNK = 13
 
 
 def word_to_text(word: str, signed: str) -> str:
     """SQL for the base-10 text of 64 hex digits, in two's complement where ``signed`` holds.
 
-    Most values fit 64 or 120 bits and take a short cut. The others are multiplied out limb by limb.
+    Most values fit 64 or 120 bits and take a short cut. The others are multiplied out part by part.
     """
 
     def chunk(start: int, size: int) -> str:
         return f"bigint(conv(substr(hex, {start}, {size}), 16, -10))"
 
-    negative = f"({signed} AND hex >= '8')"
-    terms = [(f"IF({negative}, -1L, 0L)", 2**256)]
+    factors = {2**256: f"IF({signed} AND hex >= '8', -1L, 0L)"}
     for end in range(64, 0, -_HEX_CHUNK):
         size = min(_HEX_CHUNK, end)
-        terms.append((chunk(end - size + 1, size), 16 ** (64 - end)))
-    sums = [
+        factors[16 ** (64 - end)] = chunk(end - size + 1, size)
+    parts = [
         " + ".join(
-            f"factors[{i}] * {weight // 10 ** (place * _DIGITS) % 10**_DIGITS}BD"
-            for i, (_, weight) in enumerate(terms)
-            if weight >= 10 ** (place * _DIGITS)
+            f"factors[{i}] * {weight // 10**shift % 10**_PART_DIGITS}BD"
+            for i, weight in enumerate(factors)
+            if weight >= 10**shift
         )
-        for place in range(len(_LIMBS))
+        for shift in range(0, _N_PARTS * _PART_DIGITS, _PART_DIGITS)
     ]
-    wide = let("factors", f"array({', '.join(factor for factor, _ in terms)})", _settled(sums))
     text = f"""CASE
         WHEN startswith(hex, '{"0" * 48}') THEN conv(substr(hex, 49), 16, 10)
         WHEN startswith(hex, '{"0" * 34}') OR {signed} AND startswith(lower(hex), '{"f" * 34}')
             THEN string({chunk(34, 16)} * {2**60}BD + {chunk(50, 15)})
-        ELSE {wide} END"""
+        ELSE {let("factors", f"array({', '.join(factors.values())})", _settled(parts))} END"""
     return let("hex", word, text)
 
 
 def to_limbs(text: str) -> Column:
     """The limbs, lowest first, of a column of signed base-10 text."""
-    magnitude = f"replace({text}, '-', '')"
 
     def limb(place: int) -> str:
-        digits = f"substr({magnitude}, {-(place + 1) * _DIGITS}, {_DIGITS})"
-        if place == len(_LIMBS) - 1:
-            digits = f"left({magnitude}, length({magnitude}) - {place * _DIGITS})"
-        signed = f"concat(IF(startswith({text}, '-'), '-0', ''), {digits})"
-        return f"IF(octet_length({text}) > {place * _DIGITS}, CAST({signed} AS decimal(38, 0)), 0)"
+        below = place * _LIMB_DIGITS
+        size = _LIMB_DIGITS if place < len(_LIMBS) - 1 else "octet_length(digits)"
+        value = f"sign * bigint(substr(digits, -{below} - {size}, {size}))"
+        return f"IF(octet_length(digits) > {below}, {value}, 0L)"
 
-    return _limbs([limb(place) for place in range(len(_LIMBS))])
+    limbs = named_struct({name: limb(place) for place, name in enumerate(_LIMBS)})
+    sign = f"IF(startswith({text}, '-'), -1L, 1L)"
+    return F.expr(let("sign", sign, let("digits", f"replace({text}, '-', '')", limbs)))
 
 
 def negated(limbs: str) -> Column:
-    return _limbs([_minus(f"{limbs}.{limb}") for limb in _LIMBS])
+    return _limbs([f"-{limbs}.{limb}" for limb in _LIMBS])
 
 
 def difference(minuend: str, subtrahend: str) -> Column:
     return _limbs([f"{minuend}.{limb} - {subtrahend}.{limb}" for limb in _LIMBS])
 
 
-def total(limbs: str, over: WindowSpec | None = None) -> Column:
-    """The sum of a column of limbs, as an aggregate or over a window. Nothing adds up to zero."""
-    if over is None:
-        return _limbs([f"coalesce(sum({limbs}.{limb}), 0)" for limb in _LIMBS])
-    return F.struct(*[F.sum(f"{limbs}.{limb}").over(over).alias(limb) for limb in _LIMBS])
+def total(limbs: str, over: str = "") -> Column:
+    """The sum of a column of limbs, as an aggregate or ``over`` a window given in SQL.
+
+    Nothing adds up to zero.
+    """
+    window = f" OVER ({over})" if over else ""
+    return _limbs([f"coalesce(sum({limbs}.{limb}){window}, 0)" for limb in _LIMBS])
 
 
 def to_text(limbs: str) -> Column:
     """A column of limbs as base-10 text without leading zeros."""
-    low, high, *higher = parts = [f"{limbs}.{limb}" for limb in _LIMBS]
-    fits_decimal = " AND ".join(
-        [*(f"{limb} = 0" for limb in higher), f"abs({high}) < 1e17BD", f"abs({low}) < 1e37BD"]
-    )
-    return F.expr(f"IF({fits_decimal}, string({high} * {_BASE} + {low}), {_settled(parts)})")
+    fields, base = [f"total.{limb}" for limb in _LIMBS], 10**_LIMB_DIGITS
+    parts = [
+        f"({low} + {middle} * {base}BD + {high} * {base**2}BD)"
+        for low, middle, high in zip(fields[::3], fields[1::3], fields[2::3])
+    ]
+    text = f"""CASE
+        WHEN ({" | ".join(fields[3:])}) = 0 THEN string({parts[0]})
+        WHEN ({" | ".join(fields[5:])}) = 0 AND abs({parts[1]}) < 1e16BD
+            THEN string({parts[0]} + {parts[1]} * {10**_PART_DIGITS}BD)
+        ELSE {_settled(parts)} END"""
+    return F.expr(let("total", limbs, text))
 
 
 def numeric_order(text: str) -> list[Column]:
@@ -95,8 +100,9 @@ def numeric_order(text: str) -> list[Column]:
 
 
 def _settled(parts: Sequence[str]) -> str:
-    """The text of limbs of any size and sign."""
-    negative = "'-' || " + _carried(f"transform(parts, part -> {_minus('part')})")
+    """The text of parts of any size and sign."""
+    # Spark's unary minus keeps only 34 digits of a decimal; subtraction is exact.
+    negative = "'-' || " + _carried("transform(parts, part -> 0 - part)")
     signed = f"CASE WHEN digits >= '1' THEN digits WHEN digits = '' THEN '0' ELSE {negative} END"
     return let("parts", f"array({', '.join(parts)})", let("digits", _carried("parts"), signed))
 
@@ -104,20 +110,15 @@ def _settled(parts: Sequence[str]) -> str:
 def _carried(parts: str) -> str:
     """The digits after carrying upwards. Of a negative total only the minus sign is right.
 
-    Dividing decimals is slow. With a bias added, a limb of either sign has exactly 38 digits: the
-    last 20 stay, and the first 18 are the biased carry.
+    Dividing decimals is slow. With a bias added, a part of either sign has exactly 38 digits: the
+    last 21 stay, and the first 17 are the biased carry.
     """
-    bias, width = 5 * 10 ** (37 - _DIGITS), 38 - _DIGITS
+    bias, width = 5 * 10 ** (37 - _PART_DIGITS), 38 - _PART_DIGITS
     carry, digits = f"(bigint(substr(done, 1, {width})) - {bias})", f"substr(done, {width + 1})"
     return f"""aggregate({parts}, '{bias}',
-        (done, limb) -> string(limb + {carry} + {bias * 10**_DIGITS}BD) || {digits},
+        (done, part) -> string(part + {carry} + {bias * 10**_PART_DIGITS}BD) || {digits},
         done -> trim(LEADING '0' FROM string({carry}) || {digits}))"""
 
 
-def _minus(limb: str) -> str:
-    """Spark's unary minus keeps only 34 digits of a decimal; subtraction is exact."""
-    return f"0 - {limb}"
-
-
 def _limbs(values: Sequence[str]) -> Column:
     return F.expr(named_struct(dict(zip(_LIMBS, values))))

@@ -33,10 +33,13 @@ def json_members(text: str) -> Column:
     return _unambiguous(text, members("string"), quoted)
 
 
-def json_fields(text: str, names: tuple[str, ...]) -> Column:
-    """Chosen fields of a JSON object, as variants. Null unless the text is exactly one object."""
-    fields = ", ".join(f"{name}: variant" for name in names)
-    return F.expr(_exactly_one(text, f"struct<{fields}, _seal: string>", '{"_seal":"%s"}', "{}._seal"))
+def json_fields(text: str, types: dict[str, str]) -> str:
+    """SQL for chosen fields of a JSON object. Null unless the text is exactly one object.
+
+    A field read as a string takes a value of any type; a variant keeps its JSON type.
+    """
+    fields = ", ".join(f"{name}: {data_type}" for name, data_type in types.items())
+    return _exactly_one(text, f"struct<{fields}, _seal: string>", '{"_seal":"%s"}', "{}._seal")
 
 
 def _unambiguous(text: str, plain: str, quoted: str) -> Column:

@@ -8,13 +8,13 @@ If no node has more than e in flight, no total can still change by more than a s
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from abiloom.operators.tuning import settings
 from abiloom.sources.storage import cached, measure, save_step
 
-_LINKS_PER_TASK = 250_000
+_FEWEST_LINKS_PER_TASK, _MOST_LINKS_PER_TASK = 20_000, 4_000_000
 _PASSES_PER_STEP = 7
 _PASSES = [f"pass{number}" for number in range(_PASSES_PER_STEP + 1)]
 
@@ -28,50 +28,70 @@ def pagerank(
     are partitioned once and never move again; a hub's are cut into shards of ``shard_edges``.
     """
     edges, counted = measure(edges, save_step, edges=F.count("*"))
-    ends = edges.selectExpr("stack(2, source, weight, target, NULL) AS (node, weight)")
-    nodes = ends.groupBy("node").agg(
+    ends = edges.selectExpr("stack(2, source, weight, target, NULL) AS (name, weight)")
+    nodes = ends.groupBy("name").agg(
         F.sum("weight").alias("paid"),
         (F.floor(F.count("weight") / shard_edges) + 1).alias("n_shards"),
     )
-    nodes, size = measure(nodes, save_step, nodes=F.count("*"), shards=F.max("n_shards"))
+    numbered = nodes.withColumn("node", F.monotonically_increasing_id())
+    nodes, size = measure(numbered, save_step, nodes=F.count("*"), shards=F.max("n_shards"))
     keys = ["node"] if size["shards"] == 1 else ["node", "shard"]
     links = save_step(_links(edges, nodes, damping))
-    state = nodes.selectExpr("node", "n_shards", "0D AS kept", "1D AS pass0")
-    # Every pass has the same sizes and the same plan, so replanning each one would only add delay.
-    fixed_plan = {
-        "spark.sql.adaptive.enabled": False,
-        "spark.sql.shuffle.partitions": 2 + (counted["edges"] + size["nodes"]) // _LINKS_PER_TASK,
-    }
+    fixed_plan = _fixed_plan(edges.sparkSession, counted["edges"] + size["nodes"])
+    state = nodes.selectExpr("node", "n_shards", "0D AS kept", "1D AS in_flight")
     with settings(edges.sparkSession, fixed_plan), cached(links.repartition(*keys)) as placed:
         largest_in_flight = 1.0 if size["nodes"] else 0.0
         while largest_in_flight > tolerance / (2 + tolerance):
-            for number in range(_PASSES_PER_STEP):
-                state = _pass_on(state, placed, keys, number)
-            state, largest_in_flight = _settle(state, damping)
-    return state.select("node", (F.col("kept") / state.agg(F.sum("kept")).scalar()).alias("score"))
+            state, largest_in_flight = _settle(_passed_on(state, placed, keys), damping)
+    score = F.col("kept") / state.agg(F.sum("kept")).scalar()
+    return nodes.join(state, "node").select(F.col("name").alias("node"), score.alias("score"))
+
+
+def _fixed_plan(spark: SparkSession, n_links: int) -> dict[str, object]:
+    """Every pass has the same known size, so none is planned or compiled anew."""
+    fewest, most = (1 + n_links // size for size in (_MOST_LINKS_PER_TASK, _FEWEST_LINKS_PER_TASK))
+    n_tasks = max(fewest, min(most, spark.sparkContext.defaultParallelism), 2)
+    return {
+        "spark.sql.adaptive.enabled": False,
+        "spark.sql.codegen.useIdInClassName": False,
+        "spark.sql.shuffle.partitions": n_tasks,
+    }
 
 
 def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
-    """The edges with their ``share``, and a link from each node to itself that carries its state."""
-    passing = edges.join(nodes, F.col("source") == F.col("node")).selectExpr(
-        "node",
-        "pmod(xxhash64(target), n_shards) AS shard",
-        "target",
-        f"{damping}D * weight / paid AS share",
+    """Edges between node numbers with their ``share``, and a loop per node to carry its state."""
+    payers = nodes.withColumnRenamed("name", "source")
+    payees = nodes.selectExpr("name AS target", "node AS payee")
+    passing = (
+        edges.join(payers, "source")
+        .join(payees, "target")
+        .selectExpr(
+            "node",
+            "pmod(xxhash64(target), n_shards) AS shard",
+            "payee AS target",
+            f"{damping}D * weight / paid AS share",
+        )
     )
     staying = nodes.selectExpr("node", "0L AS shard", "node AS target", "double(NULL) AS share")
     return passing.unionByName(staying)
 
 
-def _pass_on(state: DataFrame, links: DataFrame, keys: list[str], number: int) -> DataFrame:
-    """Add the column of what is in flight one pass later."""
-    if "shard" in keys:
-        state = state.withColumn("shard", F.expr("explode(sequence(0L, n_shards - 1))"))
-    carried = ["n_shards", "kept", *_PASSES[: number + 1]]
-    sums = [f"sum(IF(share IS NULL, {name}, 0)) AS {name}" for name in carried]
-    sums.append(f"sum(coalesce(share, 0) * {_PASSES[number]}) AS {_PASSES[number + 1]}")
-    joined = links.join(state.hint("shuffle_hash"), keys)
-    return joined.groupBy(F.col("target").alias("node")).agg(*map(F.expr, sums))
+def _passed_on(state: DataFrame, links: DataFrame, keys: list[str]) -> DataFrame:
+    """One column for what is in flight now and one for each further pass.
+
+    Each pass shifts these columns by one, so that all passes run the same generated code.
+    """
+    *earlier, newest = _PASSES
+    carried = {"n_shards": "n_shards", "kept": "kept", **dict(zip(earlier, _PASSES[1:]))}
+    sums = [F.expr(f"sum(IF(share IS NULL, {old}, 0)) AS {new}") for new, old in carried.items()]
+    sums.append(F.expr(f"sum(coalesce(share, 0) * {newest}) AS {newest}"))
+    state = state.selectExpr("*", *[f"0D AS {name}" for name in earlier], f"in_flight AS {newest}")
+    for _ in earlier:
+        if "shard" in keys:
+            state = state.withColumn("shard", F.expr("explode(sequence(0L, n_shards - 1))"))
+        joined = links.join(state.hint("shuffle_hash"), keys)
+        state = joined.groupBy(F.col("target").alias("node")).agg(*sums)
+    return state
 
 
 def _settle(state: DataFrame, damping: float) -> tuple[DataFrame, float]:
@@ -94,9 +114,9 @@ def _settle(state: DataFrame, damping: float) -> tuple[DataFrame, float]:
             "node",
             "n_shards",
             f"kept + {_weighted(1 - np.cumsum(weights))} AS kept",
-            f"{_weighted(weights)} AS pass0",
+            f"{_weighted(weights)} AS in_flight",
         )
-        largest, total = settled.agg(F.max(F.abs("pass0")), F.sum(F.abs("pass0"))).first()
+        largest, total = settled.selectExpr("max(abs(in_flight))", "sum(abs(in_flight))").first()
         if total <= damping * seen["before"]:
             break
     return settled, largest

@@ -101,8 +101,8 @@ def refused_edits(registry: DataFrame, edits: DataFrame) -> DataFrame:
 
 def fetched_abis(responses: DataFrame) -> DataFrame:
     """Per address, the earliest explorer answer whose ``result`` string holds a usable ABI."""
-    answers = with_once(responses, "result", json_fields("body", ("result",))["result"])
-    answers = answers.where(F.schema_of_variant("result") == "STRING")
+    result = F.expr(json_fields("body", {"result": "variant"}))["result"]
+    answers = with_once(responses, "result", result).where(F.schema_of_variant("result") == "STRING")
     answers = with_once(answers, "abi_json", F.col("result").cast("string")).where(is_usable())
     earliest = F.min_by(F.struct("abi_json", "response_id"), F.struct("fetched_at", "response_id"))
     taken = answers.groupBy(F.lower("address").alias("abi_key")).agg(earliest.alias("answer"))

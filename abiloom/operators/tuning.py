@@ -22,11 +22,11 @@ def with_once(df: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def spread(table: DataFrame, *keys: str) -> DataFrame:
-    """Share a small stored table among the cores. A large one is returned as it is."""
+    """Share a table of a few small files among the cores. Any other is returned as it is."""
     cores = table.sparkSession.sparkContext.defaultParallelism
     stored_bytes = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     tasks = min(cores, stored_bytes // _TASK_BYTES)
-    if tasks > 1 and stored_bytes < cores * _UNDER_SPLIT_BYTES:
+    if stored_bytes < cores * _UNDER_SPLIT_BYTES and 0 < 2 * len(table.inputFiles()) <= tasks:
         return table.repartition(tasks, *keys)
     return table
 

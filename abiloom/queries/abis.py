@@ -77,7 +77,7 @@ def import_abi_cache_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(Tables(spark, data_dir).registry)
+    return spread(Tables(spark, data_dir).registry, "abi_key")
 
 
 def _catalogue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,42 +42,42 @@ def relabel_after_abi_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_all_arguments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value of every log that fits its event, as one long table of exact text."""
     data = Tables(spark, data_dir)
-    return decoding.argument_rows(spread(data.logs), EventIndex.by_address(data.registry))
+    return decoding.argument_rows(data.spread_logs, EventIndex.by_address(data.registry))
 
 
 def decode_checksummed_arguments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long table of values with every address, however nested, spelled as wallets show it."""
     data = Tables(spark, data_dir)
     index = EventIndex.by_address(data.registry)
-    return decoding.argument_rows(spread(data.logs), index, checksum=True)
+    return decoding.argument_rows(data.spread_logs, index, checksum=True)
 
 
 def decode_all_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one typed table per event definition, and list the tables."""
     data, out = Tables(spark, data_dir), work_dir(spark, "chain")
-    tables = chain.decode_chain(spread(data.logs), data.transactions, data.registry, out)
+    tables = chain.decode_chain(data.spread_logs, data.transactions, data.registry, out)
     return tables.drop("location")
 
 
 def decode_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine and list the named logs that don't fit their ABI, with the reason."""
     data, out = Tables(spark, data_dir), work_dir(spark, "failures")
-    failed = chain.quarantine_failures(spread(data.logs), data.registry, out)
+    failed = chain.quarantine_failures(data.spread_logs, data.registry, out)
     return failed.select(*CHAIN_ORDER, F.lower("address").alias("address"), "event", "reason")
 
 
 def decode_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per contract, how many logs decode, stay unknown or fail."""
     data = Tables(spark, data_dir)
-    return decoding.decode_coverage(spread(data.logs), EventIndex.by_address(data.registry))
+    return decoding.decode_coverage(data.spread_logs, EventIndex.by_address(data.registry))
 
 
 def recover_unknown_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode 'Unknown' logs with events borrowed from other contracts' ABIs."""
     data = Tables(spark, data_dir)
-    directory = catalogue.signature_directory(catalogue.event_catalogue(spread(data.registry)))
+    directory = catalogue.signature_directory(catalogue.event_catalogue(spread(data.registry, "abi_key")))
     index = EventIndex.by_address(data.registry)
-    return recovery.recover_unknown_logs(spread(data.logs), index, directory)
+    return recovery.recover_unknown_logs(data.spread_logs, index, directory)
 
 
 def suggest_shared_abi(spark: SparkSession, data_dir: str) -> DataFrame:

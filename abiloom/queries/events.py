@@ -56,7 +56,7 @@ def decode_wide_integers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_transfers_as_decimals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log with the Transfer hash: its numeric amount, or the reason why it has none."""
-    logs = Tables(spark, data_dir).logs
+    logs = Tables(spark, data_dir).spread_logs
     decoded = decode_event(logs, TRANSFER, wide_ints="decimal", on_error="keep")
     return decoded.select(*CHAIN_ORDER, F.lower("address").alias("address"), "args.*", "reason")
 

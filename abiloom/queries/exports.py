@@ -161,4 +161,4 @@ def restored_csv(data: Tables) -> str:
 
 
 def _exported(data: Tables) -> DataFrame:
-    return sound_lines(shards.parse_json_lines(spread(data.export_lines)))
+    return sound_lines(shards.parse_json_lines(spread(data.export_lines, "line_no")))

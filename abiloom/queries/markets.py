@@ -44,7 +44,7 @@ def multi_token_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 def sender_net_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each transaction's sender gained or lost per token."""
     data = Tables(spark, data_dir)
-    return tokens.sender_net_flows(tokens.transfers(data.logs), data.transactions)
+    return tokens.sender_net_flows(tokens.transfers(data.spread_logs), data.transactions)
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,15 +86,15 @@ def account_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 def trace_watched_funds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where tokens paid out by the watched contracts could have gone."""
     data = Tables(spark, data_dir)
-    return networks.trace_funds(tokens.transfers(data.logs), data.watched)
+    return networks.trace_funds(tokens.transfers(data.spread_logs), data.watched)
 
 
 def wash_trading_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of accounts that pass tokens or collectibles in circles."""
     data = Tables(spark, data_dir)
     collectibles = tokens.collectible_transfers(data.logs)
-    return rings.wash_trading_rings(tokens.transfers(data.logs), collectibles, data.transactions)
+    return rings.wash_trading_rings(tokens.transfers(data.spread_logs), collectibles, data.transactions)
 
 
 def _transfers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tokens.transfers(Tables(spark, data_dir).logs)
+    return tokens.transfers(Tables(spark, data_dir).spread_logs)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from abiloom.operators import proxies, upgrades
 from abiloom.operators.labelling import EventIndex
-from abiloom.operators.tuning import spread
 from abiloom.plans import chain, registry_upkeep
 from abiloom.schema import CHAIN_ORDER
 from abiloom.sources.storage import work_dir
@@ -32,7 +31,7 @@ def inherit_proxy_abis(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_through_proxies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every log when each proxy is read with its current implementation's ABI."""
     data, out = Tables(spark, data_dir), work_dir(spark, "proxied")
-    logs = spread(data.logs)
+    logs = data.spread_logs
     return chain.decode_through_proxies(logs, data.registry, data.slots, data.beacons, out).select(
         *CHAIN_ORDER,
         F.lower("address").alias("address"),

@@ -39,7 +39,7 @@ def transaction_event_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 def address_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """An index of every address that occurs in any decoded argument."""
     data = Tables(spark, data_dir)
-    return activity.address_mentions(spread(data.logs), EventIndex.by_address(data.registry))
+    return activity.address_mentions(data.spread_logs, EventIndex.by_address(data.registry))
 
 
 def classify_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,5 +59,5 @@ def cluster_senders(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_unknown_event_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely argument types of the events that no ABI declares."""
     data = Tables(spark, data_dir)
-    directory = signature_directory(event_catalogue(spread(data.registry)))
+    directory = signature_directory(event_catalogue(spread(data.registry, "abi_key")))
     return unknown_events.guessed_layouts(unknown_events.guess_slot_types(data.logs, directory))

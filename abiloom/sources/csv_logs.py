@@ -13,7 +13,7 @@ from abiloom.functions.sql import named_struct
 from abiloom.operators.lookup import Lookup
 from abiloom.operators.tuning import with_once
 from abiloom.schema import INTEGER_FIELDS, LOG_FIELDS, REQUIRED_FIELDS
-from abiloom.sources.lines import read_lines, sound_lines, unsound_lines
+from abiloom.sources.lines import read_lines, sound_lines, unsound_lines, without_sound_text
 
 _DIALECT = {
     "header": True,
@@ -52,7 +52,8 @@ def parse_csv_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
         WHEN {incomplete} OR {cell["topics"]} IS NOT NULL AND log.topics IS NULL THEN 'bad_field'
         END AS reason"""
     split = with_once(Lookup(bindings, file).join(lines), "cells", F.expr(split_cells("line")))
-    return with_once(split, "log", F.expr(log)).selectExpr(*lines.columns, "log.*", reason)
+    parsed = with_once(split, "log", F.expr(log)).selectExpr(*lines.columns, "log.*", reason)
+    return without_sound_text(parsed)
 
 
 def parse_csv_files(lines: DataFrame) -> DataFrame:

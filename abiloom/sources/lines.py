@@ -44,6 +44,11 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return listing.select(*origin("uri"))
 
 
+def without_sound_text(parsed: DataFrame) -> DataFrame:
+    """Keep the ``line`` only where it has a ``reason``, which halves what a job has to cache."""
+    return parsed.withColumn("line", F.expr("IF(reason IS NULL, NULL, line)"))
+
+
 def sound_lines(parsed: DataFrame) -> DataFrame:
     """The logs among parsed lines."""
     return parsed.where(F.isnull("reason")).drop("line", "reason")

@@ -8,12 +8,20 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from abiloom.functions.csv_text import whole_number
 from abiloom.functions.json_text import json_fields
+from abiloom.functions.sql import let
 from abiloom.operators.tuning import with_once
 from abiloom.schema import EXPORT_SCHEMA, INTEGER_FIELDS, LOG_FIELDS, REQUIRED_FIELDS
-from abiloom.sources.lines import list_files, read_lines, sound_lines, unsound_lines
+from abiloom.sources.lines import (
+    list_files,
+    read_lines,
+    sound_lines,
+    unsound_lines,
+    without_sound_text,
+)
 from abiloom.sources.storage import replacing
 
 JSON_SUFFIX = ".json"
+_HEX_FIELDS = ("transaction_hash", "address", "data", "block_hash", "msg_sender")
 _LINES_PER_SHARD = 1_000_000
 
 
@@ -24,23 +32,34 @@ def parse_json_lines(lines: DataFrame) -> DataFrame:
     the wrong type, or a required one is missing). Integers may be bare or quoted. Extra keys, bad
     hex and unreadable times are no fault. A null line is no line.
     """
-    fields, checks = {}, []
-    for name in LOG_FIELDS:
-        fields[name], types = f"string(object.{name})", ["STRING"]
-        if name in INTEGER_FIELDS:
-            fields[name], types = whole_number(fields[name]), ["BIGINT", "STRING"]
-            checks.append(f"{fields[name]} IS NOT NULL")
-        if name == "topics":
-            fields[name] = "try_cast(object.topics AS array<string>)"
-            types = ["ARRAY<STRING>", "ARRAY<VOID>"]
-        allowed = ", ".join(map(repr, types if name in REQUIRED_FIELDS else [*types, "VOID"]))
-        checks.append(f"coalesce(schema_of_variant(object.{name}), 'VOID') IN ({allowed})")
-    reason = rf"""CASE
-        WHEN object IS NULL THEN IF(line RLIKE r'^[ \t]*\z', 'blank', 'not_object')
-        WHEN NOT ({" AND ".join(checks)}) THEN 'bad_field' END"""
-    objects = with_once(lines.where(F.isnotnull("line")), "object", json_fields("line", LOG_FIELDS))
+    fields = {name: f"object.{name}" for name in LOG_FIELDS}
+    fields |= {name: whole_number(fields[name]) for name in INTEGER_FIELDS}
+    incomplete = " OR ".join(f"{fields[name]} IS NULL" for name in REQUIRED_FIELDS)
+    missing = f"IF({incomplete}, 'bad_field', NULL)"
+    reason = f"IF({_plainly_typed()}, {missing}, coalesce({_type_fault()}, {missing}))"
+    as_text = json_fields("line", dict.fromkeys(LOG_FIELDS, "string") | {"topics": "array<string>"})
+    objects = with_once(lines.where(F.isnotnull("line")), "object", F.expr(as_text))
     log = [f"{field} AS {name}" for name, field in fields.items()]
-    return with_once(objects, "reason", F.expr(reason)).selectExpr(*lines.columns, *log, "reason")
+    parsed = with_once(objects, "reason", F.expr(reason)).selectExpr(*lines.columns, *log, "reason")
+    return without_sound_text(parsed)
+
+
+def _plainly_typed() -> str:
+    """Whether the text of every field shows that it was a string, as for nearly all lines."""
+    checks = [f"startswith(object.{name}, '0x') IS NOT FALSE" for name in _HEX_FIELDS]
+    checks.append("(object.block_timestamp RLIKE '^[0-9]{4}-') IS NOT FALSE")
+    return " AND ".join([*checks, "forall(object.topics, topic -> startswith(topic, '0x'))"])
+
+
+def _type_fault() -> str:
+    """What is wrong with the JSON of any other line, from a slower reading that keeps its types."""
+    allowed = dict.fromkeys([*_HEX_FIELDS, "block_timestamp"], "'STRING', 'VOID'")
+    allowed["topics"] = "'ARRAY<STRING>', 'ARRAY<VOID>', 'VOID'"
+    wrong = " OR ".join(f"schema_of_variant(typed.{n}) NOT IN ({t})" for n, t in allowed.items())
+    fault = rf"""CASE
+        WHEN typed IS NULL THEN IF(line RLIKE r'^[ \t]*\z', 'blank', 'not_object')
+        WHEN {wrong} THEN 'bad_field' END"""
+    return let("typed", json_fields("line", dict.fromkeys(allowed, "variant")), fault)
 
 
 def read_logs_json(spark: SparkSession, folder: str) -> DataFrame:

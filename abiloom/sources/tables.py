@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from abiloom.schema import LOG_SCHEMA
+from abiloom.operators.tuning import spread
+from abiloom.schema import CHAIN_ORDER, LOG_SCHEMA
 
 SCHEMAS = {
     "chain_logs": LOG_SCHEMA,
@@ -50,3 +51,8 @@ class Tables:
     beacons = _table("proxy_beacons")
     tags = _table("contract_tags")
     watched = _table("watched_contracts")
+
+    @property
+    def spread_logs(self) -> DataFrame:
+        """The logs, for work that costs far more per row than reading them does."""
+        return spread(self.logs, *CHAIN_ORDER)
