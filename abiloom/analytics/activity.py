@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from abiloom.operators.columns import add_block_date
 from abiloom.operators.decoding import decode_logs
 from abiloom.operators.labelling import EventIndex
-from abiloom.operators.logs import attach_sender
+from abiloom.operators.logs import attach_sender, distinct_logs
 from abiloom.schema import CHAIN_ORDER
 
 # 2^13 registers give a standard error of about 1.2%; small counts are practically exact.
@@ -16,10 +16,9 @@ _LOGS_PER_STRETCH = 1024
 
 def daily_activity(logs: DataFrame, transactions: DataFrame) -> DataFrame:
     """Logs, transactions and senders per contract and UTC day, against the seven days before."""
+    calls = _visits(distinct_logs(logs)).groupBy("address", "block_date", "transaction_hash")
     days = (
-        attach_sender(_visits(logs), transactions, "left")
-        .groupBy("address", "block_date", "msg_sender", "transaction_hash")
-        .agg(F.count_distinct(*CHAIN_ORDER).alias("logs"))
+        attach_sender(calls.agg(F.count("*").alias("logs")), transactions, "left")
         .groupBy("address", "block_date")
         .agg(
             F.sum("logs").alias("n_logs"),
@@ -99,7 +98,7 @@ def address_mentions(logs: DataFrame, index: EventIndex) -> DataFrame:
 
 def _visits(logs: DataFrame) -> DataFrame:
     address = F.lower("address").alias("address")
-    return add_block_date(logs).select(*CHAIN_ORDER, "transaction_hash", address, "block_date")
+    return add_block_date(logs).select("transaction_hash", address, "block_date")
 
 
 def _without_runs(events: str) -> Column:

@@ -53,7 +53,8 @@ def trace_funds(transfers: DataFrame, sources: DataFrame) -> DataFrame:
         .join(origins, "payer", "left")
         .select("token", "payer", "payee", *CHAIN_ORDER, "from_source")
     )
-    moves = moves.join(moves.where("from_source").select("token").distinct(), "token", "semi")
+    paid_out = Lookup(moves.where("from_source").select("token").distinct(), ["token"])
+    moves = paid_out.join(moves, "semi")
     # Trails that lie within one task's share of a token are followed there in a single sweep, which
     # leaves the loop only those that cross between the shares of a large token.
     in_order = moves.hint("rebalance", "token").sortWithinPartitions("token", *CHAIN_ORDER)

@@ -8,9 +8,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from abiloom.plans import chain, exports, registry_upkeep, watched
+from abiloom import queries
+from abiloom.plans import backfills, chain, exports, registry_upkeep, watched
 from abiloom.session import build_session
 from abiloom.sources.abi_files import read_abi_registry
+from abiloom.sources.storage import save_table
 from abiloom.sources.tables import SCHEMAS
 from abiloom.streaming import labelling, matching, totals
 from abiloom.streaming.feeds import parquet_feed
@@ -23,6 +25,11 @@ class Job(NamedTuple):
     streams: Sequence[str] = ()
 
 
+def store_query(spark: SparkSession, name: str, data_dir: str, out: str) -> DataFrame:
+    """Run one of the ready-made queries and store its result as Parquet under its name."""
+    return save_table(queries.available()[name](spark, data_dir), f"{out}/{name}")
+
+
 JOBS = {
     "export": Job(exports.export_contracts),
     "label": Job(exports.preprocess),
@@ -37,6 +44,8 @@ JOBS = {
     "decode-chain": Job(chain.decode_chain),
     "decode-through-proxies": Job(chain.decode_through_proxies),
     "quarantine-logs": Job(chain.quarantine_failures),
+    "merge-shards": Job(backfills.merge_shards),
+    "relabel": Job(backfills.relabel),
     "catalogue": Job(registry_upkeep.publish_catalogue),
     "fill-registry": Job(registry_upkeep.fill_cache),
     "edit-registry": Job(registry_upkeep.edit_registry),
@@ -49,6 +58,7 @@ JOBS = {
     "stream-counts": Job(totals.count_hourly, streams=["logs"]),
     "stream-balances": Job(totals.keep_balances, streams=["logs"]),
     "stream-edits": Job(totals.keep_registry, streams=["edits"]),
+    "query": Job(store_query),
 }
 
 _TABLES = {
@@ -65,6 +75,8 @@ _OPTIONS = {
     "registry": {"help": "a .json cache file, a registry that a job wrote, or Parquet"},
     "source": {"help": "the folder of input files"},
     "out": {"help": "the folder under which the job keeps its tables, reports and progress"},
+    "name": {"choices": sorted(queries.available()), "metavar": "NAME", "help": "%(choices)s"},
+    "data_dir": {"help": "the folder with the input tables, each as TABLE.parquet"},
     "abi_key": {"help": "the registry key of the ABI that serves all contracts"},
     "checksum": {"action": "store_true", "help": "spell address arguments as EIP-55 does"},
     "files_per_batch": {"type": int, "help": "take at most this many files at a time"},

@@ -124,13 +124,12 @@ def event_args(registry: DataFrame, scopes: dict[str, Sequence[str] | None]) ->
 def audit_registry(registry: DataFrame) -> DataFrame:
     """Flag unusable ABIs, keys without a valid checksum and keys hidden by another spelling."""
     key, address = F.col("abi_key"), is_address("abi_key")
-    winners = registry.groupBy(canonical_key().alias("canonical")).agg(F.min(key).alias("winner"))
-    entries = with_event_counts(registry).withColumn("canonical", canonical_key())
-    return entries.join(winners, "canonical", "left").select(
+    first_spellings = registry.groupBy(canonical_key().alias("serves")).agg(F.min(key).alias("abi_key"))
+    return with_event_counts(registry).join(first_spellings, "abi_key", "left").select(
         key,
         address.alias("is_address"),
         F.when(address, checksummed(key) == key).alias("checksum_ok"),
-        (key != F.col("winner")).alias("shadowed"),
+        F.isnull("serves").alias("shadowed"),
         (F.col("n_entries") > 0).alias("usable"),
         "n_events",
     )

@@ -53,10 +53,11 @@ def union_logs(*tables: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
-def senders_of(transactions: DataFrame) -> DataFrame:
-    return transactions.select(
-        F.col("hash").alias("transaction_hash"), F.col("from_address").alias("msg_sender")
-    )
+def with_optional_sender(logs: DataFrame) -> DataFrame:
+    """Give logs that come without ``msg_sender`` a null one."""
+    if "msg_sender" in logs.columns:
+        return logs
+    return logs.withColumn("msg_sender", F.lit(None).cast("string"))
 
 
 def attach_sender(logs: DataFrame, transactions: DataFrame, how: str = "inner") -> DataFrame:
@@ -64,8 +65,8 @@ def attach_sender(logs: DataFrame, transactions: DataFrame, how: str = "inner")
 
     Both sides are large, so the join has no hint; adaptive execution splits a huge transaction.
     """
-    joined = logs.join(senders_of(transactions), "transaction_hash", how)
-    return joined.select(*logs.columns, "msg_sender")
+    senders = transactions.selectExpr("hash AS transaction_hash", "from_address AS msg_sender")
+    return logs.join(senders, "transaction_hash", how).select(*logs.columns, "msg_sender")
 
 
 def tx_context(logs: DataFrame, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:

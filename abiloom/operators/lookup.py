@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField
 
@@ -12,49 +12,63 @@ BROADCAST_LIMIT_SETTING = "spark.abiloom.broadcastLimitBytes"
 _DEFAULT_LIMIT = 64 << 20
 _FIELD_OVERHEAD = 16
 _MAX_HOT_KEYS = 100_000
-_HOT_KEY_SAMPLE = 0.01
 
 
 class Lookup:
     """A table with unique ``keys`` that is computed once, measured, and joined any number of times.
 
-    If its measured size is within ``spark.abiloom.broadcastLimitBytes`` it is broadcast. Otherwise
-    only its rows for the most frequent keys are, as many as surely fit that limit, and the other
-    rows meet in a shuffle. Busy contracts then never land in one task, and most logs, being theirs,
-    are not shuffled at all.
+    Nothing larger than ``spark.abiloom.broadcastLimitBytes`` is broadcast. A join takes the first
+    of three ways that keeps to this limit:
+
+    1. broadcast the whole table;
+    2. broadcast the entries that the rows ask for;
+    3. broadcast the entries of the most frequent keys, and shuffle only the rows of the others.
+
+    So a busy contract's logs never gather in one task, and most logs are never shuffled.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
-        row_bytes = F.expr(" + ".join(_field_bytes(field) for field in table.schema))
         self.keys = list(keys)
-        self.table, size = measure(
-            table, materialize, rows=F.count("*"), total=F.sum(row_bytes), widest=F.max(row_bytes)
-        )
-        limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_LIMIT)))
-        self.n_rows = size["rows"]
-        self._fits = not self.n_rows or size["total"] <= limit
-        self._n_hot = min(_MAX_HOT_KEYS, limit // (size["widest"] or 1))
+        self._limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_LIMIT)))
+        self._row_bytes = F.expr(" + ".join(_field_bytes(field) for field in table.schema))
+        self.table, self._fits = self._stored(table)
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """``rows`` joined to the table on its keys; ``how`` is left, inner, semi or anti."""
         if self._fits:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        hot_keys = F.broadcast(self._hot_keys(rows))
-        hot_entries = self.table.join(hot_keys, self._is_hot(), "semi")
-        hot = rows.join(hot_keys, self._is_hot(), "semi")
-        cold = rows.join(hot_keys, self._is_hot(), "anti")
-        return hot.join(F.broadcast(hot_entries), self.keys, how).unionByName(
-            cold.join(self.table.hint("shuffle_merge"), self.keys, how)
+        demand = materialize(rows.groupBy(self.keys).agg(F.count("*").alias("demand")))
+        needed, fits = self._stored(self.table.join(_shuffled(demand), self.keys, "semi"))
+        if fits:
+            return rows.join(F.broadcast(needed), self.keys, how)
+        hot_keys = F.broadcast(self._hot_keys(demand, needed))
+        is_hot = [F.col(key).eqNullSafe(F.col(f"hot_{key}")) for key in self.keys]
+        hot_entries = F.broadcast(needed.join(hot_keys, is_hot, "semi"))
+        hot = rows.join(hot_keys, is_hot, "semi").join(hot_entries, self.keys, how)
+        cold = rows.join(hot_keys, is_hot, "anti").join(_shuffled(needed), self.keys, how)
+        return hot.unionByName(cold)
+
+    def _stored(self, entries: DataFrame) -> tuple[DataFrame, bool]:
+        stored, size = measure(entries, materialize, total=F.sum(self._row_bytes))
+        return stored, (size["total"] or 0) <= self._limit
+
+    def _hot_keys(self, demand: DataFrame, entries: DataFrame) -> DataFrame:
+        """The most frequent keys, with or without an entry, as far as their entries fit."""
+        # At most _MAX_HOT_KEYS keys can each have that share of the rows, which bounds the window.
+        frequent = F.col("demand") * _MAX_HOT_KEYS >= demand.agg(F.sum("demand")).first()[0]
+        by_demand = Window.orderBy(F.desc("demand"), *self.keys)
+        hot = (
+            demand.where(frequent)
+            .join(_shuffled(entries), self.keys, "left")
+            .withColumn("bytes_so_far", F.sum(self._row_bytes).over(by_demand))
+            .where(F.col("bytes_so_far") <= self._limit)
         )
+        return materialize(hot.select([F.col(key).alias(f"hot_{key}") for key in self.keys]))
 
-    def _hot_keys(self, rows: DataFrame) -> DataFrame:
-        """The most frequent keys. The sample only picks each key's route, never the result."""
-        keys = [F.col(key).alias(f"hot_{key}") for key in self.keys]
-        counts = rows.sample(fraction=_HOT_KEY_SAMPLE, seed=0).groupBy(*keys).count()
-        return materialize(counts.orderBy(F.desc("count")).limit(self._n_hot).drop("count"))
 
-    def _is_hot(self) -> list[Column]:
-        return [F.col(key).eqNullSafe(F.col(f"hot_{key}")) for key in self.keys]
+def _shuffled(table: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting a table on the strength of an estimate."""
+    return table.hint("shuffle_merge")
 
 
 def _field_bytes(field: StructField) -> str:

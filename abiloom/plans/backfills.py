@@ -1,54 +1,91 @@
-"""Jobs that correct a stored table of logs. They write only the rows that change."""
+"""Jobs that correct a stored table of logs. They write only the rows that change.
+
+Each keeps a table in its output folder with one row per log, and starts it from the warehouse if it
+isn't there yet. A stop midway leaves that table readable, and a rerun completes the job.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from abiloom.operators.labelling import EventIndex, label_events
+from abiloom.operators.logs import attach_sender, distinct_logs
 from abiloom.operators.lookup import Lookup
+from abiloom.operators.registry import apply_edits
 from abiloom.plans.outputs import report
 from abiloom.schema import CHAIN_ORDER, LOG_FIELDS
 from abiloom.sources.keyed_table import KeyedTable
+from abiloom.sources.lines import FILE_ORDER
+from abiloom.sources.shards import read_logs_json
 from abiloom.sources.storage import save_step, together
 
 
+def merge_shards(
+    spark: SparkSession, source: str, logs: DataFrame, transactions: DataFrame, out: str
+) -> DataFrame:
+    """Merge the shards under ``source`` into the table ``logs``, so that each log is there once."""
+    return merge_exports(read_logs_json(spark, source), FILE_ORDER, logs, transactions, out)
+
+
 def merge_exports(
-    table: KeyedTable, exported: DataFrame, file_order: Sequence[str], out: str
+    exported: DataFrame,
+    file_order: Sequence[str],
+    logs: DataFrame,
+    transactions: DataFrame,
+    out: str,
 ) -> DataFrame:
-    """Merge exported logs into a table of the ten log fields and ``origin``, and return it.
+    """Merge exported logs into the table ``logs``, report how many changed, and return the table.
 
     Of several lines for one log the first in ``file_order`` counts. New logs are inserted; stored
-    ones keep their values, except that a missing sender is filled in. A rerun changes nothing.
+    ones keep their values, except that a missing sender is filled in.
     """
-    key = list(CHAIN_ORDER)
+    spark, key = logs.sparkSession, list(CHAIN_ORDER)
+    table = KeyedTable(spark, f"{out}/logs", key)
+    warehouse = attach_sender(distinct_logs(logs), transactions, "left")
     first = F.min_by(F.struct(*LOG_FIELDS), F.struct(*file_order)).alias("line")
-    lines = save_step(exported.groupBy(key).agg(first).select("line.*"))
+    lines, _ = together(
+        spark,
+        lambda: save_step(exported.groupBy(key).agg(first).select("line.*")),
+        lambda: table.create(lambda: warehouse.withColumn("origin", F.lit("warehouse"))),
+    )
     stored = table.read()
-    inserted = lines.join(stored, key, "anti").selectExpr("*", "'export' AS origin", "true AS is_new")
-    senders = lines.where(F.isnotnull("msg_sender")).selectExpr(*key, "msg_sender", "false AS is_new")
+    inserted = lines.join(stored, key, "anti").selectExpr("*", "'export' AS origin", "true AS new")
+    senders = lines.where(F.isnotnull("msg_sender")).selectExpr(*key, "msg_sender", "false AS new")
     updated = stored.where(F.isnull("msg_sender")).drop("msg_sender").join(senders, key)
     changes = save_step(inserted.unionByName(updated))
-    counts = changes.selectExpr("count_if(is_new) AS n_inserted", "count_if(NOT is_new) AS n_updated")
+    counts = changes.selectExpr("count_if(new) AS n_inserted", "count_if(NOT new) AS n_updated")
     together(
-        table.spark,
+        spark,
         lambda: table.upsert(changes.select(stored.columns)),
         lambda: report(counts, out, "merge_counts"),
     )
     return table.read()
 
 
-def relabel(table: KeyedTable, registry: DataFrame, edits: DataFrame) -> DataFrame:
-    """Bring the ``event`` of the edited contracts' stored logs in line with the edited registry.
+def relabel(logs: DataFrame, registry: DataFrame, edits: DataFrame, out: str) -> DataFrame:
+    """Bring the labels in the table ``labelled`` in line with the registry after the edits.
 
-    Only these contracts' logs and ABIs are looked at. Returns the logs whose label changed, with
-    ``old_event`` beside the new ``event``.
+    Only the edited contracts' logs and ABIs are looked at. Returns the logs whose label changed,
+    with ``old_event`` beside the new ``event``.
     """
-    edited = Lookup(edits.select(F.lower("abi_key").alias("abi_key")).distinct(), ["abi_key"])
-    index = EventIndex.by_address(registry, wanted=edited.table.toDF("address"))
+    spark = logs.sparkSession
+    table = KeyedTable(spark, f"{out}/labelled", CHAIN_ORDER)
+    keys = edits.select(F.lower("abi_key").alias("abi_key")).distinct()
+    index = EventIndex.by_address(apply_edits(registry, edits), wanted=keys.toDF("address"))
+
+    def first_labelling() -> DataFrame:
+        return label_events(distinct_logs(logs), EventIndex.by_address(registry))
+
+    edited, *_ = together(
+        spark,
+        lambda: Lookup(keys, ["abi_key"]),
+        lambda: table.create(first_labelling),
+        lambda: index.names,
+    )
     stored = table.read()
-    logs = edited.join(stored.withColumn("abi_key", F.lower("address")), "semi")
-    relabelled = label_events(logs.withColumnRenamed("event", "old_event"), index)
+    affected = edited.join(stored.withColumn("abi_key", F.lower("address")), "semi")
+    relabelled = label_events(affected.withColumnRenamed("event", "old_event"), index)
     changed = save_step(relabelled.where(F.col("event") != F.col("old_event")))
     table.upsert(changed.select(stored.columns))
     return changed

@@ -13,6 +13,7 @@ from abiloom.operators.logs import (
     event_counts,
     tx_context,
     watched_logs,
+    with_optional_sender,
 )
 from abiloom.operators.lookup import Lookup
 from abiloom.plans.outputs import (
@@ -24,7 +25,14 @@ from abiloom.plans.outputs import (
 )
 from abiloom.schema import CHAIN_ORDER, LOG_FIELDS
 from abiloom.sources import csv_logs, shards
-from abiloom.sources.lines import FILE_ORDER, read_lines, sound_lines, unsound_lines
+from abiloom.sources.lines import (
+    FILE_ORDER,
+    origin,
+    read_lines,
+    sound_lines,
+    unsound_lines,
+    with_line_order,
+)
 from abiloom.sources.storage import cached, clustered, replacing, save_table, together
 
 _LABELLED_COLUMNS = (*LOG_FIELDS, "event", *FILE_ORDER)
@@ -66,9 +74,17 @@ def write_labelled_logs(labelled: DataFrame, folder: str) -> None:
 
 
 def read_labelled_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled CSV by column name, from stage one or from any other tool.
+
+    Rows that don't say where they came from are taken to be from the file that they are in, and to
+    belong to the export that its folder names. ``msg_sender`` may be absent.
+    """
     raw = csv_logs.read_csv_as_strings(spark, folder, if_empty=_LABELLED_COLUMNS)
+    if "line_order" not in raw.columns:
+        own = raw.drop(*FILE_ORDER).select("*", *origin(), "_metadata.file_block_start")
+        raw = with_line_order(own)
     line_order = F.col("line_order").cast("decimal(38, 0)")
-    return csv_logs.cast_logs(raw).withColumn("line_order", line_order)
+    return csv_logs.cast_logs(with_optional_sender(raw)).withColumn("line_order", line_order)
 
 
 def decode_all(

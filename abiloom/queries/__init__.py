@@ -1 +1,19 @@
-"""Ready-made runs of the jobs over a folder of Parquet tables, each taking ``(spark, data_dir)``."""
+"""Ready-made runs of the jobs over a folder of Parquet tables. Each takes ``(spark, data_dir)``."""
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def available() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries of this package by name."""
+    modules = [import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if name[0] != "_" and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    }

@@ -5,11 +5,9 @@ from pyspark.sql import functions as F
 
 from abiloom.operators import audits, catalogue, columns, decoding, logs, recovery
 from abiloom.operators.labelling import EventIndex, first_topic, label_events
-from abiloom.operators.registry import apply_edits
 from abiloom.operators.tuning import spread
 from abiloom.plans import backfills, chain
 from abiloom.schema import CHAIN_ORDER
-from abiloom.sources.keyed_table import KeyedTable
 from abiloom.sources.storage import work_dir
 from abiloom.sources.tables import Tables
 
@@ -31,9 +29,7 @@ def event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def relabel_after_abi_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the labelled logs, backfill them after the ABI edits, and list the changed labels."""
     data = Tables(spark, data_dir)
-    table = KeyedTable(spark, work_dir(spark, "relabel"), CHAIN_ORDER)
-    table.create(label_events(logs.distinct_logs(data.logs), EventIndex.by_address(data.registry)))
-    changed = backfills.relabel(table, apply_edits(data.registry, data.edits), data.edits)
+    changed = backfills.relabel(data.logs, data.registry, data.edits, work_dir(spark, "relabel"))
     return changed.selectExpr(
         *CHAIN_ORDER, "lower(address) AS address", "old_event", "event AS new_event"
     )

@@ -16,7 +16,6 @@ from abiloom.plans.watched import run_watched
 from abiloom.schema import CHAIN_ORDER, ENVELOPE, LOG_FIELDS
 from abiloom.sources import csv_logs, shards
 from abiloom.sources.archives import restore_lines
-from abiloom.sources.keyed_table import KeyedTable
 from abiloom.sources.lines import sound_lines
 from abiloom.sources.storage import work_dir
 from abiloom.sources.tables import Tables
@@ -137,10 +136,8 @@ def transaction_context(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_exports_into_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the warehouse's logs, merge the exports in, and return the table with each log once."""
     data, out = Tables(spark, data_dir), work_dir(spark, "merge")
-    stored = logs.attach_sender(logs.distinct_logs(data.logs), data.transactions, "left")
-    table = KeyedTable(spark, f"{out}/logs", CHAIN_ORDER)
-    table.create(stored.withColumn("origin", F.lit("warehouse")))
-    return backfills.merge_exports(table, _exported(data), _ARCHIVE_ORDER, out)
+    exported = _exported(data)
+    return backfills.merge_exports(exported, _ARCHIVE_ORDER, data.logs, data.transactions, out)
 
 
 def reconcile_exports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,8 +70,9 @@ def parse_csv_archive(numbered: DataFrame) -> DataFrame:
 
 def skipped_lines(parsed: DataFrame) -> DataFrame:
     """The unsound lines of ``parse_csv_files``. A header only counts where it is repeated."""
-    unsound = unsound_lines(parsed)
-    return unsound.exceptAll(unsound.where(F.col("reason") == "header").distinct())
+    unsound, is_header = unsound_lines(parsed), F.col("reason") == "header"
+    repeated = unsound.where(is_header).exceptAll(unsound.where(is_header).distinct())
+    return unsound.where(~is_header).unionByName(repeated)
 
 
 def read_logs_csv(spark: SparkSession, folder: str) -> DataFrame:

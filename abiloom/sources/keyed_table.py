@@ -1,6 +1,6 @@
 """A Parquet table with unique keys that can be changed while it is being read."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,18 +51,15 @@ class KeyedTable:
         self._schema = rows.schema
         return save_table(rows, self._folder(self._next_number(), "snapshot"))
 
-    def create(self, rows: DataFrame) -> None:
-        """Start the table with ``rows`` as version 0, unless it exists."""
+    def create(self, first_rows: Callable[[], DataFrame]) -> None:
+        """Write version 0. If the table exists, its first rows aren't even computed."""
         if not self.versions():
-            self.replace(rows)
-
-    def has(self, number: int) -> bool:
-        return number < self._next_number()
+            self.replace(first_rows())
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> None:
         """Insert or replace rows, at most one per key. A version ``number`` is only written once."""
         number = self._next_number() if number is None else number
-        if self.has(number):
+        if number < self._next_number():
             return
         if len(self._current()) > self.max_changes:
             replacing(self._overlay(self.read(), rows)).parquet(self._folder(number, "snapshot"))

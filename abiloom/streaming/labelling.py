@@ -6,7 +6,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from abiloom.operators.decoding import decode_logs
 from abiloom.operators.labelling import EventIndex, bind_abi, drop_unknown, label_events
-from abiloom.operators.logs import watched_abis, watched_logs
+from abiloom.operators.logs import watched_abis, watched_logs, with_optional_sender
 from abiloom.plans.outputs import TABLE_VIEWS, read_outcomes, store_decoded
 from abiloom.schema import EXPORT_SCHEMA, LOG_FIELDS
 from abiloom.sources import csv_logs
@@ -108,7 +108,7 @@ def decode_incremental(
 
     schema = csv_logs.text_schema(spark, source, if_empty=_LABELLED_CSV)
     reader = file_stream(spark, files_per_batch).schema(schema).options(**csv_logs.READ_OPTIONS)
-    run_batches(reader.csv(source), handle, out, every)
+    run_batches(with_optional_sender(reader.csv(source)), handle, out, every)
     return read_outcomes(spark, out)
 
 
@@ -125,13 +125,11 @@ def decode_watched(
     ``msg_sender`` stays empty unless the stream has it. Returns the outcomes.
     """
     index = EventIndex(watched_abis(watched, registry))
-    if "msg_sender" not in logs.columns:
-        logs = logs.withColumn("msg_sender", F.lit(None).cast("string"))
 
     def handle(arrived: DataFrame, batch: int) -> None:
         name = F.col("contract_name")
         bound = bind_abi(watched_logs(arrived, watched), name)
         store_decoded(decode_logs(bound, index, TABLE_VIEWS, checksum), out, name, batch)
 
-    run_batches(logs, handle, out, every)
+    run_batches(with_optional_sender(logs), handle, out, every)
     return read_outcomes(logs.sparkSession, out)

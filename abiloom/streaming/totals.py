@@ -38,7 +38,7 @@ def count_hourly(
         return counts.groupBy(keys).agg(F.sum("n_logs").alias("n_logs"))
 
     table = KeyedTable(spark, f"{out}/counts", keys)
-    table.create(counted(_no_rows(logs)))
+    table.create(lambda: counted(_no_rows(logs)))
     run_batches(logs, lambda rows, batch: _fold(table, counted(rows), added, batch), out, every)
     return table.read()
 
@@ -48,7 +48,7 @@ def keep_balances(logs: DataFrame, out: str, every: str | None = None) -> DataFr
     spark, keys = logs.sparkSession, ["token", "account"]
     counted = BlockHistory(spark, f"{out}/counted", logs.select(*CHAIN_ORDER).schema)
     table = KeyedTable(spark, f"{out}/balances", keys)
-    table.create(tokens.balances(tokens.transfers(_no_rows(logs))))
+    table.create(lambda: tokens.balances(tokens.transfers(_no_rows(logs))))
 
     def added(balances: DataFrame) -> DataFrame:
         totals = balances.withColumn("balance", bigint.to_limbs("balance")).groupBy(keys)
@@ -76,7 +76,7 @@ def keep_registry(
 ) -> DataFrame:
     """Keep the table ``registry`` current. Edits count in the order of their times, not arrival."""
     table = KeyedTable(edits.sparkSession, f"{out}/registry", ["abi_key"])
-    table.create(entry_claims(registry))
+    table.create(lambda: entry_claims(registry))
 
     def handle(arrived: DataFrame, batch: int) -> None:
         _fold(table, edit_claims(arrived), strongest_claims, batch)

@@ -3,14 +3,12 @@
 from collections import Counter
 from pathlib import Path
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from abiloom import cli
-from abiloom.operators.labelling import EventIndex, label_events
-from abiloom.operators.logs import attach_sender, distinct_logs
-from abiloom.operators.registry import apply_edits
 from abiloom.plans import backfills, chain, exports, registry_upkeep, watched
 from abiloom.plans.outputs import LostRowsError, check_conservation
 from abiloom.queries.exports import restored_csv, restored_shards
@@ -19,8 +17,6 @@ from abiloom.sources.abi_files import read_abi_registry
 from abiloom.sources.archives import restore_files
 from abiloom.sources.event_tables import read_csv_table, table_names
 from abiloom.sources.keyed_table import KeyedTable
-from abiloom.sources.lines import FILE_ORDER
-from abiloom.sources.shards import read_logs_json
 from tests.support import codec, models
 from tests.support.checks import assert_same_rows, rows_of
 from tests.support.outputs import assert_csv_tables_hold, csv_tables, in_column_order, leaves_of
@@ -65,6 +61,15 @@ def test_the_two_stages_report_quarantine_and_replace(spark, sample, world, out)
     assert {name.split("_")[0] for name in table_names(spark, f"{out}/tables")} == {"coins"}
 
 
+def test_stage_two_takes_labelled_csv_from_other_tools(spark, sample, world, tmp_path, out):
+    logs = [x for x in world.outcomes if emitter(x) == address("token") and x["status"] == "decoded"]
+    (tmp_path / "mine").mkdir()
+    frame = pd.DataFrame(logs, columns=["event", *sorted(sample.logs.columns)])
+    frame.to_csv(tmp_path / "mine" / "logs.csv", index=False)
+    exports.decode_all(spark, str(tmp_path / "mine"), sample.registry, out)
+    assert_csv_tables_hold(f"{out}/tables", [log | {"name": "mine"} for log in logs])
+
+
 def test_lost_rows_stop_a_job(spark):
     with pytest.raises(LostRowsError):
         check_conservation(2, spark.sql("SELECT 'decoded' AS status"))
@@ -164,12 +169,9 @@ def test_registry_jobs_report_what_they_could_not_do(spark, sample, world, out):
 
 
 def test_merging_the_same_exports_again_changes_nothing(spark, sample, world, out):
-    table = KeyedTable(spark, f"{out}/logs", CHAIN_ORDER)
-    stored = attach_sender(distinct_logs(sample.logs), sample.transactions, "left")
-    table.create(stored.withColumn("origin", F.lit("warehouse")))
-    exported, counts = read_logs_json(spark, restored_shards(sample)), []
-    for _ in range(2):
-        merged = rows_of(backfills.merge_exports(table, exported, FILE_ORDER, out))
+    source, counts = restored_shards(sample), []
+    for logs in (sample.logs, sample.logs.limit(0)):
+        merged = rows_of(backfills.merge_shards(spark, source, logs, sample.transactions, out))
         assert_same_rows(merged, models.merge_exports_into_logs(world))
         counts.append(report(spark, out, "merge_counts").first())
     assert counts[0].n_inserted == len(merged) - len(world.distinct) > 0 < counts[0].n_updated
@@ -177,12 +179,11 @@ def test_merging_the_same_exports_again_changes_nothing(spark, sample, world, ou
 
 
 def test_relabelled_table_equals_a_fresh_labelling(spark, sample, world, out):
-    table = KeyedTable(spark, out, CHAIN_ORDER)
-    table.create(label_events(distinct_logs(sample.logs), EventIndex.by_address(sample.registry)))
-    edited = apply_edits(sample.registry, sample.edits)
+    table = KeyedTable(spark, f"{out}/labelled", CHAIN_ORDER)
     fresh = world.read(world.distinct, {key: abi for key, abi, _ in models.apply_abi_edits(world)})
     for is_rerun in (False, True):
-        assert backfills.relabel(table, edited, sample.edits).isEmpty() == is_rerun
+        changed = backfills.relabel(sample.logs, sample.registry, sample.edits, out)
+        assert changed.isEmpty() == is_rerun
         stored = table.read()
         assert_same_rows(rows_of(stored), [pick(log, *stored.columns) for log in fresh])
 
@@ -203,6 +204,11 @@ def test_command_line_goes_from_the_warehouse_to_checksummed_tables(spark, world
     assert sorted(row["payer"] for row in rows) == sorted(codec.checksum(t[0]) for t in transfers)
 
 
+def test_command_line_stores_a_query(spark, world, out):
+    cli.main(["query", "--name=missing_abis", f"--data-dir={world.folder}", f"--out={out}"], spark)
+    assert_same_rows(rows_of(spark.read.parquet(f"{out}/missing_abis")), models.missing_abis(world))
+
+
 @pytest.mark.parametrize("job", cli.JOBS)
 def test_every_job_explains_itself(job, capsys):
     with pytest.raises(SystemExit):

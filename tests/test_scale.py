@@ -77,6 +77,15 @@ def test_a_lookup_too_large_to_broadcast_keeps_hot_keys_spread(spark, how):
         assert tasks.agg(F.max("count")).first()[0] < 60_000 / 12
 
 
+def test_a_large_lookup_is_cut_down_to_the_entries_that_are_asked_for(spark):
+    rows = spark.range(1000).selectExpr("id % 5 - 1 AS key")
+    table = spark.range(30_000).selectExpr("id AS key", "string(id) AS value")
+    with settings(spark, {BROADCAST_LIMIT_SETTING: 400}):
+        joined = Lookup(table, ["key"]).join(rows)
+    assert not re.search(r"[ -]Exchange|Union", plan_of(joined))
+    assert_same_rows(rows_of(joined), rows_of(rows.join(table, "key", "left")))
+
+
 def test_windows_carry_state_across_spans_of_blocks(spark):
     rng = random.Random(0)
     places = sorted({(rng.choice("aab"), rng.randrange(30) * 333, rng.randrange(3)) for _ in range(150)})

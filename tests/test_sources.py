@@ -95,7 +95,7 @@ def test_registry_reads_from_a_cache_file_and_from_its_own_table(spark, tmp_path
 
 def test_keyed_table_applies_upserts_in_order_and_compacts(spark, out):
     table, expected = KeyedTable(spark, out, ["key"], max_changes=2), {0: 0, 1: 0}
-    table.create(spark.createDataFrame(list(expected.items()), "key int, value int"))
+    table.create(lambda: spark.createDataFrame(list(expected.items()), "key int, value int"))
     for step in range(1, 6):
         changes = {1: step, 1 + step: None}
         table.upsert(spark.createDataFrame(list(changes.items()), "key int, value int"))
@@ -107,7 +107,7 @@ def test_keyed_table_applies_upserts_in_order_and_compacts(spark, out):
 
 def test_keyed_table_survives_a_stopped_write_and_ignores_a_repeated_one(spark, out):
     table = KeyedTable(spark, out, ["id"])
-    table.create(spark.sql("SELECT 1L AS id, 'old' AS value"))
+    table.create(lambda: spark.sql("SELECT 1L AS id, 'old' AS value"))
     with pytest.raises(Exception, match="stopped"):
         table.upsert(spark.range(8).selectExpr("id", "IF(id < 7, 'x', raise_error('stopped')) AS value"))
     assert rows_of(table.read()) == [(1, "old")]
