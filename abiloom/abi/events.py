@@ -8,6 +8,8 @@ import re
 from dataclasses import dataclass
 
 WORD = 32
+# Far beyond any compiled contract, and shallow enough that a crafted ABI can't exhaust the stack.
+_MAX_NESTING = 100
 
 # Shorthand type names of the Solidity ABI and the types they stand for.
 _ALIASES = {"uint": "uint256", "int": "int256", "fixed": "fixed128x18", "ufixed": "ufixed128x18"}
@@ -111,14 +113,16 @@ class Event:
         return sum(arg.indexed for arg in self.inputs) + (not self.anonymous)
 
 
-def parse_type(text: str, components: list[dict] | None = None) -> AbiType:
+def parse_type(text: str, components: list[dict] | None = None, depth: int = 0) -> AbiType:
+    if depth > _MAX_NESTING:
+        raise ValueError("type is nested too deeply")
     if array := re.fullmatch(r"(.+)\[(0|[1-9][0-9]*)?\]", text):
-        element = parse_type(array[1], components)
+        element = parse_type(array[1], components, depth + 1)
         length = int(array[2]) if array[2] else None
         canonical = f"{element.canonical}[{array[2] or ''}]"
         return AbiType(canonical, "array", element=element, length=length)
     if text == "tuple":
-        members = _arguments(components)
+        members = _arguments(components, depth + 1)
         return AbiType(f"({','.join(m.type.canonical for m in members)})", "tuple", members=members)
     text = _ALIASES.get(text, text)
     if text in _UNSIZED:
@@ -132,13 +136,13 @@ def parse_type(text: str, components: list[dict] | None = None) -> AbiType:
     raise ValueError(f"not a standard ABI type: {text!r}")
 
 
-def _arguments(entries: object) -> tuple[Argument, ...]:
+def _arguments(entries: object, depth: int = 0) -> tuple[Argument, ...]:
     if not isinstance(entries, list) or not all(isinstance(entry, dict) for entry in entries):
         raise ValueError("inputs and components must be lists of objects")
     return tuple(
         Argument(
             str(entry.get("name") or f"arg{place}"),
-            parse_type(str(entry.get("type")), entry.get("components")),
+            parse_type(str(entry.get("type")), entry.get("components"), depth),
             entry.get("indexed") is True,
         )
         for place, entry in enumerate(entries)
@@ -151,7 +155,8 @@ def declaration_to_entry(declaration: str) -> dict:
     if not parts:
         raise ValueError(f"not an event declaration: {declaration!r}")
     name, inputs, anonymous = parts.groups()
-    return {"type": "event", "name": name, "inputs": _declared(inputs), "anonymous": bool(anonymous)}
+    entry = {"type": "event", "name": name, "inputs": _declared(inputs)}
+    return entry | {"anonymous": bool(anonymous)}
 
 
 def _declared(text: str) -> list[dict]:

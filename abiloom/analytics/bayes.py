@@ -57,8 +57,9 @@ def classify(occurrences: DataFrame, keys: Sequence[str], classes: Sequence[str]
 
 def held_out_accuracy(predictions: DataFrame) -> DataFrame:
     """The share of labelled examples that were predicted as labelled: per label, and in total."""
-    judged = predictions.where(F.isnotnull("label")).selectExpr("label", "int(predicted = label) AS hit")
-    return judged.rollup("label").agg(F.count("*").alias("n_held_out"), F.avg("hit").alias("accuracy"))
+    hit = (F.col("predicted") == F.col("label")).cast("int")
+    per_label = predictions.where(F.isnotnull("label")).withColumn("hit", hit).rollup("label")
+    return per_label.agg(F.count("*").alias("n_held_out"), F.avg("hit").alias("accuracy"))
 
 
 def _score(place: int, per_class: Sequence[int]) -> str:
@@ -67,7 +68,8 @@ def _score(place: int, per_class: Sequence[int]) -> str:
     population = sum(per_class) + len(per_class)
     prior = f"(({per_class[place] + 1} - {in_class}) / ({population} - {in_any}))"
     given_feature = (
-        f"(counts[{place}] - {in_class} + {_SMOOTHING}D * {prior}) / (seen - {in_any} + {_SMOOTHING}D)"
+        f"(counts[{place}] - {in_class} + {_SMOOTHING}D * {prior})"
+        f" / (seen - {in_any} + {_SMOOTHING}D)"
     )
     evidence = f"sum(bigint(ln({given_feature} / {prior}) * {_SCALE}D))"
     return f"ln({prior}) + coalesce({evidence}, 0) / {_SCALE}D"

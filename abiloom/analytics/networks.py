@@ -79,7 +79,7 @@ def _arrivals(moves: DataFrame) -> DataFrame:
 
 
 def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of transfers sorted by token and chain order, those by which a trail first reaches a payee."""
+    """Of transfers sorted by token and chain order, each by which a trail first reaches a payee."""
     for _, pieces in runs(batches, "token"):
         reached = set()
         for piece in pieces:

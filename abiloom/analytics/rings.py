@@ -56,7 +56,8 @@ def wash_trading_rings(
         )
         .where(F.col("n_transfers") >= min_transfers)
         .join(traffic, "contract")
-        .selectExpr("*", "n_transfers / n_accounts AS laps", "n_transfers / count AS transfer_share")
+        .withColumn("laps", F.col("n_transfers") / F.col("n_accounts"))
+        .withColumn("transfer_share", F.col("n_transfers") / F.col("count"))
     )
     members = paid.select("label", F.col("payer").alias("account")).distinct()
     evidence = rings.drop("contract", "label", "ring", "count").columns

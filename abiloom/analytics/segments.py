@@ -63,7 +63,8 @@ def _refined(points: DataFrame, centres: np.ndarray) -> np.ndarray:
     trial, cost = centres, np.inf
     for _ in range(_MAX_ITERATIONS):
         spread = F.expr("sum(weight * array_min(distances))").alias("cost")
-        segments = sorted(_assigned(points, trial).groupBy("segment").agg(_mean(), spread).collect())
+        summary = _assigned(points, trial).groupBy("segment").agg(_mean(), spread)
+        segments = sorted(summary.collect())
         trial_cost = sum(segment.cost for segment in segments)
         if len(segments) < len(centres) or trial_cost > 0.999 * cost:
             break
@@ -85,7 +86,8 @@ def _assigned(points: DataFrame, centres: np.ndarray) -> DataFrame:
         for centre in centres
     ]
     nearest = "int(array_position(distances, array_min(distances))) - 1 AS segment"
-    return points.selectExpr("*", f"array({', '.join(squares)}) AS distances").selectExpr("*", nearest)
+    measured = points.selectExpr("*", f"array({', '.join(squares)}) AS distances")
+    return measured.selectExpr("*", nearest)
 
 
 def _best_start(cells: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:

@@ -80,7 +80,9 @@ def top_holders(balances: DataFrame, k: int = 10) -> DataFrame:
     positive = ~F.col("balance").startswith("-") & (F.col("balance") != "0")
     holders = materialize(balances.select("token", "account", "balance")).where(positive)
     size = F.col("balance").cast("double")
-    totals = holders.groupBy("token").agg(F.sum(size).alias("held"), F.count("*").alias("n_holders"))
+    totals = holders.groupBy("token").agg(
+        F.sum(size).alias("held"), F.count("*").alias("n_holders")
+    )
     largest_first = Window.partitionBy("token").orderBy(*bigint.numeric_order("balance"), "account")
     top = holders.withColumn("place", F.row_number().over(largest_first)).where(F.col("place") <= k)
     return top.join(totals, "token").select(

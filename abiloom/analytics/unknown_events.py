@@ -53,7 +53,9 @@ def guess_slot_types(logs: DataFrame, directory: DataFrame) -> DataFrame:
     directory = materialize(directory)
     declared = directory.where(~F.col("ambiguous")).select(*_EVENT, "entry")
     logs = logs.select(*CHAIN_ORDER, first_topic().alias("topic0"), "topics", "data")
-    logs = distinct_logs(logs.where(words.is_word("topic0")))
+    # A first topic with padding is no hash, but an argument of an anonymous event.
+    padded = F.col("topic0").contains("0" * 16)
+    logs = distinct_logs(logs.where(words.is_word("topic0")).where(~padded))
     undeclared = Lookup(directory.select("topic0").distinct(), ["topic0"]).join(logs, "anti")
     studied = undeclared.withColumn("declared", F.lit(False)).unionByName(
         try_candidates(logs, declared.withColumn("declared", F.lit(True)), ["topic0"])
@@ -122,7 +124,8 @@ def _head_features(looks: DataFrame) -> DataFrame:
     usual = f"filter(looks, seen -> seen.n >= {_NOT_RARE} * n_words).look"
     combination = f"concat(IF(slot < 0, 'topic: ', 'data: '), array_join({usual}, ', '))"
     return (
-        slots.withColumns({"n_logs": F.max("n_words").over(event), "tail": F.min("tail").over(event)})
+        slots.withColumn("n_logs", F.max("n_words").over(event))
+        .withColumn("tail", F.min("tail").over(event))
         .where(f"slot > -n_topics AND n_words > {_NEARLY_ALL} * n_logs")
         .where("tail IS NULL OR slot < tail")
         .selectExpr(*slot, "n_logs", f"explode(array_append({usual}, {combination})) AS feature")

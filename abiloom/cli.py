@@ -19,7 +19,7 @@ from abiloom.streaming.feeds import parquet_feed
 
 
 class Job(NamedTuple):
-    """A job's options are its function's parameters. ``streams`` names the tables that it watches."""
+    """A job's options are its function's parameters. Tables in ``streams`` are watched."""
 
     run: Callable[..., DataFrame]
     streams: Sequence[str] = ()
@@ -104,7 +104,8 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         for parameter in inspect.signature(job.run).parameters.values():
             if parameter.name != "spark":
-                flag, required = parameter.name.replace("_", "-"), parameter.default is parameter.empty
+                flag = parameter.name.replace("_", "-")
+                required = parameter.default is parameter.empty
                 command.add_argument(f"--{flag}", required=required, **_OPTIONS[parameter.name])
     return parser
 

@@ -1,9 +1,9 @@
 """Exact arithmetic on integers that are too wide for any Spark number.
 
 A value is cut into twelve signed limbs of seven digits, the highest taking whatever is left. Limbs
-add up with Spark's own ``sum`` of longs, so sums are combined before the shuffle and work in windows
-too, with room for 900 billion rows in a group. Carries are settled once, when a total is turned back
-into text; for that, every three limbs are joined into one decimal *part*.
+add up with Spark's own ``sum`` of longs, so sums are combined before the shuffle and work in
+windows too, with room for 900 billion rows in a group. Carries are settled once, when a total is
+turned back into text; for that, every three limbs are joined into one decimal *part*.
 """
 
 from collections.abc import Sequence

@@ -26,7 +26,8 @@ def json_members(text: str) -> Column:
     """
 
     def members(value_type: str) -> str:
-        parsed = _exactly_one(text, f"map<string, {value_type}>", '{"%s":0}', "get(map_keys({}), 0)")
+        map_type = f"map<string, {value_type}>"
+        parsed = _exactly_one(text, map_type, '{"%s":0}', "get(map_keys({}), 0)")
         return f"map_entries({parsed})"
 
     quoted = f"transform({members('variant')}, m -> struct(m.key, to_json(m.value) AS value))"

@@ -28,7 +28,8 @@ _JSON_PIECE = "IF(leaf.slot.quoted, btrim(to_json(array(leaf.text)), '[]'), leaf
 _CELLS_WITH_ARRAYS = f"""transform(layout.cells, (_, cell) -> array_join(
     transform(filter(leaves, leaf -> leaf.slot.cell = cell), leaf -> {_JSON_PIECE}), ''))"""
 _VIEWS = {
-    "arg_values": "IF(layout.depth = 0, texts, filter(texts, (_, i) -> cursors[i].slot.mark IS NULL))",
+    "arg_values": """IF(layout.depth = 0, texts,
+                        filter(texts, (_, i) -> cursors[i].slot.mark IS NULL))""",
     "arguments": """filter(
         zip_with(cursors, texts, (c, value) -> struct(c.path, c.slot.abi_type, value)),
         argument -> argument.abi_type IS NOT NULL)""",
@@ -58,8 +59,9 @@ def decode_payload(views: Sequence[str] = (), spellings: str | None = None) -> C
 
     success = named_struct({"reason": "NULL", **{view: _VIEWS[view] for view in views}})
     # Of the values that couldn't be read, only a well padded string can be at fault for its UTF-8.
-    bad_padding = f"""array_contains(zip_with(cursors, texts, (c, text) -> text IS NULL
-        AND NOT (c.slot.kind = 'string' AND {words.well_padded("string", _WORD, _DIGITS)})), true)"""
+    padded_string = f"c.slot.kind = 'string' AND {words.well_padded('string', _WORD, _DIGITS)}"
+    bad_padding = f"""array_contains(
+        zip_with(cursors, texts, (c, text) -> text IS NULL AND NOT ({padded_string})), true)"""
     judged = f"""CASE
         WHEN texts IS NULL THEN {failure("bad_offset")}
         WHEN forall(texts, text -> text IS NOT NULL) THEN {success}
@@ -117,7 +119,7 @@ def _opened() -> str:
         transform(array_repeat(0, IF(f.slot.kind = 'array', f.count, 1)), (_, i) ->
             transform(layout.groups[f.slot.members], m -> named_struct(
                 'slot', m.slot,
-                'path', concat(f.cursor.path, IF(f.slot.kind = 'array', '[' || i || ']', ''), m.path),
+                'path', f.cursor.path || IF(f.slot.kind = 'array', '[' || i || ']', '') || m.path,
                 'base', f.first,
                 'at', f.first + i * f.slot.stride + m.at,
                 'width', coalesce(m.width, f.count))))))"""

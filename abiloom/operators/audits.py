@@ -15,9 +15,12 @@ def incomplete_blocks(logs: DataFrame, transactions: DataFrame) -> DataFrame:
     """Blocks to reload: those with gaps in their logs, repeated logs or missing transactions."""
     copies = logs.groupBy(*CHAIN_ORDER, "transaction_hash").count()
     per_transaction = copies.groupBy("block_number", "transaction_hash").agg(
-        F.count("*").alias("logs"), F.sum("count").alias("rows"), F.max("log_index").alias("highest")
+        F.count("*").alias("logs"),
+        F.sum("count").alias("rows"),
+        F.max("log_index").alias("highest"),
     )
-    known = per_transaction.join(transactions.select("hash"), F.expr("transaction_hash = hash"), "left")
+    hashes = transactions.select("hash")
+    known = per_transaction.join(hashes, F.col("transaction_hash") == F.col("hash"), "left")
     blocks = known.groupBy("block_number").agg(
         F.sum("logs").alias("n_logs"),
         (F.sum("rows") - F.sum("logs")).alias("n_repeats"),
@@ -49,11 +52,12 @@ def reconcile_exports(exported: DataFrame, logs: DataFrame, file_order: Sequence
 
     ranges = lines.groupBy("export_name").agg(_block_range().alias("blocks"))
     scopes = lines.select("export_name", "address").distinct().join(ranges, "export_name")
-    exports = scopes.groupBy("address").agg(F.collect_list(F.struct("export_name", "blocks")).alias("in"))
+    scope = F.struct("export_name", "blocks")
+    exports = scopes.groupBy("address").agg(F.collect_list(scope).alias("exports"))
     expected = (
         Lookup(exports, ["address"])
         .join(logs.select(*CHAIN_ORDER, F.lower("address").alias("address")), "inner")
-        .select(*CHAIN_ORDER, F.inline("in"))
+        .select(*CHAIN_ORDER, F.inline("exports"))
         .where(_within(F.col("blocks")))
     )
     key = ["export_name", *CHAIN_ORDER]

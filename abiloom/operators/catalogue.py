@@ -124,7 +124,8 @@ def event_args(registry: DataFrame, scopes: dict[str, Sequence[str] | None]) ->
 def audit_registry(registry: DataFrame) -> DataFrame:
     """Flag unusable ABIs, keys without a valid checksum and keys hidden by another spelling."""
     key, address = F.col("abi_key"), is_address("abi_key")
-    first_spellings = registry.groupBy(canonical_key().alias("serves")).agg(F.min(key).alias("abi_key"))
+    spellings = registry.groupBy(canonical_key().alias("serves"))
+    first_spellings = spellings.agg(F.min(key).alias("abi_key"))
     return with_event_counts(registry).join(first_spellings, "abi_key", "left").select(
         key,
         address.alias("is_address"),
@@ -174,7 +175,10 @@ def _per_event(result_type: T.DataType) -> Callable:
 
 def _event_or_none(entry: str) -> Event | None:
     try:
-        return Event.of(json.loads(entry))
+        parsed = json.loads(entry)
+        # JSON can spell half a surrogate pair, which can be neither hashed nor stored.
+        json.dumps(parsed, ensure_ascii=False).encode()
+        return Event.of(parsed)
     except (ValueError, RecursionError):
         return None
 

@@ -89,7 +89,7 @@ def decode_coverage(logs: DataFrame, index: EventIndex) -> DataFrame:
         )
         .count()
     )
-    counts = {name: F.zeroifnull(F.sum(F.when(status == name, F.col("count")))) for name in STATUSES}
+    counts = {name: F.sum(F.when(status == name, F.col("count")).otherwise(0)) for name in STATUSES}
     return tallies.groupBy("address").agg(
         F.sum("count").alias("n_logs"),
         *[count.alias(f"n_{name}") for name, count in counts.items()],

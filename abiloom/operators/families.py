@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from abiloom.operators.lookup import Lookup
 from abiloom.sources.storage import save_step
 
-# How many shared events make up a join key, by the size of the larger set. Small sets use their whole
-# required overlap, so each of their matches is a result; larger ones would have too many subsets.
+# How many shared events make up a join key, by the size of the larger set. Small sets use all that
+# they must share, so each of their matches is a result; larger ones would have too many subsets.
 _KEY_LENGTH = """CASE WHEN larger <= 12 THEN overlap WHEN larger <= 24 THEN least(overlap, 3)
                       WHEN larger <= 64 THEN least(overlap, 2) ELSE 1 END"""
 _SUBSETS = """aggregate(
@@ -22,7 +22,9 @@ _SUBSETS = """aggregate(
 def abi_families(catalogue: DataFrame) -> DataFrame:
     """Each ABI's ``family``: the first key among those with the same non-anonymous events."""
     sets = _event_sets(catalogue).select(
-        "abi_key", F.sha2(F.to_json("events"), 256).alias("digest"), F.size("events").alias("n_events")
+        "abi_key",
+        F.sha2(F.to_json("events"), 256).alias("digest"),
+        F.size("events").alias("n_events"),
     )
     families = sets.groupBy("digest").agg(
         F.min("abi_key").alias("family"), F.count("*").alias("family_size")

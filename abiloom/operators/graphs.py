@@ -5,7 +5,7 @@ Each loop keeps its state on shared storage, so a lost executor costs at most th
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import count, islice
+from itertools import batched, count
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from abiloom.sources.storage import measure, save_step
 
+_ENDS = ("source", "target")
 # Arrow batches, of 10,000 edges by default, that a task contracts at a time.
 _BATCHES_PER_CHUNK = 100
 
@@ -47,10 +48,14 @@ def follow_links(links: DataFrame) -> DataFrame:
         if seen["ended"] in (n_ended, seen["walks"]):
             break
         n_ended = seen["ended"]
-    return walks.selectExpr("node", "IF(ended, target, NULL) AS end", "IF(ended, hops, NULL) AS hops")
+    return walks.selectExpr(
+        "node", "IF(ended, target, NULL) AS end", "IF(ended, hops, NULL) AS hops"
+    )
 
 
-def connected_components(edges: DataFrame, batches_per_chunk: int = _BATCHES_PER_CHUNK) -> DataFrame:
+def connected_components(
+    edges: DataFrame, batches_per_chunk: int = _BATCHES_PER_CHUNK
+) -> DataFrame:
     """Label each ``node`` of undirected edges ``source``-``target`` with one node of its component.
 
     Each step lets every task merge what is connected within its own share of the edges, sends each
@@ -60,7 +65,7 @@ def connected_components(edges: DataFrame, batches_per_chunk: int = _BATCHES_PER
     """
     steps = []
     for step in count():
-        ranks = {f"{end}_rank": F.xxhash64(F.lit(step), end) for end in ("source", "target")}
+        ranks = {f"{end}_rank": F.xxhash64(F.lit(step), end) for end in _ENDS}
         proposals = edges.withColumns(ranks).mapInArrow(
             partial(_local_leaders, batches_per_chunk=batches_per_chunk),
             "node string, label string, rank bigint",
@@ -83,20 +88,23 @@ def connected_components(edges: DataFrame, batches_per_chunk: int = _BATCHES_PER
     return save_step(labels) if steps else labels
 
 
-def _local_leaders(batches: Iterator[pa.RecordBatch], batches_per_chunk: int) -> Iterator[pa.RecordBatch]:
-    while chunk := list(islice(batches, batches_per_chunk)):
-        ends = pa.concat_arrays([b[end] for end in ("source", "target") for b in chunk])
-        ranks = np.concatenate([b[f"{end}_rank"] for end in ("source", "target") for b in chunk])
-        encoded = ends.dictionary_encode()
-        codes = encoded.indices.to_numpy()
-        node_ranks = np.empty(len(encoded.dictionary), dtype=np.int64)
-        node_ranks[codes] = ranks
-        by_rank = np.argsort(node_ranks)
-        leaders = by_rank[_lowest_connected(*np.argsort(by_rank)[codes].reshape(2, -1), len(by_rank))]
-        nodes = encoded.dictionary
-        yield pa.record_batch(
-            {"node": nodes.take(by_rank), "label": nodes.take(leaders), "rank": node_ranks[leaders]}
-        )
+def _local_leaders(
+    batches: Iterator[pa.RecordBatch], batches_per_chunk: int
+) -> Iterator[pa.RecordBatch]:
+    """For each node of a chunk of edges, the lowest-ranked node that the chunk connects it to."""
+    for chunk in batched(batches, batches_per_chunk):
+        ends = pa.concat_arrays([batch[end] for end in _ENDS for batch in chunk])
+        ranks = np.concatenate([batch[f"{end}_rank"] for end in _ENDS for batch in chunk])
+        # Encoding the ends in order of rank numbers the nodes in that order.
+        by_rank = np.argsort(ranks)
+        encoded = ends.take(by_rank).dictionary_encode()
+        nodes, numbers = encoded.dictionary, np.empty_like(by_rank)
+        numbers[by_rank] = encoded.indices
+        node_ranks = np.empty(len(nodes), dtype=np.int64)
+        node_ranks[numbers] = ranks
+        leaders = _lowest_connected(*np.split(numbers, 2), len(nodes))
+        proposals = {"node": nodes, "label": nodes.take(leaders), "rank": node_ranks[leaders]}
+        yield pa.record_batch(proposals)
 
 
 def _lowest_connected(sources: np.ndarray, targets: np.ndarray, n_nodes: int) -> np.ndarray:

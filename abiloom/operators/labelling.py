@@ -50,7 +50,8 @@ class EventIndex:
     def layouts(self) -> Lookup:
         """From ``definition_id`` to its ``layout``."""
         definitions = self._stored.groupBy("definition_id").agg(F.min("entry").alias("entry"))
-        return Lookup(definitions.withColumn("layout", layout_of()).drop("entry"), ["definition_id"])
+        layouts = definitions.select("definition_id", layout_of().alias("layout"))
+        return Lookup(layouts, ["definition_id"])
 
     @cached_property
     def tables(self) -> Lookup:
@@ -85,7 +86,7 @@ def first_topic() -> Column:
 
 
 def bind_abi(logs: DataFrame, abi_key: Column | str | None = None) -> DataFrame:
-    """Add the ``abi_key`` that each log is read with: the given keyword, or else its own address."""
+    """Add the ``abi_key`` to read each log with: the given keyword, or else its own address."""
     keyword = F.nullif(F.lit(abi_key).cast("string"), F.lit(""))
     return logs.withColumn("abi_key", F.coalesce(keyword, F.lower("address")))
 

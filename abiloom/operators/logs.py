@@ -13,7 +13,9 @@ from abiloom.schema import CHAIN_ORDER
 _CONTEXT = ("block_timestamp", "msg_sender")
 
 
-def filter_contract(logs: DataFrame, addresses: Sequence[str], normalized: bool = False) -> DataFrame:
+def filter_contract(
+    logs: DataFrame, addresses: Sequence[str], normalized: bool = False
+) -> DataFrame:
     """The logs of some contracts, in any letter case.
 
     If the table stores addresses in lower case, ``normalized`` lets the filter reach its files.

@@ -33,7 +33,8 @@ def with_max_before(
         .groupBy(*group)
         .agg(F.max(name).alias(name))
     )
-    earlier_spans = Window.partitionBy(*keys).orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    spans = Window.partitionBy(*keys).orderBy("span")
+    earlier_spans = spans.rowsBetween(Window.unboundedPreceding, -1)
     carried = per_span.withColumn(name, F.max(name).over(earlier_spans)).where(F.isnotnull(name))
     # A carried mark has no position and sorts first; a mark at a row's own position sorts after it.
     in_order = Window.partitionBy(*group).orderBy(*CHAIN_ORDER, F.desc_nulls_last("is_row"))
@@ -50,17 +51,19 @@ def with_max_before(
 def with_latest_before(
     rows: DataFrame, states: DataFrame, keys: Sequence[str], name: str
 ) -> DataFrame:
-    """An as-of join. Adds the key's latest row of ``states`` strictly before each row, as a struct."""
+    """An as-of join: add the key's latest of ``states`` strictly before each row, as a struct."""
     state = F.struct(*CHAIN_ORDER, *states.drop(*keys, *CHAIN_ORDER).columns)
     return with_max_before(rows, states, keys, state, name)
 
 
 def with_sequence(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add each row's ``number`` in its key's chain order, from 1, and the ``next`` row's position."""
+    """Add each row's ``number`` in its key's chain order, from 1, and the ``next`` position."""
     group = [*keys, "span"]
     rows = _with_span(rows).withColumn("position", position())
     spans = Window.partitionBy(*keys).orderBy("span")
-    per_span = rows.groupBy(*group).agg(F.count("*").alias("size"), F.min("position").alias("start"))
+    per_span = rows.groupBy(*group).agg(
+        F.count("*").alias("size"), F.min("position").alias("start")
+    )
     summary = F.struct(
         (F.sum("size").over(spans) - F.col("size")).alias("earlier"),
         F.lead("start").over(spans).alias("next"),
@@ -68,7 +71,8 @@ def with_sequence(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     # A span's summary has no position, so it sorts ahead of the span's rows.
     in_order = Window.partitionBy(*group).orderBy("position")
     around = F.first("summary").over(in_order)
-    both = rows.unionByName(per_span.select(*group, summary.alias("summary")), allowMissingColumns=True)
+    summaries = per_span.select(*group, summary.alias("summary"))
+    both = rows.unionByName(summaries, allowMissingColumns=True)
     sequenced = both.withColumns(
         {
             "number": around["earlier"] + F.row_number().over(in_order) - 1,

@@ -28,9 +28,8 @@ def resolve_proxies(slots: DataFrame) -> DataFrame:
     """
     target = F.concat(F.lit("0x"), F.lower(F.right("value", F.lit(40))))
     rank = F.when(is_word("value") & (target != ZERO_ADDRESS), _slot_rank())
-    named = slots.select(F.lower("address").alias("address"), rank.alias("rank"), target.alias("to"))
-    return named.groupBy("address").agg(
-        F.min("rank").alias("slot_rank"), F.min_by("to", "rank").alias("target")
+    return slots.groupBy(F.lower("address").alias("address")).agg(
+        F.min(rank).alias("slot_rank"), F.min_by(target, rank).alias("target")
     )
 
 
@@ -62,9 +61,9 @@ def unreadable_slots(slots: DataFrame) -> DataFrame:
 
 
 def silent_beacons(resolved: DataFrame, beacons: DataFrame) -> DataFrame:
-    """Beacons in use whose answer is missing, null or zero, with the proxies that depend on them."""
-    used = resolved.where(F.isnotnull("beacon")).groupBy("beacon").agg(F.count("*").alias("n_proxies"))
-    return used.join(_answers(beacons), "beacon", "anti")
+    """Beacons in use whose answer is missing, null or zero, with their number of proxies."""
+    used = resolved.where(F.isnotnull("beacon")).groupBy("beacon")
+    return used.agg(F.count("*").alias("n_proxies")).join(_answers(beacons), "beacon", "anti")
 
 
 def inherited_abis(registry: DataFrame, resolved: DataFrame, with_text: bool = True) -> DataFrame:
@@ -111,5 +110,5 @@ def _slot_rank() -> Column:
 
 
 def _answers(beacons: DataFrame) -> DataFrame:
-    answers = beacons.select(F.lower("beacon").alias("beacon"), F.lower("implementation").alias("answer"))
+    answers = beacons.selectExpr("lower(beacon) AS beacon", "lower(implementation) AS answer")
     return answers.where(F.col("answer") != ZERO_ADDRESS)

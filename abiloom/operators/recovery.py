@@ -28,14 +28,15 @@ def try_candidates(
     listed = candidates.groupBy(*keys).agg(
         F.collect_list(F.struct(*candidates.drop(*keys).columns)).alias("candidates")
     )
-    matched = Lookup(listed, keys).join(logs.withColumn("n_topics", F.array_size("topics")), "inner")
+    counted = logs.withColumn("n_topics", F.array_size("topics"))
+    matched = Lookup(listed, keys).join(counted, "inner")
     tried = matched.select(*logs.columns, F.inline("candidates"))
     return apply_layouts(tried, views).where(F.isnull("reason")).drop("reason")
 
 
 def recover_unknown_logs(logs: DataFrame, index: EventIndex, directory: DataFrame) -> DataFrame:
     """Decode each 'Unknown' log with the commonest layout of a signature directory that it fits."""
-    candidates = directory.select("topic0", "n_topics", "entry", "signature", "indexed_flags", "place")
+    candidates = directory.drop("n_abis", "ambiguous")
     unknown = _keyed(only_unknown(label_events(logs, index)))
     fitting = try_candidates(unknown, candidates, ["topic0"], ["arg_values"])
     return fitting.groupBy(*CHAIN_ORDER, "address", "signature").agg(
@@ -49,7 +50,9 @@ def decode_anonymous(logs: DataFrame, registry: DataFrame) -> DataFrame:
     """Decode the 'Unknown' logs that fit exactly one anonymous event of their contract's ABI."""
     events = event_catalogue(address_abis(registry)).withColumnRenamed("abi_key", "address")
     events = materialize(events)
-    named = events.where("NOT anonymous").groupBy("address").agg(F.collect_set("topic0").alias("named"))
+    named = (
+        events.where("NOT anonymous").groupBy("address").agg(F.collect_set("topic0").alias("named"))
+    )
     candidates = (
         events.where("anonymous")
         .groupBy("address", "n_topics", "signature", "indexed_flags")
@@ -70,8 +73,11 @@ def suggest_shared_abi(logs: DataFrame, registry: DataFrame) -> DataFrame:
     logs = _keyed(logs)
     contracts = logs.groupBy("address").agg(F.count_distinct(*CHAIN_ORDER).alias("n_logs"))
     lacking = Lookup(without_usable_abi(contracts, registry).drop("reason"), ["address"])
-    declared = save_step(event_catalogue(registry.where(~is_address("abi_key"))).where("NOT anonymous"))
-    layouts = declared.groupBy("topic0", "n_topics", "indexed_flags").agg(F.min("entry").alias("entry"))
+    keyword_abis = registry.where(~is_address("abi_key"))
+    declared = save_step(event_catalogue(keyword_abis).where("NOT anonymous"))
+    layouts = declared.groupBy("topic0", "n_topics", "indexed_flags").agg(
+        F.min("entry").alias("entry")
+    )
     # Logs are tried once per layout and counted before any of them meets a keyword.
     shapes = (
         try_candidates(lacking.join(logs, "semi"), layouts, ["topic0"])
@@ -80,7 +86,9 @@ def suggest_shared_abi(logs: DataFrame, registry: DataFrame) -> DataFrame:
         .groupBy("address", "topic0", "fitting")
         .count()
     )
-    offers = declared.groupBy("abi_key", "topic0").agg(F.collect_set("indexed_flags").alias("offered"))
+    offers = declared.groupBy("abi_key", "topic0").agg(
+        F.collect_set("indexed_flags").alias("offered")
+    )
     best = (
         shapes.join(offers, "topic0")
         .where(F.arrays_overlap("fitting", "offered"))

@@ -88,7 +88,7 @@ def apply_edits(registry: DataFrame, edits: DataFrame) -> DataFrame:
 
 
 def refused_edits(registry: DataFrame, edits: DataFrame) -> DataFrame:
-    """Edits that may not overwrite and found their key taken, by the registry or an earlier edit."""
+    """Edits that may not overwrite and found their key in the registry or an earlier edit."""
     edits = edits.select("edit_id", "edited_at", canonical_key().alias("abi_key"), "may_overwrite")
     creators = (
         edits.groupBy("abi_key")
@@ -102,7 +102,7 @@ def refused_edits(registry: DataFrame, edits: DataFrame) -> DataFrame:
 def fetched_abis(responses: DataFrame) -> DataFrame:
     """Per address, the earliest explorer answer whose ``result`` string holds a usable ABI."""
     result = F.expr(json_fields("body", {"result": "variant"}))["result"]
-    answers = with_once(responses, "result", result).where(F.schema_of_variant("result") == "STRING")
+    answers = with_once(responses, "result", result).where("schema_of_variant(result) = 'STRING'")
     answers = with_once(answers, "abi_json", F.col("result").cast("string")).where(is_usable())
     earliest = F.min_by(F.struct("abi_json", "response_id"), F.struct("fetched_at", "response_id"))
     taken = answers.groupBy(F.lower("address").alias("abi_key")).agg(earliest.alias("answer"))
@@ -117,9 +117,11 @@ def fill_gaps(registry: DataFrame, responses: DataFrame) -> DataFrame:
     return strongest_claims(entries.unionByName(fetched, allowMissingColumns=True)).drop("claim")
 
 
-def without_usable_abi(contracts: DataFrame, registry: DataFrame, key: str = "address") -> DataFrame:
+def without_usable_abi(
+    contracts: DataFrame, registry: DataFrame, key: str = "address"
+) -> DataFrame:
     """The rows whose lower-case ``key`` has no usable ABI, with the ``reason``."""
-    entries = address_abis(registry).select(F.col("abi_key").alias(key), is_usable().alias("usable"))
+    entries = address_abis(registry).select("abi_key", is_usable()).toDF(key, "usable")
     reason = F.when(F.isnull("usable"), "absent").when(~F.col("usable"), "unusable")
     checked = contracts.join(entries, key, "left").withColumn("reason", reason)
     return checked.where(F.isnotnull("reason")).drop("usable")

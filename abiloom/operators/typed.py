@@ -71,7 +71,7 @@ def _decode_words(logs: DataFrame, event: Event, layout: dict) -> DataFrame:
         reading = (slot["kind"], word, str(2 * cursor["width"]), str(slot["signed"]))
         checks.append(words.well_padded(*reading))
         values[slot["cell"]] = F.expr(words.value_text(*reading, str(slot["scale"])))
-    args = [values[cell].cast(field.dataType).alias(field.name) for cell, field in enumerate(fields)]
+    args = [values[cell].cast(f.dataType).alias(f.name) for cell, f in enumerate(fields)]
     return logs.where(" AND ".join(checks)).withColumn("args", F.struct(*args))
 
 
@@ -92,4 +92,6 @@ def _decode_cells(
 
 
 def _typed(cell: Column, data_type: T.DataType) -> Column:
-    return F.from_json(cell, data_type) if isinstance(data_type, T.ArrayType) else cell.cast(data_type)
+    if isinstance(data_type, T.ArrayType):
+        return F.from_json(cell, data_type)
+    return cell.cast(data_type)

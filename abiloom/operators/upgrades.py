@@ -48,15 +48,17 @@ def decode_by_abi_in_force(logs: DataFrame, upgrades: DataFrame, index: EventInd
     states = upgrades.select(F.col("proxy").alias("address"), *CHAIN_ORDER, "implementation")
     proxies = Lookup(states.select("address").distinct(), ["address"])
     logs = logs.select(*CHAIN_ORDER, F.lower("address").alias("address"), "topics", "data")
-    dated = with_latest_before(distinct_logs(proxies.join(logs, "semi")), states, ["address"], "state")
+    proxy_logs = distinct_logs(proxies.join(logs, "semi"))
+    dated = with_latest_before(proxy_logs, states, ["address"], "state")
     implementation = F.col("state.implementation")
     tried = look_up_events(dated.withColumn("abi_key", implementation), index.routes)
     bound = bind_abi(tried, F.when(F.isnotnull("event"), implementation))
-    return decode_logs(bound, index).select(*CHAIN_ORDER, "address", implementation, "event", "arg_values")
+    decoded = decode_logs(bound, index)
+    return decoded.select(*CHAIN_ORDER, "address", implementation, "event", "arg_values")
 
 
 def event_changes(history: DataFrame, registry: DataFrame) -> DataFrame:
-    """The events that each upgrade added or removed, where both implementations' ABIs are usable."""
+    """The events that each upgrade added or removed, where both ABIs are usable."""
     steps = (
         history.selectExpr(
             "proxy",

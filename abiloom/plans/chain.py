@@ -44,7 +44,8 @@ def decode_through_proxies(
         proxies = materialize(only_proxies(implementations(slots, beacons)))
         return bind_through_proxies(logs, registry, proxies)
 
-    index, bound = together(logs.sparkSession, lambda: EventIndex.by_address(registry), bind)
+    index = EventIndex.by_address(registry)
+    bound, _ = together(logs.sparkSession, bind, lambda: index.for_decoding(into_tables=False))
     outcomes = clustered(drop_decoded_payloads(decode_logs(bound, index)), "status", "event")
     return save_table(outcomes, f"{out}/outcomes", ["status", "event"])
 

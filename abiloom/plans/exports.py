@@ -99,10 +99,11 @@ def decode_all(
         n_logs = labelled.count()
         named = drop_unknown(labelled)
         context = tx_context(named, [*CHAIN_ORDER, *FILE_ORDER], within=["export_name"])
-        index, settled = together(
+        index = EventIndex.by_address(registry, wanted=named)
+        settled, _ = together(
             spark,
-            lambda: EventIndex.by_address(registry, wanted=named),
             lambda: attach_tx_context(named, context),
+            lambda: index.for_decoding(into_tables=True),
         )
         unknown = only_unknown(labelled).withColumn("status", F.lit("unknown"))
         decoded = decode_logs(settled, index, TABLE_VIEWS, checksum)

@@ -38,7 +38,9 @@ def run_watched(
         chosen = watched_abis(watched, registry)
         stage("abis", lambda: replacing(chosen).parquet(f"{out}/abis"))
         pinned = spark.read.schema(chosen.schema).parquet(f"{out}/abis")
-        return pinned, EventIndex(pinned)
+        index = EventIndex(pinned)
+        together(spark, lambda: index.names, lambda: index.for_decoding(into_tables=True))
+        return pinned, index
 
     def export() -> None:
         stage("shards", lambda: export_contracts(watched, logs, transactions, out))

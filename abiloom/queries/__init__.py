@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 def available() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """All queries of this package by name."""
-    modules = [import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)]
+    modules = [import_module(f"{__name__}.{info.name}") for info in pkgutil.iter_modules(__path__)]
     return {
         name: function
         for module in modules

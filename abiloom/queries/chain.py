@@ -71,7 +71,8 @@ def decode_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def recover_unknown_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode 'Unknown' logs with events borrowed from other contracts' ABIs."""
     data = Tables(spark, data_dir)
-    directory = catalogue.signature_directory(catalogue.event_catalogue(spread(data.registry, "abi_key")))
+    events = catalogue.event_catalogue(spread(data.registry, "abi_key"))
+    directory = catalogue.signature_directory(events)
     index = EventIndex.by_address(data.registry)
     return recovery.recover_unknown_logs(data.spread_logs, index, directory)
 

@@ -93,7 +93,7 @@ def wash_trading_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of accounts that pass tokens or collectibles in circles."""
     data = Tables(spark, data_dir)
     collectibles = tokens.collectible_transfers(data.logs)
-    return rings.wash_trading_rings(tokens.transfers(data.spread_logs), collectibles, data.transactions)
+    return rings.wash_trading_rings(_transfers(spark, data_dir), collectibles, data.transactions)
 
 
 def _transfers(spark: SparkSession, data_dir: str) -> DataFrame:

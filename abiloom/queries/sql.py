@@ -49,7 +49,8 @@ _LEGS = f"""(
     UNION ALL
     SELECT *, payer, 0::BIGNUM - amount FROM {_TRANSFERS})"""
 _SWAPS = f"""(
-    SELECT DISTINCT *, {_number(_FIRST_WORD, True)} AS amount0, {_number(_SECOND_WORD, True)} AS amount1
+    SELECT DISTINCT *, {_number(_FIRST_WORD, signed=True)} AS amount0,
+           {_number(_SECOND_WORD, signed=True)} AS amount1
     FROM {_fitting(_SWAPPED, [_160_BITS], _WORD * 2 + _160_BITS)})"""
 _VISITS = f"""(
     SELECT DISTINCT block_number, log_index, transaction_hash, from_address,
@@ -68,7 +69,8 @@ DISTINCT_LOGS = "SELECT DISTINCT * FROM chain_logs"
 LOGS_WITH_SENDERS = f"""
     SELECT block_number, log_index, lower(address) AS address, transaction_hash,
            from_address AS msg_sender, {_TIME} AS block_timestamp
-    FROM chain_logs JOIN (SELECT hash, from_address FROM chain_transactions) ON hash = transaction_hash"""
+    FROM chain_logs
+    JOIN (SELECT hash, from_address FROM chain_transactions) ON hash = transaction_hash"""
 
 INCOMPLETE_BLOCKS = """
     SELECT l.block_number, count(DISTINCT log_index) AS n_logs, count(*) - n_logs AS n_repeats,
@@ -84,11 +86,13 @@ EDITED_REGISTRY = f"""
         (SELECT DISTINCT ON (key) {_KEY} AS key, abi_json, edit_id, 1 AS precedence FROM abi_edits
          WHERE may_overwrite IS NOT FALSE ORDER BY edited_at DESC, edit_id DESC)
         UNION ALL
-        (SELECT DISTINCT ON (key) {_KEY} AS key, abi_json, NULL, 2 FROM abi_registry ORDER BY abi_key)
+        (SELECT DISTINCT ON (key) {_KEY} AS key, abi_json, NULL, 2 FROM abi_registry
+         ORDER BY abi_key)
         UNION ALL
         (SELECT DISTINCT ON (key) {_KEY} AS key, abi_json, edit_id, 3 FROM abi_edits
          ORDER BY edited_at, edit_id))
-    SELECT DISTINCT ON (key) key AS abi_key, abi_json, edit_id FROM candidates ORDER BY precedence"""
+    SELECT DISTINCT ON (key) key AS abi_key, abi_json, edit_id
+    FROM candidates ORDER BY precedence"""
 
 RESOLVED_PROXIES = f"""
     WITH hits AS (
@@ -105,7 +109,8 @@ RESOLVED_PROXIES = f"""
 UPGRADE_HISTORY = f"""
     SELECT address AS proxy, row_number() OVER in_order AS version, first_party AS implementation,
            block_number AS from_block, log_index AS from_log_index, time AS from_time,
-           lead(block_number) OVER in_order AS to_block, lead(log_index) OVER in_order AS to_log_index
+           lead(block_number) OVER in_order AS to_block,
+           lead(log_index) OVER in_order AS to_log_index
     FROM (SELECT DISTINCT * FROM {_fitting(_UPGRADED, [_160_BITS], "")})
     WINDOW in_order AS (PARTITION BY address ORDER BY block_number, log_index)"""
 
@@ -123,13 +128,14 @@ TOKEN_BALANCES = f"""
 
 BALANCE_HISTORY = f"""
     SELECT token, account, block_date, net::TEXT AS net_change,
-           (sum(net) OVER (PARTITION BY token, account ORDER BY block_date))::TEXT AS closing_balance
+           (sum(net) OVER (PARTITION BY token, account ORDER BY block_date))::TEXT
+               AS closing_balance
     FROM (SELECT token, account, time::DATE AS block_date, sum(change) AS net
           FROM {_LEGS} WHERE account != '{ZERO_ADDRESS}' GROUP BY ALL)"""
 
 TOP_HOLDERS = f"""
     SELECT token,
-           (row_number() OVER (PARTITION BY token ORDER BY balance::BIGNUM DESC, account))::INT AS place,
+           (row_number() OVER (holders ORDER BY balance::BIGNUM DESC, account))::INT AS place,
            account, balance, balance::DOUBLE / sum(balance::DOUBLE) OVER holders AS share,
            count(*) OVER holders AS n_holders
     FROM ({TOKEN_BALANCES}) WHERE balance::DOUBLE > 0
@@ -143,7 +149,8 @@ SENDER_NET_FLOWS = f"""
 
 OPEN_ALLOWANCES = f"""
     SELECT address AS token, first_party AS owner, second_party AS spender,
-           {_number(_FIRST_WORD)}::TEXT AS amount, lower({_FIRST_WORD}) = repeat('f', 64) AS unlimited,
+           {_number(_FIRST_WORD)}::TEXT AS amount,
+           lower({_FIRST_WORD}) = repeat('f', 64) AS unlimited,
            block_number, log_index
     FROM (SELECT DISTINCT ON (address, first_party, second_party) *
           FROM {_fitting(_APPROVAL, [_160_BITS] * 2, _WORD)}
@@ -171,12 +178,14 @@ SWAPS_WITH_RESERVES = f"""
            reserve0, reserve1, s.block_number - r.block_number AS blocks_since,
            abs(s.amount0::DOUBLE) / nullif(reserve0::DOUBLE, 0) AS pool_share
     FROM {_SWAPS} s ASOF LEFT JOIN (
-        SELECT *, {_number(_FIRST_WORD)}::TEXT AS reserve0, {_number(_SECOND_WORD)}::TEXT AS reserve1
+        SELECT *, {_number(_FIRST_WORD)}::TEXT AS reserve0,
+               {_number(_SECOND_WORD)}::TEXT AS reserve1
         FROM {_fitting(_RESERVES, [], _112_BITS * 2)}) r
     ON s.address = r.address AND (s.block_number, s.log_index) > (r.block_number, r.log_index)"""
 
 DAILY_ACTIVITY = f"""
-    SELECT address, block_date, count(*) AS n_logs, count(DISTINCT transaction_hash) AS n_transactions,
+    SELECT address, block_date, count(*) AS n_logs,
+           count(DISTINCT transaction_hash) AS n_transactions,
            count(DISTINCT from_address) AS n_senders,
            coalesce(sum(count(*)) OVER prior_week, 0) / 7 AS prior_week_mean
     FROM {_VISITS} GROUP BY address, block_date
@@ -190,7 +199,9 @@ SENDER_RETENTION = f"""
     cohorts AS (
         SELECT address, cohort_week, ((week - cohort_week) // 7)::INT AS weeks_later,
                count(*) AS n_senders
-        FROM (SELECT *, min(week) OVER (PARTITION BY address, from_address) AS cohort_week FROM active)
+        FROM (SELECT *, min(week) OVER (PARTITION BY address, from_address) AS cohort_week
+              FROM active)
         GROUP BY ALL)
     SELECT later.*, later.n_senders / start.n_senders AS retention
-    FROM cohorts later JOIN cohorts start USING (address, cohort_week) WHERE start.weeks_later = 0"""
+    FROM cohorts later JOIN cohorts start USING (address, cohort_week)
+    WHERE start.weeks_later = 0"""

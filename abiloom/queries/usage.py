@@ -57,7 +57,9 @@ def cluster_senders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_unknown_event_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The likely argument types of the events that no ABI declares."""
+    """The likely argument types of the events that no ABI declares. Reports held-out accuracy."""
     data = Tables(spark, data_dir)
     directory = signature_directory(event_catalogue(spread(data.registry, "abi_key")))
-    return unknown_events.guessed_layouts(unknown_events.guess_slot_types(data.logs, directory))
+    slot_types = materialize(unknown_events.guess_slot_types(data.spread_logs, directory))
+    report(held_out_accuracy(slot_types), work_dir(spark, "layouts"), "held_out_accuracy")
+    return unknown_events.guessed_layouts(slot_types)

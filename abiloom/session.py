@@ -14,7 +14,9 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start a session. Without ``master`` it runs wherever ``spark-submit`` points it."""
     builder = SparkSession.builder.appName("abiloom")
     if master:

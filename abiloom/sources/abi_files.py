@@ -46,7 +46,7 @@ def broken_cache_files(spark: SparkSession, path: str, files: DataFrame) -> Data
 
 
 def read_abi_registry(spark: SparkSession, path: str) -> DataFrame:
-    """The registry in a ``.json`` cache file, a table from ``write_abi_registry``, or plain Parquet."""
+    """The registry in a ``.json`` cache file, in a table of ``write_abi_registry`` or in Parquet."""
     table = KeyedTable(spark, path, ["abi_key"])
     if path.endswith(".json"):
         registry = merge_cache_files(read_cache_files(spark, path))

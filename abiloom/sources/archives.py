@@ -28,7 +28,11 @@ def restore_files(files: DataFrame, folder: str) -> str:
 def _restore(pieces: DataFrame, folder: str) -> str:
     spark = pieces.sparkSession
     n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = pieces.toDF("path", "place", "text").repartition(n_tasks, "path").sortWithinPartitions("path", "place")
+    ordered = (
+        pieces.toDF("path", "place", "text")
+        .repartition(n_tasks, "path")
+        .sortWithinPartitions("path", "place")
+    )
     written = ordered.mapInArrow(partial(_write_files, make_dir(spark, folder)), "path string")
     written.write.format("noop").mode("append").save()
     return folder

@@ -26,7 +26,7 @@ _DIALECT = {
 }
 # Spark reads a quoted empty cell as null unless null is spelled some other way. With a spelling
 # that never occurs, a bare empty cell is still null and a quoted one stays empty text.
-READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False, "nullValue": uuid.uuid4().hex}
+READ_OPTIONS = _DIALECT | {"multiLine": True, "enforceSchema": False, "nullValue": uuid.uuid4().hex}
 
 
 def parse_csv_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def parse_csv_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     'bad_field'.
     """
     file = headers.drop("line").columns
-    places = named_struct({name: f"int(array_position(names, '{name}')) - 1" for name in LOG_FIELDS})
+    places = named_struct({f: f"int(array_position(names, '{f}')) - 1" for f in LOG_FIELDS})
     bindings = with_once(headers, "names", F.expr(split_cells("line"))).selectExpr(
         *file, "line AS header", "size(names) AS n_cells", f"{places} AS places"
     )
@@ -58,12 +58,13 @@ def parse_csv_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 def parse_csv_files(lines: DataFrame) -> DataFrame:
     """``parse_csv_lines`` for lines read from files. A large file is still split among tasks."""
-    headers = lines.groupBy("export_name", "file_name").agg(F.min_by("line", "line_order").alias("line"))
+    first_line = F.min_by("line", "line_order").alias("line")
+    headers = lines.groupBy("export_name", "file_name").agg(first_line)
     return parse_csv_lines(lines, headers)
 
 
 def parse_csv_archive(numbered: DataFrame) -> DataFrame:
-    """``parse_csv_lines`` for a table of ``file_name``, ``line_no`` and ``line``, less the headers."""
+    """``parse_csv_lines`` for the data rows in a table of file_name, line_no and line."""
     headers = numbered.where("line_no = 1").select("file_name", "line")
     return parse_csv_lines(numbered.where("line_no != 1"), headers)
 
@@ -89,13 +90,13 @@ def row_counts(numbered: DataFrame, **rows_per_chunk: int) -> DataFrame:
         .groupBy("file_name")
         .agg(F.count("unsound").alias("n_rows"), F.count_if("unsound").alias("n_unsound"))
     )
-    total = per_file.agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in ("n_rows", "n_unsound")])
+    total = per_file.agg(*[F.zeroifnull(F.sum(n)).alias(n) for n in ("n_rows", "n_unsound")])
     chunks = {name: F.ceil(F.col("n_rows") / size) for name, size in rows_per_chunk.items()}
     return per_file.unionByName(total, allowMissingColumns=True).withColumns(chunks)
 
 
 def write_csv(writer: DataFrameWriter, folder: str) -> None:
-    """Write with a header, so that every value survives: spaces, quotes, line breaks, empty text."""
+    """Write with a header, and so that spaces, quotes, line breaks and empty text all survive."""
     writer.options(**_DIALECT).csv(folder)
 
 
@@ -132,7 +133,7 @@ def parse_topics(logs: DataFrame) -> DataFrame:
 
 
 def cast_logs(raw: DataFrame, lenient: bool = False) -> DataFrame:
-    """Give log columns read as text their types. A bad integer raises, or is null if ``lenient``."""
+    """Type log columns that were read as text. A bad integer raises, or is null if ``lenient``."""
     numbers = {name: whole_number(name) for name in INTEGER_FIELDS}
     if not lenient:
         for name, number in numbers.items():

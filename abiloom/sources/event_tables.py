@@ -9,7 +9,7 @@ import io
 import json
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
+from itertools import batched, chain
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,6 +28,9 @@ from abiloom.sources.csv_logs import read_csv_as_strings
 from abiloom.sources.storage import appending, clustered, glob, make_dir, replacing
 from abiloom.sources.task_files import new_file, runs
 
+# Arrow batches, of 10,000 rows by default, that make one Parquet row group.
+_BATCHES_PER_ROW_GROUP = 16
+
 
 def write_csv_tables(
     decoded: DataFrame, folder: str, owner: Column | str, batch: int | None = None
@@ -106,13 +109,17 @@ def _write_parquet_files(
             new_file(folder_uri, f"table={name}/{file_name}") as stream,
             parquet.ParquetWriter(stream, schema, store_schema=False) as writer,
         ):
-            for piece in chain([first], pieces):
-                cells = [pc.list_element(piece["cells"], place) for place in range(len(arguments))]
-                columns = [*cells, *(piece[column] for column in ENVELOPE)]
-                writer.write_table(pa.table(list(map(_typed, columns, schema.types)), schema=schema))
+            for row_group in batched(chain([first], pieces), _BATCHES_PER_ROW_GROUP):
+                writer.write_table(pa.concat_tables(_shaped(piece, schema) for piece in row_group))
         yield pa.record_batch({"name": [name]})
 
 
+def _shaped(rows: pa.RecordBatch, schema: pa.Schema) -> pa.Table:
+    cells = [pc.list_element(rows["cells"], i) for i in range(len(schema) - len(ENVELOPE))]
+    columns = [*cells, *(rows[name] for name in ENVELOPE)]
+    return pa.table(list(map(_typed, columns, schema.types)), schema=schema)
+
+
 def _typed(column: pa.Array, arrow_type: pa.DataType) -> pa.Array | pa.ChunkedArray:
     if not pa.types.is_list(arrow_type):
         return column.cast(arrow_type)

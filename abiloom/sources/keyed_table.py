@@ -21,7 +21,8 @@ class KeyedTable:
     A folder counts once Spark has marked its write as complete, and is never touched again. So a
     stop midway leaves the previous version readable, and an upsert writes only its own rows. After
     ``max_changes`` upserts the next is written as a snapshot, which keeps reads simple. One job
-    writes at a time. Folders before the latest snapshot are left to the storage's retention rules.
+    writes at a time. Folders before the latest snapshot are no longer read; their owner may remove
+    them.
     """
 
     def __init__(
@@ -57,7 +58,7 @@ class KeyedTable:
             self.replace(first_rows())
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> None:
-        """Insert or replace rows, at most one per key. A version ``number`` is only written once."""
+        """Insert or replace rows, at most one per key. No version ``number`` is written twice."""
         number = self._next_number() if number is None else number
         if number < self._next_number():
             return

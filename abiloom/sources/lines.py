@@ -32,13 +32,16 @@ def with_line_order(scanned: DataFrame) -> DataFrame:
 
 def origin(uri: str = "_metadata.file_path") -> list[Column]:
     """``export_name``, the folder that a file lies in, and ``file_name``, from the file's URI."""
-    folder, file = (f"url_decode(replace(split_part({uri}, '/', {n}), '+', '%2B'))" for n in (-2, -1))
-    export = f"regexp_replace({folder}, '^contract_name=', '')"
-    return [F.expr(export).alias("export_name"), F.expr(file).alias("file_name")]
+
+    def segment(place: int) -> Column:
+        return F.expr(f"url_decode(replace(split_part({uri}, '/', {place}), '+', '%2B'))")
+
+    export = F.regexp_replace(segment(-2), "^contract_name=", "")
+    return [export.alias("export_name"), segment(-1).alias("file_name")]
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``export_name`` and ``file_name`` of all files, also of empty ones, which no scan sees."""
+    """The ``export_name`` and ``file_name`` of all files, even empty ones, which no scan sees."""
     uris = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
     listing = spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
     return listing.select(*origin("uri"))

@@ -107,5 +107,6 @@ def export_logs_json(
 
 def read_exported(spark: SparkSession, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """What ``export_logs_json`` wrote. It needs no validation, so Spark's own reader will do."""
-    schema = StructType([*(StructField(name, StringType()) for name in partition_by), *EXPORT_SCHEMA])
+    folders = [StructField(name, StringType()) for name in partition_by]
+    schema = StructType([*folders, *EXPORT_SCHEMA])
     return spark.read.schema(schema).json(folder, mode="FAILFAST").select(schema.names)

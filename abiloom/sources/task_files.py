@@ -28,7 +28,9 @@ def new_file(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
     filesystem.move(pending, target)
 
 
-def runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[str, Iterator[pa.RecordBatch]]]:
+def runs(
+    batches: Iterable[pa.RecordBatch], key: str
+) -> Iterator[tuple[str, Iterator[pa.RecordBatch]]]:
     """Each value of a sorted column with its rows, streamed so that no run has to fit in memory."""
     for value, pieces in groupby(_slices(batches, key), key=itemgetter(0)):
         yield value, map(itemgetter(1), pieces)

@@ -149,10 +149,10 @@ def least_spread(points, k):
 def _cluster_senders(rows, w):
     caused = group(w.with_sender(w.distinct), lambda log: log["msg_sender"])
     sent = group(w.table("chain_transactions"), lambda row: row["from_address"])
-    profiles = [
-        (who, len(txs), len(set(map(day, txs))), len(caused[who]), len(set(map(emitter, caused[who]))))
-        for who, txs in sent.items()
-    ]
+    profiles = []
+    for who, txs in sent.items():
+        days, contracts = set(map(day, txs)), set(map(emitter, caused[who]))
+        profiles.append((who, len(txs), len(days), len(caused[who]), len(contracts)))
     assert_same_rows([row[:5] for row in rows], profiles)
     n_points = len({row[1:5] for row in rows})
     assert len({row[1:] for row in rows}) == n_points

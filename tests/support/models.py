@@ -113,7 +113,8 @@ def csv_row_counts(w):
 
 def convert_csv_to_dated_table(w):
     for log in w.csv_logs:
-        tidy = {n: uniform(log[n]) for n in ("transaction_hash", "block_hash", "address", "msg_sender")}
+        hexes = ("transaction_hash", "block_hash", "address", "msg_sender")
+        tidy = {name: uniform(log[name]) for name in hexes}
         tidy["data"] = log["data"] and log["data"].lower()
         tidy["topics"] = log["topics"] and [topic.lower() for topic in log["topics"]]
         tidy["block_timestamp"] = instant(log["block_timestamp"])
@@ -172,7 +173,8 @@ def _declared(w):
 
 
 def _event_set(abi):
-    return frozenset((e["signature"], e["flags"]) for e in codec.events_of(abi) if not e["anonymous"])
+    declared = codec.events_of(abi)
+    return frozenset((e["signature"], e["flags"]) for e in declared if not e["anonymous"])
 
 
 def event_catalogue(w):
@@ -193,7 +195,8 @@ def columns_of(event):
     def lift(path, arg):
         if arg["type"] != "tuple":
             return [(path, codec.canonical(arg))]
-        return [leaf for n, member in codec.named(arg["components"]) for leaf in lift([*path, n], member)]
+        members = codec.named(arg["components"])
+        return [leaf for name, member in members for leaf in lift([*path, name], member)]
 
     indexed, plain = [], []
     for name, arg in codec.named(event["inputs"]):
@@ -260,7 +263,8 @@ def similar_abi_families(w):
 def missing_abis(w):
     for address, logs in group(w.logs, emitter).items():
         if not codec.usable(w.registry.get(address)):
-            yield address, "unusable" if address in w.registry else "absent", len(logs), *_blocks(logs)
+            reason = "unusable" if address in w.registry else "absent"
+            yield address, reason, len(logs), *_blocks(logs)
 
 
 def fill_abi_cache(w):
@@ -302,7 +306,7 @@ def import_abi_cache_files(w):
 def resolve_proxies(w):
     answers = {row["beacon"].lower(): row["implementation"] for row in w.table("proxy_beacons")}
     for address, reads in group(w.table("proxy_slots"), emitter).items():
-        words = [read for read in reads if read["slot"] in SLOTS and codec.is_hex(read["value"], 64)]
+        words = [r for r in reads if r["slot"] in SLOTS and codec.is_hex(r["value"], 64)]
         named = [(SLOTS.index(r["slot"]) + 1, "0x" + r["value"][-40:].lower()) for r in words]
         rank, target = min((hit for hit in named if hit[1] != ZERO), default=(None, address))
         if rank == 2:
@@ -480,7 +484,8 @@ def token_transfers(w):
 
 def decode_indexed_arguments(w):
     for log in w.fitting(events.ROUTED, repeats=True):
-        yield *place(log), emitter(log), log["route"], int(log["shift"]), log["via"], int(log["hops"])
+        route, hops, shift, via = log["values"]
+        yield *place(log), emitter(log), route, int(shift), via, int(hops)
 
 
 def decode_static_arguments(w):
@@ -525,7 +530,8 @@ def decode_array_arguments(w):
 
 def decode_tuple_arrays(w):
     for log in w.fitting(events.BATCH, repeats=True):
-        yield *place(log), emitter(log), list(zip(map(int, log["values"][::2]), log["values"][1::2]))
+        kinds, bodies = log["values"][::2], log["values"][1::2]
+        yield *place(log), emitter(log), list(zip(map(int, kinds), bodies))
 
 
 def flatten_struct_arguments(w):
@@ -591,7 +597,8 @@ def open_allowances(w):
 
 
 def collectible_owners(w):
-    for key, logs in group(w.fitting(events.COLLECTIBLE), lambda t: (emitter(t), t["item"])).items():
+    items = group(w.fitting(events.COLLECTIBLE), lambda log: (emitter(log), log["item"]))
+    for key, logs in items.items():
         if logs[-1]["payee"] != ZERO:
             yield *key, logs[-1]["payee"], logs[-1]["block_number"], len(logs)
 

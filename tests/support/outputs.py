@@ -44,5 +44,5 @@ def assert_csv_tables_hold(folder, logs):
         rows.sort(key=lambda row: (int(row["blockNumber"]), int(row["logIndex"])))
         for row, log in zip(rows, sorted(wanted, key=place), strict=True):
             columns = models.columns_of(log["definition"])
-            cells = [json.loads(row[n]) if abi_type[-1] == "]" else row[n] for n, abi_type in columns]
+            cells = [json.loads(row[n]) if kind[-1] == "]" else row[n] for n, kind in columns]
             assert leaves_of(cells) == in_column_order(log)

@@ -42,7 +42,7 @@ _COLUMN_TYPES = {
 START = datetime(2024, 3, 1, 22, 30, tzinfo=UTC)
 AWKWARD_TEXTS = (
     *("", " ", '""', '"', "\\", "\\N", "null", "#x", "[", "]", "a,b", ' say "hi" ', "\t", "\x00"),
-    *("a\nb", "a\r\nb", "\r", "\n", 'x\\"', '\x00"', '"\x00,', "﻿é😀 ", "long " * 20),
+    *("a\nb", "a\r\nb", "\r", "\n", 'x\\"', '\x00"', '"\x00,', "\ufeffé😀\u2028", "long " * 20),
 )
 
 
@@ -62,7 +62,9 @@ NESTED = entry(
     arg("tuple note", "string text", "address[] cc", "uint96 event"),
     "string[2] indexed keys",
 )
-_CLASHING = entry("Clash", "uint a", "int indexed A", "bool args_a", "bytes20 address", "bool x.y`z")
+_CLASHING = entry(
+    "Clash", "uint a", "int indexed A", "bool args_a", "bytes20 address", "bool x.y`z"
+)
 _RATED = entry("Rated", "ufixed128x18 rate", "fixed8x4 indexed drift", "function f", "fixed256x80")
 _ANONYMOUS = [
     entry("Beat", "uint64 n", anonymous=True),
@@ -82,7 +84,7 @@ ABIS = {
     "token": [events.TRANSFER, *_TOKEN],
     "coin": [events.TRANSFER, entry("Transfer", "address indexed", "address indexed", "uint wad")],
     "art": [events.COLLECTIBLE],
-    "both": [events.TRANSFER, events.COLLECTIBLE, entry("Transfer", "bytes data"), entry("transfer")],
+    "both": [events.TRANSFER, events.COLLECTIBLE, entry("Transfer", "bytes b"), entry("transfer")],
     "swapped": [_SWAPPED_FLAGS],
     "multi": [events.SINGLE, events.MANY],
     "pool": [events.SWAPPED, events.SWAPPED, events.RESERVES],
@@ -97,7 +99,7 @@ ABIS = {
 _EMITTED = {
     "proxy": [events.UPGRADED, *_TOKEN, events.RESERVES],
     "art": [events.COLLECTIBLE] * 4 + [events.TRANSFER],
-    "absent": [*_TOKEN, events.COLLECTIBLE, entry("Secret", "address indexed", "uint256", "string")],
+    "absent": [*_TOKEN, events.COLLECTIBLE, entry("Secret", "address indexed", "uint", "string")],
     "hidden": [events.COLLECTIBLE],
     "cut": [events.RELAYED],
 }
@@ -112,8 +114,8 @@ def value_for(rng, argument):
         return [value_for(rng, member) for member in argument["components"]]
     kind, size = re.match(r"([a-z]+)(\d*)", codec.canonical(argument)).groups()
     if kind in ("address", "bool", "string"):
-        choices = {"address": [int(a, 16) for a in ACCOUNTS], "bool": [0, 1], "string": AWKWARD_TEXTS}
-        return rng.choice(choices[kind])
+        accounts = [int(account, 16) for account in ACCOUNTS]
+        return rng.choice({"address": accounts, "bool": [0, 1], "string": AWKWARD_TEXTS}[kind])
     if kind in ("bytes", "function"):
         return rng.randbytes(24 if kind == "function" else int(size or rng.choice([0, 1, 32, 33])))
     signed = not kind.startswith("u")
@@ -133,7 +135,8 @@ def damaged(rng, log):
     byte = 2 + 2 * rng.randrange(max(1, len(data) // 2 - 1))
     claim = rng.choice([2**255, 2**32 - 1, 2**31, 0, 1, 33, 64, len(data) // 2 - 1])
     datas = [None, "", data[2:], data[:-1], data[:-2], data[:word], data + "zz", data + "00ff"]
-    datas += [f"{data[:word]}{claim:064x}{data[word + 64 :]}", f"{data[:byte]}ff{data[byte + 2 :]}"] * 5
+    overwritten = f"{data[:word]}{claim:064x}{data[word + 64 :]}"
+    datas += [overwritten, f"{data[:byte]}ff{data[byte + 2 :]}"] * 5
     last = [None, "0x12", "0x" + "f" * 64, "0x" + "é" * 32]
     all_topics = [None, [], topics[:-1], topics + topics[:1], *([*topics[:-1], t] for t in last)]
     changes = [{"data": d} for d in datas] + [{"topics": t} for t in all_topics]
@@ -191,7 +194,7 @@ def _logs(rng):
 
 def _registry():
     token = json.dumps(_TOKEN)
-    entries = {codec.checksum(address(name)): json.dumps(abi, indent=1) for name, abi in ABIS.items()}
+    entries = {codec.checksum(address(n)): json.dumps(abi, indent=1) for n, abi in ABIS.items()}
     entries[codec.checksum(address("names"))] = json.dumps(_NO_EVENTS + ABIS["names"])
     unusable = [None, "", "null", "[]", "[ ]", "{}", '"[1]"', "[NaN]", "['a']", "[1,]", "[1],[2]"]
     unusable += [token + "]", token + " x", token + token, token + ',["0"]']
@@ -205,7 +208,7 @@ def _registry():
 def _dirtied(rng, log):
     """A downloaded copy of a log, which may differ from the stored one."""
     time = instant(log["block_timestamp"]) + timedelta(seconds=rng.choice([0, 0.75]))
-    times = [time.isoformat(), f"{time:%Y-%m-%dT%H:%M:%S}-09:30", f"{time:%Y-%m-%d %H:%M:%S.%f} UTC"]
+    times = [time.isoformat(), f"{time:%FT%T}-09:30", f"{time:%F %T.%f} UTC"]
     times += [None, "", "pending", "2023-02-29 00:00:00 UTC", f"{time:%Y-%m-%d %H:%M:%S}"]
     changes = [{"block_timestamp": text} for text in times] + [{}] * 8
     changes += [{name: log[name][2:].upper()} for name in ("transaction_hash", "block_hash")]
@@ -230,7 +233,8 @@ def _shards(rng, logs):
     broken += [good + good, f"{good},{good}", good + "]", good + " x", good.replace('"', "'")]
     integers = (-1, "-1", 1.0, 1e20, "1e2", "", " 1", "1\n", True, None, 2**63, "٣", [1], "007")
     changes = [{"log_index": number} for number in (*integers, 2**63 - 1)]
-    changes += [{"topics": t} for t in ("none", "[]", [1], ["a", 1], [["a"]], {}, [None], ["a", None])]
+    lists = ("none", "[]", [1], ["a", 1], [["a"]], {}, [None], ["a", None])
+    changes += [{"topics": topics} for topics in lists]
     changes += [{"address": 5}, {"transaction_hash": None}, {"data": 5}, {"msg_sender": ["a"]}]
     changes += [{"x": float("nan")}, *({"data": text, "topics": [text]} for text in AWKWARD_TEXTS)]
     odd = [json.dumps(logs[0] | change) for change in changes]
@@ -280,10 +284,11 @@ def _slots():
     def stored(name):
         return "0x" + "0" * 24 + address(name)[2:]
 
-    reads = [("proxy", 0, stored("token")), ("proxy", 2, stored("pool")), ("absent", 1, stored("b1"))]
+    reads = [("proxy", 0, stored("token")), ("proxy", 2, stored("pool"))]
     reads += [("coin", 0, None), ("coin", 1, "timed out"), ("coin", 3, stored("proxy"))]
     reads += [("art", 0, "0x" + "f" * 24 + "0" * 40), ("art", 4, shouted(stored("cut")))]
-    reads += [("pool", 0, stored("pool")), ("multi", 0, "0x" + "0" * 64), ("tail", 2, stored("ring 0"))]
+    reads += [("pool", 0, stored("pool")), ("multi", 0, "0x" + "0" * 64)]
+    reads += [("absent", 1, stored("b1")), ("tail", 2, stored("ring 0"))]
     reads += [(f"via {beacon}", 1, stored(beacon)) for beacon in ("b1", "b2", "b3", "b4")]
     reads += [(f"link {n}", 0, stored(f"link {n + 1}")) for n in range(8)]
     reads += [(f"ring {n}", 3, stored(f"ring {(n + 1) % 3}")) for n in range(3)]
@@ -298,7 +303,7 @@ def _cache_files():
     contents = {
         "a.json": f'{{"{lower}": {token}, "k": {token}, "gone": {art}, "K": [1]}}',
         "b.json": f'{{"{lower}": {token},\n"{upper}": {art}, "k": {token}, "k": {art}}}\n',
-        "c d.json": f'{{"gone": {token}, "gone": null, "k": [ ], "text": {json.dumps(token)}, "n": 1}}',
+        "c d.json": f'{{"gone": {token}, "gone": null, "k": [ ], "s": {json.dumps(token)}, "n": 1}}',
         "d.json": f'{{"{upper}": [], "twice": [{{"a": 1, "a": 2}}], "o": {{"x": [1]}}}}',
     }
     broken = [None, "", "[]", "{}", f'{{"k": {art}, "z": [', f'{{"k": {token}}} x', "{'k': [1]}"]
@@ -308,21 +313,23 @@ def _cache_files():
 def sample_tables(seed=1):
     rng = random.Random(seed)
     logs, registry = _logs(rng), _registry()
-    blocks = {log["transaction_hash"]: (log["block_number"], log["block_timestamp"]) for log in logs}
+    blocks = {x["transaction_hash"]: (x["block_number"], x["block_timestamp"]) for x in logs}
     blocks["0x" + "1" * 64] = (logs[0]["block_number"], logs[0]["block_timestamp"])
     texts = [None, "[]", "cut [", *(json.dumps(ABIS[name]) for name in ("token", "art", "relay"))]
-    contracts = [address(name) for name in ("token", "absent", "cut", "hidden", "pool", "new", "newer")]
+    contracts = list(map(address, ("token", "absent", "cut", "hidden", "pool", "new", "newer")))
     keys = [*contracts, *map(shouted, contracts), "draft", "Draft"]
 
     def some_time():
         return START + timedelta(hours=rng.randrange(3))
 
+    overwrites = [True, None, *[False] * 5]
     edits = [
-        (n, some_time(), rng.choice(keys), rng.choice(texts), rng.choice([True, None, *[False] * 5]))
+        (n, some_time(), rng.choice(keys), rng.choice(texts), rng.choice(overwrites))
         for n in rng.sample(range(-20, 20), 30)
     ]
     bodies = [json.dumps({"status": "0", "result": text}) for text in texts]
-    bodies += [None, "<html>", "{}", json.dumps({"result": _TOKEN}), bodies[-1][:-1], bodies[-1] + "}"]
+    whole = bodies[-1]
+    bodies += [None, "<html>", "{}", json.dumps({"result": _TOKEN}), whole[:-1], whole + "}"]
     tags = {"token": "token", "coin": "token", "art": "collectible", "pool": "pool", "new": "vault"}
     return {
         "chain_logs": [events.pick(log, *TABLES["chain_logs"]) for log in logs],

@@ -4,9 +4,9 @@ from abiloom.session import build_session
 
 
 def start_session(checkpoint_dir):
-    """A local session in a time zone far from UTC, on which no result may depend."""
+    """A local session that retries a failed task once, in a time zone far from UTC."""
     spark = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.driver.memory": "3g",
             "spark.checkpoint.dir": str(checkpoint_dir),

@@ -64,7 +64,7 @@ CONFIGURED = entry("Configured", "address", "bool", "bytes4", "uint8", "int24",
 MATCHED = entry(
     "Matched",
     arg("tuple bid", "address buyer", "uint256 amount"),
-    arg("tuple ask", "address seller", "uint256 amount", arg("tuple fee", "uint16 bps", "address p")),
+    arg("tuple ask", "address seller", "uint256 amount", arg("tuple fee", "uint16", "address")),
     "uint32 blockNumber",
     "bool",
 )

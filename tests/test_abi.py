@@ -23,7 +23,7 @@ def test_declaration_and_json_give_the_same_event():
 
 
 @pytest.mark.parametrize(
-    "text", ["uint7", "uint264", "int0", "bytes0", "bytes33", "fixed8x81", "uint8[", "tuple", "byte"]
+    "text", "uint7 uint264 int0 bytes0 bytes33 fixed8x81 uint8[ tuple byte".split()
 )
 def test_other_types_than_the_standard_ones_are_refused(text):
     with pytest.raises(ValueError):

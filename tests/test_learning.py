@@ -34,7 +34,8 @@ def test_categories_are_right_for_held_out_contracts(data):
 def test_a_contracts_own_tag_and_the_row_order_have_no_say(data):
     chosen = classify_contracts(data.logs, data.tags).where("label = 'token'").first()
     is_chosen = F.col("address") == chosen.address
-    retagged = data.tags.withColumn("category", F.when(is_chosen, "pool").otherwise(F.col("category")))
+    category = F.when(is_chosen, "pool").otherwise(F.col("category"))
+    retagged = data.tags.withColumn("category", category)
     again = classify_contracts(data.logs.repartition(5), retagged).where(is_chosen).first()
     assert (again.label, again.predicted, again.confidence) == ("pool", *chosen[2:])
 
@@ -56,7 +57,8 @@ def test_types_of_events_hidden_from_the_registry_are_recovered(data):
         codec.describe(RELAYED)["topic0"]: (["uint"], ["string", "bytes"]),
     }
     directory = signature_directory(event_catalogue(data.registry))
-    slots = unknown_events.guess_slot_types(data.logs, directory.where(~F.col("topic0").isin(*expected)))
+    others = directory.where(~F.col("topic0").isin(*expected))
+    slots = unknown_events.guess_slot_types(data.logs, others)
     assert overall_accuracy(slots) > 0.8
     layouts = unknown_events.guessed_layouts(slots).orderBy("n_logs").collect()
     commonest = {row.topic0: (row.indexed_types, row.data_types) for row in layouts}
@@ -65,7 +67,8 @@ def test_types_of_events_hidden_from_the_registry_are_recovered(data):
 
 def test_planted_rings_are_found_amid_honest_traffic(spark):
     def walk(contract, event, accounts, amounts):
-        return [(contract, codec.emit(event, *move)) for move in zip(accounts, accounts[1:], amounts)]
+        moves = zip(accounts, accounts[1:], amounts)
+        return [(contract, codec.emit(event, *move)) for move in moves]
 
     rng = random.Random(0)
     stories = [
@@ -76,21 +79,24 @@ def test_planted_rings_are_found_amid_honest_traffic(spark):
         walk("refund", TRANSFER, [60, 61, 60], [5, 5]),
         walk("backwards", TRANSFER, [70, 71, 72, 70], [9] * 3)[::-1],
         walk("unequal", TRANSFER, [80, 81, 82, 80], [1000, 10, 500]),
-        *(walk("coin", TRANSFER, [100 + n, rng.choice([1, 2, 3]), 300 + n], [n, n + 99]) for n in range(60)),
     ]
+    for n in range(60):
+        through_the_ring = [100 + n, rng.choice([1, 2, 3]), 300 + n]
+        stories.append(walk("coin", TRANSFER, through_the_ring, [n, n + 99]))
     turns = [story for story in stories for _ in story]
     rng.shuffle(turns)
     moves = [story.pop(0) for story in turns]
     logs = [placed(log, contract, 400 * n, 0) for n, (contract, log) in enumerate(moves)]
     table = spark.createDataFrame(logs + logs[::3], LOG_SCHEMA)
-    transactions = table.selectExpr("transaction_hash AS hash", "'0xb07' AS from_address").distinct()
+    transactions = table.select("transaction_hash", F.lit("0xb07")).distinct()
+    transactions = transactions.toDF("hash", "from_address")
     found = rings.wash_trading_rings(
         tokens.transfers(table), tokens.collectible_transfers(table), transactions
     )
-    summary = {
-        contract: (sorted(int(m.account, 16) for m in members), members[0].n_transfers, members[0].n_senders)
-        for contract, members in group(found.collect(), lambda member: member.contract).items()
-    }
+    summary = {}
+    for contract, members in group(found.collect(), lambda member: member.contract).items():
+        accounts = sorted(int(member.account, 16) for member in members)
+        summary[contract] = accounts, members[0].n_transfers, members[0].n_senders
     assert summary == {
         address("coin"): ([1, 2, 3], 9, 1),
         address("fee"): ([11, 12, 13, 14], 4, 1),

@@ -41,10 +41,17 @@ def test_upsert_replaces_or_only_adds(spark):
 
 
 def test_chosen_events_match_by_whole_name(spark):
-    registry = registry_of(spark, ("k", json.dumps([entry("TransferBatch"), TRANSFER, entry("Trans")])))
+    abi = [entry("TransferBatch"), TRANSFER, entry("Trans")]
+    registry = registry_of(spark, ("k", json.dumps(abi)))
     assert event_catalogue(registry, ["Transfer"]).select("entry_index").collect() == [(1,)]
 
 
+def test_crafted_entries_are_no_events_and_stop_nothing(spark):
+    abi = [entry("\ud800"), entry("Deep", "bool" + "[]" * 600), entry("Fine", "bool" + "[]" * 99)]
+    index = EventIndex(registry_of(spark, ("k", json.dumps(abi))))
+    assert [lookup.table.count() for lookup in index.for_decoding(into_tables=True)] == [1, 1]
+
+
 def test_a_keyword_overrides_the_address_unless_it_is_empty(sample, world):
     index = EventIndex(resolve_spellings(sample.registry))
     keyword = F.when(F.lower("address") == address("absent"), "erc20").otherwise("")

@@ -1,14 +1,16 @@
 """What the batch jobs leave in their output folders, also when they are run again."""
 
 from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
 
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from abiloom import cli
+from abiloom import cli, queries
 from abiloom.plans import backfills, chain, exports, registry_upkeep, watched
 from abiloom.plans.outputs import LostRowsError, check_conservation
 from abiloom.queries.exports import restored_csv, restored_shards
@@ -17,8 +19,9 @@ from abiloom.sources.abi_files import read_abi_registry
 from abiloom.sources.archives import restore_files
 from abiloom.sources.event_tables import read_csv_table, table_names
 from abiloom.sources.keyed_table import KeyedTable
+from abiloom.sources.task_files import new_file
 from tests.support import codec, models
-from tests.support.checks import assert_same_rows, rows_of
+from tests.support.checks import assert_same_rows, check_query, rows_of
 from tests.support.outputs import assert_csv_tables_hold, csv_tables, in_column_order, leaves_of
 from tests.support.sample import address
 from tests.support.world import emitter, envelope, group, pick
@@ -38,7 +41,8 @@ def test_an_export_replaces_the_one_before(sample, out):
 def test_the_two_stages_report_quarantine_and_replace(spark, sample, world, out):
     source, logs = restored_shards(sample), world.read(world.exported)
     exports.preprocess(spark, source, sample.registry, out)
-    assert_same_rows(rows_of(report(spark, out, "skipped_lines")), models.rejected_export_lines(world))
+    skipped = report(spark, out, "skipped_lines")
+    assert_same_rows(rows_of(skipped), models.rejected_export_lines(world))
     counts = Counter(pick(log, "export_name", "event") for log in logs)
     reported = report(spark, out, "event_counts").select("export_name", "event", "n_logs")
     assert_same_rows(rows_of(reported), [(*key, n) for key, n in counts.items()])
@@ -62,7 +66,8 @@ def test_the_two_stages_report_quarantine_and_replace(spark, sample, world, out)
 
 
 def test_stage_two_takes_labelled_csv_from_other_tools(spark, sample, world, tmp_path, out):
-    logs = [x for x in world.outcomes if emitter(x) == address("token") and x["status"] == "decoded"]
+    decoded = [log for log in world.outcomes if log["status"] == "decoded"]
+    logs = group(decoded, emitter)[address("token")]
     (tmp_path / "mine").mkdir()
     frame = pd.DataFrame(logs, columns=["event", *sorted(sample.logs.columns)])
     frame.to_csv(tmp_path / "mine" / "logs.csv", index=False)
@@ -83,13 +88,14 @@ def test_an_aborted_export_leaves_no_csv(spark, sample, out):
 
 def test_csv_conversion_quarantines_every_unsound_line_and_no_header(spark, sample, world, out):
     source = restored_csv(sample)
-    assert {exports.convert_csv(spark, source, out).count() for _ in range(2)} == {len(world.csv_logs)}
+    for _ in range(2):
+        assert exports.convert_csv(spark, source, out).count() == len(world.csv_logs)
     quarantine = spark.read.parquet(f"{out}/quarantine").select("file_name", "line")
     unsound = [pick(row, "file_name", "line") for row in world.csv_rows if not row["parsed"]]
     assert_same_rows(rows_of(quarantine), unsound)
 
 
-def test_watched_run_resumes_without_redoing_finished_stages(spark, sample, world, out, monkeypatch):
+def test_watched_run_resumes_after_its_finished_stages(spark, sample, world, out, monkeypatch):
     def files():
         return set(Path(out).glob("shards/*/part-*")) | set(Path(out).glob("labelled/*/part-*"))
 
@@ -110,8 +116,10 @@ def test_chain_tables_are_typed_exact_and_replaced_as_a_set(spark, sample, world
     tables = chain.decode_chain(sample.logs, sample.transactions, sample.registry, out).collect()
     expected = group((x for x in world.outcomes if x["status"] == "decoded"), models.definition_of)
     for table in tables:
-        rows = [list(r.values()) for r in pq.read_table(table.location, partitioning=None).to_pylist()]
-        logs = [x | {"msg_sender": world.senders.get(x["transaction_hash"])} for x in expected[table[:3]]]
+        stored = pq.read_table(table.location, partitioning=None)
+        rows = [list(row.values()) for row in stored.to_pylist()]
+        logs = expected[table.signature, table.indexed_flags, table.column_names]
+        logs = [log | {"msg_sender": world.senders.get(log["transaction_hash"])} for log in logs]
         assert_same_rows(
             [(leaves_of(row[:-10]), *row[-10:]) for row in rows],
             [(in_column_order(log), *envelope(log, log["event"])) for log in logs],
@@ -126,6 +134,21 @@ def test_chain_tables_are_typed_exact_and_replaced_as_a_set(spark, sample, world
     assert KeyedTable(spark, f"{out}/catalogue", ["table_name"]).read().count() == 2
 
 
+def test_tasks_that_die_in_mid_file_leave_no_trace(spark, world, monkeypatch):
+    @contextmanager
+    def dying_once(folder_uri, name):
+        with new_file(folder_uri, name) as stream:
+            yield stream
+            if TaskContext.get().attemptNumber() == 0 and ("Relayed" in name or "coins_1" in name):
+                stream.write(b"half a row")
+                raise ConnectionError("lost on purpose")
+
+    for module in ("archives", "event_tables"):
+        monkeypatch.setattr(f"abiloom.sources.{module}.new_file", dying_once)
+    for name in ("decode_all_contracts", "shard_line_counts"):
+        check_query(name, queries.available()[name](spark, world.folder), world)
+
+
 def test_one_event_can_be_read_alone(spark, sample, world, out):
     chain.label_chain(sample.logs, sample.registry, out)
     alone = spark.read.parquet(f"{out}/labelled/event=Approval")
@@ -134,7 +157,10 @@ def test_one_event_can_be_read_alone(spark, sample, world, out):
 
 
 def test_filling_and_editing_the_registry_again_changes_no_abi(spark, sample, out):
-    jobs = {registry_upkeep.fill_cache: sample.responses, registry_upkeep.edit_registry: sample.edits}
+    jobs = {
+        registry_upkeep.fill_cache: sample.responses,
+        registry_upkeep.edit_registry: sample.edits,
+    }
     for job, changes in jobs.items():
         once = job(sample.registry, changes, out).select("abi_key", "abi_json")
         twice = job(read_abi_registry(spark, f"{out}/registry"), changes, out)
@@ -163,7 +189,8 @@ def test_registry_jobs_report_what_they_could_not_do(spark, sample, world, out):
     reasons = dict(report(spark, out, "proxies_without_abi").select("address", "reason").collect())
     assert pick(reasons, *map(address, ("art", "tail", "proxy"))) == ("unusable", "absent", None)
 
-    registry_upkeep.import_cache_files(spark, restore_files(sample.cache_files, f"{out}/files"), out)
+    files = restore_files(sample.cache_files, f"{out}/files")
+    registry_upkeep.import_cache_files(spark, files, out)
     broken = [(f"z{n}.json",) for n in (0, 1, 2, 4, 5, 6)]
     assert_same_rows(rows_of(report(spark, out, "broken_files")), broken)
 
@@ -199,7 +226,8 @@ def test_command_line_goes_from_the_warehouse_to_checksummed_tables(spark, world
     run("export", watched=table("watched_contracts"), **chain_tables)
     run("label", source=f"{out}/shards", registry=table("abi_registry"))
     run("decode", "--checksum", source=f"{out}/labelled", registry=table("abi_registry"))
-    [rows] = [rows for name, rows in csv_tables(f"{out}/tables").items() if "=token_Transfer" in name]
+    tables = csv_tables(f"{out}/tables")
+    [rows] = [tables[name] for name in tables if name.startswith("table=token_Transfer")]
     transfers = [row for row in models.token_transfers(world) if row[7] == address("token")]
     assert sorted(row["payer"] for row in rows) == sorted(codec.checksum(t[0]) for t in transfers)
 

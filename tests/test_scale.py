@@ -56,7 +56,8 @@ def test_unused_arguments_and_columns_are_never_computed(sample):
 
 
 def test_a_normalised_contract_filter_reaches_the_files(sample):
-    assert "EqualTo(address,0xab)" in plan_of(filter_contract(sample.logs, ["0xAB"], normalized=True))
+    chosen = filter_contract(sample.logs, ["0xAB"], normalized=True)
+    assert "EqualTo(address,0xab)" in plan_of(chosen)
 
 
 def test_top_holders_are_cut_before_the_shuffle(sample):
@@ -88,9 +89,10 @@ def test_a_large_lookup_is_cut_down_to_the_entries_that_are_asked_for(spark):
 
 def test_windows_carry_state_across_spans_of_blocks(spark):
     rng = random.Random(0)
-    places = sorted({(rng.choice("aab"), rng.randrange(30) * 333, rng.randrange(3)) for _ in range(150)})
+    drawn = {(rng.choice("aab"), rng.randrange(30) * 333, rng.randrange(3)) for _ in range(150)}
+    places, columns = sorted(drawn), ["key", "block_number", "log_index"]
     marks = rng.sample(places, 12)
-    rows, states = (spark.createDataFrame(r, ["key", "block_number", "log_index"]) for r in (places, marks))
+    rows, states = spark.createDataFrame(places, columns), spark.createDataFrame(marks, columns)
 
     latest = [max((m[1:] for m in marks if m[0] == p[0] and m < p), default=None) for p in places]
     found = with_latest_before(rows, states, ["key"], "state")
@@ -106,8 +108,10 @@ def test_windows_carry_state_across_spans_of_blocks(spark):
 
 def test_long_chains_and_cycles_of_links(spark):
     links = [(n, n + 1) for n in range(70)] + [(100, 101), (101, 102), (102, 101), (200, 200)]
-    expected = [(n, 70, 70 - n) for n in range(70)] + [(n, None, None) for n in (100, 101, 102, 200)]
-    assert_same_rows(rows_of(follow_links(spark.createDataFrame(links, ["node", "target"]))), expected)
+    expected = [(n, 70, 70 - n) for n in range(70)]
+    expected += [(n, None, None) for n in (100, 101, 102, 200)]
+    walks = follow_links(spark.createDataFrame(links, ["node", "target"]))
+    assert_same_rows(rows_of(walks), expected)
 
 
 def test_components_that_no_task_sees_whole(spark):
@@ -132,7 +136,7 @@ def test_pagerank_with_a_sharded_hub_a_long_path_and_a_trap(spark):
 
 def test_trails_cross_between_the_shares_of_a_large_token(spark):
     rng, reached = random.Random(3), {}
-    moves = [("t", str(rng.randrange(300)), str(rng.randrange(300)), "1", n, 0) for n in range(2500)]
+    moves = [("t", *(str(rng.randrange(300)) for _ in "ab"), "1", n, 0) for n in range(2500)]
     for token, payer, payee, _, *position in moves:
         if (payer == "0" or (token, payer) in reached) and payee != "0":
             reached.setdefault((token, payee), position)

@@ -21,7 +21,8 @@ TEXTS = st.none() | st.sampled_from(AWKWARD_TEXTS) | st.text('",\\\r\n\x00 #a',
 
 @pytest.fixture(scope="module")
 def shard_folder(sample):
-    return restore_lines(sample.export_lines, work_dir(sample.spark, "t"), ["export_name", "file_name"])
+    folder = work_dir(sample.spark, "shards")
+    return restore_lines(sample.export_lines, folder, ["export_name", "file_name"])
 
 
 def test_work_folders_lie_in_the_configured_shared_folder(spark):
@@ -45,7 +46,8 @@ def test_a_file_name_cannot_leave_its_folder(spark, out):
 def test_every_line_is_loaded_or_rejected(spark, world, shard_folder):
     loaded = shards.read_logs_json(spark, shard_folder).select(*FIELDS)
     assert_same_rows(rows_of(loaded), [pick(log, *FIELDS) for log in world.exported])
-    assert loaded.count() + shards.rejected_lines(spark, shard_folder).count() == len(world.shard_lines)
+    rejected = shards.rejected_lines(spark, shard_folder)
+    assert loaded.count() + rejected.count() == len(world.shard_lines)
 
 
 def test_strict_reading_stops_at_a_broken_line_of_its_own_files(spark, shard_folder):
@@ -64,20 +66,23 @@ def test_exported_shards_are_bounded_and_load_as_an_export(spark, sample, world,
 
 def test_csv_cells_bind_by_each_files_header(spark, sample, world, out):
     loaded = csv_logs.read_logs_csv(spark, restore_lines(sample.csv_lines, out, ["file_name"]))
-    assert_same_rows(rows_of(loaded.select(*FIELDS)), [pick(log, *FIELDS) for log in world.csv_logs])
+    expected = [pick(log, *FIELDS) for log in world.csv_logs]
+    assert_same_rows(rows_of(loaded.select(*FIELDS)), expected)
 
 
 @settings(max_examples=4, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(rows=st.lists(st.tuples(TEXTS, TEXTS, TEXTS), min_size=200, max_size=200))
 def test_any_text_survives_csv(spark, rows):
-    table, folder = spark.createDataFrame(rows, "a string, b string, c string"), work_dir(spark, "csv")
+    table = spark.createDataFrame(rows, "a string, b string, c string")
+    folder = work_dir(spark, "csv")
     csv_logs.write_csv(replacing(table), folder)
     assert_same_rows(rows_of(csv_logs.read_csv_as_strings(spark, folder)), rows)
 
 
 def test_casting_is_strict_unless_asked_otherwise(spark):
     raw = spark.createDataFrame(
-        [("1", "5.6E+06", "3", "['0xa']")], ["log_index", "block_number", "transaction_index", "topics"]
+        [("1", "5.6E+06", "3", "['0xa']")],
+        ["log_index", "block_number", "transaction_index", "topics"],
     )
     assert rows_of(csv_logs.cast_logs(raw, lenient=True)) == [(1, None, 3, ["0xa"])]
     with pytest.raises(Exception, match="block_number is no integer"):
@@ -108,8 +113,9 @@ def test_keyed_table_applies_upserts_in_order_and_compacts(spark, out):
 def test_keyed_table_survives_a_stopped_write_and_ignores_a_repeated_one(spark, out):
     table = KeyedTable(spark, out, ["id"])
     table.create(lambda: spark.sql("SELECT 1L AS id, 'old' AS value"))
+    failing = spark.range(8).selectExpr("id", "IF(id < 7, 'x', raise_error('stopped')) AS value")
     with pytest.raises(Exception, match="stopped"):
-        table.upsert(spark.range(8).selectExpr("id", "IF(id < 7, 'x', raise_error('stopped')) AS value"))
+        table.upsert(failing)
     assert rows_of(table.read()) == [(1, "old")]
     for value in ("new", "replayed"):
         table.upsert(spark.sql(f"SELECT 1L AS id, '{value}' AS value"), number=1)

@@ -1,6 +1,7 @@
 """Incremental jobs give the batch result whatever the batching, stops and replays."""
 
 import shutil
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -77,7 +78,8 @@ def test_csv_pieces_are_labelled_and_decoded_once(spark, sample, world, out, int
         return labelling.label_incremental(spark, source, sample.registry, "erc20", first, 2)
 
     def decode():
-        return labelling.decode_incremental(spark, f"{first}/labelled", sample.registry, "erc20", second, 2)
+        labelled = f"{first}/labelled"
+        return labelling.decode_incremental(spark, labelled, sample.registry, "erc20", second, 2)
 
     assert_same_rows(rows_of(interrupted(label)), models.label_csv_with_shared_abi(world))
     skipped = spark.read.parquet(f"{first}/reports/skipped_lines").select("file_name", "line")
@@ -91,8 +93,8 @@ def test_csv_pieces_are_labelled_and_decoded_once(spark, sample, world, out, int
 
 
 def test_event_tables_get_each_log_once(sample, world, out, feed, interrupted):
-    logs = feed("chain_logs")
-    outcomes = interrupted(lambda: labelling.decode_watched(logs, sample.watched, sample.registry, out))
+    job = partial(labelling.decode_watched, feed("chain_logs"), sample.watched, sample.registry)
+    outcomes = interrupted(lambda: job(out))
     expected = world.watched(world.logs)
     assert_csv_tables_hold(f"{out}/tables", expected)
     assert_same_rows(
@@ -107,10 +109,11 @@ def test_each_log_is_stored_once(world, out, feed, interrupted):
     assert_same_rows(rows_of(stored), models.stream_dedup_logs(world))
 
 
-@pytest.mark.parametrize(("log_batches", "transaction_batches"), [(1, 3), (4, 2)])
-def test_either_side_may_come_first(world, out, feed, interrupted, log_batches, transaction_batches):
-    logs = parse_block_time(feed("chain_logs", log_batches)).withColumn("address", F.lower("address"))
-    transactions = feed("chain_transactions", transaction_batches)
+@pytest.mark.parametrize(("log_batches", "tx_batches"), [(1, 3), (4, 2)])
+def test_either_side_may_come_first(world, out, feed, interrupted, log_batches, tx_batches):
+    logs = parse_block_time(feed("chain_logs", log_batches))
+    logs = logs.withColumn("address", F.lower("address"))
+    transactions = feed("chain_transactions", tx_batches)
     paired = interrupted(lambda: matching.pair_with_senders(logs, transactions, out)).select(
         "block_number", "log_index", "address", "transaction_hash", "msg_sender", "block_timestamp"
     )
