@@ -1,6 +1,7 @@
 """The argument columns of an event's table: their order, names and Spark types."""
 
 import hashlib
+import json
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
@@ -28,10 +29,22 @@ def argument_columns(event: Event) -> list[ArgumentColumn]:
 
 
 def argument_schema(event: Event, wide_ints: T.DataType = T.StringType()) -> T.StructType:
+    """The argument columns with their Spark types."""
     columns = argument_columns(event)
     return T.StructType([T.StructField(c.name, spark_type(c.type, wide_ints)) for c in columns])
 
 
+def types_to_json(schema: T.StructType) -> str:
+    """A schema as a JSON object from names to types, short enough to travel with every row."""
+    return json.dumps({field.name: field.dataType.jsonValue() for field in schema})
+
+
+def types_from_json(text: str) -> T.StructType:
+    """The schema that ``types_to_json`` was given."""
+    fields = [{"name": name, "type": data_type} for name, data_type in json.loads(text).items()]
+    return T.StructType.fromJson({"fields": fields})
+
+
 def table_name(event: Event) -> str:
     """The event's name and a digest of its signature, indexed flags and column names.
 

@@ -75,6 +75,8 @@ class Argument:
 
 @dataclass(frozen=True)
 class Event:
+    """An event definition. The logs of an ``anonymous`` one don't begin with its topic hash."""
+
     name: str
     inputs: tuple[Argument, ...]
     anonymous: bool = False
@@ -97,12 +99,19 @@ class Event:
 
     @property
     def signature(self) -> str:
+        """``Name(type,type)`` in canonical types: the text whose hash is a log's first topic."""
         return f"{self.name}({','.join(arg.type.canonical for arg in self.inputs)})"
 
     @property
     def indexed_flags(self) -> str:
+        """A 1 for each input that lies in a topic, and a 0 for each in the data."""
         return "".join("1" if arg.indexed else "0" for arg in self.inputs)
 
+    @property
+    def shape(self) -> str:
+        """All that matters for reading a log. Events of one shape differ only in names."""
+        return f"{self.signature.removeprefix(self.name)} {self.indexed_flags} {self.n_topics}"
+
     @property
     def id(self) -> str:
         """A digest of the types, indexed flags and all names."""
@@ -110,10 +119,12 @@ class Event:
 
     @property
     def n_topics(self) -> int:
+        """The number of topics in each of the event's logs."""
         return sum(arg.indexed for arg in self.inputs) + (not self.anonymous)
 
 
 def parse_type(text: str, components: list[dict] | None = None, depth: int = 0) -> AbiType:
+    """The type that an ABI spells ``text``, where a tuple has the given ``components``."""
     if depth > _MAX_NESTING:
         raise ValueError("type is nested too deeply")
     if array := re.fullmatch(r"(.+)\[(0|[1-9][0-9]*)?\]", text):

@@ -1,10 +1,23 @@
 """An event's layout: where its values lie in a log, stated as data that Spark can join and read.
 
-A layout lists groups of *cursors*. Group 0 holds the event's own inputs. A cursor stands on a
-value, or on a container (an array, a tuple behind an offset, or the length word of a string or
-bytes) whose ``members`` names the group that describes one of its elements. Inside arrays, *mark*
-cursors carry the punctuation that turns the array's values into one JSON cell. ``depth`` counts the
-levels of containers; without any, ``cells`` tells which cursor holds each column of the table.
+Positions refer to the log's *text*: its topics and then its data, joined as they are, each with its
+``0x``. They count characters from 1, as SQL does, and all sizes count hex digits.
+
+A layout is made of *cursors*. Each has a ``path``, a position ``at``, and a ``slot`` that says what
+it stands on:
+
+- a **value**, with the ``kind`` by which it is read and the ``cell``, or table column, it fills;
+- a **container**: an array, a tuple behind an offset, or the content of a string or bytes. Its
+  ``members`` is the number of the group of cursors that describes one element. If it is behind a
+  ``pointer``, the offset at ``at`` counts from the cursor's ``base``;
+- a **mark**, which reads nothing. It is the punctuation that makes an array's cell a JSON text.
+
+Group 0 holds the event's own inputs. For ``Paid(address indexed to, uint8[] tiers)``::
+
+    group 0:  value "to" at 69,  mark "[",  container "tiers" at 135 with members 1,  mark "]"
+    group 1:  mark ",",  value at 0
+
+``depth`` counts the levels of containers. At depth 0, ``cells`` gives each column's cursor.
 """
 
 import json
@@ -14,33 +27,39 @@ from abiloom.abi.columns import member_names, spark_type
 from abiloom.abi.events import AbiType, Event
 
 _SLOT_TYPE = """struct<
-    kind: string, abi_type: string, signed: boolean, scale: int, topic: int, cell: int,
-    quoted: boolean, mark: string, pointer: boolean, count: int, stride: int, members: int>"""
+    kind: string, abi_type: string, signed: boolean, scale: int, cell: int, quoted: boolean,
+    mark: string, pointer: boolean, count: int, stride: int, members: int>"""
 _CURSOR_TYPE = f"struct<slot: {_SLOT_TYPE}, path: string, base: int, at: int, width: int>"
 LAYOUT_TYPE = f"""struct<
-    head_size: int, depth: int, cells: array<int>, groups: array<array<{_CURSOR_TYPE}>>>"""
+    shape: string, n_topics: int, head_size: int, depth: int, cells: array<int>,
+    groups: array<array<{_CURSOR_TYPE}>>>"""
 
-# No Spark string holds this many bytes as hex, so larger declared sizes all behave alike.
-# Clamping to it keeps offset arithmetic from overflowing.
+_PREFIX = len("0x")
+TOPIC_LENGTH = _PREFIX + 64
+# No log has this many digits, so larger declared sizes all behave alike. Clamping to it keeps
+# offset arithmetic from overflowing.
 _BEYOND_ANY_LOG = 2**30
 
 
 def event_layout(event: Event) -> dict:
     """The layout as a JSON-ready value of ``LAYOUT_TYPE``."""
     builder = _Builder()
+    topic_starts = count(_PREFIX + (0 if event.anonymous else TOPIC_LENGTH), TOPIC_LENGTH)
+    data_start = event.n_topics * TOPIC_LENGTH + _PREFIX
     cursors, head_size = {}, 0
-    topics = count(0 if event.anonymous else 1)
     # Cells are numbered in column order, with indexed inputs first; cursors keep declared order.
     for place, arg in sorted(enumerate(event.inputs), key=lambda item: not item[1].indexed):
         if arg.indexed:
-            cursors[place] = builder.place(arg.logged_type, arg.name, 0)
-            cursors[place][0]["slot"]["topic"] = next(topics)
+            cursors[place] = builder.place(arg.logged_type, arg.name, 1 + next(topic_starts))
         else:
-            cursors[place] = builder.place(arg.type, arg.name, head_size)
-            head_size += arg.type.head_size
-    builder.groups[0] = [cursor for place in sorted(cursors) for cursor in cursors[place]]
-    holder = {cursor["slot"].get("cell"): i for i, cursor in enumerate(builder.groups[0])}
+            cursors[place] = builder.place(arg.type, arg.name, 1 + data_start + head_size)
+            head_size += _head_digits(arg.type)
+    inputs = [cursor for place in sorted(cursors) for cursor in cursors[place]]
+    builder.groups[0] = [cursor | {"base": 1 + data_start} for cursor in inputs]
+    holder = {cursor["slot"].get("cell"): i for i, cursor in enumerate(inputs)}
     return {
+        "shape": event.shape,
+        "n_topics": event.n_topics,
         "head_size": min(head_size, _BEYOND_ANY_LOG),
         "depth": builder.depth(0),
         "cells": [holder.get(cell) for cell in range(builder.n_cells)],
@@ -49,6 +68,8 @@ def event_layout(event: Event) -> dict:
 
 
 class _Builder:
+    """Collects the groups, and numbers the cells, while an event's types are walked."""
+
     def __init__(self) -> None:
         self.groups: list[list[dict]] = [[]]
         self.n_cells = 0
@@ -58,7 +79,7 @@ class _Builder:
         return max((1 + self.depth(members) for members in nested), default=0)
 
     def place(self, abi_type: AbiType, path: str, at: int, cell: int | None = None) -> list[dict]:
-        """Cursors for a value at byte ``at`` of its parent. ``cell`` is set inside an array."""
+        """Cursors for a value at position ``at`` of its parent. ``cell`` is set inside an array."""
         if abi_type.kind == "tuple":
             return self._tuple(abi_type, path, at, cell)
         in_array = cell is not None
@@ -75,31 +96,35 @@ class _Builder:
             "quoted": in_array and spark_type(abi_type).typeName() not in ("long", "boolean"),
         }
         if abi_type.width:
-            return [_cursor(slot, path, at, abi_type.width)]
+            return [_cursor(slot, path, at, width=2 * abi_type.width)]
         content = [_cursor(slot, "", 0, width=None)]
-        return [_cursor(self._container("content", content, True, None, 1), path, at)]
+        container = self._container("content", content, pointer=True, length=None, stride=2)
+        return [_cursor(container, path, at)]
 
     def _array(self, abi_type: AbiType, path: str, at: int, cell: int) -> list[dict]:
-        element = [_mark(",", cell, "separator"), *self.place(abi_type.element, "", 0, cell)]
-        stride = abi_type.element.head_size
-        slot = self._container("array", element, abi_type.dynamic, abi_type.length, stride)
-        return [_mark("[", cell), _cursor(slot, path, at), _mark("]", cell)]
+        element = [_mark(",", cell), *self.place(abi_type.element, "", 0, cell)]
+        stride = _head_digits(abi_type.element)
+        container = self._container("array", element, abi_type.dynamic, abi_type.length, stride)
+        return [_mark("[", cell), _cursor(container, path, at), _mark("]", cell)]
 
     def _tuple(self, abi_type: AbiType, path: str, at: int, cell: int | None) -> list[dict]:
+        """A static tuple's members lie in place. A dynamic one is a container of one element."""
         prefix, offset = ("", 0) if abi_type.dynamic else (path, at)
         cursors = []
         for place, (field, member) in enumerate(zip(member_names(abi_type), abi_type.members)):
             if cell is not None:
                 cursors.append(_mark(f"{',' if place else ''}{json.dumps(field)}:", cell))
             cursors += self.place(member.type, f"{prefix}.{member.name}", offset, cell)
-            offset += member.type.head_size
+            offset += _head_digits(member.type)
         if abi_type.dynamic:
-            cursors = [_cursor(self._container("tuple", cursors, True, 1, offset), path, at)]
+            container = self._container("tuple", cursors, pointer=True, length=1, stride=offset)
+            cursors = [_cursor(container, path, at)]
         return cursors if cell is None else [_mark("{", cell), *cursors, _mark("}", cell)]
 
     def _container(
         self, kind: str, members: list[dict], pointer: bool, length: int | None, stride: int
     ) -> dict:
+        """A slot for elements ``stride`` digits apart. Without a ``length`` the log states it."""
         self.groups.append(members)
         return {
             "kind": kind,
@@ -110,9 +135,13 @@ class _Builder:
         }
 
 
+def _head_digits(abi_type: AbiType) -> int:
+    return 2 * abi_type.head_size
+
+
 def _cursor(slot: dict, path: str, at: int, width: int | None = 0) -> dict:
     return {"slot": slot, "path": path, "base": 0, "at": min(at, _BEYOND_ANY_LOG), "width": width}
 
 
-def _mark(text: str, cell: int, kind: str = "mark") -> dict:
-    return _cursor({"kind": kind, "mark": text, "cell": cell}, "", 0)
+def _mark(text: str, cell: int) -> dict:
+    return _cursor({"kind": "mark", "mark": text, "cell": cell}, "", 0)

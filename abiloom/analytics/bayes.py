@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from abiloom.operators.lookup import Lookup
-from abiloom.sources.storage import materialize, together
+from abiloom.common.lookup import Lookup
+from abiloom.common.staging import materialize
+from abiloom.common.tuning import together
 
 # Imaginary examples, labelled like the whole population, that temper each feature's evidence.
 _SMOOTHING = 0.5

@@ -6,13 +6,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from abiloom.common.lookup import Lookup
+from abiloom.common.staging import measure, save_step
+from abiloom.common.task_files import runs
 from abiloom.operators.graphs import connected_components
-from abiloom.operators.lookup import Lookup
 from abiloom.operators.ordering import position
 from abiloom.operators.pagerank import pagerank
 from abiloom.schema import CHAIN_ORDER, ZERO_ADDRESS
-from abiloom.sources.storage import measure, save_step
-from abiloom.sources.task_files import runs
 
 
 def between_accounts(transfers: DataFrame) -> DataFrame:

@@ -14,10 +14,12 @@ RESERVES = "Reserves(uint112 reserve0, uint112 reserve1)"
 
 
 def swaps(logs: DataFrame) -> DataFrame:
+    """Each swap once, with its ``pool`` and its signed amounts as exact text."""
     return distinct_events(logs, SWAPPED, "pool")
 
 
 def reserves(logs: DataFrame) -> DataFrame:
+    """Each report of a ``pool``'s reserves once."""
     return distinct_events(logs, RESERVES, "pool")
 
 

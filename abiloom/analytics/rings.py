@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from abiloom.analytics.networks import between_accounts
+from abiloom.common.lookup import Lookup
+from abiloom.common.staging import save_step
 from abiloom.operators.graphs import connected_components, follow_links
 from abiloom.operators.logs import attach_sender
-from abiloom.operators.lookup import Lookup
 from abiloom.operators.ordering import position, with_latest_before, with_max_before
 from abiloom.schema import CHAIN_ORDER
-from abiloom.sources.storage import save_step
 
 _MOVE = ("contract", "payer", "payee", "transaction_hash", *CHAIN_ORDER)
 

@@ -4,10 +4,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from abiloom.common.staging import materialize
 from abiloom.functions.times import to_instant, utc_date
 from abiloom.operators.logs import attach_sender
 from abiloom.schema import CHAIN_ORDER
-from abiloom.sources.storage import materialize
 
 COUNTS = ("n_transactions", "n_days", "n_logs", "n_contracts")
 _MAX_CELLS = 10_000

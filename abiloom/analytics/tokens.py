@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from abiloom.analytics.events import distinct_events
+from abiloom.common.staging import materialize
+from abiloom.common.tuning import with_once
 from abiloom.functions import bigint
 from abiloom.functions.times import utc_date
 from abiloom.operators.ordering import position
-from abiloom.operators.tuning import with_once
 from abiloom.operators.typed import decode_event
 from abiloom.schema import CHAIN_ORDER, ZERO_ADDRESS
-from abiloom.sources.storage import materialize
 
 _PARTIES = "address indexed payer, address indexed payee"
 TRANSFER = f"Transfer({_PARTIES}, uint256 amount)"
@@ -28,6 +28,7 @@ def transfers(logs: DataFrame) -> DataFrame:
 
 
 def collectible_transfers(logs: DataFrame) -> DataFrame:
+    """Each transfer of a non-fungible token once. They share the others' hash but have 4 topics."""
     return distinct_events(logs, COLLECTIBLE_TRANSFER, "contract")
 
 
@@ -49,13 +50,21 @@ def holder_legs(moves: DataFrame) -> DataFrame:
     return legs(moves).where(F.col("account") != ZERO_ADDRESS)
 
 
-def balances(transfers: DataFrame) -> DataFrame:
-    """Received minus paid per token and account. It can be negative if history starts midway."""
-    accounts = holder_legs(transfers).groupBy("token", "account")
-    totals = accounts.agg(
+def balances(transfers: DataFrame, opening: DataFrame | None = None) -> DataFrame:
+    """Received minus paid per token and account. It can be negative if history starts midway.
+
+    ``opening`` may hold the result for earlier transfers, which these are then added to.
+    """
+    changes = holder_legs(transfers).selectExpr(
+        "token", "account", "change", "bigint(counted) AS n_transfers", "block_number AS last_block"
+    )
+    if opening is not None:
+        carried = with_once(opening, "change", bigint.to_limbs("balance"))
+        changes = changes.unionByName(carried.drop("balance"))
+    totals = changes.groupBy("token", "account").agg(
         bigint.total("change").alias("balance"),
-        F.count_if("counted").alias("n_transfers"),
-        F.max("block_number").alias("last_block"),
+        F.sum("n_transfers").alias("n_transfers"),
+        F.max("last_block").alias("last_block"),
     )
     return _as_text(totals, "balance")
 

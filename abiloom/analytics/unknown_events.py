@@ -8,16 +8,17 @@ point inside the data, and so on. Which looks go with which type is learned from
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from abiloom.abi.layout import TOPIC_LENGTH
 from abiloom.analytics.bayes import classify
+from abiloom.common.lookup import Lookup
+from abiloom.common.staging import materialize
 from abiloom.functions import words
+from abiloom.functions.abi_entries import layout_of
 from abiloom.functions.sql import let
-from abiloom.operators.catalogue import layout_of
 from abiloom.operators.labelling import first_topic
 from abiloom.operators.logs import distinct_logs
-from abiloom.operators.lookup import Lookup
 from abiloom.operators.recovery import try_candidates
 from abiloom.schema import CHAIN_ORDER
-from abiloom.sources.storage import materialize
 
 # Integers of any declared width look alike while their values are small, so widths aren't guessed.
 TYPES = ("address", "array", "bool", "bytes", "bytesN", "int", "string", "uint")
@@ -133,15 +134,17 @@ def _head_features(looks: DataFrame) -> DataFrame:
 
 
 def _declared_types(declared: DataFrame) -> DataFrame:
+    """The true ``label``, one of TYPES, of each slot of the declared events."""
     label = """CASE
         WHEN slot.kind = 'content' THEN layout.groups[slot.members][0].slot.kind
         WHEN slot.pointer THEN 'array'
         WHEN slot.kind = 'bytes' THEN 'bytesN'
         WHEN slot.kind = 'number' THEN IF(slot.signed, 'int', 'uint')
         WHEN width > 0 THEN slot.kind END AS label"""
+    number = f"int((at - base) DIV IF(at < base, {TOPIC_LENGTH}, 64)) AS slot"
     return (
         declared.withColumn("layout", layout_of())
         .selectExpr(*_EVENT, "layout", "inline(layout.groups[0])")
-        .selectExpr(*_EVENT, label, "coalesce(slot.topic - n_topics, int(at DIV 32)) AS slot")
+        .selectExpr(*_EVENT, label, number)
         .where(F.isnotnull("label"))
     )

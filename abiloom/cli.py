@@ -9,10 +9,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from abiloom import queries
+from abiloom.common.folders import claim_folder
+from abiloom.common.writing import save_table
 from abiloom.plans import backfills, chain, exports, registry_upkeep, watched
 from abiloom.session import build_session
 from abiloom.sources.abi_files import read_abi_registry
-from abiloom.sources.storage import save_table
 from abiloom.sources.tables import SCHEMAS
 from abiloom.streaming import labelling, matching, totals
 from abiloom.streaming.feeds import parquet_feed
@@ -51,6 +52,7 @@ JOBS = {
     "edit-registry": Job(registry_upkeep.edit_registry),
     "inherit-abis": Job(registry_upkeep.inherit_abis),
     "import-caches": Job(registry_upkeep.import_cache_files),
+    "export-caches": Job(registry_upkeep.export_cache_files),
     "stream-shards": Job(labelling.label_shards),
     "stream-decode": Job(labelling.decode_watched, streams=["logs"]),
     "stream-dedup": Job(matching.store_once, streams=["logs"]),
@@ -85,11 +87,14 @@ _OPTIONS = {
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the job that ``argv`` names, and show the first rows of its result."""
     given = vars(_parser().parse_args(argv))
     job = JOBS[given.pop("job")]
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("abiloom").setLevel(logging.INFO)
     spark = spark or build_session()
+    # Jobs replace their earlier output, so they must not share a folder with anyone else's data.
+    claim_folder(spark, given["out"], marker="_abiloom")
     arguments = {name: _argument(spark, job, name, value) for name, value in given.items()}
     if "spark" in inspect.signature(job.run).parameters:
         arguments["spark"] = spark
@@ -111,6 +116,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _argument(spark: SparkSession, job: Job, name: str, value: object) -> object:
+    """An option's value as the job takes it: a path to a table becomes a DataFrame."""
     if name == "registry":
         return read_abi_registry(spark, value)
     if name in job.streams:

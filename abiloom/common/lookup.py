@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField
 
-from abiloom.sources.storage import materialize, measure
+from abiloom.common.staging import materialize, measure
 
 BROADCAST_LIMIT_SETTING = "spark.abiloom.broadcastLimitBytes"
 _DEFAULT_LIMIT = 64 << 20

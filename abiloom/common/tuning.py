@@ -1,15 +1,21 @@
 """Nudges for the few places where Spark's own choices are costly. None changes a result."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from abiloom.common.folders import file_size
+
 # Stored bytes per core below which a table has too few row groups to keep all cores busy, and
 # stored bytes below which one more task isn't worth starting.
 _UNDER_SPLIT_BYTES = 32 << 20
 _TASK_BYTES = 64 << 10
+_FEW_FILES = 16
 
 
 def with_once(df: DataFrame, name: str, value: Column) -> DataFrame:
@@ -18,19 +24,32 @@ def with_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     Catalyst copies an ordinary column's expression into every filter that uses it. It leaves the
     output of a generator alone, and still pushes filters on the other columns past it.
     """
-    return df.withColumn(name, F.explode(F.array(value)))
+    return df.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def spread(table: DataFrame, *keys: str) -> DataFrame:
-    """Share a table of a few small files among the cores. Any other is returned as it is."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    stored_bytes = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    """Share a table of a few small files among the cores. Any other is returned as it is.
+
+    Such files have one row group each, which Spark can't split, so most cores would stay idle.
+    """
+    spark, files = table.sparkSession, table.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if not 0 < len(files) <= min(cores // 2, _FEW_FILES):
+        return table
+    stored_bytes = sum(file_size(spark, file) for file in files)
     tasks = min(cores, stored_bytes // _TASK_BYTES)
-    if stored_bytes < cores * _UNDER_SPLIT_BYTES and 0 < 2 * len(table.inputFiles()) <= tasks:
+    if stored_bytes < cores * _UNDER_SPLIT_BYTES and 2 * len(files) <= tasks:
         return table.repartition(tasks, *keys)
     return table
 
 
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run independent Spark actions side by side, so that small ones fill idle executors."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
+
+
 @contextmanager
 def settings(spark: SparkSession, overrides: dict[str, object]) -> Iterator[None]:
     """Change session settings for the jobs that run inside the block."""

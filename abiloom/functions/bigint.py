@@ -1,9 +1,16 @@
 """Exact arithmetic on integers that are too wide for any Spark number.
 
-A value is cut into twelve signed limbs of seven digits, the highest taking whatever is left. Limbs
-add up with Spark's own ``sum`` of longs, so sums are combined before the shuffle and work in
+Amounts have up to 78 digits and Spark's decimals 38, so tables hold them as base-10 text. To add
+them up::
+
+    rows.withColumn("amount", to_limbs("amount"))
+        .groupBy("account").agg(total("amount").alias("amount"))
+        .withColumn("amount", to_text("amount"))
+
+A value is cut into twelve signed *limbs* of seven digits, the highest taking whatever is left.
+Limbs add up with Spark's own ``sum`` of longs, so sums are combined before the shuffle and work in
 windows too, with room for 900 billion rows in a group. Carries are settled once, when a total is
-turned back into text; for that, every three limbs are joined into one decimal *part*.
+turned back into text; for that, every three limbs are joined into one decimal *part* of 21 digits.
 """
 
 from collections.abc import Sequence
@@ -13,6 +20,9 @@ from pyspark.sql import functions as F
 
 from abiloom.functions.sql import let, named_struct
 
+# Words whose value has at most this many hex digits fit a Spark decimal.
+NARROW_HEX_DIGITS = 30
+
 _LIMB_DIGITS, _PART_DIGITS, _N_PARTS = 7, 21, 4
 _LIMBS = tuple(f"limb{place}" for place in range(3 * _N_PARTS))
 # Hex digits that can be multiplied by a part, and added up, within Spark's 38 decimal digits.
@@ -20,78 +30,72 @@ _HEX_CHUNK = 13
 
 
 def word_to_text(word: str, signed: str) -> str:
-    """SQL for the base-10 text of 64 hex digits, in two's complement where ``signed`` holds.
-
-    Most values fit 64 or 120 bits and take a short cut. The others are multiplied out part by part.
-    """
+    """SQL for the base-10 text of 64 hex digits, in two's complement where ``signed`` holds."""
+    # All ones, the unlimited approval, is by far the commonest of the wide values.
+    all_ones = f"IF({signed}, '-1', '{2**256 - 1}')"
+    wide = f"IF({word} = '{'f' * 64}', {all_ones}, {let('hex', word, _multiplied_out(signed))})"
+    return f"coalesce({narrow_word_to_text(word, signed)}, {wide})"
 
-    def chunk(start: int, size: int) -> str:
-        return f"bigint(conv(substr(hex, {start}, {size}), 16, -10))"
 
-    factors = {2**256: f"IF({signed} AND hex >= '8', -1L, 0L)"}
-    for end in range(64, 0, -_HEX_CHUNK):
-        size = min(_HEX_CHUNK, end)
-        factors[16 ** (64 - end)] = chunk(end - size + 1, size)
-    parts = [
-        " + ".join(
-            f"factors[{i}] * {weight // 10**shift % 10**_PART_DIGITS}BD"
-            for i, weight in enumerate(factors)
-            if weight >= 10**shift
-        )
-        for shift in range(0, _N_PARTS * _PART_DIGITS, _PART_DIGITS)
-    ]
-    text = f"""CASE
-        WHEN startswith(hex, '{"0" * 48}') THEN conv(substr(hex, 49), 16, 10)
-        WHEN startswith(hex, '{"0" * 34}') OR {signed} AND startswith(lower(hex), '{"f" * 34}')
-            THEN string({chunk(34, 16)} * {2**60}BD + {chunk(50, 15)})
-        ELSE {let("factors", f"array({', '.join(factors.values())})", _settled(parts))} END"""
-    return let("hex", word, text)
+def narrow_word_to_text(word: str, signed: str) -> str:
+    """Like ``word_to_text`` for values of up to 120 bits, and null for wider ones."""
+    padding = 64 - NARROW_HEX_DIGITS
+    negative = f"{signed} AND startswith(lower({word}), '{'f' * padding}')"
+    return f"""CASE
+        WHEN startswith({word}, '{"0" * 48}') THEN conv(substr({word}, 49), 16, 10)
+        WHEN startswith({word}, '{"0" * padding}') OR {negative}
+            THEN string({_hex_chunk(word, 34, 16)} * {2**60}BD + {_hex_chunk(word, 50, 15)}) END"""
 
 
 def to_limbs(text: str) -> Column:
     """The limbs, lowest first, of a column of signed base-10 text."""
+    digits, sign = f"replace({text}, '-', '')", f"IF(startswith({text}, '-'), -1L, 1L)"
 
     def limb(place: int) -> str:
         below = place * _LIMB_DIGITS
-        size = _LIMB_DIGITS if place < len(_LIMBS) - 1 else "octet_length(digits)"
-        value = f"sign * bigint(substr(digits, -{below} - {size}, {size}))"
-        return f"IF(octet_length(digits) > {below}, {value}, 0L)"
+        size = _LIMB_DIGITS if place < len(_LIMBS) - 1 else f"octet_length({digits})"
+        value = f"bigint(substr({digits}, -{below} - {size}, {size}))"
+        return f"{sign} * IF(octet_length({digits}) > {below}, {value}, 0L)"
 
-    limbs = named_struct({name: limb(place) for place, name in enumerate(_LIMBS)})
-    sign = f"IF(startswith({text}, '-'), -1L, 1L)"
-    return F.expr(let("sign", sign, let("digits", f"replace({text}, '-', '')", limbs)))
+    return _limbs([limb(place) for place in range(len(_LIMBS))])
 
 
 def negated(limbs: str) -> Column:
+    """A column of limbs with the opposite sign."""
     return _limbs([f"-{limbs}.{limb}" for limb in _LIMBS])
 
 
 def difference(minuend: str, subtrahend: str) -> Column:
+    """One column of limbs minus another."""
     return _limbs([f"{minuend}.{limb} - {subtrahend}.{limb}" for limb in _LIMBS])
 
 
 def total(limbs: str, over: str = "") -> Column:
     """The sum of a column of limbs, as an aggregate or ``over`` a window given in SQL.
 
-    Nothing adds up to zero.
+    The sum of no rows, or only of nulls, is zero.
     """
     window = f" OVER ({over})" if over else ""
     return _limbs([f"coalesce(sum({limbs}.{limb}){window}, 0)" for limb in _LIMBS])
 
 
 def to_text(limbs: str) -> Column:
-    """A column of limbs as base-10 text without leading zeros."""
-    fields, base = [f"total.{limb}" for limb in _LIMBS], 10**_LIMB_DIGITS
+    """A column of limbs as base-10 text without leading zeros.
+
+    Totals that fit a decimal, which is nearly all, are simply multiplied out.
+    """
+    fields, base = [f"{limbs}.{limb}" for limb in _LIMBS], 10**_LIMB_DIGITS
     parts = [
         f"({low} + {middle} * {base}BD + {high} * {base**2}BD)"
         for low, middle, high in zip(fields[::3], fields[1::3], fields[2::3])
     ]
-    text = f"""CASE
+    return F.expr(
+        f"""CASE
         WHEN ({" | ".join(fields[3:])}) = 0 THEN string({parts[0]})
         WHEN ({" | ".join(fields[5:])}) = 0 AND abs({parts[1]}) < 1e16BD
             THEN string({parts[0]} + {parts[1]} * {10**_PART_DIGITS}BD)
         ELSE {_settled(parts)} END"""
-    return F.expr(let("total", limbs, text))
+    )
 
 
 def numeric_order(text: str) -> list[Column]:
@@ -99,8 +103,34 @@ def numeric_order(text: str) -> list[Column]:
     return [F.length(text).desc(), F.desc(text)]
 
 
+def _hex_chunk(word: str, start: int, size: int) -> str:
+    """Some digits of a word as a long. Sixteen of them are read as two's complement."""
+    return f"bigint(conv(substr({word}, {start}, {size}), 16, -10))"
+
+
+def _multiplied_out(signed: str) -> str:
+    """The text of the word ``hex`` by long multiplication.
+
+    The word is the sum of its chunks, each times a power of 16, less 2^256 if it is negative. Those
+    weights are known here, so they are cut into parts and every part gets a sum of its own.
+    """
+    factors = {2**256: f"IF({signed} AND hex >= '8', -1L, 0L)"}
+    for end in range(64, 0, -_HEX_CHUNK):
+        size = min(_HEX_CHUNK, end)
+        factors[16 ** (64 - end)] = _hex_chunk("hex", end - size + 1, size)
+    parts = [
+        " + ".join(
+            f"factors[{i}] * {weight // 10**shift % 10**_PART_DIGITS}BD"
+            for i, weight in enumerate(factors)
+            if weight >= 10**shift
+        )
+        for shift in range(0, _N_PARTS * _PART_DIGITS, _PART_DIGITS)
+    ]
+    return let("factors", f"array({', '.join(factors.values())})", _settled(parts))
+
+
 def _settled(parts: Sequence[str]) -> str:
-    """The text of parts of any size and sign."""
+    """The text of parts of any size and sign. A negative total is carried again as its opposite."""
     # Spark's unary minus keeps only 34 digits of a decimal; subtraction is exact.
     negative = "'-' || " + _carried("transform(parts, part -> 0 - part)")
     signed = f"CASE WHEN digits >= '1' THEN digits WHEN digits = '' THEN '0' ELSE {negative} END"

@@ -23,9 +23,16 @@ def split_cells(line: str) -> str:
 
 def join_cells(cells: str) -> str:
     """One record from an array of text. Null is an empty cell, and empty text a pair of quotes."""
-    special = " OR ".join(f"contains(cell, char({ord(c)}))" for c in ',"\r\n')
-    quoted = f"""IF(cell = '' OR {special}, concat('"', replace(cell, '"', '""'), '"'), cell)"""
-    return f"array_join(transform({cells}, cell -> {quoted}), ',', '')"
+
+    def has_special(text: str) -> str:
+        return " OR ".join(f"contains({text}, char({ord(c)}))" for c in ',"\r\n')
+
+    quoted = """concat('"', replace(cell, '"', '""'), '"')"""
+    one_by_one = f"transform(texts, cell -> IF(cell = '' OR {has_special('cell')}, {quoted}, cell))"
+    # Most records are only hex and numbers, which one look at the whole record shows.
+    any_special = let("whole", "concat_ws('', texts)", has_special("whole"))
+    written = f"IF(array_contains(texts, '') OR {any_special}, {one_by_one}, texts)"
+    return let("texts", cells, f"array_join({written}, ',', '')")
 
 
 def string_list(text: str) -> str:

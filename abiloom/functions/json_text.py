@@ -1,4 +1,9 @@
-"""Strict JSON parsing. Arguments name columns."""
+"""Strict JSON parsing. Arguments name columns.
+
+Spark's ``from_json`` is forgiving in ways that would hide damaged input: it takes single quotes,
+ignores whatever follows the first value, and reads a value of any type into a string column. These
+functions accept exactly one standard JSON value.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,8 +20,8 @@ def json_array_size(text: str) -> Column:
 
 def json_entries(text: str) -> Column:
     """The entries of a JSON array, each as text. Null unless the text is exactly one array."""
-    quoted = f"transform({_array(text, 'variant')}, entry -> to_json(entry))"
-    return _unambiguous(text, _array(text, "string"), quoted)
+    entry = _with_quotes("plain", "typed")
+    return _strings_quoted(text, _array(text, "string"), _array(text, "variant"), entry)
 
 
 def json_members(text: str) -> Column:
@@ -30,8 +35,8 @@ def json_members(text: str) -> Column:
         parsed = _exactly_one(text, map_type, '{"%s":0}', "get(map_keys({}), 0)")
         return f"map_entries({parsed})"
 
-    quoted = f"transform({members('variant')}, m -> struct(m.key, to_json(m.value) AS value))"
-    return _unambiguous(text, members("string"), quoted)
+    member = f"struct(plain.key, {_with_quotes('plain.value', 'typed.value')} AS value)"
+    return _strings_quoted(text, members("string"), members("variant"), member)
 
 
 def json_fields(text: str, types: dict[str, str]) -> str:
@@ -43,11 +48,19 @@ def json_fields(text: str, types: dict[str, str]) -> str:
     return _exactly_one(text, f"struct<{fields}, _seal: string>", '{"_seal":"%s"}', "{}._seal")
 
 
-def _unambiguous(text: str, plain: str, quoted: str) -> Column:
-    """Parsed as plain text, a string loses its quotes and may pass for the JSON that it holds. The
-    slower reading that keeps them is used for the few texts in which that can happen."""
+def _strings_quoted(text: str, plain: str, typed: str, merged: str) -> Column:
+    """The ``plain`` reading of a list, ``merged`` with the ``typed`` one if strings could mislead.
+
+    Read as plain text, a string loses its quotes and may pass for the JSON that it holds. That
+    takes an escape or an opening bracket, so few texts need the slower typed reading.
+    """
     suspect = f"""contains({text}, char(92)) OR contains({text}, '"[')"""
-    return F.expr(f"coalesce(IF({suspect}, {quoted}, NULL), {plain})")
+    checked = f"zip_with(items, {typed}, (plain, typed) -> {merged})"
+    return F.expr(let("items", plain, f"coalesce(IF({suspect}, {checked}, NULL), items)"))
+
+
+def _with_quotes(plain: str, variant: str) -> str:
+    return f"IF(schema_of_variant({variant}) = 'STRING', to_json({variant}), {plain})"
 
 
 def _array(text: str, entry_type: str) -> str:
@@ -58,7 +71,8 @@ def _exactly_one(text: str, value_type: str, sealed: str, unsealed: str) -> str:
     """Parse one JSON value and refuse anything after it, which ``from_json`` would ignore.
 
     The text is parsed as the first entry of an array whose second entry holds the text's own hash.
-    That seal is only found in second place if the text was exactly one value.
+    That seal is only found in second place if the text was exactly one value. ``sealed`` is a value
+    of ``value_type`` with ``%s`` for the seal, and ``unsealed`` the SQL that takes it out again.
     """
     seal = f"string(xxhash64({text}))"
     before, after = sealed.split("%s")

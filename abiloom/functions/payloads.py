@@ -1,8 +1,16 @@
 """One Spark expression that decodes a log of any event, given the event's layout as a column.
 
-Because the layout is data, a chain with a million event definitions is decoded by the same plan as
-a single contract, inside the JVM. The expression starts from the cursors of the event's inputs,
-opens one level of containers per step until only values are left, and then reads those.
+Because the layout is data (see ``abiloom.abi.layout``), a chain with a million event definitions is
+decoded by the same plan as a single contract, inside the JVM. The expression works in four steps,
+each of which binds a name for the next:
+
+1. ``digits``: the log's topics and data as one lower-case text, once they are known to be hex;
+2. ``cursors``: the position of every value, found by opening one level of containers at a time;
+3. ``texts``: the value under each cursor, or null where it is at fault;
+4. the *views* that the caller asked for, or else the reason why the log doesn't fit.
+
+Spark interprets these steps, as it does all lambda functions. Well-formed logs of the commonest
+shapes skip them, and are read by branches that it can compile.
 """
 
 from collections.abc import Sequence
@@ -10,7 +18,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from abiloom.abi.events import Event
 from abiloom.functions import words
+from abiloom.functions.flat_events import read_flat_event
 from abiloom.functions.sql import let, named_struct
 
 # In a standard encoding the containers of one level never hold more bytes than the log has.
@@ -18,15 +28,25 @@ from abiloom.functions.sql import let, named_struct
 # beyond this many times its own size a log is reported as 'bad_offset' instead of being expanded.
 MAX_INFLATION = 64
 
-_DIGITS = "2 * c.width"
-_WORD = """IF(c.slot.topic IS NULL, hex(substr(payload, c.at + 1, c.width + 31 & -32)),
-                                    substr(get(topics, c.slot.topic), 3))"""
-
-# The views are computed from ``cursors`` and the ``texts`` that were read under them.
-_LEAVES = "zip_with(cursors, texts, (c, text) -> struct(c.slot, c.path, text))"
-_JSON_PIECE = "IF(leaf.slot.quoted, btrim(to_json(array(leaf.text)), '[]'), leaf.text)"
-_CELLS_WITH_ARRAYS = f"""transform(layout.cells, (_, cell) -> array_join(
-    transform(filter(leaves, leaf -> leaf.slot.cell = cell), leaf -> {_JSON_PIECE}), ''))"""
+# The shapes of token transfers and approvals, which make up most of any chain's logs.
+_COMMONEST = (
+    "Fungible(address indexed, address indexed, uint256)",
+    "Collectible(address indexed, address indexed, uint256 indexed)",
+)
+
+# Binary, because Spark walks a string from its start to find a position in it.
+_DIGITS = "binary(lower(concat_ws('', topics, data)))"
+# The value under cursor ``c`` with its padding, which fills whole words of 64 digits.
+_PADDED_VALUE = "string(substr(digits, c.at, c.width + 63 & -64))"
+
+_LEAVES = "zip_with(cursors, texts, (c, text) -> struct(c.slot.cell, {} AS json))".format(
+    """CASE
+        WHEN c.slot.quoted IS NOT TRUE THEN text
+        WHEN c.slot.kind = 'string' THEN btrim(to_json(array(text)), '[]')
+        ELSE concat('"', text, '"') END"""
+)
+_CELLS_WITH_ARRAYS = """transform(layout.cells, (_, cell) ->
+    array_join(filter(leaves, leaf -> leaf.cell = cell).json, ''))"""
 _VIEWS = {
     "arg_values": """IF(layout.depth = 0, texts,
                         filter(texts, (_, i) -> cursors[i].slot.mark IS NULL))""",
@@ -50,99 +70,133 @@ def decode_payload(views: Sequence[str] = (), spellings: str | None = None) -> C
     - ``addresses``: the distinct values of type address;
     - ``cells``: one text per column of the event's table, with arrays as JSON.
 
-    A null layout stands for an event that expects another number of topics. ``spellings`` may name
-    a map column that says how to write each address.
+    ``spellings`` may name a map column that says how to write each address.
     """
+    if unknown := set(views) - set(_VIEWS):
+        raise ValueError(f"unknown views {sorted(unknown)}; choose from {sorted(_VIEWS)}")
 
     def failure(reason: str) -> str:
         return named_struct({"reason": f"'{reason}'", **dict.fromkeys(views, "NULL")})
 
     success = named_struct({"reason": "NULL", **{view: _VIEWS[view] for view in views}})
-    # Of the values that couldn't be read, only a well padded string can be at fault for its UTF-8.
-    padded_string = f"c.slot.kind = 'string' AND {words.well_padded('string', _WORD, _DIGITS)}"
-    bad_padding = f"""array_contains(
-        zip_with(cursors, texts, (c, text) -> text IS NULL AND NOT ({padded_string})), true)"""
-    judged = f"""CASE
+    verdict = f"""CASE
         WHEN texts IS NULL THEN {failure("bad_offset")}
         WHEN forall(texts, text -> text IS NOT NULL) THEN {success}
-        WHEN {bad_padding} THEN {failure("bad_padding")}
+        WHEN {_any_bad_padding()} THEN {failure("bad_padding")}
         ELSE {failure("bad_utf8")} END"""
-    wanted = words.KINDS if set(views) - {"addresses"} else ["address"] if views else []
-    read = let("texts", f"transform(cursors, c -> {_text(wanted, spellings)})", judged)
-    checked = f"""CASE
-        WHEN payload IS NULL OR exists(topics, topic -> NOT {words.is_word("topic")})
+
+    wanted_kinds = words.KINDS if set(views) - {"addresses"} else ["address"] if views else []
+    decoded = let("texts", f"transform(cursors, c -> {_text(wanted_kinds, spellings)})", verdict)
+    decoded = let("cursors", _value_cursors(with_paths="arguments" in views), decoded)
+    decoded = let("digits", _DIGITS, decoded)
+    return F.expr(
+        f"""CASE {" ".join(_shortcut(event, views, spellings) for event in _COMMONEST)}
+        WHEN {words.unhexed("data")} IS NULL OR exists(topics, t -> NOT {words.is_word("t")})
             THEN {failure("bad_hex")}
-        WHEN layout IS NULL THEN {failure("topic_count")}
-        WHEN length(payload) < layout.head_size THEN {failure("short_data")}
-        ELSE {let("cursors", _located(), read)} END"""
-    return F.expr(let("payload", words.unhexed("data"), checked))
+        WHEN NOT array_size(topics) <=> layout.n_topics THEN {failure("topic_count")}
+        WHEN octet_length(data) - 2 < layout.head_size THEN {failure("short_data")}
+        ELSE {decoded} END"""
+    )
 
 
-def _located() -> str:
-    """The cursors of all values in order, or null if anything reaches past the end."""
-    claimed = "aggregate(frames, 0L, (total, f) -> total + f.count * greatest(f.slot.stride, 1))"
-    step = let(
+def _shortcut(declaration: str, views: Sequence[str], spellings: str | None) -> str:
+    """A branch that decodes the well-formed logs of one shape whose number fits 120 bits."""
+    narrow = Event.of(declaration.replace("uint256", "uint120"))
+    fits, (*parties, number) = read_flat_event(narrow)
+    if spellings:
+        parties = [f"{spellings}[{party}]" for party in parties]
+    texts = [*parties, number]
+    arguments = [
+        f"struct(layout.groups[0][{i}].path, layout.groups[0][{i}].slot.abi_type, {text} AS value)"
+        for i, text in enumerate(texts)
+    ]
+    lists = {
+        "arg_values": f"array({', '.join(texts)})",
+        "arguments": f"array({', '.join(arguments)})",
+        "addresses": f"array_distinct(array({', '.join(parties)}))",
+        "cells": f"array({', '.join(texts)})",
+    }
+    outcome = named_struct({"reason": "NULL", **{view: lists[view] for view in views}})
+    return f"WHEN layout.shape = '{Event.of(declaration).shape}' AND {fits} THEN {outcome}"
+
+
+def _value_cursors(with_paths: bool) -> str:
+    """The cursors of all values and marks in order, or null if anything reaches past the end."""
+    claimed = "aggregate(frames, 0L, (total, frame) -> total + frame.size)"
+    opened = f"flatten(zip_with(level, frames, (c, frame) -> {_elements(with_paths)}))"
+    next_level = let(
         "frames",
         f"transform(level, c -> {_frame()})",
-        f"""IF({claimed} <= {MAX_INFLATION}L * (length(payload) + 32),
-               flatten(transform(frames, f -> {_opened()})), NULL)""",
+        f"IF({claimed} <= {MAX_INFLATION}L * (length(digits) + 64), {opened}, NULL)",
     )
-    return f"aggregate(array_repeat(0, layout.depth), layout.groups[0], (level, _) -> {step})"
+    levels = "array_repeat(0, layout.depth)"
+    return f"aggregate({levels}, layout.groups[0], (level, _) -> {next_level})"
 
 
 def _frame() -> str:
-    """Where the elements of the container under cursor ``c`` begin, and how many there are.
+    """The ``first`` position, ``count`` and total ``size`` of the elements under cursor ``c``.
 
     Null if they reach past the end, so that nothing is allocated for a size that is only claimed.
     """
-
-    def frame(first: str, count: str) -> str:
-        return named_struct({"cursor": "c", "slot": "c.slot", "first": first, "count": count})
-
-    first = "start + IF(c.slot.count IS NULL, 32, 0)"
-    inside = f"{first} + (n * c.slot.stride + 31 & -32) <= length(payload)"
-    container = let(
-        "start",
-        f"IF(c.slot.pointer, c.base + {_size_at('c.at')}, c.at)",
-        let(
-            "n",
-            f"coalesce(c.slot.count, {_size_at('start')})",
-            f"IF({inside}, {frame(f'int({first})', 'try_cast(n AS int)')}, NULL)",
-        ),
+    first = "start + IF(c.slot.count IS NULL, 64, 0)"
+    frame = {
+        "first": f"int({first})",
+        "count": "try_cast(n AS int)",
+        "size": "n * greatest(c.slot.stride, 2)",
+    }
+    fits = f"{first} + (n * c.slot.stride + 63 & -64) - 1 <= length(digits)"
+    container = f"IF({fits}, {named_struct(frame)}, NULL)"
+    container = let("n", f"coalesce(c.slot.count, {_number_at('start')})", container)
+    start = f"IF(c.slot.pointer, c.base + 2 * {_number_at('c.at')}, c.at)"
+    nothing = named_struct({"first": "0", "count": "0", "size": "0L"})
+    return f"IF(c.slot.members IS NULL, {nothing}, {let('start', start, container)})"
+
+
+def _elements(with_paths: bool) -> str:
+    """The cursors that take the place of ``c``: those of its elements, or else ``c`` itself."""
+    is_array = "c.slot.kind = 'array'"
+    path = f"c.path || IF({is_array}, '[' || i || ']', '') || member.path"
+    placed = named_struct(
+        {
+            "slot": "member.slot",
+            "path": path if with_paths else "''",
+            "base": "frame.first",
+            "at": "frame.first + i * c.slot.stride + member.at",
+            "width": "coalesce(member.width, 2 * frame.count)",
+        }
     )
-    return f"IF(c.slot.members IS NULL, {frame('0', '0')}, {container})"
-
-
-def _opened() -> str:
-    """The cursors that replace frame ``f``."""
-    return """IF(f.slot.members IS NULL, array(f.cursor), flatten(
-        transform(array_repeat(0, IF(f.slot.kind = 'array', f.count, 1)), (_, i) ->
-            transform(layout.groups[f.slot.members], m -> named_struct(
-                'slot', m.slot,
-                'path', f.cursor.path || IF(f.slot.kind = 'array', '[' || i || ']', '') || m.path,
-                'base', f.first,
-                'at', f.first + i * f.slot.stride + m.at,
-                'width', coalesce(m.width, f.count))))))"""
+    element = f"""transform(layout.groups[c.slot.members],
+                            member -> IF(member.slot.mark IS NULL, {placed}, member))"""
+    elements = f"transform(array_repeat(0, IF({is_array}, frame.count, 1)), (_, i) -> {element})"
+    # Every element of an array starts with a comma, which the first doesn't need.
+    trimmed = f"slice(flatten({elements}), IF({is_array}, 2, 1), {2**30})"
+    return f"IF(c.slot.members IS NULL, array(c), {trimmed})"
 
 
-def _size_at(position: str) -> str:
-    """The offset or length stored at a byte position; null if out of range or beyond 32 bits."""
-    return f"""IF({position} + 32 <= length(payload)
-                  AND substr(payload, int({position}) + 1, 28) = X'{"00" * 28}',
-                  bigint(conv(hex(substr(payload, int({position}) + 29, 4)), 16, 10)), NULL)"""
+def _number_at(position: str) -> str:
+    """The offset or length in the word at a position; null if out of range or beyond 32 bits."""
+    is_small = f"substr(digits, int({position}), 56) = binary(repeat('0', 56))"
+    number = f"bigint(conv(string(substr(digits, int({position}) + 56, 8)), 16, 10))"
+    return f"IF({position} + 63 <= length(digits) AND {is_small}, {number}, NULL)"
 
 
-def _text(wanted: Sequence[str], spellings: str | None) -> str:
+def _text(wanted_kinds: Sequence[str], spellings: str | None) -> str:
     """The text under cursor ``c``, or null if it is at fault. Kinds not wanted are only checked."""
     cases = []
     for kind in words.KINDS:
-        padded = words.well_padded(kind, "word", _DIGITS, "c.slot.signed")
-        text = words.value_text(kind, "word", _DIGITS, "c.slot.signed", "c.slot.scale")
+        padded = words.well_padded(kind, "word", "c.width", "c.slot.signed")
+        text = words.value_text(kind, "word", "c.width", "c.slot.signed", "c.slot.scale")
         if kind == "address" and spellings:
             text = f"{spellings}[{text}]"
-        if kind != "string" and kind not in wanted:
+        if kind != "string" and kind not in wanted_kinds:
             text = "''"
         cases.append(f"WHEN '{kind}' THEN IF({padded}, {text}, NULL)")
-    mark = "IF(c.slot.kind = 'separator' AND endswith(c.path, '[0]'), '', c.slot.mark)"
-    value = let("word", _WORD, f"CASE c.slot.kind {' '.join(cases)} END")
-    return f"IF(c.slot.mark IS NULL, {value}, {mark})"
+    value = let("word", _PADDED_VALUE, f"CASE c.slot.kind {' '.join(cases)} END")
+    return f"coalesce(c.slot.mark, {value})"
+
+
+def _any_bad_padding() -> str:
+    """Of the values that couldn't be read, only a well padded string is at fault for its UTF-8."""
+    padded = words.well_padded("string", _PADDED_VALUE, "c.width")
+    at_fault = f"text IS NULL AND NOT (c.slot.kind = 'string' AND {padded})"
+    return f"array_contains(zip_with(cursors, texts, (c, text) -> {at_fault}), true)"

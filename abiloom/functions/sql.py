@@ -1,14 +1,19 @@
 """Help for the expressions that are written as SQL text.
 
-Large expressions are: Spark parses one in a single call, whereas the Column API crosses into the
-JVM for every node, which an incremental job would pay for again in every batch.
+Spark parses a large expression in a single call, whereas the Column API crosses into the JVM for
+every node, which an incremental job would pay for again in every batch.
 """
 
 
 def let(name: str, value: str, body: str) -> str:
-    """``body`` with ``name`` bound to ``value``, which is evaluated once."""
+    """``body`` with ``name`` bound to ``value``, which is evaluated once.
+
+    SQL has no local variables. Folding an empty array leaves the start value, and hands it to the
+    finishing function as its parameter.
+    """
     return f"aggregate(array(), {value}, (same, _) -> same, {name} -> {body})"
 
 
 def named_struct(fields: dict[str, str]) -> str:
+    """A struct of the given field names and SQL expressions."""
     return "named_struct({})".format(", ".join(f"'{name}', {sql}" for name, sql in fields.items()))

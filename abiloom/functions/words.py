@@ -5,7 +5,7 @@ columns, for a layout that is joined onto each log. ``digits`` counts the hex di
 value; the others are padding. A number may be ``signed`` and have ``scale`` decimals.
 """
 
-from abiloom.functions.bigint import word_to_text
+from abiloom.functions.bigint import NARROW_HEX_DIGITS, narrow_word_to_text, word_to_text
 from abiloom.functions.sql import let
 
 # The kinds of value, commonest first.
@@ -19,10 +19,12 @@ def unhexed(text: str) -> str:
 
 
 def is_word(text: str) -> str:
+    """Whether the text is ``0x`` and 64 hex digits. Never null."""
     return f"(length({unhexed(text)}) <=> 32)"
 
 
 def well_padded(kind: str, word: str, digits: str, signed: str = "false") -> str:
+    """Whether the digits around the value are zeros, or repeat the sign of a negative number."""
     if kind == "address":
         return f"startswith({word}, '{'0' * 24}')"
     if kind == "bool":
@@ -35,11 +37,14 @@ def well_padded(kind: str, word: str, digits: str, signed: str = "false") -> str
 
 
 def value_text(kind: str, word: str, digits: str, signed: str, scale: str) -> str:
-    """The value as text. A string that is no valid UTF-8 gives null."""
+    """The value as text. Hex keeps its letter case, and a string that is no UTF-8 gives null."""
+    if kind == "number":
+        is_narrow = digits.isdigit() and int(digits) <= NARROW_HEX_DIGITS
+        to_text = narrow_word_to_text if is_narrow else word_to_text
+        return _with_decimals(to_text(word, signed), scale)
     return {
-        "address": f"concat('0x', lower(substr({word}, 25)))",
-        "number": _with_decimals(word_to_text(word, signed), scale),
-        "bytes": f"concat('0x', lower(substr({word}, 1, {digits})))",
+        "address": f"concat('0x', substr({word}, 25))",
+        "bytes": f"concat('0x', substr({word}, 1, {digits}))",
         "bool": f"string(endswith({word}, '1'))",
         "string": f"try_validate_utf8(string(unhex(substr({word}, 1, {digits}))))",
     }[kind]

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from abiloom.common.lookup import Lookup
+from abiloom.common.staging import save_step
 from abiloom.functions.hexes import uniform_hex
-from abiloom.operators.lookup import Lookup
 from abiloom.schema import CHAIN_ORDER
-from abiloom.sources.storage import save_step
 
 
 def incomplete_blocks(logs: DataFrame, transactions: DataFrame) -> DataFrame:

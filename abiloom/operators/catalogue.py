@@ -1,82 +1,45 @@
-"""The event catalogue: every event that the registry's ABIs declare.
+"""The event catalogue: every event that the registry's ABIs declare."""
 
-Spark parses the ABIs and picks out their event entries. Python only sees those entries, once per
-distinct text in a batch, to work out signatures, topic hashes and layouts. It never sees a log.
-"""
+from collections.abc import Sequence
 
-import json
-from collections.abc import Callable, Sequence
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_type
 
-from abiloom.abi.columns import argument_columns, argument_schema, spark_type, table_name
-from abiloom.abi.events import Event
-from abiloom.abi.layout import LAYOUT_TYPE, event_layout
+from abiloom.common.tuning import with_once
+from abiloom.functions.abi_entries import columns_of, describe_events
 from abiloom.functions.hexes import checksummed, is_address
-from abiloom.functions.json_text import json_array_size, json_entries
-from abiloom.functions.keccak import topic_hashes
-from abiloom.operators.registry import canonical_key, is_usable
-from abiloom.operators.tuning import with_once
-
-_DESCRIPTION = (
-    T.StructType()
-    .add("event", T.StringType())
-    .add("signature", T.StringType())
-    .add("topic0", T.StringType())
-    .add("indexed_flags", T.StringType())
-    .add("anonymous", T.BooleanType())
-    .add("n_topics", T.IntegerType())
-    .add("definition_id", T.StringType())
-    .add("table_name", T.StringType())
-)
-_COLUMN = (
-    T.StructType()
-    .add("column_name", T.StringType())
-    .add("abi_type", T.StringType())
-    .add("spark_type", T.StringType())
-)
-_TABLE = (
-    T.StructType()
-    .add("name", T.StringType())
-    .add("signature", T.StringType())
-    .add("indexed_flags", T.StringType())
-    .add("column_names", T.ArrayType(T.StringType()))
-    .add("schema", T.StringType())
-)
+from abiloom.functions.json_text import json_entries
+from abiloom.operators.registry import canonical_key
 
+# Blanks the entries that can't be events, such as functions. An escape could hide the word.
+_CANDIDATES = """transform(entries, entry ->
+    IF(contains(entry, '"event"') OR contains(entry, char(92)), entry, NULL))"""
 
-def event_catalogue(registry: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
-    """One row per event of each usable ABI, or only per event with one of the given ``names``.
 
-    ``entry`` is the event's JSON and ``entry_index`` its place among all entries of the ABI.
-    Events with one ``definition_id`` agree in types, indexed flags and all names.
+def with_events(registry: DataFrame) -> DataFrame:
+    """Add each ABI's ``n_entries`` and the list of its ``events``, without a shuffle.
+
+    An unusable ABI has 0 entries and no events. ``describe_events`` lists an event's fields.
     """
-    carried = [name for name in registry.columns if name != "abi_json"]
-    entries = registry.select(
-        *carried, F.posexplode(json_entries("abi_json")).alias("entry_index", "entry")
-    ).where(F.get_json_object("entry", "$.type") == "event")
-    events = with_once(entries, "described", _describe("entry")).where("described IS NOT NULL")
-    events = events.select(*carried, "entry_index", "described.*", "entry")
-    return events if names is None else events.where(F.col("event").isin(list(names)))
+    parsed = with_once(registry, "entries", F.coalesce(json_entries("abi_json"), F.array()))
+    sifted = parsed.withColumns({"n_entries": F.size("entries"), "entries": F.expr(_CANDIDATES)})
+    return with_once(sifted, "events", describe_events("entries")).drop("entries")
 
 
-def layout_of(entry: Column | str = "entry") -> Column:
-    """The layout that ``decode_payload`` needs, for a catalogue entry."""
-    return F.from_json(_layout_json(entry), LAYOUT_TYPE)
+def named_events() -> Column:
+    """The ``events`` whose logs begin with a topic hash, which is all but the anonymous ones."""
+    return F.expr("filter(events, e -> NOT e.anonymous)")
 
 
-def table_of(entry: Column | str = "entry") -> Column:
-    """A catalogue entry's table: its ``name``, its definition and its arguments' ``schema``."""
-    return _table(entry)
+def event_catalogue(registry: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
+    """One row per event of each usable ABI, or only per event with one of the given ``names``."""
+    events = with_events(registry).select(*registry.drop("abi_json").columns, F.inline("events"))
+    return events if names is None else events.where(F.col("event").isin(list(names)))
 
 
 def table_schemas(catalogue: DataFrame) -> DataFrame:
     """One row per argument column of each event's table, derived before any log is read."""
-    columns = F.posexplode(_columns("entry")).alias("position", "argument")
+    columns = F.posexplode(columns_of()).alias("position", "argument")
     return catalogue.select("abi_key", "entry_index", columns).select(
         "abi_key", "entry_index", "position", "argument.*"
     )
@@ -84,13 +47,7 @@ def table_schemas(catalogue: DataFrame) -> DataFrame:
 
 def with_event_counts(registry: DataFrame) -> DataFrame:
     """Add ``n_entries`` and ``n_events``, both 0 for an unusable ABI."""
-    counts = event_catalogue(registry.select("abi_key", "abi_json")).groupBy("abi_key").count()
-    return (
-        registry.withColumn("n_entries", json_array_size("abi_json"))
-        .join(counts, "abi_key", "left")
-        .withColumn("n_events", F.zeroifnull("count").cast("int"))
-        .drop("count")
-    )
+    return with_events(registry).withColumn("n_events", F.size("events")).drop("events")
 
 
 def event_args(registry: DataFrame, scopes: dict[str, Sequence[str] | None]) -> DataFrame:
@@ -98,16 +55,9 @@ def event_args(registry: DataFrame, scopes: dict[str, Sequence[str] | None]) ->
 
     ``scopes`` maps a label to the event names that it covers, or to None for all events.
     """
-    inputs = F.from_json("entry", "inputs array<struct<name: string>>")["inputs"]
-    arg_names = F.transform(inputs, lambda arg: F.coalesce(arg["name"], F.lit("")))
-    events = (
-        event_catalogue(registry)
-        .groupBy("abi_key")
-        .agg(F.collect_set(F.struct("event", arg_names.alias("arg_names"))).alias("events"))
-    )
 
     def listed(scope: str, names: Sequence[str] | None) -> Column:
-        covered = F.coalesce("events", F.array())
+        covered = F.col("events")
         if names is not None:
             covered = F.filter(covered, lambda event: event["event"].isin(list(names)))
         return F.struct(
@@ -116,17 +66,22 @@ def event_args(registry: DataFrame, scopes: dict[str, Sequence[str] | None]) ->
             F.sort_array(F.array_distinct(F.flatten(covered["arg_names"]))).alias("arg_names"),
         )
 
-    usable = registry.where(is_usable()).select("abi_key")
-    lists = F.inline(F.array(*[listed(scope, names) for scope, names in scopes.items()]))
-    return usable.join(events, "abi_key", "left").select("abi_key", lists)
+    inputs = "from_json(e.entry, 'inputs array<struct<name: string>>').inputs"
+    arg_names = f"transform({inputs}, input -> coalesce(input.name, ''))"
+    events = F.expr(f"transform(events, e -> struct(e.event, {arg_names} AS arg_names))")
+    usable = with_events(registry).where("n_entries > 0").withColumn("events", events)
+    lists = F.array(*[listed(scope, names) for scope, names in scopes.items()])
+    return usable.select("abi_key", F.inline(lists))
 
 
 def audit_registry(registry: DataFrame) -> DataFrame:
     """Flag unusable ABIs, keys without a valid checksum and keys hidden by another spelling."""
     key, address = F.col("abi_key"), is_address("abi_key")
-    spellings = registry.groupBy(canonical_key().alias("serves"))
-    first_spellings = spellings.agg(F.min(key).alias("abi_key"))
-    return with_event_counts(registry).join(first_spellings, "abi_key", "left").select(
+    first_spellings = registry.groupBy(canonical_key().alias("serves")).agg(
+        F.min(key).alias("abi_key")
+    )
+    entries = with_event_counts(registry).join(first_spellings, "abi_key", "left")
+    return entries.select(
         key,
         address.alias("is_address"),
         F.when(address, checksummed(key) == key).alias("checksum_ok"),
@@ -151,63 +106,3 @@ def signature_directory(catalogue: DataFrame) -> DataFrame:
     by_use = Window.partitionBy("signature").orderBy(F.desc("n_abis"), "indexed_flags")
     ranked = layouts.withColumn("place", F.row_number().over(by_use))
     return ranked.withColumn("ambiguous", F.count("*").over(alike) > 1)
-
-
-def _per_event(result_type: T.DataType) -> Callable:
-    """Turn a function over a list of events into a function over a column of entries.
-
-    Entries that are no valid event give null.
-    """
-
-    def decorate(convert: Callable[[list[Event]], list]) -> Callable[[Column | str], Column]:
-        def over_batch(entries: pa.Array) -> pa.Array:
-            encoded = entries.dictionary_encode()
-            events = [_event_or_none(entry) for entry in encoded.dictionary.to_pylist()]
-            converted = iter(convert([event for event in events if event]))
-            results = [next(converted) if event else None for event in events]
-            return pa.array(results, to_arrow_type(result_type)).take(encoded.indices)
-
-        over_batch.__name__ = convert.__name__.lstrip("_")
-        return F.arrow_udf(over_batch, result_type)
-
-    return decorate
-
-
-def _event_or_none(entry: str) -> Event | None:
-    try:
-        parsed = json.loads(entry)
-        # JSON can spell half a surrogate pair, which can be neither hashed nor stored.
-        json.dumps(parsed, ensure_ascii=False).encode()
-        return Event.of(parsed)
-    except (ValueError, RecursionError):
-        return None
-
-
-@_per_event(_DESCRIPTION)
-def _describe(events: list[Event]) -> list[tuple]:
-    hashes = topic_hashes([event.signature for event in events])
-    return [
-        (e.name, e.signature, topic0, e.indexed_flags, e.anonymous, e.n_topics, e.id, table_name(e))
-        for e, topic0 in zip(events, hashes)
-    ]
-
-
-@_per_event(T.StringType())
-def _layout_json(events: list[Event]) -> list[str]:
-    return [json.dumps(event_layout(event)) for event in events]
-
-
-@_per_event(T.ArrayType(_COLUMN))
-def _columns(events: list[Event]) -> list[list[tuple]]:
-    return [
-        [(c.name, c.type.canonical, spark_type(c.type).simpleString()) for c in argument_columns(e)]
-        for e in events
-    ]
-
-
-@_per_event(_TABLE)
-def _table(events: list[Event]) -> list[tuple]:
-    return [
-        (table_name(event), event.signature, event.indexed_flags, schema.names, schema.json())
-        for event, schema in zip(events, map(argument_schema, events))
-    ]

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from abiloom.common.tuning import with_once
 from abiloom.functions.hexes import checksummed_list
 from abiloom.functions.payloads import decode_payload
-from abiloom.operators.labelling import EventIndex, first_topic, look_up_events
-from abiloom.operators.tuning import with_once
+from abiloom.operators.labelling import EventIndex, first_topic, with_definition
 from abiloom.schema import CHAIN_ORDER, UNKNOWN
 
 STATUSES = ("decoded", "unknown", "failed")
@@ -27,11 +27,10 @@ def decode_logs(
     the chosen ``views`` of the arguments (see ``decode_payload``). With ``cells`` comes the
     ``table`` that they belong in. ``checksum`` spells address arguments as EIP-55 does.
     """
-    routes, layouts = index.for_decoding(into_tables="cells" in views)
-    definition = F.expr("get(filter(definitions, d -> d.n_topics = size(topics)), 0).definition_id")
-    routed = look_up_events(logs, routes).withColumn("definition_id", definition)
+    routes, definitions = index.for_decoding(into_tables="cells" in views)
+    defined = definitions.join(with_definition(logs.drop("event"), routes))
     named = F.isnotnull("event")
-    decoded = apply_layouts(layouts.join(routed.drop("definitions")), views, checksum, only=named)
+    decoded = apply_layouts(defined, views, checksum, only=named)
     status = F.when(~named, "unknown").when(F.isnull("reason"), "decoded").otherwise("failed")
     return decoded.withColumn("status", status).fillna({"event": UNKNOWN}).drop("definition_id")
 
@@ -39,7 +38,11 @@ def decode_logs(
 def apply_layouts(
     logs: DataFrame, views: Sequence[str], checksum: bool = False, only: Column | None = None
 ) -> DataFrame:
-    """Replace each log's ``layout`` by the ``reason`` it doesn't fit and the chosen ``views``."""
+    """Replace each log's ``layout`` by the ``reason`` it doesn't fit and the chosen ``views``.
+
+    Where ``only`` is given and doesn't hold, all of these are null. Checksums take a first pass
+    that finds each log's addresses, so that Python has to see nothing else.
+    """
     spellings = "spellings" if checksum and views else None
     if spellings:
         logs = with_once(logs, "lower_case", decode_payload(["addresses"])["addresses"])
@@ -57,6 +60,7 @@ def stop_on_failure(decoded: DataFrame) -> DataFrame:
 
 
 def with_status(decoded: DataFrame, status: str) -> DataFrame:
+    """The logs with one of the ``STATUSES``."""
     return decoded.where(F.col("status") == status)
 
 

@@ -5,8 +5,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from abiloom.operators.lookup import Lookup
-from abiloom.sources.storage import save_step
+from abiloom.common.lookup import Lookup
+from abiloom.common.staging import save_step
 
 # How many shared events make up a join key, by the size of the larger set. Small sets use all that
 # they must share, so each of their matches is a result; larger ones would have too many subsets.

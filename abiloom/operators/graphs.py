@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from abiloom.sources.storage import measure, save_step
+from abiloom.common.staging import measure, save_step
 
 _ENDS = ("source", "target")
 # Arrow batches, of 10,000 edges by default, that a task contracts at a time.

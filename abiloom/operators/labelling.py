@@ -1,25 +1,45 @@
-"""Binding logs to their contract's ABI and naming their event."""
+"""Binding logs to their contract's ABI, and finding each log's event in it."""
 
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from abiloom.operators.catalogue import event_catalogue, layout_of, table_of
-from abiloom.operators.lookup import Lookup
-from abiloom.operators.registry import address_abis
+from abiloom.common.lookup import Lookup
+from abiloom.common.staging import materialize
+from abiloom.common.tuning import together
+from abiloom.functions import words
+from abiloom.functions.abi_entries import layout_of, table_of
+from abiloom.operators.catalogue import named_events, with_events
+from abiloom.operators.registry import address_abis, canonical_key
 from abiloom.schema import UNKNOWN
-from abiloom.sources.storage import materialize, together
+
+# Topic hashes are compared as bytes, which takes half the room and ignores letter case.
+_LOG_HASH = words.unhexed("get(topics, 0)")
+_EVENT_HASH = "unhex(substr(e.topic0, 3))"
+
+
+class Decoding(NamedTuple):
+    """The two lookups that take a log to the layout that decodes it."""
+
+    routes: Lookup
+    definitions: Lookup
 
 
 class EventIndex:
     """The non-anonymous events of some ABIs, prepared once for labelling and decoding.
 
-    ``abis`` has one ``abi_json`` per ``abi_key``. Logs choose theirs by a column of that name.
+    ``abis`` has one ``abi_json`` per ``abi_key``; ``bind_abi`` says which key a log is read with.
+    The lookups have one small row per ABI, and the much larger layouts are kept once per distinct
+    definition. Each is built on first use, so one index serves any number of jobs or batches.
     """
 
     def __init__(self, abis: DataFrame) -> None:
-        self._events = event_catalogue(abis.select("abi_key", "abi_json")).where("NOT anonymous")
+        # Last declared first, so that the first match is the one that counts.
+        events = F.reverse(named_events()).alias("events")
+        self._abis = with_events(abis.select("abi_key", "abi_json")).select("abi_key", events)
+        self._decodings: dict[bool, Decoding] = {}
 
     @classmethod
     def by_address(cls, registry: DataFrame, wanted: DataFrame | None = None) -> "EventIndex":
@@ -28,60 +48,63 @@ class EventIndex:
 
     @classmethod
     def shared(cls, registry: DataFrame, abi_key: str) -> "EventIndex":
-        """The index of the one registry entry that is to serve all contracts."""
-        return cls(registry.where(F.col("abi_key") == abi_key))
+        """The index of one entry, named by keyword or by address, that serves all contracts."""
+        spellings = registry.where(canonical_key() == canonical_key(F.lit(abi_key)))
+        entry = spellings.agg(F.min_by("abi_json", "abi_key").alias("abi_json"))
+        return cls(entry.withColumn("abi_key", F.lit(abi_key)))
 
     @cached_property
     def names(self) -> Lookup:
-        """From ``abi_key`` and ``topic0`` to ``event``."""
-        names = self._events.select("abi_key", "topic0", "event").distinct()
-        return Lookup(names, ["abi_key", "topic0"])
-
-    @cached_property
-    def routes(self) -> Lookup:
-        """Like ``names``, with the ABI's ``definitions`` of that hash, the last declared first."""
-        declared = F.collect_list(F.struct("entry_index", "n_topics", "definition_id"))
-        routes = self._stored.groupBy("abi_key", "topic0", "event").agg(
-            F.sort_array(declared, asc=False).alias("definitions")
-        )
-        return Lookup(routes, ["abi_key", "topic0"])
-
-    @cached_property
-    def layouts(self) -> Lookup:
-        """From ``definition_id`` to its ``layout``."""
-        definitions = self._stored.groupBy("definition_id").agg(F.min("entry").alias("entry"))
-        layouts = definitions.select("definition_id", layout_of().alias("layout"))
-        return Lookup(layouts, ["definition_id"])
-
-    @cached_property
-    def tables(self) -> Lookup:
-        """From ``definition_id`` to its ``table`` and the ``layout`` that fills it.
-
-        Definitions that differ only in names that make no column share a table. One of them stands
-        for all, so that structs inside arrays have the same fields throughout.
+        """From ``abi_key`` to the ``hashes`` of its events and, in that order, their ``names``."""
+        hashes = f"transform(events, e -> {_EVENT_HASH}) AS hashes"
+        names = self._abis.selectExpr("abi_key", hashes, "events.event AS names")
+        return Lookup(names, ["abi_key"])
+
+    def signatures(self) -> DataFrame:
+        """One row per ``abi_key``, ``topic0`` and ``event``."""
+        pairs = "inline(array_distinct(arrays_zip(hashes, names))) AS (hash, event)"
+        topic0 = "concat('0x', lower(hex(hash))) AS topic0"
+        return self.names.table.selectExpr("abi_key", pairs).selectExpr("abi_key", topic0, "event")
+
+    def for_decoding(self, into_tables: bool) -> Decoding:
+        """The lookups for ``decode_logs``. Those ``into_tables`` also know each event's table.
+
+        Definitions that differ only in names that make no column share a table. One of them then
+        stands for all, so that structs inside arrays have the same fields throughout.
         """
-        tables = (
-            self._stored.groupBy("table_name")
-            .agg(F.min("entry").alias("entry"), F.collect_set("definition_id").alias("sharing"))
-            .select("sharing", layout_of().alias("layout"), table_of().alias("table"))
-            .select(F.explode("sharing").alias("definition_id"), "layout", "table")
+        if into_tables not in self._decodings:
+            self._decodings[into_tables] = self._build_decoding(into_tables)
+        return self._decodings[into_tables]
+
+    def _build_decoding(self, into_tables: bool) -> Decoding:
+        abis = self._abis.selectExpr(
+            "abi_key",
+            f"transform(events, e -> struct({_EVENT_HASH} AS hash, e.n_topics)) AS shapes",
+            f"events.{'table_name' if into_tables else 'definition_id'} AS ids",
+            "events.event AS names",
+            "events.entry AS entries",
         )
-        return Lookup(tables, ["definition_id"])
-
-    def for_decoding(self, into_tables: bool) -> list[Lookup]:
-        """``routes`` and either ``tables`` or ``layouts``, built side by side."""
-        return together(
-            self._stored.sparkSession,
-            lambda: self.routes,
-            lambda: self.tables if into_tables else self.layouts,
+        abis = materialize(abis)
+        events = "inline(arrays_zip(ids, names, entries)) AS (definition_id, event, entry)"
+        definitions = (
+            abis.selectExpr(events)
+            .distinct()
+            .groupBy("definition_id", "event")
+            .agg(F.min("entry").alias("entry"))
+            .withColumn("layout", layout_of())
         )
-
-    @cached_property
-    def _stored(self) -> DataFrame:
-        return materialize(self._events)
+        if into_tables:
+            definitions = definitions.withColumn("table", table_of())
+        lookups = together(
+            abis.sparkSession,
+            lambda: Lookup(abis.select("abi_key", "shapes", "ids"), ["abi_key"]),
+            lambda: Lookup(definitions.drop("entry"), ["definition_id"]),
+        )
+        return Decoding(*lookups)
 
 
 def first_topic() -> Column:
+    """A log's topic hash in lower case; null if it has no topics."""
     return F.lower(F.get("topics", 0))
 
 
@@ -91,22 +114,38 @@ def bind_abi(logs: DataFrame, abi_key: Column | str | None = None) -> DataFrame:
     return logs.withColumn("abi_key", F.coalesce(keyword, F.lower("address")))
 
 
-def look_up_events(logs: DataFrame, events: Lookup) -> DataFrame:
-    """Join ``names`` or ``routes`` onto logs. Unless ``bind_abi`` chose, they use their own ABI."""
-    bound = logs if "abi_key" in logs.columns else bind_abi(logs)
-    added = [name for name in events.table.columns if name not in events.keys]
-    kept = [name for name in logs.columns if name not in added]
-    return events.join(bound.drop(*added).withColumn("topic0", first_topic())).select(*kept, *added)
+def label_events(logs: DataFrame, index: EventIndex) -> DataFrame:
+    """Add ``event``: the name that the log's ABI has for its first topic, or 'Unknown'.
 
+    Logs without an ``abi_key`` are read with the ABI of their own address.
+    """
+    name = f"get(names, int(array_position(hashes, {_LOG_HASH})) - 1)"
+    event = F.coalesce(F.expr(name), F.lit(UNKNOWN)).alias("event")
+    return index.names.join(_bound(logs)).select(*logs.drop("event").columns, event)
 
-def label_events(logs: DataFrame, index: EventIndex) -> DataFrame:
-    """Add ``event``: the name that the log's ABI has for its first topic, or 'Unknown'."""
-    return look_up_events(logs, index.names).fillna({"event": UNKNOWN})
+
+def with_definition(logs: DataFrame, routes: Lookup) -> DataFrame:
+    """Add the ``definition_id`` of the ABI's last event with the log's hash and number of topics.
+
+    Failing that it is one with the same hash, which names the log but won't fit it. It is null for
+    a log that the ABI doesn't name.
+    """
+    shape = f"struct({_LOG_HASH} AS hash, array_size(topics) AS n_topics)"
+    definition = f"""coalesce(
+        get(ids, int(array_position(shapes, {shape})) - 1),
+        get(ids, int(array_position(shapes.hash, {_LOG_HASH})) - 1)) AS definition_id"""
+    return routes.join(_bound(logs)).select(*logs.drop("definition_id").columns, F.expr(definition))
 
 
 def drop_unknown(labelled: DataFrame) -> DataFrame:
+    """The logs that their ABI names."""
     return labelled.where(F.col("event") != UNKNOWN)
 
 
 def only_unknown(labelled: DataFrame) -> DataFrame:
+    """The logs that their ABI doesn't name."""
     return labelled.where(F.col("event") == UNKNOWN)
+
+
+def _bound(logs: DataFrame) -> DataFrame:
+    return logs if "abi_key" in logs.columns else bind_abi(logs)

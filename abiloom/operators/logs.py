@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from abiloom.operators.lookup import Lookup
+from abiloom.common.lookup import Lookup
 from abiloom.operators.registry import address_abis
 from abiloom.schema import CHAIN_ORDER
 
@@ -110,7 +110,10 @@ def infer_contract(logs: DataFrame, order: Sequence[str], within: Sequence[str]
 
 
 def event_counts(labelled: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Logs and contracts per event name, with each name's ``place``, largest first."""
+    """Logs and contracts per event name, with each name's ``place``, largest first.
+
+    Only the totals are ranked: one short row per name, however many logs there are.
+    """
     counts = labelled.groupBy(*within, "event").agg(
         F.count("*").alias("n_logs"), F.count_distinct(F.lower("address")).alias("n_contracts")
     )

@@ -2,7 +2,10 @@
 
 Every node starts with one unit in flight. It keeps what reaches it and passes the damped part on,
 and its score is its share of all that was kept, which spreads random jumps and dead ends evenly.
-If no node has more than e in flight, no total can still change by more than a share e of itself.
+
+A node's *scale* is the mean of its first unit and of what the first pass brings it. If no node has
+more than e times its scale in flight, no total can still change by more than a share e of itself.
+A hub's scale grows with the graph, so the number of passes doesn't.
 """
 
 from itertools import combinations_with_replacement
@@ -11,8 +14,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from abiloom.operators.tuning import settings
-from abiloom.sources.storage import cached, measure, save_step
+from abiloom.common.staging import cached, measure, save_step
+from abiloom.common.tuning import settings
 
 _FEWEST_LINKS_PER_TASK, _MOST_LINKS_PER_TASK = 20_000, 4_000_000
 _PASSES_PER_STEP = 7
@@ -38,7 +41,7 @@ def pagerank(
     keys = ["node"] if size["shards"] == 1 else ["node", "shard"]
     links = save_step(_links(edges, nodes, damping))
     fixed_plan = _fixed_plan(edges.sparkSession, counted["edges"] + size["nodes"])
-    state = nodes.selectExpr("node", "n_shards", "0D AS kept", "1D AS in_flight")
+    state = nodes.selectExpr("node", "n_shards", "0D AS scale", "0D AS kept", "1D AS in_flight")
     with settings(edges.sparkSession, fixed_plan), cached(links.repartition(*keys)) as placed:
         largest_in_flight = 1.0 if size["nodes"] else 0.0
         while largest_in_flight > tolerance / (2 + tolerance):
@@ -82,7 +85,8 @@ def _passed_on(state: DataFrame, links: DataFrame, keys: list[str]) -> DataFrame
     Each pass shifts these columns by one, so that all passes run the same generated code.
     """
     *earlier, newest = _PASSES
-    carried = {"n_shards": "n_shards", "kept": "kept", **dict(zip(earlier, _PASSES[1:]))}
+    carried = {name: name for name in ("n_shards", "scale", "kept")}
+    carried |= dict(zip(earlier, _PASSES[1:]))
     sums = [F.expr(f"sum(IF(share IS NULL, {old}, 0)) AS {new}") for new, old in carried.items()]
     sums.append(F.expr(f"sum(coalesce(share, 0) * {newest}) AS {newest}"))
     state = state.selectExpr("*", *[f"0D AS {name}" for name in earlier], f"in_flight AS {newest}")
@@ -95,7 +99,7 @@ def _passed_on(state: DataFrame, links: DataFrame, keys: list[str]) -> DataFrame
 
 
 def _settle(state: DataFrame, damping: float) -> tuple[DataFrame, float]:
-    """Fold a step's passes into a new state, and tell the largest amount then in flight.
+    """Fold a step's passes into a new state, and tell the most that is in flight per scale.
 
     Any weighted mean of the passes is a valid state. The one with the least in flight (reduced rank
     extrapolation) about halves the number of passes. Should it stall, the last pass is taken.
@@ -113,10 +117,12 @@ def _settle(state: DataFrame, damping: float) -> tuple[DataFrame, float]:
         settled = state.selectExpr(
             "node",
             "n_shards",
+            "IF(scale = 0, (pass0 + pass1) / 2, scale) AS scale",
             f"kept + {_weighted(1 - np.cumsum(weights))} AS kept",
             f"{_weighted(weights)} AS in_flight",
         )
-        largest, total = settled.selectExpr("max(abs(in_flight))", "sum(abs(in_flight))").first()
+        left = settled.selectExpr("max(abs(in_flight) / scale)", "sum(abs(in_flight))")
+        largest, total = left.first()
         if total <= damping * seen["before"]:
             break
     return settled, largest

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from abiloom.common.lookup import Lookup
 from abiloom.functions.hexes import is_word
 from abiloom.operators.graphs import follow_links
-from abiloom.operators.lookup import Lookup
 from abiloom.operators.registry import address_abis, is_usable, upsert_abis
 from abiloom.schema import ZERO_ADDRESS
 

@@ -5,14 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from abiloom.common.lookup import Lookup
+from abiloom.common.staging import save_step
+from abiloom.functions.abi_entries import layout_of
 from abiloom.functions.hexes import is_address
-from abiloom.operators.catalogue import event_catalogue, layout_of
+from abiloom.operators.catalogue import event_catalogue, named_events, with_events
 from abiloom.operators.decoding import apply_layouts
 from abiloom.operators.labelling import EventIndex, first_topic, label_events, only_unknown
-from abiloom.operators.lookup import Lookup
 from abiloom.operators.registry import address_abis, without_usable_abi
 from abiloom.schema import CHAIN_ORDER
-from abiloom.sources.storage import materialize, save_step
 
 
 def try_candidates(
@@ -48,16 +49,14 @@ def recover_unknown_logs(logs: DataFrame, index: EventIndex, directory: DataFram
 
 def decode_anonymous(logs: DataFrame, registry: DataFrame) -> DataFrame:
     """Decode the 'Unknown' logs that fit exactly one anonymous event of their contract's ABI."""
-    events = event_catalogue(address_abis(registry)).withColumnRenamed("abi_key", "address")
-    events = materialize(events)
-    named = (
-        events.where("NOT anonymous").groupBy("address").agg(F.collect_set("topic0").alias("named"))
-    )
     candidates = (
-        events.where("anonymous")
-        .groupBy("address", "n_topics", "signature", "indexed_flags")
-        .agg(F.min("entry").alias("entry"))
-        .join(named, "address", "left")
+        with_events(address_abis(registry))
+        .select(
+            F.col("abi_key").alias("address"),
+            named_events()["topic0"].alias("named"),
+            F.expr("inline(filter(events, e -> e.anonymous))"),
+        )
+        .select("address", "n_topics", "named", "signature", "indexed_flags", "entry")
     )
     fitting = try_candidates(_keyed(logs), candidates, ["address"], ["arg_values"])
     fitting = fitting.where("array_contains(named, topic0) IS NOT TRUE")

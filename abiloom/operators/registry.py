@@ -3,17 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from abiloom.common.tuning import spread, with_once
 from abiloom.functions.hexes import is_address
 from abiloom.functions.json_text import json_array_size, json_fields
-from abiloom.operators.tuning import spread, with_once
 
 # Who keeps a key, strongest claim first.
 _OVERWRITING_EDIT, _EXISTING_ENTRY, _ADDING_EDIT = range(3)
 
 
-def canonical_key(key: str = "abi_key") -> Column:
+def canonical_key(key: Column | str = "abi_key") -> Column:
     """Addresses in lower case; keywords, whose case matters, as they are."""
-    return F.when(is_address(key), F.lower(key)).otherwise(F.col(key))
+    return F.coalesce(F.when(is_address(key), F.lower(key)), key)
 
 
 def is_usable(abi_json: str = "abi_json") -> Column:
@@ -117,25 +117,18 @@ def fill_gaps(registry: DataFrame, responses: DataFrame) -> DataFrame:
     return strongest_claims(entries.unionByName(fetched, allowMissingColumns=True)).drop("claim")
 
 
-def without_usable_abi(
-    contracts: DataFrame, registry: DataFrame, key: str = "address"
-) -> DataFrame:
-    """The rows whose lower-case ``key`` has no usable ABI, with the ``reason``."""
+def with_abi_problem(contracts: DataFrame, registry: DataFrame, key: str = "address") -> DataFrame:
+    """Add ``reason``: 'absent' or 'unusable', or null if the lower-case ``key`` has a good ABI."""
     entries = address_abis(registry).select("abi_key", is_usable()).toDF(key, "usable")
     reason = F.when(F.isnull("usable"), "absent").when(~F.col("usable"), "unusable")
-    checked = contracts.join(entries, key, "left").withColumn("reason", reason)
-    return checked.where(F.isnotnull("reason")).drop("usable")
+    return contracts.join(entries, key, "left").withColumn("reason", reason).drop("usable")
 
 
-def missing_abis(logs: DataFrame, registry: DataFrame) -> DataFrame:
-    """The emitting contracts whose ABI still has to be fetched, with the logs at stake."""
-    contracts = logs.groupBy(F.lower("address").alias("address")).agg(
-        F.count("*").alias("n_logs"),
-        F.min("block_number").alias("first_block"),
-        F.max("block_number").alias("last_block"),
-    )
-    missing = without_usable_abi(contracts, registry)
-    return missing.select("address", "reason", "n_logs", "first_block", "last_block")
+def without_usable_abi(
+    contracts: DataFrame, registry: DataFrame, key: str = "address"
+) -> DataFrame:
+    """The rows whose lower-case ``key`` has no usable ABI, with the ``reason``."""
+    return with_abi_problem(contracts, registry, key).where(F.isnotnull("reason"))
 
 
 def _claim(tier: int, time: Column, edit_id: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from abiloom.abi.columns import EXACT_DECIMAL, argument_schema
 from abiloom.abi.events import Event
 from abiloom.abi.layout import LAYOUT_TYPE, event_layout
-from abiloom.functions import words
+from abiloom.functions.flat_events import read_flat_event
 from abiloom.functions.keccak import topic_hashes
 from abiloom.operators.decoding import apply_layouts, stop_on_failure
 from abiloom.operators.labelling import first_topic
@@ -45,7 +45,7 @@ def decode_event(
         logs = logs.where(first_topic() == topic_hashes([event.signature])[0])
     logs = logs.withColumn("event", F.lit(event.name))
     if (layout["depth"], wide_ints, checksum, on_error) == (0, "string", False, "drop"):
-        return _decode_words(logs, event, layout)
+        return _decode_flat(logs, event)
     decoded = _decode_cells(logs, event, layout, wide_ints, checksum)
     if on_error == "keep":
         return decoded
@@ -53,33 +53,19 @@ def decode_event(
     return fitting.drop("reason")
 
 
-def _decode_words(logs: DataFrame, event: Event, layout: dict) -> DataFrame:
-    """Where every value is one word at a known place, each becomes an expression of its own. The
-    checks then run as generated code on the scan, and unused arguments are never computed."""
+def _decode_flat(logs: DataFrame, event: Event) -> DataFrame:
+    """The quick way for events without arrays, strings or bytes: a filter and a projection."""
+    fits, texts = read_flat_event(event)
     fields = argument_schema(event).fields
-    checks = [
-        f"size(topics) = {event.n_topics}",
-        f"length({words.unhexed('data')}) >= {layout['head_size']}",
-    ]
-    values = {}
-    for cursor in layout["groups"][0]:
-        slot, word = cursor["slot"], f"substr(data, {3 + 2 * cursor['at']}, 64)"
-        if "topic" in slot:
-            topic = f"get(topics, {slot['topic']})"
-            checks.append(words.is_word(topic))
-            word = f"substr({topic}, 3)"
-        reading = (slot["kind"], word, str(2 * cursor["width"]), str(slot["signed"]))
-        checks.append(words.well_padded(*reading))
-        values[slot["cell"]] = F.expr(words.value_text(*reading, str(slot["scale"])))
-    args = [values[cell].cast(f.dataType).alias(f.name) for cell, f in enumerate(fields)]
-    return logs.where(" AND ".join(checks)).withColumn("args", F.struct(*args))
+    args = [F.expr(text).cast(f.dataType).alias(f.name) for text, f in zip(texts, fields)]
+    return logs.where(fits).withColumn("args", F.struct(*args))
 
 
 def _decode_cells(
     logs: DataFrame, event: Event, layout: dict, wide_ints: str, checksum: bool
 ) -> DataFrame:
-    constant = F.from_json(F.lit(json.dumps(layout)), LAYOUT_TYPE)
-    logs = logs.withColumn("layout", F.when(F.size("topics") == event.n_topics, constant))
+    """Any event: the general decoder gives each column as text, which is then cast or parsed."""
+    logs = logs.withColumn("layout", F.from_json(F.lit(json.dumps(layout)), LAYOUT_TYPE))
     if wide_ints == "decimal":
         decoded = apply_layouts(logs, ["cells", "arguments"], checksum)
         overflow = F.when(F.expr(_OVERFLOWS), "overflow")

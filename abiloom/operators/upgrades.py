@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from abiloom.common.lookup import Lookup
+from abiloom.common.staging import materialize
+from abiloom.common.tuning import together
 from abiloom.functions.times import to_instant
-from abiloom.operators.catalogue import event_catalogue
+from abiloom.operators.catalogue import named_events, with_events
 from abiloom.operators.decoding import decode_logs
-from abiloom.operators.labelling import EventIndex, bind_abi, look_up_events
+from abiloom.operators.labelling import EventIndex, bind_abi, with_definition
 from abiloom.operators.logs import distinct_logs
-from abiloom.operators.lookup import Lookup
 from abiloom.operators.ordering import with_latest_before, with_sequence
-from abiloom.operators.registry import address_abis, is_usable
+from abiloom.operators.registry import address_abis
 from abiloom.operators.typed import decode_event
 from abiloom.schema import CHAIN_ORDER
-from abiloom.sources.storage import materialize
 
 UPGRADED = "Upgraded(address indexed implementation)"
 
@@ -46,13 +47,17 @@ def decode_by_abi_in_force(logs: DataFrame, upgrades: DataFrame, index: EventInd
     Events that this implementation doesn't declare are read with the proxy's own ABI.
     """
     states = upgrades.select(F.col("proxy").alias("address"), *CHAIN_ORDER, "implementation")
-    proxies = Lookup(states.select("address").distinct(), ["address"])
+    proxies, decoding = together(
+        logs.sparkSession,
+        lambda: Lookup(states.select("address").distinct(), ["address"]),
+        lambda: index.for_decoding(into_tables=False),
+    )
     logs = logs.select(*CHAIN_ORDER, F.lower("address").alias("address"), "topics", "data")
     proxy_logs = distinct_logs(proxies.join(logs, "semi"))
     dated = with_latest_before(proxy_logs, states, ["address"], "state")
     implementation = F.col("state.implementation")
-    tried = look_up_events(dated.withColumn("abi_key", implementation), index.routes)
-    bound = bind_abi(tried, F.when(F.isnotnull("event"), implementation))
+    tried = with_definition(dated.withColumn("abi_key", implementation), decoding.routes)
+    bound = bind_abi(tried, F.when(F.isnotnull("definition_id"), implementation))
     decoded = decode_logs(bound, index)
     return decoded.select(*CHAIN_ORDER, "address", implementation, "event", "arg_values")
 
@@ -69,16 +74,10 @@ def event_changes(history: DataFrame, registry: DataFrame) -> DataFrame:
         .agg(F.max("newer").alias("newer"), F.max("older").alias("older"))
         .where("newer != older")
     )
-    abis = address_abis(registry)
-    event = F.struct("signature", "indexed_flags")
-    events = event_catalogue(abis).where("NOT anonymous").select("abi_key", event.alias("event"))
-    usable = abis.where(is_usable()).select("abi_key")
-    event_sets = Lookup(
-        events.unionByName(usable, allowMissingColumns=True)
-        .groupBy("abi_key")
-        .agg(F.collect_set("event").alias("events")),
-        ["abi_key"],
-    )
+    usable = with_events(address_abis(registry)).where("n_entries > 0")
+    events = F.transform(named_events(), lambda e: F.struct(e.signature, e.indexed_flags))
+    events = F.array_distinct(events).cast("array<struct<signature string, indexed_flags string>>")
+    event_sets = Lookup(usable.select("abi_key", events.alias("events")), ["abi_key"])
     for side in ("newer", "older"):
         steps = event_sets.join(steps.withColumnRenamed(side, "abi_key"), "inner")
         steps = steps.drop("abi_key").withColumnRenamed("events", side)

@@ -9,16 +9,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from abiloom.common.lookup import Lookup
+from abiloom.common.staging import save_step
+from abiloom.common.tuning import together
 from abiloom.operators.labelling import EventIndex, label_events
 from abiloom.operators.logs import attach_sender, distinct_logs
-from abiloom.operators.lookup import Lookup
 from abiloom.operators.registry import apply_edits
 from abiloom.plans.outputs import report
 from abiloom.schema import CHAIN_ORDER, LOG_FIELDS
 from abiloom.sources.keyed_table import KeyedTable
 from abiloom.sources.lines import FILE_ORDER
 from abiloom.sources.shards import read_logs_json
-from abiloom.sources.storage import save_step, together
 
 
 def merge_shards(

@@ -4,9 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from abiloom.common.lookup import Lookup
+from abiloom.common.staging import cached
+from abiloom.common.tuning import together
+from abiloom.common.writing import clustered, replacing, save_table
 from abiloom.operators.columns import add_block_date, normalize_hex, parse_block_time
 from abiloom.operators.decoding import decode_logs
-from abiloom.operators.labelling import EventIndex, drop_unknown, label_events, only_unknown
+from abiloom.operators.labelling import (
+    EventIndex,
+    bind_abi,
+    drop_unknown,
+    label_events,
+    only_unknown,
+)
 from abiloom.operators.logs import (
     attach_sender,
     attach_tx_context,
@@ -15,7 +25,6 @@ from abiloom.operators.logs import (
     watched_logs,
     with_optional_sender,
 )
-from abiloom.operators.lookup import Lookup
 from abiloom.plans.outputs import (
     TABLE_VIEWS,
     check_conservation,
@@ -25,15 +34,16 @@ from abiloom.plans.outputs import (
 )
 from abiloom.schema import CHAIN_ORDER, LOG_FIELDS
 from abiloom.sources import csv_logs, shards
+from abiloom.sources.event_tables import csv_table_rows
 from abiloom.sources.lines import (
     FILE_ORDER,
-    origin,
+    LINE_ORDER,
     read_lines,
     sound_lines,
     unsound_lines,
     with_line_order,
+    with_source_file,
 )
-from abiloom.sources.storage import cached, clustered, replacing, save_table, together
 
 _LABELLED_COLUMNS = (*LOG_FIELDS, "event", *FILE_ORDER)
 
@@ -47,22 +57,24 @@ def export_contracts(
     return shards.read_exported(logs.sparkSession, f"{out}/shards", ["contract_name"])
 
 
-def preprocess(spark: SparkSession, source: str, registry: DataFrame, out: str) -> DataFrame:
+def preprocess(
+    spark: SparkSession, source: str, registry: DataFrame, out: str, abi_key: str | None = None
+) -> DataFrame:
     """Stage one: name the event of every log in the shards under ``source``, a folder per export.
 
     Writes CSV to ``labelled/export_name=...``. Each row remembers its file and its order there,
     which stage two needs. Reports list the skipped lines, the events of the ABIs used and the
-    counts per event.
+    counts per event. Each log is read with its own contract's ABI, or all with that of ``abi_key``.
     """
     with cached(shards.parse_json_lines(read_lines(spark, source))) as parsed:
-        logs = sound_lines(parsed)
-        index = EventIndex.by_address(registry, wanted=logs)
+        logs = bind_abi(sound_lines(parsed), abi_key)
+        index = _index_for(logs, registry, abi_key)
         labelled = label_events(logs, index)
         together(
             spark,
             lambda: write_labelled_logs(labelled, f"{out}/labelled"),
             lambda: report(unsound_lines(parsed), out, "skipped_lines"),
-            lambda: report(index.names.table, out, "event_signatures"),
+            lambda: report(index.signatures(), out, "event_signatures"),
             lambda: report(event_counts(labelled, ["export_name"]), out, "event_counts"),
         )
     return read_labelled_logs(spark, f"{out}/labelled")
@@ -76,30 +88,36 @@ def write_labelled_logs(labelled: DataFrame, folder: str) -> None:
 def read_labelled_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Labelled CSV by column name, from stage one or from any other tool.
 
-    Rows that don't say where they came from are taken to be from the file that they are in, and to
-    belong to the export that its folder names. ``msg_sender`` may be absent.
+    Another tool's files may be of any size, have one log per line and may lack ``msg_sender``.
+    Their rows belong to the export that their folder names.
     """
-    raw = csv_logs.read_csv_as_strings(spark, folder, if_empty=_LABELLED_COLUMNS)
-    if "line_order" not in raw.columns:
-        own = raw.drop(*FILE_ORDER).select("*", *origin(), "_metadata.file_block_start")
-        raw = with_line_order(own)
-    line_order = F.col("line_order").cast("decimal(38, 0)")
-    return csv_logs.cast_logs(with_optional_sender(raw)).withColumn("line_order", line_order)
+    schema = csv_logs.text_schema(spark, folder, if_empty=_LABELLED_COLUMNS)
+    from_stage_one = "line_order" in schema.names
+    raw = csv_logs.read_csv(spark, folder, schema, line_breaks=from_stage_one)
+    if not from_stage_one:
+        raw = with_line_order(with_source_file(raw.drop(*FILE_ORDER)))
+    order = {name: F.col(name).cast("bigint") for name in LINE_ORDER}
+    return csv_logs.cast_logs(with_optional_sender(raw)).withColumns(order)
 
 
 def decode_all(
-    spark: SparkSession, source: str, registry: DataFrame, out: str, checksum: bool = False
+    spark: SparkSession,
+    source: str,
+    registry: DataFrame,
+    out: str,
+    abi_key: str | None = None,
+    checksum: bool = False,
 ) -> DataFrame:
     """Stage two: decode the labelled CSV under ``source`` into one table per export and event.
 
     Within an export, all logs of a transaction get the time and sender of its first named log.
-    Returns the outcome of every log.
+    ``abi_key`` should be the one that stage one was given. Returns the outcome of every log.
     """
     with cached(parse_block_time(normalize_hex(read_labelled_logs(spark, source)))) as labelled:
         n_logs = labelled.count()
-        named = drop_unknown(labelled)
+        named = bind_abi(drop_unknown(labelled), abi_key)
         context = tx_context(named, [*CHAIN_ORDER, *FILE_ORDER], within=["export_name"])
-        index = EventIndex.by_address(registry, wanted=named)
+        index = _index_for(named, registry, abi_key)
         settled, _ = together(
             spark,
             lambda: attach_tx_context(named, context),
@@ -110,7 +128,9 @@ def decode_all(
         outcomes = decoded.unionByName(unknown, allowMissingColumns=True)
         store_decoded(outcomes, out, F.col("export_name"))
     stored = read_outcomes(spark, out)
-    check_conservation(n_logs, stored)
+    set_aside = stored.where(F.col("status") != "decoded").select("status")
+    in_tables = csv_table_rows(spark, f"{out}/tables").select(F.lit("decoded"))
+    check_conservation(n_logs, set_aside.union(in_tables))
     return stored
 
 
@@ -162,3 +182,10 @@ def convert_csv(spark: SparkSession, source: str, out: str) -> DataFrame:
             lambda: save_table(csv_logs.skipped_lines(parsed), f"{out}/quarantine"),
         )
     return table
+
+
+def _index_for(logs: DataFrame, registry: DataFrame, abi_key: str | None) -> EventIndex:
+    """The one shared ABI, or else the ABIs of just the contracts that occur in the logs."""
+    if abi_key:
+        return EventIndex.shared(registry, abi_key)
+    return EventIndex.by_address(registry, wanted=logs)

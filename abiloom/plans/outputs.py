@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
+from abiloom.common.folders import make_dir
+from abiloom.common.writing import save_table
 from abiloom.operators.columns import with_envelope
 from abiloom.operators.decoding import STATUSES, with_status
 from abiloom.schema import ENVELOPE_SCHEMA
 from abiloom.sources.event_tables import write_csv_tables
-from abiloom.sources.storage import make_dir, save_table
 
 logger = logging.getLogger(__name__)
 
@@ -58,9 +59,14 @@ def read_outcomes(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.schema(_OUTCOME_SCHEMA).parquet(make_dir(spark, f"{out}/outcomes"))
 
 
-def check_conservation(n_logs: int, outcomes: DataFrame) -> None:
-    """Raise unless the stored decoded, unknown and failed logs add up to the input."""
-    counts = outcomes.agg(*[F.count_if(F.col("status") == s).alias(s) for s in STATUSES]).first()
+def check_conservation(n_logs: int, outcomes: DataFrame, weight: str | None = None) -> None:
+    """Raise unless the stored decoded, unknown and failed logs add up to the input.
+
+    Each row of ``outcomes`` is one log, or as many as its column ``weight`` says.
+    """
+    logs = F.col(weight) if weight else F.lit(1)
+    sums = [F.zeroifnull(F.sum(F.when(F.col("status") == s, logs))).alias(s) for s in STATUSES]
+    counts = outcomes.agg(*sums).first()
     if sum(counts) != n_logs:
         raise LostRowsError(f"{n_logs} logs went in, but {counts.asDict()} came out")
     logger.info("%d logs: %s", n_logs, counts.asDict())

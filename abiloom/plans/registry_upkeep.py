@@ -1,12 +1,15 @@
-"""Jobs that change the ABI registry.
+"""Jobs that maintain the ABI registry.
 
-Each writes a new version of ``registry`` in its output folder, which may be the very table that it
-reads, and returns that version.
+Each that changes it writes a new version of ``registry`` in its output folder, which may be the
+very table that it reads, and returns that version.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from abiloom.common.staging import cached, materialize
+from abiloom.common.tuning import together
+from abiloom.common.writing import save_table
 from abiloom.operators import proxies
 from abiloom.operators.catalogue import event_catalogue, with_event_counts
 from abiloom.operators.registry import apply_edits, fill_gaps, refused_edits, without_usable_abi
@@ -16,8 +19,8 @@ from abiloom.sources.abi_files import (
     merge_cache_files,
     read_cache_files,
     write_abi_registry,
+    write_cache_files,
 )
-from abiloom.sources.storage import cached, materialize, save_table, together
 
 
 def fill_cache(registry: DataFrame, responses: DataFrame, out: str) -> DataFrame:
@@ -66,6 +69,15 @@ def import_cache_files(spark: SparkSession, source: str, out: str) -> DataFrame:
     return imported
 
 
+def export_cache_files(registry: DataFrame, out: str) -> DataFrame:
+    """Write the usable ABIs to ``cache_files``, where they can be edited and imported again.
+
+    Returns the registry as it reads back from those files.
+    """
+    write_cache_files(registry, f"{out}/cache_files")
+    return merge_cache_files(read_cache_files(registry.sparkSession, f"{out}/cache_files"))
+
+
 def publish_catalogue(registry: DataFrame, out: str) -> DataFrame:
     """Store every event of every ABI, with its signature and topic hash, in ``event_catalogue``."""
     return save_table(event_catalogue(registry), f"{out}/event_catalogue")

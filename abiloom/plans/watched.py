@@ -5,6 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from abiloom.common.folders import is_complete
+from abiloom.common.tuning import together
+from abiloom.common.writing import replacing
 from abiloom.operators.decoding import decode_logs
 from abiloom.operators.labelling import EventIndex, bind_abi, label_events
 from abiloom.operators.logs import event_counts, watched_abis
@@ -12,7 +15,6 @@ from abiloom.operators.registry import is_usable
 from abiloom.plans.exports import export_contracts
 from abiloom.plans.outputs import TABLE_VIEWS, read_outcomes, report, store_decoded
 from abiloom.sources.shards import read_exported
-from abiloom.sources.storage import is_complete, replacing, together
 
 
 def run_watched(

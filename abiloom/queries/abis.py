@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from abiloom.operators import catalogue, families, registry
-from abiloom.operators.tuning import spread
+from abiloom.common.staging import work_dir
+from abiloom.common.tuning import spread
+from abiloom.operators import catalogue, families, gaps
+from abiloom.operators.labelling import EventIndex
 from abiloom.plans import registry_upkeep
 from abiloom.sources.archives import restore_files
-from abiloom.sources.storage import work_dir
 from abiloom.sources.tables import Tables
 
 
@@ -54,7 +55,18 @@ def similar_abi_families(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_abis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The emitting contracts whose ABI still has to be fetched, with the logs at stake."""
     data = Tables(spark, data_dir)
-    return registry.missing_abis(data.logs, data.registry)
+    return gaps.missing_abis(data.logs, data.registry)
+
+
+def plan_abi_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The few missing ABIs whose fetch would explain events that no known ABI declares."""
+    return gaps.abis_worth_fetching(Tables(spark, data_dir).logs, _registry(spark, data_dir))
+
+
+def find_stale_abis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contracts whose logs have stopped decoding, so that their ABI should be fetched again."""
+    data = Tables(spark, data_dir)
+    return gaps.stale_abis(data.spread_logs, EventIndex.by_address(data.registry))
 
 
 def fill_abi_cache(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +88,14 @@ def import_abi_cache_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return imported.select("abi_key", "file_name", "abi_json", "n_entries", "n_events", "n_files")
 
 
+def export_abi_cache_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the usable ABIs as cache files for editing by hand, and list what those files hold."""
+    exported = registry_upkeep.export_cache_files(
+        Tables(spark, data_dir).registry, work_dir(spark, "export")
+    )
+    return catalogue.with_event_counts(exported).select("abi_key", "n_entries", "n_events")
+
+
 def _registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(Tables(spark, data_dir).registry, "abi_key")
 

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from abiloom.common.staging import work_dir
+from abiloom.common.tuning import spread
 from abiloom.operators import audits, catalogue, columns, decoding, logs, recovery
 from abiloom.operators.labelling import EventIndex, first_topic, label_events
-from abiloom.operators.tuning import spread
 from abiloom.plans import backfills, chain
 from abiloom.schema import CHAIN_ORDER
-from abiloom.sources.storage import work_dir
 from abiloom.sources.tables import Tables
 
 
@@ -52,7 +52,8 @@ def decode_all_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one typed table per event definition, and list the tables."""
     data, out = Tables(spark, data_dir), work_dir(spark, "chain")
     tables = chain.decode_chain(data.spread_logs, data.transactions, data.registry, out)
-    return tables.drop("location")
+    definition = ["signature", "indexed_flags", "column_names"]
+    return tables.select(*definition, *tables.drop(*definition, "location").columns)
 
 
 def decode_failures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from abiloom.abi.columns import EXACT_DECIMAL
 from abiloom.analytics.tokens import APPROVAL, TRANSFER
+from abiloom.common.staging import work_dir
+from abiloom.common.writing import replacing
 from abiloom.operators.columns import flatten_structs, project_envelope, with_envelope
 from abiloom.operators.logs import attach_sender, union_logs
 from abiloom.operators.typed import decode_event
 from abiloom.schema import CHAIN_ORDER
 from abiloom.sources.csv_logs import read_csv, write_csv
-from abiloom.sources.storage import replacing, work_dir
 from abiloom.sources.tables import Tables
 
 ADJUSTED = "Adjusted(address indexed account, int256 amount, bool flag, bytes4 tag)"

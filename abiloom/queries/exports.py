@@ -7,17 +7,17 @@ restored to a work folder first; the others read the lines straight from the arc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from abiloom.common.staging import work_dir
+from abiloom.common.tuning import spread
 from abiloom.operators import audits, logs
 from abiloom.operators.columns import add_block_date, add_unix_time, normalize_hex
 from abiloom.operators.decoding import with_status
-from abiloom.operators.tuning import spread
 from abiloom.plans import backfills, exports
 from abiloom.plans.watched import run_watched
 from abiloom.schema import CHAIN_ORDER, ENVELOPE, LOG_FIELDS
 from abiloom.sources import csv_logs, shards
 from abiloom.sources.archives import restore_lines
 from abiloom.sources.lines import sound_lines
-from abiloom.sources.storage import work_dir
 from abiloom.sources.tables import Tables
 from abiloom.streaming.labelling import decode_incremental, label_incremental
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from abiloom.common.staging import work_dir
 from abiloom.operators import proxies, upgrades
 from abiloom.operators.labelling import EventIndex
 from abiloom.plans import chain, registry_upkeep
 from abiloom.schema import CHAIN_ORDER
-from abiloom.sources.storage import work_dir
 from abiloom.sources.tables import Tables
 
 

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from abiloom.common.staging import work_dir
+from abiloom.common.tuning import together
 from abiloom.operators.columns import parse_block_time
 from abiloom.operators.decoding import with_status
 from abiloom.queries.exports import restored_shards
 from abiloom.schema import CHAIN_ORDER
-from abiloom.sources.storage import together, work_dir
 from abiloom.sources.tables import Tables
 from abiloom.streaming import labelling, matching, totals
 from abiloom.streaming.feeds import batch_size, replay
@@ -17,7 +18,7 @@ def stream_label_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each shard exactly once as it arrives, and return the labelled table."""
     data, out = Tables(spark, data_dir), work_dir(spark, "stream")
     shards = restored_shards(data)
-    files_per_batch = batch_size(spark, f"{shards}/*/*")
+    files_per_batch = batch_size(spark, shards, "*/*")
     return labelling.label_shards(spark, shards, data.registry, out, files_per_batch)
 
 

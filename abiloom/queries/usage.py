@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from abiloom.analytics import activity, categories, segments, unknown_events
 from abiloom.analytics.bayes import held_out_accuracy
+from abiloom.common.staging import materialize, work_dir
+from abiloom.common.tuning import spread
 from abiloom.operators.catalogue import event_catalogue, signature_directory
 from abiloom.operators.labelling import EventIndex, label_events
-from abiloom.operators.tuning import spread
 from abiloom.plans.outputs import report
-from abiloom.sources.storage import materialize, work_dir
 from abiloom.sources.tables import Tables
 
 

@@ -3,13 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from abiloom.common.staging import measure, save_step
+from abiloom.common.tuning import with_once
+from abiloom.common.writing import replacing
 from abiloom.functions.json_text import json_members
-from abiloom.operators.registry import canonical_key
-from abiloom.operators.tuning import with_once
+from abiloom.operators.registry import canonical_key, is_usable, resolve_spellings
 from abiloom.sources.keyed_table import KeyedTable
 from abiloom.sources.lines import list_files, origin
 
 _NON_EMPTY_ARRAY = r"^\[\s*+[^\]]"
+# A cache file is always read whole, by a task as by an editor.
+_BYTES_PER_FILE = 2 << 20
 
 
 def read_cache_files(spark: SparkSession, path: str) -> DataFrame:
@@ -45,8 +49,26 @@ def broken_cache_files(spark: SparkSession, path: str, files: DataFrame) -> Data
     return listed.join(files.where(F.isnotnull("members")), "file_name", "anti")
 
 
+def write_cache_files(
+    registry: DataFrame, folder: str, bytes_per_file: int = _BYTES_PER_FILE
+) -> None:
+    """Write the usable ABIs as cache files of about ``bytes_per_file``, replacing earlier ones."""
+    usable, size = measure(
+        resolve_spellings(registry).where(is_usable()),
+        save_step,
+        total=F.sum(F.octet_length("abi_json")),
+    )
+    n_files = 1 + (size["total"] or 0) // bytes_per_file
+    member = F.expr("concat(btrim(to_json(array(abi_key)), '[]'), ': ', abi_json)")
+    members = F.array_join(F.sort_array(F.collect_list(member)), ",\n")
+    files = usable.groupBy(F.pmod(F.xxhash64("abi_key"), F.lit(n_files))).agg(
+        F.concat(F.lit("{\n"), members, F.lit("\n}")).alias("content")
+    )
+    replacing(files.select("content")).option("maxRecordsPerFile", 1).text(folder)
+
+
 def read_abi_registry(spark: SparkSession, path: str) -> DataFrame:
-    """The registry in a ``.json`` cache file, in a table of ``write_abi_registry`` or in Parquet."""
+    """The registry in a ``.json`` cache file, a table of ``write_abi_registry`` or Parquet."""
     table = KeyedTable(spark, path, ["abi_key"])
     if path.endswith(".json"):
         registry = merge_cache_files(read_cache_files(spark, path))

@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from abiloom.sources.storage import make_dir
-from abiloom.sources.task_files import new_file, runs
+from abiloom.common.folders import make_dir
+from abiloom.common.task_files import new_file, runs
 
 
 def restore_lines(numbered: DataFrame, folder: str, path_columns: Sequence[str]) -> str:

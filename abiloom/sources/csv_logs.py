@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from abiloom.common.lookup import Lookup
+from abiloom.common.tuning import with_once
 from abiloom.functions.csv_text import split_cells, string_list, whole_number
 from abiloom.functions.sql import named_struct
-from abiloom.operators.lookup import Lookup
-from abiloom.operators.tuning import with_once
 from abiloom.schema import INTEGER_FIELDS, LOG_FIELDS, REQUIRED_FIELDS
 from abiloom.sources.lines import read_lines, sound_lines, unsound_lines, without_sound_text
 
@@ -19,14 +19,13 @@ _DIALECT = {
     "header": True,
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timeZone": "UTC",
 }
 # Spark reads a quoted empty cell as null unless null is spelled some other way. With a spelling
 # that never occurs, a bare empty cell is still null and a quoted one stays empty text.
-READ_OPTIONS = _DIALECT | {"multiLine": True, "enforceSchema": False, "nullValue": uuid.uuid4().hex}
+_READING = {"enforceSchema": False, "nullValue": uuid.uuid4().hex}
 
 
 def parse_csv_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -58,8 +57,11 @@ def parse_csv_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 def parse_csv_files(lines: DataFrame) -> DataFrame:
     """``parse_csv_lines`` for lines read from files. A large file is still split among tasks."""
-    first_line = F.min_by("line", "line_order").alias("line")
-    headers = lines.groupBy("export_name", "file_name").agg(first_line)
+    headers = (
+        lines.where("split_start = 0 AND contains(line, 'log_index')")
+        .groupBy("export_name", "file_name")
+        .agg(F.min_by("line", "line_order").alias("line"))
+    )
     return parse_csv_lines(lines, headers)
 
 
@@ -97,23 +99,30 @@ def row_counts(numbered: DataFrame, **rows_per_chunk: int) -> DataFrame:
 
 def write_csv(writer: DataFrameWriter, folder: str) -> None:
     """Write with a header, and so that spaces, quotes, line breaks and empty text all survive."""
-    writer.options(**_DIALECT).csv(folder)
+    writer.options(**_DIALECT, lineSep="\n").csv(folder)
+
 
+def read_options(line_breaks: bool = True) -> dict[str, object]:
+    """Reader options. Only a file whose cells hold no ``line_breaks`` can be split among tasks."""
+    return _DIALECT | _READING | ({"multiLine": True, "lineSep": "\n"} if line_breaks else {})
 
-def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+
+def read_csv(
+    spark: SparkSession, folder: str, schema: StructType, line_breaks: bool = True
+) -> DataFrame:
     """Read what ``write_csv`` wrote. A header that doesn't match the schema stops the job."""
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(folder)
+    return spark.read.schema(schema).options(**read_options(line_breaks)).csv(folder)
 
 
 def text_schema(spark: SparkSession, folder: str, if_empty: Sequence[str] = ()) -> StructType:
     """A string column for each name in the header of a folder's files. No type is guessed."""
     try:
-        names = spark.read.options(**READ_OPTIONS, recursiveFileLookup=True).csv(folder).columns
+        names = spark.read.options(**read_options(), recursiveFileLookup=True).csv(folder).columns
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         names = ()
-    return StructType([StructField(name, StringType()) for name in names or if_empty])
+    return StructType([StructField(name.rstrip("\r"), StringType()) for name in names or if_empty])
 
 
 def read_csv_as_strings(
@@ -124,6 +133,7 @@ def read_csv_as_strings(
 
 
 def topics_as_text(logs: DataFrame) -> DataFrame:
+    """Turn the list of topics into list text, since a CSV cell can't hold a list."""
     return logs.withColumn("topics", F.to_json("topics"))
 
 

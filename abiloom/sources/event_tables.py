@@ -5,8 +5,6 @@ chain. Here rows of all events travel together, with their arguments as text ``c
 take their table's shape in the task that writes them.
 """
 
-import io
-import json
 from collections.abc import Iterator
 from functools import partial
 from itertools import batched, chain
@@ -21,12 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, StringType, StructType
 
+from abiloom.abi.columns import types_from_json
+from abiloom.common.folders import glob, make_dir
+from abiloom.common.task_files import new_file, runs
+from abiloom.common.writing import appending, clustered, replacing
 from abiloom.functions.csv_text import join_cells
 from abiloom.functions.times import utc_text
 from abiloom.schema import ENVELOPE, ENVELOPE_SCHEMA
-from abiloom.sources.csv_logs import read_csv_as_strings
-from abiloom.sources.storage import appending, clustered, glob, make_dir, replacing
-from abiloom.sources.task_files import new_file, runs
+from abiloom.sources.csv_logs import read_csv_as_strings, read_options
 
 # Arrow batches, of 10,000 rows by default, that make one Parquet row group.
 _BATCHES_PER_ROW_GROUP = 16
@@ -59,7 +59,7 @@ def write_csv_tables(
 
 def write_parquet_tables(decoded: DataFrame, folder: str) -> None:
     """Write decoded logs as typed Parquet into a new folder, with ``table={name}`` inside it."""
-    rows = decoded.select("table.name", "table.schema", "cells", *ENVELOPE)
+    rows = decoded.select("table.name", "table.column_types", "cells", *ENVELOPE)
     ordered = clustered(rows, "name").sortWithinPartitions("name")
     folder_uri = make_dir(decoded.sparkSession, folder)
     written = ordered.mapInArrow(partial(_write_parquet_files, folder_uri), "name string")
@@ -67,7 +67,8 @@ def write_parquet_tables(decoded: DataFrame, folder: str) -> None:
 
 
 def table_names(spark: SparkSession, folder: str) -> list[str]:
-    return [path.rsplit("/table=", 1)[1] for path in glob(spark, f"{folder}/table=*")]
+    """The names of the tables in a folder."""
+    return [path.rsplit("/table=", 1)[1] for path in glob(spark, folder, "table=*")]
 
 
 def read_csv_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -76,6 +77,13 @@ def read_csv_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return table.withColumns({f.name: F.col(f.name).cast(f.dataType) for f in ENVELOPE_SCHEMA})
 
 
+def csv_table_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """One row, with its ``table``, for each record in all tables of ``write_csv_tables``."""
+    options = read_options() | {"enforceSchema": True}
+    rows = spark.read.schema("first_cell string, table string").options(**options).csv(folder)
+    return rows.select("table")
+
+
 def read_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     """The columns that all tables of ``write_parquet_tables`` share, with each row's ``table``."""
     schema = StructType(list(ENVELOPE_SCHEMA)).add("table", StringType())
@@ -103,7 +111,7 @@ def _write_parquet_files(
     file_name = f"part-{TaskContext.get().partitionId():06d}.parquet"
     for name, pieces in runs(batches, "name"):
         first = next(pieces)
-        arguments = StructType.fromJson(json.loads(first["schema"][0].as_py()))
+        arguments = types_from_json(first["column_types"][0].as_py())
         schema = to_arrow_schema(StructType([*arguments, *ENVELOPE_SCHEMA]))
         with (
             new_file(folder_uri, f"table={name}/{file_name}") as stream,
@@ -123,9 +131,10 @@ def _shaped(rows: pa.RecordBatch, schema: pa.Schema) -> pa.Table:
 def _typed(column: pa.Array, arrow_type: pa.DataType) -> pa.Array | pa.ChunkedArray:
     if not pa.types.is_list(arrow_type):
         return column.cast(arrow_type)
-    text = "".join(f'{{"cell":{cell}}}\n' for cell in column.to_pylist()).encode()
+    lines = pc.binary_join_element_wise('{"cell":', column.fill_null("null"), "}", "")
+    text = pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines), "\n")[0].as_buffer()
     return arrow_json.read_json(
-        io.BytesIO(text),
-        read_options=arrow_json.ReadOptions(use_threads=False, block_size=len(text)),
+        pa.BufferReader(text),
+        read_options=arrow_json.ReadOptions(use_threads=False, block_size=len(text) + 1),
         parse_options=arrow_json.ParseOptions(explicit_schema=pa.schema({"cell": arrow_type})),
     )["cell"]

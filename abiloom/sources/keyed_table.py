@@ -3,54 +3,76 @@
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from abiloom.sources.storage import complete_folders, replacing, save_table
+from abiloom.common.folders import complete_folders
+from abiloom.common.writing import replacing, save_table
 
 
 class Version(NamedTuple):
+    """One finished write: the whole table, or only the rows that changed."""
+
     number: int
     is_snapshot: bool
     folder: str
 
 
 class KeyedTable:
-    """Numbered folders under one path, each a whole snapshot or only the rows that changed.
+    """Numbered Parquet folders under one path, such as ``0000000000-snapshot``, ``…1-changes``.
 
     A folder counts once Spark has marked its write as complete, and is never touched again. So a
     stop midway leaves the previous version readable, and an upsert writes only its own rows. After
     ``max_changes`` upserts the next is written as a snapshot, which keeps reads simple. One job
     writes at a time. Folders before the latest snapshot are no longer read; their owner may remove
     them.
+
+    Given a ``schema``, a table that was never written is empty. Without one, reading it fails.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        schema: StructType | str | None = None,
+        max_changes: int = 16,
     ) -> None:
-        self.spark, self.path, self.keys, self.max_changes = spark, path, list(keys), max_changes
-        self._schema = None
+        self.spark = spark
+        self.path = path
+        self.keys = list(keys)
+        self.max_changes = max_changes
+        self._schema = schema
 
     def versions(self) -> list[Version]:
-        folders = complete_folders(self.spark, f"{self.path}/[0-9]*-{{snapshot,changes}}")
+        """All finished writes, oldest first."""
+        folders = complete_folders(self.spark, self.path, "[0-9]*-{snapshot,changes}")
         names = [folder.rsplit("/", 1)[1].split("-") for folder in folders]
         return [Version(int(n), kind == "snapshot", at) for (n, kind), at in zip(names, folders)]
 
     def read(self) -> DataFrame:
-        snapshot, *changes = self._current()
-        if not changes:
-            return self._scan([snapshot])
-        changed = self._scan(changes) if len(changes) == 1 else self._latest(changes)
-        return self._overlay(self._scan([snapshot]), changed)
+        """The current rows. While the changes are few, the snapshot isn't shuffled."""
+        current = self._current()
+        snapshot, changes = self._scan(current[:1]), current[1:]
+        return self._overlay(snapshot, self._latest(changes)) if changes else snapshot
+
+    def read_keys(self, wanted: DataFrame, bounds: Column | None = None) -> DataFrame:
+        """The stored rows with the keys of ``wanted``. For a few keys no other row is shuffled.
+
+        ``bounds`` is a condition that all wanted keys meet, by which the scan can skip files.
+        """
+
+        def chosen(rows: DataFrame) -> DataFrame:
+            rows = rows if bounds is None else rows.where(bounds)
+            return rows.join(wanted.select(self.keys), self.keys, "semi").select(rows.columns)
 
-    def read_keys(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows with the keys of ``wanted``. For a few keys no other row is shuffled."""
-        return self._latest(self._current(), wanted)
+        return self._latest(self._current(), chosen)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return it."""
         self._schema = rows.schema
-        return save_table(rows, self._folder(self._next_number(), "snapshot"))
+        return save_table(rows, self._folder(_next_number(self._current()), "snapshot"))
 
     def create(self, first_rows: Callable[[], DataFrame]) -> None:
         """Write version 0. If the table exists, its first rows aren't even computed."""
@@ -59,23 +81,37 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> None:
         """Insert or replace rows, at most one per key. No version ``number`` is written twice."""
-        number = self._next_number() if number is None else number
-        if number < self._next_number():
+        current = self._current()
+        number = _next_number(current) if number is None else number
+        if number < _next_number(current):
             return
-        if len(self._current()) > self.max_changes:
-            replacing(self._overlay(self.read(), rows)).parquet(self._folder(number, "snapshot"))
-        else:
-            replacing(rows).parquet(self._folder(number, "changes"))
+        if len(current) > self.max_changes:
+            # Sorted, so that the files' statistics tell ``read_keys`` what it can skip.
+            rows = self._overlay(self.read(), rows).sortWithinPartitions(self.keys)
+        kind = "changes" if 0 < len(current) <= self.max_changes else "snapshot"
+        replacing(rows).parquet(self._folder(number, kind))
+
+    def _current(self) -> list[Version]:
+        """The latest snapshot and the changes after it."""
+        versions = self.versions()
+        snapshots = [place for place, version in enumerate(versions) if version.is_snapshot]
+        return versions[snapshots[-1] :] if snapshots else []
 
     def _scan(self, versions: list[Version]) -> DataFrame:
-        self._schema = self._schema or self.spark.read.parquet(versions[0].folder).schema
+        if self._schema is None:
+            if not versions:
+                raise FileNotFoundError(f"no complete table under {self.path}")
+            self._schema = self.spark.read.parquet(versions[0].folder).schema
         return self.spark.read.schema(self._schema).parquet(*[v.folder for v in versions])
 
-    def _latest(self, versions: list[Version], wanted: DataFrame | None = None) -> DataFrame:
+    def _latest(
+        self, versions: list[Version], chosen: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """Of the ``chosen`` rows, each key's row from the last version that has one."""
+        if len(versions) <= 1:
+            return chosen(self._scan(versions))
         rows = self._scan(versions)
-        rows = rows.select(*self.keys, F.struct("*").alias("row"), "_metadata.file_path")
-        if wanted is not None:
-            rows = rows.join(wanted.select(self.keys), self.keys, "semi")
+        rows = chosen(rows.select(*self.keys, F.struct("*").alias("row"), "_metadata.file_path"))
         latest = rows.groupBy(*self.keys).agg(F.max_by("row", "file_path").alias("row"))
         return latest.select("row.*")
 
@@ -83,16 +119,9 @@ class KeyedTable:
         untouched = stored.join(changed.select(self.keys), self.keys, "anti")
         return untouched.unionByName(changed).select(stored.columns)
 
-    def _current(self) -> list[Version]:
-        """The latest snapshot and the changes after it."""
-        versions = self.versions()
-        snapshots = [place for place, version in enumerate(versions) if version.is_snapshot]
-        if not snapshots:
-            raise FileNotFoundError(f"no complete table under {self.path}")
-        return versions[snapshots[-1] :]
-
-    def _next_number(self) -> int:
-        return max((version.number + 1 for version in self.versions()), default=0)
-
     def _folder(self, number: int, kind: str) -> str:
         return f"{self.path}/{number:010d}-{kind}"
+
+
+def _next_number(versions: list[Version]) -> int:
+    return versions[-1].number + 1 if versions else 0

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 from abiloom.schema import LOG_FIELDS
 
-# Orders the lines that ``read_lines`` gives.
-FILE_ORDER = ("export_name", "file_name", "line_order")
+# A line's place in its file: the byte at which its task began to read, and a number that rises from
+# line to line within that task. They order the lines however the file was split.
+LINE_ORDER = ("split_start", "line_order")
+FILE_ORDER = ("export_name", "file_name", *LINE_ORDER)
 
 
 def read_lines(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
@@ -20,24 +22,34 @@ def read_lines(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
 
 
 def scanned_lines(text: DataFrame) -> DataFrame:
-    return text.select(*origin(), "_metadata.file_block_start", F.col("value").alias("line"))
+    """A batch or streaming scan of text files as ``line``, with its file and ``split_start``."""
+    return with_source_file(text).withColumnRenamed("value", "line")
+
+
+def with_source_file(scan: DataFrame) -> DataFrame:
+    """Put ``export_name``, ``file_name`` and ``split_start`` in front of a file scan's columns."""
+    return scan.select(*origin(), F.col("_metadata.file_block_start").alias("split_start"), "*")
 
 
 def with_line_order(scanned: DataFrame) -> DataFrame:
-    """Give ``scanned_lines`` a ``line_order``, which rises through a file however it is split."""
-    split_start = F.col("file_block_start").cast("decimal(20, 0)")
-    order = split_start * 2**33 + F.monotonically_increasing_id() % 2**33
-    return scanned.withColumn("line_order", order.cast("decimal(38, 0)")).drop("file_block_start")
+    """Add ``line_order`` to rows that come straight from a file scan."""
+    return scanned.withColumn("line_order", F.monotonically_increasing_id())
 
 
 def origin(uri: str = "_metadata.file_path") -> list[Column]:
-    """``export_name``, the folder that a file lies in, and ``file_name``, from the file's URI."""
+    """``export_name``, the folder that a file lies in, and ``file_name``, from the file's URI.
+
+    A folder that this library has exported is named ``contract_name=`` and then the export's name.
+    """
 
-    def segment(place: int) -> Column:
-        return F.expr(f"url_decode(replace(split_part({uri}, '/', {place}), '+', '%2B'))")
+    def unescaped(name: str) -> str:
+        return f"IF(contains({name}, '%'), url_decode(replace({name}, '+', '%2B')), {name})"
 
-    export = F.regexp_replace(segment(-2), "^contract_name=", "")
-    return [export.alias("export_name"), segment(-1).alias("file_name")]
+    folder = unescaped(f"substring_index(substring_index({uri}, '/', -2), '/', 1)")
+    return [
+        F.expr(f"substring_index({folder}, 'contract_name=', -1)").alias("export_name"),
+        F.expr(unescaped(f"substring_index({uri}, '/', -1)")).alias("file_name"),
+    ]
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,4 +71,4 @@ def sound_lines(parsed: DataFrame) -> DataFrame:
 
 def unsound_lines(parsed: DataFrame) -> DataFrame:
     """The parsed lines that hold no log, with the ``reason``."""
-    return parsed.where(F.isnotnull("reason")).drop(*LOG_FIELDS, "line_order")
+    return parsed.where(F.isnotnull("reason")).drop(*LOG_FIELDS, *LINE_ORDER)

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from abiloom.common.tuning import with_once
+from abiloom.common.writing import replacing
 from abiloom.functions.csv_text import whole_number
 from abiloom.functions.json_text import json_fields
 from abiloom.functions.sql import let
-from abiloom.operators.tuning import with_once
 from abiloom.schema import EXPORT_SCHEMA, INTEGER_FIELDS, LOG_FIELDS, REQUIRED_FIELDS
 from abiloom.sources.lines import (
     list_files,
@@ -18,7 +19,6 @@ from abiloom.sources.lines import (
     unsound_lines,
     without_sound_text,
 )
-from abiloom.sources.storage import replacing
 
 JSON_SUFFIX = ".json"
 _HEX_FIELDS = ("transaction_hash", "address", "data", "block_hash", "msg_sender")

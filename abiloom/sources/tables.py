@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from abiloom.operators.tuning import spread
+from abiloom.common.tuning import spread
 from abiloom.schema import CHAIN_ORDER, LOG_SCHEMA
 
 SCHEMAS = {

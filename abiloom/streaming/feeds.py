@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from abiloom.common.folders import glob
+from abiloom.common.writing import replacing
 from abiloom.sources.lines import scanned_lines
-from abiloom.sources.storage import glob, replacing
 
 _BYTES_PER_BATCH = 256 << 30
-_ROWS_PER_FILE = 1_000_000
+_FEWEST_ROWS_PER_FILE, _MOST_ROWS_PER_FILE = 10_000, 1_000_000
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
@@ -30,20 +31,27 @@ def line_feed(spark: SparkSession, folder: str, files_per_batch: int | None = No
 def parquet_feed(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
+    """The rows of the Parquet files that arrive under a folder."""
     return file_stream(spark, files_per_batch).schema(schema).parquet(folder)
 
 
 def replay(table: DataFrame, folder: str, n_batches: int = 3) -> DataFrame:
-    """A stored table as a stream of several batches, to backfill an incremental job."""
-    rows_per_file = min(math.ceil(table.count() / n_batches), _ROWS_PER_FILE)
+    """A stored table as a stream of several batches, to backfill an incremental job.
+
+    Its rows are copied unchanged to ``folder``, in enough files to keep all cores busy in a batch.
+    """
+    rows_per_batch = math.ceil(table.count() / n_batches)
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    n_files = max(1, min(cores, rows_per_batch // _FEWEST_ROWS_PER_FILE))
+    rows_per_file = min(math.ceil(rows_per_batch / n_files), _MOST_ROWS_PER_FILE)
     replacing(table).option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    files_per_batch = batch_size(table.sparkSession, f"{folder}/part-*", n_batches)
+    files_per_batch = batch_size(table.sparkSession, folder, "part-*", n_batches)
     return parquet_feed(table.sparkSession, folder, table.schema, files_per_batch)
 
 
-def batch_size(spark: SparkSession, pattern: str, n_batches: int = 3) -> int:
+def batch_size(spark: SparkSession, folder: str, pattern: str, n_batches: int = 3) -> int:
     """The files per batch that take the files matching ``pattern`` in about ``n_batches``."""
-    return max(1, math.ceil(len(glob(spark, pattern)) / n_batches))
+    return max(1, math.ceil(len(glob(spark, folder, pattern)) / n_batches))
 
 
 def run_batches(

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from abiloom.sources.storage import appending, clustered, glob, make_dir
+from abiloom.common.folders import glob, make_dir
+from abiloom.common.writing import appending, clustered
 
 RANGE_BLOCKS = 100_000
 
@@ -32,7 +33,7 @@ class BlockHistory:
 
         A replayed batch doesn't see its own first attempt.
         """
-        stored = set(glob(self.spark, f"{self.folder}/block_range=*"))
+        stored = set(glob(self.spark, self.folder, "block_range=*"))
         # One row per range: a few hundred for a chain of tens of millions of blocks.
         touched = near.select(_block_range()).distinct().collect() if stored else []
         folders = stored & {f"{self.folder}/block_range={row.block_range}" for row in touched}

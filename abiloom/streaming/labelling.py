@@ -4,6 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from abiloom.common.folders import is_complete, make_dir
+from abiloom.common.staging import cached
+from abiloom.common.tuning import together
+from abiloom.common.writing import replacing
 from abiloom.operators.decoding import decode_logs
 from abiloom.operators.labelling import EventIndex, bind_abi, drop_unknown, label_events
 from abiloom.operators.logs import watched_abis, watched_logs, with_optional_sender
@@ -12,7 +16,6 @@ from abiloom.schema import EXPORT_SCHEMA, LOG_FIELDS
 from abiloom.sources import csv_logs
 from abiloom.sources.lines import sound_lines, unsound_lines, with_line_order
 from abiloom.sources.shards import parse_json_lines
-from abiloom.sources.storage import cached, make_dir, replacing, together
 from abiloom.streaming.feeds import file_stream, line_feed, run_batches
 
 _LABELLED_SHARDS = StructType(
@@ -41,7 +44,7 @@ def label_shards(
     index = EventIndex.by_address(registry)
 
     def handle(lines: DataFrame, batch: int) -> None:
-        with cached(parse_json_lines(lines.drop("file_block_start"))) as parsed:
+        with cached(parse_json_lines(lines.drop("split_start"))) as parsed:
             labelled = label_events(sound_lines(parsed), index)
             together(
                 lines.sparkSession,
@@ -70,6 +73,11 @@ def label_incremental(
     """
     index, folder = EventIndex.shared(registry, abi_key), make_dir(spark, f"{out}/labelled")
 
+    def append(rows: DataFrame, batch: int) -> None:
+        # Stage two may have read a finished piece already, and would take a rewritten one for new.
+        if not is_complete(spark, f"{folder}/batch={batch}"):
+            csv_logs.write_csv(replacing(rows), f"{folder}/batch={batch}")
+
     def handle(lines: DataFrame, batch: int) -> None:
         with cached(csv_logs.parse_csv_files(with_line_order(lines))) as parsed:
             labelled = label_events(bind_abi(sound_lines(parsed), abi_key), index)
@@ -77,7 +85,7 @@ def label_incremental(
             skipped = csv_logs.skipped_lines(parsed)
             together(
                 lines.sparkSession,
-                lambda: csv_logs.write_csv(replacing(rows), f"{folder}/batch={batch}"),
+                lambda: append(rows, batch),
                 lambda: replacing(skipped).parquet(f"{out}/reports/skipped_lines/batch={batch}"),
             )
 
@@ -107,7 +115,8 @@ def decode_incremental(
         store_decoded(decode_logs(named, index, TABLE_VIEWS, checksum), out, F.lit(abi_key), batch)
 
     schema = csv_logs.text_schema(spark, source, if_empty=_LABELLED_CSV)
-    reader = file_stream(spark, files_per_batch).schema(schema).options(**csv_logs.READ_OPTIONS)
+    options = csv_logs.read_options(line_breaks=False)
+    reader = file_stream(spark, files_per_batch).schema(schema).options(**options)
     run_batches(with_optional_sender(reader.csv(source)), handle, out, every)
     return read_outcomes(spark, out)
 

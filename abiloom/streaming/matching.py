@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from abiloom.common.folders import make_dir
+from abiloom.common.tuning import together
+from abiloom.common.writing import replacing
 from abiloom.operators.logs import distinct_logs
 from abiloom.schema import CHAIN_ORDER
-from abiloom.sources.storage import make_dir, replacing, together
 from abiloom.streaming.feeds import run_batches
 from abiloom.streaming.history import BlockHistory
 

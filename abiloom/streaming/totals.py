@@ -1,69 +1,66 @@
 """Streams that keep a keyed table up to date: counts, balances and the registry.
 
-The table is the state. Batch N is folded into the stored rows that it touches and written as the
+The table is the state. Batch N is combined with the stored rows that it touches and written as the
 table's version N + 1, which a replay finds complete and leaves alone.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from abiloom.analytics import tokens
-from abiloom.functions import bigint
+from abiloom.common.staging import materialize, measure
+from abiloom.common.tuning import together
 from abiloom.functions.times import to_instant, utc_hour
 from abiloom.operators.labelling import EventIndex, label_events
 from abiloom.operators.registry import edit_claims, entry_claims, strongest_claims
 from abiloom.schema import CHAIN_ORDER
 from abiloom.sources.keyed_table import KeyedTable
-from abiloom.sources.storage import materialize, together
 from abiloom.streaming.feeds import run_batches
 from abiloom.streaming.history import BlockHistory
 from abiloom.streaming.matching import unseen
 
+_COUNTS = "hour_start timestamp_ltz, address string, event string, n_logs bigint"
+_BALANCES = "token string, account string, balance string, n_transfers bigint, last_block bigint"
+
 
 def count_hourly(
     logs: DataFrame, registry: DataFrame, out: str, every: str | None = None
 ) -> DataFrame:
     """Keep the table ``counts`` of logs per UTC hour, contract and event. Late logs count too."""
-    spark, keys = logs.sparkSession, ["hour_start", "address", "event"]
+    keys = ["hour_start", "address", "event"]
+    table = KeyedTable(logs.sparkSession, f"{out}/counts", keys, _COUNTS)
     index = EventIndex.by_address(registry)
 
-    def counted(rows: DataFrame) -> DataFrame:
+    def handle(arrived: DataFrame, batch: int) -> None:
         hour = utc_hour(to_instant("block_timestamp")).alias("hour_start")
-        labelled = label_events(rows, index).withColumn("address", F.lower("address"))
-        return labelled.groupBy(hour, "address", "event").agg(F.count("*").alias("n_logs"))
-
-    def added(counts: DataFrame) -> DataFrame:
-        return counts.groupBy(keys).agg(F.sum("n_logs").alias("n_logs"))
+        counts = (
+            label_events(arrived, index)
+            .groupBy(hour, F.lower("address").alias("address"), "event")
+            .agg(F.count("*").alias("n_logs"))
+        )
+        counts, seen = measure(counts, materialize, earliest=F.unix_seconds(F.min("hour_start")))
+        recent = F.col("hour_start") >= F.timestamp_seconds(F.lit(seen["earliest"] or 0))
+        both = counts.unionByName(table.read_keys(counts, bounds=recent))
+        table.upsert(both.groupBy(keys).agg(F.sum("n_logs").alias("n_logs")), number=batch + 1)
 
-    table = KeyedTable(spark, f"{out}/counts", keys)
-    table.create(lambda: counted(_no_rows(logs)))
-    run_batches(logs, lambda rows, batch: _fold(table, counted(rows), added, batch), out, every)
+    run_batches(logs, handle, out, every)
     return table.read()
 
 
 def keep_balances(logs: DataFrame, out: str, every: str | None = None) -> DataFrame:
     """Keep the table ``balances`` exact, counting each transfer once however often it comes."""
-    spark, keys = logs.sparkSession, ["token", "account"]
+    spark = logs.sparkSession
     counted = BlockHistory(spark, f"{out}/counted", logs.select(*CHAIN_ORDER).schema)
-    table = KeyedTable(spark, f"{out}/balances", keys)
-    table.create(lambda: tokens.balances(tokens.transfers(_no_rows(logs))))
-
-    def added(balances: DataFrame) -> DataFrame:
-        totals = balances.withColumn("balance", bigint.to_limbs("balance")).groupBy(keys)
-        return totals.agg(
-            bigint.total("balance").alias("balance"),
-            F.sum("n_transfers").alias("n_transfers"),
-            F.max("last_block").alias("last_block"),
-        ).withColumn("balance", bigint.to_text("balance"))
+    table = KeyedTable(spark, f"{out}/balances", ["token", "account"], _BALANCES)
 
     def handle(arrived: DataFrame, batch: int) -> None:
         fresh = tokens.transfers(unseen(arrived, counted, batch))
         fresh = materialize(fresh.drop("transaction_hash", "block_timestamp"))
+        touched = fresh.selectExpr("token", "explode(array(payer, payee)) AS account").distinct()
+        updated = tokens.balances(fresh, opening=table.read_keys(touched))
         together(
             arrived.sparkSession,
-            lambda: _fold(table, tokens.balances(fresh), added, batch),
+            lambda: table.upsert(updated, number=batch + 1),
             lambda: counted.append(fresh, batch),
         )
 
@@ -79,18 +76,9 @@ def keep_registry(
     table.create(lambda: entry_claims(registry))
 
     def handle(arrived: DataFrame, batch: int) -> None:
-        _fold(table, edit_claims(arrived), strongest_claims, batch)
+        claims = edit_claims(arrived)
+        stored = table.read_keys(claims.select("abi_key").distinct())
+        table.upsert(strongest_claims(claims.unionByName(stored)), number=batch + 1)
 
     run_batches(edits, handle, out, every)
     return table.read().drop("claim")
-
-
-def _fold(
-    table: KeyedTable, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: int
-) -> None:
-    changes = materialize(changes)
-    table.upsert(combine(changes.unionByName(table.read_keys(changes))), number=batch + 1)
-
-
-def _no_rows(stream: DataFrame) -> DataFrame:
-    return stream.sparkSession.createDataFrame([], stream.schema).limit(0)

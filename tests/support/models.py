@@ -5,8 +5,7 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import combinations, groupby, pairwise
 
-from tests.support import codec
-from tests.support import world as events
+from tests.support import codec, world as events
 from tests.support.world import (
     FIELDS,
     ZERO,
@@ -267,6 +266,37 @@ def missing_abis(w):
             yield address, reason, len(logs), *_blocks(logs)
 
 
+def plan_abi_fetches(w):
+    known = [event for abi in w.stored.values() for event in codec.events_of(abi)]
+    declared = {event["topic0"] for event in known if not event["anonymous"]}
+    credited = defaultdict(list)
+    for topic, logs in group(w.logs, codec.topic0).items():
+        if codec.is_hex(topic, 64) and topic not in declared:
+            counts = Counter(map(emitter, logs))
+            lacking = [(-n, a) for a, n in counts.items() if not codec.usable(w.registry.get(a))]
+            if lacking:
+                _, source = min(lacking)
+                credited[source].append((1, len(logs), counts[source]))
+    return [(address, *map(sum, zip(*credits))) for address, credits in credited.items()]
+
+
+def find_stale_abis(w):
+    for address, logs in group(w.distinct_outcomes, emitter).items():
+        since = []
+        while logs and logs[-1]["status"] != "decoded":
+            since.append(logs.pop())
+        if logs and len(since) >= 3:
+            counts = Counter(log["status"] for log in since)
+            blocks = logs[-1]["block_number"], since[-1]["block_number"]
+            yield address, *blocks, counts["unknown"], counts["failed"]
+
+
+def export_abi_cache_files(w):
+    for key, abi in w.registry.items():
+        if codec.usable(abi):
+            yield key, len(json.loads(abi)), len(codec.events_of(abi))
+
+
 def fill_abi_cache(w):
     entries = {key: (abi, None) for key, abi in w.registry.items()}
     for row in sorted(w.table("abi_responses"), key=lambda r: pick(r, "fetched_at", "response_id")):

@@ -41,8 +41,11 @@ def assert_csv_tables_hold(folder, logs):
         owner, event, _ = table.removeprefix("table=").rsplit("_", 2)
         assert [name.lower() for name in rows[0]][-10:] == models.RESERVED
         wanted = expected[owner, event, ",".join(list(rows[0])[:-10])]
-        rows.sort(key=lambda row: (int(row["blockNumber"]), int(row["logIndex"])))
-        for row, log in zip(rows, sorted(wanted, key=place), strict=True):
-            columns = models.columns_of(log["definition"])
-            cells = [json.loads(row[n]) if kind[-1] == "]" else row[n] for n, kind in columns]
-            assert leaves_of(cells) == in_column_order(log)
+        columns = models.columns_of(wanted[0]["definition"])
+        written = [_placed_values(row, columns) for row in rows]
+        assert sorted(written) == sorted((*place(log), in_column_order(log)) for log in wanted)
+
+
+def _placed_values(row, columns):
+    cells = [json.loads(row[name]) if kind[-1] == "]" else row[name] for name, kind in columns]
+    return int(row["blockNumber"]), int(row["logIndex"]), leaves_of(cells)

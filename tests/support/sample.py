@@ -14,8 +14,7 @@ from datetime import UTC, datetime, timedelta
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tests.support import codec
-from tests.support import world as events
+from tests.support import codec, world as events
 from tests.support.models import SLOTS
 from tests.support.world import FIELDS, INTEGERS, ZERO, arg, entry, instant
 
@@ -303,7 +302,9 @@ def _cache_files():
     contents = {
         "a.json": f'{{"{lower}": {token}, "k": {token}, "gone": {art}, "K": [1]}}',
         "b.json": f'{{"{lower}": {token},\n"{upper}": {art}, "k": {token}, "k": {art}}}\n',
-        "c d.json": f'{{"gone": {token}, "gone": null, "k": [ ], "s": {json.dumps(token)}, "n": 1}}',
+        "c d.json": (
+            f'{{"gone": {token}, "gone": null, "k": [ ], "s": {json.dumps(token)}, "n": 1}}'
+        ),
         "d.json": f'{{"{upper}": [], "twice": [{{"a": 1, "a": 2}}], "o": {{"x": [1]}}}}',
     }
     broken = [None, "", "[]", "{}", f'{{"k": {art}, "z": [', f'{{"k": {token}}} x', "{'k': [1]}"]

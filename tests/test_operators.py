@@ -9,6 +9,7 @@ from abiloom.operators.columns import add_block_date, binary_to_hex, flatten_str
 from abiloom.operators.labelling import EventIndex, bind_abi, label_events
 from abiloom.operators.logs import filter_contract, union_logs
 from abiloom.operators.registry import resolve_spellings, upsert_abis
+from tests.support import codec
 from tests.support.checks import assert_same_rows, rows_of
 from tests.support.sample import address, shouted
 from tests.support.world import TRANSFER, emitter, entry
@@ -52,6 +53,22 @@ def test_crafted_entries_are_no_events_and_stop_nothing(spark):
     assert [lookup.table.count() for lookup in index.for_decoding(into_tables=True)] == [1, 1]
 
 
+def test_only_objects_of_type_event_count_however_they_are_spelled(spark):
+    escaped = json.dumps(entry("Escaped")).replace('"event"', r'"\u0065vent"')
+    others = [json.dumps(TRANSFER), "event", ["event"], entry("event") | {"type": "error"}, None]
+    abi = f"[{', '.join(map(json.dumps, others))}, {escaped}]"
+    found = event_catalogue(registry_of(spark, ("k", abi))).select("entry_index", "event")
+    assert found.collect() == [(5, "Escaped")]
+
+
+def test_a_shared_abi_may_be_named_by_its_address_in_any_spelling(sample, world):
+    key = shouted(address("token"))
+    labelled = label_events(bind_abi(sample.logs, key), EventIndex.shared(sample.registry, key))
+    abi = world.registry[address("token")]
+    expected = [(codec.outcome(abi, log)["event"],) for log in world.logs]
+    assert_same_rows(rows_of(labelled.select("event")), expected)
+
+
 def test_a_keyword_overrides_the_address_unless_it_is_empty(sample, world):
     index = EventIndex(resolve_spellings(sample.registry))
     keyword = F.when(F.lower("address") == address("absent"), "erc20").otherwise("")

@@ -11,15 +11,16 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from abiloom import cli, queries
+from abiloom.common.task_files import new_file
+from abiloom.common.tuning import settings
 from abiloom.plans import backfills, chain, exports, registry_upkeep, watched
 from abiloom.plans.outputs import LostRowsError, check_conservation
 from abiloom.queries.exports import restored_csv, restored_shards
 from abiloom.schema import CHAIN_ORDER
 from abiloom.sources.abi_files import read_abi_registry
 from abiloom.sources.archives import restore_files
-from abiloom.sources.event_tables import read_csv_table, table_names
+from abiloom.sources.event_tables import read_csv_table, table_names, write_csv_tables
 from abiloom.sources.keyed_table import KeyedTable
-from abiloom.sources.task_files import new_file
 from tests.support import codec, models
 from tests.support.checks import assert_same_rows, check_query, rows_of
 from tests.support.outputs import assert_csv_tables_hold, csv_tables, in_column_order, leaves_of
@@ -75,6 +76,38 @@ def test_stage_two_takes_labelled_csv_from_other_tools(spark, sample, world, tmp
     assert_csv_tables_hold(f"{out}/tables", [log | {"name": "mine"} for log in logs])
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_large_labelled_file_is_split_among_tasks(spark, sample, world, tmp_path, line_end):
+    logs = [log for log in world.outcomes if log["status"] == "decoded"]
+    frame = pd.DataFrame(logs, columns=[*sample.logs.columns, "event"])
+    frame.to_csv(tmp_path / "logs.csv", index=False, lineterminator=line_end)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 20_000}):
+        loaded = exports.read_labelled_logs(spark, str(tmp_path))
+        assert loaded.select("split_start").distinct().count() > 3
+        columns = (*CHAIN_ORDER, "topics", "event")
+        assert_same_rows(rows_of(loaded.select(*columns)), [pick(log, *columns) for log in logs])
+
+
+def test_both_stages_can_read_every_contract_with_one_abi(spark, sample, world, out):
+    exports.preprocess(spark, restored_shards(sample), sample.registry, out, abi_key="erc20")
+    outcomes = exports.decode_all(spark, f"{out}/labelled", sample.registry, out, abi_key="erc20")
+    expected = [codec.outcome(world.stored["erc20"], log) for log in world.exported]
+    assert_same_rows(
+        rows_of(outcomes.select("event", "status", "arg_values")),
+        [pick(outcome, "event", "status", "values") for outcome in expected],
+    )
+
+
+def test_stage_two_notices_rows_that_its_tables_lack(spark, sample, out, monkeypatch):
+    def leaky(decoded, *rest):
+        write_csv_tables(decoded.where("event != 'Approval'"), *rest)
+
+    exports.preprocess(spark, restored_shards(sample), sample.registry, out)
+    monkeypatch.setattr("abiloom.plans.outputs.write_csv_tables", leaky)
+    with pytest.raises(LostRowsError):
+        exports.decode_all(spark, f"{out}/labelled", sample.registry, out)
+
+
 def test_lost_rows_stop_a_job(spark):
     with pytest.raises(LostRowsError):
         check_conservation(2, spark.sql("SELECT 'decoded' AS status"))
@@ -129,6 +162,12 @@ def test_chain_tables_are_typed_exact_and_replaced_as_a_set(spark, sample, world
     assert (types["r"], types["block_timestamp"]) == ("array<array<bigint>>", "timestamp")
     assert tallied.collect()
 
+    raw_tables = dict(report(spark, out, "undecoded").select("status", "location").collect())
+    for status in ("unknown", "failed"):
+        kept = spark.read.parquet(raw_tables[status]).select("reason", "data", "topics")
+        logs = [log for log in world.outcomes if log["status"] == status]
+        assert_same_rows(rows_of(kept), [pick(log, *kept.columns) for log in logs])
+
     fewer = sample.logs.where(F.lower("address") == address("pool"))
     chain.decode_chain(fewer, sample.transactions, sample.registry, out)
     assert KeyedTable(spark, f"{out}/catalogue", ["table_name"]).read().count() == 2
@@ -232,6 +271,27 @@ def test_command_line_goes_from_the_warehouse_to_checksummed_tables(spark, world
     assert sorted(row["payer"] for row in rows) == sorted(codec.checksum(t[0]) for t in transfers)
 
 
+def test_command_line_goes_from_shards_to_tables_piece_by_piece(spark, sample, world, out):
+    def run(job, source, *options):
+        cli.main([job, f"--source={source}", f"--out={out}/{job}", *options], spark)
+
+    abi = [f"--registry={world.folder}/abi_registry.parquet", "--abi-key=erc20"]
+    run("consolidate", restored_shards(sample))
+    run("label-csv", f"{out}/consolidate/consolidated", *abi, "--files-per-batch=1")
+    run("decode-csv", f"{out}/label-csv/labelled", *abi, "--files-per-batch=1")
+    accepted = [x for x in world.exported if x["export_name"] == "coins"]
+    accepted = [x for x in accepted if x["file_name"].endswith(".json")]
+    logs = [x | codec.outcome(world.stored["erc20"], x) | {"name": "erc20"} for x in accepted]
+    assert_csv_tables_hold(f"{out}/decode-csv/tables", logs)
+
+
+def test_command_line_leaves_other_peoples_folders_alone(spark, world, tmp_path):
+    (tmp_path / "logs").write_text("not ours")
+    with pytest.raises(FileExistsError):
+        cli.main(["convert-csv", f"--source={world.folder}", f"--out={tmp_path}"], spark)
+    assert [path.name for path in tmp_path.iterdir()] == ["logs"]
+
+
 def test_command_line_stores_a_query(spark, world, out):
     cli.main(["query", "--name=missing_abis", f"--data-dir={world.folder}", f"--out={out}"], spark)
     assert_same_rows(rows_of(spark.read.parquet(f"{out}/missing_abis")), models.missing_abis(world))

@@ -9,15 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from abiloom.analytics import networks, tokens
+from abiloom.common.lookup import BROADCAST_LIMIT_SETTING, Lookup
+from abiloom.common.tuning import settings
 from abiloom.operators.decoding import decode_logs
 from abiloom.operators.families import similar_families
 from abiloom.operators.graphs import connected_components, follow_links
 from abiloom.operators.labelling import EventIndex
 from abiloom.operators.logs import filter_contract
-from abiloom.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
 from abiloom.operators.ordering import with_latest_before, with_sequence
 from abiloom.operators.pagerank import pagerank
-from abiloom.operators.tuning import settings
 from abiloom.operators.typed import decode_event
 from tests.support.checks import assert_close_to_converged, assert_same_rows, rows_of
 from tests.support.world import group

@@ -6,12 +6,16 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from abiloom.common.folders import glob
+from abiloom.common.staging import shared_dir, work_dir
+from abiloom.common.writing import replacing
 from abiloom.sources import csv_logs, shards
-from abiloom.sources.abi_files import read_abi_registry, write_abi_registry
+from abiloom.sources.abi_files import read_abi_registry, write_abi_registry, write_cache_files
 from abiloom.sources.archives import restore_files, restore_lines
 from abiloom.sources.keyed_table import KeyedTable
-from abiloom.sources.storage import replacing, shared_dir, work_dir
+from tests.support import codec
 from tests.support.checks import assert_same_rows, rows_of
 from tests.support.sample import AWKWARD_TEXTS, address, shouted
 from tests.support.world import FIELDS, TRANSFER, group, pick
@@ -98,6 +102,31 @@ def test_registry_reads_from_a_cache_file_and_from_its_own_table(spark, tmp_path
     assert stored == {address("token"): [TRANSFER], "k": [1]}
 
 
+def test_a_registry_survives_being_cut_into_many_cache_files(spark, sample, world, out):
+    write_cache_files(sample.registry, out, bytes_per_file=3000)
+    files = [json.loads(p.read_text()) for p in Path(out).glob("part-*") if p.stat().st_size]
+    usable = {key: json.loads(abi) for key, abi in world.registry.items() if codec.usable(abi)}
+    assert len(files) > 2
+    assert sorted(key for file in files for key in file) == sorted(usable)
+    assert {key: abi for file in files for key, abi in file.items()} == usable
+
+
+def test_folder_names_are_no_patterns(spark, tmp_path):
+    (tmp_path / "a[1]{x}" / "found").mkdir(parents=True)
+    assert len(glob(spark, str(tmp_path / "a[1]{x}"), "f*")) == 1
+
+
+def test_keyed_table_with_a_schema_starts_empty(spark, out):
+    with pytest.raises(FileNotFoundError):
+        KeyedTable(spark, out, ["id"]).read()
+    table = KeyedTable(spark, out, ["id"], "id bigint")
+    assert rows_of(table.read()) == rows_of(table.read_keys(spark.range(3))) == []
+    for start in (0, 4):
+        table.upsert(spark.range(start, start + 6))
+    wanted = table.read_keys(spark.range(5, 7), bounds=F.col("id") >= 5)
+    assert_same_rows(rows_of(wanted), [(5,), (6,)])
+
+
 def test_keyed_table_applies_upserts_in_order_and_compacts(spark, out):
     table, expected = KeyedTable(spark, out, ["key"], max_changes=2), {0: 0, 1: 0}
     table.create(lambda: spark.createDataFrame(list(expected.items()), "key int, value int"))
