@@ -16,6 +16,8 @@ EXACT_DECIMAL = T.DecimalType(38, 0)
 
 
 class ArgumentColumn(NamedTuple):
+    """A column of an event's table, with the type that the log carries for it."""
+
     name: str
     type: AbiType
 

@@ -148,6 +148,7 @@ def parse_type(text: str, components: list[dict] | None = None, depth: int = 0)
 
 
 def _arguments(entries: object, depth: int = 0) -> tuple[Argument, ...]:
+    """An entry's ``inputs`` or a tuple's ``components``."""
     if not isinstance(entries, list) or not all(isinstance(entry, dict) for entry in entries):
         raise ValueError("inputs and components must be lists of objects")
     return tuple(
@@ -171,6 +172,7 @@ def declaration_to_entry(declaration: str) -> dict:
 
 
 def _declared(text: str) -> list[dict]:
+    """The ABI inputs for declarations between commas. A tuple's own commas separate nothing."""
     entries, pending = [], []
     for piece in text.split(",") if text.strip() else []:
         pending.append(piece)

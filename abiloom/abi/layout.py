@@ -75,6 +75,7 @@ class _Builder:
         self.n_cells = 0
 
     def depth(self, group: int) -> int:
+        """The levels of containers from a group downwards."""
         nested = [c["slot"]["members"] for c in self.groups[group] if "members" in c["slot"]]
         return max((1 + self.depth(members) for members in nested), default=0)
 

@@ -81,6 +81,7 @@ def _mean() -> Column:
 
 
 def _assigned(points: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add the squared ``distances`` to all centres, and the nearest one's number as ``segment``."""
     squares = [
         " + ".join(f"pow(log1p({name}) - {value:.17e}D, 2)" for name, value in zip(COUNTS, centre))
         for centre in centres

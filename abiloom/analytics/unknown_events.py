@@ -5,7 +5,7 @@ words in a slot look like across all logs gives the type away: addresses fill tw
 point inside the data, and so on. Which looks go with which type is learned from declared events.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from abiloom.abi.layout import TOPIC_LENGTH
@@ -14,7 +14,6 @@ from abiloom.common.lookup import Lookup
 from abiloom.common.staging import materialize
 from abiloom.functions import words
 from abiloom.functions.abi_entries import layout_of
-from abiloom.functions.sql import let
 from abiloom.operators.labelling import first_topic
 from abiloom.operators.logs import distinct_logs
 from abiloom.operators.recovery import try_candidates
@@ -89,25 +88,36 @@ def guessed_layouts(slot_types: DataFrame) -> DataFrame:
 
 
 def _looks(logs: DataFrame) -> DataFrame:
-    """One row per word of each log, with its ``look``. The topic hash is the lowest slot."""
-
-    def number(word: str) -> str:
-        return f"IF(startswith({word}, repeat('0', 58)), int(conv(right({word}, 6), 16, 10)), NULL)"
-
-    behind = let("claimed", number("hex(substr(payload, small + 1, 32))"), _BEHIND_OFFSET)
-    seen = f"""IF({_IS_OFFSET},
-        named_struct('slot', slot, 'points_to', small DIV 32, 'look', 'offset to ' || {behind}),
-        named_struct('slot', slot, 'points_to', NULL, 'look', {_PLAIN_LOOK}))"""
-    slots = "sequence(-size(topics), int(length(payload) DIV 32) - 1)"
-    looks = f"transform({slots}, slot -> {let('word', _WORD, let('small', number('word'), seen))})"
-    return logs.where(f"forall(topics, topic -> {words.is_word('topic')})").selectExpr(
-        "topic0",
-        "size(topics) AS n_topics",
-        "declared",
-        f"inline({let('payload', words.unhexed('data'), looks)})",
+    """One row per word of each log, with its ``look``. The topic hash is the lowest slot.
+
+    ``small`` is the word's value if it could be an offset or a length, and ``claimed`` that of the
+    word it would point to.
+    """
+    slots = "explode(sequence(-size(topics), int(length(payload) DIV 32) - 1))"
+    return (
+        logs.where(f"forall(topics, topic -> {words.is_word('topic')})")
+        .withColumn("payload", F.expr(words.unhexed("data")))
+        .withColumn("slot", F.expr(slots))
+        .withColumn("word", F.expr(_WORD))
+        .withColumn("small", _small_number("word"))
+        .withColumn("is_offset", F.expr(_IS_OFFSET))
+        .withColumn("claimed", _small_number("hex(substr(payload, small + 1, 32))"))
+        .selectExpr(
+            "topic0",
+            "size(topics) AS n_topics",
+            "declared",
+            "slot",
+            "IF(is_offset, small DIV 32, NULL) AS points_to",
+            f"IF(is_offset, 'offset to ' || {_BEHIND_OFFSET}, {_PLAIN_LOOK}) AS look",
+        )
     )
 
 
+def _small_number(word: str) -> Column:
+    number = f"int(conv(substr({word}, 59), 16, 10))"
+    return F.expr(f"IF(startswith({word}, repeat('0', 58)), {number}, NULL)")
+
+
 def _head_features(looks: DataFrame) -> DataFrame:
     """Each usual look, and their combination, of the slots before where offsets begin to point."""
     slot = (*_EVENT, "declared", "slot")

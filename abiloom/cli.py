@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import textwrap
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -11,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from abiloom import queries
 from abiloom.common.folders import claim_folder
 from abiloom.common.writing import save_table
-from abiloom.plans import backfills, chain, exports, registry_upkeep, watched
+from abiloom.plans import backfills, chain, chain_tables, exports, registry_upkeep, watched
 from abiloom.session import build_session
 from abiloom.sources.abi_files import read_abi_registry
 from abiloom.sources.tables import SCHEMAS
-from abiloom.streaming import labelling, matching, totals
+from abiloom.streaming import decoding, labelling, matching, totals
 from abiloom.streaming.feeds import parquet_feed
 
 
@@ -39,10 +40,11 @@ JOBS = {
     "consolidate": Job(exports.consolidate_to_csv),
     "quarantine-lines": Job(exports.quarantine_rejected),
     "label-csv": Job(labelling.label_incremental),
-    "decode-csv": Job(labelling.decode_incremental),
+    "decode-csv": Job(decoding.decode_incremental),
     "convert-csv": Job(exports.convert_csv),
     "label-chain": Job(chain.label_chain),
-    "decode-chain": Job(chain.decode_chain),
+    "decode-chain": Job(chain_tables.decode_chain),
+    "retry-undecoded": Job(chain_tables.retry_undecoded),
     "decode-through-proxies": Job(chain.decode_through_proxies),
     "quarantine-logs": Job(chain.quarantine_failures),
     "merge-shards": Job(backfills.merge_shards),
@@ -54,7 +56,8 @@ JOBS = {
     "import-caches": Job(registry_upkeep.import_cache_files),
     "export-caches": Job(registry_upkeep.export_cache_files),
     "stream-shards": Job(labelling.label_shards),
-    "stream-decode": Job(labelling.decode_watched, streams=["logs"]),
+    "stream-decode": Job(decoding.decode_watched, streams=["logs"]),
+    "stream-chain": Job(decoding.decode_chain_incremental, streams=["logs"]),
     "stream-dedup": Job(matching.store_once, streams=["logs"]),
     "stream-senders": Job(matching.pair_with_senders, streams=["logs", "transactions"]),
     "stream-counts": Job(totals.count_hourly, streams=["logs"]),
@@ -77,7 +80,7 @@ _OPTIONS = {
     "registry": {"help": "a .json cache file, a registry that a job wrote, or Parquet"},
     "source": {"help": "the folder of input files"},
     "out": {"help": "the folder under which the job keeps its tables, reports and progress"},
-    "name": {"choices": sorted(queries.available()), "metavar": "NAME", "help": "%(choices)s"},
+    "name": {"choices": sorted(queries.available()), "metavar": "NAME", "help": "see: queries"},
     "data_dir": {"help": "the folder with the input tables, each as TABLE.parquet"},
     "abi_key": {"help": "the registry key of the ABI that serves all contracts"},
     "checksum": {"action": "store_true", "help": "spell address arguments as EIP-55 does"},
@@ -89,6 +92,9 @@ _OPTIONS = {
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the job that ``argv`` names, and show the first rows of its result."""
     given = vars(_parser().parse_args(argv))
+    if given["job"] == "queries":
+        _describe_queries()
+        return
     job = JOBS[given.pop("job")]
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("abiloom").setLevel(logging.INFO)
@@ -102,19 +108,33 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _parser() -> argparse.ArgumentParser:
+    """One subcommand per job, with an option for each parameter of its function."""
     parser = argparse.ArgumentParser("abiloom", description="Decode smart-contract event logs.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
-        about = inspect.getdoc(job.run).replace("``", "")
+        about = _about(job.run)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         for parameter in inspect.signature(job.run).parameters.values():
             if parameter.name != "spark":
                 flag = parameter.name.replace("_", "-")
                 required = parameter.default is parameter.empty
                 command.add_argument(f"--{flag}", required=required, **_OPTIONS[parameter.name])
+    commands.add_parser("queries", help="Describe the ready-made queries.")
     return parser
 
 
+def _describe_queries() -> None:
+    described = [
+        f"{name}\n{textwrap.indent(_about(query), '    ')}"
+        for name, query in queries.available().items()
+    ]
+    print("\n\n".join(described))
+
+
+def _about(function: Callable) -> str:
+    return inspect.getdoc(function).replace("``", "")
+
+
 def _argument(spark: SparkSession, job: Job, name: str, value: object) -> object:
     """An option's value as the job takes it: a path to a table becomes a DataFrame."""
     if name == "registry":

@@ -10,10 +10,12 @@ from abiloom.functions.keccak import keccak256
 
 
 def is_address(text: Column | str) -> Column:
+    """Whether the text is ``0x`` and 40 hex digits."""
     return F.rlike(text, F.lit(r"^0x[0-9a-fA-F]{40}\z"))
 
 
 def is_word(text: Column | str) -> Column:
+    """Whether the text is ``0x`` and 64 hex digits."""
     return F.rlike(text, F.lit(r"^0x[0-9a-fA-F]{64}\z"))
 
 
@@ -41,6 +43,7 @@ def _checksum(addresses: pa.Array) -> pa.Array:
 
 
 def _spell(addresses: pa.Array) -> pa.Array:
+    """Upper-case each letter whose digit in the address's hash is 8 or more, once per address."""
     encoded = addresses.dictionary_encode()
     digits = [address[2:] for address in encoded.dictionary.cast(pa.binary()).to_pylist()]
     text = bytearray().join(b"0x" + address for address in digits)

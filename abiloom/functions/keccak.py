@@ -11,6 +11,7 @@ _LANES = 2048
 
 
 def _iota_constants() -> np.ndarray:
+    """The 24 constants of the permutation, from the shift register that FIPS 202 defines."""
     constants, register = [], 1
     for _ in range(24):
         constant = 0
@@ -55,6 +56,7 @@ def topic_hashes(signatures: Sequence[str]) -> list[str]:
 
 
 def _sponge(messages: list[bytes], n_blocks: int, padding: int) -> np.ndarray:
+    """Pad messages of equally many blocks, absorb them side by side and give their digests."""
     suffix = bytes([padding])
     padded = bytearray().join((m + suffix).ljust(n_blocks * _RATE, b"\0") for m in messages)
     octets = np.frombuffer(padded, dtype=np.uint8).reshape(len(messages), -1)
@@ -67,6 +69,7 @@ def _sponge(messages: list[bytes], n_blocks: int, padding: int) -> np.ndarray:
 
 
 def _permute(state: np.ndarray) -> np.ndarray:
+    """Keccak-f[1600] on 25 rows of lanes, with one column per message."""
     grid = state.reshape(5, 5, -1)
     for constant in _IOTA:
         parity = np.bitwise_xor.reduce(grid, axis=0)

@@ -14,6 +14,7 @@ def to_instant(text: Column | str) -> Column:
 
 
 def utc_date(instant: Column | str) -> Column:
+    """The UTC day of an instant."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
 
 

@@ -55,6 +55,12 @@ def with_envelope(logs: DataFrame) -> DataFrame:
     return add_unix_time(normalize_hex(logs)).withColumnsRenamed(_ENVELOPE_NAMES)
 
 
+def without_envelope(logs: DataFrame) -> DataFrame:
+    """Give logs that were stored with the envelope their own column names back."""
+    own_names = {name: own for own, name in _ENVELOPE_NAMES.items()}
+    return logs.drop("event", "block_timestamp_unix").withColumnsRenamed(own_names)
+
+
 def project_envelope(logs: DataFrame, *leading: Column | str) -> DataFrame:
     """The ``leading`` columns, usually the arguments, followed by the ten envelope columns."""
     return with_envelope(logs).select(*leading, *ENVELOPE)
@@ -84,6 +90,7 @@ def _column(name: str) -> Column:
 def _leaves(
     path: tuple[str, ...], value: Column, data_type: T.DataType
 ) -> Iterator[tuple[tuple[str, ...], Column]]:
+    """The path and the value of everything under ``value`` that is no struct."""
     if isinstance(data_type, T.StructType):
         for field in data_type:
             yield from _leaves((*path, field.name), value[field.name], field.dataType)

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from abiloom.common.lookup import Lookup
-from abiloom.common.staging import save_step
+from abiloom.common.staging import materialize, save_step
+from abiloom.common.tuning import spread
 
 # How many shared events make up a join key, by the size of the larger set. Small sets use all that
 # they must share, so each of their matches is a result; larger ones would have too many subsets.
 _KEY_LENGTH = """CASE WHEN larger <= 12 THEN overlap WHEN larger <= 24 THEN least(overlap, 3)
                       WHEN larger <= 64 THEN least(overlap, 2) ELSE 1 END"""
+# A digest for each way to pick ``key_length`` events among those that can be the first shared ones.
+# Subsets grow by one event per step; ``next`` is where the following pick may start.
 _SUBSETS = """aggregate(
     sequence(key_length - 1, 0, -1), array(named_struct('next', 0, 'digest', 0L)),
     (subsets, to_come) -> flatten(transform(subsets, subset -> transform(
@@ -26,6 +29,7 @@ def abi_families(catalogue: DataFrame) -> DataFrame:
         F.sha2(F.to_json("events"), 256).alias("digest"),
         F.size("events").alias("n_events"),
     )
+    sets = materialize(sets)
     families = sets.groupBy("digest").agg(
         F.min("abi_key").alias("family"), F.count("*").alias("family_size")
     )
@@ -44,7 +48,8 @@ def similar_families(catalogue: DataFrame, threshold: Fraction = Fraction(3, 4))
     share, whole = threshold.numerator, threshold.denominator
     sizes = f"sequence(ceil(size(events) * {share} / {whole}), size(events) * {whole} DIV {share})"
     keys = (
-        families.withColumn("partner", F.explode(F.expr(sizes)))
+        spread(families, "family")
+        .withColumn("partner", F.explode(F.expr(sizes)))
         .selectExpr(
             "*",
             "least(size(events), partner) AS smaller",
@@ -72,14 +77,16 @@ def similar_families(catalogue: DataFrame, threshold: Fraction = Fraction(3, 4))
 
 
 def _event_sets(catalogue: DataFrame) -> DataFrame:
+    """Each ABI's distinct non-anonymous ``events``, sorted so that equal sets are equal lists."""
     event = F.concat("signature", "indexed_flags")
     declared = catalogue.where(~F.col("anonymous")).groupBy("abi_key")
-    return save_step(declared.agg(F.sort_array(F.collect_set(event)).alias("events")))
+    return declared.agg(F.sort_array(F.collect_set(event)).alias("events"))
 
 
 def _rarest_first(catalogue: DataFrame) -> DataFrame:
+    """Each ``family`` with its ``events``, ordered by the number of families that have them."""
     families = _event_sets(catalogue).groupBy("events").agg(F.min("abi_key").alias("family"))
-    members = families.select("family", F.explode("events").alias("event"))
+    members = materialize(families).select("family", F.explode("events").alias("event"))
     counted = Lookup(members.groupBy("event").count(), ["event"]).join(members)
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "event")))
     return counted.groupBy("family").agg(by_rarity["event"].alias("events"))

@@ -108,6 +108,7 @@ def _local_leaders(
 
 
 def _lowest_connected(sources: np.ndarray, targets: np.ndarray, n_nodes: int) -> np.ndarray:
+    """Each node's lowest connected one: hook roots onto lower roots until no edge joins two."""
     roots = np.arange(n_nodes)
     while (roots[sources] != roots[targets]).any():
         pair = roots[sources], roots[targets]

@@ -77,6 +77,7 @@ class EventIndex:
         return self._decodings[into_tables]
 
     def _build_decoding(self, into_tables: bool) -> Decoding:
+        """Parse the ABIs once, and derive both lookups from that side by side."""
         abis = self._abis.selectExpr(
             "abi_key",
             f"transform(events, e -> struct({_EVENT_HASH} AS hash, e.n_topics)) AS shapes",

@@ -57,6 +57,7 @@ def _fixed_plan(spark: SparkSession, n_links: int) -> dict[str, object]:
     return {
         "spark.sql.adaptive.enabled": False,
         "spark.sql.codegen.useIdInClassName": False,
+        "spark.sql.constraintPropagation.enabled": False,
         "spark.sql.shuffle.partitions": n_tasks,
     }
 

@@ -51,6 +51,7 @@ def implementations(slots: DataFrame, beacons: DataFrame) -> DataFrame:
 
 
 def only_proxies(resolved: DataFrame) -> DataFrame:
+    """The resolved addresses that have a target in one of the slots."""
     return resolved.where(F.isnotnull("slot_rank"))
 
 

@@ -1,28 +1,14 @@
 """Jobs over the logs of every contract on the chain."""
 
-import uuid
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
-
-from abiloom.abi.columns import types_to_json
 from abiloom.common.staging import materialize
 from abiloom.common.tuning import together
 from abiloom.common.writing import clustered, save_table
-from abiloom.operators.columns import with_envelope
-from abiloom.operators.decoding import STATUSES, decode_failures, decode_logs
+from abiloom.operators.decoding import decode_failures, decode_logs
 from abiloom.operators.labelling import EventIndex, label_events
-from abiloom.operators.logs import attach_sender
 from abiloom.operators.proxies import bind_through_proxies, implementations, only_proxies
-from abiloom.plans.outputs import check_conservation, drop_decoded_payloads, report
-from abiloom.schema import LOG_SCHEMA
-from abiloom.sources.event_tables import read_envelopes, write_parquet_tables
-from abiloom.sources.keyed_table import KeyedTable
-
-_RAW_COLUMNS = (
-    StructType().add("reason", StringType()).add(LOG_SCHEMA["data"]).add(LOG_SCHEMA["topics"])
-)
+from abiloom.plans.outputs import drop_decoded_payloads
 
 
 def split_by_event(labelled: DataFrame, folder: str) -> DataFrame:
@@ -57,73 +43,3 @@ def decode_through_proxies(
     bound, _ = together(logs.sparkSession, bind, lambda: index.for_decoding(into_tables=False))
     outcomes = clustered(drop_decoded_payloads(decode_logs(bound, index)), "status", "event")
     return save_table(outcomes, f"{out}/outcomes", ["status", "event"])
-
-
-def decode_chain(
-    logs: DataFrame, transactions: DataFrame, registry: DataFrame, out: str, checksum: bool = False
-) -> DataFrame:
-    """Decode all logs into one typed Parquet table per event definition, shared by all contracts.
-
-    Each run writes its tables to a new folder under ``tables`` and, once all logs are accounted
-    for, replaces the ``catalogue``, which gives each table's ``location``. Readers thus switch from
-    one complete set to the next. Logs that weren't decoded stay raw in the tables ``unknown`` and
-    ``failed`` of that folder, which the report ``undecoded`` points to. Returns the catalogue.
-    """
-    spark, folder = logs.sparkSession, f"{out}/tables/{uuid.uuid4().hex}"
-    index = EventIndex.by_address(registry)
-    routed = _with_raw_tables(decode_logs(logs, index, ["cells"], checksum))
-    write_parquet_tables(with_envelope(attach_sender(routed, transactions, "left")), folder)
-
-    contents, n_logs = together(spark, lambda: materialize(_contents(spark, folder)), logs.count)
-    check_conservation(n_logs, contents, weight="n_logs")
-    undecoded = contents.where(F.col("status") != "decoded").drop("table_name")
-    listed = _definitions(index).join(contents.drop("status"), "table_name")
-    catalogue, _ = together(
-        spark,
-        lambda: KeyedTable(spark, f"{out}/catalogue", ["table_name"]).replace(listed),
-        lambda: report(undecoded, out, "undecoded"),
-    )
-    return catalogue
-
-
-def _with_raw_tables(outcomes: DataFrame) -> DataFrame:
-    """Send each undecoded log to a table named after its status, so that one write takes all."""
-    decoded = F.col("status") == "decoded"
-    own_table = F.struct("table.name", "table.column_types")
-    raw_table = F.struct(
-        F.col("status").alias("name"), F.lit(types_to_json(_RAW_COLUMNS)).alias("column_types")
-    )
-    raw_cells = F.array("reason", "data", F.to_json("topics"))
-    return outcomes.withColumns(
-        {
-            "table": F.when(decoded, own_table).otherwise(raw_table),
-            "cells": F.when(decoded, F.col("cells")).otherwise(raw_cells),
-        }
-    )
-
-
-def _contents(spark: SparkSession, folder: str) -> DataFrame:
-    """What each written table holds, counted from its files."""
-    name = F.col("table_name")
-    tables = read_envelopes(spark, folder).groupBy(F.col("table").alias("table_name"))
-    return tables.agg(
-        F.count("*").alias("n_logs"),
-        F.count_if(F.isnull("msg_sender")).alias("n_without_sender"),
-        F.count_distinct("address").alias("n_contracts"),
-        F.min("blockNumber").alias("first_block"),
-        F.max("blockNumber").alias("last_block"),
-    ).withColumns(
-        {
-            "status": F.when(name.isin(*STATUSES), name).otherwise("decoded"),
-            "location": F.concat(F.lit(f"{folder}/table="), name),
-        }
-    )
-
-
-def _definitions(index: EventIndex) -> DataFrame:
-    return index.for_decoding(into_tables=True).definitions.table.select(
-        F.col("table.name").alias("table_name"),
-        "table.signature",
-        "table.indexed_flags",
-        F.array_join("table.column_names", ",").alias("column_names"),
-    )

@@ -81,6 +81,7 @@ def preprocess(
 
 
 def write_labelled_logs(labelled: DataFrame, folder: str) -> None:
+    """Write labelled logs as CSV with headers, a folder per export, replacing earlier output."""
     rows = csv_logs.topics_as_text(labelled.select(*_LABELLED_COLUMNS))
     csv_logs.write_csv(replacing(rows, ["export_name"]), folder)
 

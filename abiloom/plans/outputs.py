@@ -56,6 +56,7 @@ def drop_decoded_payloads(decoded: DataFrame) -> DataFrame:
 
 
 def read_outcomes(spark: SparkSession, out: str) -> DataFrame:
+    """Every log that a decoding job has stored in ``out``, with its ``owner`` and ``status``."""
     return spark.read.schema(_OUTCOME_SCHEMA).parquet(make_dir(spark, f"{out}/outcomes"))
 
 
@@ -73,5 +74,6 @@ def check_conservation(n_logs: int, outcomes: DataFrame, weight: str | None = No
 
 
 def report(rows: DataFrame, out: str, name: str) -> DataFrame:
+    """Store a table for people to read as ``reports/{name}``, and return it."""
     logger.info("writing report %s/reports/%s", out, name)
     return save_table(rows, f"{out}/reports/{name}")

@@ -12,7 +12,11 @@ from abiloom.sources.tables import Tables
 
 
 def event_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and list every event of every ABI with its signature and topic hash."""
+    """Store and list every event of every ABI with its signature and topic hash.
+
+    One row per entry of type event, so repeated, overloaded and anonymous events each get theirs.
+    Keys stay as they are stored.
+    """
     out = work_dir(spark, "catalogue")
     return registry_upkeep.publish_catalogue(_registry(spark, data_dir), out).select(
         "abi_key", "entry_index", "event", "signature", "topic0", "indexed_flags", "anonymous"
@@ -20,76 +24,128 @@ def event_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def abi_event_arguments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ABI's event and argument names: of all events, and of Transfer and Approval alone."""
+    """Each ABI's event and argument names: of all events, and of Transfer and Approval alone.
+
+    Two rows per usable ABI, with the ``scope`` 'all' or 'target'. The sorted lists show what a
+    contract's tables will be called and hold before any log is read.
+    """
     scopes = {"all": None, "target": ["Transfer", "Approval"]}
     return catalogue.event_args(_registry(spark, data_dir), scopes)
 
 
 def event_table_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The argument columns of every event's table, derived from its ABI."""
+    """The argument columns of every event's table, derived from its ABI.
+
+    One row per ABI entry and column. Indexed inputs come first, tuples are replaced by their
+    members, and a name that would clash is replaced by its path.
+    """
     return catalogue.table_schemas(_catalogue(spark, data_dir))
 
 
 def audit_abi_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each entry for an unusable ABI, a bad checksum and a spelling that hides it."""
+    """Check each entry for an unusable ABI, a bad checksum and a spelling that hides it.
+
+    The registry is edited by hand. A key whose letter case isn't its checksum may be a typing
+    error, and an entry is ``shadowed``, and never used, if another spelling of its address sorts
+    first.
+    """
     return catalogue.audit_registry(_registry(spark, data_dir))
 
 
 def signature_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One lookup from topic hash to signature over all ABIs, with each hash's layouts ranked."""
+    """One lookup from topic hash to signature over all ABIs, with each hash's layouts ranked.
+
+    A hash doesn't say which inputs are indexed, so there is one row per signature and indexed
+    flags. ``place`` ranks them by the number of ABIs that declare them.
+    """
     return catalogue.signature_directory(_catalogue(spark, data_dir)).select(
         "signature", "indexed_flags", "topic0", "n_topics", "n_abis", "ambiguous", "place"
     )
 
 
 def abi_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the ABIs that declare the same events, so that one can serve many contracts."""
+    """Group the ABIs that declare the same events, so that one can serve many contracts.
+
+    One row per ABI with a non-anonymous event. Only signatures and indexed flags count; order,
+    repeats, argument names and functions don't.
+    """
     return families.abi_families(_catalogue(spark, data_dir))
 
 
 def similar_abi_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of families that share at least three quarters of their events, such as forks."""
+    """Pairs of families that share at least three quarters of their events, such as forks.
+
+    ``similarity`` is the number of events in both over the number in either. Every such pair is
+    found, once, without comparing all families with each other.
+    """
     return families.similar_families(_catalogue(spark, data_dir))
 
 
 def missing_abis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The emitting contracts whose ABI still has to be fetched, with the logs at stake."""
+    """The emitting contracts whose ABI still has to be fetched, with the logs at stake.
+
+    One row per contract whose entry is 'absent' or 'unusable', with the number of its log rows and
+    their first and last block.
+    """
     data = Tables(spark, data_dir)
     return gaps.missing_abis(data.logs, data.registry)
 
 
 def plan_abi_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The few missing ABIs whose fetch would explain events that no known ABI declares."""
+    """The few missing ABIs whose fetch would explain events that no known ABI declares.
+
+    One row per contract to fetch, with the topic hashes credited to it and the logs on the whole
+    chain that they would explain. Fetch by ``n_logs``, largest first.
+    """
     return gaps.abis_worth_fetching(Tables(spark, data_dir).logs, _registry(spark, data_dir))
 
 
 def find_stale_abis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The contracts whose logs have stopped decoding, so that their ABI should be fetched again."""
+    """The contracts whose logs have stopped decoding, so that their ABI should be fetched again.
+
+    One row per contract with a decoded log that was followed by three or more unknown or failed
+    ones and by no other.
+    """
     data = Tables(spark, data_dir)
     return gaps.stale_abis(data.spread_logs, EventIndex.by_address(data.registry))
 
 
 def fill_abi_cache(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The registry with its gaps filled from saved explorer answers."""
+    """The registry with its gaps filled from saved explorer answers.
+
+    An address without a usable ABI takes the earliest answer that holds one, which ``response_id``
+    names. Usable entries never change, and error pages add nothing.
+    """
     data = Tables(spark, data_dir)
     return registry_upkeep.fill_cache(data.registry, data.responses, work_dir(spark, "fill"))
 
 
 def apply_abi_edits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The registry after all hand-made edits."""
+    """The registry after all hand-made edits.
+
+    The result is that of applying the edits one by one in order of time. An edit that may not
+    overwrite only adds a key that is absent. ``edit_id`` names the edit that last set an entry.
+    """
     data = Tables(spark, data_dir)
     return registry_upkeep.edit_registry(data.registry, data.edits, work_dir(spark, "edit"))
 
 
 def import_abi_cache_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The registry merged from the analysts' own cache files."""
+    """The registry merged from the analysts' own cache files.
+
+    One row per key, from the last file by name that has a usable ABI for it. A broken file is
+    reported and adds nothing.
+    """
     folder = restore_files(Tables(spark, data_dir).cache_files, work_dir(spark, "caches"))
     imported = registry_upkeep.import_cache_files(spark, folder, work_dir(spark, "import"))
     return imported.select("abi_key", "file_name", "abi_json", "n_entries", "n_events", "n_files")
 
 
 def export_abi_cache_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the usable ABIs as cache files for editing by hand, and list what those files hold."""
+    """Write the usable ABIs as cache files for editing by hand, and list what those files hold.
+
+    One row per key, with its entries and events counted from the written files.
+    """
     exported = registry_upkeep.export_cache_files(
         Tables(spark, data_dir).registry, work_dir(spark, "export")
     )

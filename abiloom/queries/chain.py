@@ -3,17 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from abiloom.common.staging import work_dir
-from abiloom.common.tuning import spread
+from abiloom.common.staging import materialize, work_dir
+from abiloom.common.tuning import spread, together
 from abiloom.operators import audits, catalogue, columns, decoding, logs, recovery
 from abiloom.operators.labelling import EventIndex, first_topic, label_events
-from abiloom.plans import backfills, chain
+from abiloom.operators.registry import apply_edits
+from abiloom.plans import backfills, chain, chain_tables
 from abiloom.schema import CHAIN_ORDER
 from abiloom.sources.tables import Tables
 
 
 def label_chain_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name every log's event by its own contract's ABI, and store the logs apart by event."""
+    """Name every log's event by its own contract's ABI, and store the logs apart by event.
+
+    One row per log row. Only the first topic is looked at, and proxies aren't followed. A log that
+    the ABI doesn't name is 'Unknown'.
+    """
     data = Tables(spark, data_dir)
     return chain.label_chain(data.logs, data.registry, work_dir(spark, "label")).select(
         *CHAIN_ORDER, F.lower("address").alias("address"), first_topic().alias("topic0"), "event"
@@ -21,13 +26,21 @@ def label_chain_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logs and contracts per event name, largest first."""
+    """Logs and contracts per event name, largest first.
+
+    'Unknown' has its own row and repeats count, so the rows add up to the whole table and show how
+    much of it the registry explains.
+    """
     data = Tables(spark, data_dir)
     return logs.event_counts(label_events(data.logs, EventIndex.by_address(data.registry)))
 
 
 def relabel_after_abi_edits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the labelled logs, backfill them after the ABI edits, and list the changed labels."""
+    """Store the labelled logs, backfill them after the ABI edits, and list the changed labels.
+
+    One row per distinct log whose label changed, to or from 'Unknown'. Only those rows are written
+    again.
+    """
     data = Tables(spark, data_dir)
     changed = backfills.relabel(data.logs, data.registry, data.edits, work_dir(spark, "relabel"))
     return changed.selectExpr(
@@ -36,67 +49,120 @@ def relabel_after_abi_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_all_arguments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every value of every log that fits its event, as one long table of exact text."""
+    """Every value of every log that fits its event, as one long table of exact text.
+
+    One row per value, with a ``path`` such as ``calls[2].body``, so that any argument of any event
+    can be searched without knowing its table. Repeated logs stay.
+    """
     data = Tables(spark, data_dir)
     return decoding.argument_rows(data.spread_logs, EventIndex.by_address(data.registry))
 
 
 def decode_checksummed_arguments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The long table of values with every address, however nested, spelled as wallets show it."""
+    """The long table of values with every address, however nested, spelled as wallets show it.
+
+    The rows are those of ``decode_all_arguments``. Only values of type address change, and only in
+    letter case.
+    """
     data = Tables(spark, data_dir)
     index = EventIndex.by_address(data.registry)
     return decoding.argument_rows(data.spread_logs, index, checksum=True)
 
 
 def decode_all_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write one typed table per event definition, and list the tables."""
+    """Write one typed table per event definition, and list the tables.
+
+    Contracts that declare an event alike share its table. One row per table, with its logs,
+    contracts and blocks as counted from the written files.
+    """
+    data, out = Tables(spark, data_dir), work_dir(spark, "chain")
+    tables = chain_tables.decode_chain(data.spread_logs, data.transactions, data.registry, out)
+    counts = ("n_logs", "n_without_sender", "n_contracts", "first_block", "last_block")
+    return tables.select(*chain_tables.DEFINITION, "table_name", *counts)
+
+
+def redecode_after_abi_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the typed tables, then retry the logs that were set aside with the edited registry.
+
+    A better registry thus adds to the tables without the chain being decoded again. One row per
+    table, with its logs and blocks after both steps.
+    """
     data, out = Tables(spark, data_dir), work_dir(spark, "chain")
-    tables = chain.decode_chain(data.spread_logs, data.transactions, data.registry, out)
-    definition = ["signature", "indexed_flags", "column_names"]
-    return tables.select(*definition, *tables.drop(*definition, "location").columns)
+    chain_tables.decode_chain(data.spread_logs, data.transactions, data.registry, out)
+    return chain_tables.retry_undecoded(spark, apply_edits(data.registry, data.edits), out)
 
 
 def decode_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine and list the named logs that don't fit their ABI, with the reason."""
+    """Quarantine and list the named logs that don't fit their ABI, with the reason.
+
+    One row per log row. The reason is the first that holds of bad_hex, topic_count, short_data,
+    bad_offset, bad_padding and bad_utf8.
+    """
     data, out = Tables(spark, data_dir), work_dir(spark, "failures")
     failed = chain.quarantine_failures(data.spread_logs, data.registry, out)
     return failed.select(*CHAIN_ORDER, F.lower("address").alias("address"), "event", "reason")
 
 
 def decode_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per contract, how many logs decode, stay unknown or fail."""
+    """Per contract, how many logs decode, stay unknown or fail.
+
+    Many failures suggest a wrong ABI, and many unknown topics an incomplete one or a proxy.
+    Repeated logs count each time.
+    """
     data = Tables(spark, data_dir)
     return decoding.decode_coverage(data.spread_logs, EventIndex.by_address(data.registry))
 
 
 def recover_unknown_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode 'Unknown' logs with events borrowed from other contracts' ABIs."""
+    """Decode 'Unknown' logs with events borrowed from other contracts' ABIs.
+
+    One row per distinct log that fits some known layout of its topic hash. The most widely declared
+    of them is used, and ``n_candidates`` says how many would have fitted.
+    """
     data = Tables(spark, data_dir)
     events = catalogue.event_catalogue(spread(data.registry, "abi_key"))
-    directory = catalogue.signature_directory(events)
     index = EventIndex.by_address(data.registry)
+    directory, _ = together(
+        spark, lambda: materialize(catalogue.signature_directory(events)), lambda: index.names
+    )
     return recovery.recover_unknown_logs(data.spread_logs, index, directory)
 
 
 def suggest_shared_abi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each contract without an ABI, the keyword ABI that decodes most of its logs."""
+    """For each contract without an ABI, the keyword ABI that decodes most of its logs.
+
+    A log only counts for a keyword if it fits one of its events, not if it merely has the hash. The
+    keyword is null where no log fits any.
+    """
     data = Tables(spark, data_dir)
     return recovery.suggest_shared_abi(data.logs, data.registry)
 
 
 def decode_anonymous_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode logs without a topic hash where their shape leaves only one anonymous event."""
+    """Decode logs without a topic hash where their shape leaves only one anonymous event.
+
+    One row per distinct 'Unknown' log that fits exactly one anonymous event of its contract's ABI.
+    A log that fits several is left alone rather than guessed at.
+    """
     data = Tables(spark, data_dir)
     return recovery.decode_anonymous(data.logs, data.registry)
 
 
 def audit_block_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Blocks with gaps in their logs, repeated logs or missing transactions."""
+    """Blocks with gaps in their logs, repeated logs or missing transactions.
+
+    One row per block to load again. A gap is an index below the block's highest without a log; an
+    orphan is a log that an export would lose for want of its transaction.
+    """
     data = Tables(spark, data_dir)
     return audits.incomplete_blocks(data.logs, data.transactions)
 
 
 def checksum_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every transaction's sender in EIP-55 spelling."""
+    """Every transaction's sender in EIP-55 spelling.
+
+    One row per transaction. Wallets and explorers show addresses this way, with a checksum in their
+    letter case.
+    """
     senders = Tables(spark, data_dir).transactions.selectExpr("hash", "from_address AS sender")
     return columns.checksum_addresses(senders, ["sender"])

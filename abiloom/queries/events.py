@@ -31,24 +31,40 @@ TALLIED = "Tallied(uint16[3] weights, address[] voters, uint32[][] rounds, strin
 
 
 def token_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every token transfer with its parties, exact amount, sender and time."""
+    """Every token transfer with its parties, exact amount, sender and time.
+
+    One row per log row of any contract that fits the three-topic Transfer and has a transaction.
+    The sender is the transaction's, who need not be the payer.
+    """
     data = Tables(spark, data_dir)
     transfers = attach_sender(decode_event(data.logs, TRANSFER), data.transactions)
     return project_envelope(transfers, "args.*")
 
 
 def decode_indexed_arguments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Routed events, whose arguments lie mostly in the topics, two of them only as hashes."""
+    """Routed events, whose arguments lie mostly in the topics, two of them only as hashes.
+
+    An indexed string or tuple is logged as its hash, so ``route`` and ``via`` can be matched but
+    not read. One row per log row that fits.
+    """
     return _arguments(spark, data_dir, ROUTED)
 
 
 def decode_static_arguments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Configured events: an address, a bool, fixed bytes and narrow integers."""
+    """Configured events: an address, a bool, fixed bytes and narrow integers.
+
+    Each gets the narrowest Spark type that holds all its values. One row per log row that fits; a
+    value beyond its declared width doesn't.
+    """
     return _arguments(spark, data_dir, CONFIGURED)
 
 
 def decode_wide_integers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unsigned and signed 256-bit amounts as exact text, and as a number where they fit one."""
+    """Unsigned and signed 256-bit amounts as exact text, and as a number where they fit one.
+
+    One row per log row that fits Approval or Adjusted. ``amount_decimal`` is null beyond 38 digits;
+    nothing is ever rounded.
+    """
     logs = Tables(spark, data_dir).logs
     columns = (*CHAIN_ORDER, F.lower("address").alias("address"), "event", "args.amount")
     amounts = union_logs(*[decode_event(logs, e).select(*columns) for e in (APPROVAL, ADJUSTED)])
@@ -56,31 +72,47 @@ def decode_wide_integers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_transfers_as_decimals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every log with the Transfer hash: its numeric amount, or the reason why it has none."""
+    """Every log with the Transfer hash: its numeric amount, or the reason why it has none.
+
+    This suits tools that can't add up text. An amount beyond 38 digits has the reason 'overflow'.
+    """
     logs = Tables(spark, data_dir).spread_logs
     decoded = decode_event(logs, TRANSFER, wide_ints="decimal", on_error="keep")
     return decoded.select(*CHAIN_ORDER, F.lower("address").alias("address"), "args.*", "reason")
 
 
 def decode_dynamic_arguments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Relayed events, with text and bytes of any length, as they come back from a CSV table."""
+    """Relayed events, with text and bytes of any length, as they come back from a CSV table.
+
+    Quotes, commas, line breaks and empty text all survive the file. One row per log row that fits.
+    """
     relayed, folder = _arguments(spark, data_dir, RELAYED), work_dir(spark, "relayed")
     write_csv(replacing(relayed), folder)
     return read_csv(spark, folder, relayed.schema)
 
 
 def decode_array_arguments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tallied events, with fixed, dynamic and nested arrays in one row per log."""
+    """Tallied events, with fixed, dynamic and nested arrays in one row per log.
+
+    Empty arrays are empty lists. One bad element means that the whole log doesn't fit.
+    """
     return _arguments(spark, data_dir, TALLIED)
 
 
 def decode_tuple_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batch events, with an array of structs of varying length in one row per log."""
+    """Batch events, with an array of structs of varying length in one row per log.
+
+    Structs inside an array stay structs. One bad element means that the whole log doesn't fit.
+    """
     return _arguments(spark, data_dir, BATCH)
 
 
 def flatten_struct_arguments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Matched events, with nested structs lifted into columns although their names clash."""
+    """Matched events, with nested structs lifted into columns although their names clash.
+
+    The two amounts, and the argument called blockNumber, are named by their paths, so no value
+    overwrites another. One row per log row that fits.
+    """
     matched = with_envelope(decode_event(Tables(spark, data_dir).logs, MATCHED))
     return flatten_structs(matched.select("args", "logIndex", "address", "blockNumber"))
 

@@ -19,27 +19,41 @@ from abiloom.sources import csv_logs, shards
 from abiloom.sources.archives import restore_lines
 from abiloom.sources.lines import sound_lines
 from abiloom.sources.tables import Tables
-from abiloom.streaming.labelling import decode_incremental, label_incremental
+from abiloom.streaming.decoding import decode_incremental
+from abiloom.streaming.labelling import label_incremental
 
 SHARED_ABI = "erc20"
 _ARCHIVE_ORDER = ("export_name", "file_name", "line_no")
 
 
 def export_contract_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the watched contracts' logs with their senders, and return what the shards hold."""
+    """Export the watched contracts' logs with their senders, and return what the shards hold.
+
+    This is how a team takes a few contracts out of the warehouse. One row per contract name and log
+    row: repeats stay, and a log whose transaction is missing is left out.
+    """
     data, out = Tables(spark, data_dir), work_dir(spark, "export")
     return exports.export_contracts(data.watched, data.logs, data.transactions, out)
 
 
 def label_export_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage one: every sound line of every shard, with the name of its event."""
+    """Stage one: every sound line of every shard, with the name of its event.
+
+    Files of any suffix are read, and broken lines are reported instead of stopping the job. Text is
+    kept as it was downloaded. A log that its own contract's ABI doesn't name is 'Unknown'.
+    """
     data, out = Tables(spark, data_dir), work_dir(spark, "label")
     labelled = exports.preprocess(spark, restored_shards(data), data.registry, out)
     return labelled.select("export_name", *LOG_FIELDS, "event")
 
 
 def decode_exports_to_event_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both stages: one CSV table per export and event. Returns the decoded logs."""
+    """Both stages: one CSV table per export and event. Returns the decoded logs.
+
+    One row per log that fits its event, with its values in declared order and its metadata in
+    uniform hex. Copies of a transaction may disagree about time and sender, so within an export all
+    take those of its first named log.
+    """
     data, out = Tables(spark, data_dir), work_dir(spark, "decode")
     exports.preprocess(spark, restored_shards(data), data.registry, out)
     outcomes = exports.decode_all(spark, f"{out}/labelled", data.registry, out)
@@ -48,19 +62,31 @@ def decode_exports_to_event_tables(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def consolidate_shards_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy each export's ``.json`` shards to CSV unless a line is broken. Returns the verdicts."""
+    """Copy each export's ``.json`` shards to CSV unless a line is broken. Returns the verdicts.
+
+    A download with one broken line may have lost others, so such an export is 'aborted' as a whole,
+    with the first ``bad_file`` named. One row per export.
+    """
     source = restored_shards(Tables(spark, data_dir))
     return exports.consolidate_to_csv(spark, source, work_dir(spark, "strict"))
 
 
 def label_csv_with_shared_abi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sound line of the CSV files, labelled with the shared token ABI."""
+    """Every sound line of the CSV files, labelled with the shared token ABI.
+
+    Token contracts all emit the same events, so the registry's 'erc20' entry serves them whatever
+    their address. Each file's own header says which cell is which.
+    """
     data, out = Tables(spark, data_dir), work_dir(spark, "label")
     return label_incremental(spark, restored_csv(data), data.registry, SHARED_ABI, out)
 
 
 def decode_csv_with_shared_abi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label the CSV files, then decode them into one table per event. Returns the decoded logs."""
+    """Label the CSV files, then decode them into one table per event. Returns the decoded logs.
+
+    Both stages use the registry's 'erc20' entry and work piece by piece. Logs that don't fit, such
+    as transfers of collectibles, are quarantined. Time and sender are each line's own.
+    """
     data = Tables(spark, data_dir)
     first, second = work_dir(spark, "label"), work_dir(spark, "decode")
     label_incremental(spark, restored_csv(data), data.registry, SHARED_ABI, first)
@@ -69,7 +95,11 @@ def decode_csv_with_shared_abi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watched_contracts_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export, label and decode the watched contracts. Returns the outcome of each exported log."""
+    """Export, label and decode the watched contracts. Returns the outcome of each exported log.
+
+    A contract is read with the ABI of its keyword, if it has one, and else with that of its
+    address. ``status`` is decoded, unknown or failed, and only decoded logs have ``arg_values``.
+    """
     data, out = Tables(spark, data_dir), work_dir(spark, "watched")
     return run_watched(data.watched, data.logs, data.transactions, data.registry, out).selectExpr(
         "owner AS contract_name",
@@ -84,30 +114,50 @@ def watched_contracts_end_to_end(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def rejected_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine and list the shard lines that can't be loaded, with their file and the reason."""
+    """Quarantine and list the shard lines that can't be loaded, with their file and the reason.
+
+    One row per line, unchanged, as 'blank', 'not_object' or 'bad_field'. Together with the lines
+    that load they make up every line, so nothing is dropped unseen.
+    """
     source = restored_shards(Tables(spark, data_dir))
     return exports.quarantine_rejected(spark, source, work_dir(spark, "rejects"))
 
 
 def shard_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit a download: lines per shard, and how many of them load."""
+    """Audit a download: lines per shard, and how many of them load.
+
+    One row per file, empty ones included, since those may be downloads that failed.
+    ``has_json_suffix`` tells whether the strict load would read the file.
+    """
     return shards.line_counts(spark, restored_shards(Tables(spark, data_dir)))
 
 
 def csv_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit the CSV files: rows, unsound rows, and the chunks that each stage would fill."""
+    """Audit the CSV files: rows, unsound rows, and the chunks that each stage would fill.
+
+    One row per file, and one with a null name for all of them. Every line after the first counts as
+    a row. Chunks have 100,000 rows for labelling and 500,000 for decoding.
+    """
     archive = Tables(spark, data_dir).csv_lines
     return csv_logs.row_counts(archive, label_chunks=100_000, decode_chunks=500_000)
 
 
 def convert_csv_to_dated_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the CSV files into a typed table stored by day, and return it."""
+    """Turn the CSV files into a typed table stored by day, and return it.
+
+    Hex is put in lower case and times become instants, so that the archive can be joined and read
+    by UTC day. Rows with an unreadable time are kept, without a date.
+    """
     source = restored_csv(Tables(spark, data_dir))
     return exports.convert_csv(spark, source, work_dir(spark, "dated"))
 
 
 def union_log_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Warehouse logs, JSON shards and CSV files under one schema, with each row's ``source``."""
+    """Warehouse logs, JSON shards and CSV files under one schema, with each row's ``source``.
+
+    Nothing is merged or respelled, so the sources can be compared. Broken lines are skipped, and
+    fields that a source lacks are null.
+    """
     data = Tables(spark, data_dir)
     sources = {
         "warehouse": data.logs,
@@ -119,13 +169,21 @@ def union_log_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_export_contract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The contract that each export belongs to, and how many of its logs are another's."""
+    """The contract that each export belongs to, and how many of its logs are another's.
+
+    An export is taken to be that of its first log in chain order. Unless ``n_other_logs`` is 0,
+    that one contract's ABI may not be enough for it.
+    """
     exported = _exported(Tables(spark, data_dir))
     return logs.infer_contract(exported, [*CHAIN_ORDER, *_ARCHIVE_ORDER], within=["export_name"])
 
 
 def transaction_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One time, date and sender per transaction in the exports: those of its first line."""
+    """One time, date and sender per transaction in the exports: those of its first line.
+
+    Lines are ordered by the chain and then by file. The first one counts even where it has no
+    sender or an unreadable time, so the result doesn't depend on how the rows arrive.
+    """
     exported = normalize_hex(_exported(Tables(spark, data_dir)))
     context = logs.tx_context(exported, [*CHAIN_ORDER, *_ARCHIVE_ORDER])
     return add_block_date(add_unix_time(context), "yyyy-MM-dd").select(
@@ -134,14 +192,22 @@ def transaction_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_exports_into_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the warehouse's logs, merge the exports in, and return the table with each log once."""
+    """Store the warehouse's logs, merge the exports in, and return the table with each log once.
+
+    The warehouse has precedence: an export only adds logs that the table lacks and fills in missing
+    senders. ``origin`` says where each row first came from.
+    """
     data, out = Tables(spark, data_dir), work_dir(spark, "merge")
     exported = _exported(data)
     return backfills.merge_exports(exported, _ARCHIVE_ORDER, data.logs, data.transactions, out)
 
 
 def reconcile_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logs that are missing from an export or from the warehouse, or that differ between them."""
+    """Logs that are missing from an export or from the warehouse, or that differ between them.
+
+    One row per export and log with a ``finding``: 'export_only', 'warehouse_only' or 'differs'.
+    Each side only answers for the blocks that it covers.
+    """
     data = Tables(spark, data_dir)
     return audits.reconcile_exports(_exported(data), data.logs, _ARCHIVE_ORDER)
 

@@ -7,90 +7,157 @@ from abiloom.sources.tables import Tables
 
 
 def token_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact net balance of every account in every token."""
+    """The exact net balance of every account in every token.
+
+    One row per token and account, except the zero address. Repeated logs count once. History may
+    start midway, so a balance can be negative.
+    """
     return tokens.balances(_transfers(spark, data_dir))
 
 
 def daily_balance_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's daily change and closing balance per token."""
+    """Each account's daily change and closing balance per token.
+
+    One row per token, account and UTC day with a transfer. An account's last closing balance is its
+    balance in ``token_balances``.
+    """
     return tokens.balance_history(_transfers(spark, data_dir))
 
 
 def top_token_holders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten largest holders of each token and their share of all holdings."""
+    """The ten largest holders of each token and their share of all holdings.
+
+    Holders are the accounts with a positive balance. They are ranked by its exact value, and on a
+    tie by address.
+    """
     return tokens.top_holders(token_balances(spark, data_dir), k=10)
 
 
 def daily_token_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily volume, minting, burning and running supply change per token."""
+    """Daily volume, minting, burning and running supply change per token.
+
+    One row per token and UTC day with a transfer. What the zero address pays is minted and what it
+    receives is burned.
+    """
     return tokens.daily_flows(_transfers(spark, data_dir))
 
 
 def open_allowances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spending approvals that still stand, with unlimited ones flagged."""
+    """The spending approvals that still stand, with unlimited ones flagged.
+
+    One row per token, owner and spender whose last approval isn't zero. Unlimited ones put all of
+    an owner's tokens at risk. Logs don't show how much of an allowance was spent.
+    """
     return tokens.open_allowances(Tables(spark, data_dir).logs)
 
 
 def collectible_owners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current owner of every non-fungible token."""
+    """The current owner of every non-fungible token.
+
+    One row per contract and token id that wasn't burned, with the payee of its last transfer.
+    """
     return tokens.collectible_owners(tokens.collectible_transfers(Tables(spark, data_dir).logs))
 
 
 def multi_token_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Net holdings in multi-token contracts, from single and batch transfers."""
+    """Net holdings in multi-token contracts, from single and batch transfers.
+
+    One row per contract, token id and account whose balance isn't zero. A batch with more ids than
+    amounts, or fewer, is ignored.
+    """
     return tokens.multi_token_balances(Tables(spark, data_dir).logs)
 
 
 def sender_net_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each transaction's sender gained or lost per token."""
+    """What each transaction's sender gained or lost per token.
+
+    A trade may pass through many hands; this is what was left for the account that sent it. One row
+    per transaction and token that the sender paid or received.
+    """
     data = Tables(spark, data_dir)
     return tokens.sender_net_flows(tokens.transfers(data.spread_logs), data.transactions)
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typical and the large transfer sizes of each token."""
+    """The typical and the large transfer sizes of each token.
+
+    One row per token, with its exact number of transfers and estimates of their median, 90th and
+    99th percentile in raw units.
+    """
     return tokens.amount_quantiles(_transfers(spark, data_dir))
 
 
 def approx_busiest_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts with at least a thousandth of all appearances in transfers."""
+    """The accounts with at least a thousandth of all appearances in transfers.
+
+    These are the exchanges and routers that skew every other analysis. Each transfer is one
+    appearance of its payer and one of its payee; the zero address doesn't count.
+    """
     return tokens.busiest_accounts(_transfers(spark, data_dir), one_in=1000)
 
 
 def pool_price_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly open, high, low and close prices and volume per pool."""
+    """Hourly open, high, low and close prices and volume per pool.
+
+    A swap's price is amount1 over amount0, without signs and in raw units. Swaps with a zero amount
+    have none and are left out. Hours are UTC.
+    """
     return pools.price_candles(pools.swaps(Tables(spark, data_dir).logs))
 
 
 def swaps_with_prior_reserves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each swap with its pool's last reported reserves."""
+    """Each swap with its pool's last reported reserves.
+
+    ``pool_share`` sizes the trade against the pool. The report may be of any age, which
+    ``blocks_since`` gives; before a pool's first there is none.
+    """
     logs = Tables(spark, data_dir).logs
     return pools.with_prior_reserves(pools.swaps(logs), pools.reserves(logs))
 
 
 def sandwich_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Swaps that another trader front-ran and then reversed in the same block."""
+    """Swaps that another trader front-ran and then reversed in the same block.
+
+    One row per victim: the middle one of three successive swaps in a pool, from three transactions,
+    where one trader goes the same way before and the other way after.
+    """
     return pools.sandwiches(pools.swaps(Tables(spark, data_dir).logs))
 
 
 def transfer_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of accounts that are linked by token transfers."""
+    """Groups of accounts that are linked by token transfers.
+
+    One row per account. Small components are closed circles that never deal with the main network.
+    Minting and burning link nobody.
+    """
     return networks.components(_transfers(spark, data_dir))
 
 
 def account_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts ranked by their importance in the graph of token transfers."""
+    """Accounts ranked by their importance in the graph of token transfers.
+
+    One row per account. Scores are PageRank with damping 0.85, weighted by the number of transfers;
+    they sum to 1 and each is within 1% of its converged value.
+    """
     return networks.account_ranks(_transfers(spark, data_dir))
 
 
 def trace_watched_funds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where tokens paid out by the watched contracts could have gone."""
+    """Where tokens paid out by the watched contracts could have gone.
+
+    A trail runs through transfers of one token, each later than the one before. One row per token
+    and account reached, with the earliest transfer that reaches it.
+    """
     data = Tables(spark, data_dir)
     return networks.trace_funds(tokens.transfers(data.spread_logs), data.watched)
 
 
 def wash_trading_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of accounts that pass tokens or collectibles in circles."""
+    """Groups of accounts that pass tokens or collectibles in circles.
+
+    One row per member of a ring, with the ring's transfers, volume and senders. These are leads for
+    an analyst: busy accounts also close circles by chance.
+    """
     data = Tables(spark, data_dir)
     collectibles = tokens.collectible_transfers(data.logs)
     return rings.wash_trading_rings(_transfers(spark, data_dir), collectibles, data.transactions)

@@ -12,24 +12,40 @@ from abiloom.sources.tables import Tables
 
 
 def resolve_proxies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each contract's implementation from its proxy slots, following a beacon one hop."""
+    """Each contract's implementation from its proxy slots, following a beacon one hop.
+
+    One row per address in the snapshot. ``slot_rank`` says which well-known slot named the target.
+    It is null for a contract that is no proxy, which is its own implementation.
+    """
     data = Tables(spark, data_dir)
     return proxies.implementations(data.slots, data.beacons)
 
 
 def follow_proxy_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each proxy, the contract that finally holds the code, or that its chain is a cycle."""
+    """For each proxy, the contract that finally holds the code, or that its chain is a cycle.
+
+    Proxies may point at proxies, and only the last contract's ABI explains their logs. Chains of
+    any length are followed; ``hops`` counts their links.
+    """
     return proxies.follow_proxy_chains(resolve_proxies(spark, data_dir))
 
 
 def inherit_proxy_abis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The registry with each implementation's ABI stored under its proxies."""
+    """The registry with each implementation's ABI stored under its proxies.
+
+    A proxy emits its implementation's events, which its own ABI lacks. Only usable ABIs are taken,
+    and only over one hop. ``inherited_from`` marks the entries that changed.
+    """
     data, out = Tables(spark, data_dir), work_dir(spark, "inherit")
     return registry_upkeep.inherit_abis(data.registry, data.slots, data.beacons, out)
 
 
 def decode_through_proxies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcome of every log when each proxy is read with its current implementation's ABI."""
+    """The outcome of every log when each proxy is read with its current implementation's ABI.
+
+    One row per log row. ``abi_address`` says whose ABI was used. The snapshot is taken to hold for
+    all blocks; ``decode_by_abi_in_force`` follows upgrades instead.
+    """
     data, out = Tables(spark, data_dir), work_dir(spark, "proxied")
     logs = data.spread_logs
     return chain.decode_through_proxies(logs, data.registry, data.slots, data.beacons, out).select(
@@ -43,12 +59,21 @@ def decode_through_proxies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def proxy_upgrade_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which implementation each proxy had, and when."""
+    """Which implementation each proxy had, and when.
+
+    One row per distinct Upgraded log, numbered by ``version``. Each is in force until the proxy's
+    next; the last has no end.
+    """
     return upgrades.upgrade_history(upgrades.upgrades(Tables(spark, data_dir).logs))
 
 
 def decode_by_abi_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upgraded proxies' logs, each decoded with the implementation in force when it was emitted."""
+    """Upgraded proxies' logs, each decoded with the implementation in force when it was emitted.
+
+    One row per distinct log of a contract that has announced an upgrade. Events that the
+    implementation doesn't declare, and logs before the first upgrade, are read with the proxy's own
+    ABI.
+    """
     data = Tables(spark, data_dir)
     found = upgrades.upgrades(data.logs)
     involved = found.select(F.explode(F.array("proxy", "implementation")).alias("address"))
@@ -57,6 +82,10 @@ def decode_by_abi_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upgrade_event_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events that each upgrade added or removed."""
+    """The events that each upgrade added or removed.
+
+    Such changes start or end decoded tables, so their owners want to know. One row per upgrade and
+    event; upgrades with an unusable ABI on either side are skipped.
+    """
     history = proxy_upgrade_history(spark, data_dir)
     return upgrades.event_changes(history, Tables(spark, data_dir).registry)

@@ -12,10 +12,14 @@ _APPROVAL = "0x8c5be1e5ebec7d5bd14f71427d1e84f3dd0314c0f7b2291e5b200ac8c7c3b925"
 _SWAPPED = "0x75a5f7b63b274d9856cec6c3a9ce725cc6060c722c5d182edeccd66a17133275"
 _RESERVES = "0x1a155ce35557fc6443937e9a0d2793cfaf2f8c7ae16de025cfc0d808bfe08593"
 _UPGRADED = "0xbc7cd75a20ee27fd9adebab32041f755214dbc6bffa90cc0225b39da2e5c2d3b"
+_ADJUSTED = "0x1b41a20ecefc1b80a94508cfb8684a06d44a9824e07beedc40bc27b99098c91f"
+_CONFIGURED = "0x1a51dc9ff04f3b1c738e60e19cbe3df7aca9292e0c06090c2b1e2b8cc692d7eb"
+_MATCHED = "0xfb6dd75f69d7857dea33d65666d24a07f08141f2bc1808017d7de2c9271b0986"
+_ROUTED = "0xedee6669eedc2ef4ecec009a059c10935bfb51e8eab251c2a585bc2121babd04"
 
 _WORD = "[0-9a-f]{64}"
-_160_BITS = "0{24}[0-9a-f]{40}"
-_112_BITS = "0{36}[0-9a-f]{28}"
+_BOOL = "0{63}[01]"
+_BYTES4 = "[0-9a-f]{8}0{56}"
 _TIME = "strptime(left(block_timestamp, 19), '%Y-%m-%d %H:%M:%S')"
 
 
@@ -38,7 +42,29 @@ def _number(word: str, signed: bool = False) -> str:
     return f"list_reduce({bits}, lambda total, digit: total + total + digit)"
 
 
-_FIRST_WORD, _SECOND_WORD = "substr(data, 3, 64)", "substr(data, 67, 64)"
+def _unsigned(bits: int) -> str:
+    return f"0{{{64 - bits // 4}}}[0-9a-f]{{{bits // 4}}}"
+
+
+def _signed(bits: int) -> str:
+    padding = 64 - bits // 4
+    return f"(0{{{padding}}}[0-7]|f{{{padding}}}[89a-f])[0-9a-f]{{{bits // 4 - 1}}}"
+
+
+def _data_word(place: int) -> str:
+    return f"substr(data, {3 + 64 * place}, 64)"
+
+
+def _data_address(place: int) -> str:
+    return f"'0x' || lower(right({_data_word(place)}, 40))"
+
+
+def _usable(text: str) -> str:
+    return f"coalesce(json_array_length(try_cast({text} AS JSON)) > 0, false)"
+
+
+_FIRST_WORD, _SECOND_WORD = _data_word(0), _data_word(1)
+_160_BITS, _112_BITS = _unsigned(160), _unsigned(112)
 _ALL_TRANSFERS = f"""(
     SELECT *, address AS token, first_party AS payer, second_party AS payee,
            {_number(_FIRST_WORD)} AS amount
@@ -106,6 +132,49 @@ RESOLVED_PROXIES = f"""
               coalesce(nullif(lower(b.implementation), '{ZERO_ADDRESS}'), target)) AS implementation
     FROM best LEFT JOIN proxy_beacons b ON lower(b.beacon) = IF(slot_rank = 2, target, NULL)"""
 
+PROXY_CHAINS = f"""
+    WITH RECURSIVE proxies AS (SELECT * FROM ({RESOLVED_PROXIES}) WHERE slot_rank IS NOT NULL),
+    walks AS (
+        SELECT address, implementation, [address] AS visited FROM proxies
+        UNION ALL
+        SELECT w.address, p.implementation, list_append(visited, p.address)
+        FROM walks w JOIN proxies p ON p.address = w.implementation
+        WHERE NOT list_contains(visited, p.address))
+    SELECT address, ended.implementation AS final_implementation, len(visited)::INT AS hops,
+           visited IS NULL AS cyclic
+    FROM proxies LEFT JOIN (
+        SELECT * FROM walks WHERE implementation NOT IN (SELECT address FROM proxies)) ended
+    USING (address)"""
+
+_REGISTRY = f"""(
+    SELECT DISTINCT ON (key) {_KEY} AS key, abi_json, {_usable("abi_json")} AS usable
+    FROM abi_registry ORDER BY abi_key)"""
+
+MISSING_ABIS = f"""
+    SELECT lower(address) AS address, IF(key IS NULL, 'absent', 'unusable') AS reason,
+           count(*) AS n_logs, min(block_number) AS first_block, max(block_number) AS last_block
+    FROM chain_logs LEFT JOIN {_REGISTRY} ON key = lower(address)
+    WHERE usable IS NOT TRUE GROUP BY 1, 2"""
+
+FILLED_REGISTRY = f"""
+    WITH answers AS (
+        SELECT DISTINCT ON (key) lower(address) AS key, result ->> '$' AS abi_json, response_id
+        FROM (SELECT *, json_extract(try_cast(body AS JSON), 'result') AS result FROM abi_responses)
+        WHERE json_type(result) = 'VARCHAR' AND {_usable("result ->> '$'")}
+          AND lower(address) NOT IN (SELECT key FROM {_REGISTRY} WHERE usable)
+        ORDER BY fetched_at, response_id)
+    SELECT key AS abi_key, coalesce(a.abi_json, r.abi_json) AS abi_json, response_id
+    FROM {_REGISTRY} r FULL JOIN answers a USING (key)"""
+
+INHERITED_REGISTRY = f"""
+    WITH heirs AS (
+        SELECT address AS key, abi_json, implementation
+        FROM ({RESOLVED_PROXIES}) JOIN {_REGISTRY} r ON r.key = implementation
+        WHERE slot_rank IS NOT NULL AND usable)
+    SELECT key AS abi_key, coalesce(h.abi_json, r.abi_json) AS abi_json,
+           implementation AS inherited_from
+    FROM {_REGISTRY} r FULL JOIN heirs h USING (key)"""
+
 UPGRADE_HISTORY = f"""
     SELECT address AS proxy, row_number() OVER in_order AS version, first_party AS implementation,
            block_number AS from_block, log_index AS from_log_index, time AS from_time,
@@ -121,6 +190,42 @@ TOKEN_TRANSFERS = f"""
            from_address AS msg_sender, epoch(time)::BIGINT AS block_timestamp_unix
     FROM {_ALL_TRANSFERS} t JOIN chain_transactions ON hash = transaction_hash"""
 
+ROUTED_EVENTS = f"""
+    SELECT block_number, log_index, address, lower(topics[2]) AS route,
+           {_number("substr(topics[3], 3)", signed=True)}::TEXT::BIGINT AS shift,
+           lower(topics[4]) AS via, {_number(_FIRST_WORD)}::TEXT::BIGINT AS hops
+    FROM {_fitting(_ROUTED, [_WORD, _signed(32), _WORD], _unsigned(16))}"""
+
+_SETTINGS = [_160_BITS, _BOOL, _BYTES4, _unsigned(8), _signed(24), _unsigned(64), _signed(96)]
+CONFIGURED_EVENTS = f"""
+    SELECT block_number, log_index, address, {_data_address(0)} AS keeper,
+           right({_data_word(1)}, 1) = '1' AS active,
+           '0x' || lower(left({_data_word(2)}, 8)) AS selector,
+           {_number(_data_word(3))}::TEXT::BIGINT AS tier,
+           {_number(_data_word(4), signed=True)}::TEXT::BIGINT AS tick,
+           {_number(_data_word(5))}::TEXT::DECIMAL(38, 0) AS nonce,
+           {_number(_data_word(6), signed=True)}::TEXT::DECIMAL(38, 0) AS margin
+    FROM {_fitting(_CONFIGURED, [], "".join(_SETTINGS))}"""
+
+_ORDERS = [_160_BITS, _WORD, _160_BITS, _WORD, _unsigned(16), _160_BITS, _unsigned(32), _BOOL]
+MATCHED_EVENTS = f"""
+    SELECT {_data_address(0)} AS buyer, {_number(_data_word(1))}::TEXT AS args_bid_amount,
+           {_data_address(2)} AS seller, {_number(_data_word(3))}::TEXT AS args_ask_amount,
+           {_number(_data_word(4))}::TEXT::BIGINT AS bps, {_data_address(5)} AS payee,
+           {_number(_data_word(6))}::TEXT::BIGINT AS args_blockNumber,
+           right({_data_word(7)}, 1) = '1' AS arg3,
+           log_index AS logIndex, address, block_number AS blockNumber
+    FROM {_fitting(_MATCHED, [], "".join(_ORDERS))}"""
+
+WIDE_AMOUNTS = f"""
+    SELECT block_number, log_index, address, event, amount,
+           try_cast(amount AS DECIMAL(38, 0)) AS amount_decimal
+    FROM (SELECT *, 'Approval' AS event, {_number(_FIRST_WORD)}::TEXT AS amount
+          FROM {_fitting(_APPROVAL, [_160_BITS] * 2, _WORD)}
+          UNION ALL
+          SELECT *, 'Adjusted', {_number(_FIRST_WORD, signed=True)}::TEXT
+          FROM {_fitting(_ADJUSTED, [_160_BITS], _WORD + _BOOL + _BYTES4)})"""
+
 TOKEN_BALANCES = f"""
     SELECT token, account, sum(change)::TEXT AS balance,
            count(DISTINCT (block_number, log_index)) AS n_transfers, max(block_number) AS last_block
@@ -141,6 +246,33 @@ TOP_HOLDERS = f"""
     FROM ({TOKEN_BALANCES}) WHERE balance::DOUBLE > 0
     WINDOW holders AS (PARTITION BY token) QUALIFY place <= 10"""
 
+DAILY_FLOWS = f"""
+    SELECT token, block_date, n_transfers, moved::TEXT AS volume, created::TEXT AS minted,
+           destroyed::TEXT AS burned,
+           (sum(created - destroyed) OVER (PARTITION BY token ORDER BY block_date))::TEXT
+               AS supply_change
+    FROM (SELECT token, time::DATE AS block_date, count(*) AS n_transfers, sum(amount) AS moved,
+                 sum(IF(payer = '{ZERO_ADDRESS}', amount, 0::BIGNUM)) AS created,
+                 sum(IF(payee = '{ZERO_ADDRESS}', amount, 0::BIGNUM)) AS destroyed
+          FROM {_TRANSFERS} GROUP BY ALL)"""
+
+BUSIEST_ACCOUNTS = f"""
+    SELECT account, count(*) AS appearances FROM {_LEGS} WHERE account != '{ZERO_ADDRESS}'
+    GROUP BY account QUALIFY count(*) * 1000 >= sum(count(*)) OVER ()"""
+
+TRACED_FUNDS = f"""
+    WITH RECURSIVE sources AS (SELECT lower(address) FROM watched_contracts),
+    moves AS MATERIALIZED (
+        SELECT token, payer, payee, block_number, log_index FROM {_TRANSFERS}
+        WHERE amount::TEXT != '0' AND '{ZERO_ADDRESS}' NOT IN (payer, payee)),
+    trails AS (
+        SELECT * FROM moves WHERE payer IN (FROM sources)
+        UNION
+        SELECT m.* FROM trails t JOIN moves m ON m.token = t.token AND m.payer = t.payee
+        WHERE (m.block_number, m.log_index) > (t.block_number, t.log_index))
+    SELECT DISTINCT ON (token, payee) token, payee AS account, block_number, log_index
+    FROM trails WHERE payee NOT IN (FROM sources) ORDER BY block_number, log_index"""
+
 SENDER_NET_FLOWS = f"""
     SELECT transaction_hash, token, account AS msg_sender, sum(change)::TEXT AS net_amount,
            count(DISTINCT log_index) AS n_transfers
@@ -183,6 +315,22 @@ SWAPS_WITH_RESERVES = f"""
         FROM {_fitting(_RESERVES, [], _112_BITS * 2)}) r
     ON s.address = r.address AND (s.block_number, s.log_index) > (r.block_number, r.log_index)"""
 
+SANDWICHES = f"""
+    WITH swaps AS (
+        SELECT *, sign(amount0::DOUBLE) AS side,
+               row_number() OVER (PARTITION BY address, block_number ORDER BY log_index) AS turn
+        FROM {_SWAPS})
+    SELECT block_number, victim.log_index AS victim_index, address AS pool,
+           front.first_party AS attacker, victim.first_party AS victim,
+           front.log_index AS front_index, back.log_index AS back_index
+    FROM swaps victim
+    JOIN swaps front USING (address, block_number) JOIN swaps back USING (address, block_number)
+    WHERE front.turn = victim.turn - 1 AND back.turn = victim.turn + 1
+      AND front.first_party = back.first_party AND victim.first_party != front.first_party
+      AND victim.side != 0 AND front.side = victim.side AND back.side = -victim.side
+      AND front.transaction_hash != back.transaction_hash
+      AND victim.transaction_hash NOT IN (front.transaction_hash, back.transaction_hash)"""
+
 DAILY_ACTIVITY = f"""
     SELECT address, block_date, count(*) AS n_logs,
            count(DISTINCT transaction_hash) AS n_transactions,

@@ -1,4 +1,7 @@
-"""Backfills of the incremental jobs: the stored tables are replayed through them in batches."""
+"""Backfills of the incremental jobs: the stored tables are replayed through them in batches.
+
+No result depends on the order of arrival, on the size of the batches or on restarts.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +13,16 @@ from abiloom.operators.decoding import with_status
 from abiloom.queries.exports import restored_shards
 from abiloom.schema import CHAIN_ORDER
 from abiloom.sources.tables import Tables
-from abiloom.streaming import labelling, matching, totals
+from abiloom.streaming import decoding, labelling, matching, totals
 from abiloom.streaming.feeds import batch_size, replay
 
 
 def stream_label_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label each shard exactly once as it arrives, and return the labelled table."""
+    """Label each shard exactly once as it arrives, and return the labelled table.
+
+    The rows are those of ``label_export_shards``, each with its file. Broken lines are quarantined
+    and don't stop the stream.
+    """
     data, out = Tables(spark, data_dir), work_dir(spark, "stream")
     shards = restored_shards(data)
     files_per_batch = batch_size(spark, shards, "*/*")
@@ -23,9 +30,13 @@ def stream_label_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append arriving logs of the watched contracts to their event tables. Returns the decoded."""
+    """Append arriving logs of the watched contracts to their event tables. Returns the decoded.
+
+    One row per contract name and log row that fits its event. Named logs that don't fit are
+    quarantined with a reason.
+    """
     data, out = Tables(spark, data_dir), work_dir(spark, "stream")
-    outcomes = labelling.decode_watched(_feed(data.logs), data.watched, data.registry, out)
+    outcomes = decoding.decode_watched(_feed(data.logs), data.watched, data.registry, out)
     return with_status(outcomes, "decoded").selectExpr(
         "owner AS contract_name",
         "event",
@@ -36,13 +47,31 @@ def stream_decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_decode_all_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append arriving logs of all contracts to the typed tables of ``decode_all_contracts``.
+
+    This keeps those tables current without writing them anew. One row per table, with its logs and
+    blocks over all batches.
+    """
+    data, out = Tables(spark, data_dir), work_dir(spark, "stream")
+    logs = _feed(data.logs)
+    return decoding.decode_chain_incremental(logs, data.transactions, data.registry, out)
+
+
 def stream_dedup_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each log of an at-least-once feed exactly once, and return the table."""
+    """Store each log of an at-least-once feed exactly once, and return the table.
+
+    A copy is dropped however long after the first it comes, and a late log never is.
+    """
     return matching.store_once(_feed(Tables(spark, data_dir).logs), work_dir(spark, "stream"))
 
 
 def stream_attach_senders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair logs with transactions, whichever arrives first, and return the paired logs."""
+    """Pair logs with transactions, whichever arrives first, and return the paired logs.
+
+    One row per log row whose transaction has come. The others wait, across restarts and without a
+    time limit.
+    """
     data = Tables(spark, data_dir)
     logs, transactions = together(spark, lambda: _feed(data.logs), lambda: _feed(data.transactions))
     logs = parse_block_time(logs).select(
@@ -54,19 +83,29 @@ def stream_attach_senders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep hourly log counts per contract and event up to date, and return them."""
+    """Keep hourly log counts per contract and event up to date, and return them.
+
+    One row per UTC hour, contract and event, 'Unknown' included. A late log counts in its own hour,
+    and a repeated one each time.
+    """
     data = Tables(spark, data_dir)
     return totals.count_hourly(_feed(data.logs), data.registry, work_dir(spark, "stream"))
 
 
 def stream_token_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep exact token balances up to date despite late and repeated logs, and return them."""
+    """Keep exact token balances up to date despite late and repeated logs, and return them.
+
+    They equal those of ``token_balances``. A batch writes only the balances that it changes.
+    """
     logs = _feed(Tables(spark, data_dir).logs)
     return totals.keep_balances(logs, work_dir(spark, "stream")).drop("n_transfers")
 
 
 def stream_abi_edits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the registry current from edits that come late, twice or out of order, and return it."""
+    """Keep the registry current from edits that come late, twice or out of order, and return it.
+
+    Edits count in the order of their own times, so the result equals that of ``apply_abi_edits``.
+    """
     data = Tables(spark, data_dir)
     return totals.keep_registry(_feed(data.edits), data.registry, work_dir(spark, "stream"))
 

@@ -13,37 +13,61 @@ from abiloom.sources.tables import Tables
 
 
 def daily_contract_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily logs, transactions and senders per contract, against the week before."""
+    """Daily logs, transactions and senders per contract, against the week before.
+
+    One row per contract and UTC day with a log. Repeated logs count once. ``prior_week_mean`` is
+    the logs per day of the seven days before, quiet ones included.
+    """
     data = Tables(spark, data_dir)
     return activity.daily_activity(data.logs, data.transactions)
 
 
 def sender_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly cohorts of each contract's senders, and how many of them come back."""
+    """Weekly cohorts of each contract's senders, and how many of them come back.
+
+    A sender's cohort is the UTC week, from Monday, of its first transaction that made the contract
+    emit a log. One row per contract, cohort and later week with a sender.
+    """
     data = Tables(spark, data_dir)
     return activity.sender_retention(data.logs, data.transactions)
 
 
 def approx_active_senders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct senders per contract and day, with totals over either and both."""
+    """Estimated distinct senders per contract and day, with totals over either and both.
+
+    Distinct counts can't be added up, so the totals are rows of their own, with a null contract,
+    day or both. Estimates are typically within about 1%.
+    """
     data = Tables(spark, data_dir)
     return activity.active_senders(data.logs, data.transactions)
 
 
 def transaction_event_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sequences of events that transactions emit, counted."""
+    """The sequences of events that transactions emit, counted.
+
+    A pattern such as ``Transfer>Swapped`` stands for a kind of action. Runs of one event are
+    written once, and repeated logs count once. One row per pattern.
+    """
     data = Tables(spark, data_dir)
     return activity.event_patterns(label_events(data.logs, EventIndex.by_address(data.registry)))
 
 
 def address_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An index of every address that occurs in any decoded argument."""
+    """An index of every address that occurs in any decoded argument.
+
+    One row per account and event name, to find where an account turns up without scanning every
+    table. A log counts once however often it names the account.
+    """
     data = Tables(spark, data_dir)
     return activity.address_mentions(data.spread_logs, EventIndex.by_address(data.registry))
 
 
 def classify_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each contract's likely category, learned from the tagged ones. Reports held-out accuracy."""
+    """Each contract's likely category, learned from the tagged ones. Reports held-out accuracy.
+
+    Only logs are used, so it works without an ABI. One row per emitting contract. No contract is
+    predicted from its own tag, so a prediction that differs may point to a wrong tag.
+    """
     data = Tables(spark, data_dir)
     predictions = materialize(categories.classify_contracts(data.logs, data.tags))
     report(held_out_accuracy(predictions), work_dir(spark, "categories"), "held_out_accuracy")
@@ -51,13 +75,21 @@ def classify_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_senders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eight segments of senders by how much and how widely they act."""
+    """Eight segments of senders by how much and how widely they act.
+
+    One row per sender, with its four counts and its ``segment``, from 0 for one-off users up to 7
+    for bots. The same input always gives the same segments.
+    """
     data = Tables(spark, data_dir)
     return segments.segment_senders(segments.sender_profiles(data.transactions, data.logs), k=8)
 
 
 def infer_unknown_event_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The likely argument types of the events that no ABI declares. Reports held-out accuracy."""
+    """The likely argument types of the events that no ABI declares. Reports held-out accuracy.
+
+    One row per undeclared topic hash and number of topics, with the types guessed for its topics
+    and its data. The guesses are learned from the logs of declared events.
+    """
     data = Tables(spark, data_dir)
     directory = signature_directory(event_catalogue(spread(data.registry, "abi_key")))
     slot_types = materialize(unknown_events.guess_slot_types(data.spread_logs, directory))

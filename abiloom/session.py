@@ -7,9 +7,16 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spares the logs a sort where the other side's partitions turn out small enough to hash.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
+}
+# These can only be given before the session starts.
+_STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Keeps the compiled code of a whole batch or loop step for the next one.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
@@ -17,8 +24,15 @@ RECOMMENDED_SETTINGS = {
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
-    """Start a session. Without ``master`` it runs wherever ``spark-submit`` points it."""
+    """Start a session. Without ``master`` it runs wherever ``spark-submit`` points it.
+
+    A recommended setting gives way to ``settings`` and to the cluster's own configuration.
+    """
     builder = SparkSession.builder.appName("abiloom")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in RECOMMENDED_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

@@ -26,13 +26,10 @@ def restore_files(files: DataFrame, folder: str) -> str:
 
 
 def _restore(pieces: DataFrame, folder: str) -> str:
+    """A file can only have one writer, which streams it from a sort that may spill."""
     spark = pieces.sparkSession
-    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (
-        pieces.toDF("path", "place", "text")
-        .repartition(n_tasks, "path")
-        .sortWithinPartitions("path", "place")
-    )
+    by_file = pieces.toDF("path", "place", "text").repartition("path")
+    ordered = by_file.sortWithinPartitions("path", "place")
     written = ordered.mapInArrow(partial(_write_files, make_dir(spark, folder)), "path string")
     written.write.format("noop").mode("append").save()
     return folder

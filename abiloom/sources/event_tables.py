@@ -108,6 +108,7 @@ _first_in_task = F.arrow_udf(_mark_first_rows, BooleanType()).asNondeterministic
 def _write_parquet_files(
     folder_uri: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Stream a task's sorted rows into one file per table. A retry writes the same files."""
     file_name = f"part-{TaskContext.get().partitionId():06d}.parquet"
     for name, pieces in runs(batches, "name"):
         first = next(pieces)
@@ -129,6 +130,7 @@ def _shaped(rows: pa.RecordBatch, schema: pa.Schema) -> pa.Table:
 
 
 def _typed(column: pa.Array, arrow_type: pa.DataType) -> pa.Array | pa.ChunkedArray:
+    """Text cells as their column's type. Those of an array column are JSON."""
     if not pa.types.is_list(arrow_type):
         return column.cast(arrow_type)
     lines = pc.binary_join_element_wise('{"cell":', column.fill_null("null"), "}", "")

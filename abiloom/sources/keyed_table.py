@@ -1,5 +1,6 @@
 """A Parquet table with unique keys that can be changed while it is being read."""
 
+import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -12,15 +13,25 @@ from abiloom.common.writing import replacing, save_table
 
 
 class Version(NamedTuple):
-    """One finished write: the whole table, or only the rows that changed."""
+    """One finished write: the whole table, or only the rows that changed.
+
+    ``n_batches`` counts the batches of a stream that the table had taken in by then.
+    """
 
     number: int
     is_snapshot: bool
+    n_batches: int
     folder: str
 
+    @classmethod
+    def of(cls, folder: str) -> "Version":
+        """The version that a folder's name describes."""
+        number, kind, n_batches = re.search(r"(\d+)-([a-z]+)(?:-(\d+))?$", folder).groups()
+        return cls(int(number), kind == "snapshot", int(n_batches or 0), folder)
+
 
 class KeyedTable:
-    """Numbered Parquet folders under one path, such as ``0000000000-snapshot``, ``…1-changes``.
+    """Numbered Parquet folders under one path, each a snapshot or only the changed rows.
 
     A folder counts once Spark has marked its write as complete, and is never touched again. So a
     stop midway leaves the previous version readable, and an upsert writes only its own rows. After
@@ -47,9 +58,12 @@ class KeyedTable:
 
     def versions(self) -> list[Version]:
         """All finished writes, oldest first."""
-        folders = complete_folders(self.spark, self.path, "[0-9]*-{snapshot,changes}")
-        names = [folder.rsplit("/", 1)[1].split("-") for folder in folders]
-        return [Version(int(n), kind == "snapshot", at) for (n, kind), at in zip(names, folders)]
+        folders = complete_folders(self.spark, self.path, "[0-9]*-{snapshot,changes}*")
+        return [Version.of(folder) for folder in folders]
+
+    def has_batch(self, batch: int) -> bool:
+        """Whether the table has taken in this batch of its stream already."""
+        return any(batch < version.n_batches for version in self.versions())
 
     def read(self) -> DataFrame:
         """The current rows. While the changes are few, the snapshot isn't shuffled."""
@@ -72,24 +86,23 @@ class KeyedTable:
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return it."""
         self._schema = rows.schema
-        return save_table(rows, self._folder(_next_number(self._current()), "snapshot"))
+        return save_table(rows, self._next_folder(self._current(), "snapshot"))
 
     def create(self, first_rows: Callable[[], DataFrame]) -> None:
         """Write version 0. If the table exists, its first rows aren't even computed."""
         if not self.versions():
             self.replace(first_rows())
 
-    def upsert(self, rows: DataFrame, number: int | None = None) -> None:
-        """Insert or replace rows, at most one per key. No version ``number`` is written twice."""
-        current = self._current()
-        number = _next_number(current) if number is None else number
-        if number < _next_number(current):
+    def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Insert or replace rows, at most one per key. A stream's ``batch`` is taken only once."""
+        if batch is not None and self.has_batch(batch):
             return
+        current = self._current()
         if len(current) > self.max_changes:
             # Sorted, so that the files' statistics tell ``read_keys`` what it can skip.
             rows = self._overlay(self.read(), rows).sortWithinPartitions(self.keys)
         kind = "changes" if 0 < len(current) <= self.max_changes else "snapshot"
-        replacing(rows).parquet(self._folder(number, kind))
+        replacing(rows).parquet(self._next_folder(current, kind, batch))
 
     def _current(self) -> list[Version]:
         """The latest snapshot and the changes after it."""
@@ -119,9 +132,8 @@ class KeyedTable:
         untouched = stored.join(changed.select(self.keys), self.keys, "anti")
         return untouched.unionByName(changed).select(stored.columns)
 
-    def _folder(self, number: int, kind: str) -> str:
-        return f"{self.path}/{number:010d}-{kind}"
-
-
-def _next_number(versions: list[Version]) -> int:
-    return versions[-1].number + 1 if versions else 0
+    def _next_folder(self, current: list[Version], kind: str, batch: int | None = None) -> str:
+        number, n_batches = (current[-1].number + 1, current[-1].n_batches) if current else (0, 0)
+        if batch is not None:
+            n_batches = batch + 1
+        return f"{self.path}/{number:010d}-{kind}" + (f"-{n_batches}" if n_batches else "")

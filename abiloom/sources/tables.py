@@ -37,6 +37,7 @@ class Tables:
         self.spark, self.folder = spark, folder
 
     def load(self, name: str) -> DataFrame:
+        """One of the tables in SCHEMAS."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     logs = _table("chain_logs")

@@ -22,10 +22,12 @@ class BlockHistory:
         self._schema = StructType(list(schema)).add("block_range", "long").add("batch", "long")
 
     def append(self, rows: DataFrame, batch: int) -> None:
+        """Store a batch's rows, in place of those of an earlier attempt at it."""
         ranged = rows.select(*self.columns, _block_range())
         appending(clustered(ranged, "block_range"), batch, ["block_range"]).parquet(self.folder)
 
     def read(self) -> DataFrame:
+        """The rows of all batches."""
         return self.spark.read.schema(self._schema).parquet(self.folder).select(self.columns)
 
     def before(self, batch: int, near: DataFrame) -> DataFrame:

@@ -1,22 +1,18 @@
-"""Labelling and decoding files and logs as they arrive."""
+"""Labelling files of logs as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from abiloom.common.folders import is_complete, make_dir
 from abiloom.common.staging import cached
 from abiloom.common.tuning import together
 from abiloom.common.writing import replacing
-from abiloom.operators.decoding import decode_logs
-from abiloom.operators.labelling import EventIndex, bind_abi, drop_unknown, label_events
-from abiloom.operators.logs import watched_abis, watched_logs, with_optional_sender
-from abiloom.plans.outputs import TABLE_VIEWS, read_outcomes, store_decoded
+from abiloom.operators.labelling import EventIndex, bind_abi, label_events
 from abiloom.schema import EXPORT_SCHEMA, LOG_FIELDS
 from abiloom.sources import csv_logs
 from abiloom.sources.lines import sound_lines, unsound_lines, with_line_order
 from abiloom.sources.shards import parse_json_lines
-from abiloom.streaming.feeds import file_stream, line_feed, run_batches
+from abiloom.streaming.feeds import line_feed, run_batches
 
 _LABELLED_SHARDS = StructType(
     [
@@ -26,7 +22,7 @@ _LABELLED_SHARDS = StructType(
         StructField("event", StringType()),
     ]
 )
-_LABELLED_CSV = ("file_name", *LOG_FIELDS, "event")
+LABELLED_CSV = ("file_name", *LOG_FIELDS, "event")
 
 
 def label_shards(
@@ -81,7 +77,7 @@ def label_incremental(
     def handle(lines: DataFrame, batch: int) -> None:
         with cached(csv_logs.parse_csv_files(with_line_order(lines))) as parsed:
             labelled = label_events(bind_abi(sound_lines(parsed), abi_key), index)
-            rows = csv_logs.topics_as_text(labelled.select(*_LABELLED_CSV))
+            rows = csv_logs.topics_as_text(labelled.select(*LABELLED_CSV))
             skipped = csv_logs.skipped_lines(parsed)
             together(
                 lines.sparkSession,
@@ -90,55 +86,5 @@ def label_incremental(
             )
 
     run_batches(line_feed(spark, source, files_per_batch), handle, out, every)
-    written = csv_logs.read_csv_as_strings(spark, folder, if_empty=_LABELLED_CSV)
-    return csv_logs.cast_logs(written).select(*_LABELLED_CSV)
-
-
-def decode_incremental(
-    spark: SparkSession,
-    source: str,
-    registry: DataFrame,
-    abi_key: str,
-    out: str,
-    files_per_batch: int | None = None,
-    every: str | None = None,
-    checksum: bool = False,
-) -> DataFrame:
-    """Stage two for large CSV archives: decode labelled CSV with one ABI, piece by piece.
-
-    Each piece is appended to one CSV table per event. Returns the outcomes of the named logs.
-    """
-    index = EventIndex.shared(registry, abi_key)
-
-    def handle(raw: DataFrame, batch: int) -> None:
-        named = bind_abi(csv_logs.cast_logs(drop_unknown(raw)), abi_key)
-        store_decoded(decode_logs(named, index, TABLE_VIEWS, checksum), out, F.lit(abi_key), batch)
-
-    schema = csv_logs.text_schema(spark, source, if_empty=_LABELLED_CSV)
-    options = csv_logs.read_options(line_breaks=False)
-    reader = file_stream(spark, files_per_batch).schema(schema).options(**options)
-    run_batches(with_optional_sender(reader.csv(source)), handle, out, every)
-    return read_outcomes(spark, out)
-
-
-def decode_watched(
-    logs: DataFrame,
-    watched: DataFrame,
-    registry: DataFrame,
-    out: str,
-    every: str | None = None,
-    checksum: bool = False,
-) -> DataFrame:
-    """Append a stream's logs of the watched contracts to one CSV table per contract and event.
-
-    ``msg_sender`` stays empty unless the stream has it. Returns the outcomes.
-    """
-    index = EventIndex(watched_abis(watched, registry))
-
-    def handle(arrived: DataFrame, batch: int) -> None:
-        name = F.col("contract_name")
-        bound = bind_abi(watched_logs(arrived, watched), name)
-        store_decoded(decode_logs(bound, index, TABLE_VIEWS, checksum), out, name, batch)
-
-    run_batches(with_optional_sender(logs), handle, out, every)
-    return read_outcomes(logs.sparkSession, out)
+    written = csv_logs.read_csv_as_strings(spark, folder, if_empty=LABELLED_CSV)
+    return csv_logs.cast_logs(written).select(*LABELLED_CSV)

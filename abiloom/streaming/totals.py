@@ -1,7 +1,7 @@
 """Streams that keep a keyed table up to date: counts, balances and the registry.
 
-The table is the state. Batch N is combined with the stored rows that it touches and written as the
-table's version N + 1, which a replay finds complete and leaves alone.
+The table is the state. A batch is combined with the stored rows that it touches and written as a
+new version, which notes the batch's number so that a replay changes nothing.
 """
 
 from pyspark.sql import DataFrame
@@ -41,7 +41,7 @@ def count_hourly(
         counts, seen = measure(counts, materialize, earliest=F.unix_seconds(F.min("hour_start")))
         recent = F.col("hour_start") >= F.timestamp_seconds(F.lit(seen["earliest"] or 0))
         both = counts.unionByName(table.read_keys(counts, bounds=recent))
-        table.upsert(both.groupBy(keys).agg(F.sum("n_logs").alias("n_logs")), number=batch + 1)
+        table.upsert(both.groupBy(keys).agg(F.sum("n_logs").alias("n_logs")), batch)
 
     run_batches(logs, handle, out, every)
     return table.read()
@@ -60,7 +60,7 @@ def keep_balances(logs: DataFrame, out: str, every: str | None = None) -> DataFr
         updated = tokens.balances(fresh, opening=table.read_keys(touched))
         together(
             arrived.sparkSession,
-            lambda: table.upsert(updated, number=batch + 1),
+            lambda: table.upsert(updated, batch),
             lambda: counted.append(fresh, batch),
         )
 
@@ -78,7 +78,7 @@ def keep_registry(
     def handle(arrived: DataFrame, batch: int) -> None:
         claims = edit_claims(arrived)
         stored = table.read_keys(claims.select("abi_key").distinct())
-        table.upsert(strongest_claims(claims.unionByName(stored)), number=batch + 1)
+        table.upsert(strongest_claims(claims.unionByName(stored)), batch)
 
     run_batches(edits, handle, out, every)
     return table.read().drop("claim")

@@ -14,7 +14,12 @@ from tests.support.sample import TABLES
 from tests.support.world import TRANSFER, ZERO, day, emitter, group
 
 # Columns whose values the query is free to choose.
-_OPEN_COLUMNS = {"decode_all_contracts": "table_name", "event_table_schemas": "spark_type"}
+_OPEN_COLUMNS = {
+    "decode_all_contracts": "table_name",
+    "redecode_after_abi_edits": "table_name",
+    "stream_decode_all_contracts": "table_name",
+    "event_table_schemas": "spark_type",
+}
 
 
 def rows_of(df):

@@ -446,6 +446,26 @@ def decode_all_contracts(w):
         yield *definition, len(logs), orphans, len(set(map(emitter, logs))), *_blocks(logs)
 
 
+def table_totals(w, outcomes):
+    decoded = [log for log in outcomes if log["status"] == "decoded"]
+    for definition, logs in group(decoded, definition_of).items():
+        yield *definition, len(logs), len(logs) - len(w.with_sender(logs)), *_blocks(logs)
+
+
+def retried_outcomes(w):
+    """Each log's first outcome if that was to decode, and else its outcome after the edits."""
+    edited = w.read(w.logs, {key: abi for key, abi, _ in apply_abi_edits(w)})
+    return [old if old["status"] == "decoded" else new for old, new in zip(w.outcomes, edited)]
+
+
+def stream_decode_all_contracts(w):
+    return table_totals(w, w.outcomes)
+
+
+def redecode_after_abi_edits(w):
+    return table_totals(w, retried_outcomes(w))
+
+
 def decode_failures(w):
     failed = [log for log in w.outcomes if log["status"] == "failed"]
     return [(*place(log), emitter(log), log["event"], log["reason"]) for log in failed]

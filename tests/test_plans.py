@@ -1,5 +1,6 @@
 """What the batch jobs leave in their output folders, also when they are run again."""
 
+import json
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
@@ -14,6 +15,12 @@ from abiloom import cli, queries
 from abiloom.common.task_files import new_file
 from abiloom.common.tuning import settings
 from abiloom.plans import backfills, chain, exports, registry_upkeep, watched
+from abiloom.plans.chain_tables import (
+    decode_chain,
+    open_catalogue,
+    read_event_table,
+    retry_undecoded,
+)
 from abiloom.plans.outputs import LostRowsError, check_conservation
 from abiloom.queries.exports import restored_csv, restored_shards
 from abiloom.schema import CHAIN_ORDER
@@ -25,13 +32,20 @@ from tests.support import codec, models
 from tests.support.checks import assert_same_rows, check_query, rows_of
 from tests.support.outputs import assert_csv_tables_hold, csv_tables, in_column_order, leaves_of
 from tests.support.sample import address
-from tests.support.world import emitter, envelope, group, pick
+from tests.support.world import arg, emitter, entry, envelope, group, pick
 
 
 def report(spark, out, name):
     return spark.read.parquet(f"{out}/reports/{name}")
 
 
+def assert_raw_tables_hold(spark, out, outcomes):
+    for status in ("unknown", "failed"):
+        kept = read_event_table(spark, out, status).select("reason", "data", "topics")
+        logs = [log for log in outcomes if log["status"] == status]
+        assert_same_rows(rows_of(kept), [pick(log, *kept.columns) for log in logs])
+
+
 def test_an_export_replaces_the_one_before(sample, out):
     exports.export_contracts(sample.watched, sample.logs, sample.transactions, out)
     fewer = sample.watched.where("contract_name = 'art'")
@@ -146,7 +160,7 @@ def test_watched_run_resumes_after_its_finished_stages(spark, sample, world, out
 
 
 def test_chain_tables_are_typed_exact_and_replaced_as_a_set(spark, sample, world, out):
-    tables = chain.decode_chain(sample.logs, sample.transactions, sample.registry, out).collect()
+    tables = decode_chain(sample.logs, sample.transactions, sample.registry, out).collect()
     expected = group((x for x in world.outcomes if x["status"] == "decoded"), models.definition_of)
     for table in tables:
         stored = pq.read_table(table.location, partitioning=None)
@@ -161,16 +175,43 @@ def test_chain_tables_are_typed_exact_and_replaced_as_a_set(spark, sample, world
     types = dict(tallied.dtypes)
     assert (types["r"], types["block_timestamp"]) == ("array<array<bigint>>", "timestamp")
     assert tallied.collect()
-
-    raw_tables = dict(report(spark, out, "undecoded").select("status", "location").collect())
-    for status in ("unknown", "failed"):
-        kept = spark.read.parquet(raw_tables[status]).select("reason", "data", "topics")
-        logs = [log for log in world.outcomes if log["status"] == status]
-        assert_same_rows(rows_of(kept), [pick(log, *kept.columns) for log in logs])
+    assert_raw_tables_hold(spark, out, world.outcomes)
 
     fewer = sample.logs.where(F.lower("address") == address("pool"))
-    chain.decode_chain(fewer, sample.transactions, sample.registry, out)
-    assert KeyedTable(spark, f"{out}/catalogue", ["table_name"]).read().count() == 2
+    decode_chain(fewer, sample.transactions, sample.registry, out)
+    catalogue = open_catalogue(spark, out).read()
+    assert catalogue.where("status = 'decoded'").count() == 2
+    assert catalogue.agg(F.sum("n_logs")).first()[0] == fewer.count()
+
+
+def test_retrying_with_the_missing_abis_gives_the_tables_of_a_full_run(spark, sample, world, out):
+    partial = sample.registry.where(F.lower("abi_key") == address("token"))
+    decode_chain(sample.logs, sample.transactions, partial, f"{out}/retried")
+    for _ in range(2):
+        totals = retry_undecoded(spark, sample.registry, f"{out}/retried")
+        check_query("stream_decode_all_contracts", totals, world)
+    assert_raw_tables_hold(spark, f"{out}/retried", world.outcomes)
+
+    full = decode_chain(sample.logs, sample.transactions, sample.registry, f"{out}/full")
+    for table in full.where("signature RLIKE '^(Transfer|Tallied)[(]'").collect():
+        retried = read_event_table(spark, f"{out}/retried", table.table_name)
+        assert_same_rows(rows_of(retried), rows_of(spark.read.parquet(table.location)))
+    with pytest.raises(FileNotFoundError):
+        read_event_table(spark, f"{out}/full", "Transfer")
+
+
+def test_pieces_that_name_struct_fields_differently_read_as_one_table(spark, sample, world, out):
+    events = {address(n): entry("E", arg("tuple[] rows", f"uint8 {n}")) for n in ("a", "b")}
+    logs = [
+        world.logs[0] | codec.emit(event, [[n]]) | {"address": key}
+        for n, (key, event) in enumerate(events.items())
+    ]
+    abis = [(key, json.dumps([event])) for key, event in events.items()]
+    first, both = (spark.createDataFrame(abis[:n], sample.registry.schema) for n in (1, 2))
+    decode_chain(spark.createDataFrame(logs, sample.logs.schema), sample.transactions, first, out)
+    [table] = retry_undecoded(spark, both, out).collect()
+    rows = read_event_table(spark, out, table.table_name).select(F.inline("rows"))
+    assert_same_rows(rows_of(rows), [(0,), (1,)])
 
 
 def test_tasks_that_die_in_mid_file_leave_no_trace(spark, world, monkeypatch):
@@ -297,6 +338,11 @@ def test_command_line_stores_a_query(spark, world, out):
     assert_same_rows(rows_of(spark.read.parquet(f"{out}/missing_abis")), models.missing_abis(world))
 
 
+def test_command_line_describes_every_query(capsys):
+    cli.main(["queries"])
+    assert set(queries.available()) <= set(capsys.readouterr().out.splitlines())
+
+
 @pytest.mark.parametrize("job", cli.JOBS)
 def test_every_job_explains_itself(job, capsys):
     with pytest.raises(SystemExit):

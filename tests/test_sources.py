@@ -147,5 +147,15 @@ def test_keyed_table_survives_a_stopped_write_and_ignores_a_repeated_one(spark,
         table.upsert(failing)
     assert rows_of(table.read()) == [(1, "old")]
     for value in ("new", "replayed"):
-        table.upsert(spark.sql(f"SELECT 1L AS id, '{value}' AS value"), number=1)
+        table.upsert(spark.sql(f"SELECT 1L AS id, '{value}' AS value"), batch=0)
     assert rows_of(table.read()) == [(1, "new")]
+
+
+def test_other_writes_neither_hide_a_new_batch_nor_let_an_old_one_in(spark, out):
+    table = KeyedTable(spark, out, ["id"], "id bigint")
+    table.upsert(spark.range(0, 1), batch=0)
+    table.replace(spark.range(10, 11))
+    table.upsert(spark.range(11, 12))
+    for batch in (0, 1):
+        table.upsert(spark.range(batch, batch + 1), batch)
+    assert_same_rows(rows_of(table.read()), [(1,), (10,), (11,)])

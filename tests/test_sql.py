@@ -20,6 +20,18 @@ STATED = {
     markets.collectible_owners: sql.COLLECTIBLE_OWNERS,
     markets.pool_price_candles: sql.PRICE_CANDLES,
     markets.swaps_with_prior_reserves: sql.SWAPS_WITH_RESERVES,
+    abis.missing_abis: sql.MISSING_ABIS,
+    abis.fill_abi_cache: sql.FILLED_REGISTRY,
+    proxies.inherit_proxy_abis: sql.INHERITED_REGISTRY,
+    proxies.follow_proxy_chains: sql.PROXY_CHAINS,
+    events.decode_indexed_arguments: sql.ROUTED_EVENTS,
+    events.decode_static_arguments: sql.CONFIGURED_EVENTS,
+    events.flatten_struct_arguments: sql.MATCHED_EVENTS,
+    events.decode_wide_integers: sql.WIDE_AMOUNTS,
+    markets.daily_token_flows: sql.DAILY_FLOWS,
+    markets.approx_busiest_accounts: sql.BUSIEST_ACCOUNTS,
+    markets.trace_watched_funds: sql.TRACED_FUNDS,
+    markets.sandwich_swaps: sql.SANDWICHES,
     usage.daily_contract_activity: sql.DAILY_ACTIVITY,
     usage.sender_retention: sql.SENDER_RETENTION,
     streams.stream_dedup_logs: sql.DISTINCT_LOGS,

@@ -10,12 +10,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from abiloom.operators.columns import parse_block_time
+from abiloom.operators.registry import apply_edits
+from abiloom.plans.chain_tables import retry_undecoded
 from abiloom.queries.exports import restored_csv, restored_shards
 from abiloom.schema import ENVELOPE
 from abiloom.sources.tables import SCHEMAS
-from abiloom.streaming import feeds, labelling, matching, totals
+from abiloom.streaming import decoding, feeds, labelling, matching, totals
 from tests.support import models
-from tests.support.checks import assert_same_rows, rows_of
+from tests.support.checks import assert_same_rows, check_query, rows_of
 from tests.support.outputs import assert_csv_tables_hold, csv_tables
 from tests.support.world import pick
 
@@ -34,7 +36,7 @@ def interrupted(monkeypatch):
 
     def run(job):
         with monkeypatch.context() as patched:
-            for module in (labelling, matching, totals):
+            for module in (decoding, labelling, matching, totals):
                 patched.setattr(module, "run_batches", stopping)
             with pytest.raises(StreamingQueryException, match="stopped on purpose"):
                 job()
@@ -79,7 +81,7 @@ def test_csv_pieces_are_labelled_and_decoded_once(spark, sample, world, out, int
 
     def decode():
         labelled = f"{first}/labelled"
-        return labelling.decode_incremental(spark, labelled, sample.registry, "erc20", second, 2)
+        return decoding.decode_incremental(spark, labelled, sample.registry, "erc20", second, 2)
 
     assert_same_rows(rows_of(interrupted(label)), models.label_csv_with_shared_abi(world))
     skipped = spark.read.parquet(f"{first}/reports/skipped_lines").select("file_name", "line")
@@ -93,7 +95,7 @@ def test_csv_pieces_are_labelled_and_decoded_once(spark, sample, world, out, int
 
 
 def test_event_tables_get_each_log_once(sample, world, out, feed, interrupted):
-    job = partial(labelling.decode_watched, feed("chain_logs"), sample.watched, sample.registry)
+    job = partial(decoding.decode_watched, feed("chain_logs"), sample.watched, sample.registry)
     outcomes = interrupted(lambda: job(out))
     expected = world.watched(world.logs)
     assert_csv_tables_hold(f"{out}/tables", expected)
@@ -103,6 +105,26 @@ def test_event_tables_get_each_log_once(sample, world, out, feed, interrupted):
     )
 
 
+def test_chain_tables_get_each_log_once_and_can_be_retried(sample, world, out, feed, interrupted):
+    tables = feed("chain_logs"), sample.transactions, sample.registry
+    listed = interrupted(lambda: decoding.decode_chain_incremental(*tables, out))
+    check_query("stream_decode_all_contracts", listed, world)
+    retried = retry_undecoded(sample.spark, apply_edits(sample.registry, sample.edits), out)
+    check_query("redecode_after_abi_edits", retried, world)
+
+
+def test_a_replay_keeps_the_files_that_stage_two_may_have_read(spark, sample, out, interrupted):
+    source, listings = restored_csv(sample), []
+
+    def label():
+        listings.append(set(Path(out).glob("labelled/*/part-*")))
+        return labelling.label_incremental(spark, source, sample.registry, "erc20", out, 1)
+
+    interrupted(label)
+    assert {path.parent.name for path in listings[1]} == {"batch=0", "batch=1"}
+    assert listings[1] <= set(Path(out).glob("labelled/*/part-*"))
+
+
 def test_each_log_is_stored_once(world, out, feed, interrupted):
     logs = feed("chain_logs", 4)
     stored = interrupted(lambda: matching.store_once(logs, out))
