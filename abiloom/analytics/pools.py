@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from abiloom.analytics.events import distinct_events
+from abiloom.common.staging import materialize
 from abiloom.functions import bigint
 from abiloom.functions.times import utc_hour
 from abiloom.operators.ordering import position, with_latest_before
+from abiloom.operators.typed import decode_events
 from abiloom.schema import CHAIN_ORDER
 
 SWAPPED = "Swapped(address indexed trader, int256 amount0, int256 amount1, uint160 quote)"
@@ -18,11 +20,6 @@ def swaps(logs: DataFrame) -> DataFrame:
     return distinct_events(logs, SWAPPED, "pool")
 
 
-def reserves(logs: DataFrame) -> DataFrame:
-    """Each report of a ``pool``'s reserves once."""
-    return distinct_events(logs, RESERVES, "pool")
-
-
 def price_candles(swaps: DataFrame) -> DataFrame:
     """Open, high, low and close of amount1 per amount0, and exact volume, per pool and UTC hour."""
     hours = (
@@ -43,11 +40,16 @@ def price_candles(swaps: DataFrame) -> DataFrame:
     return candles.withColumn("volume0", bigint.to_text("volume0"))
 
 
-def with_prior_reserves(swaps: DataFrame, reserves: DataFrame) -> DataFrame:
+def swaps_with_reserves(logs: DataFrame) -> DataFrame:
     """Each swap with its pool's last reported reserves, and its size as a share of them."""
+    events = decode_events(logs, swap=SWAPPED, report=RESERVES).select(
+        *CHAIN_ORDER, F.lower("address").alias("pool"), "swap.amount0", "report.*"
+    )
+    # The as-of join reads each side twice, which shouldn't mean scanning the chain four times.
+    events = materialize(events.distinct())
     dated = with_latest_before(
-        swaps.select(*CHAIN_ORDER, "pool", "amount0"),
-        reserves.select(*CHAIN_ORDER, "pool", "reserve0", "reserve1"),
+        events.where(F.isnotnull("amount0")).drop("reserve0", "reserve1"),
+        events.where(F.isnull("amount0")).drop("amount0"),
         ["pool"],
         "report",
     )

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from abiloom.analytics.events import distinct_events
-from abiloom.common.staging import materialize
+from abiloom.common.staging import materialize, measure
 from abiloom.common.tuning import with_once
 from abiloom.functions import bigint
 from abiloom.functions.times import utc_date
+from abiloom.operators.logs import distinct_logs
 from abiloom.operators.ordering import position
-from abiloom.operators.typed import decode_event
+from abiloom.operators.typed import decode_event, decode_events
 from abiloom.schema import CHAIN_ORDER, ZERO_ADDRESS
 
 _PARTIES = "address indexed payer, address indexed payee"
@@ -152,19 +153,25 @@ def collectible_owners(collectible_transfers: DataFrame) -> DataFrame:
 
 def multi_token_balances(logs: DataFrame) -> DataFrame:
     """Non-zero holdings in multi-token contracts. Batches with unequal lists are ignored."""
-    parties = ("contract", "payer", "payee")
-    singles = distinct_events(logs, TRANSFER_SINGLE, "contract")
-    batched = (
-        distinct_events(logs, TRANSFER_BATCH, "contract")
+    batches = decode_events(logs, single=TRANSFER_SINGLE, batch=TRANSFER_BATCH).select(
+        *CHAIN_ORDER,
+        F.lower("address").alias("contract"),
+        F.coalesce("batch.payer", "single.payer").alias("payer"),
+        F.coalesce("batch.payee", "single.payee").alias("payee"),
+        F.coalesce("batch.token_id", F.array("single.token_id")).alias("token_id"),
+        F.coalesce("batch.amount", F.array("single.amount")).alias("amount"),
+    )
+    moves = (
+        distinct_logs(batches)
         .where(F.size("token_id") == F.size("amount"))
-        .select(*parties, F.inline(F.arrays_zip("token_id", "amount")))
+        .select("contract", "payer", "payee", F.inline(F.arrays_zip("token_id", "amount")))
     )
     holdings = (
-        holder_legs(singles.select(batched.columns).unionByName(batched))
+        holder_legs(moves)
         .groupBy("contract", "token_id", "account")
         .agg(bigint.total("change").alias("balance"))
     )
-    return _as_text(holdings, "balance").where(F.col("balance") != "0")
+    return with_once(holdings, "balance", bigint.to_text("balance")).where("balance != '0'")
 
 
 def amount_quantiles(transfers: DataFrame, accuracy: int = 1000) -> DataFrame:
@@ -187,7 +194,8 @@ def busiest_accounts(transfers: DataFrame, one_in: int = 1000) -> DataFrame:
     """
     accounts = transfers.select(F.explode(F.array("payer", "payee")).alias("account"))
     counts = accounts.where(F.col("account") != ZERO_ADDRESS).groupBy("account").count()
-    busiest = counts.where(F.col("count") * one_in >= counts.agg(F.sum("count")).scalar())
+    counts, seen = measure(counts, materialize, total=F.zeroifnull(F.sum("count")))
+    busiest = counts.where(F.col("count") * one_in >= seen["total"])
     return busiest.withColumnRenamed("count", "appearances")
 
 

@@ -14,9 +14,9 @@ from abiloom.common.lookup import Lookup
 from abiloom.common.staging import materialize
 from abiloom.functions import words
 from abiloom.functions.abi_entries import layout_of
+from abiloom.operators.decoding import apply_layouts
 from abiloom.operators.labelling import first_topic
 from abiloom.operators.logs import distinct_logs
-from abiloom.operators.recovery import try_candidates
 from abiloom.schema import CHAIN_ORDER
 
 # Integers of any declared width look alike while their values are small, so widths aren't guessed.
@@ -52,16 +52,8 @@ def guess_slot_types(logs: DataFrame, directory: DataFrame) -> DataFrame:
     """
     directory = materialize(directory)
     declared = directory.where(~F.col("ambiguous")).select(*_EVENT, "entry")
-    logs = logs.select(*CHAIN_ORDER, first_topic().alias("topic0"), "topics", "data")
-    # A first topic with padding is no hash, but an argument of an anonymous event.
-    padded = F.col("topic0").contains("0" * 16)
-    logs = distinct_logs(logs.where(words.is_word("topic0")).where(~padded))
-    undeclared = Lookup(directory.select("topic0").distinct(), ["topic0"]).join(logs, "anti")
-    studied = undeclared.withColumn("declared", F.lit(False)).unionByName(
-        try_candidates(logs, declared.withColumn("declared", F.lit(True)), ["topic0"])
-    )
     occurrences = (
-        _head_features(_looks(studied))
+        _head_features(_looks(_studied_logs(logs, directory)))
         .join(_declared_types(declared), [*_EVENT, "slot"], "left")
         .where("label IS NOT NULL OR NOT declared")
     )
@@ -87,6 +79,24 @@ def guessed_layouts(slot_types: DataFrame) -> DataFrame:
     )
 
 
+def _studied_logs(logs: DataFrame, directory: DataFrame) -> DataFrame:
+    """The distinct logs of undeclared events, and those that surely fit a ``declared`` one."""
+    layouts = (
+        directory.withColumn("layout", layout_of())
+        .groupBy("topic0")
+        .agg(F.collect_list(F.when(~F.col("ambiguous"), F.col("layout"))).alias("layouts"))
+    )
+    logs = logs.select(*CHAIN_ORDER, first_topic().alias("topic0"), "topics", "data")
+    # A first topic with padding is no hash, but an argument of an anonymous event.
+    padded = F.col("topic0").contains("0" * 16)
+    logs = distinct_logs(logs.where(words.is_word("topic0")).where(~padded))
+    layout = F.expr("get(layouts, int(array_position(layouts.n_topics, size(topics))) - 1)")
+    matched = Lookup(layouts, ["topic0"]).join(logs)
+    matched = matched.withColumns({"declared": F.isnotnull("layouts"), "layout": layout})
+    checked = apply_layouts(matched.drop("layouts"), views=(), only=F.col("declared"))
+    return checked.where(F.isnull("reason"))
+
+
 def _looks(logs: DataFrame) -> DataFrame:
     """One row per word of each log, with its ``look``. The topic hash is the lowest slot.
 

@@ -19,6 +19,11 @@ class FlatReading(NamedTuple):
     texts: list[str]
 
 
+def is_flat(event: Event) -> bool:
+    """Whether the event has no array, string or bytes in its data."""
+    return all(column.type.width for column in argument_columns(event))
+
+
 def read_flat_event(event: Event) -> FlatReading:
     """SQL over the columns ``topics`` and ``data``."""
     topics = [f"get(topics, {n})" for n in range(0 if event.anonymous else 1, event.n_topics)]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from abiloom.common.lookup import Lookup
-from abiloom.common.staging import save_step
+from abiloom.common.staging import measure, save_step
 from abiloom.functions.hexes import uniform_hex
 from abiloom.schema import CHAIN_ORDER
 
@@ -34,22 +34,38 @@ def reconcile_exports(exported: DataFrame, logs: DataFrame, file_order: Sequence
     """Logs that an export has alone, lacks, or holds differently from the warehouse.
 
     Each side only answers for the blocks that it covers, and an export only for its own contracts.
-    Contents are compared by digest, so payloads are never shuffled.
+    Contents are compared by digest.
     """
     content = F.struct(F.lower("address").alias("address"), _digest().alias("exported"))
-    lines = save_step(
+    first_lines = (
         exported.groupBy("export_name", *CHAIN_ORDER)
         .agg(F.min_by(content, F.struct(*file_order)).alias("line"))
         .select("export_name", *CHAIN_ORDER, "line.*")
     )
-    stored = logs.select(*CHAIN_ORDER, _digest().alias("stored"))
-    stored = stored.join(lines, list(CHAIN_ORDER), "semi").distinct()
-    covered = logs.agg(_block_range()).scalar()
+    block = F.col("block_number")
+    lines, seen = measure(first_lines, save_step, lowest=F.min(block), highest=F.max(block))
+    # As constants, the bounds reach the scan, which skips the warehouse's other blocks.
+    overlap = logs.where(block.between(seen["lowest"], seen["highest"]))
+    warehouse_blocks = logs.agg(_block_range()).scalar()
+    return _extra_or_different(lines, overlap, warehouse_blocks).union(_lacking(lines, overlap))
+
+
+def _extra_or_different(lines: DataFrame, logs: DataFrame, warehouse_blocks: Column) -> DataFrame:
+    """The findings about logs that an export has."""
+    matching = logs.join(lines, list(CHAIN_ORDER), "semi")
+    stored = matching.select(*CHAIN_ORDER, _digest().alias("stored")).distinct()
     finding = F.when(F.col("stored") != F.col("exported"), "differs").when(
-        F.isnull("stored") & _within(covered), "export_only"
+        F.isnull("stored") & _within(warehouse_blocks), "export_only"
+    )
+    return (
+        lines.join(stored, list(CHAIN_ORDER), "left")
+        .select("export_name", *CHAIN_ORDER, finding.alias("finding"))
+        .where(F.isnotnull("finding"))
     )
-    in_export = lines.join(stored, list(CHAIN_ORDER), "left").withColumn("finding", finding)
 
+
+def _lacking(lines: DataFrame, logs: DataFrame) -> DataFrame:
+    """The logs that an export should have, going by its contracts and its blocks, but hasn't."""
     ranges = lines.groupBy("export_name").agg(_block_range().alias("blocks"))
     scopes = lines.select("export_name", "address").distinct().join(ranges, "export_name")
     scope = F.struct("export_name", "blocks")
@@ -62,11 +78,7 @@ def reconcile_exports(exported: DataFrame, logs: DataFrame, file_order: Sequence
     )
     key = ["export_name", *CHAIN_ORDER]
     lacking = expected.select(key).distinct().join(lines, key, "anti")
-    return (
-        in_export.where(F.isnotnull("finding"))
-        .select(*key, "finding")
-        .unionByName(lacking.withColumn("finding", F.lit("warehouse_only")))
-    )
+    return lacking.withColumn("finding", F.lit("warehouse_only"))
 
 
 def _digest() -> Column:

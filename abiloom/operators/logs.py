@@ -24,11 +24,17 @@ def filter_contract(
     return logs.where(address.isin([wanted.lower() for wanted in addresses]))
 
 
-def watched_logs(logs: DataFrame, watched: DataFrame) -> DataFrame:
-    """The logs of each watched contract under its ``contract_name``, twice if it has two names."""
-    names = watched.select("contract_name", F.lower("address").alias("watched_address"))
-    matched = logs.join(names, F.lower("address") == F.col("watched_address"))
-    return matched.select("contract_name", *logs.columns)
+def watch_list(watched: DataFrame) -> Lookup:
+    """From each watched address to the names that it is watched under."""
+    addresses = watched.groupBy(F.lower("address").alias("watched_address"))
+    names = addresses.agg(F.collect_list("contract_name").alias("contract_names"))
+    return Lookup(names, ["watched_address"])
+
+
+def watched_logs(logs: DataFrame, names: Lookup) -> DataFrame:
+    """The logs of each contract on a ``watch_list``, once under each ``contract_name``."""
+    matched = names.join(logs.withColumn("watched_address", F.lower("address")), "inner")
+    return matched.select(F.explode("contract_names").alias("contract_name"), *logs.columns)
 
 
 def watched_abis(watched: DataFrame, registry: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
-"""Decoding the logs of one known event into typed columns."""
+"""Decoding the logs of known events into typed columns."""
 
 import json
+import operator
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from pyspark.sql import types as T
 from abiloom.abi.columns import EXACT_DECIMAL, argument_schema
 from abiloom.abi.events import Event
 from abiloom.abi.layout import LAYOUT_TYPE, event_layout
-from abiloom.functions.flat_events import read_flat_event
+from abiloom.functions.flat_events import is_flat, read_flat_event
 from abiloom.functions.keccak import topic_hashes
 from abiloom.operators.decoding import apply_layouts, stop_on_failure
 from abiloom.operators.labelling import first_topic
@@ -40,41 +42,69 @@ def decode_event(
     if on_error not in ("drop", "keep", "fail"):
         raise ValueError(f"on_error must be 'drop', 'keep' or 'fail', not {on_error!r}")
     event = Event.of(event)
-    layout = event_layout(event)
-    if not event.anonymous:
-        logs = logs.where(first_topic() == topic_hashes([event.signature])[0])
-    logs = logs.withColumn("event", F.lit(event.name))
-    if (layout["depth"], wide_ints, checksum, on_error) == (0, "string", False, "drop"):
-        return _decode_flat(logs, event)
-    decoded = _decode_cells(logs, event, layout, wide_ints, checksum)
+    logs = logs.where(_has_hash_of(event)).withColumn("event", F.lit(event.name))
+    if is_flat(event) and wide_ints == "string" and not checksum and on_error == "drop":
+        fits, args = _flat_reading(event)
+        return logs.where(fits).withColumn("args", args)
+    decoded = _decode_cells(logs, event, wide_ints, checksum)
     if on_error == "keep":
         return decoded
     fitting = stop_on_failure(decoded) if on_error == "fail" else decoded.where("reason IS NULL")
     return fitting.drop("reason")
 
 
-def _decode_flat(logs: DataFrame, event: Event) -> DataFrame:
-    """The quick way for events without arrays, strings or bytes: a filter and a projection."""
+def decode_events(logs: DataFrame, **events: Event | dict | str) -> DataFrame:
+    """The logs that fit any of several events, from a single scan.
+
+    Each keyword names a struct column that has its event's typed values, or is null for a log that
+    doesn't fit that event.
+    """
+    events = {name: Event.of(event) for name, event in events.items()}
+    logs = logs.where(reduce(operator.or_, map(_has_hash_of, events.values())))
+    matches = []
+    for name, event in events.items():
+        if is_flat(event):
+            fits, args = _flat_reading(event)
+            matches.append(_has_hash_of(event) & fits)
+            logs = logs.withColumn(name, F.when(matches[-1], args))
+        else:
+            decoded = _decode_cells(logs, event, only=_has_hash_of(event))
+            logs = decoded.drop("reason").withColumnRenamed("args", name)
+            matches.append(F.isnotnull(name))
+    return logs.where(reduce(operator.or_, matches))
+
+
+def _has_hash_of(event: Event) -> Column:
+    """Whether a log may be one of this event's. For an anonymous event any log may."""
+    return F.lit(True) if event.anonymous else first_topic() == topic_hashes([event.signature])[0]
+
+
+def _flat_reading(event: Event) -> tuple[Column, Column]:
+    """Whether a log fits a flat event, and the struct of its typed values."""
     fits, texts = read_flat_event(event)
     fields = argument_schema(event).fields
     args = [F.expr(text).cast(f.dataType).alias(f.name) for text, f in zip(texts, fields)]
-    return logs.where(fits).withColumn("args", F.struct(*args))
+    return F.expr(fits), F.struct(*args)
 
 
 def _decode_cells(
-    logs: DataFrame, event: Event, layout: dict, wide_ints: str, checksum: bool
+    logs: DataFrame,
+    event: Event,
+    wide_ints: str = "string",
+    checksum: bool = False,
+    only: Column | None = None,
 ) -> DataFrame:
-    """Any event: the general decoder gives each column as text, which is then cast or parsed."""
-    logs = logs.withColumn("layout", F.from_json(F.lit(json.dumps(layout)), LAYOUT_TYPE))
+    """Add ``reason`` and ``args`` by the general decoder, whose text cells are cast or parsed."""
+    layout = F.from_json(F.lit(json.dumps(event_layout(event))), LAYOUT_TYPE)
+    views = ["cells", "arguments"] if wide_ints == "decimal" else ["cells"]
+    decoded = apply_layouts(logs.withColumn("layout", layout), views, checksum, only)
     if wide_ints == "decimal":
-        decoded = apply_layouts(logs, ["cells", "arguments"], checksum)
         overflow = F.when(F.expr(_OVERFLOWS), "overflow")
-        decoded = decoded.withColumn("reason", F.coalesce("reason", overflow)).drop("arguments")
-    else:
-        decoded = apply_layouts(logs, ["cells"], checksum)
+        decoded = decoded.withColumn("reason", F.coalesce("reason", overflow))
     fields = argument_schema(event, _WIDE_TYPES[wide_ints]).fields
     args = [_typed(F.get("cells", cell), f.dataType).alias(f.name) for cell, f in enumerate(fields)]
-    return decoded.withColumn("args", F.when(F.isnull("reason"), F.struct(*args))).drop("cells")
+    fits = F.isnull("reason") & F.isnotnull("cells")
+    return decoded.withColumn("args", F.when(fits, F.struct(*args))).drop(*views)
 
 
 def _typed(cell: Column, data_type: T.DataType) -> Column:

@@ -22,6 +22,7 @@ from abiloom.operators.logs import (
     attach_tx_context,
     event_counts,
     tx_context,
+    watch_list,
     watched_logs,
     with_optional_sender,
 )
@@ -52,7 +53,7 @@ def export_contracts(
     watched: DataFrame, logs: DataFrame, transactions: DataFrame, out: str
 ) -> DataFrame:
     """Export each watched contract's logs, with senders, to ``shards/contract_name=...``."""
-    exported = attach_sender(watched_logs(logs, watched), transactions)
+    exported = attach_sender(watched_logs(logs, watch_list(watched)), transactions)
     shards.export_logs_json(exported, f"{out}/shards", ["contract_name"])
     return shards.read_exported(logs.sparkSession, f"{out}/shards", ["contract_name"])
 

@@ -8,8 +8,8 @@ from abiloom.analytics.tokens import APPROVAL, TRANSFER
 from abiloom.common.staging import work_dir
 from abiloom.common.writing import replacing
 from abiloom.operators.columns import flatten_structs, project_envelope, with_envelope
-from abiloom.operators.logs import attach_sender, union_logs
-from abiloom.operators.typed import decode_event
+from abiloom.operators.logs import attach_sender
+from abiloom.operators.typed import decode_event, decode_events
 from abiloom.schema import CHAIN_ORDER
 from abiloom.sources.csv_logs import read_csv, write_csv
 from abiloom.sources.tables import Tables
@@ -65,9 +65,13 @@ def decode_wide_integers(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per log row that fits Approval or Adjusted. ``amount_decimal`` is null beyond 38 digits;
     nothing is ever rounded.
     """
-    logs = Tables(spark, data_dir).logs
-    columns = (*CHAIN_ORDER, F.lower("address").alias("address"), "event", "args.amount")
-    amounts = union_logs(*[decode_event(logs, e).select(*columns) for e in (APPROVAL, ADJUSTED)])
+    decoded = decode_events(Tables(spark, data_dir).logs, approval=APPROVAL, adjusted=ADJUSTED)
+    amounts = decoded.select(
+        *CHAIN_ORDER,
+        F.lower("address").alias("address"),
+        F.when(F.isnotnull("approval"), "Approval").otherwise("Adjusted").alias("event"),
+        F.coalesce("approval.amount", "adjusted.amount").alias("amount"),
+    )
     return amounts.withColumn("amount_decimal", F.col("amount").try_cast(EXACT_DECIMAL))
 
 

@@ -111,8 +111,7 @@ def swaps_with_prior_reserves(spark: SparkSession, data_dir: str) -> DataFrame:
     ``pool_share`` sizes the trade against the pool. The report may be of any age, which
     ``blocks_since`` gives; before a pool's first there is none.
     """
-    logs = Tables(spark, data_dir).logs
-    return pools.with_prior_reserves(pools.swaps(logs), pools.reserves(logs))
+    return pools.swaps_with_reserves(Tables(spark, data_dir).logs)
 
 
 def sandwich_swaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from abiloom.common.tuning import together
 from abiloom.operators.decoding import decode_logs
 from abiloom.operators.labelling import EventIndex, bind_abi, drop_unknown
-from abiloom.operators.logs import watched_abis, watched_logs, with_optional_sender
+from abiloom.operators.logs import watch_list, watched_abis, watched_logs, with_optional_sender
 from abiloom.plans.chain_tables import open_catalogue, table_totals, write_pieces
 from abiloom.plans.outputs import TABLE_VIEWS, read_outcomes, store_decoded
 from abiloom.sources import csv_logs
@@ -53,10 +54,13 @@ def decode_watched(
     ``msg_sender`` stays empty unless the stream has it. Returns the outcomes.
     """
     index = EventIndex(watched_abis(watched, registry))
+    names, _ = together(
+        logs.sparkSession, lambda: watch_list(watched), lambda: index.for_decoding(into_tables=True)
+    )
 
     def handle(arrived: DataFrame, batch: int) -> None:
         name = F.col("contract_name")
-        bound = bind_abi(watched_logs(arrived, watched), name)
+        bound = bind_abi(watched_logs(arrived, names), name)
         store_decoded(decode_logs(bound, index, TABLE_VIEWS, checksum), out, name, batch)
 
     run_batches(with_optional_sender(logs), handle, out, every)

@@ -15,7 +15,7 @@ from abiloom.operators.decoding import decode_logs
 from abiloom.operators.families import similar_families
 from abiloom.operators.graphs import connected_components, follow_links
 from abiloom.operators.labelling import EventIndex
-from abiloom.operators.logs import filter_contract
+from abiloom.operators.logs import filter_contract, watch_list, watched_logs
 from abiloom.operators.ordering import with_latest_before, with_sequence
 from abiloom.operators.pagerank import pagerank
 from abiloom.operators.typed import decode_event
@@ -55,6 +55,16 @@ def test_unused_arguments_and_columns_are_never_computed(sample):
     assert columns_read(balances) == {"address", "data", "topics", "block_number", "log_index"}
 
 
+def test_several_events_are_decoded_from_one_scan(sample):
+    assert plan_of(tokens.multi_token_balances(sample.logs)).count("FileScan") == 1
+
+
+def test_watched_logs_are_picked_without_a_shuffle_whatever_spark_estimates(spark, sample):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        chosen = watched_logs(sample.logs, watch_list(sample.watched))
+        assert not re.search(r"[ -]Exchange", plan_of(chosen))
+
+
 def test_a_normalised_contract_filter_reaches_the_files(sample):
     chosen = filter_contract(sample.logs, ["0xAB"], normalized=True)
     assert "EqualTo(address,0xab)" in plan_of(chosen)
