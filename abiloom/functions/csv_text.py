@@ -4,6 +4,7 @@ from abiloom.functions.sql import let
 
 # In these patterns \x27 is the single quote.
 _CELL = r'\G("(?:[^"]++|"")*+"|[^,"][^,]*+|),'
+_SPECIAL = r'[,"\r\n]'
 _STRING = r'(?:\x27[^\x27]*+\x27|"[^"]*+")'
 _STRING_LIST = rf"^\s*\[\s*(?:{_STRING}(?:\s*,\s*{_STRING})*+)?\s*\]\s*\z"
 
@@ -23,16 +24,11 @@ def split_cells(line: str) -> str:
 
 def join_cells(cells: str) -> str:
     """One record from an array of text. Null is an empty cell, and empty text a pair of quotes."""
-
-    def has_special(text: str) -> str:
-        return " OR ".join(f"contains({text}, char({ord(c)}))" for c in ',"\r\n')
-
     quoted = """concat('"', replace(cell, '"', '""'), '"')"""
-    one_by_one = f"transform(texts, cell -> IF(cell = '' OR {has_special('cell')}, {quoted}, cell))"
+    cell = f"IF(cell = '' OR cell RLIKE r'{_SPECIAL}', {quoted}, cell)"
     # Most records are only hex and numbers, which one look at the whole record shows.
-    any_special = let("whole", "concat_ws('', texts)", has_special("whole"))
-    written = f"IF(array_contains(texts, '') OR {any_special}, {one_by_one}, texts)"
-    return let("texts", cells, f"array_join({written}, ',', '')")
+    needs_quotes = f"array_contains({cells}, '') OR concat_ws('', {cells}) RLIKE r'{_SPECIAL}'"
+    return f"array_join(IF({needs_quotes}, transform({cells}, cell -> {cell}), {cells}), ',', '')"
 
 
 def string_list(text: str) -> str:

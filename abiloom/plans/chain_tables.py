@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from abiloom.abi.columns import types_from_json, types_to_json
+from abiloom.common.folders import make_dir
 from abiloom.common.staging import materialize
 from abiloom.common.tuning import together
 from abiloom.operators.columns import with_envelope, without_envelope
@@ -96,7 +97,8 @@ def write_pieces(
 
     Without ``transactions`` the logs must bring their own ``msg_sender``.
     """
-    spark, folder = logs.sparkSession, f"{out}/tables/{uuid.uuid4().hex}"
+    spark = logs.sparkSession
+    folder = make_dir(spark, f"{out}/tables/{uuid.uuid4().hex}")
     routed = _with_raw_tables(decode_logs(logs, index, ["cells"], checksum))
     if transactions is not None:
         routed = attach_sender(routed, transactions, "left")

@@ -22,6 +22,7 @@ from pyspark.sql.types import BooleanType, StringType, StructType
 from abiloom.abi.columns import types_from_json
 from abiloom.common.folders import glob, make_dir
 from abiloom.common.task_files import new_file, runs
+from abiloom.common.tuning import with_once
 from abiloom.common.writing import appending, clustered, replacing
 from abiloom.functions.csv_text import join_cells
 from abiloom.functions.times import utc_text
@@ -41,10 +42,11 @@ def write_csv_tables(
     a ``batch`` number, are appended to; appending the same batch again adds nothing.
     """
     envelope = ", ".join(f"string({name})" for name in ENVELOPE)
-    records = decoded.withColumn("block_timestamp", utc_text("block_timestamp")).select(
+    timed = decoded.withColumn("block_timestamp", utc_text("block_timestamp"))
+    records = with_once(timed, "cells", F.expr(f"concat(cells, array({envelope}))")).select(
         F.concat_ws("_", owner, "table.name").alias("table"),
         "table.column_names",
-        F.expr(join_cells(f"concat(cells, array({envelope}))")).alias("record"),
+        F.expr(join_cells("cells")).alias("record"),
     )
     header = join_cells(f"concat(column_names, array{ENVELOPE})")
     lines = (

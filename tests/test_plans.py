@@ -163,7 +163,7 @@ def test_chain_tables_are_typed_exact_and_replaced_as_a_set(spark, sample, world
     tables = decode_chain(sample.logs, sample.transactions, sample.registry, out).collect()
     expected = group((x for x in world.outcomes if x["status"] == "decoded"), models.definition_of)
     for table in tables:
-        stored = pq.read_table(table.location, partitioning=None)
+        stored = pq.read_table(table.location.removeprefix("file:"), partitioning=None)
         rows = [list(row.values()) for row in stored.to_pylist()]
         logs = expected[table.signature, table.indexed_flags, table.column_names]
         logs = [log | {"msg_sender": world.senders.get(log["transaction_hash"])} for log in logs]
