@@ -102,12 +102,12 @@ def _local_leaders(
         numbers[by_rank] = encoded.indices
         node_ranks = np.empty(len(nodes), dtype=np.int64)
         node_ranks[numbers] = ranks
-        leaders = _lowest_connected(*np.split(numbers, 2), len(nodes))
+        leaders = lowest_connected(*np.split(numbers, 2), len(nodes))
         proposals = {"node": nodes, "label": nodes.take(leaders), "rank": node_ranks[leaders]}
         yield pa.record_batch(proposals)
 
 
-def _lowest_connected(sources: np.ndarray, targets: np.ndarray, n_nodes: int) -> np.ndarray:
+def lowest_connected(sources: np.ndarray, targets: np.ndarray, n_nodes: int) -> np.ndarray:
     """Each node's lowest connected one: hook roots onto lower roots until no edge joins two."""
     roots = np.arange(n_nodes)
     while (roots[sources] != roots[targets]).any():
