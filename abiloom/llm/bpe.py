@@ -27,6 +27,17 @@ from abiloom.llm.texts import map_chunks, map_texts, offsets_of
 # The pre-tokens of the common byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers that Unicode added after version 16, in hex. Other tokenizers split at them
+# as at symbols, and ids mustn't depend on which tables are installed.
+_LATER_RANGES = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA
+    18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24
+    1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
+    1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_LATER_CHARACTER = "[" + "".join(regex.sub(r"\w+", r"\\x{\g<0>}", _LATER_RANGES).split()) + "]"
 # One letter per byte. None of them means anything to sentencepiece.
 _ALPHABET = "".join(chr(0x100 + byte) for byte in range(256))
 _CACHED_PRE_TOKENS = 300_000
@@ -93,7 +104,8 @@ class _Engine:
         return pa.array([piece.translate(inverse).encode("latin-1") for piece in self._ranks])
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        pre_tokens = [self._pattern.findall(text) for text in texts.to_pylist()]
+        masked = pc.replace_substring_regex(texts, _LATER_CHARACTER, "\ufffd")
+        pre_tokens = list(map(self._split, texts.to_pylist(), masked.to_pylist()))
         if len(self._known) > _CACHED_PRE_TOKENS or self._known_bytes > _CACHED_BYTES:
             self._known, self._known_bytes = {}, 0
         self._learn(list(set(chain.from_iterable(pre_tokens)).difference(self._known)))
@@ -106,6 +118,11 @@ class _Engine:
         is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._tokens)))
         return _joined(lists, self._tokens.take(pc.if_else(is_known, ids, None)))
 
+    def _split(self, text: str, masked: str) -> list[str]:
+        if masked == text:
+            return self._pattern.findall(text)
+        return [text[slice(*match.span())] for match in self._pattern.finditer(masked)]
+
     def _learn(self, pre_tokens: list[str]) -> None:
         pieces = [_piece(pre_token.encode()) for pre_token in pre_tokens]
         merged = self._processor.encode(pieces, num_threads=1) if pieces else []
