@@ -13,6 +13,8 @@ from abiloom.abi.events import AbiType, Event
 from abiloom.schema import ENVELOPE
 
 EXACT_DECIMAL = T.DecimalType(38, 0)
+# Parquet and Arrow readers refuse schemas that nest much deeper than this.
+_DEEPEST_SCHEMA = 24
 
 
 class ArgumentColumn(NamedTuple):
@@ -37,7 +39,7 @@ def argument_schema(event: Event, wide_ints: T.DataType = T.StringType()) -> T.S
 
 
 def types_to_json(schema: T.StructType) -> str:
-    """A schema as a JSON object from names to types, short enough to travel with every row."""
+    """A schema as a JSON object from names to types."""
     return json.dumps({field.name: field.dataType.jsonValue() for field in schema})
 
 
@@ -59,7 +61,12 @@ def table_name(event: Event) -> str:
 
 
 def spark_type(abi_type: AbiType, wide_ints: T.DataType = T.StringType()) -> T.DataType:
-    """The Spark type that holds every value exactly; beyond 38 digits that is base-10 text."""
+    """The Spark type that holds every value exactly.
+
+    Beyond 38 digits that is base-10 text, and for an array too deep for a schema its JSON text.
+    """
+    if abi_type.depth > _DEEPEST_SCHEMA:
+        return T.StringType()
     if abi_type.kind == "array":
         return T.ArrayType(spark_type(abi_type.element, wide_ints))
     if abi_type.kind == "tuple":
@@ -98,7 +105,9 @@ def _uses(names: Sequence[str], reserved: Sequence[str]) -> Counter:
 
 
 def _lift(path: tuple[str, ...], abi_type: AbiType) -> Iterator[tuple[tuple[str, ...], AbiType]]:
-    if abi_type.kind != "tuple":
-        yield path, abi_type
-    for member in abi_type.members:
-        yield from _lift((*path, member.name), member.type)
+    pending = [(path, abi_type)]
+    while pending:
+        path, abi_type = pending.pop()
+        if abi_type.kind != "tuple":
+            yield path, abi_type
+        pending += [((*path, member.name), member.type) for member in reversed(abi_type.members)]

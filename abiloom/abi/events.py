@@ -5,11 +5,15 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+from collections.abc import Generator, Iterator
 from dataclasses import dataclass
+from typing import Any
 
 WORD = 32
-# Far beyond any compiled contract, and shallow enough that a crafted ABI can't exhaust the stack.
-_MAX_NESTING = 100
+# No log has this many bytes, so larger declared sizes all behave alike.
+_ENDLESS = 2**64
+
+Walk = Generator["Walk", Any, Any]
 
 # Shorthand type names of the Solidity ABI and the types they stand for.
 _ALIASES = {"uint": "uint256", "int": "int256", "fixed": "fixed128x18", "ufixed": "ufixed128x18"}
@@ -23,15 +27,33 @@ _UNSIZED = {
 }
 
 
+def unwind(walk: Walk) -> Any:
+    """Run a walk over a type tree on an explicit stack, since types may nest to any depth.
+
+    A walk is a generator. It yields a sub-walk wherever it would recurse, and is sent its result.
+    """
+    stack, result = [walk], None
+    while stack:
+        try:
+            stack.append(stack[-1].send(result))
+            result = None
+        except StopIteration as finished:
+            stack.pop()
+            result = finished.value
+    return result
+
+
 @dataclass(frozen=True)
 class AbiType:
     """A type tree.
 
-    ``kind`` is number, address, bool, bytes, string, array or tuple. Only a type that takes exactly
-    one word has a ``width``: the bytes of that word that hold the value.
+    ``kind`` is number, address, bool, bytes, string, array or tuple; the last two have no ``name``.
+    Only a type that takes exactly one word has a ``width``: the bytes of that word that hold the
+    value. A ``dynamic`` type lies behind an offset. ``head_size`` is the bytes that a value takes
+    in the head of the tuple or array around it, and ``depth`` the levels of those inside it.
     """
 
-    canonical: str
+    name: str
     kind: str
     width: int | None = None
     signed: bool = False
@@ -39,24 +61,14 @@ class AbiType:
     element: AbiType | None = None
     length: int | None = None
     members: tuple[Argument, ...] = ()
+    dynamic: bool = False
+    head_size: int = WORD
+    depth: int = 0
 
     @property
-    def dynamic(self) -> bool:
-        """Whether the encoding lies behind an offset rather than in place."""
-        if self.kind == "array":
-            return self.length is None or self.element.dynamic
-        if self.kind == "tuple":
-            return any(member.type.dynamic for member in self.members)
-        return self.width is None
-
-    @property
-    def head_size(self) -> int:
-        """Bytes that a value takes in the head of the tuple or array around it."""
-        if self.dynamic or self.width:
-            return WORD
-        if self.kind == "array":
-            return self.length * self.element.head_size
-        return sum(member.type.head_size for member in self.members)
+    def canonical(self) -> str:
+        """The type as it is spelled in a signature."""
+        return self.name or unwind(_spelled(self))
 
 
 @dataclass(frozen=True)
@@ -95,7 +107,8 @@ class Event:
         name = definition.get("name")
         if not name or not isinstance(name, str):
             raise ValueError("an event needs a name")
-        return cls(name, _arguments(definition.get("inputs")), definition.get("anonymous") is True)
+        inputs = unwind(_arguments(definition.get("inputs")))
+        return cls(name, inputs, definition.get("anonymous") is True)
 
     @property
     def signature(self) -> str:
@@ -115,7 +128,8 @@ class Event:
     @property
     def id(self) -> str:
         """A digest of the types, indexed flags and all names."""
-        return hashlib.sha256(repr(self).encode()).hexdigest()[:24]
+        described = (self.name, self.shape, *_names(self.inputs))
+        return hashlib.sha256(repr(described).encode()).hexdigest()[:24]
 
     @property
     def n_topics(self) -> int:
@@ -123,21 +137,40 @@ class Event:
         return sum(arg.indexed for arg in self.inputs) + (not self.anonymous)
 
 
-def parse_type(text: str, components: list[dict] | None = None, depth: int = 0) -> AbiType:
+def parse_type(text: str, components: list[dict] | None = None) -> AbiType:
     """The type that an ABI spells ``text``, where a tuple has the given ``components``."""
-    if depth > _MAX_NESTING:
-        raise ValueError("type is nested too deeply")
-    if array := re.fullmatch(r"(.+)\[(0|[1-9][0-9]*)?\]", text):
-        element = parse_type(array[1], components, depth + 1)
-        length = int(array[2]) if array[2] else None
-        canonical = f"{element.canonical}[{array[2] or ''}]"
-        return AbiType(canonical, "array", element=element, length=length)
-    if text == "tuple":
-        members = _arguments(components, depth + 1)
-        return AbiType(f"({','.join(m.type.canonical for m in members)})", "tuple", members=members)
+    return unwind(_parsed(text, components))
+
+
+def _parsed(text: str, components: object) -> Walk:
+    base, suffixes = re.fullmatch(r"([^\[]*)(.*)", text, re.DOTALL).groups()
+    if not re.fullmatch(r"(\[(0|[1-9][0-9]*)?\])*", suffixes):
+        raise ValueError(f"not a standard ABI type: {text!r}")
+    parsed = _tuple_of((yield _arguments(components))) if base == "tuple" else _elementary(base)
+    for length in re.findall(r"\[([0-9]*)\]", suffixes):
+        parsed = _array_of(parsed, int(length) if length else None)
+    return parsed
+
+
+def _array_of(element: AbiType, length: int | None) -> AbiType:
+    dynamic = length is None or element.dynamic
+    size = WORD if dynamic else min(length * element.head_size, _ENDLESS)
+    derived = {"dynamic": dynamic, "head_size": size, "depth": 1 + element.depth}
+    return AbiType("", "array", element=element, length=length, **derived)
+
+
+def _tuple_of(members: tuple[Argument, ...]) -> AbiType:
+    dynamic = any(member.type.dynamic for member in members)
+    size = WORD if dynamic else sum(member.type.head_size for member in members)
+    depth = 1 + max((member.type.depth for member in members), default=0)
+    return AbiType("", "tuple", members=members, dynamic=dynamic, head_size=size, depth=depth)
+
+
+def _elementary(text: str) -> AbiType:
     text = _ALIASES.get(text, text)
     if text in _UNSIZED:
-        return AbiType(text, *_UNSIZED[text])
+        kind, width = _UNSIZED[text]
+        return AbiType(text, kind, width, dynamic=width is None)
     if (sized := re.fullmatch(r"bytes([1-9][0-9]?)", text)) and int(sized[1]) <= WORD:
         return AbiType(text, "bytes", int(sized[1]))
     if number := re.fullmatch(r"(u?)(?:int([1-9][0-9]*)|fixed([1-9][0-9]*)x([1-9][0-9]*))", text):
@@ -147,18 +180,35 @@ def parse_type(text: str, components: list[dict] | None = None, depth: int = 0)
     raise ValueError(f"not a standard ABI type: {text!r}")
 
 
-def _arguments(entries: object, depth: int = 0) -> tuple[Argument, ...]:
+def _arguments(entries: object) -> Walk:
     """An entry's ``inputs`` or a tuple's ``components``."""
     if not isinstance(entries, list) or not all(isinstance(entry, dict) for entry in entries):
         raise ValueError("inputs and components must be lists of objects")
-    return tuple(
-        Argument(
-            str(entry.get("name") or f"arg{place}"),
-            parse_type(str(entry.get("type")), entry.get("components"), depth),
-            entry.get("indexed") is True,
-        )
-        for place, entry in enumerate(entries)
-    )
+    arguments = []
+    for place, entry in enumerate(entries):
+        abi_type = yield _parsed(str(entry.get("type")), entry.get("components"))
+        name = str(entry.get("name") or f"arg{place}")
+        arguments.append(Argument(name, abi_type, entry.get("indexed") is True))
+    return tuple(arguments)
+
+
+def _spelled(abi_type: AbiType) -> Walk:
+    if abi_type.kind == "array":
+        length = "" if abi_type.length is None else abi_type.length
+        return (yield _spelled(abi_type.element)) + f"[{length}]"
+    members = []
+    for member in abi_type.members:
+        members.append((yield _spelled(member.type)))
+    return abi_type.name or f"({','.join(members)})"
+
+
+def _names(arguments: tuple[Argument, ...]) -> Iterator[str]:
+    """The names of some arguments and of all members inside them."""
+    pending = [_tuple_of(arguments)]
+    while pending:
+        abi_type = pending.pop()
+        yield from (member.name for member in abi_type.members)
+        pending += [abi_type.element] if abi_type.element else [m.type for m in abi_type.members]
 
 
 def declaration_to_entry(declaration: str) -> dict:

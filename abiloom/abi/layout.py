@@ -24,7 +24,7 @@ import json
 from itertools import count
 
 from abiloom.abi.columns import member_names, spark_type
-from abiloom.abi.events import AbiType, Event
+from abiloom.abi.events import AbiType, Event, Walk, unwind
 
 _SLOT_TYPE = """struct<
     kind: string, abi_type: string, signed: boolean, scale: int, cell: int, quoted: boolean,
@@ -50,10 +50,11 @@ def event_layout(event: Event) -> dict:
     # Cells are numbered in column order, with indexed inputs first; cursors keep declared order.
     for place, arg in sorted(enumerate(event.inputs), key=lambda item: not item[1].indexed):
         if arg.indexed:
-            cursors[place] = builder.place(arg.logged_type, arg.name, 1 + next(topic_starts))
+            at = 1 + next(topic_starts)
         else:
-            cursors[place] = builder.place(arg.type, arg.name, 1 + data_start + head_size)
+            at = 1 + data_start + head_size
             head_size += _head_digits(arg.type)
+        cursors[place] = unwind(builder.place(arg.logged_type, arg.name, at))
     inputs = [cursor for place in sorted(cursors) for cursor in cursors[place]]
     builder.groups[0] = [cursor | {"base": 1 + data_start} for cursor in inputs]
     holder = {cursor["slot"].get("cell"): i for i, cursor in enumerate(inputs)}
@@ -61,7 +62,7 @@ def event_layout(event: Event) -> dict:
         "shape": event.shape,
         "n_topics": event.n_topics,
         "head_size": min(head_size, _BEYOND_ANY_LOG),
-        "depth": builder.depth(0),
+        "depth": builder.depth(inputs),
         "cells": [holder.get(cell) for cell in range(builder.n_cells)],
         "groups": builder.groups,
     }
@@ -73,21 +74,22 @@ class _Builder:
     def __init__(self) -> None:
         self.groups: list[list[dict]] = [[]]
         self.n_cells = 0
+        self._depths = [0]
 
-    def depth(self, group: int) -> int:
-        """The levels of containers from a group downwards."""
-        nested = [c["slot"]["members"] for c in self.groups[group] if "members" in c["slot"]]
-        return max((1 + self.depth(members) for members in nested), default=0)
+    def depth(self, cursors: list[dict]) -> int:
+        """The levels of containers from some cursors downwards."""
+        nested = [c["slot"]["members"] for c in cursors if "members" in c["slot"]]
+        return max((1 + self._depths[members] for members in nested), default=0)
 
-    def place(self, abi_type: AbiType, path: str, at: int, cell: int | None = None) -> list[dict]:
+    def place(self, abi_type: AbiType, path: str, at: int, cell: int | None = None) -> Walk:
         """Cursors for a value at position ``at`` of its parent. ``cell`` is set inside an array."""
         if abi_type.kind == "tuple":
-            return self._tuple(abi_type, path, at, cell)
+            return (yield self._tuple(abi_type, path, at, cell))
         in_array = cell is not None
         if not in_array:
             cell, self.n_cells = self.n_cells, self.n_cells + 1
         if abi_type.kind == "array":
-            return self._array(abi_type, path, at, cell)
+            return (yield self._array(abi_type, path, at, cell))
         slot = {
             "kind": abi_type.kind,
             "abi_type": abi_type.canonical,
@@ -102,20 +104,20 @@ class _Builder:
         container = self._container("content", content, pointer=True, length=None, stride=2)
         return [_cursor(container, path, at)]
 
-    def _array(self, abi_type: AbiType, path: str, at: int, cell: int) -> list[dict]:
-        element = [_mark(",", cell), *self.place(abi_type.element, "", 0, cell)]
+    def _array(self, abi_type: AbiType, path: str, at: int, cell: int) -> Walk:
+        element = [_mark(",", cell), *(yield self.place(abi_type.element, "", 0, cell))]
         stride = _head_digits(abi_type.element)
         container = self._container("array", element, abi_type.dynamic, abi_type.length, stride)
         return [_mark("[", cell), _cursor(container, path, at), _mark("]", cell)]
 
-    def _tuple(self, abi_type: AbiType, path: str, at: int, cell: int | None) -> list[dict]:
+    def _tuple(self, abi_type: AbiType, path: str, at: int, cell: int | None) -> Walk:
         """A static tuple's members lie in place. A dynamic one is a container of one element."""
         prefix, offset = ("", 0) if abi_type.dynamic else (path, at)
         cursors = []
         for place, (field, member) in enumerate(zip(member_names(abi_type), abi_type.members)):
             if cell is not None:
                 cursors.append(_mark(f"{',' if place else ''}{json.dumps(field)}:", cell))
-            cursors += self.place(member.type, f"{prefix}.{member.name}", offset, cell)
+            cursors += yield self.place(member.type, f"{prefix}.{member.name}", offset, cell)
             offset += _head_digits(member.type)
         if abi_type.dynamic:
             container = self._container("tuple", cursors, pointer=True, length=1, stride=offset)
@@ -127,6 +129,7 @@ class _Builder:
     ) -> dict:
         """A slot for elements ``stride`` digits apart. Without a ``length`` the log states it."""
         self.groups.append(members)
+        self._depths.append(self.depth(members))
         return {
             "kind": kind,
             "pointer": pointer,

@@ -146,5 +146,5 @@ def _event_or_none(entry: str) -> Event | None:
         # JSON can spell half a surrogate pair, which can be neither hashed nor stored.
         json.dumps(parsed, ensure_ascii=False).encode()
         return Event.of(parsed)
-    except (ValueError, RecursionError):
+    except ValueError:
         return None

@@ -9,6 +9,10 @@ each of which binds a name for the next:
 3. ``texts``: the value under each cursor, or null where it is at fault;
 4. the *views* that the caller asked for, or else the reason why the log doesn't fit.
 
+Offsets may point at the same content again and again, so a few kilobytes can stand for billions of
+values. Where no view is asked for, a log is therefore checked without being expanded: each distinct
+container is visited once.
+
 Spark interprets these steps, as it does all lambda functions. Well-formed logs of the commonest
 shapes skip them, and are read by branches that it can compile.
 """
@@ -23,10 +27,13 @@ from abiloom.functions import words
 from abiloom.functions.flat_events import read_flat_event
 from abiloom.functions.sql import let, named_struct
 
-# In a standard encoding the containers of one level never hold more bytes than the log has.
-# Offsets that point at the same content again and again can claim gigabytes from a few kilobytes;
-# beyond this many times its own size a log is reported as 'bad_offset' instead of being expanded.
-MAX_INFLATION = 64
+# A view lies in one row, which must fit in a task's memory: about a million values, or 32 MB of
+# content, more than the log itself has. A log that spells its values out never comes near this.
+_ROW_DIGITS = 1 << 26
+# What can be wrong inside a log's data, the weightiest first.
+_FAULTS = ("bad_offset", "bad_padding", "bad_utf8")
+# A container is named by the number of its group of members, followed by so many bits of position.
+_POSITION_BITS = 36
 
 # The shapes of token transfers and approvals, which make up most of any chain's logs.
 _COMMONEST = (
@@ -70,7 +77,8 @@ def decode_payload(views: Sequence[str] = (), spellings: str | None = None) -> C
     - ``addresses``: the distinct values of type address;
     - ``cells``: one text per column of the event's table, with arrays as JSON.
 
-    ``spellings`` may name a map column that says how to write each address.
+    If its offsets repeat content so often that no row could hold the views, the reason is
+    'too_large'. ``spellings`` may name a map column that says how to write each address.
     """
     if unknown := set(views) - set(_VIEWS):
         raise ValueError(f"unknown views {sorted(unknown)}; choose from {sorted(_VIEWS)}")
@@ -81,14 +89,15 @@ def decode_payload(views: Sequence[str] = (), spellings: str | None = None) -> C
     success = named_struct({"reason": "NULL", **{view: _VIEWS[view] for view in views}})
     verdict = f"""CASE
         WHEN texts IS NULL THEN {failure("bad_offset")}
+        WHEN layout.depth > 0 AND size(texts) = 0 THEN {failure("too_large")}
         WHEN forall(texts, text -> text IS NOT NULL) THEN {success}
         WHEN {_any_bad_padding()} THEN {failure("bad_padding")}
         ELSE {failure("bad_utf8")} END"""
 
-    wanted_kinds = words.KINDS if set(views) - {"addresses"} else ["address"] if views else []
+    wanted_kinds = words.KINDS if set(views) - {"addresses"} else ["address"]
     decoded = let("texts", f"transform(cursors, c -> {_text(wanted_kinds, spellings)})", verdict)
     decoded = let("cursors", _value_cursors(with_paths="arguments" in views), decoded)
-    decoded = let("digits", _DIGITS, decoded)
+    decoded = let("digits", _DIGITS, decoded if views else named_struct({"reason": _first_fault()}))
     return F.expr(
         f"""CASE {" ".join(_shortcut(event, views, spellings) for event in _COMMONEST)}
         WHEN {words.unhexed("data")} IS NULL OR exists(topics, t -> NOT {words.is_word("t")})
@@ -120,36 +129,79 @@ def _shortcut(declaration: str, views: Sequence[str], spellings: str | None) ->
     return f"WHEN layout.shape = '{Event.of(declaration).shape}' AND {fits} THEN {outcome}"
 
 
+def _first_fault() -> str:
+    """The weightiest of the _FAULTS anywhere in the log, or null.
+
+    A level is a set of distinct containers, which are opened one at a time. Memory thus follows the
+    size of the log, not the number of its values. Faults go by their place, and 3 is none.
+    """
+    is_padded = words.well_padded("string", _PADDED_VALUE, "c.width")
+    fault = f"""CASE
+        WHEN c.slot.members IS NOT NULL OR {_text((), None)} IS NOT NULL THEN 3
+        WHEN c.slot.kind = 'string' AND {is_padded} THEN 2
+        ELSE 1 END"""
+    name = f"shiftleft(bigint(c.slot.members), {_POSITION_BITS}) + {_start()}"
+    nested = f"transform(filter(cursors, c -> c.slot.members IS NOT NULL), c -> {name})"
+    faults = f"transform(cursors, c -> {fault})"
+    visited = {
+        "fault": f"IF(cursors IS NULL, 0, least(found.fault, array_min({faults})))",
+        "containers": f"array_union(found.containers, coalesce({nested}, array()))",
+    }
+    # Elements without a size are all alike, so one stands for any number.
+    counted = "IF(c.slot.stride = 0, least(n, 1), n)"
+    opened = let("frame", _frame(counted), f"IF(frame IS NULL, NULL, {_elements(False)})")
+    opened = let("start", f"container & {(1 << _POSITION_BITS) - 1}", opened)
+    members = f"int(shiftright(container, {_POSITION_BITS}))"
+    opened = let("c", f"owners[int(array_position(numbers, {members})) - 1]", opened)
+    cursors = f"CASE WHEN container = 0 THEN layout.groups[0] WHEN container > 0 THEN {opened} END"
+    next_level = f"""aggregate(
+        level.containers, struct(level.fault, slice(level.containers, 1, 0) AS containers),
+        (found, container) -> {let("cursors", cursors, named_struct(visited))})"""
+    checked = f"""aggregate(
+        array_repeat(0, layout.depth + 1), struct(3 AS fault, array(0L) AS containers),
+        (level, _) -> {next_level}, level -> get(array{_FAULTS}, level.fault))"""
+    numbers = "transform(owners, owner -> owner.slot.members)"
+    return let("owners", "flatten(layout.groups)", let("numbers", numbers, checked))
+
+
 def _value_cursors(with_paths: bool) -> str:
-    """The cursors of all values and marks in order, or null if anything reaches past the end."""
-    claimed = "aggregate(frames, 0L, (total, frame) -> total + frame.size)"
+    """The cursors of all values and marks in order.
+
+    Null if anything reaches past the end, and empty if they wouldn't fit in a row.
+    """
+    value = named_struct({"first": "0", "count": "0", "size": "2L"})
+    frame = f"IF(c.slot.members IS NULL, {value}, {let('start', _start(), _frame('n'))})"
+    claimed = "aggregate(frames, 0D, (total, frame) -> total + frame.size)"
     opened = f"flatten(zip_with(level, frames, (c, frame) -> {_elements(with_paths)}))"
     next_level = let(
         "frames",
-        f"transform(level, c -> {_frame()})",
-        f"IF({claimed} <= {MAX_INFLATION}L * (length(digits) + 64), {opened}, NULL)",
+        f"transform(level, c -> {frame})",
+        f"""CASE {claimed} <= {_ROW_DIGITS} + 2L * length(digits)
+            WHEN true THEN {opened} WHEN false THEN slice(level, 1, 0) END""",
     )
     levels = "array_repeat(0, layout.depth)"
     return f"aggregate({levels}, layout.groups[0], (level, _) -> {next_level})"
 
 
-def _frame() -> str:
-    """The ``first`` position, ``count`` and total ``size`` of the elements under cursor ``c``.
+def _start() -> str:
+    """Where the container under cursor ``c`` starts; null if its offset can't be read."""
+    return f"IF(c.slot.pointer, c.base + 2 * {_number_at('c.at')}, c.at)"
+
+
+def _frame(counted: str) -> str:
+    """The ``first`` position, ``count`` and total ``size`` of the ``n`` elements from ``start``.
 
     Null if they reach past the end, so that nothing is allocated for a size that is only claimed.
     """
     first = "start + IF(c.slot.count IS NULL, 64, 0)"
     frame = {
         "first": f"int({first})",
-        "count": "try_cast(n AS int)",
-        "size": "n * greatest(c.slot.stride, 2)",
+        "count": f"try_cast({counted} AS int)",
+        "size": "n * IF(c.slot.stride = 0, 64, c.slot.stride)",
     }
     fits = f"{first} + (n * c.slot.stride + 63 & -64) - 1 <= length(digits)"
     container = f"IF({fits}, {named_struct(frame)}, NULL)"
-    container = let("n", f"coalesce(c.slot.count, {_number_at('start')})", container)
-    start = f"IF(c.slot.pointer, c.base + 2 * {_number_at('c.at')}, c.at)"
-    nothing = named_struct({"first": "0", "count": "0", "size": "0L"})
-    return f"IF(c.slot.members IS NULL, {nothing}, {let('start', start, container)})"
+    return let("n", f"coalesce(c.slot.count, {_number_at('start')})", container)
 
 
 def _elements(with_paths: bool) -> str:
