@@ -1,10 +1,10 @@
 """Joining many rows to a table with one row per key, however large it is or skewed they are."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType, StructField
+from pyspark.sql.types import AtomicType, IntegralType, StringType, StructField
 
 from abiloom.common.staging import materialize, measure
 
@@ -22,9 +22,9 @@ class Lookup:
 
     1. broadcast the whole table;
     2. broadcast the entries that the rows ask for;
-    3. broadcast the entries of the most frequent keys, and shuffle only the rows of the others.
+    3. broadcast the entries of the most frequent keys, and shuffle for the others.
 
-    So a busy contract's logs never gather in one task, and most logs are never shuffled.
+    So a busy contract's logs never gather in one task, and each way reads the rows in one scan.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
@@ -33,37 +33,60 @@ class Lookup:
         self._row_bytes = F.expr(" + ".join(_field_bytes(field) for field in table.schema))
         self.table, self._fits = self._stored(table)
 
-    def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """``rows`` joined to the table on its keys; ``how`` is left, inner, semi or anti."""
+    def join(
+        self, rows: DataFrame, how: str = "left", tally: Callable[[], DataFrame] | None = None
+    ) -> DataFrame:
+        """``rows`` joined to the table on its keys; ``how`` is left, inner, semi or anti.
+
+        A large table needs to know how often each key occurs. A ``tally`` that gives the keys with
+        their ``demand`` spares it a pass over the rows.
+        """
         if self._fits:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        demand = materialize(rows.groupBy(self.keys).agg(F.count("*").alias("demand")))
+        counted = tally() if tally else rows.select(*self.keys, F.lit(1).alias("demand"))
+        demand = materialize(counted.groupBy(self.keys).agg(F.sum("demand").alias("demand")))
         needed, fits = self._stored(self.table.join(_shuffled(demand), self.keys, "semi"))
         if fits:
             return rows.join(F.broadcast(needed), self.keys, how)
-        hot_keys = F.broadcast(self._hot_keys(demand, needed))
-        is_hot = [F.col(key).eqNullSafe(F.col(f"hot_{key}")) for key in self.keys]
-        hot_entries = F.broadcast(needed.join(hot_keys, is_hot, "semi"))
-        hot = rows.join(hot_keys, is_hot, "semi").join(hot_entries, self.keys, how)
-        cold = rows.join(hot_keys, is_hot, "anti").join(_shuffled(needed), self.keys, how)
-        return hot.unionByName(cold)
+        joined = self._with_entry(rows, needed, self._hot_entries(demand, needed))
+        if how != "left":
+            joined = joined.where(F.isnull("_entry") == (how == "anti"))
+        values = [] if how in ("semi", "anti") else self.table.drop(*self.keys).columns
+        own = rows.drop(*self.keys).columns
+        return joined.select(*self.keys, *own, *[f"_entry.{name}" for name in values])
+
+    def _with_entry(self, rows: DataFrame, entries: DataFrame, hot: DataFrame) -> DataFrame:
+        """Add ``_entry``. The rows of hot keys pass the shuffle under a salt that no entry has."""
+        is_hot = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in self.keys]
+        # Whole numbers tell most rows apart, and keep no wide column from being pruned.
+        numbers = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
+        spread = F.shiftrightunsigned(F.hash(F.spark_partition_id(), *numbers), 1)
+        salt = F.when(F.col("_is_hot"), spread).otherwise(-1)
+        salted = rows.join(F.broadcast(hot), is_hot, "left").withColumn("_salt", salt)
+        cold = entries.select(*self.keys, F.explode(F.lit([-1])).alias("_salt"), self._entry())
+        joined = salted.join(_shuffled(cold), [*self.keys, "_salt"], "left")
+        return joined.withColumn("_entry", F.coalesce("_hot_entry", "_entry"))
+
+    def _entry(self) -> Column:
+        return F.struct(*self.table.columns).alias("_entry")
 
     def _stored(self, entries: DataFrame) -> tuple[DataFrame, bool]:
         stored, size = measure(entries, materialize, total=F.sum(self._row_bytes))
         return stored, (size["total"] or 0) <= self._limit
 
-    def _hot_keys(self, demand: DataFrame, entries: DataFrame) -> DataFrame:
+    def _hot_entries(self, demand: DataFrame, entries: DataFrame) -> DataFrame:
         """The most frequent keys, with or without an entry, as far as their entries fit."""
         # At most _MAX_HOT_KEYS keys can each have that share of the rows, which bounds the window.
         frequent = F.col("demand") * _MAX_HOT_KEYS >= demand.agg(F.sum("demand")).first()[0]
         by_demand = Window.orderBy(F.desc("demand"), *self.keys)
         hot = (
             demand.where(frequent)
-            .join(_shuffled(entries), self.keys, "left")
+            .join(_shuffled(entries.withColumn("_hot_entry", self._entry())), self.keys, "left")
             .withColumn("bytes_so_far", F.sum(self._row_bytes).over(by_demand))
             .where(F.col("bytes_so_far") <= self._limit)
         )
-        return materialize(hot.select([F.col(key).alias(f"hot_{key}") for key in self.keys]))
+        keys = [F.col(key).alias(f"_hot_{key}") for key in self.keys]
+        return materialize(hot.select(*keys, "_hot_entry", F.lit(True).alias("_is_hot")))
 
 
 def _shuffled(table: DataFrame) -> DataFrame:

@@ -27,12 +27,11 @@ def decode_logs(
     the chosen ``views`` of the arguments (see ``decode_payload``). With ``cells`` comes the
     ``table`` that they belong in. ``checksum`` spells address arguments as EIP-55 does.
     """
-    routes, definitions = index.for_decoding(into_tables="cells" in views)
-    defined = definitions.join(with_definition(logs.drop("event"), routes))
+    defined = with_definition(logs.drop("event"), index.for_decoding(into_tables="cells" in views))
     named = F.isnotnull("event")
     decoded = apply_layouts(defined, views, checksum, only=named)
     status = F.when(~named, "unknown").when(F.isnull("reason"), "decoded").otherwise("failed")
-    return decoded.withColumn("status", status).fillna({"event": UNKNOWN}).drop("definition_id")
+    return decoded.withColumn("status", status).fillna({"event": UNKNOWN})
 
 
 def apply_layouts(

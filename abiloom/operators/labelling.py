@@ -1,6 +1,7 @@
 """Binding logs to their contract's ABI, and finding each log's event in it."""
 
-from functools import cached_property
+from collections.abc import Callable
+from functools import cache, cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -125,7 +126,9 @@ def label_events(logs: DataFrame, index: EventIndex) -> DataFrame:
     return index.names.join(_bound(logs)).select(*logs.drop("event").columns, event)
 
 
-def with_definition(logs: DataFrame, routes: Lookup) -> DataFrame:
+def with_definition_id(
+    logs: DataFrame, routes: Lookup, tally: Callable[[], DataFrame] | None = None
+) -> DataFrame:
     """Add the ``definition_id`` of the ABI's last event with the log's hash and number of topics.
 
     Failing that it is one with the same hash, which names the log but won't fit it. It is null for
@@ -135,7 +138,21 @@ def with_definition(logs: DataFrame, routes: Lookup) -> DataFrame:
     definition = f"""coalesce(
         get(ids, int(array_position(shapes, {shape})) - 1),
         get(ids, int(array_position(shapes.hash, {_LOG_HASH})) - 1)) AS definition_id"""
-    return routes.join(_bound(logs)).select(*logs.drop("definition_id").columns, F.expr(definition))
+    routed = routes.join(_bound(logs), tally=tally)
+    return routed.select(*logs.drop("definition_id").columns, F.expr(definition))
+
+
+def with_definition(logs: DataFrame, lookups: Decoding) -> DataFrame:
+    """Add each log's ``event`` and ``layout``. If the lookups are large, one count serves both."""
+
+    @cache
+    def kinds() -> DataFrame:
+        alike = F.expr("array_repeat(get(topics, 0), array_size(topics)) AS topics")
+        return materialize(_bound(logs).groupBy("abi_key", alike).agg(F.count("*").alias("demand")))
+
+    routed = partial(with_definition_id, routes=lookups.routes, tally=kinds)
+    defined = lookups.definitions.join(routed(logs), tally=lambda: routed(kinds()))
+    return defined.drop("definition_id")
 
 
 def drop_unknown(labelled: DataFrame) -> DataFrame:

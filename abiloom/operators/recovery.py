@@ -85,11 +85,17 @@ def suggest_shared_abi(logs: DataFrame, registry: DataFrame) -> DataFrame:
         .groupBy("address", "topic0", "fitting")
         .count()
     )
-    offers = declared.groupBy("abi_key", "topic0").agg(
-        F.collect_set("indexed_flags").alias("offered")
+    offers = (
+        declared.groupBy("abi_key", "topic0")
+        .agg(F.collect_set("indexed_flags").alias("offered"))
+        .groupBy("topic0")
+        .agg(F.collect_list(F.struct("abi_key", "offered")).alias("offers"))
     )
+    # Most contracts and keywords share one hash, so they meet where the contract is instead.
     best = (
-        shapes.join(offers, "topic0")
+        Lookup(offers, ["topic0"])
+        .join(shapes.repartition("address"), "inner")
+        .select("address", "fitting", "count", F.inline("offers"))
         .where(F.arrays_overlap("fitting", "offered"))
         .groupBy("address", "abi_key")
         .agg(F.sum("count").alias("score"))

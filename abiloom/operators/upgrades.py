@@ -9,7 +9,7 @@ from abiloom.common.tuning import together
 from abiloom.functions.times import to_instant
 from abiloom.operators.catalogue import named_events, with_events
 from abiloom.operators.decoding import decode_logs
-from abiloom.operators.labelling import EventIndex, bind_abi, with_definition
+from abiloom.operators.labelling import EventIndex, bind_abi, with_definition_id
 from abiloom.operators.logs import distinct_logs
 from abiloom.operators.ordering import with_latest_before, with_sequence
 from abiloom.operators.registry import address_abis
@@ -54,9 +54,9 @@ def decode_by_abi_in_force(logs: DataFrame, upgrades: DataFrame, index: EventInd
     )
     logs = logs.select(*CHAIN_ORDER, F.lower("address").alias("address"), "topics", "data")
     proxy_logs = distinct_logs(proxies.join(logs, "semi"))
-    dated = with_latest_before(proxy_logs, states, ["address"], "state")
+    dated = materialize(with_latest_before(proxy_logs, states, ["address"], "state"))
     implementation = F.col("state.implementation")
-    tried = with_definition(dated.withColumn("abi_key", implementation), decoding.routes)
+    tried = with_definition_id(dated.withColumn("abi_key", implementation), decoding.routes)
     bound = bind_abi(tried, F.when(F.isnotnull("definition_id"), implementation))
     decoded = decode_logs(bound, index)
     return decoded.select(*CHAIN_ORDER, "address", implementation, "event", "arg_values")
