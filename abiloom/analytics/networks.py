@@ -1,19 +1,25 @@
 """The network of token transfers: its components, its important accounts, and where funds went."""
 
 from collections.abc import Iterator
+from functools import reduce
+from itertools import batched
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from abiloom.common.lookup import Lookup
 from abiloom.common.staging import measure, save_step
-from abiloom.common.task_files import runs
 from abiloom.operators.graphs import connected_components
 from abiloom.operators.ordering import position
 from abiloom.operators.pagerank import pagerank
 from abiloom.schema import CHAIN_ORDER, ZERO_ADDRESS
 
+# Arrow batches, of 10,000 transfers by default, that a task sweeps at a time.
+_BATCHES_PER_SWEEP = 30
+
 
 def between_accounts(transfers: DataFrame) -> DataFrame:
     """Transfers that neither mint nor burn."""
@@ -59,16 +65,26 @@ def trace_funds(transfers: DataFrame, sources: DataFrame) -> DataFrame:
     # leaves the loop only those that cross between the shares of a large token.
     in_order = moves.hint("rebalance", "token").sortWithinPartitions("token", *CHAIN_ORDER)
     arrivals = _arrivals(in_order.mapInArrow(_sweep, moves.schema))
+    finished, n_open = [], None
     while True:
         earliest = (
             arrivals.groupBy("token", "account")
             .agg(F.min(F.struct("arrival", "improved")).alias("earliest"))
             .select("token", "account", "earliest.*")
         )
-        reached, step = measure(earliest, save_step, improved=F.count_if("improved"))
-        if not step["improved"]:
-            return reached.select("token", "account", "arrival.*")
+        improving = F.approx_count_distinct(F.when(F.col("improved"), F.col("token")))
+        reached, step = measure(earliest, save_step, tokens=improving)
+        if not step["tokens"]:
+            everything = reduce(DataFrame.union, finished, reached)
+            return everything.select("token", "account", "arrival.*")
         frontier = reached.where("improved").withColumnRenamed("account", "payer")
+        n_open = n_open or step["tokens"]
+        # Whenever half of the tokens have come to rest, they are set aside with their transfers.
+        if 2 * step["tokens"] <= n_open:
+            still_open = Lookup(frontier.select("token").distinct(), ["token"])
+            finished.append(still_open.join(reached, "anti"))
+            reached, n_open = still_open.join(reached, "semi"), step["tokens"]
+            moves = save_step(still_open.join(moves, "semi"))
         onward = moves.join(frontier, ["token", "payer"]).where(position() > F.col("arrival"))
         arrivals = reached.withColumn("improved", F.lit(False)).unionByName(_arrivals(onward))
 
@@ -79,14 +95,33 @@ def _arrivals(moves: DataFrame) -> DataFrame:
 
 
 def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of transfers sorted by token and chain order, each by which a trail first reaches a payee."""
-    for _, pieces in runs(batches, "token"):
-        reached = set()
-        for piece in pieces:
-            arrives = []
-            columns = (piece[name].to_pylist() for name in ("payer", "payee", "from_source"))
-            for payer, payee, from_source in zip(*columns):
-                arrives.append(payee not in reached and (from_source or payer in reached))
-                if arrives[-1]:
-                    reached.add(payee)
-            yield piece.filter(arrives)
+    """Of transfers sorted by token and chain order, those that first bring a trail to a payee."""
+    carried = pa.array([], pa.string())
+    for chunk in batched(batches, _BATCHES_PER_SWEEP):
+        moves = pa.concat_batches(chunk)
+        payers = pc.binary_join_element_wise(moves["token"], moves["payer"], "/")
+        payees = pc.binary_join_element_wise(moves["token"], moves["payee"], "/")
+        accounts = pa.concat_arrays([payers, payees]).dictionary_encode().indices.to_numpy()
+        is_funded = pc.or_(moves["from_source"].fill_null(False), pc.is_in(payers, carried))
+        rows = _first_arrivals(*np.split(accounts, 2), np.flatnonzero(is_funded))
+        yield moves.take(rows)
+        carried = pa.concat_arrays([carried, payees.take(rows)]).unique()
+        carried = carried.filter(pc.starts_with(carried, moves["token"][-1].as_py()))
+
+
+def _first_arrivals(payers: np.ndarray, payees: np.ndarray, funded: np.ndarray) -> np.ndarray:
+    """The first row to reach each account, following later rows from the ``funded`` ones.
+
+    Each pass takes only the rows that an earlier arrival at their payer has just made usable.
+    """
+    n = len(payers)
+    by_payer = np.sort(payers.astype(np.int64) * (n + 1) + np.arange(n))
+    arrival = np.full(2 * n, n)
+    while len(funded):
+        accounts = np.unique(payees[funded]).astype(np.int64)
+        ends = np.searchsorted(by_payer, accounts * (n + 1) + arrival[accounts], "right")
+        np.minimum.at(arrival, payees[funded], funded)
+        sizes = ends - np.searchsorted(by_payer, accounts * (n + 1) + arrival[accounts], "right")
+        places = np.repeat(ends - sizes.cumsum(), sizes) + np.arange(sizes.sum())
+        funded = by_payer[places] % (n + 1)
+    return arrival[arrival < n]

@@ -55,6 +55,12 @@ def save_step(df: DataFrame) -> DataFrame:
     return save_table(df, work_dir(df.sparkSession, "step"))
 
 
+def hand_over(df: DataFrame, session: SparkSession) -> DataFrame:
+    """``save_step``, with the result read by another session."""
+    folder = work_dir(df.sparkSession, "step")
+    return session.read.schema(save_table(df, folder).schema).parquet(folder)
+
+
 def measure(
     df: DataFrame, action: Callable[[DataFrame], Any], **metrics: Column
 ) -> tuple[Any, dict[str, Any]]:

@@ -50,6 +50,15 @@ def together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
         return [step.result() for step in running]
 
 
+def own_session(spark: SparkSession, overrides: dict[str, object]) -> SparkSession:
+    """A session like ``spark`` but for settings that other jobs mustn't see."""
+    session = spark.newSession()
+    changed = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for key, value in (changed | overrides).items():
+        session.conf.set(key, value)
+    return session
+
+
 @contextmanager
 def settings(spark: SparkSession, overrides: dict[str, object]) -> Iterator[None]:
     """Change session settings for the jobs that run inside the block."""

@@ -14,8 +14,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from abiloom.common.staging import cached, measure, save_step
-from abiloom.common.tuning import settings
+from abiloom.common.staging import cached, hand_over, measure, save_step
+from abiloom.common.tuning import own_session
 
 _FEWEST_LINKS_PER_TASK, _MOST_LINKS_PER_TASK = 20_000, 4_000_000
 _PASSES_PER_STEP = 7
@@ -39,13 +39,16 @@ def pagerank(
     numbered = nodes.withColumn("node", F.monotonically_increasing_id())
     nodes, size = measure(numbered, save_step, nodes=F.count("*"), shards=F.max("n_shards"))
     keys = ["node"] if size["shards"] == 1 else ["node", "shard"]
-    links = save_step(_links(edges, nodes, damping))
-    fixed_plan = _fixed_plan(edges.sparkSession, counted["edges"] + size["nodes"])
-    state = nodes.selectExpr("node", "n_shards", "0D AS scale", "0D AS kept", "1D AS in_flight")
-    with settings(edges.sparkSession, fixed_plan), cached(links.repartition(*keys)) as placed:
+    spark = edges.sparkSession
+    session = own_session(spark, _fixed_plan(spark, counted["edges"] + size["nodes"]))
+    links = hand_over(_links(edges, nodes, damping), session)
+    state = hand_over(nodes.select("node", "n_shards"), session)
+    state = state.selectExpr("*", "0D AS scale", "0D AS kept", "1D AS in_flight")
+    with cached(links.repartition(*keys)) as placed:
         largest_in_flight = 1.0 if size["nodes"] else 0.0
         while largest_in_flight > tolerance / (2 + tolerance):
             state, largest_in_flight = _settle(_passed_on(state, placed, keys), damping)
+    state = hand_over(state.select("node", "kept"), spark)
     score = F.col("kept") / state.agg(F.sum("kept")).scalar()
     return nodes.join(state, "node").select(F.col("name").alias("node"), score.alias("score"))
 
