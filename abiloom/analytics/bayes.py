@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from abiloom.common.lookup import Lookup
-from abiloom.common.staging import materialize
+from abiloom.common.staging import materialize, measure
 from abiloom.common.tuning import together
 
 # Imaginary examples, labelled like the whole population, that temper each feature's evidence.
@@ -19,40 +19,54 @@ _SMOOTHING = 0.5
 _SCALE = 1e9
 
 
-def classify(occurrences: DataFrame, keys: Sequence[str], classes: Sequence[str]) -> DataFrame:
+def classify(occurrences: DataFrame, keys: Sequence[str], classes: DataFrame) -> DataFrame:
     """Give each example a ``predicted`` class and its ``confidence``.
 
     ``occurrences`` has one row per example, identified by ``keys``, and ``feature`` that it shows,
-    along with the example's ``label``: one of ``classes``, or null. Without any class there is
-    nothing to predict, and both columns are null.
+    along with the example's ``label``: one of those in ``classes``, or null. Without any class
+    there is nothing to predict, and both columns are null.
+
+    A class that shares no feature with an example has nothing but its prior for it. So only the
+    other classes and the two commonest are scored, however many there are.
     """
-    if not classes:
-        unknown = ("string(NULL) AS predicted", "double(NULL) AS confidence")
-        return occurrences.selectExpr(*keys, "label", *unknown).distinct()
     occurrences = materialize(occurrences)
     labelled = occurrences.where(F.isnotnull("label"))
-    tallies = F.array(*[F.count_if(F.col("label") == name) for name in classes]).alias("counts")
-    per_feature = labelled.groupBy("feature").agg(tallies, F.count("*").alias("seen"))
-    model, (per_class,) = together(
+    examples = labelled.select(*keys, "label").distinct().selectExpr("label", "1 AS size")
+    sizes = examples.union(classes.selectExpr("label", "0")).groupBy(F.col("label").alias("class"))
+    sizes, seen = measure(
+        sizes.agg(F.sum("size").alias("size")), materialize, population=F.sum(F.col("size") + 1)
+    )
+    if not seen["population"]:
+        unknown = ("string(NULL) AS predicted", "double(NULL) AS confidence")
+        return occurrences.selectExpr(*keys, "label", *unknown).distinct()
+
+    counts = labelled.groupBy("feature", F.col("label").alias("class")).count().join(sizes, "class")
+    listed = F.collect_list(F.struct("class", "size", "count")).alias("seen")
+    model, commonest = together(
         occurrences.sparkSession,
-        lambda: Lookup(per_feature, ["feature"]),
-        labelled.select(*keys, "label").distinct().agg(tallies).first,
+        lambda: Lookup(counts.groupBy("feature").agg(listed), ["feature"]),
+        lambda: sizes.orderBy(F.desc("size"), "class").take(2),
+    )
+    fallback = F.array(*[F.struct(*map(F.lit, (*row, 0))) for row in commonest])
+    fallback = fallback.cast("array<struct<class: string, size: bigint, count: bigint>>")
+    candidates = model.join(occurrences).select(
+        *keys, "label", F.inline(F.coalesce(F.concat("seen", fallback), fallback))
     )
-    names = F.lit(list(classes))
-    own = F.zeroifnull(F.array_position(names, F.col("label"))) - 1
-    scores = ", ".join(_score(place, per_class) for place in range(len(classes)))
+    own = "int(class <=> label)"
+    prior = f"(size + 1 - {own}) / ({seen['population']} - int(label IS NOT NULL))"
+    evidence = f"log1p(greatest(count - {own}, 0) / ({_SMOOTHING}D * prior))"
     scored = (
-        model.join(occurrences.withColumn("own", own))
-        .groupBy(*keys, "label", "own")
-        .agg(F.expr(f"array({scores})").alias("scores"))
+        candidates.withColumn("prior", F.expr(prior))
+        .groupBy(*keys, "label", "class", "prior")
+        .agg(F.expr(f"ln(prior) + sum(bigint({evidence} * {_SCALE}D)) / {_SCALE}D AS score"))
+        .groupBy(*keys, "label")
+        .agg(F.expr("sort_array(collect_list(struct(-score AS loss, class, prior))) AS ranked"))
     )
-    best = F.array_position("scores", F.array_max("scores")).cast("int")
-    odds = "aggregate(scores, 0D, (total, score) -> total + exp(score - array_max(scores)))"
-    return scored.select(
-        *keys,
-        "label",
-        F.element_at(names, best).alias("predicted"),
-        F.expr(f"1 / {odds}").alias("confidence"),
+    # All priors sum to 1, and each scored class adds what it has gained over its own.
+    gain = "exp(ranked[0].loss - one.loss) - exp(ranked[0].loss + ln(one.prior))"
+    odds = f"aggregate(ranked, exp(ranked[0].loss), (total, one) -> total + ({gain}))"
+    return scored.selectExpr(
+        *keys, "label", "ranked[0].class AS predicted", f"least(1 / {odds}, 1D) AS confidence"
     )
 
 
@@ -61,16 +75,3 @@ def held_out_accuracy(predictions: DataFrame) -> DataFrame:
     hit = (F.col("predicted") == F.col("label")).cast("int")
     per_label = predictions.where(F.isnotnull("label")).withColumn("hit", hit).rollup("label")
     return per_label.agg(F.count("*").alias("n_held_out"), F.avg("hit").alias("accuracy"))
-
-
-def _score(place: int, per_class: Sequence[int]) -> str:
-    """The log probability of one class, up to a constant. ``own`` is the example's class, or -1."""
-    in_class, in_any = f"int(own = {place})", "int(own >= 0)"
-    population = sum(per_class) + len(per_class)
-    prior = f"(({per_class[place] + 1} - {in_class}) / ({population} - {in_any}))"
-    given_feature = (
-        f"(counts[{place}] - {in_class} + {_SMOOTHING}D * {prior})"
-        f" / (seen - {in_any} + {_SMOOTHING}D)"
-    )
-    evidence = f"sum(bigint(ln({given_feature} / {prior}) * {_SCALE}D))"
-    return f"ln({prior}) + coalesce({evidence}, 0) / {_SCALE}D"

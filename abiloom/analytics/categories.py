@@ -6,8 +6,6 @@ from pyspark.sql import functions as F
 from abiloom.analytics.bayes import classify
 from abiloom.operators.labelling import first_topic
 
-MAX_CATEGORIES = 200
-
 
 def classify_contracts(logs: DataFrame, tags: DataFrame) -> DataFrame:
     """A ``predicted`` category for every emitting contract, learned from those with a tag.
@@ -15,10 +13,7 @@ def classify_contracts(logs: DataFrame, tags: DataFrame) -> DataFrame:
     A contract is described by the kinds of log that it emits: topic hash with topic count, which
     tells look-alike standards apart. ``label`` is its own tag, which its prediction never uses.
     """
-    categories = tags.select("category").distinct().take(MAX_CATEGORIES + 1)
-    if len(categories) > MAX_CATEGORIES:
-        raise ValueError(f"tags may name at most {MAX_CATEGORIES} categories")
+    tags = tags.withColumnRenamed("category", "label")
     kind = F.concat_ws("/", first_topic(), F.array_size("topics"))
     features = logs.select(F.lower("address").alias("address"), kind.alias("feature")).distinct()
-    occurrences = features.join(tags.withColumnRenamed("category", "label"), "address", "left")
-    return classify(occurrences, ["address"], sorted(row.category for row in categories))
+    return classify(features.join(tags, "address", "left"), ["address"], classes=tags)

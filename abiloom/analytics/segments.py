@@ -1,7 +1,9 @@
 """Segments of senders by how much and how widely they act, from one-off users to bots."""
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+import json
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from abiloom.common.staging import materialize
@@ -10,9 +12,12 @@ from abiloom.operators.logs import attach_sender
 from abiloom.schema import CHAIN_ORDER
 
 COUNTS = ("n_transactions", "n_days", "n_logs", "n_contracts")
-_MAX_CELLS = 10_000
 _STARTS = 10
-_MAX_ITERATIONS = 100
+# A start has converged when a pass lowers its cost by less than this share.
+_TOLERANCE = 0.005
+
+# The centres of each start, by its number.
+Centres = dict[int, list[list[float]]]
 
 
 def sender_profiles(transactions: DataFrame, logs: DataFrame) -> DataFrame:
@@ -30,90 +35,65 @@ def sender_profiles(transactions: DataFrame, logs: DataFrame) -> DataFrame:
     return sent.join(caused, "sender", "left").fillna(0)
 
 
-def segment_senders(profiles: DataFrame, k: int = 8, max_cells: int = _MAX_CELLS) -> DataFrame:
+def segment_senders(profiles: DataFrame, k: int = 8) -> DataFrame:
     """Add a ``segment`` from k-means on ln(1 + count), numbered from the least to the most active.
 
-    Spark first sums the senders into a grid of at most ``max_cells`` cells, on which many starts
-    are cheap to try. The best is refined on all senders until its cost stops falling. Unlike random
-    starts on the full table, this doesn't depend on how the rows are partitioned.
+    Several starts are seeded by k-means++ and refined side by side, each step being one aggregation
+    over all points, of which only the centres are collected. Draws are hashes and sums are exact,
+    so the result doesn't depend on how the rows are partitioned.
     """
-    profiles = materialize(profiles)
-    points = materialize(profiles.groupBy(*COUNTS).agg(F.count("*").alias("weight")))
-    cells, weights = _grid(points, max_cells)
-    if not len(cells):
-        return profiles.withColumn("segment", F.lit(0))
-    centres = _refined(points, _best_start(cells, weights, min(k, len(cells))))
-    by_activity = centres[np.argsort(centres.sum(axis=1), kind="stable")]
-    return _assigned(profiles, by_activity).drop("distances")
-
-
-def _grid(points: DataFrame, max_cells: int) -> tuple[np.ndarray, np.ndarray]:
-    """Mean and weight of each occupied cell, in the finest grid with no more than ``max_cells``."""
-    cell, width = F.array(*COUNTS), 0.05
-    while True:
-        grid = points.groupBy(cell).agg(_mean(), F.sum("weight").alias("weight"))
-        cells = sorted(grid.take(max_cells + 1))
-        if len(cells) <= max_cells:
-            return np.array([c.mean for c in cells]), np.array([float(c.weight) for c in cells])
-        cell, width = F.array(*[F.floor(F.log1p(name) / width) for name in COUNTS]), 2 * width
-
-
-def _refined(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Lloyd's iterations over all points. Gives the last centres that left no segment empty."""
-    trial, cost = centres, np.inf
-    for _ in range(_MAX_ITERATIONS):
-        spread = F.expr("sum(weight * array_min(distances))").alias("cost")
-        summary = _assigned(points, trial).groupBy("segment").agg(_mean(), spread)
-        segments = sorted(summary.collect())
-        trial_cost = sum(segment.cost for segment in segments)
-        if len(segments) < len(centres) or trial_cost > 0.999 * cost:
-            break
-        centres, cost, trial = trial, trial_cost, np.array([segment.mean for segment in segments])
-        if np.allclose(trial, centres):
-            break
-    return centres
-
-
-def _mean() -> Column:
-    """The mean point. Sums are taken in decimals, so the order of rows doesn't matter."""
-    sums = [f"sum(weight * CAST(log1p({name}) AS decimal(14, 12)))" for name in COUNTS]
-    return F.array(*[F.expr(f"double({total}) / sum(weight)") for total in sums]).alias("mean")
-
-
-def _assigned(points: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Add the squared ``distances`` to all centres, and the nearest one's number as ``segment``."""
-    squares = [
-        " + ".join(f"pow(log1p({name}) - {value:.17e}D, 2)" for name, value in zip(COUNTS, centre))
-        for centre in centres
-    ]
-    nearest = "int(array_position(distances, array_min(distances))) - 1 AS segment"
-    measured = points.selectExpr("*", f"array({', '.join(squares)}) AS distances")
-    return measured.selectExpr("*", nearest)
-
-
-def _best_start(cells: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    random = np.random.default_rng(0)
-    starts = [_fit_cells(cells, weights, k, random) for _ in range(_STARTS)]
-    return min(starts, key=lambda centres: weights @ _squared(cells, centres).min(axis=1))
-
-
-def _fit_cells(
-    cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    """Weighted k-means with k-means++ seeding."""
-    centres, pull = cells[:0], weights
-    while len(centres) < k:
-        centres = np.vstack([centres, cells[random.choice(len(cells), p=pull / pull.sum())]])
-        pull = weights * _squared(cells, centres).min(axis=1)
-    for _ in range(_MAX_ITERATIONS):
-        members = np.eye(k)[_squared(cells, centres).argmin(axis=1)].T * weights
-        if not members.any(axis=1).all():
-            return _fit_cells(cells, weights, k, random)
-        previous, centres = centres, members @ cells / members.sum(axis=1, keepdims=True)
-        if np.allclose(previous, centres):
-            break
-    return centres
-
-
-def _squared(cells: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((cells[:, None] - centres) ** 2).sum(axis=2)
+    profiles = materialize(profiles.withColumn("point", F.array(*map(F.log1p, COUNTS))))
+    points = materialize(profiles.groupBy("point").agg(F.count("*").alias("weight")))
+    starts = _seeded(points, k)
+    centres = sorted(_best_refined(points, starts), key=sum) if starts[0] else []
+    return _assigned(profiles, {0: centres}).drop("point", "start", "distance")
+
+
+def _seeded(points: DataFrame, k: int) -> Centres:
+    """Draw each next centre with a chance in proportion to weight and squared distance.
+
+    Every point gets an exponential waiting time at that rate, and the first to arrive wins.
+    """
+    starts = {start: [] for start in range(_STARTS)}
+    for turn in range(k):
+        uniform = f"(shiftrightunsigned(xxhash64(start, {turn}, point), 12) + 0.5D) / {2**52}"
+        waiting = f"-ln({uniform}) / (weight * coalesce(distance, 1))"
+        open_points = _assigned(points, starts).where("NOT distance <=> 0").groupBy("start")
+        for start, point in open_points.agg(F.min_by("point", F.expr(waiting))).collect():
+            starts[start].append(point)
+    return starts
+
+
+def _best_refined(points: DataFrame, trials: Centres) -> list[list[float]]:
+    """Run Lloyd's passes until every start has converged or would lose a segment."""
+
+    def total(value: str) -> str:
+        return f"double(sum(weight * CAST({value} AS decimal(16, 12))))"
+
+    means = [f"{total(f'point[{axis}]')} / sum(weight)" for axis in range(len(COUNTS))]
+    summary = F.expr(f"array({', '.join(means)}) AS mean"), F.expr(f"{total('distance')} AS cost")
+    fitted = dict.fromkeys(trials, (math.inf, []))
+    while trials:
+        rows = sorted(_assigned(points, trials).groupBy("start", "segment").agg(*summary).collect())
+        tried, trials = trials, {}
+        for start, centres in tried.items():
+            segments = [row for row in rows if row.start == start]
+            cost = sum(segment.cost for segment in segments)
+            if len(segments) == len(centres) and cost < (1 - _TOLERANCE) * fitted[start][0]:
+                fitted[start], trials[start] = (cost, centres), [row.mean for row in segments]
+    return min(fitted.values())[1]
+
+
+def _assigned(points: DataFrame, starts: Centres) -> DataFrame:
+    """Each point once per ``start``, with its nearest ``segment`` and squared ``distance``."""
+    listed = json.dumps([{"start": start, "centres": centres} for start, centres in starts.items()])
+    table = F.from_json(F.lit(listed), "array<struct<start: int, centres: array<array<double>>>>")
+    squared = " + ".join(f"pow(point[{axis}] - centre[{axis}], 2)" for axis in range(len(COUNTS)))
+    distances = F.expr(f"transform(centres, centre -> {squared})")
+    measured = points.select("*", F.inline(table)).withColumn("distances", distances)
+    return measured.selectExpr(
+        *points.columns,
+        "start",
+        "array_min(distances) AS distance",
+        "int(array_position(distances, array_min(distances))) - 1 AS segment",
+    )

@@ -48,7 +48,8 @@ def guess_slot_types(logs: DataFrame, directory: DataFrame) -> DataFrame:
     """The ``predicted`` type of every slot, of undeclared events and of those in the directory.
 
     For the latter ``label`` is the declared type, which the prediction never uses. Topics have the
-    negative ``slot`` numbers, in order, and the words of the data count from 0.
+    negative ``slot`` numbers, in order, and the words of the data count from 0. An undeclared
+    event's hash has a row too, whose guess means nothing.
     """
     directory = materialize(directory)
     declared = directory.where(~F.col("ambiguous")).select(*_EVENT, "entry")
@@ -57,25 +58,25 @@ def guess_slot_types(logs: DataFrame, directory: DataFrame) -> DataFrame:
         .join(_declared_types(declared), [*_EVENT, "slot"], "left")
         .where("label IS NOT NULL OR NOT declared")
     )
-    return classify(occurrences, [*_EVENT, "declared", "n_logs", "slot"], TYPES)
+    types = logs.sparkSession.range(1).select(F.explode(F.lit(list(TYPES))).alias("label"))
+    return classify(occurrences, [*_EVENT, "declared", "n_logs", "n_readable", "slot"], types)
 
 
 def guessed_layouts(slot_types: DataFrame) -> DataFrame:
-    """Per undeclared event with arguments: the types in its topics and in its data, in order.
+    """Per undeclared event: the types in its topics and in its data, in order, if it has any.
 
-    ``confidence`` is that of the least certain slot. Where indexed arguments stood among the others
-    can't be seen in a log, and a fixed array or tuple shows as its members.
+    ``confidence`` is that of the least certain slot, and 0 if none of its logs is hex. Where
+    indexed arguments stood among the others can't be seen in a log, and a fixed array or tuple
+    shows as its members.
     """
-    events = slot_types.where(~F.col("declared")).groupBy(*_EVENT, "n_logs")
-    return events.agg(
-        F.sort_array(F.collect_list(F.struct("slot", "predicted"))).alias("slots"),
-        F.min("confidence").alias("confidence"),
-    ).selectExpr(
+    events = slot_types.where(~F.col("declared")).groupBy(*_EVENT, "n_logs", "n_readable")
+    argument = F.when(F.expr("slot > -n_topics"), F.struct("slot", "predicted", "confidence"))
+    return events.agg(F.sort_array(F.collect_list(argument)).alias("slots")).selectExpr(
         *_EVENT,
         "n_logs",
         "filter(slots, s -> s.slot < 0).predicted AS indexed_types",
         "filter(slots, s -> s.slot >= 0).predicted AS data_types",
-        "confidence",
+        "coalesce(array_min(slots.confidence), double(n_readable > 0)) AS confidence",
     )
 
 
@@ -101,12 +102,13 @@ def _looks(logs: DataFrame) -> DataFrame:
     """One row per word of each log, with its ``look``. The topic hash is the lowest slot.
 
     ``small`` is the word's value if it could be an offset or a length, and ``claimed`` that of the
-    word it would point to.
+    word it would point to. Of a log that isn't ``readable`` as hex, only the hash has a row.
     """
-    slots = "explode(sequence(-size(topics), int(length(payload) DIV 32) - 1))"
+    payload = f"IF(forall(topics, t -> {words.is_word('t')}), {words.unhexed('data')}, NULL)"
+    last_slot = "coalesce(int(length(payload) DIV 32) - 1, -size(topics))"
+    slots = f"explode(sequence(-size(topics), {last_slot}))"
     return (
-        logs.where(f"forall(topics, topic -> {words.is_word('topic')})")
-        .withColumn("payload", F.expr(words.unhexed("data")))
+        logs.withColumn("payload", F.expr(payload))
         .withColumn("slot", F.expr(slots))
         .withColumn("word", F.expr(_WORD))
         .withColumn("small", _small_number("word"))
@@ -117,6 +119,7 @@ def _looks(logs: DataFrame) -> DataFrame:
             "size(topics) AS n_topics",
             "declared",
             "slot",
+            "payload IS NOT NULL AS readable",
             "IF(is_offset, small DIV 32, NULL) AS points_to",
             f"IF(is_offset, 'offset to ' || {_BEHIND_OFFSET}, {_PLAIN_LOOK}) AS look",
         )
@@ -133,23 +136,27 @@ def _head_features(looks: DataFrame) -> DataFrame:
     slot = (*_EVENT, "declared", "slot")
     tallies = looks.groupBy(*slot, "look").agg(
         F.count("*").alias("n"),
+        F.count_if("readable").alias("n_readable"),
         F.count("points_to").alias("offsets"),
         F.min("points_to").alias("tail"),
     )
     slots = tallies.groupBy(*slot).agg(
         F.sum("n").alias("n_words"),
+        F.sum("n_readable").alias("n_readable"),
         F.when(F.sum("offsets") > _NEARLY_ALL * F.sum("n"), F.min("tail")).alias("tail"),
         F.sort_array(F.collect_list(F.struct("look", "n"))).alias("looks"),
     )
     event = Window.partitionBy(*_EVENT)
     usual = f"filter(looks, seen -> seen.n >= {_NOT_RARE} * n_words).look"
     combination = f"concat(IF(slot < 0, 'topic: ', 'data: '), array_join({usual}, ', '))"
+    features = f"explode(array_append({usual}, {combination})) AS feature"
     return (
         slots.withColumn("n_logs", F.max("n_words").over(event))
+        .withColumn("n_readable", F.max("n_readable").over(event))
         .withColumn("tail", F.min("tail").over(event))
-        .where(f"slot > -n_topics AND n_words > {_NEARLY_ALL} * n_logs")
+        .where(f"n_words > {_NEARLY_ALL} * n_readable")
         .where("tail IS NULL OR slot < tail")
-        .selectExpr(*slot, "n_logs", f"explode(array_append({usual}, {combination})) AS feature")
+        .selectExpr(*slot, "n_logs", "n_readable", features)
     )
 
 
