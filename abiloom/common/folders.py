@@ -10,9 +10,21 @@ _SUCCESS = "_SUCCESS"
 
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths under ``folder`` that match ``pattern``. The folder's name is literal."""
-    literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
-    filesystem, path = _resolve(spark, f"{literal}/{pattern}")
-    return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or [])
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(_matches(spark, folder, pattern))
+    if not paths:
+        return []
+    # Joined inside the JVM, since each call into it costs more than listing a file does.
+    return sorted(spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0"))
+
+
+def holds_any(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether any name under ``folder``, at any depth, matches ``pattern``."""
+    levels = ""
+    while _matches(spark, folder, f"{levels}*"):
+        if _matches(spark, folder, levels + pattern):
+            return True
+        levels += "*/"
+    return False
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
@@ -39,6 +51,12 @@ def make_dir(spark: SparkSession, folder: str) -> str:
     return filesystem.makeQualified(path).toString()
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A file's or folder's name with scheme and authority."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.makeQualified(path).toString()
+
+
 def claim_folder(spark: SparkSession, folder: str, marker: str) -> None:
     """Mark a new or empty folder as taken. Raise if it holds files but not that ``marker``."""
     if not glob(spark, folder, marker) and glob(spark, folder, "*"):
@@ -46,6 +64,12 @@ def claim_folder(spark: SparkSession, folder: str, marker: str) -> None:
     make_dir(spark, f"{folder}/{marker}")
 
 
+def _matches(spark: SparkSession, folder: str, pattern: str):
+    literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
+    filesystem, path = _resolve(spark, f"{literal}/{pattern}")
+    return filesystem.globStatus(path)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

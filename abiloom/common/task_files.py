@@ -1,5 +1,5 @@
-"""Writing files from inside tasks, for the two cases that Spark's writers don't cover: files with
-given names, and Parquet files with different schemas in one pass."""
+"""Files from inside tasks, for what Spark's readers and writers don't cover: files with given
+names, Parquet files with different schemas in one pass, and files that Spark hides or misreads."""
 
 import posixpath
 import re
@@ -19,7 +19,7 @@ def new_file(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
     """A file that only appears once it is complete. A retried task replaces it as a whole."""
     if ".." in name.split("/"):
         raise ValueError(f"file name leaves its folder: {name!r}")
-    filesystem, folder = _filesystem(folder_uri)
+    filesystem, folder = resolve(folder_uri)
     target = f"{folder}/{name}"
     pending = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}.pending"
     filesystem.create_dir(posixpath.dirname(target))
@@ -44,7 +44,8 @@ def _slices(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[str,
             yield value, batch.slice(start, end - start)
 
 
-def _filesystem(uri: str) -> tuple[fs.FileSystem, str]:
+def resolve(uri: str) -> tuple[fs.FileSystem, str]:
+    """pyarrow's file system for a qualified name, and the path within it."""
     if uri.startswith("file:"):
         return fs.LocalFileSystem(), uri.removeprefix("file:")
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))

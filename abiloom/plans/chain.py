@@ -1,6 +1,7 @@
 """Jobs over the logs of every contract on the chain."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from abiloom.common.staging import materialize
 from abiloom.common.tuning import together
@@ -11,13 +12,20 @@ from abiloom.operators.proxies import bind_through_proxies, implementations, onl
 from abiloom.plans.outputs import drop_decoded_payloads
 
 
-def split_by_event(labelled: DataFrame, folder: str) -> DataFrame:
-    """Store logs apart by ``event``, so that reading one event touches no other's files."""
-    return save_table(clustered(labelled, "event"), folder, ["event"])
+def split_by_event(labelled: DataFrame, folder: str, *first_by: str) -> DataFrame:
+    """Store logs apart by ``event``, so that reading one event touches no other's files.
+
+    An ABI may call an event anything, so its folder ``event_key=...`` is named by the start of the
+    name, made safe, and a digest of the whole.
+    """
+    stem = "regexp_replace(left(event, 64), '[^A-Za-z0-9_]', '_')"
+    keyed = labelled.withColumn("event_key", F.expr(f"{stem} || '_' || left(sha2(event, 256), 12)"))
+    folders = [*first_by, "event_key"]
+    return save_table(clustered(keyed, *folders), folder, folders).drop("event_key")
 
 
 def label_chain(logs: DataFrame, registry: DataFrame, out: str) -> DataFrame:
-    """Label every log by its own contract's ABI and store them in ``labelled/event=...``."""
+    """Label every log by its own contract's ABI and store them by event in ``labelled``."""
     return split_by_event(label_events(logs, EventIndex.by_address(registry)), f"{out}/labelled")
 
 
@@ -31,8 +39,8 @@ def decode_through_proxies(
 ) -> DataFrame:
     """Decode all logs, each proxy's with the ABI of its implementation in the snapshot.
 
-    Writes ``outcomes/status=.../event=...``. The quarantine is ``status=failed``; logs that weren't
-    decoded keep their raw data and topics.
+    Writes ``outcomes/status=.../event_key=...``. The quarantine is ``status=failed``; logs that
+    weren't decoded keep their raw data and topics.
     """
 
     def bind() -> DataFrame:
@@ -41,5 +49,5 @@ def decode_through_proxies(
 
     index = EventIndex.by_address(registry)
     bound, _ = together(logs.sparkSession, bind, lambda: index.for_decoding(into_tables=False))
-    outcomes = clustered(drop_decoded_payloads(decode_logs(bound, index)), "status", "event")
-    return save_table(outcomes, f"{out}/outcomes", ["status", "event"])
+    outcomes = drop_decoded_payloads(decode_logs(bound, index))
+    return split_by_event(outcomes, f"{out}/outcomes", "status")

@@ -68,10 +68,16 @@ def write_cache_files(
 
 
 def read_abi_registry(spark: SparkSession, path: str) -> DataFrame:
-    """The registry in a ``.json`` cache file, a table of ``write_abi_registry`` or Parquet."""
+    """The registry in a ``.json`` cache file, a table of ``write_abi_registry`` or Parquet.
+
+    A broken or empty cache file raises, lest a job replace good output with unknown logs.
+    """
     table = KeyedTable(spark, path, ["abi_key"])
     if path.endswith(".json"):
-        registry = merge_cache_files(read_cache_files(spark, path))
+        files = read_cache_files(spark, path)
+        if not files.agg(F.bool_and(F.isnotnull("members"))).first()[0]:
+            raise ValueError(f"{path} doesn't hold exactly one JSON object")
+        registry = merge_cache_files(files)
     else:
         registry = table.read() if table.versions() else spark.read.parquet(path)
     return registry.select("abi_key", "abi_json")

@@ -1,5 +1,6 @@
 """Restoring downloaded files from the tables in which they are archived."""
 
+import shutil
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -8,7 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from abiloom.common.folders import make_dir
-from abiloom.common.task_files import new_file, runs
+from abiloom.common.staging import work_dir
+from abiloom.common.task_files import new_file, resolve, runs
+
+_LINES_PER_PART = 4096
 
 
 def restore_lines(numbered: DataFrame, folder: str, path_columns: Sequence[str]) -> str:
@@ -22,22 +26,41 @@ def restore_lines(numbered: DataFrame, folder: str, path_columns: Sequence[str])
 
 def restore_files(files: DataFrame, folder: str) -> str:
     """Write each ``content`` to its ``file_name``. Returns the folder."""
-    return _restore(files.select("file_name", F.lit(0), "content"), folder)
+    return _restore(files.select("file_name", F.lit(0).cast("long"), "content"), folder)
 
 
 def _restore(pieces: DataFrame, folder: str) -> str:
-    """A file can only have one writer, which streams it from a sort that may spill."""
+    """Many tasks sort and encode ranges of a file's lines. Its one writer only joins them."""
     spark = pieces.sparkSession
-    by_file = pieces.toDF("path", "place", "text").repartition("path")
-    ordered = by_file.sortWithinPartitions("path", "place")
-    written = ordered.mapInArrow(partial(_write_files, make_dir(spark, folder)), "path string")
+    parts_uri = make_dir(spark, work_dir(spark, "parts"))
+    part = F.expr(f"concat_ws('-', sha2(path, 256), place DIV {_LINES_PER_PART})")
+    ranges = pieces.toDF("path", "place", "text").withColumn("part", part).repartition("part")
+    parts = ranges.sortWithinPartitions("part", "place").mapInArrow(
+        partial(_write_parts, parts_uri), "path string, place long, part string"
+    )
+    ordered = parts.repartition(spark.sparkContext.defaultParallelism, "path")
+    written = ordered.sortWithinPartitions("path", "place").mapInArrow(
+        partial(_join_parts, parts_uri, make_dir(spark, folder)), "path string"
+    )
     written.write.format("noop").mode("append").save()
     return folder
 
 
-def _write_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for path, pieces in runs(batches, "path"):
-        with new_file(folder_uri, path) as stream:
+def _write_parts(parts_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part, pieces in runs(batches, "part"):
+        with new_file(parts_uri, part) as stream:
             for piece in pieces:
                 stream.write("".join(piece["text"].drop_null().to_pylist()).encode())
+        yield piece.select(["path", "place", "part"]).take([0])
+
+
+def _join_parts(
+    parts_uri: str, folder_uri: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    filesystem, parts_folder = resolve(parts_uri)
+    for path, pieces in runs(batches, "path"):
+        with new_file(folder_uri, path) as stream:
+            for part in (part for piece in pieces for part in piece["part"].to_pylist()):
+                with filesystem.open_input_stream(f"{parts_folder}/{part}") as content:
+                    shutil.copyfileobj(content, stream)
         yield pa.record_batch({"path": [path]})

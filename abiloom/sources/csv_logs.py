@@ -13,7 +13,13 @@ from abiloom.common.tuning import with_once
 from abiloom.functions.csv_text import split_cells, string_list, whole_number
 from abiloom.functions.sql import named_struct
 from abiloom.schema import INTEGER_FIELDS, LOG_FIELDS, REQUIRED_FIELDS
-from abiloom.sources.lines import read_lines, sound_lines, unsound_lines, without_sound_text
+from abiloom.sources.lines import (
+    archived_lines,
+    read_lines,
+    sound_lines,
+    unsound_lines,
+    without_sound_text,
+)
 
 _DIALECT = {
     "header": True,
@@ -67,7 +73,7 @@ def parse_csv_files(lines: DataFrame) -> DataFrame:
 
 def parse_csv_archive(numbered: DataFrame) -> DataFrame:
     """``parse_csv_lines`` for the data rows in a table of file_name, line_no and line."""
-    headers = numbered.where("line_no = 1").select("file_name", "line")
+    headers = archived_lines(numbered.where("line_no = 1")).select("file_name", "line")
     return parse_csv_lines(numbered.where("line_no != 1"), headers)
 
 

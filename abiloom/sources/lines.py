@@ -1,10 +1,10 @@
 """Text files as tables of lines, and what the JSON and CSV readers have in common."""
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from abiloom.schema import LOG_FIELDS
+from abiloom.sources import odd_files
 
 # A line's place in its file: the byte at which its task began to read, and a number that rises from
 # line to line within that task. They order the lines however the file was split.
@@ -15,15 +15,43 @@ FILE_ORDER = ("export_name", "file_name", *LINE_ORDER)
 def read_lines(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
     """Every ``line`` of the files under a folder whose names end in ``suffix``, with FILE_ORDER.
 
-    As everywhere in Spark, files whose names start with a dot or an underscore are skipped.
+    A file is decompressed if its content is compressed, whatever it is called. As everywhere in
+    Spark, files whose names start with a dot or an underscore are skipped.
     """
     text = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
-    return with_line_order(scanned_lines(text))
+    lines = scanned_lines(text)
+    if odd_files.any_odd(spark, folder):
+        files = list_odd_files(spark, folder).where(F.col("file_name").endswith(suffix))
+        lines = lines.unionByName(odd_lines(files, folder))
+    return with_line_order(lines)
 
 
 def scanned_lines(text: DataFrame) -> DataFrame:
-    """A batch or streaming scan of text files as ``line``, with its file and ``split_start``."""
-    return with_source_file(text).withColumnRenamed("value", "line")
+    """A batch or streaming scan of text files as ``line``, with its file and ``split_start``.
+
+    The files of ``list_odd_files`` are left out, and never opened.
+    """
+    plain = text.where(~odd_files.is_odd("_metadata.file_name"))
+    return with_source_file(plain).withColumnRenamed("value", "line")
+
+
+def list_odd_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files under a folder that are read by their content, with their ``uri``."""
+    files = odd_files.file_uris(spark, folder).select("uri", *origin("uri"))
+    return files.where(odd_files.is_odd("file_name"))
+
+
+def odd_lines(files: DataFrame, folder: str) -> DataFrame:
+    """What ``scanned_lines`` would be for files of ``list_odd_files``."""
+    lines = odd_files.read_by_content(files, folder)
+    return lines.select(*origin("uri"), F.lit(0).cast("long").alias("split_start"), "line")
+
+
+def archived_lines(numbered: DataFrame) -> DataFrame:
+    """A table's lines as they would read from files: a byte-order mark isn't part of line 1."""
+    is_marked = (F.col("line_no") == 1) & F.col("line").startswith("\ufeff")
+    unmarked = F.when(is_marked, F.expr("substr(line, 2)"))
+    return numbered.withColumn("line", F.coalesce(unmarked, "line"))
 
 
 def with_source_file(scan: DataFrame) -> DataFrame:
@@ -54,9 +82,7 @@ def origin(uri: str = "_metadata.file_path") -> list[Column]:
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``export_name`` and ``file_name`` of all files, even empty ones, which no scan sees."""
-    uris = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
-    listing = spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
-    return listing.select(*origin("uri"))
+    return odd_files.file_uris(spark, folder).select(*origin("uri"))
 
 
 def without_sound_text(parsed: DataFrame) -> DataFrame:

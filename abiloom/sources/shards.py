@@ -23,6 +23,8 @@ from abiloom.sources.lines import (
 JSON_SUFFIX = ".json"
 _HEX_FIELDS = ("transaction_hash", "address", "data", "block_hash", "msg_sender")
 _LINES_PER_SHARD = 1_000_000
+# The parser reads the number -0 as 0, so its sign has to be looked for in the line.
+_MINUS_ZERO = r"r'(:\s*+)-0(?![0-9])'"
 
 
 def parse_json_lines(lines: DataFrame) -> DataFrame:
@@ -48,6 +50,7 @@ def _plainly_typed() -> str:
     """Whether the text of every field shows that it was a string, as for nearly all lines."""
     checks = [f"startswith(object.{name}, '0x') IS NOT FALSE" for name in _HEX_FIELDS]
     checks.append("(object.block_timestamp RLIKE '^[0-9]{4}-') IS NOT FALSE")
+    checks.append(f"line NOT RLIKE {_MINUS_ZERO}")
     return " AND ".join([*checks, "forall(object.topics, topic -> startswith(topic, '0x'))"])
 
 
@@ -55,11 +58,14 @@ def _type_fault() -> str:
     """What is wrong with the JSON of any other line, from a slower reading that keeps its types."""
     allowed = dict.fromkeys([*_HEX_FIELDS, "block_timestamp"], "'STRING', 'VOID'")
     allowed["topics"] = "'ARRAY<STRING>', 'ARRAY<VOID>', 'VOID'"
-    wrong = " OR ".join(f"schema_of_variant(typed.{n}) NOT IN ({t})" for n, t in allowed.items())
+    wrong = [f"schema_of_variant(typed.{name}) NOT IN ({types})" for name, types in allowed.items()]
+    wrong += [f"startswith(typed.{name}, '-')" for name in INTEGER_FIELDS]
     fault = rf"""CASE
         WHEN typed IS NULL THEN IF(line RLIKE r'^[ \t]*\z', 'blank', 'not_object')
-        WHEN {wrong} THEN 'bad_field' END"""
-    return let("typed", json_fields("line", dict.fromkeys(allowed, "variant")), fault)
+        WHEN {" OR ".join(wrong)} THEN 'bad_field' END"""
+    fields = dict.fromkeys(allowed, "variant") | dict.fromkeys(INTEGER_FIELDS, "string")
+    signed = f"regexp_replace(line, {_MINUS_ZERO}, '$1-1')"
+    return let("typed", let("signed", signed, json_fields("signed", fields)), fault)
 
 
 def read_logs_json(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,12 +4,15 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from abiloom.common.folders import glob
+from abiloom.common.folders import complete_folders, glob, make_dir
+from abiloom.common.staging import materialize
 from abiloom.common.writing import replacing
-from abiloom.sources.lines import scanned_lines
+from abiloom.sources import odd_files
+from abiloom.sources.lines import list_odd_files, odd_lines, scanned_lines
 
 _BYTES_PER_BATCH = 256 << 30
 _FEWEST_ROWS_PER_FILE, _MOST_ROWS_PER_FILE = 10_000, 1_000_000
@@ -23,11 +26,6 @@ def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> Data
     return reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH)
 
 
-def line_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Each ``line`` of the text files that arrive under a folder, with its export and file name."""
-    return scanned_lines(file_stream(spark, files_per_batch).text(folder))
-
-
 def parquet_feed(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -70,3 +68,51 @@ def run_batches(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def run_line_batches(
+    spark: SparkSession,
+    folder: str,
+    handle: Callable[[DataFrame, int], None],
+    out: str,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+) -> None:
+    """``run_batches`` over the lines of the text files that arrive under a folder.
+
+    Files that must be read by their content come in batches of their own, numbered from -1
+    downwards. While the job keeps watching, a copy that is still under way is left to finish.
+    """
+
+    def catch_up() -> None:
+        if odd_files.any_odd(spark, folder):
+            files = list_odd_files(spark, folder)
+            if every:
+                files = files.where(~F.col("file_name").endswith(odd_files.UNFINISHED_SUFFIX))
+            _take_once(files, folder, handle, f"{out}/taken_files")
+
+    def handle_and_catch_up(lines: DataFrame, batch: int) -> None:
+        handle(lines, batch)
+        catch_up()
+
+    catch_up()
+    lines = scanned_lines(file_stream(spark, files_per_batch).text(folder))
+    run_batches(lines, handle_and_catch_up if every else handle, out, every)
+
+
+def _take_once(
+    files: DataFrame, folder: str, handle: Callable[[DataFrame, int], None], progress: str
+) -> None:
+    """Note which ``files`` are new, then handle them and any batch that a stop left unfinished."""
+    spark = files.sparkSession
+    reader = spark.read.schema("uri string")
+    claims = complete_folders(spark, progress, "*")
+    new = materialize(files.select("uri").join(reader.parquet(*claims), "uri", "anti"))
+    if not new.isEmpty():
+        claims.append(f"{progress}/{len(claims) + 1:010d}")
+        replacing(new).parquet(claims[-1])
+    done = {marker.removesuffix("/_done") for marker in glob(spark, progress, "*/_done")}
+    for number, claim in enumerate(claims, 1):
+        if claim not in done:
+            handle(odd_lines(reader.parquet(claim), folder), -number)
+            make_dir(spark, f"{claim}/_done")

@@ -12,7 +12,7 @@ from abiloom.schema import EXPORT_SCHEMA, LOG_FIELDS
 from abiloom.sources import csv_logs
 from abiloom.sources.lines import sound_lines, unsound_lines, with_line_order
 from abiloom.sources.shards import parse_json_lines
-from abiloom.streaming.feeds import line_feed, run_batches
+from abiloom.streaming.feeds import run_line_batches
 
 _LABELLED_SHARDS = StructType(
     [
@@ -48,7 +48,7 @@ def label_shards(
                 lambda: replacing(unsound_lines(parsed)).parquet(f"{out}/quarantine/batch={batch}"),
             )
 
-    run_batches(line_feed(spark, source, files_per_batch), handle, out, every)
+    run_line_batches(spark, source, handle, out, files_per_batch, every)
     folder = make_dir(spark, f"{out}/labelled")
     return spark.read.schema(_LABELLED_SHARDS).parquet(folder).drop("batch")
 
@@ -85,6 +85,6 @@ def label_incremental(
                 lambda: replacing(skipped).parquet(f"{out}/reports/skipped_lines/batch={batch}"),
             )
 
-    run_batches(line_feed(spark, source, files_per_batch), handle, out, every)
+    run_line_batches(spark, source, handle, out, files_per_batch, every)
     written = csv_logs.read_csv_as_strings(spark, folder, if_empty=LABELLED_CSV)
     return csv_logs.cast_logs(written).select(*LABELLED_CSV)
