@@ -25,9 +25,12 @@ def replacing(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWrite
     )
 
 
-def appending(df: DataFrame, batch: int, partition_by: Sequence[str] = ()) -> DataFrameWriter:
+def appending(
+    df: DataFrame, batch: int, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+) -> DataFrameWriter:
     """A writer that adds a ``batch=N`` folder to each partition. Writing it again replaces it."""
-    writer = replacing(df.withColumn("batch", F.lit(batch)), [*partition_by, "batch"])
+    rows, folders = df.withColumn("batch", F.lit(batch)), [*partition_by, "batch"]
+    writer = replacing(rows.sortWithinPartitions(*folders, *sort_by) if sort_by else rows, folders)
     return writer.option("partitionOverwriteMode", "dynamic")
 
 

@@ -1,9 +1,17 @@
-"""What a stream has seen, kept as a table by block range rather than in the state store.
+"""What a stream has seen or summed, kept as a table in parts rather than in the state store.
 
-Copies and late partners may come after any delay, so no watermark could ever expire this state.
-On shared storage it costs nothing while idle, and a batch reads only the ranges that it touches.
+Copies and late partners may come after any delay, so no watermark could ever expire this state. On
+shared storage it costs nothing while idle, and a batch reads and writes only the parts it touches.
 """
 
+import json
+import re
+from collections import defaultdict
+from collections.abc import Sequence
+from functools import cached_property
+from itertools import count
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,36 +20,129 @@ from abiloom.common.folders import glob, make_dir
 from abiloom.common.writing import appending, clustered
 
 RANGE_BLOCKS = 100_000
+# So many folders of one level are merged into one of the next.
+FAN_IN = 8
+
+_DONE = "_batches"
+
+
+class _Folder(NamedTuple):
+    batch: int
+    level: int
+    path: str
 
 
-class BlockHistory:
-    """An append-only table of rows with a ``block_number``, stored as ``block_range=R/batch=N``."""
+class History:
+    """A table that grows batch by batch, stored as ``part=P/level=L/batch=N``.
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
+    A batch adds a folder of level 0 to each part that it has rows for. Where that would be the
+    FAN_IN-th of its level, it takes in the others and has the next level, as a counter carries. So
+    the folders that are read, and the times that a row is written, grow with the logarithm of the
+    number of batches. Merged folders are no longer read; their owner may remove them.
+
+    With ``keys``, which must decide the ``part``, a row replaces earlier ones with the same keys.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        part: Column,
+        keys: Sequence[str] = (),
+    ) -> None:
         self.spark, self.folder, self.columns = spark, make_dir(spark, folder), schema.names
-        self._schema = StructType(list(schema)).add("block_range", "long").add("batch", "long")
+        self.part, self.keys = part.cast("long").alias("part"), list(keys)
+        self._schema = StructType(list(schema)).add("batch", "long")
 
-    def append(self, rows: DataFrame, batch: int) -> None:
-        """Store a batch's rows, in place of those of an earlier attempt at it."""
-        ranged = rows.select(*self.columns, _block_range())
-        appending(clustered(ranged, "block_range"), batch, ["block_range"]).parquet(self.folder)
+    @classmethod
+    def by_block(cls, spark: SparkSession, folder: str, schema: StructType) -> "History":
+        """A history of rows with a ``block_number``, in ranges of blocks."""
+        return cls(spark, folder, schema, F.expr(f"block_number DIV {RANGE_BLOCKS}"))
 
     def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return self.spark.read.schema(self._schema).parquet(self.folder).select(self.columns)
+        """The rows of all finished batches."""
+        markers = glob(self.spark, self.folder, f"{_DONE}/*")
+        last = max((int(marker.rpartition("/")[2]) for marker in markers), default=-1)
+        current = self.current("*", before=last + 1)
+        return self.latest(self.scan(self.spark, sum(current.values(), [])))
+
+    def current(self, parts: str, before: int) -> dict[int, list[_Folder]]:
+        """The unmerged folders from ``before`` a batch, for each part that matches a pattern."""
+        listed, current = [], defaultdict(list)
+        for path in glob(self.spark, self.folder, f"part={parts}/level=*/batch=*"):
+            part, level, batch = map(int, re.findall(r"=(-?\d+)", path)[-3:])
+            listed.append((part, _Folder(batch, level, path)))
+        for part, folder in sorted(listed, reverse=True):
+            if folder.batch < before and all(folder.level >= f.level for f in current[part]):
+                current[part].append(folder)
+        return current
+
+    def scan(self, spark: SparkSession, folders: Sequence[_Folder]) -> DataFrame:
+        """The rows in some folders, with the ``batch`` that wrote them."""
+        reader = spark.read.schema(self._schema).option("basePath", self.folder)
+        return reader.parquet(*[folder.path for folder in folders]).select(self._schema.names)
+
+    def latest(self, rows: DataFrame) -> DataFrame:
+        """The scanned rows that no later batch has replaced."""
+        if not self.keys:
+            return rows.select(self.columns)
+        newest = F.max_by(F.struct(*self.columns), "batch").alias("row")
+        return rows.groupBy(self.keys).agg(newest).select("row.*")
+
+
+class Step:
+    """One batch's dealings with a history, confined to the parts of the rows that it is ``near``.
+
+    A replayed batch doesn't see its own first attempt.
+    """
+
+    def __init__(self, history: History, batch: int, near: DataFrame) -> None:
+        self._history, self._batch, self._near = history, batch, near
+
+    @cached_property
+    def _touched(self) -> list:
+        """One row per part, with its first and last block if the rows have any."""
+        block = F.col("block_number") if "block_number" in self._near.columns else F.lit(None)
+        spans = self._near.groupBy(self._history.part).agg(F.min(block), F.max(block))
+        return spans.collect() if self._batch else []
+
+    @cached_property
+    def _current(self) -> dict[int, list[_Folder]]:
+        parts = ",".join(str(part) for part, *_ in self._touched)
+        return self._history.current(f"{{{parts}}}", self._batch) if parts else {}
 
-    def before(self, batch: int, near: DataFrame) -> DataFrame:
-        """What earlier batches stored in the block ranges of ``near``.
+    def earlier(self) -> DataFrame:
+        """What earlier batches stored for these keys or, without keys, between these blocks."""
+        history = self._history
+        rows = history.scan(self._near.sparkSession, sum(self._current.values(), []))
+        if history.keys:
+            wanted = self._near.select(history.keys).distinct()
+            return history.latest(rows.join(wanted, history.keys, "semi"))
+        spans = [f"block_number BETWEEN {low} AND {high}" for _, low, high in self._touched]
+        return history.latest(rows.where(" OR ".join(spans) or "false"))
 
-        A replayed batch doesn't see its own first attempt.
-        """
-        stored = set(glob(self.spark, self.folder, "block_range=*"))
-        # One row per range: a few hundred for a chain of tens of millions of blocks.
-        touched = near.select(_block_range()).distinct().collect() if stored else []
-        folders = stored & {f"{self.folder}/block_range={row.block_range}" for row in touched}
-        reader = near.sparkSession.read.schema(self._schema).option("basePath", self.folder)
-        return reader.parquet(*folders).where(F.col("batch") < batch).select(self.columns)
+    def append(self, rows: DataFrame) -> None:
+        """Store the batch's rows, unless an earlier attempt at it has finished doing so."""
+        history, spark = self._history, rows.sparkSession
+        if glob(spark, history.folder, f"{_DONE}/{self._batch}"):
+            return
+        levels = {part: _carries(folders) for part, folders in self._current.items()}
+        merged = [f for part in levels for f in self._current[part] if f.level < levels[part]]
+        rows = rows.select(history.columns)
+        if merged:
+            own = rows.withColumn("batch", F.lit(self._batch))
+            rows = history.latest(history.scan(spark, merged).unionByName(own))
+        level = F.from_json(F.lit(json.dumps(levels)), "map<string, int>")[F.expr("string(part)")]
+        placed = clustered(rows.select("*", history.part), "part")
+        placed = placed.withColumn("level", F.zeroifnull(level))
+        # Sorted, so that the files' statistics tell ``earlier`` what it can skip.
+        order = history.keys or ["block_number"]
+        appending(placed, self._batch, ["part", "level"], order).parquet(history.folder)
+        make_dir(spark, f"{history.folder}/{_DONE}/{self._batch}")
 
 
-def _block_range() -> Column:
-    return F.expr(f"block_number DIV {RANGE_BLOCKS} AS block_range")
+def _carries(folders: list[_Folder]) -> int:
+    """How many levels, from the lowest, one more folder fills."""
+    levels = [folder.level for folder in folders]
+    return next(level for level in count() if levels.count(level) < FAN_IN - 1)

@@ -4,26 +4,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from abiloom.common.folders import make_dir
+from abiloom.common.staging import materialize
 from abiloom.common.tuning import together
 from abiloom.common.writing import replacing
 from abiloom.operators.logs import distinct_logs
 from abiloom.schema import CHAIN_ORDER
 from abiloom.streaming.feeds import run_batches
-from abiloom.streaming.history import BlockHistory
+from abiloom.streaming.history import History, Step
 
 
-def unseen(logs: DataFrame, history: BlockHistory, batch: int) -> DataFrame:
+def unseen(logs: DataFrame, step: Step) -> DataFrame:
     """The rows of a batch whose log no earlier batch has stored."""
-    seen = history.before(batch, near=logs).select(*CHAIN_ORDER)
-    return logs.join(seen, list(CHAIN_ORDER), "anti")
+    return logs.join(step.earlier().select(*CHAIN_ORDER), list(CHAIN_ORDER), "anti")
 
 
 def store_once(logs: DataFrame, out: str, every: str | None = None) -> DataFrame:
     """Append each log of an at-least-once stream to the table ``logs`` once, and return it."""
-    stored = BlockHistory(logs.sparkSession, f"{out}/logs", logs.schema)
+    stored = History.by_block(logs.sparkSession, f"{out}/logs", logs.schema)
 
     def handle(arrived: DataFrame, batch: int) -> None:
-        stored.append(distinct_logs(unseen(arrived, stored, batch)), batch)
+        step = Step(stored, batch, near=arrived)
+        step.append(distinct_logs(unseen(arrived, step)))
 
     run_batches(logs, handle, out, every)
     return stored.read()
@@ -42,11 +43,13 @@ def pair_with_senders(
         "hash AS transaction_hash", "block_number", "from_address AS msg_sender"
     )
     both = logs.unionByName(senders, allowMissingColumns=True)
-    waiting = BlockHistory(spark, f"{out}/waiting", both.schema)
+    waiting = History.by_block(spark, f"{out}/waiting", both.schema)
     is_log = F.isnotnull("log_index")
 
     def handle(arrived: DataFrame, batch: int) -> None:
-        earlier = waiting.before(batch, near=arrived).withColumn("is_new", F.lit(False))
+        step = Step(waiting, batch, near=arrived)
+        partners = step.earlier().join(arrived, "transaction_hash", "semi")
+        earlier = materialize(partners.withColumn("is_new", F.lit(False)))
         known = arrived.withColumn("is_new", F.lit(True)).unionByName(earlier)
         sent = known.where(~is_log).selectExpr("transaction_hash", "msg_sender", "is_new AS new_tx")
         paired = known.where(is_log).drop("msg_sender").join(sent, "transaction_hash")
@@ -55,7 +58,7 @@ def pair_with_senders(
         together(
             arrived.sparkSession,
             lambda: replacing(paired).parquet(f"{out}/paired/batch={batch}"),
-            lambda: waiting.append(arrived.where(~is_log).unionByName(unpaired), batch),
+            lambda: step.append(arrived.where(~is_log).unionByName(unpaired)),
         )
 
     run_batches(both, handle, out, every)

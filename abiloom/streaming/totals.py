@@ -1,14 +1,15 @@
 """Streams that keep a keyed table up to date: counts, balances and the registry.
 
-The table is the state. A batch is combined with the stored rows that it touches and written as a
-new version, which notes the batch's number so that a replay changes nothing.
+The table is the state. A batch is combined with the stored rows that it touches, and only those are
+written again, under the batch's number so that a replay changes nothing.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from abiloom.analytics import tokens
-from abiloom.common.staging import materialize, measure
+from abiloom.common.staging import materialize
 from abiloom.common.tuning import together
 from abiloom.functions.times import to_instant, utc_hour
 from abiloom.operators.labelling import EventIndex, label_events
@@ -16,19 +17,33 @@ from abiloom.operators.registry import edit_claims, entry_claims, strongest_clai
 from abiloom.schema import CHAIN_ORDER
 from abiloom.sources.keyed_table import KeyedTable
 from abiloom.streaming.feeds import run_batches
-from abiloom.streaming.history import BlockHistory
+from abiloom.streaming.history import History, Step
 from abiloom.streaming.matching import unseen
 
 _COUNTS = "hour_start timestamp_ltz, address string, event string, n_logs bigint"
 _BALANCES = "token string, account string, balance string, n_transfers bigint, last_block bigint"
+_COUNTED_BY = ["hour_start", "address", "event"]
+_SECONDS_PER_PART = 7 * 86_400
+_BALANCE_PARTS = 16
+
+
+def open_counts(spark: SparkSession, out: str) -> History:
+    """The table of ``count_hourly``, in parts of a week."""
+    week = F.expr(f"coalesce(unix_seconds(hour_start) DIV {_SECONDS_PER_PART}, 0)")
+    return History(spark, f"{out}/counts", StructType.fromDDL(_COUNTS), week, _COUNTED_BY)
+
+
+def open_balances(spark: SparkSession, out: str) -> History:
+    """The table of ``keep_balances``, in parts by token."""
+    schema, part = StructType.fromDDL(_BALANCES), F.pmod(F.xxhash64("token"), _BALANCE_PARTS)
+    return History(spark, f"{out}/balances", schema, part, ["token", "account"])
 
 
 def count_hourly(
     logs: DataFrame, registry: DataFrame, out: str, every: str | None = None
 ) -> DataFrame:
     """Keep the table ``counts`` of logs per UTC hour, contract and event. Late logs count too."""
-    keys = ["hour_start", "address", "event"]
-    table = KeyedTable(logs.sparkSession, f"{out}/counts", keys, _COUNTS)
+    table = open_counts(logs.sparkSession, out)
     index = EventIndex.by_address(registry)
 
     def handle(arrived: DataFrame, batch: int) -> None:
@@ -38,10 +53,10 @@ def count_hourly(
             .groupBy(hour, F.lower("address").alias("address"), "event")
             .agg(F.count("*").alias("n_logs"))
         )
-        counts, seen = measure(counts, materialize, earliest=F.unix_seconds(F.min("hour_start")))
-        recent = F.col("hour_start") >= F.timestamp_seconds(F.lit(seen["earliest"] or 0))
-        both = counts.unionByName(table.read_keys(counts, bounds=recent))
-        table.upsert(both.groupBy(keys).agg(F.sum("n_logs").alias("n_logs")), batch)
+        counts = materialize(counts)
+        step = Step(table, batch, near=counts)
+        both = counts.unionByName(step.earlier())
+        step.append(both.groupBy(_COUNTED_BY).agg(F.sum("n_logs").alias("n_logs")))
 
     run_batches(logs, handle, out, every)
     return table.read()
@@ -50,18 +65,19 @@ def count_hourly(
 def keep_balances(logs: DataFrame, out: str, every: str | None = None) -> DataFrame:
     """Keep the table ``balances`` exact, counting each transfer once however often it comes."""
     spark = logs.sparkSession
-    counted = BlockHistory(spark, f"{out}/counted", logs.select(*CHAIN_ORDER).schema)
-    table = KeyedTable(spark, f"{out}/balances", ["token", "account"], _BALANCES)
+    counted = History.by_block(spark, f"{out}/counted", logs.select(*CHAIN_ORDER).schema)
+    table = open_balances(spark, out)
 
     def handle(arrived: DataFrame, batch: int) -> None:
-        fresh = tokens.transfers(unseen(arrived, counted, batch))
+        counting = Step(counted, batch, near=arrived)
+        fresh = tokens.transfers(unseen(arrived, counting))
         fresh = materialize(fresh.drop("transaction_hash", "block_timestamp"))
-        touched = fresh.selectExpr("token", "explode(array(payer, payee)) AS account").distinct()
-        updated = tokens.balances(fresh, opening=table.read_keys(touched))
+        touched = fresh.selectExpr("token", "explode(array(payer, payee)) AS account")
+        summing = Step(table, batch, near=touched)
         together(
             arrived.sparkSession,
-            lambda: table.upsert(updated, batch),
-            lambda: counted.append(fresh, batch),
+            lambda: summing.append(tokens.balances(fresh, opening=summing.earlier())),
+            lambda: counting.append(fresh),
         )
 
     run_batches(logs, handle, out, every)
