@@ -12,11 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from abiloom import queries
 from abiloom.common.folders import claim_folder
 from abiloom.common.writing import save_table
-from abiloom.plans import backfills, chain, chain_tables, exports, registry_upkeep, watched
+from abiloom.plans import (
+    backfills,
+    chain,
+    chain_tables,
+    exports,
+    registry_upkeep,
+    reorganisations,
+    stores,
+    watched,
+)
 from abiloom.session import build_session
 from abiloom.sources.abi_files import read_abi_registry
 from abiloom.sources.tables import SCHEMAS
 from abiloom.streaming import decoding, labelling, matching, totals
+from abiloom.streaming.chain import decode_chain_incremental
 from abiloom.streaming.feeds import parquet_feed
 
 
@@ -34,6 +44,8 @@ def store_query(spark: SparkSession, name: str, data_dir: str, out: str) -> Data
 
 JOBS = {
     "export": Job(exports.export_contracts),
+    "store-by-contract": Job(stores.store_by_contract),
+    "export-from-store": Job(stores.export_from_store),
     "label": Job(exports.preprocess),
     "decode": Job(exports.decode_all),
     "watched": Job(watched.run_watched),
@@ -45,6 +57,10 @@ JOBS = {
     "label-chain": Job(chain.label_chain),
     "decode-chain": Job(chain_tables.decode_chain),
     "retry-undecoded": Job(chain_tables.retry_undecoded),
+    "create-store": Job(reorganisations.create_store),
+    "reorganise": Job(reorganisations.apply_reorganisation),
+    "archive": Job(stores.archive_as_bytes),
+    "publish-archive": Job(stores.publish_archive),
     "decode-through-proxies": Job(chain.decode_through_proxies),
     "quarantine-logs": Job(chain.quarantine_failures),
     "merge-shards": Job(backfills.merge_shards),
@@ -57,7 +73,7 @@ JOBS = {
     "export-caches": Job(registry_upkeep.export_cache_files),
     "stream-shards": Job(labelling.label_shards),
     "stream-decode": Job(decoding.decode_watched, streams=["logs"]),
-    "stream-chain": Job(decoding.decode_chain_incremental, streams=["logs"]),
+    "stream-chain": Job(decode_chain_incremental, streams=["logs", "transactions"]),
     "stream-dedup": Job(matching.store_once, streams=["logs"]),
     "stream-senders": Job(matching.pair_with_senders, streams=["logs", "transactions"]),
     "stream-counts": Job(totals.count_hourly, streams=["logs"]),
@@ -74,16 +90,21 @@ _TABLES = {
     "beacons": "proxy_beacons",
     "responses": "abi_responses",
     "edits": "abi_edits",
+    "notices": "block_notices",
+    "fork_logs": "fork_logs",
 }
 _OPTIONS = {
     **{name: {"help": f"Parquet with the columns of {table}"} for name, table in _TABLES.items()},
     "registry": {"help": "a .json cache file, a registry that a job wrote, or Parquet"},
     "source": {"help": "the folder of input files"},
+    "store": {"help": "the folder of logs that store-by-contract wrote"},
     "out": {"help": "the folder under which the job keeps its tables, reports and progress"},
     "name": {"choices": sorted(queries.available()), "metavar": "NAME", "help": "see: queries"},
     "data_dir": {"help": "the folder with the input tables, each as TABLE.parquet"},
     "abi_key": {"help": "the registry key of the ABI that serves all contracts"},
     "checksum": {"action": "store_true", "help": "spell address arguments as EIP-55 does"},
+    "extra_keys": {"action": "store_true", "help": "keep further JSON keys as columns"},
+    "lot_blocks": {"type": int, "help": "the blocks that a reorganisation rewrites at a time"},
     "files_per_batch": {"type": int, "help": "take at most this many files at a time"},
     "every": {"help": 'keep watching at an interval such as "1 minute"'},
 }
@@ -91,7 +112,7 @@ _OPTIONS = {
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the job that ``argv`` names, and show the first rows of its result."""
-    given = vars(_parser().parse_args(argv))
+    given = {k: value for k, value in vars(_parser().parse_args(argv)).items() if value is not None}
     if given["job"] == "queries":
         _describe_queries()
         return

@@ -29,14 +29,13 @@ def json_members(text: str) -> Column:
 
     Null unless the text is exactly one object.
     """
+    member = f"struct(plain.key, {_with_quotes('plain.value', 'typed.value')} AS value)"
+    return _strings_quoted(text, plain_members(text), _members(text, "variant"), member)
 
-    def members(value_type: str) -> str:
-        map_type = f"map<string, {value_type}>"
-        parsed = _exactly_one(text, map_type, '{"%s":0}', "get(map_keys({}), 0)")
-        return f"map_entries({parsed})"
 
-    member = f"struct(plain.key, {_with_quotes('plain.value', 'typed.value')} AS value)"
-    return _strings_quoted(text, members("string"), members("variant"), member)
+def plain_members(text: str) -> str:
+    """SQL like ``json_members``, in which a string's ``value`` is its content, without quotes."""
+    return _members(text, "string")
 
 
 def json_fields(text: str, types: dict[str, str]) -> str:
@@ -63,6 +62,11 @@ def _with_quotes(plain: str, variant: str) -> str:
     return f"IF(schema_of_variant({variant}) = 'STRING', to_json({variant}), {plain})"
 
 
+def _members(text: str, value_type: str) -> str:
+    parsed = _exactly_one(text, f"map<string, {value_type}>", '{"%s":0}', "get(map_keys({}), 0)")
+    return f"map_entries({parsed})"
+
+
 def _array(text: str, entry_type: str) -> str:
     return _exactly_one(text, f"array<{entry_type}>", '["%s"]', "try_cast(get({}, 0) AS string)")
 

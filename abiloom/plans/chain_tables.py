@@ -1,24 +1,28 @@
 """Typed Parquet tables for a whole chain: one per event definition, shared by all contracts.
 
-Every write goes to a new folder under ``tables``, which holds one *piece* of each table that it has
-rows for. Logs that weren't decoded stay raw in two more tables, ``unknown`` and ``failed``. The
-``catalogue`` lists the pieces with their ``location`` and counts. It changes only once all logs of
-a write are accounted for, so readers never see a part of one, whatever stops a job.
+Every write goes to a new folder under ``tables``, which holds one *piece* for each table and *lot*
+that it has rows for. Logs that weren't decoded stay raw in two more tables, ``unknown`` and
+``failed``. The ``catalogue`` lists the pieces with their ``location`` and counts. It changes only
+once all logs of a write are accounted for, so no stop lets a reader see a part of one.
+
+Logs that are final form the lot ``settled``. Those of any other lot are also kept in the table
+``raw``, so that the lot can be written anew when a sender arrives or a block is dropped.
 """
 
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from abiloom.abi.columns import types_from_json, types_to_json
 from abiloom.common.folders import make_dir
-from abiloom.common.staging import materialize
+from abiloom.common.lookup import Lookup
+from abiloom.common.staging import materialize, measure
 from abiloom.common.tuning import together
 from abiloom.operators.columns import with_envelope, without_envelope
-from abiloom.operators.decoding import STATUSES, decode_logs, with_status
+from abiloom.operators.decoding import decode_logs, with_status
 from abiloom.operators.labelling import EventIndex
 from abiloom.operators.logs import attach_sender
 from abiloom.plans.outputs import check_conservation
@@ -27,14 +31,15 @@ from abiloom.sources.event_tables import read_envelopes, write_parquet_tables
 from abiloom.sources.keyed_table import KeyedTable
 
 DEFINITION = ("signature", "indexed_flags", "column_names")
+SETTLED, RAW = "settled", "raw"
 
+_REPLACED = "replaced"
 _CATALOGUE = """
     table_name string, status string, signature string, indexed_flags string, column_names string,
-    column_types string, location string, n_logs bigint, n_without_sender bigint,
+    column_types string, location string, lot string, n_logs bigint, n_without_sender bigint,
     n_contracts bigint, first_block bigint, last_block bigint"""
-_RAW_COLUMNS = StructType(
-    [StructField("reason", StringType()), LOG_SCHEMA["data"], LOG_SCHEMA["topics"]]
-)
+# The tables that hold logs as they came, each with the column that precedes data and topics.
+_RAW_TABLES = {"unknown": "reason", "failed": "reason", RAW: "origin"}
 
 
 def decode_chain(
@@ -57,20 +62,29 @@ def retry_undecoded(
     Those that now fit join their event tables; no decoded log is read. Returns ``table_totals``.
     """
     catalogue = open_catalogue(spark, out)
-    listed = catalogue.read()
-    raw = listed.where(F.col("status") != "decoded")
-    if not raw.isEmpty():
-        logs = without_envelope(_read_pieces(raw).drop("reason"))
-        pieces = write_pieces(logs, None, EventIndex.by_address(registry), out, checksum)
-        listed = catalogue.replace(with_status(listed, "decoded").unionByName(pieces))
-    return table_totals(listed)
+    undecoded = catalogue.read().where("status IN ('unknown', 'failed')")
+    if not undecoded.isEmpty():
+        index = EventIndex.by_address(registry)
+        pieces = write_pieces(stored_logs(undecoded), None, index, out, checksum)
+        catalogue.upsert(in_place_of(undecoded, pieces))
+    return table_totals(catalogue.read())
 
 
 def open_catalogue(spark: SparkSession, out: str) -> KeyedTable:
-    """The list of the pieces that make up the tables in an output folder."""
+    """The list of the pieces that make up the tables in an output folder, or once did."""
     return KeyedTable(spark, f"{out}/catalogue", ["location"], _CATALOGUE)
 
 
+def in_force(listed: DataFrame) -> DataFrame:
+    """The pieces of a catalogue that no others have replaced."""
+    return listed.where(F.col("status") != _REPLACED)
+
+
+def in_place_of(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The one change to a catalogue that replaces ``old`` pieces by ``new`` ones."""
+    return new.unionByName(old.withColumn("status", F.lit(_REPLACED)))
+
+
 def table_totals(catalogue: DataFrame) -> DataFrame:
     """One row per event table, with its logs and blocks over all its pieces."""
     tables = with_status(catalogue, "decoded").groupBy(*DEFINITION, "table_name")
@@ -83,11 +97,16 @@ def table_totals(catalogue: DataFrame) -> DataFrame:
 
 
 def read_event_table(spark: SparkSession, out: str, table_name: str) -> DataFrame:
-    """All rows of one table in the catalogue, which may also be 'unknown' or 'failed'."""
-    pieces = open_catalogue(spark, out).read().where(F.col("table_name") == table_name)
+    """All rows of one table in the catalogue, which may also be 'unknown', 'failed' or 'raw'."""
+    pieces = in_force(open_catalogue(spark, out).read()).where(F.col("table_name") == table_name)
     if pieces.isEmpty():
         raise FileNotFoundError(f"the catalogue under {out} has no table {table_name!r}")
-    return _read_pieces(pieces)
+    return _read_pieces(pieces).select("row.*")
+
+
+def stored_logs(pieces: DataFrame) -> DataFrame:
+    """The logs in pieces of raw tables, each with its ``lot``, as ``write_pieces`` takes them."""
+    return without_envelope(_read_pieces(pieces).select("row.*", "lot").drop("reason"))
 
 
 def write_pieces(
@@ -95,43 +114,49 @@ def write_pieces(
 ) -> DataFrame:
     """Decode logs into a new folder, in one pass, and return the catalogue rows of its pieces.
 
-    Without ``transactions`` the logs must bring their own ``msg_sender``.
+    Without ``transactions`` the logs must bring their own ``msg_sender``. They may bring a ``lot``
+    too, and if they have an ``origin``, those of unsettled lots are also kept in the table ``raw``.
     """
     spark = logs.sparkSession
     folder = make_dir(spark, f"{out}/tables/{uuid.uuid4().hex}")
-    routed = _with_raw_tables(decode_logs(logs, index, ["cells"], checksum))
+    routed = decode_logs(logs, index, ["cells"], checksum)
+    if "lot" not in logs.columns:
+        routed = routed.withColumn("lot", F.lit(SETTLED))
+    routed = _to_tables(routed)
     if transactions is not None:
         routed = attach_sender(routed, transactions, "left")
-    write_parquet_tables(with_envelope(routed), folder)
+    tables = _tables(index)
+    schemas = Lookup(tables.selectExpr("table_name AS table", "column_types"), ["table"])
+    write_parquet_tables(with_envelope(routed), schemas, folder)
+
+    once = F.zeroifnull(F.sum(F.when(F.col("status") != RAW, F.col("n_logs"))))
+    (contents, stored), n_logs = together(
+        spark, lambda: measure(_contents(spark, folder), materialize, logs=once), logs.count
+    )
+    check_conservation(n_logs, stored["logs"])
+    return contents.join(tables, "table_name").select(StructType.fromDDL(_CATALOGUE).names)
 
-    contents, n_logs = together(spark, lambda: materialize(_contents(spark, folder)), logs.count)
-    check_conservation(n_logs, contents, weight="n_logs")
-    pieces = contents.join(_definitions(index), "table_name", "left")
-    pieces = pieces.fillna({"column_types": types_to_json(_RAW_COLUMNS)})
-    return pieces.select(StructType.fromDDL(_CATALOGUE).names)
 
+def _to_tables(outcomes: DataFrame) -> DataFrame:
+    """Each log with its ``table`` and its ``cells``, so that one write takes all."""
 
-def _with_raw_tables(outcomes: DataFrame) -> DataFrame:
-    """Send each undecoded log to a table named after its status, so that one write takes all."""
-    decoded = F.col("status") == "decoded"
-    own_table = F.struct("table.name", "table.column_types")
-    raw_table = F.struct(
-        F.col("status").alias("name"), F.lit(types_to_json(_RAW_COLUMNS)).alias("column_types")
-    )
-    raw_cells = F.array("reason", "data", F.to_json("topics"))
-    return outcomes.withColumns(
-        {
-            "table": F.when(decoded, own_table).otherwise(raw_table),
-            "cells": F.when(decoded, F.col("cells")).otherwise(raw_cells),
-        }
-    )
+    def raw(table: Column, first: str) -> Column:
+        cells = F.array(first, "data", F.to_json("topics"))
+        return F.struct(table.alias("table"), cells.alias("cells"))
+
+    typed = F.struct(F.col("table.name").alias("table"), "cells")
+    rows = [F.when(F.col("status") == "decoded", typed).otherwise(raw(F.col("status"), "reason"))]
+    if "origin" in outcomes.columns:
+        rows.append(F.when(F.col("lot") != SETTLED, raw(F.lit(RAW), "origin")))
+    others = outcomes.drop("table", "cells").columns
+    return outcomes.select(*others, F.inline(F.array(*rows))).where(F.isnotnull("table"))
 
 
 def _contents(spark: SparkSession, folder: str) -> DataFrame:
     """What each piece in a folder holds, counted from its files."""
     name = F.col("table_name")
-    tables = read_envelopes(spark, folder).groupBy(F.col("table").alias("table_name"))
-    counted = tables.agg(
+    pieces = read_envelopes(spark, folder).groupBy(F.col("table").alias("table_name"), "lot")
+    counted = pieces.agg(
         F.count("*").alias("n_logs"),
         F.count_if(F.isnull("msg_sender")).alias("n_without_sender"),
         F.count_distinct("address").alias("n_contracts"),
@@ -140,35 +165,43 @@ def _contents(spark: SparkSession, folder: str) -> DataFrame:
     )
     return counted.withColumns(
         {
-            "status": F.when(name.isin(*STATUSES), name).otherwise("decoded"),
-            "location": F.concat(F.lit(f"{folder}/table="), name),
+            "status": F.when(name.isin(*_RAW_TABLES), name).otherwise("decoded"),
+            "location": F.concat(F.lit(f"{folder}/table="), name, F.lit("/lot="), "lot"),
         }
     )
 
 
-def _definitions(index: EventIndex) -> DataFrame:
-    """The definition and the column types of each table that the index knows."""
-    return index.for_decoding(into_tables=True).definitions.table.select(
+def _tables(index: EventIndex) -> DataFrame:
+    """The definition and the column types of each table that the index knows, and the raw ones."""
+    known = index.for_decoding(into_tables=True).definitions.table.select(
         F.col("table.name").alias("table_name"),
         "table.signature",
         "table.indexed_flags",
         F.array_join("table.column_names", ",").alias("column_names"),
         "table.column_types",
     )
+    pairs = [F.lit(text) for name in _RAW_TABLES for text in (name, _raw_types(name))]
+    raw = known.sparkSession.range(1, numPartitions=1).select(F.explode(F.create_map(*pairs)))
+    return known.unionByName(raw.toDF("table_name", "column_types"), allowMissingColumns=True)
+
+
+def _raw_types(table_name: str) -> str:
+    first = StructField(_RAW_TABLES[table_name], StringType())
+    return types_to_json(StructType([first, LOG_SCHEMA["data"], LOG_SCHEMA["topics"]]))
 
 
 def _read_pieces(pieces: DataFrame) -> DataFrame:
-    """The rows of pieces with the same columns. Only their folders, one per write, are collected.
+    """Each ``row`` of pieces with the same columns, and its ``lot``. Only folders are collected.
 
     Pieces written under different registries may name the fields of structs differently, so they
-    are cast to one schema, which goes by position.
+    are cast to one schema, which goes by position. No pieces are an empty table of raw logs.
     """
     groups = sorted(pieces.groupBy("column_types").agg(F.collect_list("location")).collect())
+    groups = groups or [(_raw_types(RAW), [])]
     schemas = [StructType([*types_from_json(types), *ENVELOPE_SCHEMA]) for types, _ in groups]
+    lot = F.regexp_extract("_metadata.file_path", "/lot=([^/]*)/[^/]*$", 1).alias("lot")
     tables = []
     for schema, (_, folders) in zip(schemas, groups):
         rows = pieces.sparkSession.read.schema(schema).parquet(*folders)
-        if schema != schemas[0]:
-            rows = rows.select(F.struct("*").cast(schemas[0]).alias("row")).select("row.*")
-        tables.append(rows)
+        tables.append(rows.select(F.struct("*").cast(schemas[0]).alias("row"), lot))
     return reduce(DataFrame.union, tables)

@@ -6,7 +6,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from abiloom.common.lookup import Lookup
 from abiloom.common.staging import cached
-from abiloom.common.tuning import together
+from abiloom.common.tuning import together, with_once
 from abiloom.common.writing import clustered, replacing, save_table
 from abiloom.operators.columns import add_block_date, normalize_hex, parse_block_time
 from abiloom.operators.decoding import decode_logs
@@ -34,8 +34,7 @@ from abiloom.plans.outputs import (
     store_decoded,
 )
 from abiloom.schema import CHAIN_ORDER, LOG_FIELDS
-from abiloom.sources import csv_logs, shards
-from abiloom.sources.event_tables import csv_table_rows
+from abiloom.sources import csv_logs, shards, wide_csv
 from abiloom.sources.lines import (
     FILE_ORDER,
     LINE_ORDER,
@@ -59,21 +58,32 @@ def export_contracts(
 
 
 def preprocess(
-    spark: SparkSession, source: str, registry: DataFrame, out: str, abi_key: str | None = None
+    spark: SparkSession,
+    source: str,
+    registry: DataFrame,
+    out: str,
+    abi_key: str | None = None,
+    extra_keys: bool = False,
 ) -> DataFrame:
     """Stage one: name the event of every log in the shards under ``source``, a folder per export.
 
     Writes CSV to ``labelled/export_name=...``. Each row remembers its file and its order there,
     which stage two needs. Reports list the skipped lines, the events of the ABIs used and the
     counts per event. Each log is read with its own contract's ABI, or all with that of ``abi_key``.
+    With ``extra_keys``, every further key of an export's lines becomes a column of its CSV instead
+    of the file and order.
     """
-    with cached(shards.parse_json_lines(read_lines(spark, source))) as parsed:
+    lines, write = read_lines(spark, source), write_labelled_logs
+    if extra_keys:
+        lines = with_once(lines, "extras", wide_csv.extra_keys("line"))
+        write = wide_csv.write_wide_csv
+    with cached(shards.parse_json_lines(lines)) as parsed:
         logs = bind_abi(sound_lines(parsed), abi_key)
         index = _index_for(logs, registry, abi_key)
         labelled = label_events(logs, index)
         together(
             spark,
-            lambda: write_labelled_logs(labelled, f"{out}/labelled"),
+            lambda: write(labelled, f"{out}/labelled"),
             lambda: report(unsound_lines(parsed), out, "skipped_lines"),
             lambda: report(index.signatures(), out, "event_signatures"),
             lambda: report(event_counts(labelled, ["export_name"]), out, "event_counts"),
@@ -93,6 +103,8 @@ def read_labelled_logs(spark: SparkSession, folder: str) -> DataFrame:
     Another tool's files may be of any size, have one log per line and may lack ``msg_sender``.
     Their rows belong to the export that their folder names.
     """
+    if wide_csv.is_wide_csv(spark, folder):
+        return csv_logs.cast_logs(wide_csv.read_wide_csv(spark, folder))
     schema = csv_logs.text_schema(spark, folder, if_empty=_LABELLED_COLUMNS)
     from_stage_one = "line_order" in schema.names
     raw = csv_logs.read_csv(spark, folder, schema, line_breaks=from_stage_one)
@@ -128,12 +140,8 @@ def decode_all(
         unknown = only_unknown(labelled).withColumn("status", F.lit("unknown"))
         decoded = decode_logs(settled, index, TABLE_VIEWS, checksum)
         outcomes = decoded.unionByName(unknown, allowMissingColumns=True)
-        store_decoded(outcomes, out, F.col("export_name"))
-    stored = read_outcomes(spark, out)
-    set_aside = stored.where(F.col("status") != "decoded").select("status")
-    in_tables = csv_table_rows(spark, f"{out}/tables").select(F.lit("decoded"))
-    check_conservation(n_logs, set_aside.union(in_tables))
-    return stored
+        check_conservation(n_logs, store_decoded(outcomes, out, F.col("export_name")))
+    return read_outcomes(spark, out)
 
 
 def consolidate_to_csv(spark: SparkSession, source: str, out: str) -> DataFrame:

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from abiloom.common.folders import make_dir
-from abiloom.common.writing import save_table
+from abiloom.common.staging import cached, measure
+from abiloom.common.writing import replacing, save_table
 from abiloom.operators.columns import with_envelope
-from abiloom.operators.decoding import STATUSES, with_status
+from abiloom.operators.decoding import with_status
 from abiloom.schema import ENVELOPE_SCHEMA
 from abiloom.sources.event_tables import write_csv_tables
 
@@ -37,16 +38,23 @@ class LostRowsError(RuntimeError):
     """The outputs of a job don't add up to its input."""
 
 
-def store_decoded(decoded: DataFrame, out: str, owner: Column, batch: int | None = None) -> None:
+def store_decoded(decoded: DataFrame, out: str, owner: Column, batch: int | None = None) -> int:
     """Write logs decoded with TABLE_VIEWS as outcomes, and as one CSV table per owner and event.
 
-    Earlier output is replaced, unless this is the numbered ``batch`` of an incremental job.
+    Earlier output is replaced, unless this is the numbered ``batch`` of an incremental job. Returns
+    how many logs the writers have put into a table or set aside.
     """
     outcomes = with_envelope(drop_decoded_payloads(decoded)).withColumn("owner", owner)
     table = F.struct("table.name", "table.column_names").alias("table")
     folder = f"{out}/outcomes" if batch is None else f"{out}/outcomes/batch={batch}"
-    stored = save_table(outcomes.select(*_OUTCOME_SCHEMA.names, table, "cells"), folder, ["status"])
-    write_csv_tables(with_status(stored, "decoded"), f"{out}/tables", "owner", batch)
+    with cached(outcomes.select(*_OUTCOME_SCHEMA.names, table, "cells")) as kept:
+        _, stored = measure(
+            kept.drop("table", "cells"),
+            lambda rows: replacing(rows, ["status"]).parquet(folder),
+            set_aside=F.count_if(F.col("status") != "decoded"),
+        )
+        in_tables = write_csv_tables(with_status(kept, "decoded"), f"{out}/tables", "owner", batch)
+    return stored["set_aside"] + in_tables
 
 
 def drop_decoded_payloads(decoded: DataFrame) -> DataFrame:
@@ -60,17 +68,11 @@ def read_outcomes(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.schema(_OUTCOME_SCHEMA).parquet(make_dir(spark, f"{out}/outcomes"))
 
 
-def check_conservation(n_logs: int, outcomes: DataFrame, weight: str | None = None) -> None:
-    """Raise unless the stored decoded, unknown and failed logs add up to the input.
-
-    Each row of ``outcomes`` is one log, or as many as its column ``weight`` says.
-    """
-    logs = F.col(weight) if weight else F.lit(1)
-    sums = [F.zeroifnull(F.sum(F.when(F.col("status") == s, logs))).alias(s) for s in STATUSES]
-    counts = outcomes.agg(*sums).first()
-    if sum(counts) != n_logs:
-        raise LostRowsError(f"{n_logs} logs went in, but {counts.asDict()} came out")
-    logger.info("%d logs: %s", n_logs, counts.asDict())
+def check_conservation(n_logs: int, n_stored: int) -> None:
+    """Raise unless the stored decoded, unknown and failed logs add up to the input."""
+    if n_stored != n_logs:
+        raise LostRowsError(f"{n_logs} logs went in, but {n_stored} came out")
+    logger.info("all %d logs are accounted for", n_logs)
 
 
 def report(rows: DataFrame, out: str, name: str) -> DataFrame:

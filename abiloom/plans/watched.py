@@ -11,11 +11,15 @@ from abiloom.common.writing import replacing
 from abiloom.operators.decoding import decode_logs
 from abiloom.operators.labelling import EventIndex, bind_abi, label_events
 from abiloom.operators.logs import event_counts, watched_abis
+from abiloom.operators.proxies import implementations, inherit_proxy_abis, only_proxies
 from abiloom.operators.registry import is_usable
 from abiloom.plans.exports import export_contracts
 from abiloom.plans.outputs import TABLE_VIEWS, read_outcomes, report, store_decoded
+from abiloom.sources.abi_files import write_abi_registry
 from abiloom.sources.shards import read_exported
 
+_PINNED = "abi_key string, abi_json string, source_key string"
+
 
 def run_watched(
     watched: DataFrame,
@@ -24,12 +28,19 @@ def run_watched(
     registry: DataFrame,
     out: str,
     checksum: bool = False,
+    slots: DataFrame | None = None,
+    beacons: DataFrame | None = None,
 ) -> DataFrame:
     """Run every stage that hasn't finished in ``out`` yet, and return the outcome of every log.
 
     One output folder is one run: calling this again after a stop resumes it, with the ABIs that it
     began with. Newer data goes to a new folder.
+
+    Given a snapshot of ``slots`` and ``beacons``, a watched proxy without a keyword is read with
+    its implementation's ABI, if that is usable. ``abi_key`` names the entry that was used.
     """
+    if (slots is None) != (beacons is None):
+        raise ValueError("a proxy snapshot needs both its slots and its beacons")
     spark, name = logs.sparkSession, F.col("contract_name")
 
     def stage(folder: str, write: Callable[[], object]) -> None:
@@ -37,9 +48,12 @@ def run_watched(
             write()
 
     def pin_abis() -> tuple[DataFrame, EventIndex]:
-        chosen = watched_abis(watched, registry)
-        stage("abis", lambda: replacing(chosen).parquet(f"{out}/abis"))
-        pinned = spark.read.schema(chosen.schema).parquet(f"{out}/abis")
+        def choose() -> None:
+            chosen = _chosen_abis(watched, registry, slots, beacons, out)
+            replacing(chosen).parquet(f"{out}/abis")
+
+        stage("abis", choose)
+        pinned = spark.read.schema(_PINNED).parquet(f"{out}/abis")
         index = EventIndex(pinned)
         together(spark, lambda: index.names, lambda: index.for_decoding(into_tables=True))
         return pinned, index
@@ -66,7 +80,33 @@ def run_watched(
         lambda: report_once("event_counts", event_counts(stored, ["contract_name"])),
         lambda: report_once("idle_contracts", _idle_contracts(watched, stored, abis)),
     )
-    return read_outcomes(spark, out)
+    sources = abis.selectExpr("abi_key AS owner", "source_key AS abi_key")
+    return read_outcomes(spark, out).join(sources, "owner", "left")
+
+
+def _chosen_abis(
+    watched: DataFrame,
+    registry: DataFrame,
+    slots: DataFrame | None,
+    beacons: DataFrame | None,
+    out: str,
+) -> DataFrame:
+    """Each contract name's ABI and the ``source_key`` that it has in the registry.
+
+    With a snapshot, this reports the watched proxies and writes a ``registry`` with their ABIs.
+    """
+    watched = watched.withColumn("address", F.lower("address"))
+    if slots is not None:
+        own = slots.withColumn("address", F.lower("address")).join(watched, "address", "semi")
+        found = report(only_proxies(implementations(own, beacons)), out, "proxies")
+        inherited = write_abi_registry(inherit_proxy_abis(registry, found), f"{out}/registry")
+        heirs = inherited.selectExpr("abi_key AS address", "inherited_from").dropna()
+        watched = watched.join(heirs, "address", "left")
+        watched = watched.withColumn("address", F.coalesce("inherited_from", "address"))
+    sources = watched.selectExpr(
+        "contract_name AS abi_key", "coalesce(nullif(abi_keyword, ''), address) AS source_key"
+    )
+    return sources.join(watched_abis(watched, registry), "abi_key", "left")
 
 
 def _idle_contracts(watched: DataFrame, labelled: DataFrame, abis: DataFrame) -> DataFrame:

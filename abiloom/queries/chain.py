@@ -8,7 +8,7 @@ from abiloom.common.tuning import spread, together
 from abiloom.operators import audits, catalogue, columns, decoding, logs, recovery
 from abiloom.operators.labelling import EventIndex, first_topic, label_events
 from abiloom.operators.registry import apply_edits
-from abiloom.plans import backfills, chain, chain_tables
+from abiloom.plans import backfills, chain, chain_tables, reorganisations, stores
 from abiloom.schema import CHAIN_ORDER
 from abiloom.sources.tables import Tables
 
@@ -92,6 +92,35 @@ def redecode_after_abi_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     return chain_tables.retry_undecoded(spark, apply_edits(data.registry, data.edits), out)
 
 
+def apply_chain_reorganisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the logs, replace those of the blocks that the chain has dropped, and return the store.
+
+    One row per log, with its ``origin`` and how it decodes. A block's last notice decides its hash,
+    and a dropped block's logs go even if nothing replaces them.
+    """
+    data, out = Tables(spark, data_dir), work_dir(spark, "store")
+    reorganisations.create_store(data.logs, data.transactions, data.registry, out)
+    reorganisations.apply_reorganisation(data.notices, data.fork_logs, data.registry, out)
+    stored = reorganisations.read_store(spark, out)
+    return decoding.decode_logs(stored, EventIndex.by_address(data.registry)).select(
+        *CHAIN_ORDER,
+        *("block_hash", "transaction_hash", "address", "msg_sender"),
+        *("origin", "event", "status", "arg_values"),
+    )
+
+
+def archive_logs_as_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the logs as raw bytes, publish the archive as CSV in hex, and return what that holds.
+
+    One row per log row whose data and topics are whole bytes of hex; the others are quarantined.
+    Nothing changes but the letter case.
+    """
+    out = work_dir(spark, "archive")
+    stores.archive_as_bytes(Tables(spark, data_dir).logs, out)
+    published = stores.publish_archive(spark, f"{out}/archive", out)
+    return published.withColumn("n_data_bytes", F.expr("octet_length(data) DIV 2 - 1"))
+
+
 def decode_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine and list the named logs that don't fit their ABI, with the reason.
 

@@ -12,18 +12,20 @@ from abiloom.common.tuning import spread
 from abiloom.operators import audits, logs
 from abiloom.operators.columns import add_block_date, add_unix_time, normalize_hex
 from abiloom.operators.decoding import with_status
-from abiloom.plans import backfills, exports
+from abiloom.plans import backfills, exports, stores
 from abiloom.plans.watched import run_watched
 from abiloom.schema import CHAIN_ORDER, ENVELOPE, LOG_FIELDS
 from abiloom.sources import csv_logs, shards
 from abiloom.sources.archives import restore_lines
-from abiloom.sources.lines import sound_lines
+from abiloom.sources.lines import archived_lines, sound_lines
 from abiloom.sources.tables import Tables
 from abiloom.streaming.decoding import decode_incremental
+from abiloom.streaming.feeds import batch_size
 from abiloom.streaming.labelling import label_incremental
 
 SHARED_ABI = "erc20"
 _ARCHIVE_ORDER = ("export_name", "file_name", "line_no")
+_CSV_PIECES = 2
 
 
 def export_contract_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +38,17 @@ def export_contract_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.export_contracts(data.watched, data.logs, data.transactions, out)
 
 
+def store_and_export_by_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all logs ordered by contract, then export the watched ones from that store.
+
+    The store serves any later request without the whole chain being read again. The rows are those
+    of ``export_contract_logs``, with addresses in lower case.
+    """
+    data, out = Tables(spark, data_dir), work_dir(spark, "store")
+    stores.store_by_contract(data.logs, out)
+    return stores.export_from_store(data.watched, f"{out}/logs", data.transactions, out)
+
+
 def label_export_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage one: every sound line of every shard, with the name of its event.
 
@@ -47,6 +60,19 @@ def label_export_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select("export_name", *LOG_FIELDS, "event")
 
 
+def label_shards_keeping_extra_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage one without loss: every further key of an export's lines becomes a column of its CSV.
+
+    The rows are those of ``label_export_shards``, each with the names and values of its further
+    keys that aren't null. A string is its content, and anything else is JSON.
+    """
+    data, out = Tables(spark, data_dir), work_dir(spark, "label")
+    labelled = exports.preprocess(spark, restored_shards(data), data.registry, out, extra_keys=True)
+    extras = F.sort_array(F.map_entries("extras"))
+    listed = extras["key"].alias("extra_names"), extras["value"].alias("extra_values")
+    return labelled.select("export_name", *LOG_FIELDS, "event", *listed)
+
+
 def decode_exports_to_event_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both stages: one CSV table per export and event. Returns the decoded logs.
 
@@ -77,8 +103,7 @@ def label_csv_with_shared_abi(spark: SparkSession, data_dir: str) -> DataFrame:
     Token contracts all emit the same events, so the registry's 'erc20' entry serves them whatever
     their address. Each file's own header says which cell is which.
     """
-    data, out = Tables(spark, data_dir), work_dir(spark, "label")
-    return label_incremental(spark, restored_csv(data), data.registry, SHARED_ABI, out)
+    return _label_csv(Tables(spark, data_dir), work_dir(spark, "label"))
 
 
 def decode_csv_with_shared_abi(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +114,10 @@ def decode_csv_with_shared_abi(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Tables(spark, data_dir)
     first, second = work_dir(spark, "label"), work_dir(spark, "decode")
-    label_incremental(spark, restored_csv(data), data.registry, SHARED_ABI, first)
-    outcomes = decode_incremental(spark, f"{first}/labelled", data.registry, SHARED_ABI, second)
+    _label_csv(data, first)
+    source = f"{first}/labelled"
+    files = batch_size(spark, source, "*/part-*", _CSV_PIECES)
+    outcomes = decode_incremental(spark, source, data.registry, SHARED_ABI, second, files)
     return with_status(outcomes, "decoded").select("arg_values", *ENVELOPE)
 
 
@@ -101,16 +128,19 @@ def watched_contracts_end_to_end(spark: SparkSession, data_dir: str) -> DataFram
     address. ``status`` is decoded, unknown or failed, and only decoded logs have ``arg_values``.
     """
     data, out = Tables(spark, data_dir), work_dir(spark, "watched")
-    return run_watched(data.watched, data.logs, data.transactions, data.registry, out).selectExpr(
-        "owner AS contract_name",
-        "blockNumber AS block_number",
-        "logIndex AS log_index",
-        "event",
-        "status",
-        "arg_values",
-        "msg_sender",
-        "block_timestamp",
-    )
+    outcomes = run_watched(data.watched, data.logs, data.transactions, data.registry, out)
+    return _watched_rows(outcomes).drop("address", "abi_key")
+
+
+def watched_proxies_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export, label and decode the watched contracts, reading proxies as their implementations.
+
+    A proxy's own ABI lacks the events that it emits. Unless it has a keyword, it takes that of its
+    implementation in the snapshot, if usable. ``abi_key`` names the entry that was used.
+    """
+    data, out = Tables(spark, data_dir), work_dir(spark, "watched")
+    tables = data.watched, data.logs, data.transactions, data.registry
+    return _watched_rows(run_watched(*tables, out, slots=data.slots, beacons=data.beacons))
 
 
 def rejected_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,5 +253,21 @@ def restored_csv(data: Tables) -> str:
     return restore_lines(data.csv_lines, work_dir(data.spark, "csv"), ["file_name"])
 
 
+def _label_csv(data: Tables, out: str) -> DataFrame:
+    source = restored_csv(data)
+    files = batch_size(data.spark, source, "*", _CSV_PIECES)
+    return label_incremental(data.spark, source, data.registry, SHARED_ABI, out, files)
+
+
+def _watched_rows(outcomes: DataFrame) -> DataFrame:
+    return outcomes.selectExpr(
+        "owner AS contract_name",
+        "blockNumber AS block_number",
+        "logIndex AS log_index",
+        *("address", "abi_key", "event", "status", "arg_values", "msg_sender", "block_timestamp"),
+    )
+
+
 def _exported(data: Tables) -> DataFrame:
-    return sound_lines(shards.parse_json_lines(spread(data.export_lines, "line_no")))
+    lines = archived_lines(spread(data.export_lines, "line_no"))
+    return sound_lines(shards.parse_json_lines(lines))

@@ -13,7 +13,7 @@ from abiloom.operators.decoding import with_status
 from abiloom.queries.exports import restored_shards
 from abiloom.schema import CHAIN_ORDER
 from abiloom.sources.tables import Tables
-from abiloom.streaming import decoding, labelling, matching, totals
+from abiloom.streaming import chain, decoding, labelling, matching, totals
 from abiloom.streaming.feeds import batch_size, replay
 
 
@@ -50,12 +50,12 @@ def stream_decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_decode_all_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append arriving logs of all contracts to the typed tables of ``decode_all_contracts``.
 
-    This keeps those tables current without writing them anew. One row per table, with its logs and
-    blocks over all batches.
+    This keeps those tables current without writing them anew, and fills in each sender when its
+    transaction arrives. One row per table, with its logs and blocks over all batches.
     """
     data, out = Tables(spark, data_dir), work_dir(spark, "stream")
-    logs = _feed(data.logs)
-    return decoding.decode_chain_incremental(logs, data.transactions, data.registry, out)
+    logs, transactions = together(spark, lambda: _feed(data.logs), lambda: _feed(data.transactions))
+    return chain.decode_chain_incremental(logs, transactions, data.registry, out)
 
 
 def stream_dedup_logs(spark: SparkSession, data_dir: str) -> DataFrame:

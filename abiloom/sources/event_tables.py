@@ -21,6 +21,8 @@ from pyspark.sql.types import BooleanType, StringType, StructType
 
 from abiloom.abi.columns import types_from_json
 from abiloom.common.folders import glob, make_dir
+from abiloom.common.lookup import Lookup
+from abiloom.common.staging import measure
 from abiloom.common.task_files import new_file, runs
 from abiloom.common.tuning import with_once
 from abiloom.common.writing import appending, clustered, replacing
@@ -35,36 +37,56 @@ _BATCHES_PER_ROW_GROUP = 16
 
 def write_csv_tables(
     decoded: DataFrame, folder: str, owner: Column | str, batch: int | None = None
-) -> None:
+) -> int:
     """Write decoded logs as CSV with headers, into one folder ``table={owner}_{event}`` per table.
 
     ``decoded`` has ``table``, ``cells`` and the envelope. The tables replace earlier ones or, given
-    a ``batch`` number, are appended to; appending the same batch again adds nothing.
+    a ``batch`` number, are appended to; appending the same batch again adds nothing. Returns the
+    number of logs written.
     """
     envelope = ", ".join(f"string({name})" for name in ENVELOPE)
-    timed = decoded.withColumn("block_timestamp", utc_text("block_timestamp"))
-    records = with_once(timed, "cells", F.expr(f"concat(cells, array({envelope}))")).select(
+    rows = decoded.withColumn("block_timestamp", utc_text("block_timestamp")).select(
         F.concat_ws("_", owner, "table.name").alias("table"),
         "table.column_names",
-        F.expr(join_cells("cells")).alias("record"),
+        F.expr(f"concat(cells, array({envelope})) AS cells"),
     )
-    header = join_cells(f"concat(column_names, array{ENVELOPE})")
-    lines = (
-        clustered(records, "table")
-        .withColumn("opens_file", _first_in_task("table"))
-        .sortWithinPartitions("table", F.desc("opens_file"))
-        .selectExpr("table", f"IF(opens_file, concat({header}, char(10), record), record) AS text")
-    )
-    writer = replacing(lines, ["table"]) if batch is None else appending(lines, batch, ["table"])
-    writer.option("maxRecordsPerFile", 0).text(folder)
+    records = clustered(as_records(rows), "table")
+    header = F.expr(f"concat(column_names, array{ENVELOPE})")
+    return write_records(records.withColumn("header", header), folder, "table", batch)
+
+
+def as_records(rows: DataFrame) -> DataFrame:
+    """Replace each row's text ``cells`` by one CSV ``record``."""
+    once = with_once(rows, "cells", F.col("cells"))
+    return once.withColumn("record", F.expr(join_cells("cells"))).drop("cells")
 
 
-def write_parquet_tables(decoded: DataFrame, folder: str) -> None:
-    """Write decoded logs as typed Parquet into a new folder, with ``table={name}`` inside it."""
-    rows = decoded.select("table.name", "table.column_types", "cells", *ENVELOPE)
-    ordered = clustered(rows, "name").sortWithinPartitions("name")
-    folder_uri = make_dir(decoded.sparkSession, folder)
-    written = ordered.mapInArrow(partial(_write_parquet_files, folder_uri), "name string")
+def write_records(records: DataFrame, folder: str, by: str, batch: int | None = None) -> int:
+    """Write each ``record`` into a folder per value of ``by``, and return their number.
+
+    Every file begins with the names in ``header``, which may differ from folder to folder.
+    """
+    text = f"IF(opens_file, concat({join_cells('header')}, char(10), record), record) AS text"
+    marked = records.withColumn("opens_file", _first_in_task(by)).selectExpr(by, "opens_file", text)
+
+    def write(rows: DataFrame) -> None:
+        lines = rows.sortWithinPartitions(by, F.desc("opens_file")).drop("opens_file")
+        writer = replacing(lines, [by]) if batch is None else appending(lines, batch, [by])
+        writer.option("maxRecordsPerFile", 0).text(folder)
+
+    return measure(marked, write, records=F.count("*"))[1]["records"]
+
+
+def write_parquet_tables(rows: DataFrame, schemas: Lookup, folder: str) -> None:
+    """Write ``cells`` and the envelope as typed Parquet into ``table={table}/lot={lot}``.
+
+    ``schemas`` has each table's ``column_types``, which join the rows only after their shuffle.
+    """
+    piece = F.expr("concat('table=', table, '/lot=', lot) AS piece")
+    gathered = clustered(rows.select("table", "lot", "cells", *ENVELOPE), "table", "lot")
+    typed = schemas.join(gathered).select(piece, "column_types", "cells", *ENVELOPE)
+    write = partial(_write_parquet_files, make_dir(rows.sparkSession, folder))
+    written = typed.sortWithinPartitions("piece").mapInArrow(write, "piece string")
     written.write.format("noop").mode("append").save()
 
 
@@ -87,8 +109,8 @@ def csv_table_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_envelopes(spark: SparkSession, folder: str) -> DataFrame:
-    """The columns that all tables of ``write_parquet_tables`` share, with each row's ``table``."""
-    schema = StructType(list(ENVELOPE_SCHEMA)).add("table", StringType())
+    """The columns that all tables of ``write_parquet_tables`` share, with ``table`` and ``lot``."""
+    schema = StructType(list(ENVELOPE_SCHEMA)).add("table", StringType()).add("lot", StringType())
     return spark.read.schema(schema).parquet(folder)
 
 
@@ -110,19 +132,19 @@ _first_in_task = F.arrow_udf(_mark_first_rows, BooleanType()).asNondeterministic
 def _write_parquet_files(
     folder_uri: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Stream a task's sorted rows into one file per table. A retry writes the same files."""
+    """Stream a task's sorted rows into one file per piece. A retry writes the same files."""
     file_name = f"part-{TaskContext.get().partitionId():06d}.parquet"
-    for name, pieces in runs(batches, "name"):
+    for name, pieces in runs(batches, "piece"):
         first = next(pieces)
         arguments = types_from_json(first["column_types"][0].as_py())
         schema = to_arrow_schema(StructType([*arguments, *ENVELOPE_SCHEMA]))
         with (
-            new_file(folder_uri, f"table={name}/{file_name}") as stream,
+            new_file(folder_uri, f"{name}/{file_name}") as stream,
             parquet.ParquetWriter(stream, schema, store_schema=False) as writer,
         ):
             for row_group in batched(chain([first], pieces), _BATCHES_PER_ROW_GROUP):
                 writer.write_table(pa.concat_tables(_shaped(piece, schema) for piece in row_group))
-        yield pa.record_batch({"name": [name]})
+        yield pa.record_batch({"piece": [name]})
 
 
 def _shaped(rows: pa.RecordBatch, schema: pa.Schema) -> pa.Table:

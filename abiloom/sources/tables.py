@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from abiloom.common.tuning import spread
-from abiloom.schema import CHAIN_ORDER, LOG_SCHEMA
+from abiloom.schema import CHAIN_ORDER, EXPORT_SCHEMA, LOG_SCHEMA
 
 SCHEMAS = {
     "chain_logs": LOG_SCHEMA,
@@ -23,6 +23,10 @@ SCHEMAS = {
     "proxy_beacons": "beacon string, implementation string",
     "contract_tags": "address string, category string",
     "watched_contracts": "contract_name string, address string, abi_keyword string",
+    "block_notices": (
+        "notice_id bigint, noticed_at timestamp_ltz, block_number bigint, block_hash string"
+    ),
+    "fork_logs": EXPORT_SCHEMA,
 }
 
 
@@ -52,6 +56,8 @@ class Tables:
     beacons = _table("proxy_beacons")
     tags = _table("contract_tags")
     watched = _table("watched_contracts")
+    notices = _table("block_notices")
+    fork_logs = _table("fork_logs")
 
     @property
     def spread_logs(self) -> DataFrame:

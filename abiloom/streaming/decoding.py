@@ -7,7 +7,6 @@ from abiloom.common.tuning import together
 from abiloom.operators.decoding import decode_logs
 from abiloom.operators.labelling import EventIndex, bind_abi, drop_unknown
 from abiloom.operators.logs import watch_list, watched_abis, watched_logs, with_optional_sender
-from abiloom.plans.chain_tables import open_catalogue, table_totals, write_pieces
 from abiloom.plans.outputs import TABLE_VIEWS, read_outcomes, store_decoded
 from abiloom.sources import csv_logs
 from abiloom.streaming.feeds import file_stream, run_batches
@@ -65,30 +64,3 @@ def decode_watched(
 
     run_batches(with_optional_sender(logs), handle, out, every)
     return read_outcomes(logs.sparkSession, out)
-
-
-def decode_chain_incremental(
-    logs: DataFrame,
-    transactions: DataFrame,
-    registry: DataFrame,
-    out: str,
-    every: str | None = None,
-    checksum: bool = False,
-) -> DataFrame:
-    """Append a stream's logs of all contracts to one typed Parquet table per event definition.
-
-    ``transactions`` is a stored table, of which each batch reads only its own range of blocks. A
-    log whose transaction isn't in it has no sender. Returns each table's totals.
-    """
-    catalogue = open_catalogue(logs.sparkSession, out)
-    index = EventIndex.by_address(registry)
-
-    def handle(arrived: DataFrame, batch: int) -> None:
-        if catalogue.has_batch(batch):
-            return
-        lowest, highest = arrived.agg(F.min("block_number"), F.max("block_number")).first()
-        nearby = transactions.where(F.col("block_number").between(lowest, highest))
-        catalogue.upsert(write_pieces(arrived, nearby, index, out, checksum), batch)
-
-    run_batches(logs, handle, out, every)
-    return table_totals(catalogue.read())
