@@ -1,10 +1,11 @@
 """Comparing a query's result with its brute-force model, or with the bounds that it promises."""
 
-import json
 import math
+import re
 from collections import Counter, defaultdict
 from datetime import UTC, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -13,6 +14,9 @@ from tests.support import models
 from tests.support.sample import TABLES
 from tests.support.world import TRANSFER, ZERO, day, emitter, group
 
+# The names and types of the columns that each query promises to its users.
+_PROMISES = Path(__file__).with_name("columns.txt")
+_COLUMNS = dict(re.findall(r"(\w+):\n((?: .*\n)+)", _PROMISES.read_text()))
 # Columns whose values the query is free to choose.
 _OPEN_COLUMNS = {
     "decode_all_contracts": "table_name",
@@ -26,6 +30,10 @@ def rows_of(df):
     return [tuple(row.values()) for row in df.toArrow().to_pylist()]
 
 
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def _plain(value):
     if isinstance(value, (list, tuple, dict)):
         return tuple(map(_plain, value.values() if isinstance(value, dict) else value))
@@ -60,12 +68,19 @@ def assert_matches_sql(df, sql, folder):
         assert_same_rows(rows_of(df), result.fetchall())
 
 
+def assert_has_its_columns(name, df):
+    assert ", ".join(map(" ".join, df.dtypes)) == " ".join(_COLUMNS[name].split())
+
+
 def check_query(name, df, world):
+    assert_has_its_columns(name, df)
     if name in _BOUNDED:
         return _BOUNDED[name](rows_of(df), world)
     rows = rows_of(df.drop(_OPEN_COLUMNS.get(name, "")))
     if name == "import_abi_cache_files":
-        rows = [(*r[:2], json.dumps(json.loads(r[2]), sort_keys=True), *r[3:]) for r in rows]
+        rows = [(*r[:2], models.same_json(r[2]), *r[3:]) for r in rows]
+    if name == "label_shards_keeping_extra_keys":
+        rows = [(*r[:-1], list(map(models.same_json, r[-1]))) for r in rows]
     return assert_same_rows(rows, getattr(models, name)(world))
 
 

@@ -1,6 +1,7 @@
 """Brute-force versions of the queries with one right answer. Each takes a World and yields rows."""
 
 import json
+import re
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import combinations, groupby, pairwise
@@ -40,6 +41,65 @@ def export_contract_logs(w):
     return [pick(log, "name", *FIELDS) for log in w.watched(w.with_sender(w.logs))]
 
 
+def store_and_export_by_contract(w):
+    return [(*row[:4], row[4].lower(), *row[5:]) for row in export_contract_logs(w)]
+
+
+def label_shards_keeping_extra_keys(w):
+    for log in w.read(w.exported):
+        members = json.loads(log["line"]).items()
+        extras = sorted(m for m in members if m[0] not in (*FIELDS, "event") and m[1] is not None)
+        values = [same_json(v if isinstance(v, str) else json.dumps(v)) for _, v in extras]
+        yield *pick(log, "export_name", *FIELDS, "event"), [key for key, _ in extras], values
+
+
+def same_json(text):
+    """One spelling for all layouts of a JSON text. Any other text is left as it is."""
+    value = codec.strict_json(text)
+    return text if value is None else json.dumps(value, sort_keys=True)
+
+
+def archive_logs_as_bytes(w):
+    for log in w.logs:
+        texts = [text for text in (log["data"], *(log["topics"] or ())) if text is not None]
+        if all(re.fullmatch("0[xX]([0-9a-fA-F]{2})*", text) for text in texts):
+            data = log["data"] and log["data"].lower()
+            topics = log["topics"] and [topic and topic.lower() for topic in log["topics"]]
+            row = log | {"address": emitter(log), "data": data, "topics": topics}
+            yield *pick(row, *FIELDS[:-1]), data and len(data) // 2 - 1
+
+
+def reorganised_logs(w):
+    notices = sorted(w.table("block_notices"), key=lambda row: pick(row, "noticed_at", "notice_id"))
+    final = {row["block_number"]: row["block_hash"] for row in notices}
+    store = {}
+    for log in w.distinct:
+        if final.get(log["block_number"], log["block_hash"]) == log["block_hash"]:
+            sender = w.senders.get(log["transaction_hash"])
+            store[place(log)] = log | {"origin": "warehouse", "msg_sender": sender}
+    for log in w.table("fork_logs"):
+        if final.get(log["block_number"]) == log["block_hash"]:
+            store.setdefault(place(log), log | {"origin": "fork"})
+    return w.read(store.values())
+
+
+def apply_chain_reorganisation(w):
+    for log in reorganised_logs(w):
+        read = pick(log, "msg_sender", "origin", "event", "status", "values")
+        yield *place(log), log["block_hash"], log["transaction_hash"], emitter(log), *read
+
+
+def watched_proxies_end_to_end(w):
+    keywords = {row["contract_name"]: row["abi_keyword"] for row in w.table("watched_contracts")}
+    heirs = _heirs(w)
+    for log in w.watched(w.with_sender(w.logs)):
+        key = keywords[log["name"]] or heirs.get(emitter(log), emitter(log))
+        if not keywords[log["name"]]:
+            log |= codec.outcome(w.registry.get(key), log)
+        read = pick(log, "event", "status", "values", "msg_sender")
+        yield log["name"], *place(log), emitter(log), key, *read, instant(log["block_timestamp"])
+
+
 def label_export_shards(w):
     return [pick(log, "export_name", *FIELDS, "event") for log in w.read(w.exported)]
 

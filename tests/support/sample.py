@@ -31,10 +31,12 @@ TABLES = {
     "proxy_beacons": ("beacon", "implementation"),
     "contract_tags": ("address", "category"),
     "watched_contracts": ("contract_name", "address", "abi_keyword"),
+    "block_notices": ("notice_id", "noticed_at", "block_number", "block_hash"),
+    "fork_logs": FIELDS,
 }
 _COLUMN_TYPES = {
-    **dict.fromkeys((*INTEGERS, "line_no", "edit_id", "response_id"), pa.int64()),
-    **dict.fromkeys(("edited_at", "fetched_at"), pa.timestamp("us", "UTC")),
+    **dict.fromkeys((*INTEGERS, "line_no", "edit_id", "response_id", "notice_id"), pa.int64()),
+    **dict.fromkeys(("edited_at", "fetched_at", "noticed_at"), pa.timestamp("us", "UTC")),
     "topics": pa.list_(pa.string()),
     "may_overwrite": pa.bool_(),
 }
@@ -216,6 +218,30 @@ def _dirtied(rng, log):
     return log | {"msg_sender": rng.choice([None, *map(shouted, ACCOUNTS)])} | rng.choice(changes)
 
 
+_EXTRA_MEMBERS = (
+    '"log_index": -0',
+    '"x": {"log_index": -0}, "event": "Mine"',
+    '"tag": "a", "Tag": true, "tag": 12345678901234567890123, "": 1.5, "export_name": null',
+    '"tag": [1], "tag": null, "a,\\"b\\n": "[1]"',
+)
+
+
+def _forks(rng, logs):
+    """Notices that confirm, drop or restore blocks, and the logs of the competing versions."""
+    notices, forked = [], []
+    for block, own in sorted(events.group(logs, lambda log: log["block_number"]).items())[::4]:
+        hashes = [own[0]["block_hash"], *(f"0x{rng.getrandbits(256):064x}" for _ in range(3))]
+        notices += [(START + timedelta(hours=rng.randrange(2)), block, h) for h in hashes]
+        for version in hashes[:3]:
+            for index in range(4):
+                name, log = _random_emission(rng)
+                log = placed(log, name, block, 2 * index) | {"block_hash": version}
+                log["msg_sender"] = rng.choice([None, *ACCOUNTS])
+                forked.append(events.pick(log, *FIELDS))
+    notices = [(n, *notice) for n, notice in enumerate(rng.sample(notices, len(notices) - 6))]
+    return {"block_notices": notices + notices[:3], "fork_logs": forked + forked[::5]}
+
+
 def _shards(rng, logs):
     def line(log):
         fields = _dirtied(rng, log) | {"extra": {"data": [1]}}
@@ -237,7 +263,9 @@ def _shards(rng, logs):
     changes += [{"address": 5}, {"transaction_hash": None}, {"data": 5}, {"msg_sender": ["a"]}]
     changes += [{"x": float("nan")}, *({"data": text, "topics": [text]} for text in AWKWARD_TEXTS)]
     odd = [json.dumps(logs[0] | change) for change in changes]
-    odd += [f" {good}\t", '{"log_index":"x",' + good[1:]]
+    odd += [f" {good}\t", '{"log_index":"x",' + good[1:], f"\ufeff{good}"]
+    odd += [f"{good[:-1]}, {members}}}" for members in _EXTRA_MEMBERS]
+    odd += [json.dumps(logs[0] | {"note": text}) for text in AWKWARD_TEXTS]
     files = {
         ("coins", "coins_0.json"): lines(["token", "coin"], 80),
         ("coins", "coins_1.json"): [*lines(["token"], 60), None, *lines(["token"], 20)],
@@ -246,6 +274,9 @@ def _shards(rng, logs):
         ("mixed bag", "a+b 100%.json"): lines(ABIS, 150),
         ("mixed bag", "odd.json"): broken + broken[:2] + odd,
         ("mixed bag", "Upper.JSON"): broken[:1],
+        ("mixed bag", "cut.json._COPYING_"): [*lines(["token"], 3), "{"],
+        ("mixed bag", "plain 100%.json.GZ"): [f"\ufeff{good}", *lines(["token"], 3)],
+        ("mixed bag", "marked.json"): [f"\ufeff{good}"],
         ("relays", "part"): lines(["relay", "twin", "names"], 80),
         ("void", "nothing.json"): [None],
     }
@@ -357,10 +388,12 @@ def sample_tables(seed=1):
             ("art", address("art"), ""),
             ("art as token", address("art"), "erc20"),
             ("relay", address("relay"), None),
+            ("proxy", address("proxy"), None),
             ("by_spelling", address("hidden"), address("hidden")),
             ("lacking", address("pool"), "Erc20"),
             ("silent", address("new"), None),
         ],
+        **_forks(rng, logs),
     }
 
 

@@ -1,6 +1,7 @@
 """A folder of input tables held in memory, with the readings that several models share."""
 
 import csv
+import json
 import re
 from collections import defaultdict
 from datetime import UTC, datetime
@@ -141,7 +142,8 @@ def parse_json_line(line):
     texts = [fields[name] for name in FIELDS if name not in (*INTEGERS, "topics")] + topics
     if not all(text is None or isinstance(text, str) for text in texts):
         return "bad_field"
-    return _with_integers(fields) or "bad_field"
+    as_written = json.loads(line, parse_int=str)
+    return _with_integers(fields | {name: as_written.get(name) for name in INTEGERS}) or "bad_field"
 
 
 def parse_csv_line(header, line):
@@ -220,6 +222,8 @@ class World:
     def shard_lines(self):
         """Every line in file order, with what it ``parsed`` to."""
         lines = [row for row in self.table("export_lines") if row["line"] is not None]
+        firsts = [row | {"line": row["line"].removeprefix("\ufeff")} for row in lines]
+        lines = [first if row["line_no"] == 1 else row for row, first in zip(lines, firsts)]
         lines.sort(key=lambda row: pick(row, "export_name", "file_name", "line_no"))
         return [{**row, "parsed": parse_json_line(row["line"])} for row in lines]
 

@@ -3,19 +3,20 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from abiloom.analytics import rings, segments, tokens, unknown_events
+from abiloom.analytics import segments, unknown_events
 from abiloom.analytics.bayes import held_out_accuracy
 from abiloom.analytics.categories import classify_contracts
 from abiloom.operators.catalogue import event_catalogue, signature_directory
-from abiloom.schema import LOG_SCHEMA
+from abiloom.queries import markets, usage
 from abiloom.sources.tables import Tables
 from tests.support import codec
-from tests.support.checks import least_spread, rows_of, spread_within
-from tests.support.sample import address, placed
-from tests.support.world import COLLECTIBLE, RELAYED, SWAPPED, TRANSFER, group
+from tests.support.checks import assert_has_its_columns, least_spread, rows_of, spread_within
+from tests.support.sample import address, placed, write_tables
+from tests.support.world import COLLECTIBLE, FIELDS, RELAYED, SWAPPED, TRANSFER, entry, group, pick
 
 
 @pytest.fixture(scope="module")
@@ -40,9 +41,18 @@ def test_a_contracts_own_tag_and_the_row_order_have_no_say(data):
     assert (again.label, again.predicted, again.confidence) == ("pool", *chosen[2:])
 
 
-def test_segments_from_a_coarse_grid_are_tight_and_repeatable(data):
-    profiles = segments.sender_profiles(data.transactions, data.logs)
-    runs = [segments.segment_senders(profiles.repartition(n), max_cells=60) for n in (1, 7)]
+def test_any_number_of_categories_is_learned(spark):
+    tags = spark.range(1000).selectExpr("string(id) AS address", "string(id % 250) AS category")
+    logs = tags.selectExpr("address", "explode(array(array('all'), array(category))) AS topics")
+    assert overall_accuracy(classify_contracts(logs, tags)) == 1
+
+
+def test_segments_of_many_distinct_points_are_tight_and_repeatable(spark):
+    rng = np.random.default_rng(0)
+    counts = np.exp(rng.choice(rng.uniform(3, 9, (12, 4)), 11_000) + rng.random((11_000, 4)))
+    table = pa.table({"sender": range(11_000), **dict(zip(segments.COUNTS, counts.astype(int).T))})
+    profiles = spark.createDataFrame(table)
+    runs = [segments.segment_senders(profiles.repartition(n)) for n in (1, 7)]
     rows, again = (sorted(rows_of(run)) for run in runs)
     points, labels = np.log1p([row[1:5] for row in rows]), np.array([row[5] for row in rows])
     assert rows == again
@@ -65,7 +75,17 @@ def test_types_of_events_hidden_from_the_registry_are_recovered(data):
     assert {topic0: commonest[topic0] for topic0 in expected} == expected
 
 
-def test_planted_rings_are_found_amid_honest_traffic(spark):
+def test_undeclared_events_without_arguments_or_readable_data_get_their_row(spark, tmp_path):
+    bare, paid = entry("Zzz"), entry("Yyy", "uint8 tier")
+    logs = [codec.emit(bare)] * 5 + [codec.emit(paid, 3), codec.emit(paid, 3) | {"data": None}]
+    rows = [pick(placed(log, "new", n, 0), *FIELDS[:-1]) for n, log in enumerate(logs)]
+    found = usage.infer_unknown_event_layouts(spark, write_tables(tmp_path, {"chain_logs": rows}))
+    assert_has_its_columns("infer_unknown_event_layouts", found)
+    sizes = found.select("n_logs", F.size("indexed_types"), F.size("data_types"))
+    assert sorted(rows_of(sizes)) == [(2, 0, 1), (5, 0, 0)]
+
+
+def test_planted_rings_are_found_amid_honest_traffic(spark, tmp_path):
     def walk(contract, event, accounts, amounts):
         moves = zip(accounts, accounts[1:], amounts)
         return [(contract, codec.emit(event, *move)) for move in moves]
@@ -87,12 +107,15 @@ def test_planted_rings_are_found_amid_honest_traffic(spark):
     rng.shuffle(turns)
     moves = [story.pop(0) for story in turns]
     logs = [placed(log, contract, 400 * n, 0) for n, (contract, log) in enumerate(moves)]
-    table = spark.createDataFrame(logs + logs[::3], LOG_SCHEMA)
-    transactions = table.select("transaction_hash", F.lit("0xb07")).distinct()
-    transactions = transactions.toDF("hash", "from_address")
-    found = rings.wash_trading_rings(
-        tokens.transfers(table), tokens.collectible_transfers(table), transactions
-    )
+    tables = {
+        "chain_logs": [pick(log, *FIELDS[:-1]) for log in logs + logs[::3]],
+        "chain_transactions": [
+            (log["transaction_hash"], "0xb07", *pick(log, "block_number", "block_timestamp"))
+            for log in logs
+        ],
+    }
+    found = markets.wash_trading_rings(spark, write_tables(tmp_path, tables))
+    assert_has_its_columns("wash_trading_rings", found)
     summary = {}
     for contract, members in group(found.collect(), lambda member: member.contract).items():
         accounts = sorted(int(member.account, 16) for member in members)

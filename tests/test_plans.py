@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 from abiloom import cli, queries
 from abiloom.common.task_files import new_file
 from abiloom.common.tuning import settings
-from abiloom.plans import backfills, chain, exports, registry_upkeep, watched
+from abiloom.plans import (
+    backfills,
+    chain,
+    exports,
+    registry_upkeep,
+    reorganisations,
+    stores,
+    watched,
+)
 from abiloom.plans.chain_tables import (
     decode_chain,
     open_catalogue,
@@ -29,10 +37,10 @@ from abiloom.sources.archives import restore_files
 from abiloom.sources.event_tables import read_csv_table, table_names, write_csv_tables
 from abiloom.sources.keyed_table import KeyedTable
 from tests.support import codec, models
-from tests.support.checks import assert_same_rows, check_query, rows_of
+from tests.support.checks import assert_same_rows, check_query, plan_of, rows_of
 from tests.support.outputs import assert_csv_tables_hold, csv_tables, in_column_order, leaves_of
 from tests.support.sample import address
-from tests.support.world import arg, emitter, entry, envelope, group, pick
+from tests.support.world import FIELDS, arg, emitter, entry, envelope, group, pick
 
 
 def report(spark, out, name):
@@ -114,7 +122,7 @@ def test_both_stages_can_read_every_contract_with_one_abi(spark, sample, world,
 
 def test_stage_two_notices_rows_that_its_tables_lack(spark, sample, out, monkeypatch):
     def leaky(decoded, *rest):
-        write_csv_tables(decoded.where("event != 'Approval'"), *rest)
+        return write_csv_tables(decoded.where("event != 'Approval'"), *rest)
 
     exports.preprocess(spark, restored_shards(sample), sample.registry, out)
     monkeypatch.setattr("abiloom.plans.outputs.write_csv_tables", leaky)
@@ -122,9 +130,53 @@ def test_stage_two_notices_rows_that_its_tables_lack(spark, sample, out, monkeyp
         exports.decode_all(spark, f"{out}/labelled", sample.registry, out)
 
 
-def test_lost_rows_stop_a_job(spark):
+def test_lost_rows_stop_a_job():
     with pytest.raises(LostRowsError):
-        check_conservation(2, spark.sql("SELECT 'decoded' AS status"))
+        check_conservation(n_logs=2, n_stored=1)
+
+
+def test_extra_keys_get_columns_of_their_own_and_stage_two_still_reads(spark, sample, world, out):
+    exports.preprocess(spark, restored_shards(sample), sample.registry, out, extra_keys=True)
+    tables = csv_tables(f"{out}/labelled")
+    assert list(tables["export_name=coins"][0]) == [*FIELDS, "event", "extra"]
+    assert {"", "Tag", "tag", "export_name"} < set(tables["export_name=mixed bag"][0])
+    outcomes = exports.decode_all(spark, f"{out}/labelled", sample.registry, out)
+    expected = [pick(log, "status", "values") for log in world.read(world.exported)]
+    assert_same_rows(rows_of(outcomes.select("status", "arg_values")), expected)
+
+
+def test_a_contract_is_read_from_the_store_without_the_others(spark, sample, out):
+    stores.store_by_contract(sample.logs, out)
+    wanted = sample.watched.where("contract_name = 'token'")
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        plan = plan_of(stores.read_contracts(spark, f"{out}/logs", wanted))
+    assert f"EqualTo(address,{address('token')})" in plan.partition("PushedFilters")[2]
+    assert "PartitionFilters: []" not in plan
+
+
+def test_a_reorganisation_reaches_every_table_and_survives_a_stop(spark, sample, world, out):
+    def apply():
+        tables = sample.notices, sample.fork_logs, sample.registry
+        return reorganisations.apply_reorganisation(*tables, out)
+
+    reorganisations.create_store(sample.logs, sample.transactions, sample.registry, out, 20_000)
+    before = set(open_catalogue(spark, out).read().collect())
+    with pytest.MonkeyPatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(reorganisations, "in_place_of", lambda *_: 1 / 0)
+        apply()
+    assert reorganisations.read_store(spark, out).count() == len(world.distinct)
+
+    logs, changes = models.reorganised_logs(world), apply().groupBy().sum().first()
+    n_added = sum(log["origin"] == "fork" for log in logs)
+    assert changes[1:] == (len(world.distinct) + n_added - len(logs), n_added)
+    assert apply().isEmpty()
+    after = open_catalogue(spark, out).read().collect()
+    assert 0 < len(before & set(after)) < len(before)
+    assert_raw_tables_hold(spark, out, logs)
+    folders = [piece.location for piece in after if piece.status == "decoded"]
+    typed = spark.read.schema("blockHash string, logIndex long").parquet(*folders)
+    decoded = [pick(log, "block_hash", "log_index") for log in logs if log["status"] == "decoded"]
+    assert_same_rows(rows_of(typed), decoded)
 
 
 def test_an_aborted_export_leaves_no_csv(spark, sample, out):
@@ -231,11 +283,20 @@ def test_tasks_that_die_in_mid_file_leave_no_trace(spark, world, monkeypatch):
 
 def test_one_event_can_be_read_alone(spark, sample, world, out):
     chain.label_chain(sample.logs, sample.registry, out)
-    alone = spark.read.parquet(f"{out}/labelled/event=Approval")
-    assert alone.columns == sample.logs.columns
+    alone = spark.read.parquet(f"{out}/labelled/event_key=Approval_*")
+    assert alone.columns == [*sample.logs.columns, "event"]
     assert alone.count() == sum(log["event"] == "Approval" for log in world.outcomes)
 
 
+def test_an_event_of_any_name_can_be_stored(spark, sample, world, out):
+    event = entry("../é" * 75)
+    log = world.logs[0] | codec.emit(event)
+    abis = [(log["address"], json.dumps([event]))]
+    registry = spark.createDataFrame(abis, sample.registry.schema)
+    stored = chain.label_chain(spark.createDataFrame([log], sample.logs.schema), registry, out)
+    assert stored.first().event == event["name"]
+
+
 def test_filling_and_editing_the_registry_again_changes_no_abi(spark, sample, out):
     jobs = {
         registry_upkeep.fill_cache: sample.responses,

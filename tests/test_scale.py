@@ -14,12 +14,13 @@ from abiloom.common.tuning import settings
 from abiloom.operators.decoding import decode_logs
 from abiloom.operators.families import similar_families
 from abiloom.operators.graphs import connected_components, follow_links
-from abiloom.operators.labelling import EventIndex
+from abiloom.operators.labelling import EventIndex, label_events
 from abiloom.operators.logs import filter_contract, watch_list, watched_logs
 from abiloom.operators.ordering import with_latest_before, with_sequence
 from abiloom.operators.pagerank import pagerank
+from abiloom.operators.proxies import bind_through_proxies, implementations
 from abiloom.operators.typed import decode_event
-from tests.support.checks import assert_close_to_converged, assert_same_rows, rows_of
+from tests.support.checks import assert_close_to_converged, assert_same_rows, plan_of, rows_of
 from tests.support.world import group
 
 MANY_SMALL_TASKS = {
@@ -30,10 +31,6 @@ MANY_SMALL_TASKS = {
 }
 
 
-def plan_of(df):
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
 def columns_read(df):
     return set(re.findall(r"(\w+)#", re.search(r"FileScan parquet \[(.*?)\]", plan_of(df))[1]))
 
@@ -80,7 +77,8 @@ def test_a_lookup_too_large_to_broadcast_keeps_hot_keys_spread(spark, how):
     key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN IF(id % 2 = 0, NULL, -1) ELSE id END AS key"
     rows = spark.range(0, 60_000, 1, 12).selectExpr(key, "id")
     table = spark.range(30_000).selectExpr("id AS key", "string(id) AS value")
-    with settings(spark, {**MANY_SMALL_TASKS, BROADCAST_LIMIT_SETTING: 400}):
+    limits = {BROADCAST_LIMIT_SETTING: 400, "spark.sql.shuffle.partitions": 48}
+    with settings(spark, MANY_SMALL_TASKS | limits):
         joined = Lookup(table, ["key"]).join(rows, how)
         assert "SortMergeJoin" in plan_of(joined)
         assert_same_rows(rows_of(joined), rows_of(rows.join(table, "key", how)))
@@ -88,6 +86,16 @@ def test_a_lookup_too_large_to_broadcast_keeps_hot_keys_spread(spark, how):
         assert tasks.agg(F.max("count")).first()[0] < 60_000 / 12
 
 
+def test_logs_are_scanned_once_however_large_the_registry(spark, sample):
+    with settings(spark, {BROADCAST_LIMIT_SETTING: 200}):
+        index = EventIndex.by_address(sample.registry)
+        proxies = implementations(sample.slots, sample.beacons)
+        bound = bind_through_proxies(sample.logs, sample.registry, proxies)
+        for result in (label_events(sample.logs, index), decode_logs(bound, index)):
+            assert "SortMergeJoin" in plan_of(result)
+            assert plan_of(result).count("FileScan") == 1
+
+
 def test_a_large_lookup_is_cut_down_to_the_entries_that_are_asked_for(spark):
     rows = spark.range(1000).selectExpr("id % 5 - 1 AS key")
     table = spark.range(30_000).selectExpr("id AS key", "string(id) AS value")
@@ -136,17 +144,20 @@ def test_components_that_no_task_sees_whole(spark):
     assert all(node[:4] == label[:4] for node, label in labels)
 
 
-def test_pagerank_with_a_sharded_hub_a_long_path_and_a_trap(spark):
+def test_pagerank_with_a_sharded_hub_a_long_path_and_a_trap(spark, monkeypatch):
+    monkeypatch.setattr(spark.conf, "set", lambda *_: pytest.fail("changed the caller's session"))
     pairs = [(0, n) for n in range(1, 60)] + [(n, 0) for n in range(1, 40)]
     pairs += [(n, n + 1) for n in range(59, 90)] + [(90, 89), (5, 5)]
     edges = spark.createDataFrame([(*pair, 1) for pair in pairs], ["source", "target", "weight"])
     assert_close_to_converged(rows_of(pagerank(edges, shard_edges=10)), pairs)
-    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
 
 
-def test_trails_cross_between_the_shares_of_a_large_token(spark):
+def test_trails_cross_between_the_shares_of_large_tokens(spark, monkeypatch):
+    monkeypatch.setattr(networks, "_BATCHES_PER_SWEEP", 2)
     rng, reached = random.Random(3), {}
     moves = [("t", *(str(rng.randrange(300)) for _ in "ab"), "1", n, 0) for n in range(2500)]
+    moves += [(token, *move[1:]) for token in "uv" for move in moves[:1500:2]]
+    moves.sort(key=lambda move: move[4])
     for token, payer, payee, _, *position in moves:
         if (payer == "0" or (token, payer) in reached) and payee != "0":
             reached.setdefault((token, payee), position)

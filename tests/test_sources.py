@@ -1,7 +1,9 @@
 """Readers and writers: what goes in comes out, and a stopped write harms nothing."""
 
+import gzip
 import json
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -35,8 +37,32 @@ def test_work_folders_lie_in_the_configured_shared_folder(spark):
     assert work_dir(spark, "a") != work_dir(spark, "a")
 
 
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    context = SimpleNamespace(master="local-cluster[2,1,1024]", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_dir(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_long_file_is_put_together_from_parts_in_order(spark, out):
+    lines = spark.range(20_000).selectExpr("'f' AS name", "id AS line_no", "string(id) AS line")
+    restore_lines(lines, out, ["name"])
+    assert Path(out, "f").read_text().split() == list(map(str, range(20_000)))
+
+
+def test_shards_are_decompressed_by_their_content(spark, world, tmp_path):
+    text = "".join(json.dumps(log) + "\n" for log in world.logs).encode()
+    packed = gzip.compress(text)
+    files = {"a.gz": packed, "b.json.gz": text, "c.json._COPYING_": text, "d.gz": packed[:-9999]}
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    counts = shards.line_counts(spark, str(tmp_path)).orderBy("file_name").collect()
+    assert [row[-2:] for row in counts[:3]] == [(len(world.logs), 0)] * 3
+    assert counts[3].n_sound < len(world.logs) and counts[3].n_rejected == 1
+
+
 def test_restored_files_hold_exactly_their_lines(world, shard_folder):
-    lines = group(world.shard_lines, lambda row: pick(row, "export_name", "file_name"))
+    archived = [row for row in world.table("export_lines") if row["line"] is not None]
+    lines = group(archived, lambda row: pick(row, "export_name", "file_name"))
     names = {pick(row, "export_name", "file_name") for row in world.table("export_lines")}
     expected = {name: "".join(row["line"] + "\n" for row in lines[name]).encode() for name in names}
     assert {p.parts[-2:]: p.read_bytes() for p in Path(shard_folder).glob("*/*")} == expected
@@ -102,6 +128,13 @@ def test_registry_reads_from_a_cache_file_and_from_its_own_table(spark, tmp_path
     assert stored == {address("token"): [TRANSFER], "k": [1]}
 
 
+@pytest.mark.parametrize("content", ['{"k": [1],}', "", "[]"])
+def test_a_broken_registry_file_is_not_read_as_empty(spark, tmp_path, content):
+    (tmp_path / "abis.json").write_text(content)
+    with pytest.raises(ValueError, match="JSON object"):
+        read_abi_registry(spark, str(tmp_path / "abis.json"))
+
+
 def test_a_registry_survives_being_cut_into_many_cache_files(spark, sample, world, out):
     write_cache_files(sample.registry, out, bytes_per_file=3000)
     files = [json.loads(p.read_text()) for p in Path(out).glob("part-*") if p.stat().st_size]

@@ -15,7 +15,9 @@ from abiloom.plans.chain_tables import retry_undecoded
 from abiloom.queries.exports import restored_csv, restored_shards
 from abiloom.schema import ENVELOPE
 from abiloom.sources.tables import SCHEMAS
-from abiloom.streaming import decoding, feeds, labelling, matching, totals
+from abiloom.streaming import chain, decoding, feeds, labelling, matching, totals
+from abiloom.streaming.feeds import run_batches
+from abiloom.streaming.history import FAN_IN, History, Step
 from tests.support import models
 from tests.support.checks import assert_same_rows, check_query, rows_of
 from tests.support.outputs import assert_csv_tables_hold, csv_tables
@@ -32,11 +34,11 @@ def interrupted(monkeypatch):
             handle(rows, batch)
             assert batch != 1, "stopped on purpose"
 
-        feeds.run_batches(stream, handle_then_stop, *rest)
+        run_batches(stream, handle_then_stop, *rest)
 
     def run(job):
         with monkeypatch.context() as patched:
-            for module in (decoding, labelling, matching, totals):
+            for module in (chain, decoding, feeds, matching, totals):
                 patched.setattr(module, "run_batches", stopping)
             with pytest.raises(StreamingQueryException, match="stopped on purpose"):
                 job()
@@ -107,12 +109,43 @@ def test_event_tables_get_each_log_once(sample, world, out, feed, interrupted):
 
 def test_chain_tables_get_each_log_once_and_can_be_retried(sample, world, out, feed, interrupted):
     tables = feed("chain_logs"), sample.transactions, sample.registry
-    listed = interrupted(lambda: decoding.decode_chain_incremental(*tables, out))
+    listed = interrupted(lambda: chain.decode_chain_incremental(*tables, out))
     check_query("stream_decode_all_contracts", listed, world)
     retried = retry_undecoded(sample.spark, apply_edits(sample.registry, sample.edits), out)
     check_query("redecode_after_abi_edits", retried, world)
 
 
+def test_senders_that_come_after_their_logs_are_filled_in(sample, world, out, feed, interrupted):
+    tables = feed("chain_logs", 1), feed("chain_transactions", 3), sample.registry
+    listed = interrupted(lambda: chain.decode_chain_incremental(*tables, out))
+    check_query("stream_decode_all_contracts", listed, world)
+
+
+def test_a_later_run_fills_in_senders_from_a_stored_table(sample, world, out, feed):
+    logs, nothing = feed("chain_logs", 1), sample.transactions.limit(0)
+    chain.decode_chain_incremental(logs, nothing, sample.registry.limit(0), out)
+    retry_undecoded(sample.spark, sample.registry, out)
+    listed = chain.decode_chain_incremental(logs, sample.transactions, sample.registry, out)
+    check_query("stream_decode_all_contracts", listed, world)
+
+
+def test_a_batch_costs_what_it_brings_however_long_the_history(spark, out):
+    def rows_of_batch(batch):
+        new_keys = spark.range(10 * batch, 10 * batch + 11, numPartitions=1)
+        return new_keys.selectExpr("IF(id = 3, -1, id) AS id", f"{batch} AS written")
+
+    history = History(spark, out, rows_of_batch(0).schema, F.col("id") < 0, ["id"])
+    for batch in range(40):
+        step = Step(history, batch, near=rows_of_batch(batch))
+        files = step.earlier().inputFiles()
+        assert len(files) < 2 * FAN_IN and not any("part=1" in file for file in files)
+        step.append(rows_of_batch(batch))
+        written = Path(out).glob(f"*/*/batch={batch}/*.parquet")
+        assert sum(pq.read_metadata(file).num_rows for file in written) <= 11 * FAN_IN
+    expected = [(-1 if key == 3 else key, min(key // 10, 39)) for key in range(401)]
+    assert_same_rows(rows_of(history.read()), expected)
+
+
 def test_a_replay_keeps_the_files_that_stage_two_may_have_read(spark, sample, out, interrupted):
     source, listings = restored_csv(sample), []
 
@@ -126,7 +159,7 @@ def test_a_replay_keeps_the_files_that_stage_two_may_have_read(spark, sample, ou
 
 
 def test_each_log_is_stored_once(world, out, feed, interrupted):
-    logs = feed("chain_logs", 4)
+    logs = feed("chain_logs", FAN_IN + 1)
     stored = interrupted(lambda: matching.store_once(logs, out))
     assert_same_rows(rows_of(stored), models.stream_dedup_logs(world))
 
