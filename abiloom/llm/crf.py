@@ -56,17 +56,17 @@ class Crf:
     def viterbi(self, features: np.ndarray, firsts: np.ndarray) -> np.ndarray:
         """The most probable tags.
 
-        A span on the best path scores at least what outside tags would in its place. Tokens that lie
-        in no stretch which could do so, even with the best transitions, are outside for certain.
-        Only the stretches between them are searched, which changes no result.
+        A span on the best path scores at least what outside tags would in its place. Tokens in no
+        stretch that could do so, even with the best transitions, are outside for certain. Only the
+        stretches between them are searched, which changes no result.
         """
         emissions = self.emissions(features)
         allowed = self.transitions[_RULES == 0]
         surplus = np.maximum(emissions[:, BEGIN], emissions[:, INSIDE]) + allowed.max()
         is_open = _may_be_in_span(surplus - self.transitions[0, 0], np.ptp(allowed))
         tags = np.zeros(len(firsts), np.int8)
-        follows_gap = np.diff(is_open, prepend=False)
-        tags[is_open] = self._best_paths(emissions[is_open], _Chains((firsts | follows_gap)[is_open]))
+        starts_stretch = firsts | np.diff(is_open, prepend=False)
+        tags[is_open] = self._best_paths(emissions[is_open], _Chains(starts_stretch[is_open]))
         return tags
 
     def _best_paths(self, emissions: np.ndarray, chains: "_Chains") -> np.ndarray:

@@ -4,11 +4,12 @@ Each language has a codeword, and one binary classifier over hashed character n-
 bit. Loss-weighted decoding (Escalera et al., 2010) picks the nearest codeword, trusting each bit as
 far as it has proved right for that language. A close runner-up makes the answer ambiguous.
 
-The classifiers are regularised least squares, fitted on shards of a sample in parallel and averaged.
+The classifiers are regularised least squares, fitted on the shards of a sample and averaged.
 """
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -73,7 +74,7 @@ def fit_language_model(docs: DataFrame, shards: int = 8, shard_size: int = 600)
     """Learn the ``lang`` of documents from about ``shards`` times ``shard_size`` of them at most.
 
     All languages get the same room, filled by a hash of the ids. Rows with a null id or language
-    aren't used. Where there are few documents, fewer shards are made.
+    aren't used, and a repeated one counts once. Few documents make fewer shards.
     """
     labelled = docs.select("doc_id", "lang").dropna().distinct()
     sizes = dict(labelled.groupBy("lang").count().collect())
@@ -128,7 +129,7 @@ def _fit_shard(shard: pa.Table, languages: list[str], codewords: np.ndarray) ->
     """Each bit's weights, and how often it is right for each language when a text is left out."""
     shard = shard.sort_by([("doc_id", "ascending"), ("lang", "ascending")])
     texts = shard["text"].to_pylist()
-    texts += [_excerpt(text, _EXCERPT_WORDS[n % len(_EXCERPT_WORDS)]) for n, text in enumerate(texts)]
+    texts += list(map(_excerpt, texts, cycle(_EXCERPT_WORDS)))
     labels = np.tile(pc.index_in(shard["lang"], pa.array(languages)).to_numpy(), 2)
     features = np.empty((len(texts), _N_FEATURES), np.float32)
     for start in range(0, len(texts), _TEXTS_PER_CHUNK):

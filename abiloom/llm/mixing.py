@@ -77,7 +77,7 @@ class Mix:
         self._rates = Lookup(self._with_nearest_draw(rates, draws), ["source_key"])
 
     def decisions(self) -> DataFrame:
-        """One row per document, with the ``copies`` and the words (``taken``) that the mix takes."""
+        """One row per document, with its ``copies`` and the words ``taken`` from it."""
         return (
             self._rates.join(self._sized)
             .withColumn("copies", self._copies("doc_id", F.col("draw")))

@@ -89,7 +89,7 @@ def _fit(good: np.ndarray, mixed: np.ndarray) -> QualityModel:
 
 
 def _estimate_prior(good: np.ndarray, mixed: np.ndarray) -> float:
-    """The share of unlabelled texts in a region where only good ones lie, over that of trusted ones.
+    """The share of unlabelled texts where only good ones lie, over the share of trusted ones.
 
     One half of the examples ranks the texts by how trusted they look. The other half chooses the
     top bin with the lowest upper confidence bound on that ratio. Then the halves change places.

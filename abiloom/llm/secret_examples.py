@@ -18,6 +18,7 @@ _KEY_NAMES = ("token", "api_key", "apiKey", "access_key", "client_secret", "auth
 _PLAIN_NAMES = ("name", "user", "host", "path", "title", "version", "timeout", "id", "note")
 _ASSIGNMENTS = ('{} = "{}"', "{}={}", "{}: {}", '"{}": "{}",', "{} = '{}'", "--{} {}", "{} is {}")
 _KEY_FRAMES = ("{}", "{}", "{}", '"{}"', "Authorization: Bearer {}", "https://example.com/?key={}")
+_SCHEMES = ("postgres", "mysql", "https")
 _KEY_FILE = "-----BEGIN {0}PRIVATE KEY-----\n{{}}\n-----END {0}PRIVATE KEY-----"
 
 
@@ -27,10 +28,11 @@ def with_plants(text: str, spans: list[Span], rng: random.Random) -> tuple[str,
     frame, secret = _credential(words, rng) if rng.random() < 0.5 else (_decoy(words, rng), "")
     before, _, after = frame.partition("{}")
     place = rng.choice([0, *(at + 1 for at, char in enumerate(text) if char.isspace())])
-    plant = f"{before}{secret}{after}{rng.choice([' ', ' ', ' ', '. ', ', ', chr(10)])}"
+    plant = before + secret + after + rng.choice([" ", " ", " ", ". ", ", ", "\n"])
     moved = [(a, b) if a < place else (a + len(plant), b + len(plant)) for a, b in spans]
-    start = place + len(before)
-    return text[:place] + plant + text[place:], moved + [(start, start + len(secret))] * bool(secret)
+    if secret:
+        moved.append((place + len(before), place + len(before) + len(secret)))
+    return text[:place] + plant + text[place:], moved
 
 
 def _draw(alphabet: str, least: int, most: int, rng: random.Random) -> str:
@@ -49,7 +51,7 @@ def _credential(words: list[str], rng: random.Random) -> tuple[str, str]:
             ]
         )
         assignment = rng.choice(_ASSIGNMENTS).format(rng.choice(_PASSWORD_NAMES), "{}")
-        address = f"{rng.choice(['postgres', 'mysql', 'https'])}://{rng.choice(words)}:{{}}@example.com"
+        address = f"{rng.choice(_SCHEMES)}://{rng.choice(words)}:{{}}@example.com"
         return address if kind < 0.06 else assignment, password
     if kind < 0.36:
         lines = [_draw(_BASE64, 64, 64, rng) for _ in range(rng.randint(1, 4))]

@@ -8,6 +8,7 @@ import random
 import re
 import string
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -16,23 +17,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from abiloom.llm.crf import BEGIN, INSIDE, OUTSIDE, Crf
-from abiloom.llm.secret_examples import with_plants
+from abiloom.llm.secret_examples import Span, with_plants
 from abiloom.llm.texts import code_points, map_chars, map_texts, offsets_of
 from abiloom.llm.training import sample_ids, texts_of
 
+_ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
 # Each kind's pattern, the group that holds the secret, and the least length of that group.
 RULES = {
-    "assign": (
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
-        2,
-        6,
-    ),
+    "assign": (rf"(?i){_ASSIGNMENT}([A-Za-z0-9+/_.=-]+)", 2, 6),
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
 TAGGED = "crf"
 
-_KINDS = [*RULES, TAGGED]
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 _EXCERPT_CHARS = 160
 
@@ -67,24 +64,22 @@ class SecretScanner:
         """The secrets in a whole text as ``kind``, ``start`` and ``end``, by start and then kind.
 
         Positions count code points from 0, without the end. A rule's span is its whole match. The
-        tagger adds those of its spans that lie within no rule's. Null and empty texts have none.
+        tagger's are of the kind 'crf', and spans of different kinds may overlap. Null and empty
+        texts have none, and equal texts have the same.
         """
         return map_texts(text, self._scan, "array<struct<kind: string, start: long, end: long>>")
 
     def _scan(self, column: pa.Array) -> pa.Array:
         texts = column.to_pylist()
-        ruled = [[(kind, *match.span()) for kind, match in row] for row in _matches(column, texts)]
-        tagged = [[] for _ in texts]
+        spans = [[(kind, *match.span()) for kind, match in row] for row in _matches(column, texts)]
         tokens = _Tokens(texts)
         tags = self.crf.viterbi(tokens.features(self.words, self.prefixes)[0], tokens.firsts)
-        reach = tokens.reach([[span[1:] for span in row] for row in ruled])
-        is_last = (tags != OUTSIDE) & np.append(tags[1:] != INSIDE, True)[: len(tags)]
+        is_last = (tags != OUTSIDE) & (np.roll(tags, -1) != INSIDE)
         for first, last in zip(np.flatnonzero(tags == BEGIN), np.flatnonzero(is_last)):
-            row, start, end = tokens.rows[first], tokens.starts[first], tokens.ends[last]
-            if reach[start] < end:
-                tagged[row].append((TAGGED, start - tokens.offsets[row], end - tokens.offsets[row]))
-        spans = [sorted(a + b, key=lambda s: (s[1], _KINDS.index(s[0]))) for a, b in zip(ruled, tagged)]
-        return pa.array(spans, _SPANS)
+            row = tokens.rows[first]
+            offset = tokens.offsets[row]
+            spans[row].append((TAGGED, tokens.starts[first] - offset, tokens.ends[last] - offset))
+        return pa.array([sorted(row, key=itemgetter(1)) for row in spans], _SPANS)
 
 
 def fit_secret_scanner(docs: DataFrame, n_examples: int = 4000, seed: int = 0) -> SecretScanner:
@@ -108,8 +103,7 @@ def _fit(excerpts: list[str], n_examples: int, seed: int) -> SecretScanner:
     turns = [n % len(excerpts) for n in range(n_examples)]
     texts, spans = zip(*[with_plants(excerpts[turn], known[turn], rng) for turn in turns])
     tokens = _Tokens(texts)
-    reach = tokens.reach(spans)
-    is_secret = reach[tokens.ends - 1] > tokens.starts
+    is_secret = tokens.overlap(spans)
     tags = np.where(is_secret, np.where(np.diff(is_secret, prepend=False), BEGIN, INSIDE), OUTSIDE)
     tags[is_secret & tokens.firsts] = BEGIN
     words, prefixes = _frequent(tokens.names), _frequent(tokens.prefixes[tags == BEGIN])
@@ -144,10 +138,11 @@ class _Tokens:
 
         lengths = self.ends - self.starts
         mixture = np.bitwise_or.reduceat(classes, self.starts).astype(np.int64)
-        switches = offsets_of(continues & ((classes ^ before) & 7 > 0))
-        switch_rate = (switches[self.ends] - switches[np.minimum(self.starts + 2, self.ends)]) / lengths
+        # Random text keeps switching between cases and digits. A capital initial is no such switch.
+        so_far = offsets_of(continues & ((classes ^ before) & 7 > 0))
+        switches = so_far[self.ends] - so_far[np.minimum(self.starts + 2, self.ends)]
         self._shapes = np.searchsorted(_LENGTH_STEPS, lengths, "right") * (_MARK + 1) + mixture
-        self._switching = np.searchsorted(_SWITCH_STEPS, switch_rate)
+        self._switching = np.searchsorted(_SWITCH_STEPS, switches / lengths)
         self._spacing = 2 * (before[self.starts] > 0) + (classes[self.ends] > 0)
         marks = np.bincount(self.rows, mixture == _MARK, len(texts)) / np.maximum(per_text, 1)
         holds_key = np.array(["PRIVATE KEY" in text for text in texts])
@@ -177,13 +172,13 @@ class _Tokens:
         bases = offsets_of([size for _, size in kinds])
         return np.stack([values + base for (values, _), base in zip(kinds, bases)]), bases[-1]
 
-    def reach(self, spans: list[list[tuple[int, int]]]) -> np.ndarray:
-        """For each character, the furthest end of the texts' ``spans`` that start at or before it."""
-        ends = np.zeros(self.offsets[-1], np.int64)
+    def overlap(self, spans: list[list[Span]]) -> np.ndarray:
+        """Whether each token overlaps any of its text's ``spans``."""
+        covered = np.zeros(self.offsets[-1], bool)
         for offset, row in zip(self.offsets, spans):
             for start, end in row:
-                ends[offset + start] = max(ends[offset + start], offset + end)
-        return np.maximum.accumulate(ends)
+                covered[offset + start : offset + end] = True
+        return offsets_of(covered)[self.ends] > offsets_of(covered)[self.starts]
 
     def _shifted(self, values: np.ndarray, by: int) -> np.ndarray:
         """The value of the token ``by`` places on; 0 beyond the ends of a text."""
