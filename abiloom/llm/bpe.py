@@ -10,7 +10,7 @@ import codecs
 import hashlib
 import os
 import struct
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import chain
 from pathlib import Path
 
@@ -40,6 +40,7 @@ _LATER_RANGES = """
 _LATER_CHARACTER = "[" + "".join(regex.sub(r"\w+", r"\\x{\g<0>}", _LATER_RANGES).split()) + "]"
 # One letter per byte. None of them means anything to sentencepiece.
 _ALPHABET = "".join(chr(0x100 + byte) for byte in range(256))
+_VIEWS = {"ids": "array<int>", "n_tokens": "long", "packed": "binary", "decoded": "binary"}
 _CACHED_PRE_TOKENS = 300_000
 _CACHED_BYTES = 16 << 20
 
@@ -75,10 +76,15 @@ class BytePairCodec:
         ids = F.col(ids) if isinstance(ids, str) else ids
         return map_chunks(ids, _Engine(self._model, self._pattern).decode, "binary")
 
+    def views(self, text: Column | str, *names: str) -> Column:
+        """A struct of several views of ``encode``, all from one Python worker.
 
-def packed(ids: Column) -> Column:
-    """Ids, none of them null, as the little-endian 32-bit integers that training loaders map."""
-    return map_chunks(ids, _pack, "binary")
+        They are the ``ids``, their number ``n_tokens``, the ids ``packed`` as the little-endian
+        32-bit integers that training loaders map, and the bytes ``decoded`` from them.
+        """
+        fields = ", ".join(f"{name}: {_VIEWS[name]}" for name in names)
+        engine = _Engine(self._model, self._pattern)
+        return map_texts(text, partial(engine.views, names=names), f"struct<{fields}>")
 
 
 class _Engine:
@@ -118,6 +124,16 @@ class _Engine:
         is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._tokens)))
         return _joined(lists, self._tokens.take(pc.if_else(is_known, ids, None)))
 
+    def views(self, texts: pa.Array, names: tuple[str, ...]) -> pa.Array:
+        ids = self.encode(texts)
+        views = {
+            "ids": lambda: ids,
+            "n_tokens": lambda: ids.value_lengths().cast(pa.int64()),
+            "packed": lambda: _joined(ids, ids.flatten().view(pa.binary(4)).cast(pa.binary())),
+            "decoded": lambda: self.decode(ids),
+        }
+        return pa.StructArray.from_arrays([views[name]() for name in names], names)
+
     def _split(self, text: str, masked: str) -> list[str]:
         if masked == text:
             return self._pattern.findall(text)
@@ -134,10 +150,6 @@ class _Engine:
         self._known_bytes += sum(map(len, pieces))
 
 
-def _pack(lists: pa.Array) -> pa.Array:
-    return _joined(lists, lists.flatten().view(pa.binary(4)).cast(pa.binary()))
-
-
 def _joined(lists: pa.Array, parts: pa.Array) -> pa.Array:
     """Concatenate ``parts``, one for each element of ``lists``, list by list."""
     offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())

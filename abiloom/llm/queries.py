@@ -7,7 +7,7 @@ The folder holds ``documents`` (``doc_id``, ``text``, ``lang``, ``source``), ``l
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from abiloom.llm.bpe import BytePairCodec, packed
+from abiloom.llm.bpe import BytePairCodec
 from abiloom.llm.exact_dedup import exact_duplicates
 from abiloom.llm.language import fit_language_model
 from abiloom.llm.line_dedup import dedup_lines
@@ -63,13 +63,13 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
-    codec = BytePairCodec.from_ranks(VOCABULARY)
-    docs = read_table(spark, data_dir, "documents")
-    return docs.select("doc_id", codec.encode("text").alias("ids")).select(
+    tokens = BytePairCodec.from_ranks(VOCABULARY).views("text", "n_tokens", "packed", "decoded")
+    encoded = read_table(spark, data_dir, "documents").select("doc_id", tokens.alias("tokens"))
+    return encoded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(packed(F.col("ids")), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        "tokens.n_tokens",
+        F.sha2("tokens.packed", 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -5,12 +5,13 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Bytes or list elements that a Python worker takes on at a time, and what a row counts at least.
 _CHUNK_SIZE = 512 << 10
 _ROW_SIZE = 1 << 10
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
 
 
 def text_or_empty(text: Column | str = "text") -> Column:
@@ -24,7 +25,14 @@ def join_key(value: Column | str) -> Column:
 
 
 def map_chunks(values: Column, function: Callable[[pa.Array], pa.Array], returns: str) -> Column:
-    """Apply ``function`` to chunks of whole values, so small that its memory stays bounded."""
+    """Apply ``function`` to chunks of whole values, so small that its memory stays bounded.
+
+    Spark's own batches of 64 MB are buffered several times on their way to a worker. Unless the
+    session has chosen a size for them, it is given a smaller one.
+    """
+    conf = SparkSession.active().conf
+    if conf.get(_BATCH_SETTING, None) is None:
+        conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:

@@ -30,7 +30,7 @@ def count_tokens(docs: DataFrame, codecs: Sequence[BytePairCodec]) -> DataFrame:
     counts = [
         F.struct(
             F.lit(codec.version).alias("tokenizer"),
-            F.size(codec.encode("text")).cast("long").alias("n_tokens"),
+            codec.views("text", "n_tokens")["n_tokens"].alias("n_tokens"),
         )
         for codec in codecs
     ]
