@@ -44,11 +44,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ``ids``, and whether they decode to its text. A null text has none."""
     codec = BytePairCodec.from_ranks(queries.VOCABULARY)
-    encoded = docs.select("doc_id", "lang", "source", "text", codec.encode("text").alias("ids"))
-    original = F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.withColumns(
-        {"n_tokens": F.size("ids").cast("long"), "round_trips": codec.decode("ids") == original}
-    ).drop("text")
+    tokens = codec.views("text", "ids", "n_tokens", "decoded").alias("tokens")
+    round_trips = F.expr("tokens.decoded = binary(coalesce(text, '')) AS round_trips")
+    encoded = docs.select("doc_id", "lang", "source", "text", tokens)
+    return encoded.select("doc_id", "lang", "source", "tokens.ids", "tokens.n_tokens", round_trips)
 
 
 STAGES = [
