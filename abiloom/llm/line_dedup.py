@@ -10,21 +10,30 @@
 
 import random
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from abiloom.common.lookup import Lookup
 from abiloom.common.staging import save_step
+from abiloom.common.tuning import settings
 from abiloom.llm.texts import text_or_empty
 from abiloom.llm.union_find import find, union_find
 
 _DOCUMENT = ["doc_rank", "text_hash"]
 _PLACE = [*_DOCUMENT, "line_no"]
-_BLANKS = " \t\r\f\v"
+_BLANKS = " \t\r"
 # In UTF-32 a character is found by its number at once, where UTF-8 has to be read from the start.
 _CHAR_BYTES = 4
 _LINES_PER_SLICE = 256
+_STEP_SETTINGS = {
+    # Every step is saved, so its shuffle files can go at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
+    # Keeps all of a task's minima in the quicker of Spark's two hash tables.
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": 19,
+}
 
 
 @dataclass(frozen=True)
@@ -53,7 +62,12 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     Blank lines always stay. A null or empty text has no lines and comes back empty. Null ids come
     last. Rows with the same id and text are one document, and each gets its result.
     """
-    lines = _lines(docs)
+    with settings(docs.sparkSession, _STEP_SETTINGS):
+        return _without(docs, _removed_lines(_lines(docs), similarity))
+
+
+def _removed_lines(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """For each document that loses any, the numbers of its ``removed`` lines."""
     signatures = save_step(_signatures(lines, similarity))
     mates = _bucket_mates(signatures)
     suspects = (
@@ -63,12 +77,14 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
         .distinct()
     )
     found = save_step(Lookup(suspects, ["key"]).join(lines, "semi"))
-    # From here on a line is its text, not its hash, and is named by the place where it first occurs.
-    nodes = save_step(found.groupBy("key", "line").agg(F.min(F.struct(*_PLACE)).alias("node")))
+    # From here on a line is its text, so that two with the same key aren't taken for copies.
+    nodes = found.groupBy("key", "line").agg(F.min(F.struct(*_PLACE)).alias("first"))
+    nodes = save_step(nodes.withColumn("node", F.monotonically_increasing_id()))
     roots = _components(_compare_with_pivots(mates, nodes, similarity), similarity.threshold)
-    keepers = nodes.join(roots, "node", "anti").select("node.*")
+    components = find(nodes.select("node", "first"), "node", roots).groupBy("node")
+    keepers = components.agg(F.min("first").alias("first")).select("first.*")
     removed = found.select(_PLACE).join(keepers, _PLACE, "anti").groupBy(_DOCUMENT)
-    return _without(docs, removed.agg(F.sort_array(F.collect_set("line_no")).alias("removed")))
+    return removed.agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
 
 
 def _split(docs: DataFrame) -> DataFrame:
@@ -83,8 +99,11 @@ def _split(docs: DataFrame) -> DataFrame:
 
 def _lines(docs: DataFrame) -> DataFrame:
     lines = _split(docs).select(*_DOCUMENT, F.posexplode_outer("lines").alias("line_no", "line"))
-    lines = lines.withColumn("line", F.btrim("line", F.lit(_BLANKS))).where("line != ''")
-    return lines.withColumn("key", F.xxhash64("line"))
+    # Spark walks the whole of a line to trim it, so only those that need it are trimmed.
+    line = F.col("line")
+    padded = reduce(or_, [line.startswith(blank) | line.endswith(blank) for blank in _BLANKS])
+    lines = lines.withColumn("line", F.when(padded, F.btrim(line, F.lit(_BLANKS))).otherwise(line))
+    return lines.where(line != "").withColumn("key", F.xxhash64(line))
 
 
 def _wide(line: str) -> Column:
@@ -97,7 +116,7 @@ def _shingle_starts(wide: Column | str, width: int) -> Column:
 
 
 def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The ``copies`` and ``buckets`` of each distinct line. Only the lines are shuffled."""
+    """A row per distinct line and bin: ``key``, ``copies``, and a bucket for each band."""
     width, rows = similarity.shingle_chars * _CHAR_BYTES, similarity.rows_per_band
     distinct = lines.groupBy("key").agg(F.count("*").alias("copies"), F.first("line").alias("line"))
     shingles = (
@@ -116,31 +135,36 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     def minimum() -> Column:
         return F.min((F.col("value") * (factors.getrandbits(32) | 1)).bitwiseAND(2**32 - 1))
 
-    bands = [F.xxhash64(*[minimum() for _ in range(rows)]) for _ in range(similarity.bands_per_bin)]
-    binned = shingles.groupBy("key", "copies", "bin").agg(F.array(*bands).alias("buckets"))
-    buckets = F.flatten(F.collect_list("buckets")).alias("buckets")
-    return binned.groupBy("key", "copies").agg(buckets)
+    buckets = [
+        F.xxhash64(*[minimum() for _ in range(rows)]).alias(f"bucket{band}")
+        for band in range(similarity.bands_per_bin)
+    ]
+    # The lines are partitioned by key already, so no shingle is ever shuffled.
+    return shingles.groupBy("key", "copies", "bin").agg(*buckets).drop("bin")
 
 
 def _bucket_mates(signatures: DataFrame) -> DataFrame:
     """Each ``key`` with the ``pivot_key`` of every bucket that it shares and doesn't lead."""
-    banded = signatures.select("key", "copies", F.explode("buckets").alias("bucket"))
-    # The pivot is the line with most copies, likely the one that the others were made from.
-    standing = F.shiftleft(F.least("copies", F.lit(2**20)), 40) + F.shiftrightunsigned("key", 24)
-    buckets = banded.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.max_by("key", standing).alias("pivot_key")
-    )
-    shared = Lookup(buckets.where("size > 1").drop("size"), ["bucket"]).join(banded, "inner")
-    return save_step(shared.where("key != pivot_key").select("key", "pivot_key").distinct())
+    bucket = F.explode(F.array(*signatures.drop("key", "copies").columns)).alias("bucket")
+    banded = signatures.select("key", "copies", bucket)
+    shared = banded.groupBy("bucket").count().where("count > 1").select("bucket")
+    members = save_step(Lookup(shared, ["bucket"]).join(banded, "semi"))
+    # The line with most copies is likely the one that the others were made from.
+    pivot = F.max_by("key", F.struct("copies", "key")).alias("pivot_key")
+    led = members.join(members.groupBy("bucket").agg(pivot), "bucket")
+    return save_step(led.where("key != pivot_key").select("key", "pivot_key").distinct())
 
 
 def _compare_with_pivots(mates: DataFrame, nodes: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """For each ``node`` and ``pivot``: their numbers of shingles, and those that only one has."""
+    """For each ``node`` and ``pivot``: their numbers of shingles, and those that only one has.
+
+    All shingles of both lines are compared, each by its 64-bit fingerprint.
+    """
     width = similarity.shingle_chars * _CHAR_BYTES
 
     def shingles(wide: Column) -> Column:
         starts = _shingle_starts(wide, width)
-        return F.transform(starts, lambda start: F.substring(wide, start, width).cast("string"))
+        return F.transform(starts, lambda start: F.xxhash64(F.substring(wide, start, width)))
 
     pivots = nodes.select("key", "line", "node").toDF("pivot_key", "pivot_line", "pivot")
     both = F.transform(F.array(_wide("line"), _wide("pivot_line")), shingles)
