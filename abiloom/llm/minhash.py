@@ -51,13 +51,9 @@ def least_matches(threshold: float, tolerance: float, n_hashes: int) -> list[tup
 
 def share_a_band(left: np.ndarray, right: np.ndarray, rows: int) -> np.ndarray:
     """For each left and right signature, whether they agree in all ``rows`` values of some band."""
-    shared = np.zeros((len(left), len(right)), bool)
-    for band in np.concatenate([left, right]).view(f"V{rows}").T:
-        buckets = np.unique(band, return_inverse=True)[1]
-        shared |= buckets[: len(left), None] == buckets[len(left) :]
-        if shared.all():
-            break
-    return shared
+    digits = np.uint64(257) ** np.arange(rows, dtype=np.uint64)
+    ones, others = (side.reshape(len(side), -1, rows) @ digits for side in (left, right))
+    return (ones[:, None] == others).any(axis=2)
 
 
 def prune(values: np.ndarray, pairs: np.ndarray, looks: Iterable[tuple[int, int]]) -> np.ndarray:

@@ -2,9 +2,9 @@
 
 1. Every text gets a MinHash signature, and identical texts become one node.
 2. Nodes that agree in a band of their signatures share a bucket, which makes them candidates.
-3. Candidates are never listed as rows. Each node moves in with its least bucket mate, such homes
-   are cut into blocks of bounded size, and two blocks that share a bucket form a tile. So a pair
-   lies in one tile only, and a group of any size spreads over many tasks.
+3. Candidates are never listed as rows. Nodes that are close in the graph of buckets are packed into
+   blocks of bounded size, and two blocks that share a bucket form a tile. So a pair lies in one
+   tile only, and a group of any size spreads over many tasks.
 4. A tile compares its candidates' signatures step by step, and drops a pair as soon as it is
    unlikely to reach the threshold.
 5. Only the survivors' texts are fetched and compared exactly. A tile reports one row per node: its
@@ -17,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from abiloom.common.lookup import Lookup
@@ -125,19 +125,35 @@ def _tiles(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     buckets = banded.groupBy("bucket").agg(F.min("node").alias("home"), F.count("*").alias("size"))
     shared = Lookup(buckets.where("size > 1").drop("size"), ["bucket"])
     members = save_step(shared.join(banded, "inner"))
-
-    homes = members.groupBy("node").agg(F.min("home").alias("home")).join(nodes, "node")
-    n_blocks = F.ceil(F.sum("bytes") / similarity.block_bytes).alias("n_blocks")
-    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "n_blocks")).alias("block")
-    placed = homes.join(homes.groupBy("home").agg(n_blocks), "home")
-    placed = save_step(placed.select("node", "signature", block))
-
+    placed = save_step(_blocks(members, nodes, similarity.block_bytes))
     present = members.join(placed, "node").select("bucket", "block").distinct()
     adjacent = present.join(present.toDF("bucket", "other"), "bucket").drop("bucket").distinct()
     tile = F.concat_ws(":", F.least("block", "other"), F.greatest("block", "other"))
     return placed.join(adjacent, "block").select(tile.alias("tile"), "node", "block", "signature")
 
 
+def _blocks(members: DataFrame, nodes: DataFrame, block_bytes: int) -> DataFrame:
+    """Give each member of a bucket a ``block``, such that few blocks share buckets with it.
+
+    A node's home is its least bucket mate, and a home's street the least home that it meets. A
+    common passage makes many small homes that all meet, so each street's homes are laid end to end
+    before they are cut into blocks.
+    """
+    homes = members.groupBy("node").agg(F.min("home").alias("home"))
+    housed = members.drop("home").join(homes, "node")
+    met = housed.join(housed.groupBy("bucket").agg(F.min("home").alias("street")), "bucket")
+    residents = homes.join(nodes, "node")
+    end = F.sum("length").over(Window.partitionBy("street").orderBy("home"))
+    plots = (
+        met.groupBy("home")
+        .agg(F.min("street").alias("street"))
+        .join(residents.groupBy("home").agg(F.sum("bytes").alias("length")), "home")
+        .withColumn("start", end - F.col("length"))
+    )
+    block = f"xxhash64(street, (start + pmod(xxhash64(node), length)) DIV {block_bytes}) AS block"
+    return residents.join(plots, "home").selectExpr("node", "signature", block)
+
+
 def _texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """The text of each of ``nodes``, read from one of its rows."""
     wanted = nodes.select(join_key("doc_id").alias("id_key"), "digest", "node", "copies")
