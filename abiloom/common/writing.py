@@ -37,4 +37,5 @@ def appending(
 def save_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as Parquet and return what the table then holds."""
     replacing(df, partition_by).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    return stored.select(df.columns) if partition_by else stored
