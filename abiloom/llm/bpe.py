@@ -27,8 +27,8 @@ from abiloom.llm.texts import map_chunks, map_texts, offsets_of
 # The pre-tokens of the common byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# The letters and numbers that Unicode added after version 16, in hex. Other tokenizers split at them
-# as at symbols, and ids mustn't depend on which tables are installed.
+# The letters and numbers that Unicode added after version 16, in hex. Other tokenizers take them
+# for symbols, and ids mustn't depend on which tables are installed.
 _LATER_RANGES = """
     558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
     107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
@@ -51,7 +51,9 @@ class BytePairCodec:
     The model travels with the tasks, so executors need no access to the vocabulary file.
     """
 
-    def __init__(self, tokens: list[bytes], name: str = "bpe", pattern: str = SPLIT_PATTERN) -> None:
+    def __init__(
+        self, tokens: list[bytes], name: str = "bpe", pattern: str = SPLIT_PATTERN
+    ) -> None:
         if len({token for token in tokens if len(token) == 1}) < 256:
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         self._model, self._pattern = _serialise(tokens), pattern

@@ -146,7 +146,7 @@ def _fit_shard(shard: pa.Table, languages: list[str], codewords: np.ndarray) ->
 
 
 def _excerpt(text: str, n_words: int) -> str:
-    """A few words from the middle, from which the classifiers learn to judge short texts."""
+    """A few words from the middle, from which the classifiers learn to tell short texts."""
     words = text.split()
     return " ".join(words[len(words) // 2 :][:n_words])
 

@@ -39,7 +39,7 @@ class QualityModel:
     prior: float
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a whole text is good. Texts without a word score 0."""
+        """From 0 to 1, how likely a whole text is to be good. Texts without a word score 0."""
         return map_texts(text, self._scores, "double")
 
     def _scores(self, texts: pa.Array) -> pa.Array:
@@ -107,39 +107,39 @@ def _estimate_prior(good: np.ndarray, mixed: np.ndarray) -> float:
 
 def _separate(good: np.ndarray, mixed: np.ndarray) -> np.ndarray:
     """Logistic regression of trusted against unlabelled texts."""
-    decay = _weight_decay(good)
+    decay = _weight_decay(good, 0.2)
 
     def gradient(weights: np.ndarray) -> np.ndarray:
-        return _slope(good, weights, 1) + _slope(mixed, weights, -1) + decay * weights
+        pull = _sigmoid(-(good @ weights)) @ good / len(good)
+        return _sigmoid(mixed @ weights) @ mixed / len(mixed) - pull + decay * weights
 
     return minimise(gradient, np.zeros(good.shape[1]), steps=100, rate=0.05)
 
 
 def _minimise_risk(good: np.ndarray, mixed: np.ndarray, prior: float) -> np.ndarray:
-    """Minimise the risk on good texts plus that on bad ones, which is held at zero or above.
+    """Minimise the risk of rejecting good texts plus that of accepting bad ones.
 
-    The risk on bad texts is that of calling all unlabelled texts bad, less the good ones' part.
+    The latter is the risk of accepting unlabelled texts less the good ones' part, and is held at
+    zero or above. The sigmoid loss is bounded, so a prior that is a little off barely matters.
     """
-    decay = _weight_decay(good)
+    decay = _weight_decay(good, 0.02)
 
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        called_bad = [np.logaddexp(0, rows @ weights).mean() for rows in (mixed, good)]
-        slope = prior * _slope(good, weights, 1) + decay * weights
-        if called_bad[0] - prior * called_bad[1] > 0:
-            slope += _slope(mixed, weights, -1) - prior * _slope(good, weights, -1)
-        return slope
-
-    return minimise(gradient, np.zeros(good.shape[1]), steps=300, rate=0.1)
+    def accepted(rows: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
+        scores = _sigmoid(rows @ weights)
+        return scores.mean(), scores * (1 - scores) @ rows / len(rows)
 
+    def gradient(weights: np.ndarray) -> np.ndarray:
+        of_good, good_slope = accepted(good, weights)
+        of_mixed, mixed_slope = accepted(mixed, weights)
+        slope = decay * weights - prior * good_slope
+        return slope + mixed_slope - prior * good_slope if of_mixed > prior * of_good else slope
 
-def _slope(rows: np.ndarray, weights: np.ndarray, label: int) -> np.ndarray:
-    """The gradient of the mean logistic loss of giving ``rows`` the ``label`` 1 or -1."""
-    return -label * _sigmoid(-label * (rows @ weights)) @ rows / len(rows)
+    return minimise(gradient, np.zeros(good.shape[1]), steps=200, rate=0.1)
 
 
-def _weight_decay(good: np.ndarray) -> np.ndarray:
+def _weight_decay(good: np.ndarray, strength: float) -> np.ndarray:
     """Stronger for few examples, and none for the intercept."""
-    return np.r_[0.0, np.full(good.shape[1] - 1, 0.2 / np.sqrt(len(good)))]
+    return np.r_[0.0, np.full(good.shape[1] - 1, strength / np.sqrt(len(good)))]
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:

@@ -74,7 +74,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probability of being good, and whether that is enough to keep it."""
+    """Each document's quality from 0 to 1, and whether that is enough to keep it."""
     docs = read_table(spark, data_dir, "documents")
     model = quality_model(docs, read_table(spark, data_dir, "labels"))
     scored = docs.select("doc_id", held_out().alias("held_out"), model.score("text").alias("score"))
@@ -104,9 +104,8 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language, with a score and a flag for close calls."""
     docs = read_table(spark, data_dir, "documents")
     found = fit_language_model(docs.where(~held_out())).identify("text")
-    return docs.select("doc_id", held_out().alias("held_out"), found.alias("found")).select(
-        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.ambiguous"
-    )
+    rows = docs.select("doc_id", held_out().alias("held_out"), found.alias("found"))
+    return rows.select("doc_id", "held_out", "found.*").withColumnRenamed("lang", "lang_pred")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,7 +79,7 @@ def _decoy(words: list[str], rng: random.Random) -> str:
     name = rng.choice(_KEY_NAMES + _PASSWORD_NAMES)
     return rng.choice(
         [
-            f"{_draw(string.ascii_lowercase, 4, 10, rng)}.{numbers[0]}@mail{numbers[1]}.example.com",
+            f"{_draw(string.ascii_lowercase, 4, 10, rng)}.{numbers[0]}@m{numbers[1]}.example.com",
             f"+1 ({numbers[0]}) {numbers[1]}-{numbers[2]}",
             _draw(string.digits, 8, 19, rng),
             rng.choice(".-:/").join(numbers),
