@@ -25,6 +25,8 @@ _BALANCES = "token string, account string, balance string, n_transfers bigint, l
 _COUNTED_BY = ["hour_start", "address", "event"]
 _SECONDS_PER_PART = 7 * 86_400
 _BALANCE_PARTS = 16
+# More edited keys than this would touch every file of the registry anyway.
+_MOST_KEYS_IN_A_FILTER = 200
 
 
 def open_counts(spark: SparkSession, out: str) -> History:
@@ -93,7 +95,10 @@ def keep_registry(
 
     def handle(arrived: DataFrame, batch: int) -> None:
         claims = edit_claims(arrived)
-        stored = table.read_keys(claims.select("abi_key").distinct())
+        wanted = claims.select("abi_key").distinct()
+        keys = [row.abi_key for row in wanted.take(_MOST_KEYS_IN_A_FILTER + 1)]
+        few = F.col("abi_key").isin(keys) if len(keys) <= _MOST_KEYS_IN_A_FILTER else None
+        stored = table.read_keys(wanted, bounds=few)
         table.upsert(strongest_claims(claims.unionByName(stored)), batch)
 
     run_batches(edits, handle, out, every)
