@@ -3,13 +3,13 @@
 1. Each distinct line gets a MinHash signature of its character shingles, cut into bands.
 2. Lines that agree in a band share a bucket, and its most frequent line becomes their pivot.
 3. Every line is compared exactly with its pivots, and union-find unites those that are similar.
-4. A line that is still apart from a pivot is compared with that pivot's other lines. Their small
+4. A line that is still apart from a pivot is compared with its other bucket mates. Their small
    differences from the pivot give their exact similarity, so this needs no text.
 5. Of each component, only the first line in the corpus stays.
 """
 
-import random
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import reduce
 from operator import or_
 
@@ -28,6 +28,8 @@ _BLANKS = " \t\r"
 # In UTF-32 a character is found by its number at once, where UTF-8 has to be read from the start.
 _CHAR_BYTES = 4
 _LINES_PER_SLICE = 256
+# Of a long line, about so many shingles per minimum hash low enough to be tried for it.
+_CONTENDERS = 6
 _STEP_SETTINGS = {
     # Every step is saved, so its shuffle files can go at once.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
@@ -43,7 +45,7 @@ class LineSimilarity:
     Lines are linked if the Jaccard similarity of their sets of ``shingle_chars`` consecutive
     characters reaches ``threshold``. A shorter line is one shingle, and blanks at the ends don't
     count. Shingles are hashed into ``bins``, each with its own bands, so that a shingle updates few
-    minima. With the defaults, 99.8% of the pairs at the threshold meet, and 99.999% of those at 0.9.
+    minima. With the defaults, about 99.8% of the pairs at the threshold meet, and more above it.
     """
 
     shingle_chars: int = 10
@@ -115,36 +117,41 @@ def _shingle_starts(wide: Column | str, width: int) -> Column:
     return F.sequence(F.lit(1), last, F.lit(_CHAR_BYTES))
 
 
+def _once(number: Column) -> Column:
+    """The same number, computed once: Spark neither moves nor copies what depends on the task."""
+    return number.bitwiseOR(F.spark_partition_id().bitwiseAND(0))
+
+
 def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """A row per distinct line and bin: ``key``, ``copies``, and a bucket for each band."""
-    width, rows = similarity.shingle_chars * _CHAR_BYTES, similarity.rows_per_band
-    distinct = lines.groupBy("key").agg(F.count("*").alias("copies"), F.first("line").alias("line"))
-    shingles = (
-        distinct.select("key", "copies", _wide("line").alias("wide"))
-        .select("key", "copies", "wide", F.explode(_shingle_starts("wide", width)).alias("start"))
-        .selectExpr("key", "copies", f"xxhash64(substring(wide, start, {width})) AS hash")
-        .selectExpr(
-            "key",
-            "copies",
-            f"shiftright((hash & 65535) * {similarity.bins}, 16) AS bin",
-            "shiftrightunsigned(hash, 33) | 1 AS value",
-        )
-    )
-    factors = random.Random(0)
+    """A row per distinct line and bin: ``key``, ``copies``, and a bucket for each band.
 
-    def minimum() -> Column:
-        return F.min((F.col("value") * (factors.getrandbits(32) | 1)).bitwiseAND(2**32 - 1))
+    A bin's permutations differ in which of a hash's top bits they flip. Their minima are therefore
+    all low in the bits below, and a shingle that is far from it needn't be aggregated.
+    """
+    chars, n_bands = similarity.shingle_chars, similarity.bands_per_bin
+    n_minima, width = n_bands * similarity.rows_per_band, chars * _CHAR_BYTES
+    top_bits = (n_minima - 1).bit_length()
+    # A line that repeats itself may have far fewer distinct shingles than its length suggests.
+    middle = "int(length(line) / 2)"
+    n_shingles = f"IF(instr(line, substr(line, {middle}, {chars})) < {middle}, 1, length(line))"
+    ceiling = F.expr(f"{(_CONTENDERS * similarity.bins) << (32 + top_bits)} DIV {n_shingles}")
 
-    buckets = [
-        F.xxhash64(*[minimum() for _ in range(rows)]).alias(f"bucket{band}")
-        for band in range(similarity.bands_per_bin)
-    ]
+    distinct = lines.groupBy("key").agg(F.count("*").alias("copies"), F.first("line").alias("line"))
+    contenders = (
+        distinct.withColumns({"wide": _wide("line"), "ceiling": _once(ceiling)})
+        .withColumn("start", F.explode(_shingle_starts("wide", width)))
+        .withColumn("hash", _once(F.xxhash64(F.substring("wide", F.col("start"), width))))
+        .where(f"shiftrightunsigned(shiftleft(hash, {top_bits}), 32) < ceiling")
+        .withColumn("bin", F.expr(f"shiftright((hash & 65535) * {similarity.bins}, 16)"))
+    )
+    minima = [F.expr(f"min(hash ^ shiftleft({n}L, {64 - top_bits}))") for n in range(n_minima)]
+    buckets = [F.xxhash64(*minima[band::n_bands]).alias(f"band{band}") for band in range(n_bands)]
     # The lines are partitioned by key already, so no shingle is ever shuffled.
-    return shingles.groupBy("key", "copies", "bin").agg(*buckets).drop("bin")
+    return contenders.groupBy("key", "copies", "bin").agg(*buckets).drop("bin")
 
 
 def _bucket_mates(signatures: DataFrame) -> DataFrame:
-    """Each ``key`` with the ``pivot_key`` of every bucket that it shares and doesn't lead."""
+    """Each ``key`` with the ``pivot_key`` of the ``buckets`` that it shares, given as bits."""
     bucket = F.explode(F.array(*signatures.drop("key", "copies").columns)).alias("bucket")
     banded = signatures.select("key", "copies", bucket)
     shared = banded.groupBy("bucket").count().where("count > 1").select("bucket")
@@ -152,10 +159,13 @@ def _bucket_mates(signatures: DataFrame) -> DataFrame:
     # The line with most copies is likely the one that the others were made from.
     pivot = F.max_by("key", F.struct("copies", "key")).alias("pivot_key")
     led = members.join(members.groupBy("bucket").agg(pivot), "bucket")
-    return save_step(led.where("key != pivot_key").select("key", "pivot_key").distinct())
+    buckets = F.expr("bit_or(shiftleft(1L, int(bucket & 63))) AS buckets")
+    return save_step(led.where("key != pivot_key").groupBy("key", "pivot_key").agg(buckets))
 
 
-def _compare_with_pivots(mates: DataFrame, nodes: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def _compare_with_pivots(
+    mates: DataFrame, nodes: DataFrame, similarity: LineSimilarity
+) -> DataFrame:
     """For each ``node`` and ``pivot``: their numbers of shingles, and those that only one has.
 
     All shingles of both lines are compared, each by its 64-bit fingerprint.
@@ -171,43 +181,37 @@ def _compare_with_pivots(mates: DataFrame, nodes: DataFrame, similarity: LineSim
     compared = (
         mates.join(nodes, "key")
         .join(pivots, "pivot_key")
-        .select("node", "pivot", both.alias("both"))
+        .withColumn("both", both)
         .selectExpr(
-            "node",
-            "pivot",
+            *("node", "pivot", "buckets"),
             "size(array_distinct(both[1])) AS pivot_size",
             "array_except(both[0], both[1]) AS added",
             "array_except(both[1], both[0]) AS lost",
         )
-        .selectExpr(
-            "node",
-            "pivot",
-            "pivot_size",
-            "pivot_size + size(added) - size(lost) AS size",
-            "concat(added, lost) AS difference",
-        )
+        .withColumn("size", F.expr("pivot_size + size(added) - size(lost)"))
+        .withColumn("difference", F.concat("added", "lost"))
     )
-    return save_step(compared)
+    return save_step(compared.drop("added", "lost"))
 
 
 def _is_similar(sizes: Column, n_different: Column, threshold: float) -> Column:
     """Whether two sets are similar, from their summed sizes and their symmetric difference."""
-    return (sizes - n_different) / (sizes + n_different) >= threshold
+    share = Fraction((1 - threshold) / (1 + threshold)).limit_denominator()
+    return n_different.cast("long") * share.denominator <= sizes.cast("long") * share.numerator
 
 
 def _components(compared: DataFrame, threshold: float) -> DataFrame:
-    """The roots after every pair that shares a pivot has been united, or found to be unlike."""
+    """The roots after every pair that shares a bucket has been united, or found to be unlike."""
     like_pivot = _is_similar(F.col("size") + F.col("pivot_size"), F.size("difference"), threshold)
     roots = union_find(compared.where(like_pivot).selectExpr("node AS one", "pivot AS other"))
 
-    members = compared.selectExpr("pivot", "size", "difference", "node AS own", "pivot AS centre")
-    members = find(find(members, "own", roots), "centre", roots)
-    members = save_step(members.withColumn("apart", F.expr("own != centre")).drop("centre"))
+    standing = compared.selectExpr("node", "pivot", "node AS own", "pivot AS centre")
+    standing = find(find(standing, "own", roots), "centre", roots)
+    standing = save_step(standing.withColumn("apart", F.expr("own != centre")).drop("centre"))
     # A pivot's lines are cut into slices, so that a very popular one isn't left to one task.
-    unsettled = members.groupBy("pivot").agg(
-        F.ceil(F.count("*") / _LINES_PER_SLICE).alias("slices"), F.bool_or("apart").alias("open")
-    )
-    members = members.join(unsettled.where("open"), "pivot")
+    slices = F.when(F.bool_or("apart"), F.ceil(F.count("*") / _LINES_PER_SLICE)).alias("slices")
+    unsettled = standing.join(standing.groupBy("pivot").agg(slices).dropna(), "pivot")
+    members = Lookup(unsettled, ["node", "pivot"]).join(compared, "inner")
     one = members.where("apart").withColumn("slice", F.expr("explode(sequence(0, slices - 1))"))
     other = members.withColumn("slice", F.pmod(F.xxhash64("difference"), "slices"))
     pairs = one.alias("one").join(other.alias("other"), ["pivot", "slice"])
@@ -216,7 +220,7 @@ def _components(compared: DataFrame, threshold: float) -> DataFrame:
     far, near = F.size("one.difference"), F.size("other.difference")
     in_both = F.size(F.array_intersect("one.difference", "other.difference"))
     links = pairs.where(
-        F.expr("NOT other.apart OR one.own < other.own")
+        F.expr("one.buckets & other.buckets != 0 AND (NOT other.apart OR one.own < other.own)")
         & _is_similar(sizes, F.abs(far - near), threshold)
         & _is_similar(sizes, far + near - 2 * in_both, threshold)
     )
