@@ -228,16 +228,12 @@ def _components(compared: DataFrame, threshold: float) -> DataFrame:
 
 
 def _without(docs: DataFrame, removed: DataFrame) -> DataFrame:
-    """Put each text together from the stretches between its ``removed`` lines."""
+    """Put each text together from its lines that aren't ``removed``."""
     rows = Lookup(removed, _DOCUMENT).join(_split(docs))
-    stretches = F.zip_with(
-        F.array_prepend("removed", -1),
-        F.array_append("removed", F.size("lines")),
-        lambda before, after: F.slice("lines", before + 2, after - before - 1),
-    )
+    staying = "transform(array_except(sequence(0, size(lines)), removed), n -> get(lines, n))"
     return rows.withColumn("removed", F.coalesce("removed", F.array())).select(
         "doc_id",
-        F.concat_ws("\n", F.flatten(stretches)).alias("text"),
+        F.concat_ws("\n", F.expr(staying)).alias("text"),
         F.size("lines").cast("long").alias("n_lines"),
         F.size("removed").cast("long").alias("n_removed"),
         "removed",

@@ -137,6 +137,13 @@ def test_only_the_first_line_of_each_component_stays(spark):
     assert bag(result.drop("removed")) == bag(expected)
 
 
+def test_very_many_very_long_and_self_repeating_lines(spark):
+    long = prose("line", 20_000).replace("\n", " ")
+    texts = ["again\n" * 100_000, long, edited(long, 500, 0), "-=" * 30_000, "-=" * 40]
+    result = dedup_lines(frame(spark, enumerate(texts))).select("doc_id", "text")
+    assert bag(result) == bag(enumerate(["again\n", long, "", texts[3], ""]))
+
+
 @pytest.mark.parametrize(
     "operator",
     [exact_duplicates, drop_exact_duplicates, similar_documents, drop_near_duplicates, dedup_lines],
