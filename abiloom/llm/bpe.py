@@ -6,10 +6,11 @@ the best-scored pair first is then the same as merging the lowest rank first. No
 """
 
 import base64
-import codecs
 import hashlib
 import os
 import struct
+from codecs import charmap_decode
+from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property, partial
 from itertools import chain
 from pathlib import Path
@@ -89,14 +90,60 @@ class BytePairCodec:
         return map_texts(text, partial(engine.views, names=names), f"struct<{fields}>")
 
 
-class _Engine:
-    """The state of one task: the loaded model and the ids of the pre-tokens seen lately."""
+def token_counts(text: Column | str, codecs: Sequence[BytePairCodec]) -> dict[str, Column]:
+    """The text's number of tokens by each codec's ``version``. It is split once per pattern."""
+    counts = {}
+    for pattern in dict.fromkeys(codec._pattern for codec in codecs):
+        alike = [codec for codec in codecs if codec._pattern == pattern]
+        engines = [_Engine(codec._model, pattern) for codec in alike]
+        splitter = _Splitter(pattern, partial(_lengths, engines))
+        sums = map_texts(text, partial(splitter.sums, width=len(alike)), "array<long>")
+        counts |= {codec.version: sums[place] for place, codec in enumerate(alike)}
+    return counts
 
-    def __init__(self, model: bytes, pattern: str) -> None:
-        self._model, self._pattern = model, regex.compile(pattern)
+
+class _Splitter:
+    """Cuts texts into pre-tokens and ``convert``s each into integers, remembering recent ones."""
+
+    def __init__(self, pattern: str, convert: Callable[[list[str]], Iterable[Sequence]]) -> None:
+        self._pattern, self._convert = regex.compile(pattern), convert
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
 
+    def lists(self, texts: pa.Array) -> pa.Array:
+        """For each text, the integers of all its pre-tokens in turn."""
+        masked = pc.replace_substring_regex(texts, _LATER_CHARACTER, "\ufffd")
+        pre_tokens = list(map(self._split, texts.to_pylist(), masked.to_pylist()))
+        if len(self._known) > _CACHED_PRE_TOKENS or self._known_bytes > _CACHED_BYTES:
+            self._known, self._known_bytes = {}, 0
+        self._learn(list(set(chain.from_iterable(pre_tokens)).difference(self._known)))
+        rows = [b"".join(map(self._known.__getitem__, row)) for row in pre_tokens]
+        numbers = np.frombuffer(b"".join(rows), "<i4")
+        return pa.ListArray.from_arrays(offsets_of([len(row) // 4 for row in rows]), numbers)
+
+    def sums(self, texts: pa.Array, width: int) -> pa.Array:
+        """For each text, the sums over its pre-tokens, each of which has ``width`` integers."""
+        rows = (row.values.to_numpy().reshape(-1, width) for row in self.lists(texts))
+        return pa.array([row.sum(axis=0, dtype=np.int64) for row in rows])
+
+    def _split(self, text: str, masked: str) -> list[str]:
+        if masked == text:
+            return self._pattern.findall(text, concurrent=False)
+        return [text[slice(*match.span())] for match in self._pattern.finditer(masked)]
+
+    def _learn(self, pre_tokens: list[str]) -> None:
+        pieces = [_piece(pre_token.encode()) for pre_token in pre_tokens]
+        for pre_token, numbers in zip(pre_tokens, self._convert(pieces) if pieces else ()):
+            self._known[pre_token] = struct.pack(f"<{len(numbers)}i", *numbers)
+        self._known_bytes += sum(map(len, pieces))
+
+
+class _Engine:
+    """A model as one task has loaded it."""
+
+    def __init__(self, model: bytes, pattern: str) -> None:
+        self._model, self._splitter = model, _Splitter(pattern, self.merge)
+
     @cached_property
     def _processor(self) -> sentencepiece.SentencePieceProcessor:
         return sentencepiece.SentencePieceProcessor(model_proto=self._model)
@@ -111,15 +158,13 @@ class _Engine:
         inverse = {ord(letter): byte for byte, letter in enumerate(_ALPHABET)}
         return pa.array([piece.translate(inverse).encode("latin-1") for piece in self._ranks])
 
+    def merge(self, pieces: list[str]) -> list[list[int]]:
+        """The ids of byte-mapped pre-tokens. One that is a token stays whole, merges or not."""
+        merged, ranks = self._processor.encode(pieces, num_threads=1), self._ranks
+        return [[ranks[piece]] if piece in ranks else ids for piece, ids in zip(pieces, merged)]
+
     def encode(self, texts: pa.Array) -> pa.Array:
-        masked = pc.replace_substring_regex(texts, _LATER_CHARACTER, "\ufffd")
-        pre_tokens = list(map(self._split, texts.to_pylist(), masked.to_pylist()))
-        if len(self._known) > _CACHED_PRE_TOKENS or self._known_bytes > _CACHED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        self._learn(list(set(chain.from_iterable(pre_tokens)).difference(self._known)))
-        encoded = [b"".join(map(self._known.__getitem__, row)) for row in pre_tokens]
-        ids = np.frombuffer(b"".join(encoded), "<i4")
-        return pa.ListArray.from_arrays(offsets_of([len(row) // 4 for row in encoded]), ids)
+        return self._splitter.lists(texts)
 
     def decode(self, lists: pa.Array) -> pa.Array:
         ids = lists.flatten()
@@ -136,20 +181,9 @@ class _Engine:
         }
         return pa.StructArray.from_arrays([views[name]() for name in names], names)
 
-    def _split(self, text: str, masked: str) -> list[str]:
-        if masked == text:
-            return self._pattern.findall(text)
-        return [text[slice(*match.span())] for match in self._pattern.finditer(masked)]
 
-    def _learn(self, pre_tokens: list[str]) -> None:
-        pieces = [_piece(pre_token.encode()) for pre_token in pre_tokens]
-        merged = self._processor.encode(pieces, num_threads=1) if pieces else []
-        for pre_token, piece, ids in zip(pre_tokens, pieces, merged):
-            # A pre-token that is itself a token stays whole, even if no merges lead to it.
-            if piece in self._ranks:
-                ids = [self._ranks[piece]]
-            self._known[pre_token] = struct.pack(f"<{len(ids)}i", *ids)
-        self._known_bytes += sum(map(len, pieces))
+def _lengths(engines: list[_Engine], pieces: list[str]) -> Iterable[tuple[int, ...]]:
+    return zip(*[map(len, engine.merge(pieces)) for engine in engines])
 
 
 def _joined(lists: pa.Array, parts: pa.Array) -> pa.Array:
@@ -159,7 +193,7 @@ def _joined(lists: pa.Array, parts: pa.Array) -> pa.Array:
 
 
 def _piece(token: bytes) -> str:
-    return codecs.charmap_decode(token, "strict", _ALPHABET)[0]
+    return charmap_decode(token, "strict", _ALPHABET)[0]
 
 
 def _serialise(tokens: list[bytes]) -> bytes:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from abiloom.common.folders import complete_folders
 from abiloom.common.writing import replacing
-from abiloom.llm.bpe import BytePairCodec
+from abiloom.llm.bpe import BytePairCodec, token_counts
 from abiloom.llm.texts import text_or_empty
 
 DIMENSIONS = ["source", "lang", "tokenizer"]
@@ -28,11 +28,8 @@ def count_tokens(docs: DataFrame, codecs: Sequence[BytePairCodec]) -> DataFrame:
     A null or empty text is a document of no tokens. A repeated row counts each time.
     """
     counts = [
-        F.struct(
-            F.lit(codec.version).alias("tokenizer"),
-            codec.views("text", "n_tokens")["n_tokens"].alias("n_tokens"),
-        )
-        for codec in codecs
+        F.struct(F.lit(version).alias("tokenizer"), n_tokens.alias("n_tokens"))
+        for version, n_tokens in token_counts("text", codecs).items()
     ]
     counted = docs.select(
         "doc_id",
@@ -42,7 +39,8 @@ def count_tokens(docs: DataFrame, codecs: Sequence[BytePairCodec]) -> DataFrame:
         F.octet_length(text_or_empty()).cast("long").alias("n_bytes"),
         F.array(*counts).alias("counts"),
     )
-    return counted.select("*", F.inline("counts")).select("doc_id", *DIMENSIONS, *MEASURES)
+    # For a plain inline, Spark would tokenise every text once more to see if the list is empty.
+    return counted.select("*", F.inline_outer("counts")).select("doc_id", *DIMENSIONS, *MEASURES)
 
 
 def inserts(counts: DataFrame) -> DataFrame:

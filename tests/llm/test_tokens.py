@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from abiloom.llm.bpe import SPLIT_PATTERN, BytePairCodec
 from abiloom.llm.token_counts import TokenTotals, count_tokens, deletes, inserts, revisions
 from tests.llm.corpus import SYLLABLES, bag, frame, odd_rows, prose, with_clashes
+from tests.support.checks import plan_of
 
 VOCABULARIES = ("byte_bpe_multi_50k.tiktoken", "byte_bpe_50k.tiktoken")
 BYTES = [bytes([byte]) for byte in range(256)]
@@ -91,6 +92,11 @@ def test_totals_after_changes_equal_a_fresh_count(spark, out):
     assert len(overall) == 2 and sum(row.n_tokens for row in overall) == tokens.total()
 
 
+def test_each_text_goes_to_python_once_for_all_tokenizers(spark):
+    counts = count_tokens(frame(spark, [(1, "ab")]), [BytePairCodec(BYTES, name) for name in "ab"])
+    assert plan_of(counts).count("ArrowEvalPython") == 1
+
+
 def test_a_batch_that_breaks_off_changes_nothing_and_can_be_run_again(spark, out):
     change = inserts(count_tokens(frame(spark, [(1, "ab", "en", "web")]), [BytePairCodec(BYTES)]))
     totals = TokenTotals(spark, out)
