@@ -47,10 +47,12 @@ def test_chosen_events_match_by_whole_name(spark):
     assert event_catalogue(registry, ["Transfer"]).select("entry_index").collect() == [(1,)]
 
 
-def test_crafted_entries_are_no_events_and_stop_nothing(spark):
+def test_crafted_entries_stop_nothing_and_deep_ones_are_events(spark):
     abi = [entry("\ud800"), entry("Deep", "bool" + "[]" * 600), entry("Fine", "bool" + "[]" * 99)]
     index = EventIndex(registry_of(spark, ("k", json.dumps(abi))))
-    assert [lookup.table.count() for lookup in index.for_decoding(into_tables=True)] == [1, 1]
+    routes, definitions = index.for_decoding(into_tables=True)
+    assert routes.table.count() == 1
+    assert sorted(definitions.table.select("event").collect()) == [("Deep",), ("Fine",)]
 
 
 def test_only_objects_of_type_event_count_however_they_are_spelled(spark):
