@@ -1,4 +1,4 @@
-"""Removing repeated and nearly repeated lines from a corpus, in DataFrame operations alone.
+"""Removing repeated and nearly repeated lines from a corpus.
 
 1. Each distinct line gets a MinHash signature of its character shingles, cut into bands.
 2. Lines that agree in a band share a bucket, and its most frequent line becomes their pivot.
@@ -6,11 +6,13 @@
 4. A line that is still apart from a pivot is compared with its other bucket mates. Their small
    differences from the pivot give their exact similarity, so this needs no text.
 5. Of each component, only the first line in the corpus stays.
+
+Shingles exist only inside tasks, as numpy arrays: a Spark row for each would take most of the time.
 """
 
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -19,22 +21,19 @@ from pyspark.sql import functions as F
 from abiloom.common.lookup import Lookup
 from abiloom.common.staging import save_step
 from abiloom.common.tuning import settings
-from abiloom.llm.texts import text_or_empty
+from abiloom.llm import char_shingles
+from abiloom.llm.texts import map_texts, text_or_empty
 from abiloom.llm.union_find import find, union_find
 
 _DOCUMENT = ["doc_rank", "text_hash"]
 _PLACE = [*_DOCUMENT, "line_no"]
 _BLANKS = " \t\r"
-# In UTF-32 a character is found by its number at once, where UTF-8 has to be read from the start.
-_CHAR_BYTES = 4
 _LINES_PER_SLICE = 256
-# Of a long line, about so many shingles per minimum hash low enough to be tried for it.
-_CONTENDERS = 6
 _STEP_SETTINGS = {
     # Every step is saved, so its shuffle files can go at once.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
-    # Keeps all of a task's minima in the quicker of Spark's two hash tables.
-    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": 19,
+    # The steps hold mostly hashes, for which Parquet would build dictionaries in vain.
+    "parquet.enable.dictionary": False,
 }
 
 
@@ -44,14 +43,12 @@ class LineSimilarity:
 
     Lines are linked if the Jaccard similarity of their sets of ``shingle_chars`` consecutive
     characters reaches ``threshold``. A shorter line is one shingle, and blanks at the ends don't
-    count. Shingles are hashed into ``bins``, each with its own bands, so that a shingle updates few
-    minima. With the defaults, about 99.8% of the pairs at the threshold meet, and more above it.
+    count. With the defaults, about 99.8% of the pairs at the threshold meet, and more above it.
     """
 
     shingle_chars: int = 10
     threshold: float = 0.8
-    bins: int = 6
-    bands_per_bin: int = 2
+    bands: int = 12
     rows_per_band: int = 4
 
 
@@ -108,52 +105,21 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(line != "").withColumn("key", F.xxhash64(line))
 
 
-def _wide(line: str) -> Column:
-    return F.encode(F.make_valid_utf8(line), "UTF-32")
-
-
-def _shingle_starts(wide: Column | str, width: int) -> Column:
-    last = F.greatest(F.length(wide) - width + 1, F.lit(1))
-    return F.sequence(F.lit(1), last, F.lit(_CHAR_BYTES))
-
-
-def _once(number: Column) -> Column:
-    """The same number, computed once: Spark neither moves nor copies what depends on the task."""
-    return number.bitwiseOR(F.spark_partition_id().bitwiseAND(0))
-
-
 def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """A row per distinct line and bin: ``key``, ``copies``, and a bucket for each band.
-
-    A bin's permutations differ in which of a hash's top bits they flip. Their minima are therefore
-    all low in the bits below, and a shingle that is far from it needn't be aggregated.
-    """
-    chars, n_bands = similarity.shingle_chars, similarity.bands_per_bin
-    n_minima, width = n_bands * similarity.rows_per_band, chars * _CHAR_BYTES
-    top_bits = (n_minima - 1).bit_length()
-    # A line that repeats itself may have far fewer distinct shingles than its length suggests.
-    middle = "int(length(line) / 2)"
-    n_shingles = f"IF(instr(line, substr(line, {middle}, {chars})) < {middle}, 1, length(line))"
-    ceiling = F.expr(f"{(_CONTENDERS * similarity.bins) << (32 + top_bits)} DIV {n_shingles}")
-
-    distinct = lines.groupBy("key").agg(F.count("*").alias("copies"), F.first("line").alias("line"))
-    contenders = (
-        distinct.withColumns({"wide": _wide("line"), "ceiling": _once(ceiling)})
-        .withColumn("start", F.explode(_shingle_starts("wide", width)))
-        .withColumn("hash", _once(F.xxhash64(F.substring("wide", F.col("start"), width))))
-        .where(f"shiftrightunsigned(shiftleft(hash, {top_bits}), 32) < ceiling")
-        .withColumn("bin", F.expr(f"shiftright((hash & 65535) * {similarity.bins}, 16)"))
+    """A row per distinct line: its ``key``, its ``copies``, and its ``buckets``, one per band."""
+    sign = partial(
+        char_shingles.band_buckets,
+        n=similarity.shingle_chars,
+        bands=similarity.bands,
+        rows_per_band=similarity.rows_per_band,
     )
-    minima = [F.expr(f"min(hash ^ shiftleft({n}L, {64 - top_bits}))") for n in range(n_minima)]
-    buckets = [F.xxhash64(*minima[band::n_bands]).alias(f"band{band}") for band in range(n_bands)]
-    # The lines are partitioned by key already, so no shingle is ever shuffled.
-    return contenders.groupBy("key", "copies", "bin").agg(*buckets).drop("bin")
+    distinct = lines.groupBy("key").agg(F.count("*").alias("copies"), F.first("line").alias("line"))
+    return distinct.select("key", "copies", map_texts("line", sign, "array<long>").alias("buckets"))
 
 
 def _bucket_mates(signatures: DataFrame) -> DataFrame:
     """Each ``key`` with the ``pivot_key`` of the ``buckets`` that it shares, given as bits."""
-    bucket = F.explode(F.array(*signatures.drop("key", "copies").columns)).alias("bucket")
-    banded = signatures.select("key", "copies", bucket)
+    banded = signatures.select("key", "copies", F.explode("buckets").alias("bucket"))
     shared = banded.groupBy("bucket").count().where("count > 1").select("bucket")
     members = save_step(Lookup(shared, ["bucket"]).join(banded, "semi"))
     # The line with most copies is likely the one that the others were made from.
@@ -170,28 +136,12 @@ def _compare_with_pivots(
 
     All shingles of both lines are compared, each by its 64-bit fingerprint.
     """
-    width = similarity.shingle_chars * _CHAR_BYTES
-
-    def shingles(wide: Column) -> Column:
-        starts = _shingle_starts(wide, width)
-        return F.transform(starts, lambda start: F.xxhash64(F.substring(wide, start, width)))
-
+    compare = partial(char_shingles.differences, n=similarity.shingle_chars)
+    returns = "struct<size: long, pivot_size: long, difference: array<long>>"
+    found = map_texts(F.concat_ws("\n", "line", "pivot_line"), compare, returns)
     pivots = nodes.select("key", "line", "node").toDF("pivot_key", "pivot_line", "pivot")
-    both = F.transform(F.array(_wide("line"), _wide("pivot_line")), shingles)
-    compared = (
-        mates.join(nodes, "key")
-        .join(pivots, "pivot_key")
-        .withColumn("both", both)
-        .selectExpr(
-            *("node", "pivot", "buckets"),
-            "size(array_distinct(both[1])) AS pivot_size",
-            "array_except(both[0], both[1]) AS added",
-            "array_except(both[1], both[0]) AS lost",
-        )
-        .withColumn("size", F.expr("pivot_size + size(added) - size(lost)"))
-        .withColumn("difference", F.concat("added", "lost"))
-    )
-    return save_step(compared.drop("added", "lost"))
+    compared = mates.join(nodes, "key").join(pivots, "pivot_key").withColumn("found", found)
+    return save_step(compared.select("node", "pivot", "buckets", "found.*"))
 
 
 def _is_similar(sizes: Column, n_different: Column, threshold: float) -> Column:

@@ -8,7 +8,8 @@ import xxhash
 
 from abiloom.llm.texts import offsets_of
 
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
+MIXER = np.uint64(0x9E3779B97F4A7C15)
+
 # A signature keeps one byte of each minimum (Li and König, 2010), so unequal ones agree by chance.
 _CHANCE = 1 / 256
 _VALUES_PER_LOOK = 32
@@ -20,14 +21,24 @@ def signatures(texts: pa.Array, n: int, n_hashes: int) -> pa.Array:
     words, numbers, lengths = _numbered_words(texts, n)
     hashes = map(xxhash.xxh3_64_intdigest, words.cast(pa.binary()).to_pylist())
     hashes = np.fromiter(hashes, np.uint64, len(words))[numbers]
-    shingles = np.zeros(len(numbers) - n + 1, np.uint64)
-    for shift in range(n):
-        shingles = (shingles + hashes[shift : shift + len(shingles)]) * _MIXER
-    shingles = (shingles[_shingle_starts(lengths, n)] >> 32).astype(np.uint32) | 1
-    firsts = offsets_of(lengths - n + 1)[:-1]
+    least = minima(shingle_hashes(hashes, lengths, n), lengths - n + 1, n_hashes)
+    return pa.array([row.tobytes() for row in (least * MIXER >> 56).astype(np.uint8)])
+
+
+def shingle_hashes(values: np.ndarray, lengths: np.ndarray, n: int) -> np.ndarray:
+    """A hash of every ``n`` consecutive ``values`` within texts that lie end to end."""
+    shingles = np.convolve(values, np.cumprod(np.full(n, MIXER)), "valid")
+    straddling = offsets_of(lengths)[1:-1, None] - np.arange(1, n)
+    return np.delete(shingles, straddling.ravel())
+
+
+def minima(hashes: np.ndarray, counts: np.ndarray, n_hashes: int) -> np.ndarray:
+    """For each text, the least of its ``counts`` hashes under each of ``n_hashes`` permutations."""
+    odd, firsts = (hashes >> 32).astype(np.uint32) | 1, offsets_of(counts)[:-1]
     factors = [np.uint32(xxhash.xxh32_intdigest(b"", seed) | 1) for seed in range(n_hashes)]
-    minima = np.stack([np.minimum.reduceat(shingles * factor, firsts) for factor in factors], 1)
-    return pa.array([row.tobytes() for row in (minima * _MIXER >> 56).astype(np.uint8)])
+    scratch = np.empty_like(odd)
+    least = [np.minimum.reduceat(np.multiply(odd, factor, scratch), firsts) for factor in factors]
+    return np.stack(least, 1)
 
 
 def least_matches(threshold: float, tolerance: float, n_hashes: int) -> list[tuple[int, int]]:

@@ -10,7 +10,7 @@ import pytest
 
 from abiloom.common.lookup import BROADCAST_LIMIT_SETTING
 from abiloom.common.tuning import settings
-from abiloom.llm import exact_dedup, minhash
+from abiloom.llm import char_shingles, exact_dedup, minhash
 from abiloom.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from abiloom.llm.line_dedup import dedup_lines
 from abiloom.llm.near_dedup import Similarity, drop_near_duplicates, similar_documents
@@ -144,6 +144,35 @@ def test_very_many_very_long_and_self_repeating_lines(spark):
     assert bag(result) == bag(enumerate(["again\n", long, "", texts[3], ""]))
 
 
+def test_lines_with_few_distinct_shingles_are_found_at_any_length(spark):
+    titles = [prose(n, 12).replace("\n", " ") for n in range(10)]
+    texts = [f"{'-' * width}{title}{'=' * width}" for width in (12, 50_000) for title in titles]
+    result = dedup_lines(frame(spark, enumerate(texts))).select("doc_id", "text")
+    assert bag(result) == bag(enumerate(texts[:10] + [""] * 10))
+
+
+@pytest.mark.parametrize("n_shingles", [10, 100, 1000])
+def test_lines_at_the_threshold_share_a_bucket_and_unrelated_ones_do_not(n_shingles):
+    rng = random.Random(n_shingles)
+    lines = ["".join(rng.choices("abcdefgh äß中😀", k=n_shingles + 9)) for _ in range(2000)]
+    whole, shortened = (
+        np.array(char_shingles.band_buckets(pa.array(side), 10, 12, 4).to_pylist())
+        for side in (lines, [line[n_shingles // 5 :] for line in lines])
+    )
+    assert (whole == shortened).any(axis=1).mean() >= 0.995
+    assert len(np.unique(whole)) == whole.size
+
+
+def test_differences_between_lines_are_those_of_their_sets():
+    lines = ["a", "a\x00", "ab" * 30, "ba" * 6, "😀" * 11, *prose("lines", 400).split("\n")]
+    lines += [line[3:] + "é" for line in lines]
+    sets = {line: {line[i : i + 10] for i in range(max(len(line) - 9, 1))} for line in lines}
+    pairs = [(one, other) for one in lines for other in lines]
+    found = char_shingles.differences(pa.array(map("\n".join, pairs)), 10).to_pylist()
+    sizes = [(row["size"], row["pivot_size"], len(row["difference"])) for row in found]
+    assert sizes == [(len(sets[a]), len(sets[b]), len(sets[a] ^ sets[b])) for a, b in pairs]
+
+
 @pytest.mark.parametrize(
     "operator",
     [exact_duplicates, drop_exact_duplicates, similar_documents, drop_near_duplicates, dedup_lines],
