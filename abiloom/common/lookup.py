@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, IntegralType, StringType, StructField
 
@@ -12,6 +12,13 @@ BROADCAST_LIMIT_SETTING = "spark.abiloom.broadcastLimitBytes"
 _DEFAULT_LIMIT = 64 << 20
 _FIELD_OVERHEAD = 16
 _MAX_HOT_KEYS = 100_000
+# A second scan pays off once it keeps so many rows, and such a share of all, out of the shuffle.
+_MIN_SPARED_ROWS, _MIN_SPARED_SHARE = 100_000, 0.25
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that one lookup broadcasts."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_LIMIT)))
 
 
 class Lookup:
@@ -24,14 +31,16 @@ class Lookup:
     2. broadcast the entries that the rows ask for;
     3. broadcast the entries of the most frequent keys, and shuffle for the others.
 
-    So a busy contract's logs never gather in one task, and each way reads the rows in one scan.
+    So a busy contract's logs never gather in one task. Where the frequent keys have many rows, the
+    third way scans twice and shuffles only the others' rows, which must be the same in every scan.
+    ``fits`` tells whether the whole table is broadcast.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
         self.keys = list(keys)
-        self._limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_LIMIT)))
+        self._limit = broadcast_limit(table.sparkSession)
         self._row_bytes = F.expr(" + ".join(_field_bytes(field) for field in table.schema))
-        self.table, self._fits = self._stored(table)
+        self.table, self.fits = self._stored(table)
 
     def join(
         self, rows: DataFrame, how: str = "left", tally: Callable[[], DataFrame] | None = None
@@ -41,32 +50,48 @@ class Lookup:
         A large table needs to know how often each key occurs. A ``tally`` that gives the keys with
         their ``demand`` spares it a pass over the rows.
         """
-        if self._fits:
+        if self.fits:
             return rows.join(F.broadcast(self.table), self.keys, how)
         counted = tally() if tally else rows.select(*self.keys, F.lit(1).alias("demand"))
         demand = materialize(counted.groupBy(self.keys).agg(F.sum("demand").alias("demand")))
         needed, fits = self._stored(self.table.join(_shuffled(demand), self.keys, "semi"))
         if fits:
             return rows.join(F.broadcast(needed), self.keys, how)
-        joined = self._with_entry(rows, needed, self._hot_entries(demand, needed))
+        n_rows, least_demand = _rows_and_least_hot_demand(demand)
+        hot, n_hot_rows = self._hot_entries(demand.where(F.col("demand") >= least_demand), needed)
+        if n_hot_rows >= max(_MIN_SPARED_ROWS, _MIN_SPARED_SHARE * n_rows):
+            joined = self._split_join(rows, needed, hot)
+        else:
+            joined = self._salted_join(rows, needed, hot)
         if how != "left":
             joined = joined.where(F.isnull("_entry") == (how == "anti"))
         values = [] if how in ("semi", "anti") else self.table.drop(*self.keys).columns
         own = rows.drop(*self.keys).columns
         return joined.select(*self.keys, *own, *[f"_entry.{name}" for name in values])
 
-    def _with_entry(self, rows: DataFrame, entries: DataFrame, hot: DataFrame) -> DataFrame:
+    def _split_join(self, rows: DataFrame, entries: DataFrame, hot: DataFrame) -> DataFrame:
+        """Add ``_entry``. The rows of hot keys stay where they are, and the others are shuffled."""
+        served = rows.join(F.broadcast(hot), self._is_hot())
+        served = served.drop(*hot.drop("_hot_entry").columns)
+        others = rows.join(F.broadcast(hot.drop("_hot_entry")), self._is_hot(), "anti")
+        cold = entries.select(*self.keys, self._entry())
+        others = others.join(_shuffled(cold), self.keys, "left")
+        return others.unionByName(served.withColumnRenamed("_hot_entry", "_entry"))
+
+    def _salted_join(self, rows: DataFrame, entries: DataFrame, hot: DataFrame) -> DataFrame:
         """Add ``_entry``. The rows of hot keys pass the shuffle under a salt that no entry has."""
-        is_hot = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in self.keys]
         # Whole numbers tell most rows apart, and keep no wide column from being pruned.
         numbers = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
         spread = F.shiftrightunsigned(F.hash(F.spark_partition_id(), *numbers), 1)
         salt = F.when(F.col("_is_hot"), spread).otherwise(-1)
-        salted = rows.join(F.broadcast(hot), is_hot, "left").withColumn("_salt", salt)
+        salted = rows.join(F.broadcast(hot), self._is_hot(), "left").withColumn("_salt", salt)
         cold = entries.select(*self.keys, F.explode(F.lit([-1])).alias("_salt"), self._entry())
         joined = salted.join(_shuffled(cold), [*self.keys, "_salt"], "left")
         return joined.withColumn("_entry", F.coalesce("_hot_entry", "_entry"))
 
+    def _is_hot(self) -> list[Column]:
+        return [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in self.keys]
+
     def _entry(self) -> Column:
         return F.struct(*self.table.columns).alias("_entry")
 
@@ -74,19 +99,33 @@ class Lookup:
         stored, size = measure(entries, materialize, total=F.sum(self._row_bytes))
         return stored, (size["total"] or 0) <= self._limit
 
-    def _hot_entries(self, demand: DataFrame, entries: DataFrame) -> DataFrame:
-        """The most frequent keys, with or without an entry, as far as their entries fit."""
-        # At most _MAX_HOT_KEYS keys can each have that share of the rows, which bounds the window.
-        frequent = F.col("demand") * _MAX_HOT_KEYS >= demand.agg(F.sum("demand")).first()[0]
+    def _hot_entries(self, frequent: DataFrame, entries: DataFrame) -> tuple[DataFrame, int]:
+        """The ``frequent`` keys, with or without an entry, as far as they fit, and their demand."""
+        # There are at most _MAX_HOT_KEYS of them, which bounds the window.
         by_demand = Window.orderBy(F.desc("demand"), *self.keys)
-        hot = (
-            demand.where(frequent)
-            .join(_shuffled(entries.withColumn("_hot_entry", self._entry())), self.keys, "left")
+        entries = entries.withColumn("_hot_entry", self._entry())
+        hot = materialize(
+            frequent.join(_shuffled(entries), self.keys, "left")
             .withColumn("bytes_so_far", F.sum(self._row_bytes).over(by_demand))
             .where(F.col("bytes_so_far") <= self._limit)
+            .select(*self.keys, "_hot_entry", "demand")
         )
         keys = [F.col(key).alias(f"_hot_{key}") for key in self.keys]
-        return materialize(hot.select(*keys, "_hot_entry", F.lit(True).alias("_is_hot")))
+        n_rows = hot.agg(F.sum("demand")).first()[0] or 0
+        return hot.select(*keys, "_hot_entry", F.lit(True).alias("_is_hot")), n_rows
+
+
+def _rows_and_least_hot_demand(demand: DataFrame) -> tuple[int, int]:
+    """The total demand, and the lowest that at most _MAX_HOT_KEYS keys reach.
+
+    The keys of n rows have fewer than sqrt(2n) different demands, and only those are collected.
+    """
+    n_rows = n_keys = least_demand = 0
+    for rows_per_key, keys in sorted(demand.groupBy("demand").count().collect(), reverse=True):
+        n_rows, n_keys = n_rows + rows_per_key * keys, n_keys + keys
+        if n_keys > _MAX_HOT_KEYS:
+            least_demand = max(least_demand, rows_per_key + 1)
+    return n_rows, least_demand
 
 
 def _shuffled(table: DataFrame) -> DataFrame:
