@@ -6,13 +6,13 @@ that it has rows for. Logs that weren't decoded stay raw in two more tables, ``u
 once all logs of a write are accounted for, so no stop lets a reader see a part of one.
 
 Logs that are final form the lot ``settled``. Those of any other lot are also kept in the table
-``raw``, so that the lot can be written anew when a sender arrives or a block is dropped.
+``raw``, so that the lot can be corrected when a sender arrives or a block is dropped.
 """
 
 import uuid
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -20,7 +20,7 @@ from abiloom.abi.columns import types_from_json, types_to_json
 from abiloom.common.folders import make_dir
 from abiloom.common.lookup import Lookup
 from abiloom.common.staging import materialize, measure
-from abiloom.common.tuning import together
+from abiloom.common.tuning import settings, together
 from abiloom.operators.columns import with_envelope, without_envelope
 from abiloom.operators.decoding import decode_logs, with_status
 from abiloom.operators.labelling import EventIndex
@@ -40,6 +40,12 @@ _CATALOGUE = """
     n_contracts bigint, first_block bigint, last_block bigint"""
 # The tables that hold logs as they came, each with the column that precedes data and topics.
 _RAW_TABLES = {"unknown": "reason", "failed": "reason", RAW: "origin"}
+# A task sorts its decoded logs by piece, and they take many times the room of stored ones. To keep
+# that in memory, it reads little, and hashes its senders instead of sorting if they are few enough.
+_WRITE_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 
 
 def decode_chain(
@@ -127,27 +133,37 @@ def write_pieces(
         routed = attach_sender(routed, transactions, "left")
     tables = _tables(index)
     schemas = Lookup(tables.selectExpr("table_name AS table", "column_types"), ["table"])
-    write_parquet_tables(with_envelope(routed), schemas, folder)
+    if schemas.fits:
+        # The types then needn't travel with the rows to their senders.
+        routed = schemas.join(routed.drop("column_types"))
+    unset = {key: value for key, value in _WRITE_SETTINGS.items() if not spark.conf.get(key, None)}
+    with settings(spark, unset):
+        write_parquet_tables(with_envelope(routed), folder)
 
-    once = F.zeroifnull(F.sum(F.when(F.col("status") != RAW, F.col("n_logs"))))
     (contents, stored), n_logs = together(
-        spark, lambda: measure(_contents(spark, folder), materialize, logs=once), logs.count
+        spark, lambda: measure(_contents(spark, folder), materialize, logs=_n_logs()), logs.count
     )
     check_conservation(n_logs, stored["logs"])
     return contents.join(tables, "table_name").select(StructType.fromDDL(_CATALOGUE).names)
 
 
+def _n_logs() -> Column:
+    """The logs in some pieces. Those in the table ``raw`` are in another table too."""
+    return F.zeroifnull(F.sum(F.when(F.col("status") != RAW, F.col("n_logs"))))
+
+
 def _to_tables(outcomes: DataFrame) -> DataFrame:
-    """Each log with its ``table`` and its ``cells``, so that one write takes all."""
+    """Each log with its ``table``, ``column_types`` and ``cells``, so that one write takes all."""
 
-    def raw(table: Column, first: str) -> Column:
-        cells = F.array(first, "data", F.to_json("topics"))
-        return F.struct(table.alias("table"), cells.alias("cells"))
+    def raw(table: Column, like: str) -> Column:
+        cells = F.array(_RAW_TABLES[like], "data", F.to_json("topics"))
+        types = F.lit(_raw_types(like)).alias("column_types")
+        return F.struct(table.alias("table"), types, cells.alias("cells"))
 
-    typed = F.struct(F.col("table.name").alias("table"), "cells")
-    rows = [F.when(F.col("status") == "decoded", typed).otherwise(raw(F.col("status"), "reason"))]
+    typed = F.struct(F.col("table.name").alias("table"), "table.column_types", "cells")
+    rows = [F.when(F.col("status") == "decoded", typed).otherwise(raw(F.col("status"), "failed"))]
     if "origin" in outcomes.columns:
-        rows.append(F.when(F.col("lot") != SETTLED, raw(F.lit(RAW), "origin")))
+        rows.append(F.when(F.col("lot") != SETTLED, raw(F.lit(RAW), RAW)))
     others = outcomes.drop("table", "cells").columns
     return outcomes.select(*others, F.inline(F.array(*rows))).where(F.isnotnull("table"))
 
@@ -156,19 +172,22 @@ def _contents(spark: SparkSession, folder: str) -> DataFrame:
     """What each piece in a folder holds, counted from its files."""
     name = F.col("table_name")
     pieces = read_envelopes(spark, folder).groupBy(F.col("table").alias("table_name"), "lot")
-    counted = pieces.agg(
+    return _counted(pieces).withColumns(
+        {
+            "status": F.when(name.isin(*_RAW_TABLES), name).otherwise("decoded"),
+            "location": F.concat(F.lit(f"{folder}/table="), name, F.lit("/lot="), "lot"),
+        }
+    )
+
+
+def _counted(pieces: GroupedData) -> DataFrame:
+    return pieces.agg(
         F.count("*").alias("n_logs"),
         F.count_if(F.isnull("msg_sender")).alias("n_without_sender"),
         F.count_distinct("address").alias("n_contracts"),
         F.min("blockNumber").alias("first_block"),
         F.max("blockNumber").alias("last_block"),
     )
-    return counted.withColumns(
-        {
-            "status": F.when(name.isin(*_RAW_TABLES), name).otherwise("decoded"),
-            "location": F.concat(F.lit(f"{folder}/table="), name, F.lit("/lot="), "lot"),
-        }
-    )
 
 
 def _tables(index: EventIndex) -> DataFrame:

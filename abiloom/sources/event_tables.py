@@ -21,7 +21,6 @@ from pyspark.sql.types import BooleanType, StringType, StructType
 
 from abiloom.abi.columns import types_from_json
 from abiloom.common.folders import glob, make_dir
-from abiloom.common.lookup import Lookup
 from abiloom.common.staging import measure
 from abiloom.common.task_files import new_file, runs
 from abiloom.common.tuning import with_once
@@ -33,6 +32,10 @@ from abiloom.sources.csv_logs import read_csv_as_strings
 
 # Arrow batches, of 10,000 rows by default, that make one Parquet row group.
 _BATCHES_PER_ROW_GROUP = 16
+# So many rows of one piece in one task are worth a file, and aren't shuffled to meet the others.
+_MIN_ROWS_PER_OWN_FILE = 500
+# Hashes in hex hardly shrink under Snappy, and to half under Zstandard.
+PARQUET_OPTIONS = {"compression": "zstd", "store_schema": False}
 
 
 def write_csv_tables(
@@ -77,17 +80,23 @@ def write_records(records: DataFrame, folder: str, by: str, batch: int | None =
     return measure(marked, write, records=F.count("*"))[1]["records"]
 
 
-def write_parquet_tables(rows: DataFrame, schemas: Lookup, folder: str) -> None:
-    """Write ``cells`` and the envelope as typed Parquet into ``table={table}/lot={lot}``.
+def write_parquet_tables(rows: DataFrame, folder: str) -> None:
+    """Write ``cells`` and the envelope as Parquet into ``table={table}/lot={lot}``.
 
-    ``schemas`` has each table's ``column_types``, which join the rows only after their shuffle.
+    Each row brings its table's ``column_types``. A task writes the pieces that it has many rows of
+    itself. Only the other rows are shuffled, so that rare events don't leave a file in every task.
     """
     piece = F.expr("concat('table=', table, '/lot=', lot) AS piece")
-    gathered = clustered(rows.select("table", "lot", "cells", *ENVELOPE), "table", "lot")
-    typed = schemas.join(gathered).select(piece, "column_types", "cells", *ENVELOPE)
-    write = partial(_write_parquet_files, make_dir(rows.sparkSession, folder))
-    written = typed.sortWithinPartitions("piece").mapInArrow(write, "piece string")
-    written.write.format("noop").mode("append").save()
+    rows = rows.select(piece, "column_types", "cells", *ENVELOPE)
+    folder_uri = make_dir(rows.sparkSession, folder)
+
+    def unwritten(rows: DataFrame, file_prefix: str, min_rows: int) -> DataFrame:
+        write = partial(_write_parquet_files, folder_uri, file_prefix, min_rows)
+        ordered = rows.sortWithinPartitions("piece", "blockNumber", "logIndex")
+        return ordered.mapInArrow(write, rows.schema)
+
+    scattered = unwritten(rows, "part-0", _MIN_ROWS_PER_OWN_FILE)
+    unwritten(clustered(scattered, "piece"), "part-1", 1).write.format("noop").mode("append").save()
 
 
 def table_names(spark: SparkSession, folder: str) -> list[str]:
@@ -123,21 +132,29 @@ _first_in_task = F.arrow_udf(_mark_first_rows, BooleanType()).asNondeterministic
 
 
 def _write_parquet_files(
-    folder_uri: str, batches: Iterator[pa.RecordBatch]
+    folder_uri: str, file_prefix: str, min_rows: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Stream a task's sorted rows into one file per piece. A retry writes the same files."""
-    file_name = f"part-{TaskContext.get().partitionId():06d}.parquet"
+    """Stream a task's sorted rows into one file per piece. A retry writes the same files.
+
+    The rows of pieces that have fewer than ``min_rows`` in this task are passed on instead.
+    """
+    file_name = f"{file_prefix}-{TaskContext.get().partitionId():06d}.parquet"
     for name, pieces in runs(batches, "piece"):
-        first = next(pieces)
-        arguments = types_from_json(first["column_types"][0].as_py())
+        first, n_rows = [], 0
+        while n_rows < min_rows and (piece := next(pieces, None)) is not None:
+            first.append(piece)
+            n_rows += len(piece)
+        if n_rows < min_rows:
+            yield from first
+            continue
+        arguments = types_from_json(first[0]["column_types"][0].as_py())
         schema = to_arrow_schema(StructType([*arguments, *ENVELOPE_SCHEMA]))
         with (
             new_file(folder_uri, f"{name}/{file_name}") as stream,
-            parquet.ParquetWriter(stream, schema, store_schema=False) as writer,
+            parquet.ParquetWriter(stream, schema, **PARQUET_OPTIONS) as writer,
         ):
-            for row_group in batched(chain([first], pieces), _BATCHES_PER_ROW_GROUP):
+            for row_group in batched(chain(first, pieces), _BATCHES_PER_ROW_GROUP):
                 writer.write_table(pa.concat_tables(_shaped(piece, schema) for piece in row_group))
-        yield pa.record_batch({"piece": [name]})
 
 
 def _shaped(rows: pa.RecordBatch, schema: pa.Schema) -> pa.Table:

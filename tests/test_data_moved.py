@@ -88,3 +88,28 @@ def test_failures_are_found_without_shuffling_busy_contracts(logs, registry):
     cut = logs.withColumn("data", F.expr("IF(log_index = 0, '0x', data)"))
     n_rows, n_shuffled = run(decoding.decode_failures(cut, EventIndex.by_address(registry)))
     assert n_rows == N_LOGS // 100 and 0 < n_shuffled <= 2 * N_QUIET
+
+
+def watch(monkeypatch, module, name):
+    """What ``run`` gives for each DataFrame that a module passes to a function."""
+    function, seen = getattr(module, name), []
+
+    def watched(df, *rest):
+        seen.append(run(df))
+        return function(df, *rest)
+
+    monkeypatch.setattr(module, name, watched)
+    return seen
+
+
+def transactions_of(logs):
+    return logs.selectExpr("transaction_hash AS hash", "address AS from_address", "block_number")
+
+
+def test_only_the_rows_of_small_pieces_are_gathered(spark, logs, registry, out, monkeypatch):
+    gathered = watch(monkeypatch, event_tables, "clustered")
+    known = registry.where(f"abi_key >= {hexed(50, 40)}")
+    tables = chain_tables.decode_chain(logs, transactions_of(logs), known, out)
+    assert [n_rows for n_rows, _ in gathered] == [50]
+    assert rows_of(tables.select("n_logs", "n_without_sender")) == [(N_LOGS - 50, 0)]
+    assert len(chain_tables.read_event_table(spark, out, "unknown").inputFiles()) == 1
