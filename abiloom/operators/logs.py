@@ -51,9 +51,22 @@ def watched_abis(watched: DataFrame, registry: DataFrame) -> DataFrame:
     return entries.select(F.col("contract_name").alias("abi_key"), "abi_json")
 
 
-def distinct_logs(logs: DataFrame) -> DataFrame:
-    """Each log once. Only the columns that later steps use are shuffled."""
-    return logs.dropDuplicates(list(CHAIN_ORDER))
+def distinct_logs(logs: DataFrame, wide: bool = False) -> DataFrame:
+    """Each log once. Only the columns that later steps use are shuffled.
+
+    If the rows are ``wide`` and cheap to read again, their positions are counted first, and only
+    the logs that are repeated get shuffled.
+    """
+    key = list(CHAIN_ORDER)
+    if wide:
+        # Positions that merely share a hash are shuffled too, and told apart there.
+        hashed = logs.withColumn("_position", F.xxhash64(*key))
+        counts = hashed.groupBy("_position").count()
+        repeated = Lookup(counts.where("count > 1").select("_position"), ["_position"])
+        if repeated.fits:
+            once_each = repeated.join(hashed, "semi").dropDuplicates(key)
+            return repeated.join(hashed, "anti").unionByName(once_each).drop("_position")
+    return logs.dropDuplicates(key)
 
 
 def union_logs(*tables: DataFrame) -> DataFrame:

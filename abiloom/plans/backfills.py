@@ -76,7 +76,7 @@ def relabel(logs: DataFrame, registry: DataFrame, edits: DataFrame, out: str) ->
     index = EventIndex.by_address(apply_edits(registry, edits), wanted=keys.toDF("address"))
 
     def first_labelling() -> DataFrame:
-        return label_events(distinct_logs(logs), EventIndex.by_address(registry))
+        return label_events(distinct_logs(logs, wide=True), EventIndex.by_address(registry))
 
     edited, *_ = together(
         spark,

@@ -113,3 +113,24 @@ def test_only_the_rows_of_small_pieces_are_gathered(spark, logs, registry, out,
     assert [n_rows for n_rows, _ in gathered] == [50]
     assert rows_of(tables.select("n_logs", "n_without_sender")) == [(N_LOGS - 50, 0)]
     assert len(chain_tables.read_event_table(spark, out, "unknown").inputFiles()) == 1
+
+
+@pytest.mark.parametrize("n_repeated", [10, 1000])
+def test_wide_logs_are_distinct_by_position_alone(spark, n_repeated):
+    position = "nullif(id % 1000, 0) AS block_number", "nullif(id % 5, 0) AS log_index"
+    rows = spark.range(1000 + n_repeated).selectExpr("id", *position)
+    distinct = distinct_logs(rows, wide=True)
+    assert distinct.columns == rows.columns
+    assert_same_rows(rows_of(distinct.drop("id")), rows_of(rows.drop("id").distinct()))
+
+
+def test_relabelling_shuffles_only_repeats_and_quiet_contracts(logs, registry, out, monkeypatch):
+    stored = watch(monkeypatch, keyed_table, "save_table")
+    edits = registry.where(f"abi_key = {hexed(1, 40)}").selectExpr(
+        *("1L AS edit_id", "timestamp_seconds(0) AS edited_at", "abi_key"),
+        *("replace(abi_json, 'Transfer', 'Moved') AS abi_json", "true AS may_overwrite"),
+    )
+    changed = backfills.relabel(logs.union(logs.where("block_number = 0")), registry, edits, out)
+    assert rows_of(changed.select("log_index", "event")) == [(1, "Unknown")]
+    [(n_rows, n_shuffled)] = stored
+    assert n_rows == N_LOGS and n_shuffled <= 2 * N_QUIET + 400
