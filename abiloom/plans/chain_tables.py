@@ -29,6 +29,7 @@ from abiloom.plans.outputs import check_conservation
 from abiloom.schema import ENVELOPE_SCHEMA, LOG_SCHEMA
 from abiloom.sources.event_tables import read_envelopes, write_parquet_tables
 from abiloom.sources.keyed_table import KeyedTable
+from abiloom.sources.piece_copies import copy_without_blocks
 
 DEFINITION = ("signature", "indexed_flags", "column_names")
 SETTLED, RAW = "settled", "raw"
@@ -147,6 +148,27 @@ def write_pieces(
     return contents.join(tables, "table_name").select(StructType.fromDDL(_CATALOGUE).names)
 
 
+def without_blocks(listed: DataFrame, dropped: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Copy the ``listed`` pieces that span a dropped block into a new folder, without its logs.
+
+    ``dropped`` has the ``n_logs`` of each ``lot``, ``block_number`` and ``block_hash``. Returns the
+    catalogue rows of those pieces and of their copies. No log is shuffled or decoded again.
+    """
+    folder = make_dir(listed.sparkSession, f"{out}/tables/{uuid.uuid4().hex}")
+    blocks = dropped.groupBy("lot").agg(F.collect_set("block_number").alias("blocks"))
+    spanning = "exists(blocks, block -> block BETWEEN first_block AND last_block)"
+    old = materialize(Lookup(blocks, ["lot"]).join(listed, "inner").where(spanning).drop("blocks"))
+    # Pieces of different writes stay apart, since their files may have the same names.
+    write = F.md5(F.regexp_replace("location", "(/[^/]*){2}$", ""))
+    target = F.concat_ws("/", F.lit(folder), write, F.substring_index("location", "/", -2))
+    copied = copy_without_blocks(old.withColumn("target", target), dropped)
+    counts = materialize(_counted(copied.groupBy("location")))
+    new = old.drop(*counts.drop("location").columns).join(counts, "location")
+    n_dropped = dropped.agg(F.zeroifnull(F.sum("n_logs"))).first()[0]
+    check_conservation(old.agg(_n_logs()).first()[0] - n_dropped, new.agg(_n_logs()).first()[0])
+    return old, new.withColumn("location", target).select(listed.columns)
+
+
 def _n_logs() -> Column:
     """The logs in some pieces. Those in the table ``raw`` are in another table too."""
     return F.zeroifnull(F.sum(F.when(F.col("status") != RAW, F.col("n_logs"))))

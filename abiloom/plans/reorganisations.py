@@ -1,18 +1,18 @@
 """A store of raw and decoded logs that follows the chain when it drops blocks.
 
-The store is a set of chain tables whose lots are ranges of blocks. A reorganisation writes only the
-lots that it changes anew, and then switches the catalogue to them in one step.
+The store is a set of chain tables whose lots are ranges of blocks. A reorganisation copies the
+pieces that span a dropped block without its logs, writes the new logs as pieces of their own, and
+then switches the catalogue to both in one step.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from abiloom.common.lookup import Lookup
-from abiloom.common.staging import materialize
-from abiloom.operators.columns import parse_block_time
+from abiloom.common.staging import materialize, save_step
 from abiloom.operators.decoding import with_status
 from abiloom.operators.labelling import EventIndex
-from abiloom.operators.logs import attach_sender, distinct_logs
+from abiloom.operators.logs import distinct_logs
 from abiloom.plans.chain_tables import (
     RAW,
     in_force,
@@ -20,6 +20,7 @@ from abiloom.plans.chain_tables import (
     open_catalogue,
     stored_logs,
     table_totals,
+    without_blocks,
     write_pieces,
 )
 from abiloom.plans.outputs import report
@@ -40,9 +41,9 @@ def create_store(
 
     Smaller lots make a reorganisation cheaper and the files more. Returns ``table_totals``.
     """
-    rows = attach_sender(distinct_logs(logs), transactions, "left")
+    rows = distinct_logs(logs, wide=True)
     rows = rows.withColumns({"origin": F.lit("warehouse"), "lot": _lot(lot_blocks)})
-    pieces = write_pieces(rows, None, EventIndex.by_address(registry), out, checksum)
+    pieces = write_pieces(rows, transactions, EventIndex.by_address(registry), out, checksum)
     return table_totals(open_catalogue(logs.sparkSession, out).replace(pieces))
 
 
@@ -60,30 +61,27 @@ def apply_reorganisation(
     lot = _lot(_lot_blocks(listed))
     last = F.max_by("block_hash", F.struct("noticed_at", "notice_id")).alias("final_hash")
     finals = Lookup(notices.groupBy("block_number").agg(last), ["block_number"])
-
-    def logs_around(blocks: DataFrame) -> DataFrame:
-        return finals.join(stored_logs(with_status(pieces_around(blocks), RAW)))
-
-    def pieces_around(blocks: DataFrame) -> DataFrame:
-        return listed.join(blocks.select(lot).distinct(), "lot", "semi")
+    around = listed.join(finals.table.select(lot).distinct(), "lot", "semi")
 
     stays = F.expr("coalesce(block_hash = final_hash, true)")
-    noticed = logs_around(finals.table).where(F.isnotnull("final_hash"))
-    noticed = materialize(noticed.select(*CHAIN_ORDER, stays.alias("stays")))
-    added = (
+    noticed = finals.join(stored_logs(with_status(around, RAW))).where(F.isnotnull("final_hash"))
+    dropped_hash = F.when(~stays, F.col("block_hash")).alias("block_hash")
+    noticed = save_step(noticed.select(*CHAIN_ORDER, dropped_hash, stays.alias("stays")))
+    removed = noticed.where("NOT stays")
+    added = save_step(
         distinct_logs(finals.join(fork_logs, "inner").where(stays))
         .join(noticed.where("stays"), list(CHAIN_ORDER), "anti")
         .withColumns({"origin": F.lit("fork"), "lot": lot})
     )
-    changes = report(
-        _changes(noticed.where("NOT stays"), added),
-        out,
-        f"reorganisations/version={len(catalogue.versions())}",
-    )
+    name = f"reorganisations/version={len(catalogue.versions())}"
+    changes = report(_changes(removed, added), out, name)
     if not changes.isEmpty():
-        logs = logs_around(changes).where(stays).unionByName(parse_block_time(added))
-        pieces = write_pieces(logs, None, EventIndex.by_address(registry), out, checksum)
-        catalogue.upsert(in_place_of(pieces_around(changes), pieces))
+        blocks = removed.groupBy(lot, "block_number", "block_hash")
+        old, new = without_blocks(listed, blocks.agg(F.count("*").alias("n_logs")), out)
+        if not added.isEmpty():
+            index = EventIndex.by_address(registry, wanted=added)
+            new = new.unionByName(write_pieces(added, None, index, out, checksum))
+        catalogue.upsert(in_place_of(old, new))
     return changes
 
 

@@ -134,3 +134,24 @@ def test_relabelling_shuffles_only_repeats_and_quiet_contracts(logs, registry, o
     assert rows_of(changed.select("log_index", "event")) == [(1, "Unknown")]
     [(n_rows, n_shuffled)] = stored
     assert n_rows == N_LOGS and n_shuffled <= 2 * N_QUIET + 400
+
+
+def test_a_reorganisation_decodes_only_the_new_logs(spark, logs, registry, out, monkeypatch):
+    logs, registry = logs.where("block_number BETWEEN 3 AND 9"), registry.where("abi_key LIKE '%c'")
+    reorganisations.create_store(logs, transactions_of(logs), registry, out)
+    decoded = watch(monkeypatch, chain_tables, "decode_logs")
+    for version, n_new in enumerate([7, 2]):
+        fork = logs.where(f"block_number = 5 AND log_index < {n_new}").withColumns(
+            {"block_hash": F.expr(hexed(1000 + version)), "msg_sender": F.lit(None).cast("string")}
+        )
+        notices = fork.selectExpr("block_number", "block_hash", "0 AS noticed_at", "0 AS notice_id")
+        reorganisations.apply_reorganisation(notices, fork, registry, out)
+    assert [n_rows for n_rows, _ in decoded] == [7, 2]
+    [table] = chain_tables.table_totals(chain_tables.open_catalogue(spark, out).read()).collect()
+    assert (table.n_logs, table.n_without_sender) == (602, 2)
+    amounts = chain_tables.read_event_table(spark, out, table.table_name).select("amount")
+    assert sorted(int(amount) for (amount,) in amounts.collect()) == [
+        *range(300, 502),
+        *range(600, 1000),
+    ]
+    assert reorganisations.read_store(spark, out).count() == 602
