@@ -7,7 +7,7 @@ When a sender turns up for such a lot, its few logs are written again and replac
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from abiloom.common.staging import materialize
+from abiloom.common.staging import materialize, save_step
 from abiloom.operators.columns import parse_block_time
 from abiloom.operators.decoding import with_status
 from abiloom.operators.labelling import EventIndex
@@ -45,6 +45,8 @@ def decode_chain_incremental(
     def handle(arrived: DataFrame, batch: int) -> None:
         if chain_tables.open_catalogue(spark, out).has_batch(batch):
             return
+        # This is the stream's own copy of the session. Hashes in hex hardly shrink under Snappy.
+        arrived.sparkSession.conf.set("spark.sql.parquet.compression.codec", "zstd")
         if history:
             step = Step(history, batch, near=arrived)
             late = arrived.where(F.isnotnull("hash")).select(senders.columns)
@@ -75,12 +77,12 @@ def _advance(
     near = late.selectExpr(f"{_WAITING_LOT} AS lot").distinct()
     pieces = materialize(chain_tables.in_force(catalogue.read()).join(near, "lot", "semi"))
     waiting = chain_tables.stored_logs(with_status(pieces, RAW)).drop("msg_sender")
-    waiting = materialize(attach_sender(waiting, late, "left"))
+    waiting = save_step(attach_sender(waiting, late, "left"))
     reached = materialize(waiting.where(F.isnotnull("msg_sender")).select("lot").distinct())
     if batch is None and reached.isEmpty():
         return
     fresh = attach_sender(parse_block_time(logs), known, "left").withColumn("origin", F.lit("feed"))
     rows = fresh.unionByName(waiting.join(reached, "lot", "semi").drop("lot"))
     rows = rows.withColumn("lot", F.expr(f"IF(msg_sender IS NULL, {_WAITING_LOT}, '{SETTLED}')"))
-    written = chain_tables.write_pieces(materialize(rows), None, index, out, checksum)
+    written = chain_tables.write_pieces(save_step(rows), None, index, out, checksum)
     catalogue.upsert(chain_tables.in_place_of(pieces.join(reached, "lot", "semi"), written), batch)

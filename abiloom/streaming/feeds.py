@@ -42,7 +42,7 @@ def replay(table: DataFrame, folder: str, n_batches: int = 3) -> DataFrame:
     cores = table.sparkSession.sparkContext.defaultParallelism
     n_files = max(1, min(cores, rows_per_batch // _FEWEST_ROWS_PER_FILE))
     rows_per_file = min(math.ceil(rows_per_batch / n_files), _MOST_ROWS_PER_FILE)
-    replacing(table).option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    replacing(table).option("maxRecordsPerFile", rows_per_file).parquet(folder, compression="zstd")
     files_per_batch = batch_size(table.sparkSession, folder, "part-*", n_batches)
     return parquet_feed(table.sparkSession, folder, table.schema, files_per_batch)
 

@@ -155,3 +155,21 @@ def test_a_reorganisation_decodes_only_the_new_logs(spark, logs, registry, out,
         *range(600, 1000),
     ]
     assert reorganisations.read_store(spark, out).count() == 602
+
+
+def test_a_stream_keeps_its_copies_as_compact_parquet(spark, logs, registry, tmp_path, monkeypatch):
+    write_pieces, staged = chain_tables.write_pieces, []
+
+    def watched(rows, *rest):
+        staged.extend(rows.inputFiles())
+        return write_pieces(rows, *rest)
+
+    monkeypatch.setattr(chain_tables, "write_pieces", watched)
+    logs, registry = logs.where("block_number = 5"), registry.where("abi_key LIKE '%c'")
+    arriving = feeds.replay(logs, f"{tmp_path}/logs", 1)
+    senders = feeds.replay(transactions_of(logs), f"{tmp_path}/transactions", 1)
+    tables = chain.decode_chain_incremental(arriving, senders, registry, f"{tmp_path}/out")
+    assert rows_of(tables.select("n_logs", "n_without_sender")) == [(100, 0)]
+    for files in (staged, tmp_path.glob("logs/part-*"), tmp_path.glob("out/senders/**/part-*")):
+        filled = [footer for footer in map(pq.read_metadata, files) if footer.num_rows]
+        assert {footer.row_group(0).column(0).compression for footer in filled} == {"ZSTD"}
