@@ -43,12 +43,17 @@ def merge_exports(
     """
     spark, key = logs.sparkSession, list(CHAIN_ORDER)
     table = KeyedTable(spark, f"{out}/logs", key)
-    warehouse = attach_sender(distinct_logs(logs), transactions, "left")
+
+    def warehouse() -> DataFrame:
+        rows = attach_sender(distinct_logs(logs, wide=True), transactions, "left")
+        # In chain order, neighbours share their hashes and times, so the files are smaller.
+        return rows.withColumn("origin", F.lit("warehouse")).sortWithinPartitions(key)
+
     first = F.min_by(F.struct(*LOG_FIELDS), F.struct(*file_order)).alias("line")
     lines, _ = together(
         spark,
         lambda: save_step(exported.groupBy(key).agg(first).select("line.*")),
-        lambda: table.create(lambda: warehouse.withColumn("origin", F.lit("warehouse"))),
+        lambda: table.create(warehouse),
     )
     stored = table.read()
     inserted = lines.join(stored, key, "anti").selectExpr("*", "'export' AS origin", "true AS new")

@@ -2,15 +2,20 @@
 
 import re
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from abiloom.common.folders import complete_folders
+from abiloom.common.folders import complete_folders, file_size
+from abiloom.common.lookup import Lookup, broadcast_limit
 from abiloom.common.writing import replacing, save_table
 
+# Rows take about so many times the room in memory that they take in Parquet.
+_EXPANSION = 8
+
 
 class Version(NamedTuple):
     """One finished write: the whole table, or only the rows that changed.
@@ -66,10 +71,20 @@ class KeyedTable:
         return any(batch < version.n_batches for version in self.versions())
 
     def read(self) -> DataFrame:
-        """The current rows. While the changes are few, the snapshot isn't shuffled."""
+        """The current rows. The snapshot isn't shuffled unless very many of its rows changed."""
         current = self._current()
         snapshot, changes = self._scan(current[:1]), current[1:]
-        return self._overlay(snapshot, self._latest(changes)) if changes else snapshot
+        if not changes:
+            return snapshot
+        changed, written = self._latest(changes), self._scan(changes)
+        sizes = accumulate(file_size(self.spark, file) for file in written.inputFiles())
+        few_bytes = broadcast_limit(self.spark) // _EXPANSION
+        if all(size <= few_bytes for size in sizes):
+            return self._overlay(snapshot, changed)
+        # Inserted rows hide none of the snapshot, and the keys alone tell which those are.
+        replaced = snapshot.select(self.keys).join(written.select(self.keys), self.keys, "semi")
+        untouched = Lookup(replaced, self.keys).join(snapshot, "anti")
+        return untouched.unionByName(changed).select(snapshot.columns)
 
     def read_keys(self, wanted: DataFrame, bounds: Column | None = None) -> DataFrame:
         """The stored rows with the keys of ``wanted``. For a few keys no other row is shuffled.

@@ -173,3 +173,14 @@ def test_a_stream_keeps_its_copies_as_compact_parquet(spark, logs, registry, tmp
     for files in (staged, tmp_path.glob("logs/part-*"), tmp_path.glob("out/senders/**/part-*")):
         filled = [footer for footer in map(pq.read_metadata, files) if footer.num_rows]
         assert {footer.row_group(0).column(0).compression for footer in filled} == {"ZSTD"}
+
+
+def test_many_inserts_leave_the_stored_values_unshuffled(spark, out):
+    table = keyed_table.KeyedTable(spark, out, ["id"])
+    table.replace(spark.range(2000).selectExpr("id", "repeat('old', 1000) AS value"))
+    for first, value in [(1990, "new"), (1995, "newer")]:
+        table.upsert(spark.range(first, 3000).withColumn("value", F.lit(value)))
+    n_rows, n_bytes = run(table.read(), "dataSize")
+    assert n_rows == 3000 and n_bytes < 2000 * 3000 / 5
+    counts = rows_of(table.read().groupBy("value").count())
+    assert_same_rows(counts, [("old" * 1000, 1990), ("new", 5), ("newer", 1005)])
