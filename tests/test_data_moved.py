@@ -184,3 +184,13 @@ def test_many_inserts_leave_the_stored_values_unshuffled(spark, out):
     assert n_rows == 3000 and n_bytes < 2000 * 3000 / 5
     counts = rows_of(table.read().groupBy("value").count())
     assert_same_rows(counts, [("old" * 1000, 1990), ("new", 5), ("newer", 1005)])
+
+
+def test_a_busy_proxy_is_decoded_without_a_shuffle(spark, logs, registry):
+    resolved = spark.range(2, N_QUIET + 1).selectExpr(
+        f"{hexed('id', 40)} AS address", f"{hexed(1, 40)} AS implementation", "1 AS slot_rank"
+    )
+    bound = proxies.bind_through_proxies(logs, registry, resolved)
+    outcomes = decoding.decode_logs(bound, EventIndex.by_address(registry))
+    n_rows, n_shuffled = run(outcomes.where(f"status = 'decoded' AND abi_key = {hexed(1, 40)}"))
+    assert n_rows == N_LOGS - 1 and 0 < n_shuffled <= 2 * N_QUIET
