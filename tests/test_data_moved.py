@@ -194,3 +194,12 @@ def test_a_busy_proxy_is_decoded_without_a_shuffle(spark, logs, registry):
     outcomes = decoding.decode_logs(bound, EventIndex.by_address(registry))
     n_rows, n_shuffled = run(outcomes.where(f"status = 'decoded' AND abi_key = {hexed(1, 40)}"))
     assert n_rows == N_LOGS - 1 and 0 < n_shuffled <= 2 * N_QUIET
+
+
+def test_a_retry_shuffles_only_quiet_contracts(spark, logs, registry, out, monkeypatch):
+    chain_tables.decode_chain(logs, transactions_of(logs), registry.limit(0), out)
+    gathered = watch(monkeypatch, event_tables, "clustered")
+    tables = chain_tables.retry_undecoded(spark, registry, out)
+    assert rows_of(tables.select("n_logs")) == [(N_LOGS,)]
+    [(n_rows, n_shuffled)] = gathered
+    assert n_rows <= N_QUIET and n_shuffled <= 2 * N_QUIET
