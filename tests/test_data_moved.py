@@ -203,3 +203,9 @@ def test_a_retry_shuffles_only_quiet_contracts(spark, logs, registry, out, monke
     assert rows_of(tables.select("n_logs")) == [(N_LOGS,)]
     [(n_rows, n_shuffled)] = gathered
     assert n_rows <= N_QUIET and n_shuffled <= 2 * N_QUIET
+
+
+def test_labelling_shuffles_only_quiet_contracts(logs, registry):
+    labelled = label_events(logs, EventIndex.by_address(registry))
+    n_rows, n_shuffled = run(labelled.where("event = 'Transfer'"))
+    assert n_rows == N_LOGS and 0 < n_shuffled <= 2 * N_QUIET
