@@ -209,3 +209,12 @@ def test_labelling_shuffles_only_quiet_contracts(logs, registry):
     labelled = label_events(logs, EventIndex.by_address(registry))
     n_rows, n_shuffled = run(labelled.where("event = 'Transfer'"))
     assert n_rows == N_LOGS and 0 < n_shuffled <= 2 * N_QUIET
+
+
+def test_stale_abis_are_found_without_shuffling_busy_contracts(logs, registry, monkeypatch):
+    saved = watch(monkeypatch, gaps, "save_step")
+    cut = logs.withColumn("data", F.expr(f"IF(block_number = {N_LOGS // 100 - 1}, '0x', data)"))
+    stale = gaps.stale_abis(cut, EventIndex.by_address(registry))
+    assert rows_of(stale.select("n_unknown", "n_failed")) == [(0, 100)]
+    [(_, n_shuffled)] = saved
+    assert n_shuffled <= 4 * N_QUIET
