@@ -218,3 +218,8 @@ def test_stale_abis_are_found_without_shuffling_busy_contracts(logs, registry, m
     assert rows_of(stale.select("n_unknown", "n_failed")) == [(0, 100)]
     [(_, n_shuffled)] = saved
     assert n_shuffled <= 4 * N_QUIET
+
+
+def test_arguments_are_listed_without_shuffling_busy_contracts(logs, registry):
+    n_rows, n_shuffled = run(decoding.argument_rows(logs, EventIndex.by_address(registry)))
+    assert n_rows == 3 * N_LOGS and 0 < n_shuffled <= 2 * N_QUIET
