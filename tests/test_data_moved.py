@@ -223,3 +223,9 @@ def test_stale_abis_are_found_without_shuffling_busy_contracts(logs, registry, m
 def test_arguments_are_listed_without_shuffling_busy_contracts(logs, registry):
     n_rows, n_shuffled = run(decoding.argument_rows(logs, EventIndex.by_address(registry)))
     assert n_rows == 3 * N_LOGS and 0 < n_shuffled <= 2 * N_QUIET
+
+
+def test_checksums_are_spelled_without_shuffling_busy_contracts(logs, registry):
+    values = decoding.argument_rows(logs, EventIndex.by_address(registry), checksum=True)
+    n_rows, n_shuffled = run(values.where(F.col("value") == f"0x{10:040X}"))
+    assert n_rows == N_LOGS and 0 < n_shuffled <= 2 * N_QUIET
