@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,7 +56,12 @@ def own_session(spark: SparkSession, overrides: dict[str, object]) -> SparkSessi
     session = spark.newSession()
     changed = dict(spark.conf.getAll.items() - session.conf.getAll.items())
     for key, value in (changed | overrides).items():
-        session.conf.set(key, value)
+        try:
+            session.conf.set(key, value)
+        except AnalysisException as error:
+            # A builder can leave start-up settings in a running session, which no other can take.
+            if key in overrides or error.getCondition() != "CANNOT_MODIFY_CONFIG":
+                raise
     return session
 
 

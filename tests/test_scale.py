@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from abiloom.analytics import networks, tokens
 from abiloom.common.lookup import BROADCAST_LIMIT_SETTING, Lookup
-from abiloom.common.tuning import settings
+from abiloom.common.tuning import own_session, settings
 from abiloom.operators.decoding import decode_logs
 from abiloom.operators.families import similar_families
 from abiloom.operators.graphs import connected_components, follow_links
@@ -152,6 +152,16 @@ def test_pagerank_with_a_sharded_hub_a_long_path_and_a_trap(spark, monkeypatch):
     assert_close_to_converged(rows_of(pagerank(edges, shard_edges=10)), pairs)
 
 
+def test_an_own_session_leaves_start_up_settings_behind(spark):
+    session = spark.newSession()
+    # What a second builder does to a session that is already running.
+    session._jsparkSession.sessionState().conf().setConfString("spark.checkpoint.dir", "elsewhere")
+    session.conf.set(BROADCAST_LIMIT_SETTING, 123)
+    own = own_session(session, {"spark.sql.shuffle.partitions": 3})
+    assert own.conf.get(BROADCAST_LIMIT_SETTING) == "123"
+    assert own.conf.get("spark.sql.shuffle.partitions") == "3"
+
+
 def test_trails_cross_between_the_shares_of_large_tokens(spark, monkeypatch):
     monkeypatch.setattr(networks, "_BATCHES_PER_SWEEP", 2)
     rng, reached = random.Random(3), {}
