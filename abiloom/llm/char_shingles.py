@@ -1,58 +1,97 @@
-"""Character shingles of lines inside a task: their MinHash buckets and their differences."""
+"""Character shingles of lines in DataFrame operations: their MinHash buckets and differences.
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+Spark interprets functions such as ``transform`` element by element, and a row for each shingle is
+costly too. So a row holds a run of shingles side by side, as columns, which Spark compiles.
+"""
 
-from abiloom.llm.minhash import MIXER, minima, shingle_hashes
-from abiloom.llm.texts import offsets_of
+import hashlib
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-def band_buckets(lines: pa.Array, n: int, bands: int, rows_per_band: int) -> pa.Array:
-    """For each line, a hash of each band of the signature of all its shingles."""
-    signatures = minima(*_fingerprints(lines, n), bands * rows_per_band)
-    buckets = _scrambled(np.arange(bands, dtype=np.uint64))
-    for row in range(rows_per_band):
-        buckets = _scrambled(buckets + signatures[:, row::rows_per_band])
-    offsets = offsets_of([bands] * len(lines))
-    return pa.ListArray.from_arrays(offsets, buckets.ravel().view(np.int64))
+from abiloom.common.tuning import settings
 
+_RUN = [f"shingle_{place}" for place in range(32)]
+_CHAR_BYTES = 4
+# A shingle has this fingerprint as rarely as it has that of another shingle.
+_DIVIDER = 2**63 - 1
+# The value below which ten of a line's shingles are expected in each permutation.
+_BOUND = f"coalesce(bigint(pow(2, 64) * (10 / (last DIV {_CHAR_BYTES} + 1) - 0.5D)), 0)"
 
-def differences(pairs: pa.Array, n: int) -> pa.Array:
-    """Compare texts that each consist of a line and its pivot's line.
+
+def band_buckets(
+    lines: DataFrame, n: int, bands: int, rows_per_band: int, quick: bool = False
+) -> DataFrame:
+    """Replace ``line`` by ``buckets``: a hash of each band of the signature of all its shingles.
+
+    The other columns must tell the rows apart. Rows that are partitioned by them aren't shuffled.
+
+    ``quick`` starts each minimum at a low bound, so that few comparisons change it. That gives the
+    same buckets, or null if a minimum isn't below the bound, as in lines that repeat themselves.
+    """
+    keys = lines.drop("line").columns
+    names = [f"least_{seed}" for seed in range(bands * rows_per_band)]
+    # The permutations multiply modulo 2 ** 64, which ANSI mode would report as an overflow.
+    with settings(lines.sparkSession, {"spark.sql.ansi.enabled": False}):
+        runs = _hashed_runs(lines, n, "crc32")
+        runs = runs.withColumn("bound", F.expr(_BOUND) if quick else F.lit(2**63 - 1))
+        minima = [_minimum(seed).alias(name) for seed, name in enumerate(names)]
+        signatures = runs.groupBy(*keys, "bound").agg(*minima)
+    buckets = F.array([F.xxhash64(F.lit(band), *names[band::bands]) for band in range(bands)])
+    if quick:
+        buckets = F.when(F.array_max(F.array(names)) < F.col("bound"), buckets)
+    return signatures.select(*keys, buckets.alias("buckets"))
+
+
+def differences(pairs: DataFrame, n: int) -> DataFrame:
+    """Compare each ``line`` with its ``pivot_line``. The other columns must tell the rows apart.
 
     Gives their numbers of distinct shingles, ``size`` and ``pivot_size``, and as ``difference`` the
-    sorted fingerprints of the shingles that only one of them has.
+    64-bit fingerprints of the shingles that only one of them has.
     """
-    hashes, counts = _fingerprints(pc.split_pattern(pairs, "\n").flatten(), n)
-    owners = np.repeat(np.arange(len(counts)), counts)
-    is_first = ~_sort_and_mark_repeats(hashes, owners)
-    sizes = np.bincount(owners[is_first])
-    hashes, owners = hashes[is_first], owners[is_first] // 2
-    repeats = _sort_and_mark_repeats(hashes, owners)
-    alone = ~(repeats | np.roll(repeats, -1))
-    offsets = offsets_of(np.bincount(owners[alone], minlength=len(pairs)))
-    difference = pa.ListArray.from_arrays(offsets, hashes[alone].view(np.int64))
-    fields = [sizes[::2], sizes[1::2], difference]
-    return pa.StructArray.from_arrays(fields, ["size", "pivot_size", "difference"])
-
-
-def _fingerprints(lines: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """64 bits for each shingle in turn, and the shingles per line. Breaks pad a short line."""
-    padded = [line.ljust(n, "\n") for line in lines.to_pylist()]
-    lengths = np.fromiter(map(len, padded), np.int64, len(padded))
-    points = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
-    return shingle_hashes(points, lengths, n), lengths - n + 1
-
-
-def _scrambled(values: np.ndarray) -> np.ndarray:
-    mixed = values * MIXER
-    return mixed ^ mixed >> 29
-
-
-def _sort_and_mark_repeats(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    """Sort each owner's ``hashes`` in place, and tell which equal the one before."""
-    same_owner = owners[1:] == owners[:-1]
-    for part in np.split(hashes, np.flatnonzero(~same_owner) + 1):
-        part.sort()
-    return np.r_[False, same_owner & (hashes[1:] == hashes[:-1])]
+    keys = pairs.drop("line", "pivot_line").columns
+    sides = F.posexplode(F.array("line", "pivot_line")).alias("side", "line")
+    runs = _hashed_runs(pairs.repartition(*keys).select(*keys, sides), n, "xxhash64")
+    runs = runs.select(*keys, "side", F.array(_RUN).alias("run"))
+    shingles = runs.groupBy(keys).agg(
+        F.expr("flatten(collect_list(IF(side = 0, run, NULL))) AS ours"),
+        F.expr("flatten(collect_list(IF(side = 1, run, NULL))) AS theirs"),
+    )
+    # One set gives both a line's distinct shingles and, after the divider, those that it lacks.
+    merged = shingles.select(
+        *keys,
+        F.expr(f"array_distinct(concat(ours, array({_DIVIDER}L), theirs)) AS either"),
+        F.array_except("ours", "theirs").alias("added"),
+    ).withColumn("size", F.array_position("either", _DIVIDER) - 1)
+    lacking = F.expr("slice(either, int(size) + 2, size(either))")
+    return merged.select(
+        *keys,
+        "size",
+        F.expr("size(either) - 1L - size(added) AS pivot_size"),
+        F.concat("added", lacking).alias("difference"),
+    )
+
+
+def _hashed_runs(lines: DataFrame, n: int, function: str) -> DataFrame:
+    """A row per run of each ``line``, with the hash that ``function`` gives each of its shingles.
+
+    The last shingle starts at byte ``last`` and fills up the last run. A short line is one shingle.
+    """
+    keys, width = lines.drop("line").columns, n * _CHAR_BYTES
+    # In UTF-8, each shingle could only be found by walking the line from its start. A value that
+    # can't be null spares the compiled code a test at every product.
+    encoded = lines.select(*keys, F.expr("coalesce(encode(line, 'UTF-32'), X'') AS chars"))
+    bounded = encoded.withColumn("last", F.expr(f"greatest(length(chars) - {width}, 0) + 1"))
+    starts = F.expr(f"explode(sequence(1, last, {len(_RUN) * _CHAR_BYTES}))")
+    hashes = [
+        f"{function}(substring(chars, least(start + {place * _CHAR_BYTES}, last), {width})) {name}"
+        for place, name in enumerate(_RUN)
+    ]
+    return bounded.withColumn("start", starts).select(*keys, "last", *map(F.expr, hashes))
+
+
+def _minimum(seed: int) -> Column:
+    """The least hash in a group of runs, under the permutation that ``seed`` names."""
+    factor = int.from_bytes(hashlib.sha256(str(seed).encode()).digest()[:8]) >> 1 | 1
+    products = ", ".join(f"{name} * {factor}L" for name in _RUN)
+    return F.expr(f"min(least(bound, {products}))")

@@ -7,12 +7,12 @@
    differences from the pivot give their exact similarity, so this needs no text.
 5. Of each component, only the first line in the corpus stays.
 
-Shingles exist only inside tasks, as numpy arrays: a Spark row for each would take most of the time.
+Every step is a DataFrame operation, so the executors run no Python.
 """
 
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +22,7 @@ from abiloom.common.lookup import Lookup
 from abiloom.common.staging import save_step
 from abiloom.common.tuning import settings
 from abiloom.llm import char_shingles
-from abiloom.llm.texts import map_texts, text_or_empty
+from abiloom.llm.texts import text_or_empty
 from abiloom.llm.union_find import find, union_find
 
 _DOCUMENT = ["doc_rank", "text_hash"]
@@ -67,7 +67,7 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
 
 def _removed_lines(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """For each document that loses any, the numbers of its ``removed`` lines."""
-    signatures = save_step(_signatures(lines, similarity))
+    signatures = _signatures(lines, similarity)
     mates = _bucket_mates(signatures)
     suspects = (
         signatures.where("copies > 1")
@@ -107,14 +107,17 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """A row per distinct line: its ``key``, its ``copies``, and its ``buckets``, one per band."""
-    sign = partial(
-        char_shingles.band_buckets,
-        n=similarity.shingle_chars,
-        bands=similarity.bands,
-        rows_per_band=similarity.rows_per_band,
-    )
-    distinct = lines.groupBy("key").agg(F.count("*").alias("copies"), F.first("line").alias("line"))
-    return distinct.select("key", "copies", map_texts("line", sign, "array<long>").alias("buckets"))
+    shape = similarity.shingle_chars, similarity.bands, similarity.rows_per_band
+
+    def signed(lines: DataFrame, quick: bool) -> DataFrame:
+        copies, text = F.count("*").alias("copies"), F.first("line").alias("line")
+        distinct = lines.groupBy("key").agg(copies, text)
+        return save_step(char_shingles.band_buckets(distinct, *shape, quick))
+
+    most = signed(lines, quick=True)
+    unsigned = Lookup(most.where(F.isnull("buckets")).select("key"), ["key"])
+    rest = signed(unsigned.join(lines, "semi"), quick=False)
+    return most.where(F.isnotnull("buckets")).unionByName(rest)
 
 
 def _bucket_mates(signatures: DataFrame) -> DataFrame:
@@ -136,12 +139,10 @@ def _compare_with_pivots(
 
     All shingles of both lines are compared, each by its 64-bit fingerprint.
     """
-    compare = partial(char_shingles.differences, n=similarity.shingle_chars)
-    returns = "struct<size: long, pivot_size: long, difference: array<long>>"
-    found = map_texts(F.concat_ws("\n", "line", "pivot_line"), compare, returns)
     pivots = nodes.select("key", "line", "node").toDF("pivot_key", "pivot_line", "pivot")
-    compared = mates.join(nodes, "key").join(pivots, "pivot_key").withColumn("found", found)
-    return save_step(compared.select("node", "pivot", "buckets", "found.*"))
+    pairs = mates.join(nodes, "key").join(pivots, "pivot_key")
+    pairs = pairs.select("node", "pivot", "buckets", "line", "pivot_line")
+    return save_step(char_shingles.differences(pairs, similarity.shingle_chars))
 
 
 def _is_similar(sizes: Column, n_different: Column, threshold: float) -> Column:

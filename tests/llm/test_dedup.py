@@ -2,15 +2,17 @@
 
 import hashlib
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from abiloom.common import staging
 from abiloom.common.lookup import BROADCAST_LIMIT_SETTING
 from abiloom.common.tuning import settings
-from abiloom.llm import char_shingles, exact_dedup, minhash
+from abiloom.llm import char_shingles, exact_dedup, line_dedup, minhash
 from abiloom.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from abiloom.llm.line_dedup import dedup_lines
 from abiloom.llm.near_dedup import Similarity, drop_near_duplicates, similar_documents
@@ -151,24 +153,58 @@ def test_lines_with_few_distinct_shingles_are_found_at_any_length(spark):
     assert bag(result) == bag(enumerate(texts[:10] + [""] * 10))
 
 
+def test_lines_are_deduplicated_without_python_on_the_executors(spark, monkeypatch, capsys):
+    save_table = staging.save_table
+
+    def explained(df, path):
+        df.explain()
+        return save_table(df, path)
+
+    monkeypatch.setattr(staging, "save_table", explained)
+    line = prose("line", 70).replace("\n", " ")
+    with settings(spark, {"spark.sql.ansi.enabled": True}):
+        result = dedup_lines(frame(spark, enumerate([line, line + "!"]))).select("doc_id", "text")
+        assert bag(staging.save_step(result)) == bag(enumerate([line, ""]))
+        assert spark.conf.get("spark.sql.ansi.enabled") == "true"
+    plans = capsys.readouterr().out
+    assert "HashAggregate" in plans and not re.search("EvalPython|InArrow|InPandas", plans)
+
+
+def buckets_of(spark, lines):
+    numbered = spark.createDataFrame(enumerate(lines), "place long, line string")
+    signed = char_shingles.band_buckets(numbered, 10, 12, 4)
+    return np.array([row.buckets for row in sorted(signed.collect())])
+
+
 @pytest.mark.parametrize("n_shingles", [10, 100, 1000])
-def test_lines_at_the_threshold_share_a_bucket_and_unrelated_ones_do_not(n_shingles):
+def test_lines_at_the_threshold_share_a_bucket_and_unrelated_ones_do_not(spark, n_shingles):
     rng = random.Random(n_shingles)
     lines = ["".join(rng.choices("abcdefgh äß中😀", k=n_shingles + 9)) for _ in range(2000)]
     whole, shortened = (
-        np.array(char_shingles.band_buckets(pa.array(side), 10, 12, 4).to_pylist())
-        for side in (lines, [line[n_shingles // 5 :] for line in lines])
+        buckets_of(spark, side) for side in (lines, [line[n_shingles // 5 :] for line in lines])
     )
     assert (whole == shortened).any(axis=1).mean() >= 0.995
     assert len(np.unique(whole)) == whole.size
 
 
-def test_differences_between_lines_are_those_of_their_sets():
+def test_quick_signing_loses_no_line_and_changes_no_bucket(spark):
+    texts = [prose(n, 1 + n).replace("\n", " ") * (1 + n % 4) for n in range(200)]
+    lines = spark.createDataFrame(enumerate([*texts, "a", "-" * 5000]), "key long, line string")
+    quick = char_shingles.band_buckets(lines, 10, 12, 4, quick=True)
+    assert 0 < sum(row.buckets is None for row in quick.collect()) < 200
+    signed = line_dedup._signatures(lines, line_dedup.LineSimilarity()).drop("copies")
+    plain = char_shingles.band_buckets(lines, 10, 12, 4)
+    assert sorted(signed.collect()) == sorted(plain.collect())
+
+
+def test_differences_between_lines_are_those_of_their_sets(spark):
     lines = ["a", "a\x00", "ab" * 30, "ba" * 6, "😀" * 11, *prose("lines", 400).split("\n")]
     lines += [line[3:] + "é" for line in lines]
     sets = {line: {line[i : i + 10] for i in range(max(len(line) - 9, 1))} for line in lines}
     pairs = [(one, other) for one in lines for other in lines]
-    found = char_shingles.differences(pa.array(map("\n".join, pairs)), 10).to_pylist()
+    numbered = [(place, *pair) for place, pair in enumerate(pairs)]
+    numbered = spark.createDataFrame(numbered, "place long, line string, pivot_line string")
+    found = sorted(char_shingles.differences(numbered, 10).collect())
     sizes = [(row["size"], row["pivot_size"], len(row["difference"])) for row in found]
     assert sizes == [(len(sets[a]), len(sets[b]), len(sets[a] ^ sets[b])) for a, b in pairs]
 
