@@ -5,6 +5,7 @@ costly too. So a row holds a run of shingles side by side, as columns, which Spa
 """
 
 import hashlib
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +13,14 @@ from pyspark.sql import functions as F
 from abiloom.common.tuning import settings
 
 _RUN = [f"shingle_{place}" for place in range(32)]
+# Every permutation reads a whole run, so runs are short for signing, with two hashes to a column.
+_SIGNED_RUN = _RUN[:16]
+_TWINS = {high: f"shiftleft({high}, 32) | {low}" for high, low in batched(_SIGNED_RUN, 2)}
 _CHAR_BYTES = 4
 # A shingle has this fingerprint as rarely as it has that of another shingle.
 _DIVIDER = 2**63 - 1
 # The value below which ten of a line's shingles are expected in each permutation.
-_BOUND = f"coalesce(bigint(pow(2, 64) * (10 / (last DIV {_CHAR_BYTES} + 1) - 0.5D)), 0)"
+_BOUND = f"coalesce(int(pow(2, 32) * (10 / (last DIV {_CHAR_BYTES} + 1) - 0.5D)), 0)"
 
 
 def band_buckets(
@@ -31,10 +35,11 @@ def band_buckets(
     """
     keys = lines.drop("line").columns
     names = [f"least_{seed}" for seed in range(bands * rows_per_band)]
-    # The permutations multiply modulo 2 ** 64, which ANSI mode would report as an overflow.
+    # The permutations multiply modulo 2 ** 32, which ANSI mode would report as an overflow.
     with settings(lines.sparkSession, {"spark.sql.ansi.enabled": False}):
-        runs = _hashed_runs(lines, n, "crc32")
-        runs = runs.withColumn("bound", F.expr(_BOUND) if quick else F.lit(2**63 - 1))
+        runs = _hashed_runs(lines, n, "crc32", _SIGNED_RUN)
+        runs = runs.withColumns({name: F.expr(twins) for name, twins in _TWINS.items()})
+        runs = runs.withColumn("bound", F.expr(_BOUND) if quick else F.lit(2**31 - 1))
         minima = [_minimum(seed).alias(name) for seed, name in enumerate(names)]
         signatures = runs.groupBy(*keys, "bound").agg(*minima)
     buckets = F.array([F.xxhash64(F.lit(band), *names[band::bands]) for band in range(bands)])
@@ -51,7 +56,7 @@ def differences(pairs: DataFrame, n: int) -> DataFrame:
     """
     keys = pairs.drop("line", "pivot_line").columns
     sides = F.posexplode(F.array("line", "pivot_line")).alias("side", "line")
-    runs = _hashed_runs(pairs.repartition(*keys).select(*keys, sides), n, "xxhash64")
+    runs = _hashed_runs(pairs.repartition(*keys).select(*keys, sides), n, "xxhash64", _RUN)
     runs = runs.select(*keys, "side", F.array(_RUN).alias("run"))
     shingles = runs.groupBy(keys).agg(
         F.expr("flatten(collect_list(IF(side = 0, run, NULL))) AS ours"),
@@ -72,7 +77,7 @@ def differences(pairs: DataFrame, n: int) -> DataFrame:
     )
 
 
-def _hashed_runs(lines: DataFrame, n: int, function: str) -> DataFrame:
+def _hashed_runs(lines: DataFrame, n: int, function: str, run: list[str]) -> DataFrame:
     """A row per run of each ``line``, with the hash that ``function`` gives each of its shingles.
 
     The last shingle starts at byte ``last`` and fills up the last run. A short line is one shingle.
@@ -82,16 +87,17 @@ def _hashed_runs(lines: DataFrame, n: int, function: str) -> DataFrame:
     # can't be null spares the compiled code a test at every product.
     encoded = lines.select(*keys, F.expr("coalesce(encode(line, 'UTF-32'), X'') AS chars"))
     bounded = encoded.withColumn("last", F.expr(f"greatest(length(chars) - {width}, 0) + 1"))
-    starts = F.expr(f"explode(sequence(1, last, {len(_RUN) * _CHAR_BYTES}))")
+    starts = F.expr(f"explode(sequence(1, last, {len(run) * _CHAR_BYTES}))")
     hashes = [
         f"{function}(substring(chars, least(start + {place * _CHAR_BYTES}, last), {width})) {name}"
-        for place, name in enumerate(_RUN)
+        for place, name in enumerate(run)
     ]
     return bounded.withColumn("start", starts).select(*keys, "last", *map(F.expr, hashes))
 
 
 def _minimum(seed: int) -> Column:
     """The least hash in a group of runs, under the permutation that ``seed`` names."""
-    factor = int.from_bytes(hashlib.sha256(str(seed).encode()).digest()[:8]) >> 1 | 1
-    products = ", ".join(f"{name} * {factor}L" for name in _RUN)
+    factor = int.from_bytes(hashlib.sha256(str(seed).encode()).digest()[:4]) >> 1 | 1
+    halves = [half for name in _TWINS for half in (name, f"shiftright({name}, 32)")]
+    products = ", ".join(f"int({half}) * {factor}" for half in halves)
     return F.expr(f"min(least(bound, {products}))")

@@ -29,11 +29,18 @@ _DOCUMENT = ["doc_rank", "text_hash"]
 _PLACE = [*_DOCUMENT, "line_no"]
 _BLANKS = " \t\r"
 _LINES_PER_SLICE = 256
+_SMALL_GROUP_TABLE = "spark.sql.codegen.aggregate.map.twolevel.enabled"
 _STEP_SETTINGS = {
     # Every step is saved, so its shuffle files can go at once.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
     # The steps hold mostly hashes, for which Parquet would build dictionaries in vain.
     "parquet.enable.dictionary": False,
+    # Most steps are small, and each task costs a file and each executor the compiling of its code.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4m",
+    # Spares a join its sorts where one side's partitions turn out small enough to hash.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Except in signing, most groups have one row, so this table would be searched in vain.
+    _SMALL_GROUP_TABLE: False,
 }
 
 
@@ -108,16 +115,22 @@ def _lines(docs: DataFrame) -> DataFrame:
 def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """A row per distinct line: its ``key``, its ``copies``, and its ``buckets``, one per band."""
     shape = similarity.shingle_chars, similarity.bands, similarity.rows_per_band
+    bands = [f"band_{band}" for band in range(similarity.bands)]
 
     def signed(lines: DataFrame, quick: bool) -> DataFrame:
         copies, text = F.count("*").alias("copies"), F.first("line").alias("line")
         distinct = lines.groupBy("key").agg(copies, text)
-        return save_step(char_shingles.band_buckets(distinct, *shape, quick))
+        # Plain columns are written and read much faster than a list.
+        buckets = [F.get("buckets", band).alias(name) for band, name in enumerate(bands)]
+        banded = char_shingles.band_buckets(distinct, *shape, quick)
+        with settings(lines.sparkSession, {_SMALL_GROUP_TABLE: True}):
+            return save_step(banded.select("key", "copies", *buckets))
 
     most = signed(lines, quick=True)
-    unsigned = Lookup(most.where(F.isnull("buckets")).select("key"), ["key"])
+    unsigned = Lookup(most.where(F.isnull(bands[0])).select("key"), ["key"])
     rest = signed(unsigned.join(lines, "semi"), quick=False)
-    return most.where(F.isnotnull("buckets")).unionByName(rest)
+    whole = most.where(F.isnotnull(bands[0])).unionByName(rest)
+    return whole.select("key", "copies", F.array(bands).alias("buckets"))
 
 
 def _bucket_mates(signatures: DataFrame) -> DataFrame:
@@ -159,12 +172,14 @@ def _components(compared: DataFrame, threshold: float) -> DataFrame:
     standing = compared.selectExpr("node", "pivot", "node AS own", "pivot AS centre")
     standing = find(find(standing, "own", roots), "centre", roots)
     standing = save_step(standing.withColumn("apart", F.expr("own != centre")).drop("centre"))
+    # A pivot's lines need no comparing if they are in one component already, as a single line is.
+    has_pairs = F.min("own") < F.max("own")
     # A pivot's lines are cut into slices, so that a very popular one isn't left to one task.
-    slices = F.when(F.bool_or("apart"), F.ceil(F.count("*") / _LINES_PER_SLICE)).alias("slices")
+    slices = F.when(has_pairs, F.ceil(F.count("*") / _LINES_PER_SLICE)).alias("slices")
     unsettled = standing.join(standing.groupBy("pivot").agg(slices).dropna(), "pivot")
     members = Lookup(unsettled, ["node", "pivot"]).join(compared, "inner")
     one = members.where("apart").withColumn("slice", F.expr("explode(sequence(0, slices - 1))"))
-    other = members.withColumn("slice", F.pmod(F.xxhash64("difference"), "slices"))
+    other = members.withColumn("slice", F.pmod(F.xxhash64("node"), "slices"))
     pairs = one.alias("one").join(other.alias("other"), ["pivot", "slice"])
 
     sizes = F.col("one.size") + F.col("other.size")

@@ -3,14 +3,16 @@
 import hashlib
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from abiloom.common import staging
-from abiloom.common.lookup import BROADCAST_LIMIT_SETTING
+from abiloom.common.lookup import BROADCAST_LIMIT_SETTING, Lookup
 from abiloom.common.tuning import settings
 from abiloom.llm import char_shingles, exact_dedup, line_dedup, minhash
 from abiloom.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
@@ -187,6 +189,41 @@ def test_lines_at_the_threshold_share_a_bucket_and_unrelated_ones_do_not(spark,
     assert len(np.unique(whole)) == whole.size
 
 
+def test_buckets_come_from_the_32_bit_minima_of_all_shingles(spark):
+    rng = random.Random(0)
+    lines = ["".join(rng.choices("abcdefgh äß中😀", k=size)) for size in [*range(1, 80), 1000]]
+    digests = [hashlib.sha256(str(seed).encode()).digest() for seed in range(48)]
+    factors = np.array([int.from_bytes(digest[:4]) >> 1 | 1 for digest in digests], np.uint32)
+
+    def minima(line):
+        shingles = [line[i : i + 10].encode("utf-32-be") for i in range(max(len(line) - 9, 1))]
+        hashes = np.array([zlib.crc32(shingle) for shingle in shingles], np.uint32)
+        return np.outer(hashes, factors).view(np.int32).min(axis=0).tolist()
+
+    signatures = spark.createDataFrame([(minima(line),) for line in lines], "least array<int>")
+    least = [F.col("least")[seed] for seed in range(48)]
+    bands = signatures.select([F.xxhash64(F.lit(band), *least[band::12]) for band in range(12)])
+    assert buckets_of(spark, lines).tolist() == [list(row) for row in bands.collect()]
+
+
+def test_only_bucket_mates_in_different_components_are_paired(spark, monkeypatch):
+    paired = []
+
+    def recorded(table, keys):
+        paired.extend(row.node for row in table.collect())
+        return Lookup(table, keys)
+
+    monkeypatch.setattr(line_dedup, "Lookup", recorded)
+    unlike = list(range(40))
+    differences = {(1, 0): unlike, (3, 2): [7], (4, 2): [8], (6, 5): unlike, (7, 5): unlike[2:]}
+    compared = spark.createDataFrame(
+        [(*pair, 1, 100, 100, difference) for pair, difference in differences.items()],
+        "node long, pivot long, buckets long, size long, pivot_size long, difference array<long>",
+    )
+    assert bag(line_dedup._components(compared, 0.8)) == bag([(3, 2), (4, 2), (7, 6)])
+    assert sorted(paired) == [6, 7]
+
+
 def test_quick_signing_loses_no_line_and_changes_no_bucket(spark):
     texts = [prose(n, 1 + n).replace("\n", " ") * (1 + n % 4) for n in range(200)]
     lines = spark.createDataFrame(enumerate([*texts, "a", "-" * 5000]), "key long, line string")
