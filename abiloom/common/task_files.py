@@ -6,12 +6,16 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
+from tempfile import SpooledTemporaryFile
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
+from pyarrow import fs, ipc
+
+# Compressed bytes that a task holds back in memory. More go to a temporary file.
+_HELD_BYTES = 32 << 20
 
 
 @contextmanager
@@ -44,6 +48,22 @@ def _slices(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[str,
             yield value, batch.slice(start, end - start)
 
 
+def held_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same batches, but only once all are made, so that a task reads before it answers.
+
+    If a worker sends much while unread input fills its socket, the connection can stall for good.
+    """
+    if (first := next(batches, None)) is None:
+        return
+    options = ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with SpooledTemporaryFile(_HELD_BYTES) as held:
+        with ipc.new_stream(held, first.schema, options=options) as writer:
+            for batch in chain([first], batches):
+                writer.write_batch(batch)
+        held.seek(0)
+        yield from ipc.open_stream(held, options=ipc.IpcReadOptions(use_threads=False))
+
+
 def resolve(uri: str) -> tuple[fs.FileSystem, str]:
     """pyarrow's file system for a qualified name, and the path within it."""
     if uri.startswith("file:"):

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from abiloom.common.lookup import Lookup
-from abiloom.common.staging import materialize
+from abiloom.common.staging import materialize, save_step
 from abiloom.common.tuning import together
 from abiloom.functions import words
 from abiloom.functions.abi_entries import layout_of, table_of
@@ -45,7 +45,7 @@ class EventIndex:
     @classmethod
     def by_address(cls, registry: DataFrame, wanted: DataFrame | None = None) -> "EventIndex":
         """The index in which every contract, or every ``wanted`` address, has its own ABI."""
-        return cls(address_abis(registry, wanted))
+        return cls(address_abis(registry, wanted, wide=True))
 
     @classmethod
     def shared(cls, registry: DataFrame, abi_key: str) -> "EventIndex":
@@ -86,7 +86,8 @@ class EventIndex:
             "events.event AS names",
             "events.entry AS entries",
         )
-        abis = materialize(abis)
+        # Many ABIs declare the same events, which Parquet's dictionaries hold once.
+        abis = save_step(abis)
         events = "inline(arrays_zip(ids, names, entries)) AS (definition_id, event, entry)"
         definitions = (
             abis.selectExpr(events)
@@ -143,14 +144,15 @@ def with_definition_id(
 
 
 def with_definition(logs: DataFrame, lookups: Decoding) -> DataFrame:
-    """Add each log's ``event`` and ``layout``. If the lookups are large, one count serves both."""
+    """Add each log's ``event`` and ``layout``. If both lookups are large, they share a count."""
 
     @cache
     def kinds() -> DataFrame:
         alike = F.expr("array_repeat(get(topics, 0), array_size(topics)) AS topics")
         return materialize(_bound(logs).groupBy("abi_key", alike).agg(F.count("*").alias("demand")))
 
-    routed = partial(with_definition_id, routes=lookups.routes, tally=kinds)
+    tally = None if lookups.definitions.fits else kinds
+    routed = partial(with_definition_id, routes=lookups.routes, tally=tally)
     defined = lookups.definitions.join(routed(logs), tally=lambda: routed(kinds()))
     return defined.drop("definition_id")
 

@@ -1,14 +1,21 @@
 """The ABI registry: a table from ``abi_key``, an address or a keyword, to ``abi_json``."""
 
+from collections.abc import Callable
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from abiloom.common.folders import file_size
+from abiloom.common.lookup import Lookup
 from abiloom.common.tuning import spread, with_once
 from abiloom.functions.hexes import is_address
 from abiloom.functions.json_text import json_array_size, json_fields
 
 # Who keeps a key, strongest claim first.
 _OVERWRITING_EDIT, _EXISTING_ENTRY, _ADDING_EDIT = range(3)
+# Stored bytes up to which shuffling a whole registry costs less than counting its keys first.
+_SMALL_REGISTRY_BYTES = 2 << 20
 
 
 def canonical_key(key: Column | str = "abi_key") -> Column:
@@ -28,14 +35,19 @@ def resolve_spellings(registry: DataFrame) -> DataFrame:
     return spread(spelled, "abi_key").groupBy("abi_key").agg(first)
 
 
-def address_abis(registry: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+def address_abis(
+    registry: DataFrame, wanted: DataFrame | None = None, wide: bool = False
+) -> DataFrame:
     """The ABI of each address, keyed in lower case.
 
     If a table with an ``address`` column says which are ``wanted``, no other ABI is parsed.
+    Otherwise ``wide`` keeps a large registry's texts out of the shuffle, at the cost of more scans.
     """
     if wanted is not None:
         addresses = wanted.select(F.lower("address").alias("wanted")).distinct()
         registry = registry.join(addresses, F.lower("abi_key") == F.col("wanted"), "semi")
+    elif wide:
+        return _settle_contested(registry.where(is_address("abi_key")), resolve_spellings)
     return resolve_spellings(registry.where(is_address("abi_key")))
 
 
@@ -84,7 +96,11 @@ def edit_claims(edits: DataFrame) -> DataFrame:
 
 def apply_edits(registry: DataFrame, edits: DataFrame) -> DataFrame:
     """The registry after all edits, with the ``edit_id`` that last set each entry."""
-    return strongest_claims(entry_claims(registry).unionByName(edit_claims(edits))).drop("claim")
+
+    def edited(entries: DataFrame) -> DataFrame:
+        return strongest_claims(entry_claims(entries).unionByName(edit_claims(edits))).drop("claim")
+
+    return _settle_contested(registry, edited, edits)
 
 
 def refused_edits(registry: DataFrame, edits: DataFrame) -> DataFrame:
@@ -131,5 +147,31 @@ def without_usable_abi(
     return with_abi_problem(contracts, registry, key).where(F.isnotnull("reason"))
 
 
+def _settle_contested(
+    registry: DataFrame, settle: Callable[[DataFrame], DataFrame], edits: DataFrame | None = None
+) -> DataFrame:
+    """``settle(registry)``, for a function that picks one entry per canonical key.
+
+    A large registry's keys are counted first. An entry that shares its key with neither another
+    spelling nor one of the ``edits`` has won already, and its text isn't shuffled.
+    """
+    sizes = accumulate(file_size(registry.sparkSession, file) for file in registry.inputFiles())
+    if all(size <= _SMALL_REGISTRY_BYTES for size in sizes):
+        return settle(registry)
+    keys = registry.select("abi_key")
+    if edits is not None:
+        keys = keys.union(edits.select("abi_key"))
+    # Null keys and keys that merely share a hash are left to ``settle`` too.
+    key_hash = F.xxhash64(canonical_key()).alias("key_hash")
+    claims = keys.groupBy(key_hash).agg(F.expr("count(*) > 1 OR count(abi_key) = 0 AS contested"))
+    contested = Lookup(claims.where("contested").select("key_hash"), ["key_hash"])
+    if not contested.fits:
+        return settle(registry)
+    entries = registry.select("abi_key", "abi_json", key_hash)
+    alone = contested.join(entries, "anti").select(canonical_key().alias("abi_key"), "abi_json")
+    settled = settle(contested.join(entries, "semi").drop("key_hash"))
+    return settled.unionByName(spread(alone, "abi_key"), allowMissingColumns=True)
+
+
 def _claim(tier: int, time: Column, edit_id: Column) -> Column:
     return F.struct(F.lit(tier).alias("tier"), time.alias("time"), edit_id.alias("id"))

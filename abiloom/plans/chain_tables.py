@@ -19,6 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from abiloom.abi.columns import types_from_json, types_to_json
 from abiloom.common.folders import make_dir
 from abiloom.common.lookup import Lookup
+from abiloom.common.packing import pack_hex, unpack_hex
 from abiloom.common.staging import materialize, measure
 from abiloom.common.tuning import settings, together
 from abiloom.operators.columns import with_envelope, without_envelope
@@ -131,7 +132,7 @@ def write_pieces(
         routed = routed.withColumn("lot", F.lit(SETTLED))
     routed = _to_tables(routed)
     if transactions is not None:
-        routed = attach_sender(routed, transactions, "left")
+        routed = _with_senders(routed, transactions)
     tables = _tables(index)
     schemas = Lookup(tables.selectExpr("table_name AS table", "column_types"), ["table"])
     if schemas.fits:
@@ -190,6 +191,14 @@ def _to_tables(outcomes: DataFrame) -> DataFrame:
     return outcomes.select(*others, F.inline(F.array(*rows))).where(F.isnotnull("table"))
 
 
+def _with_senders(routed: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Add ``msg_sender``. This shuffles every log and transaction, so their hashes are packed."""
+    hexes = ("transaction_hash", "block_hash", "address")
+    senders = pack_hex(transactions, "hash", "from_address")
+    joined = attach_sender(pack_hex(routed, *hexes), senders, "left")
+    return unpack_hex(joined, *hexes, "msg_sender")
+
+
 def _contents(spark: SparkSession, folder: str) -> DataFrame:
     """What each piece in a folder holds, counted from its files."""
     name = F.col("table_name")

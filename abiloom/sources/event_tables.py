@@ -21,8 +21,9 @@ from pyspark.sql.types import BooleanType, StringType, StructType
 
 from abiloom.abi.columns import types_from_json
 from abiloom.common.folders import glob, make_dir
+from abiloom.common.packing import pack_hex, unpack_hex
 from abiloom.common.staging import measure
-from abiloom.common.task_files import new_file, runs
+from abiloom.common.task_files import held_back, new_file, runs
 from abiloom.common.tuning import with_once
 from abiloom.common.writing import appending, clustered, replacing
 from abiloom.functions.csv_text import join_cells
@@ -34,6 +35,7 @@ from abiloom.sources.csv_logs import read_csv_as_strings
 _BATCHES_PER_ROW_GROUP = 16
 # So many rows of one piece in one task are worth a file, and aren't shuffled to meet the others.
 _MIN_ROWS_PER_OWN_FILE = 500
+_HEX_COLUMNS = ("transactionHash", "address", "blockHash", "msg_sender")
 # Hashes in hex hardly shrink under Snappy, and to half under Zstandard.
 PARQUET_OPTIONS = {"compression": "zstd", "store_schema": False}
 
@@ -93,10 +95,11 @@ def write_parquet_tables(rows: DataFrame, folder: str) -> None:
     def unwritten(rows: DataFrame, file_prefix: str, min_rows: int) -> DataFrame:
         write = partial(_write_parquet_files, folder_uri, file_prefix, min_rows)
         ordered = rows.sortWithinPartitions("piece", "blockNumber", "logIndex")
-        return ordered.mapInArrow(write, rows.schema)
+        return ordered.mapInArrow(lambda batches: held_back(write(batches)), rows.schema)
 
     scattered = unwritten(rows, "part-0", _MIN_ROWS_PER_OWN_FILE)
-    unwritten(clustered(scattered, "piece"), "part-1", 1).write.format("noop").mode("append").save()
+    gathered = unpack_hex(clustered(pack_hex(scattered, *_HEX_COLUMNS), "piece"), *_HEX_COLUMNS)
+    unwritten(gathered, "part-1", 1).write.format("noop").mode("append").save()
 
 
 def table_names(spark: SparkSession, folder: str) -> list[str]:

@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 
 from abiloom.common.lookup import BROADCAST_LIMIT_SETTING, Lookup
 from abiloom.common.tuning import settings
-from abiloom.operators import decoding, gaps, proxies
+from abiloom.common.writing import save_table
+from abiloom.operators import decoding, gaps, labelling, proxies
+from abiloom.operators.columns import with_envelope
 from abiloom.operators.labelling import EventIndex, label_events
 from abiloom.operators.logs import distinct_logs
+from abiloom.operators.registry import apply_edits
 from abiloom.plans import backfills, chain_tables, reorganisations
 from abiloom.sources import event_tables, keyed_table
 from abiloom.streaming import chain, feeds
@@ -205,6 +208,60 @@ def test_a_retry_shuffles_only_quiet_contracts(spark, logs, registry, out, monke
     assert n_rows <= N_QUIET and n_shuffled <= 2 * N_QUIET
 
 
+def test_only_contested_abis_are_shuffled(spark, out, monkeypatch):
+    # Made-up texts of random digits, so that the stored registry takes some megabytes.
+    text = "concat_ws('', transform(sequence(1, 20), n -> sha2(concat(id, '/', n), 512)))"
+    entries = spark.range(2000, numPartitions=20)
+    entries = entries.selectExpr(f"{hexed('id', 40)} AS abi_key", f"{text} AS abi_json")
+    edits = spark.range(5).selectExpr(
+        *("id AS edit_id", "timestamp_seconds(0) AS edited_at", f"{hexed('id', 40)} AS abi_key"),
+        *("'[]' AS abi_json", "true AS may_overwrite"),
+    )
+    parsed = watch(monkeypatch, labelling, "with_events")
+    EventIndex.by_address(apply_edits(save_table(entries, out), edits))
+    [(n_rows, n_shuffled)] = parsed
+    assert n_rows == 2000 and n_shuffled <= 15
+
+
+def test_hashes_reach_their_senders_as_bytes(logs, registry, out, monkeypatch):
+    attach_sender, sizes = chain_tables.attach_sender, []
+
+    def watched(rows, senders, how):
+        sizes.append(rows.agg(F.max(F.octet_length("transaction_hash"))).first()[0])
+        sizes.append(senders.agg(F.max(F.octet_length("hash"))).first()[0])
+        return attach_sender(rows, senders, how)
+
+    monkeypatch.setattr(chain_tables, "attach_sender", watched)
+    logs, registry = logs.where("block_number = 5"), registry.where("abi_key LIKE '%c'")
+    tables = chain_tables.decode_chain(logs, transactions_of(logs), registry, out)
+    assert rows_of(tables.select("n_logs", "n_without_sender")) == [(100, 0)]
+    assert sizes == [33, 33]
+
+
+def test_a_table_writer_reads_all_its_rows_before_it_passes_any_on(logs, out, monkeypatch):
+    map_in_arrow = type(logs).mapInArrow
+
+    def watched(df, function, schema):
+        def checked(batches):
+            unread = iter(list(batches))
+            for batch in function(unread):
+                if next(unread, None) is not None:
+                    raise RuntimeError("answered with input still waiting")
+                yield batch
+
+        return map_in_arrow(df, checked, schema)
+
+    monkeypatch.setattr(type(logs), "mapInArrow", watched)
+    rows = with_envelope(logs.where("block_number = 5")).selectExpr(
+        *("*", "'E' AS event", "address AS msg_sender", "string(logIndex % 10) AS table"),
+        *("'settled' AS lot", "'{}' AS column_types", "array_repeat('', 0) AS cells"),
+    )
+    with settings(logs.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        event_tables.write_parquet_tables(rows, out)
+    stored = event_tables.read_envelopes(logs.sparkSession, out)
+    assert_same_rows(rows_of(stored), rows_of(rows.select(stored.columns)))
+
+
 def test_labelling_shuffles_only_quiet_contracts(logs, registry):
     labelled = label_events(logs, EventIndex.by_address(registry))
     n_rows, n_shuffled = run(labelled.where("event = 'Transfer'"))
